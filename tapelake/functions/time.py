@@ -82,6 +82,12 @@ def in_range(ts: ColumnOrName, start: Moment | None, end: Moment | None) -> Colu
     return inside
 
 
+def in_days(day: ColumnOrName, start: Moment | None, end: Moment | None) -> Column:
+    """Whether a date is one of those that ``in_range`` can match."""
+    first_midnight = start and as_datetime(start).replace(hour=0, minute=0, second=0, microsecond=0)
+    return in_range(as_column(day).cast("timestamp_ntz"), first_midnight, end)
+
+
 def time_text(ts: ColumnOrName, digits: int = 3) -> Column:
     """``YYYY-MM-DD HH:MM:SS.fff``, with the fraction cut or padded to ``digits``."""
     text = as_column(ts).cast("string")

@@ -10,9 +10,10 @@ from tapelake.functions.time import floor_time, from_micros, micros, utc_date
 from tapelake.functions.timeframes import timeframe_named
 from tapelake.operators.candles import candles
 from tapelake.operators.validation import valid_trades
+from tapelake.operators.versions import merged
 from tapelake.schemas import CANDLE, TRADE_KEY, TRADES
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Span, winning_rows
+from tapelake.sources.tables import Span
 
 
 def save_candles(site: Site, trades: DataFrame, timeframe: str = "1h") -> DataFrame:
@@ -48,8 +49,8 @@ def merge_and_renew_candles(
     def in_affected(trades: DataFrame) -> DataFrame:
         return trades.withColumn("bucket", bucket).join(affected, ["bucket", "symbol"], "left_semi").drop("bucket")
 
-    merged = winning_rows(in_affected(nearby).unionByName(replaced), batch, TRADE_KEY, version)
-    traded = candles(valid_trades(merged), timeframe, dense=False)
+    trades = merged(in_affected(nearby).unionByName(replaced), batch, TRADE_KEY, version)
+    traded = candles(valid_trades(trades), timeframe, dense=False)
     renewed = affected.withColumnRenamed("bucket", "ts").join(traded, ["ts", "symbol"], "left")
     renewed = stage(renewed.select(CANDLE.names).fillna({"volume": 0.0}))
     site.candles(timeframe).merge(renewed)

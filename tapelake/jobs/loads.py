@@ -17,7 +17,7 @@ from tapelake.schemas import BOOK_LEVELS, BOOKS, TRADE_COLUMNS, TRADE_KEY, TRADE
 from tapelake.sources.depth import decode_snapshots, rejected_snapshots, usable_snapshots
 from tapelake.sources.pages import decode_pages, fetched_trades, rejected_pages
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Table, symbols_of
+from tapelake.sources.tables import Table
 from tapelake.sources.uploads import readable_rows, unreadable_rows
 
 
@@ -65,10 +65,10 @@ def update_trades(
     """
     store = site.store(TRADES).recover()
     decoded = accept_pages(site, pages if symbols is None else pages.where(F.col("symbol").isin(list(symbols))))
-    loaded = symbols_of(decoded)
+    loaded = {row.symbol for row in decoded.select("symbol").distinct().collect()}
     cursors = stage(_id_cursors(store, loaded))
     new = stage(after_id(fetched_trades(decoded), cursors, max_trades))
-    store.merge(new, across_days=False)
+    store.merge(new)
     if hot_rows:
         refresh_hot(store, site.hot(TRADES), loaded, hot_rows)
 
@@ -91,9 +91,8 @@ def update_books(
     """Build book rows from raw depth, merge them into the store, refresh the hot rows, and report per symbol."""
     store = site.store(BOOKS).recover()
     books = stage(build_books(usable_snapshots(accept_snapshots(site, snapshots)), tick_sizes, levels))
-    loaded = symbols_of(books)
     replaced = stage(store.matching(books).groupBy("symbol").agg(F.count("*").alias("replaced_rows")))
-    store.merge(books)
+    loaded = store.merge(books)
     if hot_rows:
         refresh_hot(store, site.hot(BOOKS), loaded, hot_rows)
 
@@ -131,8 +130,7 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     No other day is searched, so a copy of a trade that is stored under another day stays.
     """
     store = site.store(TRADES).recover()
-    if not store.layout.daily:
-        raise ValueError(f"{store.folder.path} isn't split by day")
+    store.require_days()
     batch = stage(trades)
     touched = {(part.day, part.symbol) for part in store.parts_for(batch)}
     stored = store.read_parts({part for part in store.parts() if (part.day, part.symbol) in touched})

@@ -27,6 +27,19 @@ def standing(log: DataFrame, data_type: str) -> DataFrame:
     return keep_last(log, KEYS[data_type], ["write_seq"])
 
 
+def merged(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """The stored and the incoming rows, an incoming one replacing the stored one of its key unless that has a
+    higher ``version``. Incoming keys must be unique. If there are few, the stored rows need no shuffle.
+    """
+    key = list(key)
+    winners = incoming
+    if version:
+        contested = stored.join(incoming, key, "left_semi")
+        sides = union_all([contested, incoming.withColumn("_incoming", F.lit(True))])
+        winners = keep_last(sides, key, [*version, "_incoming"]).drop("_incoming")
+    return union_all([stored.join(incoming, key, "left_anti"), winners])
+
+
 def union_all(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)

@@ -8,5 +8,5 @@ WITH kept AS (
 )
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY ts, agg_trade_id) AS position,
        * EXCLUDE (request_id) REPLACE (
-           coalesce(nullif(price, 'NaN'), 0) AS price, coalesce(nullif(quantity, 'NaN'), 0) AS quantity)
+           if(NOT isnan(price), price, 0) AS price, if(NOT isnan(quantity), quantity, 0) AS quantity)
 FROM kept

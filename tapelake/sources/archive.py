@@ -48,7 +48,7 @@ def read_archive_files(spark: SparkSession, folder: str, schema: T.StructType) -
     arrow_schema = to_arrow_schema(result)
     files = (
         spark.read.format("binaryFile")
-        .load(folder)
+        .load(f"{folder}/*.parquet")
         .withColumn("file_name", F.substring_index("path", "/", -1))
         .where(is_data_file())
         .select("file_name", F.unix_micros("modificationTime").alias("file_seq"), "content")

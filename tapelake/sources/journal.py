@@ -1,0 +1,55 @@
+"""Changing several folders of a table so that a stop halfway loses nothing.
+
+Spark commits a write folder by folder. A stop in between could lose rows that exist nowhere else, or leave a cursor
+ahead of rows that never arrived. So a change is first written aside, from where the next run can finish it.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapelake.folders import Folder
+from tapelake.sources.partitioned import Part, PartitionedFiles
+
+_JOURNAL = "_journal"
+_READY = "READY"
+_REPLAYED = "REPLAYED"
+
+
+def commit(files: PartitionedFiles, placed: DataFrame, rewritten: Collection[Part]) -> None:
+    """Make the placed rows the whole content of the ``rewritten`` folders, and add them to any others."""
+    entry = (files.folder / _JOURNAL).fresh("change")
+    change = placed.unionByName(files.placeholders(rewritten), allowMissingColumns=True) if rewritten else placed
+    change.write.parquet((entry / "rows").path)
+    entry.mark(_READY)
+    _apply(files, entry, again=False)
+    (entry / _READY).remove()
+    entry.remove()
+
+
+def recover(files: PartitionedFiles) -> None:
+    """Finish any change that a stopped run left behind. Its entry isn't this run's, so it is marked, not removed."""
+    journal = files.folder / _JOURNAL
+    for entry in (journal / name for name in journal.names()):
+        marks = entry.names()
+        if _READY in marks and _REPLAYED not in marks:
+            _apply(files, entry, again=True)
+            entry.mark(_REPLAYED)
+
+
+def _apply(files: PartitionedFiles, entry: Folder, *, again: bool) -> None:
+    change = entry.spark.read.schema(files.schema).parquet((entry / "rows").path)
+    is_row = F.col("symbol").isNotNull()
+    day = F.col("date") if files.layout.daily else F.lit(None)
+    contents = change.select(is_row, day, "symbol_block").distinct().collect()
+    filled, rewritten = ({Part(*part) for has_row, *part in contents if has_row == kind} for kind in (True, False))
+    if rewritten:
+        files.save(change.where((is_row & files.is_in(rewritten)) | files.is_in(rewritten - filled)), "overwrite")
+    if extended := filled - rewritten:
+        added = change.where(~files.is_in(rewritten))
+        if again:
+            stored = files.scan_parts(extended)
+            same = [added[name].eqNullSafe(stored[name]) for name in (*files.layout.key, *files.layout.folder_schema.names)]
+            added = added.join(stored, same, "left_anti")
+        files.save(added, "append")

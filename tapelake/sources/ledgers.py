@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tapelake.folders import Folder
 from tapelake.schemas import LONG, struct
-from tapelake.sources.tables import no_rows
+from tapelake.sources.partitioned import no_rows, own_attempt
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Ledger:
         if self.folder.exists():
             known = self.folder.spark.read.schema(rows.select(key).schema).parquet(self.folder.path)
             new = new.join(known, [new[name].eqNullSafe(known[name]) for name in key], "left_anti")
-        new.write.mode("append").parquet(self.folder.path)
+        new.write.options(**own_attempt()).mode("append").parquet(self.folder.path)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,6 @@
-"""Keyed Parquet tables: reads that prune folders, and merges that rewrite only the folders they touch.
+"""Keyed Parquet tables: reads that prune folders, and merges that rewrite only the folders they have to."""
 
-Files are read and written by Spark's own Parquet source. Rows never leave the cluster; the only things collected
-are folder names and time spans, of which there are no more than Spark itself lists to plan a scan. A table takes
-one writer at a time.
-"""
+from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -11,40 +8,23 @@ from datetime import date, datetime
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
-from urllib.parse import unquote, unquote_plus
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tapelake.folders import Folder
-from tapelake.functions.time import Moment, as_datetime, in_range
-from tapelake.operators.versions import keep_last, union_all
+from tapelake.functions.time import Moment, as_datetime, in_days, in_range
+from tapelake.operators.versions import merged
 from tapelake.schemas import LONG, STRING, struct
-from tapelake.session import prefer, shuffle_partitions
+from tapelake.sources import journal
 from tapelake.sources.layouts import Layout
+from tapelake.sources.partitioned import DayFilter, Part, PartitionedFiles, no_rows, one_of
 
-COMPRESSIONS = ("snappy", "gzip", "zstd")
+# A merge that finds this many files in a folder rewrites it as one, instead of adding another.
+MAX_FILES_PER_FOLDER = 16
 
-_UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
+_RETENTION = "_retention"
 _UNDATED = "undated"
-_READY, _REPLAYED = "READY", "REPLAYED"
-
-
-class Part(NamedTuple):
-    """One leaf folder. ``day`` is None for rows without a time, and in tables that aren't daily."""
-
-    day: date | None
-    symbol_block: str
-
-    @property
-    def symbol(self) -> str:
-        return unquote_plus(self.symbol_block.partition("@")[0])
-
-    @property
-    def block(self) -> int:
-        return int(self.symbol_block.partition("@")[2])
 
 
 class Span(NamedTuple):
@@ -55,36 +35,20 @@ class Span(NamedTuple):
     end: datetime | None = None
 
 
-def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def symbols_of(batch: DataFrame) -> list[str]:
-    """The distinct symbols of a batch, for choosing the folders to read."""
-    return [row.symbol for row in batch.select("symbol").distinct().collect()]
-
-
 class Table:
-    """A folder of Parquet files in a ``Layout``. A table that doesn't exist yet reads as empty."""
+    """A folder of Parquet files in a ``Layout``. It takes one writer at a time, and reads as empty until written."""
 
     def __init__(self, folder: Folder, layout: Layout, compression: str = "snappy"):
-        if compression not in COMPRESSIONS:
-            raise ValueError(f"Compression must be one of {', '.join(COMPRESSIONS)}, not {compression!r}")
-        self.spark = folder.spark
         self.folder = folder
         self.layout = layout
-        self.compression = compression
-        self._folder_columns = layout.folder_schema.names
-        self._full_schema = struct(layout.schema, layout.folder_schema)
+        self._files = PartitionedFiles(folder, layout, compression)
 
     def read(
         self, symbols: Collection[str] | None = None, start: Moment | None = None, end: Moment | None = None
     ) -> DataFrame:
         """The rows of the given symbols, or of all, between two optional inclusive times."""
         start, end = (None if bound is None else as_datetime(bound) for bound in (start, end))
-        rows = self._retained(lambda day: _day_overlaps(day, start, end))
-        return self._data(rows.where(self._selection(symbols, start, end)))
+        return self._read_any([(symbols, start, end)])
 
     def read_spans(self, spans: Iterable[Span]) -> DataFrame:
         """At least the rows of the spans, reading little else. Callers apply their exact conditions afterwards.
@@ -96,99 +60,97 @@ class Table:
         by_age = defaultdict(list)
         for span in spans:
             by_age[span.start and int((latest - span.start).total_seconds()).bit_length()].append(span)
-        groups = []
+        selections = []
         for similar in by_age.values():
             symbols, starts, ends = map(set, zip(*similar, strict=True))
-            groups.append((symbols, None if None in starts else min(starts), None if None in ends else max(ends)))
-        rows = self._retained(lambda day: any(_day_overlaps(day, start, end) for _, start, end in groups))
-        return self._data(rows.where(reduce(or_, (self._selection(*group) for group in groups), F.lit(False))))
+            selections.append((symbols, None if None in starts else min(starts), None if None in ends else max(ends)))
+        return self._read_any(selections)
 
     def read_parts(self, parts: Collection[Part]) -> DataFrame:
         """The rows of exactly these folders."""
-        return self._data(self._scan_parts(parts))
+        return self._files.scan_parts(parts).select(self.layout.schema.names)
 
     def read_with_files(self) -> DataFrame:
         """All rows, with the ``file_path`` and ``file_size`` of the file that holds each."""
         rows = self._retained()
         if not rows.inputFiles():
-            return no_rows(self.spark, struct(self.layout.schema, file_path=STRING, file_size=LONG))
-        return self._data(rows, "_metadata.file_path", "_metadata.file_size")
-
-    def day_sizes(self) -> DataFrame:
-        """The ``count`` of rows per ``symbol`` and ``date``, which a daily table knows without reading times."""
-        self._require_days()
-        dated = self._data(self._retained(lambda day: day is not None), "date")
-        return dated.groupBy("symbol", "date").count()
+            return no_rows(self.folder.spark, struct(self.layout.schema, file_path=STRING, file_size=LONG))
+        return rows.select(*self.layout.schema.names, "_metadata.file_path", "_metadata.file_size")
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that have the key of a row in the batch, under whichever day they are stored."""
-        return self._data(self._matching(batch, self.parts_for(batch)))
+        key = list(self.layout.key)
+        candidates = self._candidates(self.parts_for(batch), self.layout.keys_can_change_day)
+        return candidates.join(batch.select(key), key, "left_semi").select(self.layout.schema.names)
 
-    def parts_for(self, batch: DataFrame) -> set[Part]:
-        """The folders that the batch's rows belong in."""
-        return self._parts_of(batch.withColumns(self.layout.folder_values()))
+    def day_sizes(self) -> DataFrame:
+        """The ``count`` of rows per ``symbol`` and ``date``, which a daily table knows without reading times."""
+        self.require_days()
+        return self._retained(lambda day: day is not None).groupBy("symbol", "date").count()
 
     def parts(self, symbols: Collection[str] | None = None) -> set[Part]:
         """The retained folders of the given symbols, or of all."""
-        found = set()
-        for uri in self._retained().inputFiles():
-            *_, day_folder, symbol_folder, _file = (unquote(name) for name in uri.split("/"))
-            day = _day_of(day_folder) if self.layout.daily else None
-            found.add(Part(day, unquote(symbol_folder.partition("=")[2])))
         wanted = None if symbols is None else set(symbols)
-        return {part for part in found if wanted is None or part.symbol in wanted}
+        return {part for part in self._files.file_counts(self._retained()) if wanted is None or part.symbol in wanted}
+
+    def parts_for(self, batch: DataFrame) -> set[Part]:
+        """The folders that the batch's rows belong in."""
+        return self._files.parts_of(batch.withColumns(self.layout.folder_values()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        self.recover()
-        self._save(self._placed(rows), "append")
+        self.recover()._files.save(self._files.place(rows), "append")
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders that the rows fall into. Meant for rows that a rerun can produce again."""
-        self.recover()
-        self._save(self._placed(rows))
+        self.recover()._files.save(self._files.place(rows), "overwrite")
 
     def replace(self, rows: DataFrame, symbols: Collection[str] | None = None) -> None:
-        """Like ``write``, but the rows become all that the table holds of the given symbols, or of all symbols."""
-        self.recover()
-        self._save(self._placed(rows), vacated=self.parts(symbols))
+        """Make the rows all that the table holds of the given symbols, or of all symbols."""
+        if existing := self.recover().parts(symbols):
+            journal.commit(self._files, self._files.place(rows), existing)
+        else:
+            self.write(rows)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], parts: Collection[Part] | None = None) -> None:
-        """Replace the rows of the given folders, or of all, by a function of them that stays within those folders."""
+        """Replace the rows of the given folders, or of all, by a function of them."""
         self.recover()
         rows, parts = (self.read(), self.parts()) if parts is None else (self.read_parts(parts), parts)
         if parts:
-            self._save_through_journal(self._placed(change(rows)), parts)
+            journal.commit(self._files, self._files.place(change(rows)), parts)
 
-    def merge(self, batch: DataFrame, *, version: Sequence[str] = (), across_days: bool = True) -> None:
+    def merge(self, batch: DataFrame, *, version: Sequence[str] = (), across_days: bool = True) -> set[str]:
         """Insert the batch's rows, each replacing the stored row of its key unless that has a higher ``version``.
 
-        A row whose time has moved to another day is withdrawn from its old one, unless ``across_days`` is off.
-        The batch needs unique keys or versions that order them. It is read more than once, so stage a costly one.
+        Only folders that hold one of the batch's keys are rewritten; elsewhere its rows are added as a new file. A
+        row whose time has moved to another day is withdrawn from its old one, unless ``across_days`` is off. The
+        batch needs unique keys and is read several times, so stage a costly one. Returns the batch's symbols.
         """
-        self.recover()
-        incoming = self._placed(batch)
-        touched = self._parts_of(incoming)
+        files = self.recover()._files
+        incoming = files.place(batch)
+        touched = files.parts_of(incoming)
         if not touched:
-            return
-        key, left_behind = list(self.layout.key), set()
-        if self.layout.keys_can_change_day and not across_days:
-            key.append("date")
-        elif self.layout.keys_can_change_day and self.folder.exists():
-            stored = self._matching(incoming, touched)
-            moved = stored.join(incoming.select(*key, F.col("date").alias("_new_date")), key)
-            left_behind = self._parts_of(moved.where(~F.col("date").eqNullSafe(F.col("_new_date"))))
-        stored = self._data(self._scan_parts(touched | left_behind), *self._folder_columns)
-        self._save_through_journal(winning_rows(stored, incoming, key, version), left_behind)
-
-    def recover(self) -> "Table":
-        """Finish any change that a stopped run had journalled. Call it before deriving cursors from the rows."""
-        journal = self.folder / "_journal"
-        for name in journal.names():
-            marks = (journal / name).names()
-            if _READY in marks and _REPLAYED not in marks:
-                self._publish(journal / name)
-                (journal / name).mark(_REPLAYED)
+            return set()
+        key = list(self.layout.key)
+        if not across_days:
+            key.append("_folder")
+
+        def keyed(placed: DataFrame) -> DataFrame:
+            return placed.withColumn("_folder", F.concat_ws("/", *self.layout.folder_schema.names))
+
+        candidates = self._candidates(touched, across_days and self.layout.keys_can_change_day)
+        file_counts = files.file_counts(candidates)
+        rewritten = {part for part in touched if file_counts[part] >= MAX_FILES_PER_FOLDER}
+        if file_counts:
+            rewritten |= files.parts_of(keyed(candidates).join(keyed(incoming), key, "left_semi"))
+        if rewritten:
+            incoming = merged(keyed(files.scan_parts(rewritten)), keyed(incoming), key, version).drop("_folder")
+        journal.commit(files, incoming, rewritten)
+        return {part.symbol for part in touched}
+
+    def recover(self) -> Table:
+        """Finish any change that a stopped run had begun. Writes do so themselves; call it before reading cursors."""
+        journal.recover(self._files)
         return self
 
     def expire(self, first_kept_day: date, *, undated: bool = False) -> None:
@@ -197,10 +159,10 @@ class Table:
         They vanish from every read at once. Their folders are deleted only if this run created the table's
         location; anywhere else they are left to the storage's own clean-up, and ``expired_folders`` lists them.
         """
-        self._require_days()
+        self.require_days()
         self.recover()
         for marker in [first_kept_day.isoformat(), *([_UNDATED] if undated else [])]:
-            (self.folder / "_retention").mark(marker)
+            (self.folder / _RETENTION).mark(marker)
         if self.folder.made_here:
             for folder in self.expired_folders():
                 folder.remove()
@@ -208,129 +170,45 @@ class Table:
     def expired_folders(self) -> list[Folder]:
         """Day folders that still exist but are no longer part of the table."""
         is_retained = self._retention()
-        return [self.folder / name for name in self._top_folders() if not is_retained(_day_of(name))]
+        return [self.folder / name for name, day in self._files.top_folders().items() if not is_retained(day)]
 
-    def _require_days(self) -> None:
+    def require_days(self) -> None:
+        """Refuse to go on unless the table is daily."""
         if not self.layout.daily:
             raise ValueError(f"{self.folder.path} isn't split by day")
 
-    def _top_folders(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith(f"{self._folder_columns[0]}=")]
-
-    def _retention(self) -> Callable[[date | None], bool]:
-        markers = {name for name in (self.folder / "_retention").names() if not name.startswith(".")}
+    def _retention(self) -> DayFilter:
+        markers = {name for name in (self.folder / _RETENTION).names() if not name.startswith(".")}
         first_kept_day = max(map(date.fromisoformat, markers - {_UNDATED}), default=date.min)
         return lambda day: _UNDATED not in markers if day is None else day >= first_kept_day
 
-    def _retained(self, wants_day: Callable[[date | None], bool] = lambda day: True) -> DataFrame:
+    def _retained(self, wants_day: DayFilter = lambda day: True) -> DataFrame:
         is_retained = self._retention()
-        return self._scan(lambda day: is_retained(day) and wants_day(day))
-
-    def _scan(self, wants_day: Callable[[date | None], bool]) -> DataFrame:
-        """Raw rows with their folder columns. Unwanted days aren't even listed."""
-        present = self._top_folders()
-        wanted = [name for name in present if not self.layout.daily or wants_day(_day_of(name))]
-        if not wanted:
-            return no_rows(self.spark, self._full_schema)
-        # By default Spark spends one task on every folder that it lists.
-        cores = self.spark.sparkContext.defaultParallelism
-        prefer(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-        folders = [self.folder] if wanted == present else [self.folder / name for name in wanted]
-        reader = self.spark.read.schema(self._full_schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders))
-
-    def _scan_parts(self, parts: Collection[Part]) -> DataFrame:
-        days = {part.day for part in parts}
-        names = {f"{part.day}/{part.symbol_block}" if part.day else part.symbol_block for part in parts}
-        return self._scan(days.__contains__).where(_one_of(f"concat_ws('/', {', '.join(self._folder_columns)})", names))
-
-    def _matching(self, batch: DataFrame, touched: Collection[Part]) -> DataFrame:
-        if self.layout.keys_can_change_day:
-            blocks = _one_of("symbol_block", {part.symbol_block for part in touched})
-            candidates = self._scan(lambda day: True).where(blocks)
-        else:
-            candidates = self._scan_parts(touched)
-        return candidates.join(batch.select(*self.layout.key), list(self.layout.key), "left_semi")
+        return self._files.scan(lambda day: is_retained(day) and wants_day(day))
+
+    def _candidates(self, touched: Collection[Part], on_any_day: bool) -> DataFrame:
+        if on_any_day:
+            return self._files.scan().where(one_of("symbol_block", {part.symbol_block for part in touched}))
+        return self._files.scan_parts(touched)
+
+    def _read_any(self, selections: Sequence[tuple[Collection[str] | None, datetime | None, datetime | None]]) -> DataFrame:
+        rows = self._retained(lambda day: any(_day_overlaps(day, start, end) for _, start, end in selections))
+        selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))
+        return rows.where(selected).select(self.layout.schema.names)
 
-    def _selection(self, symbols: Collection[str] | None, start: datetime | None, end: datetime | None) -> Column:
+    def _condition(self, symbols: Collection[str] | None, start: datetime | None, end: datetime | None) -> Column:
         """A filter on the rows, restated on the folder columns so that Spark can prune by it."""
         selected = in_range("ts", start, end)
-        if self.layout.daily and (start or end):
-            selected &= F.col("date").between((start or datetime.min).date(), (end or datetime.max).date())
+        if self.layout.daily:
+            selected &= in_days("date", start, end)
         if symbols is not None:
             literals = [F.lit(symbol) for symbol in symbols]
             folder_symbol = F.url_decode(F.substring_index("symbol_block", "@", 1))
-            selected &= folder_symbol.isin(literals) & F.col("symbol").isin(literals)
+            selected &= F.col("symbol").isin(literals) & folder_symbol.isin(literals)
         return selected
 
-    def _data(self, raw: DataFrame, *extra: str) -> DataFrame:
-        return raw.where(F.col("symbol").isNotNull()).select(*self.layout.schema.names, *extra)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's columns, null for those they lack, plus their folder columns."""
-        conformed = union_all([no_rows(self.spark, self.layout.schema), rows]).select(self.layout.schema.names)
-        return conformed.to(self.layout.schema).withColumns(self.layout.folder_values())
-
-    def _parts_of(self, placed: DataFrame) -> set[Part]:
-        day = F.col("date") if self.layout.daily else F.lit(None)
-        return {Part(*row) for row in placed.select(day, "symbol_block").distinct().collect()}
-
-    def _placeholders(self, parts: Collection[Part]) -> DataFrame:
-        """Spark overwrites only folders that receive a row, so a folder is emptied by giving it one of nulls."""
-        days = pa.array([part.day for part in parts], pa.date32())
-        names = pa.table({"date": days, "symbol_block": [part.symbol_block for part in parts]})
-        return self.spark.createDataFrame(names.select(self._folder_columns), self.layout.folder_schema)
-
-    def _save(self, placed: DataFrame, mode: str = "overwrite", vacated: Collection[Part] = ()) -> None:
-        rows = union_all([placed, self._placeholders(vacated)]) if vacated else placed
-        rows = rows.repartition(shuffle_partitions(self.spark), *self._folder_columns)
-        order = [F.asc_nulls_last(name) for name in self.layout.order]
-        if vacated:
-            alone = F.row_number().over(Window.partitionBy(*self._folder_columns).orderBy(*order)) == 1
-            rows = rows.withColumn("_keep", alone | F.col("symbol").isNotNull()).where("_keep").drop("_keep")
-        writer = rows.sortWithinPartitions(*self._folder_columns, *order).write.partitionBy(*self._folder_columns)
-        writer = writer.options(partitionOverwriteMode="dynamic", compression=self.compression)
-        writer.mode(mode).parquet(self.folder.path)
-
-    def _save_through_journal(self, placed: DataFrame, vacated: Collection[Part]) -> None:
-        """Spark swaps folders one by one, so a stop in between could lose rows that exist nowhere else.
-
-        The new content is therefore written aside first, from where ``recover`` can finish the swap.
-        """
-        entry = (self.folder / "_journal").fresh("change")
-        placed.write.parquet((entry / "rows").path)
-        if vacated:
-            self._placeholders(vacated).write.parquet((entry / "vacated").path)
-        entry.mark(_READY)
-        self._publish(entry)
-        (entry / _READY).remove()
-        entry.remove()
-
-    def _publish(self, entry: Folder) -> None:
-        vacated = set()
-        if (entry / "vacated").exists():
-            reader = self.spark.read.schema(self.layout.folder_schema)
-            vacated = self._parts_of(reader.parquet((entry / "vacated").path))
-        self._save(self.spark.read.schema(self._full_schema).parquet((entry / "rows").path), vacated=vacated)
-
-
-def winning_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """Per key the row with the highest ``version``; then an incoming before a stored one; then the last written."""
-    sides = union_all([stored.withColumn("_incoming", F.lit(False)), incoming.withColumn("_incoming", F.lit(True))])
-    precedence = [*version, "_incoming", *(["write_seq"] if "write_seq" in sides.columns else [])]
-    return keep_last(sides, key, precedence).drop("_incoming")
-
-
-def _day_of(folder_name: str) -> date | None:
-    return None if folder_name == _UNDATED_FOLDER else date.fromisoformat(folder_name.partition("=")[2])
-
 
 def _day_overlaps(day: date | None, start: datetime | None, end: datetime | None) -> bool:
     if day is None:
         return start is None and end is None
     return (start is None or start.date() <= day) and (end is None or day <= end.date())
-
-
-def _one_of(sql: str, encoded_names: Collection[str]) -> Column:
-    """``isin`` for thousands of URL-encoded names, sent to the JVM as one expression rather than one by one."""
-    return F.expr(f"{sql} IN ({', '.join(map(repr, sorted(encoded_names)))})") if encoded_names else F.lit(False)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapelake.folders import stage
 from tapelake.functions.market import bought, mid_price, sold
 from tapelake.functions.numbers import floor_div
-from tapelake.functions.time import DAY, SECOND, from_micros, in_range, micros, utc_date
+from tapelake.functions.time import DAY, SECOND, from_micros, in_days, in_range, micros, utc_date
 from tapelake.operators.ranges import TIME_SCALE, summarize_ranges
 from tapelake.operators.versions import union_all
 from tapelake.schemas import DOUBLE, LONG, STRING, TIME, struct
@@ -53,7 +53,7 @@ def publish_book_flow(site: Site, snapshots: DataFrame, pages: DataFrame, *, eve
         affected = stage(candidates.select(_SNAPSHOT.names).distinct().withColumns(bounds))
         start, end = affected.agg(F.min("ts"), from_micros(F.max("hi"))).first()
         if start is not None:
-            logged = trading.read().where(F.col("date").between(start.date(), end.date()) & in_range("ts", start, end))
+            logged = trading.read().where(in_days("date", start, end) & in_range("ts", start, end))
             totals = summarize_ranges(logged.withColumn("at", micros("ts")), affected, TIME_SCALE, sums)
             flow.merge(stage(totals.fillna(0, _AMOUNTS.names)))
 
