@@ -1,0 +1,41 @@
+"""Every plan that has a SQL definition returns exactly what that says."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tapelake.plans import books, candles, ingest, loads, models, quality, reads, sql, stores, streams, trades
+from tests.comparison import assert_same_rows, connect
+
+MODULES = (books, candles, ingest, loads, models, quality, reads, stores, streams, trades)
+PLANS = {
+    name: plan
+    for module in MODULES
+    for name, plan in vars(module).items()
+    if getattr(plan, "__module__", None) == module.__name__
+}
+
+
+@pytest.fixture(scope="module")
+def data_dirs(data_root, awkward_dir):
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """Runs the selected plans side by side, since on tables this small none of them keeps the cores busy."""
+
+    def run(name, dataset):
+        return PLANS[name](spark, data_dirs[dataset]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+@pytest.mark.parametrize("name", sql.defined_plans())
+def test_plan_matches_its_definition(results, data_dirs, name, dataset):
+    expected = connect(data_dirs[dataset]).sql(sql.definition(name)).to_arrow_table()
+    assert_same_rows(results[name, dataset].result(), expected)
