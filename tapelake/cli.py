@@ -1,8 +1,7 @@
 """The command line: one command per job."""
 
 import argparse
-import importlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tapelake.jobs import backfill, exchange, loads, maintenance, sync
 from tapelake.jobs.candles import save_candles
 from tapelake.jobs.hot import HOT_ROWS, refresh_hot
 from tapelake.operators.validation import valid_trades
+from tapelake.plans import available_plans
 from tapelake.schemas import BOOK_LEVELS, DATA_TYPES, TRADES
 from tapelake.session import build_session
 from tapelake.sources.partitioned import COMPRESSIONS
@@ -21,7 +21,6 @@ from tapelake.streaming.collection import SERVICE_BOOK_LEVELS, Collection, Reten
 from tapelake.streaming.runner import landed
 
 Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _SHOWN_ROWS = 50
 
@@ -38,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a ready-made plan over a folder of input tables."""
-    return arguments.plan(spark, arguments.data_dir)
+    return available_plans()[arguments.plan](spark, arguments.data_dir)
 
 
 def load_log(spark: SparkSession, arguments: Arguments) -> None:
@@ -161,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     options = add(run)
-    options.add_argument("plan", type=_plan, help="module and function in tapelake.plans, such as trades.vwap")
+    options.add_argument("plan", choices=available_plans(), metavar="plan", help="one of %(choices)s")
     options.add_argument("data_dir")
 
     add(load_log, "site", "data_type", "log")
@@ -202,14 +201,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tapelake.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no plan {name!r}") from error
-
-
 def _site(spark: SparkSession, arguments: Arguments) -> Site:
     return Site(spark, arguments.site, daily_trades=not arguments.by_symbol, compression=arguments.compression)
 

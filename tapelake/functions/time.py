@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapelake.functions import ColumnOrName, as_column
-from tapelake.functions.numbers import floor_to
 
 # Durations in microseconds.
 MILLISECOND = 1_000
@@ -58,8 +57,11 @@ def from_millis(count: ColumnOrName) -> Column:
 
 
 def floor_time(ts: ColumnOrName, width: int) -> Column:
-    """Start of the bucket of ``width`` microseconds, counted from the epoch, that holds the time."""
-    return from_micros(floor_to(micros(ts), width))
+    """Start of the bucket of ``width`` microseconds, counted from the epoch, that holds the time.
+
+    This is a tumbling window, so a projection can use only one, and it drops the rows that have no time.
+    """
+    return F.window(ts, f"{width} microseconds")["start"]
 
 
 def utc_date(ts: ColumnOrName) -> Column:

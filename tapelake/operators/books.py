@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapelake.functions.market import mid_price
 from tapelake.operators.ticks import TickSizes, bucket_price, per_tick
 from tapelake.operators.versions import keep_first
-from tapelake.schemas import BOOK_BASE_COLUMNS, BOOK_LEVELS, LEVEL_FIELDS, SIDES, level_columns
+from tapelake.schemas import BOOK_BASE_COLUMNS, BOOK_LEVELS, LEVEL_FIELDS, SIDES, WIRE_DECIMAL, level_columns
 
 # Added to the denominators of imbalance and depth ratio, so that both are defined for a side without quantity.
 EPSILON = 1e-9
@@ -35,9 +35,9 @@ def bucket_levels(snapshots: DataFrame, tick_sizes: TickSizes, *, exact_ticks: b
 
     Asks are floored like bids, so the first ask bucket can lie below the best ask, and a bucket can be 0.
     """
-    levels = explode_levels(per_tick(snapshots, tick_sizes), [*_BOOK, "exact_tick"])
+    levels = explode_levels(per_tick(snapshots, tick_sizes), _BOOK)
     bucket = bucket_price("price", exact_ticks=exact_ticks).alias("price")
-    return levels.groupBy(*_BOOK, "side", bucket).agg(F.sum("qty").alias("qty"))
+    return levels.groupBy(*_BOOK, "side", bucket).agg(F.sum(F.col("qty").cast(WIRE_DECIMAL)).alias("qty"))
 
 
 def best_first(*book: str) -> WindowSpec:

@@ -15,15 +15,12 @@ from tapelake.session import shuffle_partitions
 _GRID_CHUNK = 4096
 
 
-def trade_as_candle(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
-    """A trade as a candle of its own, with the keys ``opened`` and ``closed``. Null and NaN numbers don't count."""
-    price = F.nanvl("price", F.lit(None))
-    key = F.when(price.isNotNull(), F.struct(*order))
+def trade_as_candle() -> list[Column]:
+    """A valid trade as a candle of its own, with the keys ``opened`` and ``closed``."""
     return [
-        *(price.alias(name) for name in ("open", "high", "low", "close")),
-        F.nanvl("quantity", F.lit(None)).alias("volume"),
-        key.alias("opened"),
-        key.alias("closed"),
+        *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
+        F.col("quantity").alias("volume"),
+        *(F.struct(*TRADE_ORDER).alias(name) for name in ("opened", "closed")),
     ]
 
 
@@ -63,7 +60,7 @@ def multi_timeframe_candles(
     Open and close follow ``order``: by default the time and, where there is one, the trade id. With ``dense``,
     periods without trades between a series' first and last appear with null prices and volume 0, and ``last``
     keeps only that many periods at the end, empty ones included. A width that doesn't divide a day is counted
-    from midnight of the series' first day.
+    from midnight of the series' first day. Null and NaN numbers don't count.
 
     The trades are aggregated once, at the finest grain that is needed; all timeframes are rolled up from there.
     """
@@ -74,13 +71,7 @@ def multi_timeframe_candles(
     by_symbol = "symbol" in trades.columns
     grain = math.gcd(*(frame.grain for frame in frames))
 
-    series = (F.col("symbol") if by_symbol else F.lit("")).alias("symbol")
-    fine = (
-        trades.where(F.col("ts").isNotNull())
-        .select(floor_to(micros("ts"), grain).alias("start"), series, *trade_as_candle(order))
-        .groupBy("start", "symbol")
-        .agg(*merged_candle())
-    )
+    fine = _finest_candles(trades if by_symbol else trades.withColumn("symbol", F.lit("")), grain, order)
     if any(frame.anchored for frame in frames):
         fine = fine.join(fine.groupBy("symbol").agg(floor_to(F.min("start"), DAY).alias("origin")), "symbol")
     else:
@@ -104,8 +95,7 @@ def multi_timeframe_candles(
 
 def closes(trades: DataFrame, width: int) -> DataFrame:
     """``symbol``, ``ts`` and ``close`` for each midnight-aligned bucket of ``width`` that holds a trade."""
-    keyed = trades.select("symbol", "price", F.struct(*TRADE_ORDER).alias("key"), floor_time("ts", width).alias("ts"))
-    return keyed.groupBy("ts", "symbol").agg(F.max_by("price", "key").alias("close")).select("symbol", "ts", "close")
+    return _finest_candles(trades, width, TRADE_ORDER).select("symbol", "ts", "close")
 
 
 def with_empty_periods(rows: DataFrame, series: Sequence[str], last: int | None = None) -> DataFrame:
@@ -116,3 +106,20 @@ def with_empty_periods(rows: DataFrame, series: Sequence[str], last: int | None
     chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), "chunk", *series)
     chunk_periods = F.sequence("chunk", F.least(F.col("chunk") + (_GRID_CHUNK - 1), "last"))
     return chunks.select(*series, F.explode(chunk_periods).alias("period")).join(rows, ["period", *series], "left")
+
+
+def _finest_candles(trades: DataFrame, width: int, order: Sequence[str]) -> DataFrame:
+    price, quantity = (F.nanvl(name, F.lit(None)) for name in ("price", "quantity"))
+    key = F.when(price.isNotNull(), F.struct(*order))
+    return (
+        trades.withColumns({"price": price, "quantity": quantity, "key": key})
+        .groupBy(floor_time("ts", width).alias("ts"), "symbol")
+        .agg(
+            F.min_by("price", "key").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "key").alias("close"),
+            F.sum("quantity").alias("volume"),
+        )
+        .withColumn("start", micros("ts"))
+    )

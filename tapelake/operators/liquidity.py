@@ -12,7 +12,7 @@ from tapelake.operators.books import best_first, explode_levels
 from tapelake.operators.ordering import overlapping_blocks, top_rows
 from tapelake.operators.quantiles import exact_quantiles, sketched_quantiles
 from tapelake.operators.versions import keep_last
-from tapelake.schemas import SIDES
+from tapelake.schemas import SIDES, WIRE_DECIMAL
 
 SERIES = ("symbol", "tick_size")
 
@@ -129,7 +129,8 @@ def cost_to_fill(snapshots: DataFrame, budget: int | Decimal = 1000) -> DataFram
     exactly the budget is complete. No level counts for more than the budget, which keeps the sums in range.
     """
     side = ["ts", "symbol", "side"]
-    levels = explode_levels(snapshots, ["ts", "symbol"]).groupBy(*side, "price").agg(F.sum("qty").alias("qty"))
+    price, qty = (F.col(name).cast(WIRE_DECIMAL) for name in ("price", "qty"))
+    levels = explode_levels(snapshots, ["ts", "symbol"]).groupBy(*side, price.alias("price")).agg(F.sum(qty).alias("qty"))
     target = F.lit(Decimal(int(budget * _UNITS**2)))
     price_units, qty_units = ((F.col(name) * _UNITS).cast("decimal(30,0)") for name in ("price", "qty"))
     valued = levels.withColumn("value", F.least(F.try_multiply(price_units, qty_units), target))

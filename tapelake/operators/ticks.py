@@ -23,6 +23,9 @@ DEFAULT_TICK_SIZES = {
 FALLBACK_TICK = 1.0
 
 _DECIMALS = 8
+_UNITS = 10**_DECIMALS
+# Below this a double pins down all eight decimals, so integers can stand in for the far slower decimal type.
+_EXACT_IN_UNITS = 1e7
 # Two digits short of Spark's maximum, beyond which a subtraction would give up a decimal place.
 _EXACT = T.DecimalType(36, _DECIMALS)
 
@@ -48,18 +51,12 @@ def with_allowed_ticks(rows: DataFrame, tick_sizes: TickSizes) -> DataFrame:
 
 
 def per_tick(rows: DataFrame, tick_sizes: TickSizes) -> DataFrame:
-    """One copy of each row per allowed tick, given as the double ``tick_size`` and the decimal ``exact_tick``."""
-    ticks = F.transform("ticks", lambda tick: F.struct(tick.alias("tick_size"), exact(tick).alias("exact_tick")))
-    return with_allowed_ticks(rows, tick_sizes).select(*rows.columns, F.inline(ticks))
-
-
-def exact(value: ColumnOrName) -> Column:
-    """A number as a decimal with eight places; null if it is too large to have any."""
-    return as_column(value).try_cast(_EXACT)
+    """One copy of each row per allowed ``tick_size``."""
+    return with_allowed_ticks(rows, tick_sizes).select(*rows.columns, F.explode("ticks").alias("tick_size"))
 
 
 def bucket_price(price: ColumnOrName, *, exact_ticks: bool = True) -> Column:
-    """A price floored to the tick of a row from ``per_tick``.
+    """A price, given as text or as a number, at eight decimals and floored to the row's ``tick_size``.
 
     Decimal arithmetic keeps a price that lies on the grid where it is. Without ``exact_ticks`` the buckets are
     those of binary floating point, in which 1.0 at tick 0.1 falls to 0.9; that is only for matching older data.
@@ -68,4 +65,6 @@ def bucket_price(price: ColumnOrName, *, exact_ticks: bool = True) -> Column:
     in_binary = F.rint(floor_to(binary, tick) / tick) * tick
     if not exact_ticks:
         return in_binary
-    return F.coalesce(floor_to(exact(price), F.col("exact_tick")).cast("double"), in_binary)
+    in_units = floor_to(*(F.floor(value * _UNITS + 0.5) for value in (binary, tick))) / _UNITS
+    in_decimals = floor_to(*(value.try_cast(_EXACT) for value in (as_column(price), tick))).cast("double")
+    return F.when(F.greatest(F.abs(binary), tick) < _EXACT_IN_UNITS, in_units).otherwise(F.coalesce(in_decimals, in_binary))

@@ -3,3 +3,23 @@
 A plan that needs stored tables builds a new site in the cluster's shared folder, so it never changes an existing
 one. To work on a site of your own, call the function in ``tapelake.jobs`` or ``tapelake.streaming`` that it uses.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def available_plans() -> dict[str, Plan]:
+    """Every plan of this package by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -14,6 +14,8 @@ INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
 TIME = T.TimestampNTZType()
+# Holds any price or quantity that the exchange can send.
+WIRE_DECIMAL = T.DecimalType(20, 8)
 
 
 def struct(*parts: T.StructType, **fields: T.DataType) -> T.StructType:

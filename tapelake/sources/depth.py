@@ -7,26 +7,26 @@ from pyspark.sql import types as T
 from tapelake.functions.text import json_string, once, read_json
 from tapelake.operators.books import explode_levels
 from tapelake.operators.versions import keep_last
-from tapelake.schemas import DEPTH_SNAPSHOT, DOUBLE, STRING, struct
-from tapelake.session import shuffle_partitions
-from tapelake.sources.responses import is_decimal_text, response_problem
+from tapelake.schemas import DEPTH_SNAPSHOT, STRING, struct
+from tapelake.sources.responses import DECIMAL_STRING, is_decimal_string, response_problem
 
 _SIDES = ("bids", "asks")
-_WIRE_DECIMAL = T.DecimalType(20, 8)
+_USUAL_SIDE = rf"\[(?:\[{DECIMAL_STRING},{DECIMAL_STRING}\],?+)*+\]"
+_USUAL_SNAPSHOT = rf'^\{{"lastUpdateId":\d++,"bids":{_USUAL_SIDE},"asks":{_USUAL_SIDE}\}}$'
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add ``problem``, the best prices, and ``bids`` and ``asks`` as text pairs. Works on batches and streams.
+    """Add ``problem``, the best prices, and ``bids`` and ``asks`` with their numbers as text.
 
     The best prices are the first listed. Besides ``failed`` and ``malformed``, the problems ``empty_side`` and
     ``zero_best`` keep a snapshot from becoming a book. Only a snapshot with a problem keeps its payload.
     """
     parsed = snapshots.withColumn("_wire", once(_read_payload(STRING)))
-    well_formed = _all_pairs(F.col("_wire"), lambda pair: (F.size(pair) == 2) & F.forall(pair, is_decimal_text))
-    judged = parsed.withColumn("problem", once(response_problem(well_formed & _amounts_are_quoted())))
-    sides = judged.withColumns({side: F.when(F.col("problem").isNull(), F.col("_wire")[side]) for side in _SIDES})
+    judged = parsed.withColumn("problem", once(response_problem(F.col("_wire").isNotNull() & _is_well_formed())))
+    sound = F.when(F.col("problem").isNull(), F.col("_wire"))
+    sides = judged.withColumns({side: F.transform(sound[side], _as_level) for side in _SIDES})
 
-    best_bid, best_ask = (F.get(F.get(side, 0), 0).cast("double") for side in _SIDES)
+    best_bid, best_ask = (F.get(F.get(sound[side], 0), 0).cast("double") for side in _SIDES)
     problem = F.coalesce(
         "problem",
         F.when(best_bid.isNull() | best_ask.isNull(), "empty_side"),
@@ -43,21 +43,21 @@ def rejected_snapshots(decoded: DataFrame) -> DataFrame:
 
 
 def usable_snapshots(decoded: DataFrame) -> DataFrame:
-    """Per symbol and time the last snapshot without a problem, its levels in exact decimals."""
+    """Per symbol and time the last snapshot without a problem."""
     usable = decoded.where(F.col("problem").isNull()).drop("http_status", "payload", "problem")
-    last = keep_last(usable, ["ts", "symbol"], ["snapshot_id"])
-    return _typed_levels(last.repartition(shuffle_partitions(decoded.sparkSession), "ts", "symbol"), _WIRE_DECIMAL)
+    return keep_last(usable, ["ts", "symbol"], ["snapshot_id"])
 
 
 def depth_levels(decoded: DataFrame) -> DataFrame:
     """One numeric row per listed level of every sound snapshot, with its ``position`` on its side."""
-    levels = explode_levels(_typed_levels(decoded, DOUBLE), ["snapshot_id", "symbol", "ts"], "position")
-    return levels.withColumn("position", F.col("position").cast("long"))
+    levels = explode_levels(decoded, ["snapshot_id", "symbol", "ts"], "position")
+    types = {"position": "long", "price": "double", "qty": "double"}
+    return levels.withColumns({name: F.col(name).cast(data_type) for name, data_type in types.items()})
 
 
 def depth_verdicts(decoded: DataFrame) -> DataFrame:
     """Each snapshot's best prices and its worst fault. ``bad_level`` and ``crossed`` leave it usable."""
-    no_zeros = _all_pairs(F.struct(*_SIDES), lambda pair: F.forall(pair, lambda text: text.rlike("[1-9]")))
+    no_zeros = F.forall(F.concat(*_SIDES), lambda level: level["price"].rlike("[1-9]") & level["qty"].rlike("[1-9]"))
     fault = F.when(~no_zeros, "bad_level").when(F.col("best_ask") < F.col("best_bid"), "crossed").otherwise("ok")
     verdict, usable = F.coalesce("problem", fault).alias("verdict"), F.col("problem").isNull().alias("usable")
     return decoded.select("snapshot_id", "symbol", "ts", "best_bid", "best_ask", verdict, usable)
@@ -67,19 +67,13 @@ def _read_payload(amount: T.DataType) -> Column:
     return read_json("payload", struct(**dict.fromkeys(_SIDES, T.ArrayType(T.ArrayType(amount)))))
 
 
-def _all_pairs(book: Column, condition) -> Column:
-    return F.forall(F.concat(*(book[side] for side in _SIDES)), condition)
-
-
-def _amounts_are_quoted() -> Column:
-    """Spark reads a bare JSON number into a string. The rare snapshot that may hold one is parsed again."""
-    suspect = F.col("payload").rlike(r"[\[,]\s*[0-9]")
+def _is_well_formed() -> Column:
+    """Nearly every snapshot is in the usual spelling, which settles it. Any other is checked pair by pair."""
     book = _read_payload(T.VariantType())
-    return ~suspect | _all_pairs(book, lambda pair: F.forall(pair, lambda amount: json_string(amount).isNotNull()))
-
+    pairs = F.concat(*(book[side] for side in _SIDES))
+    all_sound = F.forall(pairs, lambda pair: (F.size(pair) == 2) & F.forall(pair, is_decimal_string))
+    return F.col("payload").rlike(_USUAL_SNAPSHOT) | all_sound
 
-def _typed_levels(decoded: DataFrame, number: T.DataType) -> DataFrame:
-    def level(pair: Column) -> Column:
-        return F.struct(pair[0].cast(number).alias("price"), pair[1].cast(number).alias("qty"))
 
-    return decoded.withColumns({side: F.transform(side, level) for side in _SIDES})
+def _as_level(pair: Column) -> Column:
+    return F.struct(pair[0].alias("price"), pair[1].alias("qty"))

@@ -1,27 +1,34 @@
 """Decoding of trade pages: raw responses that each hold a JSON array of trades. Works on batches and streams."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapelake.functions.text import json_string, once, read_json
+from tapelake.functions.text import once, read_json
 from tapelake.functions.time import from_millis
 from tapelake.operators.versions import keep_last
 from tapelake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TRADE_COLUMNS, TRADE_KEY, TRADE_PAGE, struct
-from tapelake.sources.responses import is_decimal_text, response_problem
-
-# A record as the exchange sends it, and the same fields in the same order under their own names. The two are
-# matched by position, because Spark can't tell "m" from "M" by name.
-_WIRE_RECORD = struct(a=LONG, T=LONG, p=STRING, q=STRING, f=LONG, l=LONG, m=BOOLEAN, M=BOOLEAN)
-RECORD = struct(
-    agg_trade_id=LONG,
-    epoch_ms=LONG,
-    price=DOUBLE,
-    quantity=DOUBLE,
-    first_trade_id=LONG,
-    last_trade_id=LONG,
-    is_buyer_maker=BOOLEAN,
-    is_best_match=BOOLEAN,
+from tapelake.sources.responses import DECIMAL_STRING, is_decimal_string, response_problem
+
+# Each field of a record with its JSON key and type. The two amounts are decimal strings.
+_FIELDS = {
+    "agg_trade_id": ("a", LONG),
+    "epoch_ms": ("T", LONG),
+    "price": ("p", None),
+    "quantity": ("q", None),
+    "first_trade_id": ("f", LONG),
+    "last_trade_id": ("l", LONG),
+    "is_buyer_maker": ("m", BOOLEAN),
+    "is_best_match": ("M", BOOLEAN),
+}
+_AMOUNTS = ("price", "quantity")
+_USUAL_PAGE = (
+    rf'^\[(?:\{{"a":\d++,"p":{DECIMAL_STRING},"q":{DECIMAL_STRING},"f":\d++,"l":\d++,"T":\d++,'
+    r'"m":(?:true|false),"M":(?:true|false)\},?+)*+\]$'
 )
 
 LANDING_ORDER = ("page_id", "page_position")
@@ -32,16 +39,14 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
     A sound page has no problem and gives up its payload; any other keeps it and has no records.
     """
-    parsed = pages.withColumn("_wire", once(read_json("payload", T.ArrayType(_WIRE_RECORD))))
-    as_text = struct(**{name: field.dataType for name, field in zip(RECORD.names, _WIRE_RECORD, strict=True)})
-    complete = F.forall(F.col("_wire").cast(T.ArrayType(as_text)), _is_complete)
-    judged = parsed.withColumn("problem", once(response_problem(complete & _amounts_are_quoted())))
+    parsed = pages.withColumn("records", once(_read_payload(STRING)))
+    judged = parsed.withColumn("problem", once(response_problem(F.col("records").isNotNull() & _is_well_formed())))
     sound = F.col("problem").isNull()
     columns = {
-        "records": F.when(sound, F.col("_wire").cast(T.ArrayType(RECORD))),
+        "records": F.when(sound, F.col("records").cast(T.ArrayType(_record_type(DOUBLE)))),
         "payload": F.when(~sound, F.col("payload")),
     }
-    return judged.withColumns(columns).drop("_wire")
+    return judged.withColumns(columns)
 
 
 def rejected_pages(decoded: DataFrame) -> DataFrame:
@@ -72,15 +77,21 @@ def fetched_trades(decoded: DataFrame) -> DataFrame:
     return keep_last(page_trades(decoded), TRADE_KEY, LANDING_ORDER)
 
 
-def _is_complete(record: Column) -> Column:
-    complete = F.lit(True)
-    for field in RECORD:
-        complete &= is_decimal_text(record[field.name]) if field.dataType == DOUBLE else record[field.name].isNotNull()
-    return complete
+def _is_well_formed() -> Column:
+    """Nearly every page is in the usual spelling, which settles it. Any other is checked record by record."""
+
+    def is_complete(record: Column) -> Column:
+        checks = (is_decimal_string(record[name]) if name in _AMOUNTS else record[name].isNotNull() for name in _FIELDS)
+        return reduce(and_, checks)
+
+    return F.col("payload").rlike(_USUAL_PAGE) | F.forall(_read_payload(T.VariantType()), is_complete)
+
+
+def _read_payload(amount: T.DataType) -> Column:
+    """The records under their own field names. Spark can't tell "m" from "M" by name, so a cast renames them."""
+    wire = _record_type(amount, (key for key, _ in _FIELDS.values()))
+    return read_json("payload", T.ArrayType(wire)).cast(T.ArrayType(_record_type(amount)))
 
 
-def _amounts_are_quoted() -> Column:
-    """Spark reads a bare JSON number into a string field. The rare page that may hold one is parsed again."""
-    suspect = F.col("payload").rlike(r'"[pq]"\s*:\s*[0-9]') | F.col("payload").contains("\\")
-    amounts = read_json("payload", T.ArrayType(struct(p=T.VariantType(), q=T.VariantType())))
-    return ~suspect | F.forall(amounts, lambda it: json_string(it["p"]).isNotNull() & json_string(it["q"]).isNotNull())
+def _record_type(amount: T.DataType, names: Iterable[str] = _FIELDS) -> T.StructType:
+    return struct(**{name: data_type or amount for name, (_, data_type) in zip(names, _FIELDS.values(), strict=True)})

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 FAILED = "failed"
 MALFORMED = "malformed"
 
+# A price or quantity as JSON: a quoted number with up to 12 digits before the point and 8 after it.
+DECIMAL_STRING = r'"[0-9]{1,12}+(?:\.[0-9]{1,8}+)?+"'
+
 _HTTP_OK = 200
 
 
@@ -14,6 +17,6 @@ def response_problem(well_formed: Column) -> Column:
     return F.when(~F.col("http_status").eqNullSafe(_HTTP_OK), FAILED).when(~well_formed.eqNullSafe(True), MALFORMED)
 
 
-def is_decimal_text(text: Column) -> Column:
-    """Whether a price or quantity is spelled the way the exchange sends them."""
-    return F.coalesce(text.rlike(r"\A[0-9]{1,12}(?:\.[0-9]{1,8})?\z"), F.lit(False))
+def is_decimal_string(value: Column) -> Column:
+    """Whether a variant holds a ``DECIMAL_STRING``. Read as text, a bare JSON number would pass for one."""
+    return F.to_json(value).rlike(f"^{DECIMAL_STRING}$")

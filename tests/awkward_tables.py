@@ -35,9 +35,10 @@ ODD_NUMBERS = [None, math.nan, math.inf, 0.0, -1.0, 1e6]
 ODD_TEXTS = [None, "", " ", "NaN", "1e999", "7.5", "１２", "yes", "2025-02-30 00:00:00", "\t1", "9" * 20, " 1 ", "+1"]
 
 
-def write_awkward_tables(folder: Path, seed: int = 0) -> None:
-    for name, rows in awkward_tables(seed).items():
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    for name, rows in tables.items():
         pq.write_table(arrow_table(SCHEMAS.get(name, UPLOAD), rows), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:

@@ -58,6 +58,10 @@ def trade_log(*trades: dict) -> DataFrame:
     return frame(schemas.TRADE_LOG, trades)
 
 
+def compact_json(value) -> str:
+    return json.dumps(value, separators=(",", ":"))
+
+
 def record(row: dict) -> dict:
     """A trade as the exchange sends it."""
     return {
@@ -79,7 +83,7 @@ def page(page_id: int, *trades: dict, symbol="AAA", **others) -> dict:
         "fetched_at": at("2025-04-01"),
         "from_id": trades[0]["agg_trade_id"] if trades else None,
         "http_status": 200,
-        "payload": json.dumps([record(row) for row in trades]),
+        "payload": compact_json([record(row) for row in trades]),
     } | others
 
 
@@ -88,8 +92,8 @@ def pages(*rows: dict) -> DataFrame:
 
 
 def snapshot(snapshot_id: int, ts="10:00", bids=((99, 1),), asks=((101, 1),), symbol="AAA", **others) -> dict:
-    sides = {"bids": bids, "asks": asks}
-    payload = json.dumps({name: [list(map(str, level)) for level in levels] for name, levels in sides.items()})
+    bids, asks = ([list(map(str, level)) for level in levels] for levels in (bids, asks))
+    payload = compact_json({"lastUpdateId": 1, "bids": bids, "asks": asks})
     return {"snapshot_id": snapshot_id, "symbol": symbol, "ts": at(ts), "http_status": 200, "payload": payload} | others
 
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tapelake import Site, build_session
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -34,9 +34,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture

@@ -24,11 +24,11 @@ def test_load_collect_sync_and_expire(spark, tmp_path, capsys):
 
 
 def test_running_a_plan_saves_its_result(spark, data_root, tmp_path):
-    main(["run", "quality.snapshot_gaps", str(data_root / "sf0.001"), "--output", str(tmp_path / "gaps")])
+    main(["run", "snapshot_gaps", str(data_root / "sf0.001"), "--output", str(tmp_path / "gaps")])
     assert min(values(spark.read.parquet(str(tmp_path / "gaps")), "gap_seconds")) > 45
 
 
 def test_an_unknown_plan_is_named(capsys):
     with pytest.raises(SystemExit):
-        main(["run", "trades.nothing", "somewhere"])
-    assert "there is no plan 'trades.nothing'" in capsys.readouterr().err
+        main(["run", "nothing", "somewhere"])
+    assert "invalid choice: 'nothing'" in capsys.readouterr().err

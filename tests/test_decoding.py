@@ -8,13 +8,13 @@ from pyspark.errors import SparkRuntimeException
 from tapelake.sources.depth import decode_snapshots, depth_levels, depth_verdicts, rejected_snapshots, usable_snapshots
 from tapelake.sources.pages import decode_pages, fetched_trades, page_trades, rejected_pages
 from tapelake.sources.uploads import enforce_schema, unreadable_rows
-from tests.builders import UPLOAD, at, frame, page, pages, record, snapshot, snapshots, trade, trade_log, upload, values
+from tests.builders import UPLOAD, at, compact_json, frame, page, pages, record, snapshot, snapshots, trade, trade_log, upload, values
 
 GOOD = record(trade(7, "02:30:00.123", 1.5, 2))
 
 
 def with_second_record(**changes) -> str:
-    return json.dumps([GOOD, GOOD | changes])
+    return compact_json([GOOD, GOOD | changes])
 
 
 def test_record_fields_are_told_apart_by_case():
@@ -32,9 +32,10 @@ def test_a_page_is_sound_only_if_all_of_it_is():
     ]
     malformed = [None, "", "null", "[", "[][]", "[],[]", "[] x", "[null]", "[1]", "[[]]", json.dumps(GOOD)]
     malformed += [json.dumps([GOOD])[:-1], json.dumps([GOOD]).replace('"', "'")]
+    malformed += [with_second_record().replace("},{", "}{"), with_second_record().replace("}]", "},]")]
     malformed += [with_second_record(p=text) for text in (1.5, None, "", "1.", ".5", "-1", "1e3", "1\n", "0.123456789")]
     malformed += [with_second_record(a=value) for value in ("7", 7.0, 2**63, True)]
-    malformed += [with_second_record(M="true"), with_second_record(q=3).replace('"q"', r'"q"')]
+    malformed += [with_second_record(M="true"), with_second_record(q=3)]
 
     decoded = decode_pages(pages(*(page(i, payload=text) for i, text in enumerate(sound + malformed))))
 

@@ -1,24 +1,20 @@
-"""Every plan that has a SQL definition returns exactly what that says."""
+"""Every plan returns exactly what its SQL definition says, and the others at least cope with empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tapelake.plans import books, candles, ingest, loads, models, quality, reads, sql, stores, streams, trades
+from tapelake.plans import available_plans, sql
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.comparison import assert_same_rows, connect
 
-MODULES = (books, candles, ingest, loads, models, quality, reads, stores, streams, trades)
-PLANS = {
-    name: plan
-    for module in MODULES
-    for name, plan in vars(module).items()
-    if getattr(plan, "__module__", None) == module.__name__
-}
+PLANS = available_plans()
 
 
 @pytest.fixture(scope="module")
-def data_dirs(data_root, awkward_dir):
-    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
+def data_dirs(data_root, awkward_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward_tables()})
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +30,14 @@ def results(request, spark, data_dirs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sql.defined_plans())
 def test_plan_matches_its_definition(results, data_dirs, name, dataset):
     expected = connect(data_dirs[dataset]).sql(sql.definition(name)).to_arrow_table()
     assert_same_rows(results[name, dataset].result(), expected)
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+@pytest.mark.parametrize("name", sorted(set(PLANS) - set(sql.defined_plans())))
+def test_plan_without_definition_has_rows_if_its_input_does(results, name, dataset):
+    assert (results[name, dataset].result().num_rows == 0) == (dataset == "empty")
