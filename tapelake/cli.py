@@ -1,7 +1,7 @@
 """The command line: one command per job."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +17,24 @@ from tapelake.schemas import BOOK_LEVELS, DATA_TYPES, TRADES
 from tapelake.session import build_session
 from tapelake.sources.partitioned import COMPRESSIONS
 from tapelake.sources.site import Site
+from tapelake.sources.uploads import require_columns
 from tapelake.streaming.collection import SERVICE_BOOK_LEVELS, Collection, Retention
 from tapelake.streaming.runner import landed
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or save its report."""
-    arguments = _parser().parse_args(argv)
-    report = arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        report = arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+    except ValueError as error:
+        parser.error(str(error))
     if report is not None and arguments.output:
         report.write.parquet(arguments.output)
     elif report is not None:
@@ -206,6 +212,8 @@ def _site(spark: SparkSession, arguments: Arguments) -> Site:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A declared schema alone would read the wrong table as nulls. Only a book's levels may be absent."""
+    require_columns(spark.read.parquet(path), [name for name in schema.names if name not in schemas.level_columns()])
     return spark.read.schema(schema).parquet(path)
 
 

@@ -35,6 +35,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in all files at or under the path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder is missing."""
         file_system, path = self._resolve()

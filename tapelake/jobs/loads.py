@@ -13,7 +13,7 @@ from tapelake.operators.books import build_books, nest
 from tapelake.operators.cursors import after_id, summarize_book_batch, summarize_trade_batch
 from tapelake.operators.ticks import TickSizes
 from tapelake.operators.versions import keep_last, standing, union_all
-from tapelake.schemas import BOOK_LEVELS, BOOKS, TRADE_COLUMNS, TRADE_KEY, TRADES
+from tapelake.schemas import BOOK_LEVELS, BOOKS, FAILED, MALFORMED, TRADE_COLUMNS, TRADE_KEY, TRADES
 from tapelake.sources.depth import decode_snapshots, rejected_snapshots, usable_snapshots
 from tapelake.sources.pages import decode_pages, fetched_trades, rejected_pages
 from tapelake.sources.site import Site
@@ -43,10 +43,11 @@ def accept_pages(site: Site, pages: DataFrame) -> DataFrame:
     return decoded
 
 
-def accept_snapshots(site: Site, snapshots: DataFrame) -> DataFrame:
-    """Decode snapshots once, file the unusable ones as rejects, and return all of them decoded."""
+def accept_snapshots(site: Site, snapshots: DataFrame, *, for_books: bool = True) -> DataFrame:
+    """Like ``accept_pages``. With ``for_books``, sound snapshots that can't become books are rejects too."""
     decoded = stage(decode_snapshots(snapshots))
-    site.rejects("snapshots").add(rejected_snapshots(decoded))
+    rejects = rejected_snapshots(decoded)
+    site.rejects("snapshots").add(rejects if for_books else rejects.where(F.col("problem").isin(FAILED, MALFORMED)))
     return decoded
 
 
@@ -63,6 +64,8 @@ def update_trades(
     Cursors come from stored rows only, so a load that fails moves none. Older holes are left to the backfill jobs.
     ``hot_rows`` of None leaves the hot table alone.
     """
+    if max_trades is not None and max_trades < 1:
+        raise ValueError(f"The cap per symbol must be positive, got {max_trades}")
     store = site.store(TRADES).recover()
     decoded = accept_pages(site, pages if symbols is None else pages.where(F.col("symbol").isin(list(symbols))))
     loaded = {row.symbol for row in decoded.select("symbol").distinct().collect()}
@@ -132,29 +135,35 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     store = site.store(TRADES).recover()
     store.require_days()
     batch = stage(trades)
-    touched = {(part.day, part.symbol) for part in store.parts_for(batch)}
-    stored = store.read_parts({part for part in store.parts() if (part.day, part.symbol) in touched})
-
-    day = ["symbol", utc_date("ts").alias("trade_date"), "agg_trade_id"]
-    sides = union_all([stored.select(*day, F.lit(1).alias("old")), batch.select(*day, F.lit(1).alias("new"))])
-    ids = sides.groupBy("symbol", "trade_date", "agg_trade_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    report = stage(
-        ids.groupBy("symbol", "trade_date").agg(
+    touched = {(part.day, part.label) for part in store.parts_for(batch)}
+    stored = store.read_parts({part for part in store.parts() if (part.day, part.label) in touched})
+    report = stage(_day_counts(stored, batch))
+    store.merge(batch, across_days=False)
+    return report
+
+
+def _day_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def marked(trades: DataFrame, name: str) -> DataFrame:
+        return trades.select(*TRADE_KEY, utc_date("ts").alias("trade_date"), F.lit(True).alias(name))
+
+    return (
+        marked(stored, "old")
+        .join(marked(batch, "new"), [*TRADE_KEY, "trade_date"], "full")
+        .groupBy("symbol", "trade_date")
+        .agg(
             F.count("old").alias("rows_before"),
             F.count("new").alias("batch_rows"),
-            F.count_if(F.col("old") == F.col("new")).alias("replaced_rows"),
+            F.count_if(F.col("old") & F.col("new")).alias("replaced_rows"),
             F.count("*").alias("rows_after"),
         )
     )
-    store.merge(batch, across_days=False)
-    return report
 
 
 def _id_cursors(store: Table, symbols: Collection[str]) -> DataFrame:
     """Per symbol its highest id and its row count. Ids are read only from each symbol's highest id block."""
     parts = store.parts(symbols)
-    highest = {part.symbol: part.block for part in sorted(parts, key=lambda part: part.block)}
-    last_parts = {part for part in parts if part.block == highest[part.symbol]}
+    highest = {part.label: part.block for part in sorted(parts, key=lambda part: part.block)}
+    last_parts = {part for part in parts if part.block == highest[part.label]}
     ids = store.read_parts(last_parts).select("symbol", "agg_trade_id")
     rows = union_all([ids, store.read_parts(parts - last_parts).select("symbol")])
     return rows.groupBy("symbol").agg(F.max("agg_trade_id").alias("cursor_id"), F.count("*").alias("rows_before"))

@@ -20,24 +20,30 @@ def sync_store(
     A copy that stopped among rows sharing one time leaves the rest of them behind for good. ``inclusive`` copies
     the rows at the cursor again, which closes such holes.
     """
+    _require_site(source)
     origin, replica = source.store(data_type), target.store(data_type).recover()
     cursors = stage(replica.read(symbols).groupBy("symbol").agg(F.max("ts").alias("cursor_time")))
     since = dict(cursors.collect())
-    candidates = origin.read_spans({Span(part.symbol, since.get(part.symbol)) for part in origin.parts(symbols)})
+    wanted = origin.symbols() if symbols is None else symbols
+    candidates = origin.read_spans(Span(symbol, since.get(symbol)) for symbol in wanted)
     copied = stage(after_time(candidates, cursors, inclusive=inclusive))
     # Landing numbers order the responses of one site, and would mean nothing at another.
     replica.merge(copied.drop("page_id", "page_position", "snapshot_id"))
 
-    counts = {"synced_rows": F.count("*")} | ({"synced_snapshots": F.count_distinct("ts")} if data_type == BOOKS else {})
+    counts = {"synced_rows": F.count("*")}
+    if data_type == BOOKS:
+        counts["synced_snapshots"] = F.count_distinct("ts")
     synced = copied.groupBy("symbol").agg(*(count.alias(name) for name, count in counts.items()))
-    after = replica.read(symbols).groupBy("symbol").agg(F.count("*").alias("target_rows"), F.max("ts").alias("latest_time"))
+    stored = replica.read(symbols)
+    after = stored.groupBy("symbol").agg(F.count("*").alias("target_rows"), F.max("ts").alias("latest_time"))
     report = after.join(cursors, "symbol", "left").join(synced, "symbol", "left").fillna(0, list(counts))
     return stage(report.select("symbol", "cursor_time", *counts, "target_rows", "latest_time"))
 
 
 def sync_hot(source: Site, target: Site, data_type: str, *, symbols: Collection[str] | None = None) -> DataFrame:
     """Replace the target's hot rows by the source's for every symbol that has any, even older ones, and report."""
-    hot = target.hot(data_type)
+    _require_site(source)
+    hot = target.hot(data_type).recover()
     copied = source.hot(data_type).read(symbols)
     before = stage(hot.read().groupBy("symbol").agg(F.count("*").alias("rows_before")))
     hot.write(copied)
@@ -46,3 +52,9 @@ def sync_hot(source: Site, target: Site, data_type: str, *, symbols: Collection[
     after = hot.read().groupBy("symbol").agg(F.min("ts").alias("first_time"), F.max("ts").alias("last_time"))
     report = after.join(before, "symbol", "left").join(synced, "symbol", "left").fillna(0)
     return stage(report.select("symbol", "rows_before", "synced_rows", "first_time", "last_time"))
+
+
+def _require_site(source: Site) -> None:
+    """A mistyped source would otherwise look like one with nothing new."""
+    if not source.folder.exists():
+        raise ValueError(f"There is no site at {source.folder.path}")

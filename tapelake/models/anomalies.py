@@ -33,7 +33,8 @@ def minute_measures(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     traded = traded.select(*_MINUTE, F.log("volume").alias("volume"), move.alias("return"))
 
     quoted = quotes.groupBy("symbol", floor_time("ts", MINUTE).alias("ts")).agg(
-        F.log1p(F.avg(spread_bps())).alias("spread"), F.log(F.avg(F.col("bid_qty_1") + F.col("ask_qty_1"))).alias("depth")
+        F.log1p(F.avg(spread_bps())).alias("spread"),
+        F.log(F.avg(F.col("bid_qty_1") + F.col("ask_qty_1"))).alias("depth"),
     )
     traded, quoted = (wide.unpivot(_MINUTE, None, "measure", "value") for wide in (traded, quoted))
     return traded.unionByName(quoted).where(is_finite("value"))
@@ -55,11 +56,9 @@ def rank_anomalies(measures: DataFrame, folder: Folder, threshold: float = THRES
     baselines = measures.sparkSession.read.parquet(folder.path)
     z = F.try_divide(F.col("value") - F.col("usual"), "deviation")
     names = ("volume", "return", "spread", "depth")
-    minutes = (
-        measures.join(baselines, ["symbol", "measure"])
-        .groupBy(*_MINUTE)
-        .agg(F.max(F.abs(z)).alias("score"), *(F.max(F.when(F.col("measure") == name, z)).alias(f"{name}_z") for name in names))
-    )
+    by_measure = [F.max(F.when(F.col("measure") == name, z)).alias(f"{name}_z") for name in names]
+    compared = measures.join(baselines, ["symbol", "measure"])
+    minutes = compared.groupBy(*_MINUTE).agg(F.max(F.abs(z)).alias("score"), *by_measure)
     reason = F.coalesce(*(F.when(F.abs(f"{name}_z") == F.col("score"), name) for name in names))
     unusual = minutes.where(F.col("score") >= threshold).withColumns({"reason": reason, "weakness": -F.col("score")})
     ranked = numbered(unusual, ["symbol"], ["weakness", "ts"])

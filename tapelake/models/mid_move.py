@@ -50,7 +50,7 @@ def train_move_model(examples: DataFrame, before: Moment, folder: Folder) -> Non
     if len(outcomes) < 2:
         folder.mark(_UNTRAINED)
         return
-    training = known.select(array_to_vector("signals").alias("features"), F.col("went_up").cast("double").alias("label"))
+    training = known.withColumns({"features": array_to_vector("signals"), "label": F.col("went_up").cast("double")})
     penalty = 0.5 / math.sqrt(sum(outcomes.values()))
     LogisticRegression(regParam=penalty, elasticNetParam=1.0, tol=1e-4).fit(training).save(folder.path)
 

@@ -1,5 +1,7 @@
 """Liquidity regimes: clusters of snapshots by how wide and how deep the book is for its symbol."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -25,13 +27,12 @@ def liquidity_features(quotes: DataFrame) -> DataFrame:
 
 def learn_regimes(features: DataFrame, folder: Folder, regimes: int = 3) -> None:
     """Save each symbol's mean features, and the k-means centres of all departures from them, tightest first."""
-    spark = features.sparkSession
     means = features.groupBy("symbol").agg(*(F.avg(name).alias(f"mean_{name}") for name in _FEATURES))
     means.write.parquet((folder / "symbol_means").path)
     points = stage(_departures(features, folder).groupBy(*_FEATURES).agg(F.count("*").alias("weight")))
-    centres = [(regime, *centre) for regime, centre in enumerate(sorted(_cluster(points, regimes)))]
-    table = spark.createDataFrame(centres, "regime int, width double, depth double")
-    table.coalesce(1).write.parquet((folder / "centres").path)
+    centres = np.reshape(_cluster(points, regimes), (-1, len(_FEATURES)))
+    table = pa.table([np.arange(len(centres)), *centres.T], ["regime", *_FEATURES])
+    features.sparkSession.createDataFrame(table).write.parquet((folder / "centres").path)
 
 
 def assign_regimes(features: DataFrame, folder: Folder) -> DataFrame:
@@ -45,17 +46,23 @@ def assign_regimes(features: DataFrame, folder: Folder) -> DataFrame:
 
 def _departures(features: DataFrame, folder: Folder) -> DataFrame:
     means = features.sparkSession.read.parquet((folder / "symbol_means").path)
-    return features.join(means, "symbol", "left").withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _FEATURES})
+    departures = {name: F.col(name) - F.col(f"mean_{name}") for name in _FEATURES}
+    return features.join(means, "symbol", "left").withColumns(departures)
 
 
 def _cluster(points: DataFrame, regimes: int) -> list[list[float]]:
-    """Centres for distinct, weighted points. A start that leaves a cluster empty is given up for another."""
+    """Centres for distinct, weighted points, by the mean width of their members.
+
+    A start that leaves a cluster empty is given up for another.
+    """
     count, spread = points.agg(F.count("*"), F.avg(F.hypot(*_FEATURES))).first()
     if count <= regimes:
-        return [list(point) for point in points.select(*_FEATURES).collect()]
-    vectors = points.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "weight")
+        return sorted(list(point) for point in points.select(*_FEATURES).collect())
+    vectors = points.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    mean_width = F.sum(F.col("width") * F.col("weight")) / F.sum("weight")
     for seed in _SEEDS:
         model = KMeans(k=regimes, seed=seed, weightCol="weight", maxIter=300, tol=_SETTLED * spread).fit(vectors)
-        if all(model.summary.clusterSizes):
+        widths = dict(model.transform(vectors).groupBy("prediction").agg(mean_width).collect())
+        if len(widths) == regimes:
             break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return [model.clusterCenters()[cluster].tolist() for cluster in sorted(widths, key=widths.get)]

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.folders import stage
 from tapelake.functions.numbers import or_zero
 from tapelake.functions.time import HOUR, floor_time, from_millis, seconds_between, utc_date
+from tapelake.operators.ordering import ID_BLOCK_BITS, overlapping_blocks
 from tapelake.operators.quantiles import exact_quantiles
-from tapelake.schemas import TRADE_COLUMNS, TRADE_KEY
-from tapelake.sources.responses import FAILED, MALFORMED
+from tapelake.schemas import FAILED, MALFORMED, TRADE_COLUMNS, TRADE_KEY
+
+_DAY = ["trade_date", "symbol"]
 
 
 def count_duplicates(log: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -27,21 +30,19 @@ def count_duplicates(log: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def sequence_breaks(trades: DataFrame) -> DataFrame:
     """The trades whose fills run backwards, or whose fills or time don't continue from the id just below."""
-    numbered = trades.where(F.col("agg_trade_id") > 0)
-    predecessors = numbered.select(
-        "symbol",
-        F.try_add("agg_trade_id", F.lit(1)).alias("agg_trade_id"),
-        F.col("last_trade_id").alias("previous_fill"),
-        F.col("ts").alias("previous_ts"),
-    )
-    continues = F.col("first_trade_id").eqNullSafe(F.try_add("previous_fill", F.lit(1)))
-    flagged = numbered.join(predecessors, list(TRADE_KEY), "left").select(
-        "symbol",
-        "agg_trade_id",
-        (F.col("first_trade_id") > F.col("last_trade_id")).alias("fills_inverted"),
-        (F.col("previous_fill").isNotNull() & ~continues).alias("fills_broken"),
-        (F.col("ts") < F.col("previous_ts")).eqNullSafe(True).alias("time_reversed"),
-    )
+    positive = trades.where(F.col("agg_trade_id") > 0)
+    blocks = overlapping_blocks(positive, F.col("agg_trade_id") - 1, 2**ID_BLOCK_BITS, back=1)
+    by_id = Window.partitionBy("block", "symbol").orderBy("agg_trade_id")
+
+    def of_predecessor(name: str) -> Column:
+        return F.when(F.lag("agg_trade_id").over(by_id) == F.col("agg_trade_id") - 1, F.lag(name).over(by_id))
+
+    flags = {
+        "fills_inverted": F.col("first_trade_id") > F.col("last_trade_id"),
+        "fills_broken": F.col("first_trade_id") != F.try_add(of_predecessor("last_trade_id"), F.lit(1)),
+        "time_reversed": F.col("ts") < of_predecessor("ts"),
+    }
+    flagged = blocks.withColumns(flags).where("is_home").select("symbol", "agg_trade_id", *flags).fillna(False)
     return flagged.where(F.col("fills_inverted") | F.col("fills_broken") | F.col("time_reversed"))
 
 
@@ -68,14 +69,20 @@ def feed_health(decoded_pages: DataFrame) -> DataFrame:
     )
 
 
-def outlying_prices(trades: DataFrame, factor: float = 2.0) -> DataFrame:
-    """The trades priced more than ``factor`` times above or below the exact median of their symbol's day."""
-    dated = trades.withColumn("trade_date", utc_date("ts"))
-    day = ["trade_date", "symbol"]
-    medians = exact_quantiles(dated, day, "price", {"median_price": 0.5})
+def daily_medians(trades: DataFrame) -> DataFrame:
+    """The exact ``median_price`` of every symbol and ``trade_date``."""
+    return exact_quantiles(trades.withColumn("trade_date", utc_date("ts")), _DAY, "price", {"median_price": 0.5})
+
+
+def outlying_prices(trades: DataFrame, medians: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The trades priced more than ``factor`` times above or below their day's median."""
     price, median = F.col("price"), F.col("median_price")
-    outliers = dated.join(medians, day).where((price > median * factor) | (price < median / factor))
-    return outliers.select("symbol", "agg_trade_id", "ts", "price", "median_price")
+    return (
+        trades.withColumn("trade_date", utc_date("ts"))
+        .join(medians, _DAY)
+        .where((price > median * factor) | (price < median / factor))
+        .select("symbol", "agg_trade_id", "ts", "price", "median_price")
+    )
 
 
 def drift(source: DataFrame, replica: DataFrame) -> DataFrame:
@@ -90,7 +97,7 @@ def drift(source: DataFrame, replica: DataFrame) -> DataFrame:
 
     paired = packed(source, "source").join(packed(replica, "replica"), list(TRADE_KEY), "full")
     unequal = paired.where(~F.col("source").eqNullSafe(F.col("replica")))
-    covered = replica.groupBy("symbol").agg(F.min("ts").alias("first_time"), F.max("ts").alias("last_time"))
+    covered = stage(replica.groupBy("symbol").agg(F.min("ts").alias("first_time"), F.max("ts").alias("last_time")))
     expected = F.col("source.ts").between(F.col("first_time"), F.col("last_time"))
     problem = F.when(absent("replica"), "missing").when(absent("source"), "extra").otherwise("different")
     return (

@@ -57,7 +57,8 @@ def correlated_groups(returns: DataFrame, at_least: float = 0.6, min_shared: int
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("link_count"))
     described = grouped.join(sizes, "group").join(degrees, "node", "left").fillna({"link_count": 0})
-    return described.select(F.col("node").alias("symbol"), F.col("group").alias("group_symbol"), "group_size", "link_count")
+    named = described.withColumnsRenamed({"node": "symbol", "group": "group_symbol"})
+    return named.select("symbol", "group_symbol", "group_size", "link_count")
 
 
 def _correlate_tile(tile: tuple[int, int], rows: pd.DataFrame, min_shared: int, at_least: float | None) -> pd.DataFrame:

@@ -1,41 +1,48 @@
-"""What is missing from a symbol's ids or snapshots, and how far its collection has got without a hole."""
+"""What is missing from a symbol's trade ids or snapshot times."""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.folders import stage
 from tapelake.functions.numbers import floor_div, or_zero
 from tapelake.functions.time import HOUR, SECOND, micros, seconds_between
-from tapelake.operators.graphs import follow_links
-from tapelake.operators.ordering import neighbours, running_max
-from tapelake.operators.ranges import ID_BLOCK_BITS
-from tapelake.operators.versions import union_all
-from tapelake.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from tapelake.operators.ordering import ID_BLOCK_BITS, neighbours
+from tapelake.schemas import TRADE_KEY
 
 # Books are polled every 30 seconds, so half as much again means that a poll was missed.
 MISSED_POLL = 45 * SECOND
 
-GAP_COLUMNS = ("symbol", "gap_start", "gap_end", "missing_ids")
+_WORD_BITS = 64
+
+
+def id_gaps(trades: DataFrame) -> DataFrame:
+    """Every run of ids that is missing between a symbol's positive ids. The trades may repeat."""
+    return gaps_between_runs(id_runs(trades.where(F.col("agg_trade_id") > 0)))
 
 
-def id_gaps(trades: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Every run of ids missing between a symbol's positive ids, with the times of the trades on either side."""
-    block = F.shiftright("agg_trade_id", ID_BLOCK_BITS)
-    pairs = neighbours(trades.where(F.col("agg_trade_id") > 0), by, block, "agg_trade_id", ["agg_trade_id", "ts"])
-    gaps = _gaps_between(pairs, "previous_agg_trade_id", "agg_trade_id")
-    return gaps.select(*GAP_COLUMNS, F.col("previous_ts").alias("before_time"), F.col("ts").alias("after_time"))
+def id_runs(trades: DataFrame) -> DataFrame:
+    """The ids that are present, as runs from ``first_id`` to ``last_id``, cut at the edges of id blocks.
+
+    Ids are first packed into the bits of 64-bit words, so the shuffle carries one row for up to 64 trades.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("agg_trade_id", _WORD_BITS).cast("int"))
+    base = F.col("agg_trade_id").bitwiseAND(-_WORD_BITS).alias("base")
+    words = trades.groupBy(base, "symbol").agg(F.bit_or(bit).alias("bits"))
+
+    def run_ends(neighbour_bits: Column, end_of_full_word: int) -> Column:
+        ends = F.col("bits").bitwiseAND(F.bitwise_not(neighbour_bits))
+        places = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda place: F.getbit(ends, place) == 1)
+        return F.when(F.col("bits") == -1, F.array(F.lit(end_of_full_word))).otherwise(places)
+
+    def as_run(first: Column, last: Column) -> Column:
+        return F.struct((F.col("base") + first).alias("first_id"), (F.col("base") + last).alias("last_id"))
+
+    firsts, lasts = run_ends(F.shiftleft("bits", 1), 0), run_ends(F.shiftrightunsigned("bits", 1), _WORD_BITS - 1)
+    return join_id_runs(words.select("symbol", F.inline(F.zip_with(firsts, lasts, as_run))))
 
 
 def join_id_runs(runs: DataFrame) -> DataFrame:
     """Join runs of ids, ``first_id`` to ``last_id``, that touch or overlap. No run may span two id blocks."""
-    blocked = runs.select("symbol", "first_id", "last_id").distinct()
-    blocked = blocked.withColumn("block", F.shiftright("first_id", ID_BLOCK_BITS))
+    blocked = runs.withColumn("block", F.shiftright("first_id", ID_BLOCK_BITS))
     in_order = Window.partitionBy("block", "symbol").orderBy("first_id", "last_id")
     reached = F.max("last_id").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     breaks = or_zero((F.try_subtract("first_id", F.lit(1)) > reached).cast("int"))
@@ -49,10 +56,26 @@ def join_id_runs(runs: DataFrame) -> DataFrame:
 
 
 def gaps_between_runs(runs: DataFrame) -> DataFrame:
-    """The ids missing between a symbol's disjoint runs."""
-    block = F.shiftright("first_id", ID_BLOCK_BITS)
-    pairs = neighbours(runs, ["symbol"], block, "first_id", ["first_id", "last_id"])
-    return _gaps_between(pairs, "previous_last_id", "first_id").select(*GAP_COLUMNS)
+    """The ids missing between a symbol's disjoint runs: ``gap_start``, ``gap_end`` and their number."""
+    pairs = neighbours(runs, ["symbol"], F.shiftright("first_id", ID_BLOCK_BITS), "first_id", ["first_id", "last_id"])
+    below, above = F.col("previous_last_id"), F.col("first_id")
+    return pairs.where(below + 1 < above).select(
+        "symbol", (below + 1).alias("gap_start"), (above - 1).alias("gap_end"), (above - below - 1).alias("missing_ids")
+    )
+
+
+def with_edge_times(gaps: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``before_time`` and ``after_time``: the last written times of the trades on either side of each gap."""
+    below, above = F.col("gap_start") - 1, F.col("gap_end") + 1
+
+    def time_of(trade_id: Column) -> Column:
+        return F.max_by("ts", F.when(F.col("agg_trade_id") == trade_id, F.col("write_seq")))
+
+    return (
+        log.join(gaps.withColumn("agg_trade_id", F.explode(F.array(below, above))), list(TRADE_KEY))
+        .groupBy(*gaps.columns)
+        .agg(time_of(below).alias("before_time"), time_of(above).alias("after_time"))
+    )
 
 
 def snapshot_gaps(books: DataFrame, longer_than: int = MISSED_POLL) -> DataFrame:
@@ -65,63 +88,3 @@ def snapshot_gaps(books: DataFrame, longer_than: int = MISSED_POLL) -> DataFrame
         F.col("ts").alias("gap_end"),
         seconds_between("previous_ts", "ts").alias("gap_seconds"),
     )
-
-
-def resume_points(decoded_pages: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Move each symbol's cursor from ``start_id`` through its pages for as long as no id is skipped.
-
-    A page can follow a cursor if it was asked for from at most one id above it; the page that reaches furthest is
-    taken. A symbol without a cursor can only start with a page that was asked for without one. Pages that reach
-    beyond the final ``end_id`` are stranded behind a hole.
-    """
-    reach = F.array_max("records.agg_trade_id").alias("reach")
-    pages = stage(decoded_pages.select("symbol", "page_id", "from_id", reach).distinct())
-    openings = pages.groupBy("symbol").agg(F.max(F.when(F.col("from_id").isNull(), F.col("reach"))).alias("opening"))
-    starts = openings.join(cursors.select("symbol", "start_id"), "symbol", "left")
-    starts = stage(starts.select("symbol", "start_id", F.coalesce("start_id", "opening").alias("node")))
-
-    opened = (F.col("start_id").isNull() & F.col("node").isNotNull()).cast("long")
-    ends = starts.join(_chain_ends(pages, starts), ["symbol", "node"], "left").select(
-        "symbol", "start_id", F.coalesce("target", "node").alias("end_id"), (or_zero("hops") + opened).alias("moves")
-    )
-    stranded = F.col("reach").isNotNull() & (F.col("end_id").isNull() | (F.col("reach") > F.col("end_id")))
-    return pages.join(ends, "symbol").groupBy(*ends.columns).agg(F.count_if(stranded).alias("stranded_pages"))
-
-
-def _chain_ends(pages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Where a cursor ends up from each start, and after how many moves.
-
-    A cursor can only ever stand on a start or on a page's reach. One sweep in id order finds the next move from
-    all of those. The moves are then chained within blocks of ids, and last across the blocks.
-    """
-    places = union_all([starts.select("symbol", "node"), pages.select("symbol", F.col("reach").alias("node"))])
-    offers = pages.select("symbol", F.try_subtract("from_id", F.lit(1)).alias("node"), "reach")
-    marks = union_all([places, offers]).dropna(subset="node").groupBy("node", "symbol").agg(F.max("reach").alias("reach"))
-    block = F.shiftright("node", ID_BLOCK_BITS)
-    moves = running_max(marks, ["symbol"], block, ["node"], "reach", "target").where(F.col("target") > F.col("node"))
-    exits = stage(
-        moves.select("symbol", "node", "target")
-        .groupBy(block, "symbol")
-        .applyInPandas(_leave_block, "symbol string, node long, target long, hops long")
-    )
-    entries = union_all([starts.select("symbol", "node"), exits.select("symbol", F.col("target").alias("node"))])
-    return follow_links(exits.join(entries.distinct(), ["node", "symbol"], "left_semi"), ["symbol"])
-
-
-def _leave_block(moves: pd.DataFrame) -> pd.DataFrame:
-    """Extend every move of one block until it leaves the block or can't go on."""
-    moves = moves.sort_values("node")
-    nodes, targets = moves["node"].to_numpy(), moves["target"].to_numpy()
-    hops = np.ones(len(nodes), dtype=np.int64)
-    while True:
-        onward = np.minimum(np.searchsorted(nodes, targets), len(nodes) - 1)
-        continues = nodes[onward] == targets
-        if not continues.any():
-            return moves.assign(target=targets, hops=hops)
-        targets, hops = np.where(continues, targets[onward], targets), hops + continues * hops[onward]
-
-
-def _gaps_between(pairs: DataFrame, below: str, above: str) -> DataFrame:
-    missing = F.col(above) - F.col(below) - 1
-    bounds = {"gap_start": F.col(below) + 1, "gap_end": F.col(above) - 1, "missing_ids": missing}
-    return pairs.where(missing > 0).withColumns(bounds)

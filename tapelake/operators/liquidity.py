@@ -118,7 +118,8 @@ def depth_flow(nested_books: DataFrame, within: int = MINUTE) -> DataFrame:
         return or_zero(F.sum(F.when((F.col("side") == side) & (change > 0), change)))
 
     changes = levels.groupBy(*book, "side", "price").agg((quantity(1) - quantity(0)).alias("change"))
-    totals = [total(side, sign).alias(f"{side}_{name}") for side in SIDES for name, sign in (("added", 1), ("removed", -1))]
+    signs = {"added": 1, "removed": -1}
+    totals = [total(side, sign).alias(f"{side}_{name}") for side in SIDES for name, sign in signs.items()]
     return changes.groupBy(*book).agg(*totals).drop("block")
 
 
@@ -129,8 +130,9 @@ def cost_to_fill(snapshots: DataFrame, budget: int | Decimal = 1000) -> DataFram
     exactly the budget is complete. No level counts for more than the budget, which keeps the sums in range.
     """
     side = ["ts", "symbol", "side"]
-    price, qty = (F.col(name).cast(WIRE_DECIMAL) for name in ("price", "qty"))
-    levels = explode_levels(snapshots, ["ts", "symbol"]).groupBy(*side, price.alias("price")).agg(F.sum(qty).alias("qty"))
+    exact = {name: F.col(name).cast(WIRE_DECIMAL) for name in ("price", "qty")}
+    listed = explode_levels(snapshots, ["ts", "symbol"]).withColumns(exact)
+    levels = listed.groupBy(*side, "price").agg(F.sum("qty").alias("qty"))
     target = F.lit(Decimal(int(budget * _UNITS**2)))
     price_units, qty_units = ((F.col(name) * _UNITS).cast("decimal(30,0)") for name in ("price", "qty"))
     valued = levels.withColumn("value", F.least(F.try_multiply(price_units, qty_units), target))

@@ -10,6 +10,9 @@ from tapelake.functions import ColumnOrName
 from tapelake.functions.numbers import floor_div, or_zero
 from tapelake.session import prefer
 
+# A window over a symbol's ids takes them in blocks of about a million.
+ID_BLOCK_BITS = 20
+
 _MERGE_GROUPS = 512
 _LARGEST_PUSHED_LIMIT = 1_000_000
 _ROW_BITS = 33
@@ -51,7 +54,7 @@ def newest(rows: DataFrame, order: Sequence[str], count: int, by: Sequence[str]
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number each symbol's rows from 1, in one task. Only for rows already limited per symbol; else see ``numbered``."""
+    """Like ``numbered`` by symbol, for rows that are already limited to a few thousand per symbol."""
     return rows.withColumn("position", F.row_number().over(Window.partitionBy("symbol").orderBy(*order)).cast("long"))
 
 

@@ -19,7 +19,8 @@ def with_ema(closes: DataFrame, width: int, spans: Sequence[int]) -> DataFrame:
     ``closes`` has at most one row per symbol and ``width`` microseconds; absent rows cause no decay. The
     recurrence is linear, so each block of time is smoothed on its own, as if the series began there, and then
     corrected by the decaying difference to the true average at its start. Only one row per block is chained in
-    order. Everything is expressed as a distance from the close, which keeps a constant price exactly constant.
+    order: for one-minute closes about one a day, however much is traded. Everything is expressed as a distance
+    from the close, which keeps a constant price exactly constant.
     """
     if min(spans) < 2:
         raise ValueError(f"A span must be at least 2, got {min(spans)}")
@@ -50,9 +51,10 @@ def with_ema(closes: DataFrame, width: int, spans: Sequence[int]) -> DataFrame:
 
         return or_zero(F.aggregate("earlier", F.lit(None).cast("double"), advance) - F.col("first"))
 
-    leads = chained.select("block", "symbol", *(lead_at_start(*item).alias(f"{item[0]}_lead") for item in decays.items()))
-    corrected = [(F.col(name) + F.pow(decay, step) * F.col(f"{name}_lead")).alias(name) for name, decay in decays.items()]
-    return local.join(leads, ["block", "symbol"], "left").select(*closes.columns, *corrected)
+    leads = [lead_at_start(name, decay).alias(f"{name}_lead") for name, decay in decays.items()]
+    corrected = {name: F.col(name) + F.pow(decay, step) * F.col(f"{name}_lead") for name, decay in decays.items()}
+    joined = local.join(chained.select("block", "symbol", *leads), ["block", "symbol"], "left")
+    return joined.withColumns(corrected).select(*closes.columns, *decays)
 
 
 def log_returns(closes: DataFrame, width: int) -> DataFrame:

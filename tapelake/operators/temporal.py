@@ -27,7 +27,8 @@ def asof_join(
     width = max(_LOOKUP_BLOCK, tolerance)
     marks = events.select("symbol", axis.alias("_at"), F.struct(*events.drop("symbol").columns).alias(name))
     marks = overlapping_blocks(marks, F.col("_at"), width, back=tolerance).withColumn("_asks", F.lit(False))
-    probes = instants.withColumn("_at", axis - gap).withColumns({"block": floor_div("_at", width), "_asks": F.lit(True)})
+    probes = instants.withColumns({"_at": axis - gap, "_asks": F.lit(True)})
+    probes = probes.withColumn("block", floor_div("_at", width))
 
     so_far = Window.partitionBy("block", "symbol").orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
     age = F.col("_at") - F.max(F.when(~F.col("_asks"), F.col("_at"))).over(so_far)

@@ -67,4 +67,4 @@ def bucket_price(price: ColumnOrName, *, exact_ticks: bool = True) -> Column:
         return in_binary
     in_units = floor_to(*(F.floor(value * _UNITS + 0.5) for value in (binary, tick))) / _UNITS
     in_decimals = floor_to(*(value.try_cast(_EXACT) for value in (as_column(price), tick))).cast("double")
-    return F.when(F.greatest(F.abs(binary), tick) < _EXACT_IN_UNITS, in_units).otherwise(F.coalesce(in_decimals, in_binary))
+    return F.coalesce(F.when(F.greatest(F.abs(binary), tick) < _EXACT_IN_UNITS, in_units), in_decimals, in_binary)

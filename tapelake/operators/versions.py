@@ -1,12 +1,15 @@
 """Choosing among the versions of a row."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.schemas import KEYS
+from tapelake.folders import stage
+from tapelake.schemas import KEYS, TRADES
+
+_CANDIDATE_BLOCK_BITS = 10
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
@@ -27,6 +30,18 @@ def standing(log: DataFrame, data_type: str) -> DataFrame:
     return keep_last(log, KEYS[data_type], ["write_seq"])
 
 
+def standing_trades_among(log: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``select(standing(log))`` for a row-by-row selection that keeps few trades, without shuffling the others.
+
+    The selection can't simply come first, because the write that supersedes a selected one may not be selected
+    itself. But it does tell which short blocks of ids can matter, and only those are deduplicated.
+    """
+    block = F.shiftright("agg_trade_id", _CANDIDATE_BLOCK_BITS).alias("_block")
+    blocks = stage(select(log).select(block, "symbol").distinct())
+    candidates = log.select("*", block).join(blocks, ["_block", "symbol"], "left_semi").select(log.columns)
+    return select(standing(candidates, TRADES))
+
+
 def merged(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
     """The stored and the incoming rows, an incoming one replacing the stored one of its key unless that has a
     higher ``version``. Incoming keys must be unique. If there are few, the stored rows need no shuffle.

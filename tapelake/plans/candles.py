@@ -12,7 +12,7 @@ from tapelake.operators.execution import market_grid
 from tapelake.operators.ordering import with_position
 from tapelake.operators.series import daily_volatility, log_returns, with_ema
 from tapelake.operators.validation import valid_trades
-from tapelake.plans.loads import site_holding
+from tapelake.plans.sites import site_holding
 from tapelake.schemas import OHLCV, TRADE_ORDER, TRADES
 from tapelake.sources.dataset import Dataset
 from tapelake.sources.site import Site

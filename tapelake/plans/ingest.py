@@ -26,7 +26,7 @@ def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed level of every sound snapshot as a numeric row."""
     snapshots = Dataset(spark, data_dir).snapshots().dropDuplicates(["snapshot_id"])
-    return depth_levels(accept_snapshots(Site.scratch(spark), snapshots))
+    return depth_levels(accept_snapshots(Site.scratch(spark), snapshots, for_books=False))
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:

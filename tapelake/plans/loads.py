@@ -8,17 +8,9 @@ from tapelake.jobs import backfill, loads
 from tapelake.operators.backfill import resolve_id_ranges, trades_in_ranges, trades_since
 from tapelake.operators.cursors import after_id, high_water_marks, summarize_book_batch, summarize_trade_batch
 from tapelake.operators.ticks import per_tick
+from tapelake.plans.sites import site_holding
 from tapelake.schemas import BOOKS, TRADE_COLUMNS, TRADES
 from tapelake.sources.dataset import Dataset
-from tapelake.sources.site import Site
-
-
-def site_holding(spark: SparkSession, logs: dict[str, DataFrame], **options) -> Site:
-    """A new site whose stores hold the standing rows of the given write logs."""
-    site = Site.scratch(spark, **options)
-    for data_type, log in logs.items():
-        loads.load_write_log(site, data_type, log)
-    return site
 
 
 def update_trades(spark: SparkSession, data_dir: str) -> DataFrame:

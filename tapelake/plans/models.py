@@ -12,7 +12,8 @@ SCORED_FROM = "2025-02-20"
 
 def mid_move_classifier(spark: SparkSession, data_dir: str, scored_from: Moment = SCORED_FROM) -> DataFrame:
     """Learn from earlier books which way the mid price moves next, and score the later ones."""
-    examples, model = stage(mid_move.move_examples(Dataset(spark, data_dir).quotes())), scratch_folder(spark, "model")
+    examples = stage(mid_move.move_examples(Dataset(spark, data_dir).quotes()))
+    model = scratch_folder(spark, "model")
     mid_move.train_move_model(examples, scored_from, model)
     return mid_move.score_moves(examples.where(in_range("ts", scored_from, None)), model)
 
@@ -32,7 +33,8 @@ def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquidity_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all snapshots into three liquidity regimes, from the tightest spreads to the widest."""
-    features, model = stage(regimes.liquidity_features(Dataset(spark, data_dir).quotes())), scratch_folder(spark, "model")
+    features = stage(regimes.liquidity_features(Dataset(spark, data_dir).quotes()))
+    model = scratch_folder(spark, "model")
     regimes.learn_regimes(features, model)
     return regimes.assign_regimes(features, model)
 

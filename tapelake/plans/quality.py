@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapelake.folders import stage
 from tapelake.jobs.quarantine import screen_books, screen_trades
 from tapelake.operators import audits, gaps
 from tapelake.operators.cursors import high_water_marks
-from tapelake.operators.versions import standing, union_labelled
+from tapelake.operators.resume import resume_points
+from tapelake.operators.validation import valid_trades
+from tapelake.operators.versions import standing, standing_trades_among, union_labelled
 from tapelake.schemas import KEYS, TRADES
 from tapelake.sources.dataset import Dataset
 from tapelake.sources.depth import decode_snapshots, depth_verdicts
@@ -49,7 +52,9 @@ def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trades priced above twice or below half their symbol's median of the day."""
-    return audits.outlying_prices(Dataset(spark, data_dir).clean_trades())
+    data = Dataset(spark, data_dir)
+    medians = stage(audits.daily_medians(data.clean_trades()))
+    return standing_trades_among(data.table("trades"), lambda rows: audits.outlying_prices(valid_trades(rows), medians))
 
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +64,16 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every range of trade ids that is missing from the store."""
-    return gaps.id_gaps(Dataset(spark, data_dir).current_trades())
+    """Every range of trade ids that is missing from the store, with the times on either side."""
+    log = Dataset(spark, data_dir).table("trades")
+    return gaps.with_edge_times(stage(gaps.id_gaps(log)), log)
 
 
 def resume_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each symbol's landed pages continue its stored trades without a hole."""
     data = Dataset(spark, data_dir)
     cursors = high_water_marks(data.table("trades")).withColumnRenamed("max_trade_id", "start_id")
-    return gaps.resume_points(decode_pages(data.pages()), cursors)
+    return resume_points(decode_pages(data.pages()), cursors)
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tapelake.operators.candles import candles
 from tapelake.operators.ordering import page, with_position
 from tapelake.operators.requests import CANDLE_READS, answer_book_reads, answer_candle_reads, answer_trade_reads
 from tapelake.operators.slicing import trailing, with_side_and_notional, zero_filled
-from tapelake.plans.loads import site_holding
-from tapelake.plans.stores import DASHBOARD_ROWS, site_with_hot_rows
+from tapelake.operators.validation import valid_trades
+from tapelake.operators.versions import standing_trades_among
+from tapelake.plans.sites import site_holding, site_with_hot_rows
 from tapelake.reader import Reader, Symbols
 from tapelake.schemas import BOOK_LEVELS, BOOKS, TRADE_COLUMNS, TRADE_ORDER, TRADES
 from tapelake.sources.dataset import Dataset
@@ -38,7 +39,7 @@ def get_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_hot_trades(spark: SparkSession, data_dir: str, start: Moment | None = "2025-02-24") -> DataFrame:
     """Write the hot trade table and serve its recent rows, zero-filled."""
-    site = site_with_hot_rows(spark, {TRADES: Dataset(spark, data_dir).table("trades")}, DASHBOARD_ROWS)
+    site = site_with_hot_rows(spark, {TRADES: Dataset(spark, data_dir).table("trades")})
     recent = zero_filled(Reader(site, hot=True).trades(start=start))
     return with_position(recent, TRADE_ORDER).select("position", *TRADE_COLUMNS)
 
@@ -47,7 +48,7 @@ def get_hot_books(spark: SparkSession, data_dir: str, levels: int = 5, cumulativ
     """Write the hot book table and serve its top levels, zero-filled."""
     if not 1 <= levels <= BOOK_LEVELS:
         raise ValueError(f"Levels must be from 1 to {BOOK_LEVELS}, got {levels}")
-    site = site_with_hot_rows(spark, {BOOKS: Dataset(spark, data_dir).table("order_books")}, DASHBOARD_ROWS)
+    site = site_with_hot_rows(spark, {BOOKS: Dataset(spark, data_dir).table("order_books")})
     return zero_filled(Reader(site, hot=True).books(levels=levels, cumulative=cumulative))
 
 
@@ -65,8 +66,10 @@ def scan_time_range(
 
 def last_hour_trades(spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-01 12:00") -> DataFrame:
     """The valid trades of the trailing hour, with taker side and value."""
-    recent = with_side_and_notional(trailing(Dataset(spark, data_dir).clean_trades(), as_of, timedelta(hours=1)))
-    return recent.select("symbol", "agg_trade_id", "ts", "price", "quantity", "side", "notional")
+    log = Dataset(spark, data_dir).table("trades")
+    recent = standing_trades_among(log, lambda rows: trailing(rows, as_of, timedelta(hours=1)))
+    valued = with_side_and_notional(valid_trades(recent))
+    return valued.select("symbol", "agg_trade_id", "ts", "price", "quantity", "side", "notional")
 
 
 def page_head(spark: SparkSession, data_dir: str, limit: int = 100, offset: int = 100) -> DataFrame:

@@ -5,7 +5,8 @@ WITH compared AS (
 ), changes AS (
     SELECT c.*, side, price, coalesce(sum(if(l.ts = c.ts, qty, -qty)), 0) AS change
     FROM compared c
-    LEFT JOIN stored_levels l ON l.symbol = c.symbol AND l.tick_size = c.tick_size AND l.ts BETWEEN previous_time AND c.ts
+    LEFT JOIN stored_levels l
+      ON l.symbol = c.symbol AND l.tick_size = c.tick_size AND l.ts BETWEEN previous_time AND c.ts
     GROUP BY ALL
 )
 SELECT symbol, tick_size, ts, previous_time,

@@ -1,7 +1,8 @@
 WITH bodies AS (
     SELECT DISTINCT response_id, endpoint, try_cast(body AS JSON) AS envelope FROM api_responses WHERE http_status = 200
 ), elements AS (
-    SELECT response_id, if(endpoint = 'hot', envelope ->> 'data_type', endpoint) AS kind, envelope ->> 'symbol' AS symbol,
+    SELECT response_id, if(endpoint = 'hot', envelope ->> 'data_type', endpoint) AS kind,
+           envelope ->> 'symbol' AS symbol,
            generate_subscripts(json_extract(envelope, '$.data[*]'), 1) AS position,
            unnest(json_extract(envelope, '$.data[*]')) AS r
     FROM bodies

@@ -7,7 +7,8 @@ WITH days AS (
     FROM days
 )
 SELECT timeframe, d.symbol, label::TIMESTAMP AS ts,
-       first(price ORDER BY t.ts, agg_trade_id) FILTER (price IS NOT NULL) AS open, max(price) AS high, min(price) AS low,
+       first(price ORDER BY t.ts, agg_trade_id) FILTER (price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
        last(price ORDER BY t.ts, agg_trade_id) FILTER (price IS NOT NULL) AS close, coalesce(sum(quantity), 0) AS volume
 FROM labelled d LEFT JOIN clean_trades t ON t.symbol = d.symbol AND t.ts::DATE = day
 GROUP BY 1, 2, 3

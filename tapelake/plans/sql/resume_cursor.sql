@@ -11,5 +11,6 @@ WITH RECURSIVE reaches AS (
     WHERE if(end_id IS NULL, from_id IS NULL, from_id <= end_id + 1 AND reach > end_id)
     GROUP BY symbol, start_id, moves
 )
-SELECT *, (SELECT count(*) FROM reaches r WHERE r.symbol = w.symbol AND coalesce(reach > w.end_id, true)) AS stranded_pages
+SELECT *, (SELECT count(*) FROM reaches r
+           WHERE r.symbol = w.symbol AND coalesce(reach > w.end_id, true)) AS stranded_pages
 FROM (SELECT * FROM walk QUALIFY moves = max(moves) OVER (PARTITION BY symbol)) w

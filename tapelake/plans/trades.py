@@ -62,7 +62,8 @@ def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     figures = ("best_bid", "best_ask", "imbalance")
     quoted = with_prevailing_quote(data.clean_trades(), data.quotes().select("symbol", "ts", *figures))
-    return quoted.select(*_TRADE, "price", F.col("quote.ts").alias("quote_time"), *(f"quote.{name}" for name in figures))
+    quote_time = F.col("quote.ts").alias("quote_time")
+    return quoted.select(*_TRADE, "price", quote_time, *(f"quote.{name}" for name in figures))
 
 
 def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:

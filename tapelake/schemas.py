@@ -88,6 +88,10 @@ TRADE_PAGE = struct(page_id=LONG, symbol=STRING, fetched_at=TIME, from_id=LONG,
 DEPTH_SNAPSHOT = struct(snapshot_id=LONG, symbol=STRING, ts=TIME, http_status=INT, payload=STRING)
 API_RESPONSE = struct(response_id=LONG, endpoint=STRING, http_status=INT, body=STRING)
 
+# Why a response is unsound.
+FAILED = "failed"
+MALFORMED = "malformed"
+
 ARCHIVE_TRADE = struct(
     T.StructType([field for field in TRADE if field.name != "ts"]), ts_ns=LONG, row_seq=LONG, file_name=STRING
 )

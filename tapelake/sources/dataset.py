@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake import schemas
+from tapelake.folders import Folder
 from tapelake.operators.books import nest, quotes
 from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import standing
 from tapelake.schemas import BOOKS, TRADES
-from tapelake.session import spread_over_cores
 from tapelake.sources.depth import decode_snapshots, usable_snapshots
 from tapelake.sources.pages import decode_pages, fetched_trades
 
@@ -27,6 +27,9 @@ SCHEMAS = {
     "read_requests": schemas.READ_REQUEST,
 }
 
+_RESPONSE_IDS = {"trade_pages": "page_id", "depth_snapshots": "snapshot_id"}
+_SMALL_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -41,13 +44,20 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Spread a small table of raw responses over all cores. They compress so well that it has too few splits."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _RESPONSE_IDS and Folder(self.spark, self.path(name)).size() < cores * _SMALL_SPLIT_BYTES:
+            return rows.repartition(cores, _RESPONSE_IDS[name])
+        return rows
+
     def pages(self) -> DataFrame:
         """Raw responses to trade requests."""
-        return spread_over_cores(self.table("trade_pages"), "page_id")
+        return self.spread("trade_pages", self.table("trade_pages"))
 
     def snapshots(self) -> DataFrame:
         """Raw responses to depth requests."""
-        return spread_over_cores(self.table("depth_snapshots"), "snapshot_id")
+        return self.spread("depth_snapshots", self.table("depth_snapshots"))
 
     def uploads(self) -> DataFrame:
         """The untyped batch, with whatever columns it really has, so that a missing one is noticed."""

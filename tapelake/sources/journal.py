@@ -50,6 +50,6 @@ def _apply(files: PartitionedFiles, entry: Folder, *, again: bool) -> None:
         added = change.where(~files.is_in(rewritten))
         if again:
             stored = files.scan_parts(extended)
-            same = [added[name].eqNullSafe(stored[name]) for name in (*files.layout.key, *files.layout.folder_schema.names)]
-            added = added.join(stored, same, "left_anti")
+            identity = (*files.layout.key, *files.layout.folder_schema.names)
+            added = added.join(stored, [added[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
         files.save(added, "append")

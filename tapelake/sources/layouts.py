@@ -5,6 +5,8 @@ task, its rows are cut further into blocks of ids or of time. That bounds what o
 has to rewrite. A daily trade folder looks like ``date=2025-02-10/symbol_block=BTCUSDT@369``.
 """
 
+import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -30,6 +32,11 @@ from tapelake.schemas import (
     struct,
 )
 
+# Any other symbol could be too long for a file system, illegal there, or equal to another but for its case. Its
+# folders are named by its digest.
+_PLAIN_SYMBOL = "[A-Z0-9_.-]{1,64}"
+DIGEST_MARK = "~"
+
 _ID_BLOCK_BITS = 23
 _PERIODS_PER_BLOCK = 2**15
 
@@ -53,12 +60,19 @@ class Layout:
         return self.daily and "ts" not in self.key
 
     def folder_values(self) -> dict[str, Column]:
-        """The folder columns of a row. The symbol is URL-encoded, so that any text makes a valid, distinct name."""
-        block = self.block() if self.block else F.lit(0)
-        symbol_block = F.concat_ws("@", F.url_encode("symbol"), block)
+        """The folder columns of a row."""
+        symbol = F.col("symbol")
+        digest = F.concat(F.lit(DIGEST_MARK), F.sha2(symbol, 256))
+        label = F.when(symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z"), symbol).otherwise(digest)
+        symbol_block = F.concat_ws("@", label, self.block() if self.block else F.lit(0))
         return {"date": utc_date("ts"), "symbol_block": symbol_block} if self.daily else {"symbol_block": symbol_block}
 
 
+def folder_label(symbol: str) -> str:
+    """What stands for a symbol in the names of its folders, as in ``Layout.folder_values``."""
+    return symbol if re.fullmatch(_PLAIN_SYMBOL, symbol) else DIGEST_MARK + hashlib.sha256(symbol.encode()).hexdigest()
+
+
 def id_blocks(column: str) -> Callable[[], Column]:
     """Blocks of about eight million consecutive ids. Negative ids, which are invalid anyway, join the first."""
     return lambda: F.shiftright(F.greatest(column, F.lit(0)), _ID_BLOCK_BITS)

@@ -9,7 +9,6 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
-from urllib.parse import unquote, unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +22,11 @@ from tapelake.sources.layouts import Layout
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
 
-# The second Parquet page format stores ids and times as differences, which shrinks sorted trades by half.
-_DELTA_ENCODING = {"parquet.writer.version": "v2"}
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    # This page format stores ids and times as differences, which shrinks sorted trades by half.
+    "parquet.writer.version": "v2",
+}
 _UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 
 DayFilter = Callable[[date | None], bool]
@@ -37,8 +39,8 @@ class Part(NamedTuple):
     symbol_block: str
 
     @property
-    def symbol(self) -> str:
-        return unquote_plus(self.symbol_block.partition("@")[0])
+    def label(self) -> str:
+        return self.symbol_block.partition("@")[0]
 
     @property
     def block(self) -> int:
@@ -56,9 +58,10 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
 
 
-def one_of(sql: str, encoded_names: Collection[str]) -> Column:
-    """``isin`` for thousands of URL-encoded names, sent to the JVM as one expression rather than one by one."""
-    return F.expr(f"{sql} IN ({', '.join(map(repr, sorted(encoded_names)))})") if encoded_names else F.lit(False)
+def one_of(sql: str, texts: Collection[str]) -> Column:
+    """``isin`` for thousands of texts, sent to the JVM as one expression. Spelled in hex, they need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
+    return F.expr(f"{sql} IN ({literals})") if texts else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,8 @@ class PartitionedFiles:
 
     def file_counts(self, scan: DataFrame) -> Counter[Part]:
         """The number of files in each folder that was listed for a scan."""
-        paths = ([unquote(name) for name in uri.split("/")] for uri in scan.inputFiles())
-        return Counter(Part(self._day_of(day), unquote(leaf.partition("=")[2])) for *_, day, leaf, _file in paths)
+        paths = (uri.split("/") for uri in scan.inputFiles())
+        return Counter(Part(self._day_of(day), leaf.partition("=")[2]) for *_, day, leaf, _file in paths)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns, null for those they lack, plus their folder columns."""
@@ -129,15 +132,18 @@ class PartitionedFiles:
         """
         days = pa.array([part.day for part in parts], pa.date32())
         names = pa.table({"date": days, "symbol_block": pa.array([part.symbol_block for part in parts], pa.string())})
-        return self.folder.spark.createDataFrame(names.select(self.layout.folder_schema.names), self.layout.folder_schema)
+        schema = self.layout.folder_schema
+        return self.folder.spark.createDataFrame(names.select(schema.names), schema)
 
     def save(self, placed: DataFrame, mode: str) -> None:
-        """Write one sorted file per folder, which joins the files there (``append``) or replaces them (``overwrite``)."""
+        """Write one sorted file per folder, beside the files there (``append``) or in their place (``overwrite``)."""
         folders = self.layout.folder_schema.names
-        order = [F.asc_nulls_last(name) for name in self.layout.order]
-        rows = placed.repartition(shuffle_partitions(self.folder.spark), *folders).sortWithinPartitions(*folders, *order)
-        writer = rows.write.partitionBy(*folders).options(partitionOverwriteMode="dynamic", compression=self.compression)
-        writer.options(**_DELTA_ENCODING, **own_attempt()).mode(mode).parquet(self.folder.path)
+        (
+            placed.repartition(shuffle_partitions(self.folder.spark), *folders)
+            .sortWithinPartitions(*folders, *(F.asc_nulls_last(name) for name in self.layout.order))
+            .write.options(**_WRITE_OPTIONS, **own_attempt())
+            .parquet(self.folder.path, mode=mode, partitionBy=folders, compression=self.compression)
+        )
 
     def _day_of(self, name: str) -> date | None:
         return date.fromisoformat(name.partition("=")[2]) if self.layout.daily and name != _UNDATED_FOLDER else None

@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FAILED = "failed"
-MALFORMED = "malformed"
+from tapelake.schemas import FAILED, MALFORMED
 
 # A price or quantity as JSON: a quoted number with up to 12 digits before the point and 8 after it.
 DECIMAL_STRING = r'"[0-9]{1,12}+(?:\.[0-9]{1,8}+)?+"'

@@ -17,7 +17,7 @@ from tapelake.functions.time import Moment, as_datetime, in_days, in_range
 from tapelake.operators.versions import merged
 from tapelake.schemas import LONG, STRING, struct
 from tapelake.sources import journal
-from tapelake.sources.layouts import Layout
+from tapelake.sources.layouts import DIGEST_MARK, Layout, folder_label
 from tapelake.sources.partitioned import DayFilter, Part, PartitionedFiles, no_rows, one_of
 
 # A merge that finds this many files in a folder rewrites it as one, instead of adding another.
@@ -26,6 +26,9 @@ MAX_FILES_PER_FOLDER = 16
 _RETENTION = "_retention"
 _UNDATED = "undated"
 
+# Symbols, start and end; None leaves any of them open.
+_Selection = tuple[Collection[str] | None, datetime | None, datetime | None]
+
 
 class Span(NamedTuple):
     """A stretch of one symbol's time. The bounds are inclusive, and None leaves one open."""
@@ -90,8 +93,15 @@ class Table:
 
     def parts(self, symbols: Collection[str] | None = None) -> set[Part]:
         """The retained folders of the given symbols, or of all."""
-        wanted = None if symbols is None else set(symbols)
-        return {part for part in self._files.file_counts(self._retained()) if wanted is None or part.symbol in wanted}
+        labels = None if symbols is None else set(map(folder_label, symbols))
+        return {part for part in self._files.file_counts(self._retained()) if labels is None or part.label in labels}
+
+    def symbols(self, parts: Collection[Part] | None = None) -> set[str]:
+        """The symbols of the given folders, or of all. Files are opened only where a name doesn't tell."""
+        parts = self.parts() if parts is None else set(parts)
+        unnamed = {part for part in parts if part.label.startswith(DIGEST_MARK)}
+        found = self.read_parts(unnamed).select("symbol").distinct().collect() if unnamed else []
+        return {part.label for part in parts - unnamed} | {row.symbol for row in found}
 
     def parts_for(self, batch: DataFrame) -> set[Part]:
         """The folders that the batch's rows belong in."""
@@ -146,7 +156,7 @@ class Table:
         if rewritten:
             incoming = merged(keyed(files.scan_parts(rewritten)), keyed(incoming), key, version).drop("_folder")
         journal.commit(files, incoming, rewritten)
-        return {part.symbol for part in touched}
+        return self.symbols(touched)
 
     def recover(self) -> Table:
         """Finish any change that a stopped run had begun. Writes do so themselves; call it before reading cursors."""
@@ -191,7 +201,7 @@ class Table:
             return self._files.scan().where(one_of("symbol_block", {part.symbol_block for part in touched}))
         return self._files.scan_parts(touched)
 
-    def _read_any(self, selections: Sequence[tuple[Collection[str] | None, datetime | None, datetime | None]]) -> DataFrame:
+    def _read_any(self, selections: Sequence[_Selection]) -> DataFrame:
         rows = self._retained(lambda day: any(_day_overlaps(day, start, end) for _, start, end in selections))
         selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))
         return rows.where(selected).select(self.layout.schema.names)
@@ -202,9 +212,8 @@ class Table:
         if self.layout.daily:
             selected &= in_days("date", start, end)
         if symbols is not None:
-            literals = [F.lit(symbol) for symbol in symbols]
-            folder_symbol = F.url_decode(F.substring_index("symbol_block", "@", 1))
-            selected &= F.col("symbol").isin(literals) & folder_symbol.isin(literals)
+            labels = set(map(folder_label, symbols))
+            selected &= one_of("symbol", symbols) & one_of("substring_index(symbol_block, '@', 1)", labels)
         return selected
 
 

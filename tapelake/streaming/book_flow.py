@@ -33,7 +33,9 @@ def book_flow(site: Site) -> Table:
     return site.table("book_flow/snapshots", _FLOW)
 
 
-def publish_book_flow(site: Site, snapshots: DataFrame, pages: DataFrame, *, every: str | None = None) -> StreamingQuery:
+def publish_book_flow(
+    site: Site, snapshots: DataFrame, pages: DataFrame, *, every: str | None = None
+) -> StreamingQuery:
     """Update the book flow as either feed advances, however far one lags behind the other.
 
     A stream-stream join could allow that only by keeping both feeds in memory for ever. Here the trading is logged

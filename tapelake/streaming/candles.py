@@ -24,7 +24,9 @@ GRACE = timedelta(minutes=2)
 _SET_ASIDE = struct(TRADE, page_id=LONG, page_position=LONG, reason=STRING)
 
 
-def maintain_candles(site: Site, writes: DataFrame, timeframe: str = "1min", *, every: str | None = None) -> StreamingQuery:
+def maintain_candles(
+    site: Site, writes: DataFrame, timeframe: str = "1min", *, every: str | None = None
+) -> StreamingQuery:
     """Keep the site's trade store and candles current over a stream of trade writes.
 
     A correction withdraws the earlier version, also from another candle, which a streaming aggregate can't do.
@@ -78,8 +80,8 @@ def publish_closed_candles(
         so_far = times.unionByName(newest_times.read_batch(batch_id - 1))
         newest_times.record(so_far.agg(F.max("newest").alias("newest")), batch_id)
 
-    both = union_all([final.select(F.struct("*").alias("candle")), records.select(F.struct(_SET_ASIDE.names).alias("record"))])
-    return for_each_batch(site, "closed_candles", both, handle, every)
+    outputs = [final.select(F.struct("*").alias("candle")), records.select(F.struct(_SET_ASIDE.names).alias("record"))]
+    return for_each_batch(site, "closed_candles", union_all(outputs), handle, every)
 
 
 def _final_candles(records: DataFrame, allowance: int) -> DataFrame:

@@ -33,7 +33,9 @@ def first_seen_trades(pages: DataFrame) -> DataFrame:
     """
     records = page_records(decode_pages(pages))
     blocks = records.withColumn("block", F.shiftright("agg_trade_id", _BLOCK_BITS)).groupBy("block", "symbol")
-    unseen = blocks.applyInPandasWithState(_emit_unseen, records.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    unseen = blocks.applyInPandasWithState(
+        _emit_unseen, records.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
     return as_trades(unseen)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapelake.folders import stage
-from tapelake.operators.gaps import gaps_between_runs, join_id_runs
+from tapelake.operators.gaps import gaps_between_runs, id_runs, join_id_runs
 from tapelake.schemas import LONG, STRING, struct
 from tapelake.sources.layouts import Layout, id_blocks
 from tapelake.sources.ledgers import Ledger
@@ -32,11 +32,11 @@ def watch_id_gaps(site: Site, pages: DataFrame, history: DataFrame, *, every: st
 
     def handle(ids: DataFrame, _batch_id: int) -> None:
         at_or_above_floor = F.array_compact(F.array("floor", F.greatest("agg_trade_id", "floor")))
-        known = ids.join(floors.read(), "symbol", "left").select("symbol", F.explode(at_or_above_floor).alias("first_id"))
-        new = stage(join_id_runs(known.withColumn("last_id", F.col("first_id"))))
+        known = ids.join(floors.read(), "symbol", "left").withColumn("agg_trade_id", F.explode(at_or_above_floor))
+        new = stage(id_runs(known))
         touched = runs.parts_for(new)
         runs.rewrite(lambda stored: join_id_runs(stored.unionByName(new)), touched)
-        symbols = {part.symbol for part in touched}
+        symbols = runs.symbols(touched)
         site.open_gaps("feed").replace(gaps_between_runs(runs.read(symbols)), symbols)
 
     ids = page_records(decode_pages(pages)).select("symbol", "agg_trade_id")

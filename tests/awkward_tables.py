@@ -85,12 +85,13 @@ def _tape(rng: random.Random, symbol: str, first_id: int, size: int) -> list[dic
     rows = []
     for trade_id, ts in zip(count(first_id), sorted(_moment(rng) for _ in range(size))):
         price = round(10 + math.sin((ts - MOMENTS[0]) // timedelta(hours=4)) + rng.random(), 1)
-        rows.append(trade(trade_id, ts, price, rng.choice([1e-8, 0.5, 3, 1e7]), symbol, is_buyer_maker=rng.random() < 0.5))
+        quantity = rng.choice([1e-8, 0.5, 3, 1e7])
+        rows.append(trade(trade_id, ts, price, quantity, symbol, is_buyer_maker=rng.random() < 0.5))
     return rows
 
 
 def _revised(rng: random.Random, row: dict, may_break: bool) -> dict:
-    changes = [{}, {"ts": _moment(rng)}, {"price": 99.5}, {"quantity": 0.0}, {"first_trade_id": row["last_trade_id"] + 1}]
+    changes = [{}, {"ts": _moment(rng)}, {"price": 99.5}, {"quantity": 0.0}, {"first_trade_id": 2**62}]
     if may_break:
         changes += [{"ts": None}, {"price": rng.choice(ODD_NUMBERS)}, {"quantity": rng.choice(ODD_NUMBERS)}]
     return row | rng.choice(changes)

@@ -20,7 +20,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by rounding; null and NaN are told apart."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name, left, right in zip(actual.column_names, actual.columns, expected.columns, strict=True):
         same = pc.equal(left.is_null(), right.is_null()).to_numpy()

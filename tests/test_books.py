@@ -31,7 +31,7 @@ def test_a_book_with_two_levels_kept():
     assert (fine.imbalance, fine.depth_ratio, coarse.imbalance) == pytest.approx((0.2, 1.5, 1 / 19))
 
 
-@pytest.mark.parametrize(("exact_ticks", "expected"), [(True, [1.0, 0.3]), (False, [1.0 // 0.1 * 0.1, 0.3 // 0.1 * 0.1])])
+@pytest.mark.parametrize(("exact_ticks", "expected"), [(True, [1.0, 0.3]), (False, [0.9, 0.2])])
 def test_prices_on_a_fractional_grid(exact_ticks, expected):
     built = build_books(usable(bids=[("1.0", 1), ("0.3", 1)]), {"AAA": [0.1]}, exact_ticks=exact_ticks)
     assert values(built, "bids.price") == [expected]
@@ -59,7 +59,8 @@ def brute_force_book(raw: dict, tick: Decimal) -> dict:
             row |= {f"{side}_{field}_{level}": float(value) for level, value in enumerate(column, 1)}
         totals.append(float(sum(sizes)))
     row |= {"spread": ask - bid, "spread_pct": 200 * (ask - bid) / (ask + bid)}
-    return row | {"imbalance": (totals[0] - totals[1]) / (sum(totals) + 1e-9), "depth_ratio": totals[0] / (totals[1] + 1e-9)}
+    bids, asks = totals
+    return row | {"imbalance": (bids - asks) / (bids + asks + 1e-9), "depth_ratio": bids / (asks + 1e-9)}
 
 
 def test_built_books_agree_with_brute_force(spark, awkward_dir):
@@ -80,7 +81,8 @@ def test_nesting_loses_nothing(spark, awkward_dir):
 def test_a_side_worth_exactly_the_budget_is_complete():
     # In binary floating point the asks would add up to just under 1.
     depth = usable(asks=[("0.1", 7), ("0.2", 1), ("0.5", "0.2"), (9, 9)], bids=[("0.99999999", "1.00000001")])
-    assert values(cost_to_fill(depth, 1), "side", "levels_used", "is_complete") == [("buy", 3, True), ("sell", 1, False)]
+    fills = cost_to_fill(depth, 1)
+    assert values(fills, "side", "levels_used", "is_complete") == [("buy", 3, True), ("sell", 1, False)]
 
 
 def test_depth_is_compared_by_price_across_the_hour():

@@ -33,7 +33,9 @@ def test_a_tie_a_boundary_and_a_gap():
 
 
 def test_time_price_and_quantity_are_enough_and_missing_numbers_are_skipped():
-    trades = trade_log(trade(1, "10:01", None), trade(2, "10:02", 5, math.nan), trade(3, "10:03", math.nan), trade(4, None))
+    trades = trade_log(
+        trade(1, "10:01", None), trade(2, "10:02", 5, math.nan), trade(3, "10:03", math.nan), trade(4, None)
+    )
     assert values(candles(trades.select("ts", "price", "quantity"))) == [(at("10:00"), 5, 5, 5, 5, 2)]
 
 

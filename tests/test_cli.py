@@ -28,7 +28,18 @@ def test_running_a_plan_saves_its_result(spark, data_root, tmp_path):
     assert min(values(spark.read.parquet(str(tmp_path / "gaps")), "gap_seconds")) > 45
 
 
-def test_an_unknown_plan_is_named(capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("run nothing {data}", "invalid choice: 'nothing'"),
+        ("update-trades {site} {data}/trades.parquet", "lacks required columns: page_id"),
+        ("update-trades {site} {data}/trade_pages.parquet --max-trades -1", "must be positive"),
+        ("sync-from {site} trades {site}-typo", "There is no site"),
+        ("candles {site} --timeframe hourly", "Unknown timeframe"),
+    ],
+)
+def test_mistakes_are_named_before_anything_is_written(site, awkward_dir, capsys, command, message):
     with pytest.raises(SystemExit):
-        main(["run", "nothing", "somewhere"])
-    assert "invalid choice: 'nothing'" in capsys.readouterr().err
+        main([word.format(site=site.folder.path, data=awkward_dir) for word in command.split()])
+    assert message in capsys.readouterr().err
+    assert not site.folder.exists()

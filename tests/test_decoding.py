@@ -8,7 +8,21 @@ from pyspark.errors import SparkRuntimeException
 from tapelake.sources.depth import decode_snapshots, depth_levels, depth_verdicts, rejected_snapshots, usable_snapshots
 from tapelake.sources.pages import decode_pages, fetched_trades, page_trades, rejected_pages
 from tapelake.sources.uploads import enforce_schema, unreadable_rows
-from tests.builders import UPLOAD, at, compact_json, frame, page, pages, record, snapshot, snapshots, trade, trade_log, upload, values
+from tests.builders import (
+    UPLOAD,
+    at,
+    compact_json,
+    frame,
+    page,
+    pages,
+    record,
+    snapshot,
+    snapshots,
+    trade,
+    trade_log,
+    upload,
+    values,
+)
 
 GOOD = record(trade(7, "02:30:00.123", 1.5, 2))
 
@@ -54,7 +68,7 @@ def test_a_time_beyond_the_calendar_stops_nothing():
 
 
 def test_the_last_landed_version_of_a_trade_wins():
-    landed = pages(page(2, trade(1, price=2), trade(1, price=3)), page(1, trade(1, price=1)), page(3, trade(1), symbol="B"))
+    landed = pages(page(2, trade(1, price=2), trade(1, price=3)), page(1, trade(1)), page(3, trade(1), symbol="B"))
     assert values(fetched_trades(decode_pages(landed)), "symbol", "price") == [("AAA", 3), ("B", 100)]
 
 

@@ -81,7 +81,8 @@ def test_an_outcome_from_the_scored_period_is_not_trained_on(site):
     asks = {"09:59:00": 101.0, "09:59:30": 102.0, "10:00:00": 101.0, "10:00:30": 103.0}
     examples = mid_move.move_examples(book_log(*(book(0, ts, best_ask=ask) for ts, ask in asks.items())))
     mid_move.train_move_model(examples, at("10:00"), site.folder)
-    assert values(mid_move.score_moves(examples, site.folder), "went_up", "p_up") == [(False, 0.5), (True, 0.5), (True, 0.5)]
+    scored = mid_move.score_moves(examples, site.folder)
+    assert values(scored, "went_up", "p_up") == [(False, 0.5), (True, 0.5), (True, 0.5)]
 
 
 def test_the_forecast_beats_the_previous_hour(spark, sample):
@@ -112,9 +113,8 @@ def test_a_forecast_does_not_see_its_own_hour(site, trained_before):
 def test_snapshots_lie_nearest_to_the_centre_of_their_regime(spark, sample):
     quotes = sample.quotes().where("bid_qty_1 > 0 AND ask_qty_1 > 0").toPandas()
     rows = quotes.merge(models.liquidity_regimes(spark, sample.folder).toPandas(), "outer", validate="1:1")
-    features = pd.DataFrame(
-        {"width": rows.eval("log1p(10000 * (best_ask - best_bid) / best_bid)"), "depth": rows.eval("log(bid_qty_1 + ask_qty_1)")}
-    )
+    width, depth = rows.eval("log1p(10000 * (best_ask - best_bid) / best_bid)"), rows.eval("log(bid_qty_1 + ask_qty_1)")
+    features = pd.DataFrame({"width": width, "depth": depth})
     features -= features.groupby(rows["symbol"]).transform("mean")
     centres = features.groupby(rows["regime"]).mean()
     nearest = np.linalg.norm(features.to_numpy()[:, None] - centres.to_numpy(), axis=2).argmin(axis=1)

@@ -103,4 +103,5 @@ def test_an_export_keeps_the_newest_rows_and_overwrites_nothing(site):
 def test_unsound_responses_are_rejected_with_their_body(site):
     responses = frame(API_RESPONSE, [(1, TRADES, 403, "{}"), (2, TRADES, 200, '{"data":[]}')])
     exchange.import_envelopes(site, responses)
-    assert values(site.rejects("responses").read(), "problem", "body") == [("failed", "{}"), ("malformed", '{"data":[]}')]
+    rejects = site.rejects("responses").read()
+    assert values(rejects, "problem", "body") == [("failed", "{}"), ("malformed", '{"data":[]}')]

@@ -170,9 +170,9 @@ def test_a_hot_refresh_reads_only_recent_history(site):
     assert values(site.hot(TRADES).read(), "agg_trade_id") == [3, 4]
 
 
-@pytest.mark.parametrize(("as_of", "expected"), [("2024-01-31", date(2024, 1, 1)), ("2024-01-31 00:00:01", date(2024, 1, 2))])
-def test_a_day_expires_once_its_midnight_is_too_old(as_of, expected):
-    assert maintenance.first_kept_day(as_of, 30) == expected
+@pytest.mark.parametrize(("as_of", "day"), [("2024-01-31", 1), ("2024-01-31 00:00:01", 2)])
+def test_a_day_expires_once_its_midnight_is_too_old(as_of, day):
+    assert maintenance.first_kept_day(as_of, 30) == date(2024, 1, day)
 
 
 def test_stats_describe_the_files_that_were_written(spark, site, data_root):
@@ -186,7 +186,8 @@ def test_stats_describe_the_files_that_were_written(spark, site, data_root):
         paths = [path for path in data_files(store) if f"={symbol}@" in str(path)]
         times = [ts for path in paths for ts in pq.read_table(path)["ts"].to_pylist()]
         size = round(sum(path.stat().st_size for path in paths) / 2**20, 2)
-        expected.append((BOOKS, symbol, len(times), min(times), max(times), len(pq.read_schema(paths[0])), len(paths), size))
+        columns = len(pq.read_schema(paths[0]))
+        expected.append((BOOKS, symbol, len(times), min(times), max(times), columns, len(paths), size))
     assert values(maintenance.table_stats(site)) == expected
 
 

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapelake.operators.correlation import pair_correlations
-from tapelake.operators.gaps import gaps_between_runs, join_id_runs, resume_points
+from tapelake.operators.gaps import gaps_between_runs, id_runs, join_id_runs
 from tapelake.operators.graphs import connected_groups
 from tapelake.operators.ordering import neighbours, numbered, running_sum, top_rows
 from tapelake.operators.quantiles import exact_quantiles
 from tapelake.operators.ranges import Scale, summarize_ranges
+from tapelake.operators.resume import resume_points
 from tapelake.operators.temporal import asof_join, trailing_sums
 from tapelake.sources.pages import decode_pages
 from tests.builders import at, frame, page, pages, trade, values
@@ -48,7 +49,7 @@ def test_ranks_totals_and_neighbours(rows):
     totals = running_sum(points(rows), ["symbol"], block, ["at"], "at", "total")
     assert values(totals) == [(symbol, x, sum(groups[symbol][:rank]), sum(groups[symbol])) for symbol, x, rank in ranks]
     pairs = neighbours(points(rows), ["symbol"], block, "at", ["at"])
-    assert values(pairs) == [(symbol, later, earlier) for symbol, xs in groups.items() for earlier, later in pairwise(xs)]
+    assert values(pairs) == [(symbol, x, before) for symbol, xs in groups.items() for before, x in pairwise(xs)]
 
 
 @few_examples
@@ -102,6 +103,13 @@ def test_runs_of_ids_join_and_leave_their_gaps():
     assert values(gaps_between_runs(joined), "gap_start", "gap_end") == [(11, 11), (13, 2**20 - 2)]
 
 
+def test_ids_become_runs_across_word_edges():
+    runs = [(-70, -64), (-2, 62), (64, 64), (127, 300), (2**63 - 2, 2**63 - 1)]
+    ids = [("A", trade_id) for first, last in runs for trade_id in range(first, last + 1)]
+    found = id_runs(frame("symbol string, agg_trade_id long", ids * 2))
+    assert values(found, "first_id", "last_id") == [runs[0], (-2, -1), (0, 62), *runs[2:]]
+
+
 def test_a_cursor_follows_a_long_chain_through_many_blocks():
     stride = 100_000
     chain = [page(i, trade(stride * (i + 1)), from_id=stride * i + 1) for i in range(300) if i != 250]
@@ -129,4 +137,5 @@ def test_correlations_across_panels():
             expected.append((a, b, len(x), None if "flat" in (a, b) else pytest.approx(np.corrcoef(x, y)[0, 1])))
 
     rows = [(name, t, x) for name, returns in series.items() for t, x in returns.items()]
-    assert values(pair_correlations(frame("symbol string, ts long, log_return double", rows), panel_symbols=2)) == expected
+    found = pair_correlations(frame("symbol string, ts long, log_return double", rows), panel_symbols=2)
+    assert values(found) == expected

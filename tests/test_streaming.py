@@ -185,7 +185,8 @@ def test_closed_candles_are_final_and_every_trade_is_accounted_for(site, pages):
     )
     expected = [(at("02:00"), 5, 1), (at("02:01"), 60, 1), (at("02:02"), 7, 1)]
     assert values(closed_candles(site).read(), "ts", "close", "volume") == expected
-    assert values(set_aside_trades(site).read(), "agg_trade_id", "reason") == [(4, "late"), (5, "invalid"), (7, "future")]
+    set_aside = set_aside_trades(site).read()
+    assert values(set_aside, "agg_trade_id", "reason") == [(4, "late"), (5, "invalid"), (7, "future")]
     assert sum(operator.numRowsTotal for operator in progress.stateOperators) == 1
 
 

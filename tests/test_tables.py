@@ -38,10 +38,11 @@ def test_bounds_are_inclusive_and_never_match_a_missing_time(store):
 
 
 def test_any_text_can_be_a_symbol(site):
-    symbols = ["", " ", "a", "A", "a b", "a+b", "../x", "%41", "a@1", "日本", "007", "__HIVE_DEFAULT_PARTITION__", "it's*"]
+    symbols = ["", " ", "a", "A", "a b", "a+b", "../x", "%41", "a@1", "日本", "007", "it's*"]
+    symbols += ["__HIVE_DEFAULT_PARTITION__", "back\\slash", "${spark.app.name}", "A\n", "X" * 300]
     store = site.store(TRADES)
     store.write(trade_log(*(trade(1, symbol=symbol) for symbol in symbols)))
-    assert sorted(part.symbol for part in store.parts()) == sorted(symbols)
+    assert store.symbols() == set(symbols)
     assert values(store.read(symbols[::2]), "symbol") == sorted(symbols[::2])
 
 
@@ -87,7 +88,8 @@ def test_days_can_be_merged_on_their_own(store):
 
 
 def test_an_older_version_does_not_replace_a_newer_one(store):
-    store.merge(trade_log(trade(2, WEDNESDAY, 20, write_seq=1), trade(3, TUESDAY, 30, write_seq=9)), version=["write_seq"])
+    batch = trade_log(trade(2, WEDNESDAY, 20, write_seq=1), trade(3, TUESDAY, 30, write_seq=9))
+    store.merge(batch, version=["write_seq"])
     assert values(store.read(), "price") == [1, 2, 4, 30]
 
 
