@@ -15,11 +15,11 @@ from tapelake.operators.validation import valid_trades
 from tapelake.plans import available_plans
 from tapelake.schemas import BOOK_LEVELS, DATA_TYPES, TRADES
 from tapelake.session import build_session
+from tapelake.sources.landing import landed
 from tapelake.sources.partitioned import COMPRESSIONS
 from tapelake.sources.site import Site
 from tapelake.sources.uploads import require_columns
 from tapelake.streaming.collection import SERVICE_BOOK_LEVELS, Collection, Retention
-from tapelake.streaming.runner import landed
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]

@@ -21,10 +21,10 @@ def screen_books(site: Site, log: DataFrame, tick_sizes: TickSizes) -> DataFrame
     return _file(site, BOOKS, check_books(log, tick_sizes))
 
 
-def screen_uploads(site: Site, uploads: DataFrame) -> DataFrame:
-    """Type a batch, and keep the original text of the rows with unreadable fields among the site's rejects."""
+def screen_uploads(site: Site, uploads: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Apply ``enforce_schema``, and keep the original text of the failing rows among the site's rejects."""
     site.rejects("uploads").add(unreadable_rows(uploads), unique=True)
-    return enforce_schema(uploads)
+    return enforce_schema(uploads, strict=strict)
 
 
 def _file(site: Site, data_type: str, checked: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.folders import stage
 from tapelake.functions.numbers import floor_to, or_zero
 from tapelake.functions.time import DAY, floor_time, micros
 from tapelake.functions.timeframes import timeframe_named
@@ -73,6 +74,7 @@ def multi_timeframe_candles(
 
     fine = _finest_candles(trades if by_symbol else trades.withColumn("symbol", F.lit("")), grain, order)
     if any(frame.anchored for frame in frames):
+        fine = stage(fine)
         fine = fine.join(fine.groupBy("symbol").agg(floor_to(F.min("start"), DAY).alias("origin")), "symbol")
     else:
         fine = fine.withColumn("origin", F.lit(0).cast("long"))

@@ -19,19 +19,19 @@ from tapelake.sources.site import Site
 
 def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every sound page as a typed trade, with the page and position it came from."""
-    decoded = accept_pages(Site.scratch(spark), Dataset(spark, data_dir).pages().dropDuplicates(["page_id"]))
+    decoded = accept_pages(Site.scratch(spark), Dataset(spark, data_dir).pages(distinct=True))
     return page_trades(decoded).select("page_id", F.col("page_position").alias("position"), *TRADE_COLUMNS)
 
 
 def ingest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed level of every sound snapshot as a numeric row."""
-    snapshots = Dataset(spark, data_dir).snapshots().dropDuplicates(["snapshot_id"])
+    snapshots = Dataset(spark, data_dir).snapshots(distinct=True)
     return depth_levels(accept_snapshots(Site.scratch(spark), snapshots, for_books=False))
 
 
-def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads cast to the trade schema, each naming the fields that couldn't be read."""
-    return screen_uploads(Site.scratch(spark), Dataset(spark, data_dir).uploads())
+def enforce_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The uploads cast to the trade schema, each naming its unreadable fields. With ``strict`` any such field fails."""
+    return screen_uploads(Site.scratch(spark), Dataset(spark, data_dir).uploads(), strict=strict)
 
 
 def import_archive(spark: SparkSession, data_dir: str) -> DataFrame:

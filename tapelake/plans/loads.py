@@ -60,7 +60,7 @@ def repair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def after_id_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the next incremental load would store."""
     data = Dataset(spark, data_dir)
-    cursors = high_water_marks(data.table("trades")).withColumn("cursor_id", F.col("max_trade_id"))
+    cursors = stage(high_water_marks(data.table("trades")).select("symbol", F.col("max_trade_id").alias("cursor_id")))
     return after_id(data.fetched_trades(), cursors).select(*TRADE_COLUMNS)
 
 

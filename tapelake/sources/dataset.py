@@ -11,6 +11,7 @@ from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import standing
 from tapelake.schemas import BOOKS, TRADES
 from tapelake.sources.depth import decode_snapshots, usable_snapshots
+from tapelake.sources.landing import landed
 from tapelake.sources.pages import decode_pages, fetched_trades
 
 SCHEMAS = {
@@ -44,20 +45,17 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Spread a small table of raw responses over all cores. They compress so well that it has too few splits."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _RESPONSE_IDS and Folder(self.spark, self.path(name)).size() < cores * _SMALL_SPLIT_BYTES:
-            return rows.repartition(cores, _RESPONSE_IDS[name])
-        return rows
+    def stream(self, name: str) -> DataFrame:
+        """A table's files as a stream."""
+        return self._spread(name, landed(self.spark, self.path(name), SCHEMAS[name]))
 
-    def pages(self) -> DataFrame:
-        """Raw responses to trade requests."""
-        return self.spread("trade_pages", self.table("trade_pages"))
+    def pages(self, *, distinct: bool = False) -> DataFrame:
+        """Raw responses to trade requests; with ``distinct``, once each however often they landed."""
+        return self._responses("trade_pages", distinct)
 
-    def snapshots(self) -> DataFrame:
-        """Raw responses to depth requests."""
-        return self.spread("depth_snapshots", self.table("depth_snapshots"))
+    def snapshots(self, *, distinct: bool = False) -> DataFrame:
+        """Raw responses to depth requests; with ``distinct``, once each however often they landed."""
+        return self._responses("depth_snapshots", distinct)
 
     def uploads(self) -> DataFrame:
         """The untyped batch, with whatever columns it really has, so that a missing one is noticed."""
@@ -98,3 +96,14 @@ class Dataset:
     def quotes(self) -> DataFrame:
         """One uncrossed book row per symbol and snapshot time."""
         return quotes(self.table("order_books"))
+
+    def _responses(self, name: str, distinct: bool) -> DataFrame:
+        rows = self.table(name)
+        return self._spread(name, rows.dropDuplicates([_RESPONSE_IDS[name]]) if distinct else rows)
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Spread a small table of raw responses over all cores. They compress so well that it has too few splits."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _RESPONSE_IDS and Folder(self.spark, self.path(name)).size() < cores * _SMALL_SPLIT_BYTES:
+            return rows.repartition(cores)
+        return rows

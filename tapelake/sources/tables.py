@@ -27,7 +27,7 @@ _RETENTION = "_retention"
 _UNDATED = "undated"
 
 # Symbols, start and end; None leaves any of them open.
-_Selection = tuple[Collection[str] | None, datetime | None, datetime | None]
+_Selection = tuple[Collection[str] | None, Moment | None, Moment | None]
 
 
 class Span(NamedTuple):
@@ -50,7 +50,6 @@ class Table:
         self, symbols: Collection[str] | None = None, start: Moment | None = None, end: Moment | None = None
     ) -> DataFrame:
         """The rows of the given symbols, or of all, between two optional inclusive times."""
-        start, end = (None if bound is None else as_datetime(bound) for bound in (start, end))
         return self._read_any([(symbols, start, end)])
 
     def read_spans(self, spans: Iterable[Span]) -> DataFrame:
@@ -86,6 +85,11 @@ class Table:
         candidates = self._candidates(self.parts_for(batch), self.layout.keys_can_change_day)
         return candidates.join(batch.select(key), key, "left_semi").select(self.layout.schema.names)
 
+    def days(self, start: Moment | None = None, end: Moment | None = None) -> list[date]:
+        """The retained days between two optional times, in order; none unless the table is daily."""
+        is_retained, stored = self._retention(), self._files.top_folders().values()
+        return sorted(day for day in stored if day and is_retained(day) and _day_overlaps(day, start, end))
+
     def day_sizes(self) -> DataFrame:
         """The ``count`` of rows per ``symbol`` and ``date``, which a daily table knows without reading times."""
         self.require_days()
@@ -206,7 +210,7 @@ class Table:
         selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))
         return rows.where(selected).select(self.layout.schema.names)
 
-    def _condition(self, symbols: Collection[str] | None, start: datetime | None, end: datetime | None) -> Column:
+    def _condition(self, symbols: Collection[str] | None, start: Moment | None, end: Moment | None) -> Column:
         """A filter on the rows, restated on the folder columns so that Spark can prune by it."""
         selected = in_range("ts", start, end)
         if self.layout.daily:
@@ -217,7 +221,7 @@ class Table:
         return selected
 
 
-def _day_overlaps(day: date | None, start: datetime | None, end: datetime | None) -> bool:
+def _day_overlaps(day: date | None, start: Moment | None, end: Moment | None) -> bool:
     if day is None:
         return start is None and end is None
-    return (start is None or start.date() <= day) and (end is None or day <= end.date())
+    return (start is None or as_datetime(start).date() <= day) and (end is None or day <= as_datetime(end).date())

@@ -14,13 +14,13 @@ from tapelake.operators.books import build_books, widen
 from tapelake.plans import sql
 from tapelake.schemas import BOOKS, TRADES
 from tapelake.sources.dataset import SCHEMAS
+from tapelake.sources.landing import landed
 from tapelake.streaming.book_flow import book_flow, publish_book_flow
 from tapelake.streaming.candles import closed_candles, maintain_candles, publish_closed_candles, set_aside_trades
 from tapelake.streaming.collection import Collection, Retention, collect_books, collect_trades
 from tapelake.streaming.first_seen import emit_trades_once, emitted_trades
 from tapelake.streaming.gaps import watch_id_gaps
 from tapelake.streaming.prices import price_board, publish_latest_prices, publish_sliding_vwap, sliding_vwap
-from tapelake.streaming.runner import landed
 from tests.awkward_tables import awkward_tables
 from tests.builders import arrow_table, at, book, book_log, page, snapshot, trade, trade_log, values
 from tests.comparison import assert_same_rows, connect
