@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(positional, choices=DATA_TYPES if positional == "data_type" else None)
         if "site" in positionals:
             options.add_argument("--compression", choices=COMPRESSIONS, default="snappy")
-            options.add_argument("--by-symbol", action="store_true", help="don't split a new trade store by day")
+            options.add_argument("--by-symbol", action="store_true", help="don't split a new store by day")
         return options
 
     options = add(run)
@@ -208,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _site(spark: SparkSession, arguments: Arguments) -> Site:
-    return Site(spark, arguments.site, daily_trades=not arguments.by_symbol, compression=arguments.compression)
+    return Site(spark, arguments.site, daily=not arguments.by_symbol, compression=arguments.compression)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -23,7 +23,7 @@ def hourly_activity(trades: DataFrame) -> DataFrame:
 
     Counts are modelled on a log scale, as a departure from ``level``, the symbol's mean over the past week. That
     lets one model serve busy and quiet symbols. The ``signals`` are the recent departures, the symbol's own
-    average at that hour of the day, and the calendar.
+    average at that hour of the day, and the calendar. The windows see one row per hour, however much is traded.
     """
     counts = trades.groupBy(floor_div(micros("ts"), HOUR).alias("period"), "symbol").count()
     hours = with_empty_periods(counts, ["symbol"]).select(

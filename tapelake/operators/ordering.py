@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tapelake.folders import stage
 from tapelake.functions import ColumnOrName
 from tapelake.functions.numbers import floor_div, or_zero
-from tapelake.session import prefer
+from tapelake.session import tune
 
 # A window over a symbol's ids takes them in blocks of about a million.
 ID_BLOCK_BITS = 20
 
 _MERGE_GROUPS = 512
-_LARGEST_PUSHED_LIMIT = 1_000_000
 _ROW_BITS = 33
 
 
@@ -24,7 +23,7 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName],
     Every task forwards only its own best rows. They meet in two steps, so that the last task of a group sees
     ``count`` rows from each of a fixed number of merge groups, however many tasks there were.
     """
-    prefer(rows.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", _LARGEST_PUSHED_LIMIT)
+    tune(rows.sparkSession)
     rows = rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
     for group in ([*by, "_merge_group"], by):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

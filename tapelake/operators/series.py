@@ -11,6 +11,8 @@ from tapelake.functions.time import micros, utc_date
 
 # Within a block, weights may grow to e**200, which leaves a double ample room for any price.
 _LARGEST_LOG_WEIGHT = 200
+# A weight below e**-746 is exactly 0 as a double, so rows that old have no effect at all.
+_SMALLEST_LOG_WEIGHT = -746
 
 
 def with_ema(closes: DataFrame, width: int, spans: Sequence[int]) -> DataFrame:
@@ -37,13 +39,23 @@ def with_ema(closes: DataFrame, width: int, spans: Sequence[int]) -> DataFrame:
         return close + F.pow(decay, step) * F.sum(F.col("fall") * F.pow(decay, 1 - step)).over(block)
 
     local = stepped.withColumns({name: smoothed_alone(decay) for name, decay in decays.items()})
+    leads = _leads_at_block_starts(local, decays, rows_per_block)
+    corrected = {name: F.col(name) + F.pow(decay, step) * F.col(f"{name}_lead") for name, decay in decays.items()}
+    return local.join(leads, ["block", "symbol"], "left").withColumns(corrected).select(*closes.columns, *decays)
+
+
+def _leads_at_block_starts(local: DataFrame, decays: dict[str, float], rows_per_block: int) -> DataFrame:
+    """Per block and average, ``<name>_lead``: how far the true average lay above the block's first close."""
     summaries = local.groupBy("block", "symbol").agg(
-        F.max(step).alias("steps"),
-        F.min_by(close, step).alias("first"),
-        *(F.max_by(name, step).alias(name) for name in decays),
+        F.max("step").alias("steps"),
+        F.min_by("close", "step").alias("first"),
+        *(F.max_by(name, "step").alias(name) for name in decays),
     )
-    earlier = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    chained = summaries.withColumn("earlier", F.collect_list(F.struct("steps", "first", *decays)).over(earlier))
+    steps_before = F.sum("steps").over(Window.partitionBy("symbol").orderBy("block")) - F.col("steps")
+    memory = rows_per_block + math.ceil(_SMALLEST_LOG_WEIGHT / math.log(max(decays.values())))
+    remembered = Window.partitionBy("symbol").orderBy("steps_before").rangeBetween(-memory, -1)
+    earlier = F.collect_list(F.struct("steps", "first", *decays)).over(remembered)
+    chained = summaries.withColumn("steps_before", steps_before).withColumn("earlier", earlier)
 
     def lead_at_start(name: str, decay: float) -> Column:
         def advance(average: Column, summary: Column) -> Column:
@@ -52,9 +64,7 @@ def with_ema(closes: DataFrame, width: int, spans: Sequence[int]) -> DataFrame:
         return or_zero(F.aggregate("earlier", F.lit(None).cast("double"), advance) - F.col("first"))
 
     leads = [lead_at_start(name, decay).alias(f"{name}_lead") for name, decay in decays.items()]
-    corrected = {name: F.col(name) + F.pow(decay, step) * F.col(f"{name}_lead") for name, decay in decays.items()}
-    joined = local.join(chained.select("block", "symbol", *leads), ["block", "symbol"], "left")
-    return joined.withColumns(corrected).select(*closes.columns, *decays)
+    return chained.select("block", "symbol", *leads)
 
 
 def log_returns(closes: DataFrame, width: int) -> DataFrame:

@@ -57,7 +57,7 @@ def ohlcv_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_candles(spark: SparkSession, data_dir: str, timeframe: str = "1h") -> DataFrame:
     """Save the store's candles, merge the fetched trades, and return the candles that had to be renewed."""
     data = Dataset(spark, data_dir)
-    site = site_holding(spark, {TRADES: data.table("trades")}, daily_trades=False)
+    site = site_holding(spark, {TRADES: data.table("trades")}, daily=False)
     save_candles(site, valid_trades(site.store(TRADES).read()), timeframe)
     return merge_and_renew_candles(site, stage(data.fetched_trades()), timeframe)
 

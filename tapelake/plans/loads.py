@@ -16,20 +16,20 @@ from tapelake.sources.dataset import Dataset
 def update_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fetched trades beyond each symbol's cursor, refresh the hot rows, and report per symbol."""
     data = Dataset(spark, data_dir)
-    return loads.update_trades(site_holding(spark, {TRADES: data.table("trades")}, daily_trades=False), data.pages())
+    return loads.update_trades(site_holding(spark, {TRADES: data.table("trades")}, daily=False), data.pages())
 
 
 def update_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load book rows built from raw depth, refresh the hot rows, and report per symbol."""
     data = Dataset(spark, data_dir)
-    site = site_holding(spark, {BOOKS: data.table("order_books")})
+    site = site_holding(spark, {BOOKS: data.table("order_books")}, daily=False)
     return loads.update_books(site, data.snapshots(), tick_sizes=data.table("tick_config"))
 
 
 def upsert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the readable uploads into the store, and return it with each row's origin."""
     data = Dataset(spark, data_dir)
-    return loads.upsert_trades(site_holding(spark, {TRADES: data.table("trades")}, daily_trades=False), data.uploads())
+    return loads.upsert_trades(site_holding(spark, {TRADES: data.table("trades")}, daily=False), data.uploads())
 
 
 def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def backfill_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store's id gaps from fetched pages, and report how far each was closed."""
     data = Dataset(spark, data_dir)
-    return backfill.repair_gaps(site_holding(spark, {TRADES: data.table("trades")}, daily_trades=False), data.pages())
+    return backfill.repair_gaps(site_holding(spark, {TRADES: data.table("trades")}, daily=False), data.pages())
 
 
 def after_id_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ DASHBOARD_ROWS = 1024
 
 
 def site_holding(
-    spark: SparkSession, logs: dict[str, DataFrame], *, daily_trades: bool = True, compression: str = "snappy"
+    spark: SparkSession, logs: dict[str, DataFrame], *, daily: bool = True, compression: str = "snappy"
 ) -> Site:
     """A site whose stores hold the standing rows of the logs, which are given by data type."""
-    site = Site.scratch(spark, daily_trades=daily_trades, compression=compression)
+    site = Site.scratch(spark, daily=daily, compression=compression)
     for data_type, log in logs.items():
         load_write_log(site, data_type, log)
     return site
@@ -21,7 +21,7 @@ def site_holding(
 
 def site_with_hot_rows(spark: SparkSession, logs: dict[str, DataFrame], size: int = DASHBOARD_ROWS) -> Site:
     """A site with the hot tables of the logs, and no history."""
-    site = Site.scratch(spark, daily_trades=False)
+    site = Site.scratch(spark, daily=False)
     for data_type, log in logs.items():
         write_hot(site.hot(data_type), storable(log, data_type), size)
     return site

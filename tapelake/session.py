@@ -10,8 +10,6 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Small compressed partitions can still hold a lot of work, as when levels are about to be exploded.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and micro-batches repeat the same few hundred generated classes; let them be compiled once.
@@ -27,18 +25,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prefer(spark: SparkSession, key: str, value: int) -> None:
-    """Set a tuning option that changes no result, unless the user has chosen a value for it."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, str(value))
+def tune(spark: SparkSession) -> None:
+    """Set the options that the library's plans count on, except where the user has chosen a value."""
+    options = {
+        # Apply per-group limits before the shuffle also when they exceed 1000 rows, as hot tables do.
+        "spark.sql.optimizer.windowGroupLimitThreshold": 1_000_000,
+        # List folders with one task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
+        # A few compressed bytes can be a lot of work, as when they are about to become hundreds of files.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for key, value in options.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(value))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width.
-
-    Passing it to ``repartition`` keeps adaptive execution from merging partitions that are small in bytes but
-    costly to process, such as those that are about to be exploded or written to many files.
-    """
+    """The session's shuffle width. Adaptive execution doesn't merge the partitions of a ``repartition`` to it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -10,6 +10,7 @@ from tapelake.operators.books import nest, quotes
 from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import standing
 from tapelake.schemas import BOOKS, TRADES
+from tapelake.session import tune
 from tapelake.sources.depth import decode_snapshots, usable_snapshots
 from tapelake.sources.landing import landed
 from tapelake.sources.pages import decode_pages, fetched_trades
@@ -39,6 +40,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -20,6 +20,7 @@ _REPLAYED = "REPLAYED"
 def commit(files: PartitionedFiles, placed: DataFrame, rewritten: Collection[Part]) -> None:
     """Make the placed rows the whole content of the ``rewritten`` folders, and add them to any others."""
     entry = (files.folder / _JOURNAL).fresh("change")
+    # A placeholder among the rows says that its folder is to be replaced, even if nothing else is left for it.
     change = placed.unionByName(files.placeholders(rewritten), allowMissingColumns=True) if rewritten else placed
     change.write.parquet((entry / "rows").path)
     entry.mark(_READY)
@@ -40,16 +41,17 @@ def recover(files: PartitionedFiles) -> None:
 
 def _apply(files: PartitionedFiles, entry: Folder, *, again: bool) -> None:
     change = entry.spark.read.schema(files.schema).parquet((entry / "rows").path)
-    is_row = F.col("symbol").isNotNull()
-    day = F.col("date") if files.layout.daily else F.lit(None)
-    contents = change.select(is_row, day, "symbol_block").distinct().collect()
-    filled, rewritten = ({Part(*part) for has_row, *part in contents if has_row == kind} for kind in (True, False))
+    is_placeholder = F.col("symbol").isNull()
+    rewritten, filled = files.split_parts(change, is_placeholder)
     if rewritten:
-        files.save(change.where((is_row & files.is_in(rewritten)) | files.is_in(rewritten - filled)), "overwrite")
+        new_content = ~is_placeholder & files.is_in(rewritten)
+        files.save(change.where(new_content | files.is_in(rewritten - filled)), "overwrite")
     if extended := filled - rewritten:
         added = change.where(~files.is_in(rewritten))
-        if again:
-            stored = files.scan_parts(extended)
-            identity = (*files.layout.key, *files.layout.folder_schema.names)
-            added = added.join(stored, [added[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
-        files.save(added, "append")
+        files.save(_not_yet_stored(files, added, extended) if again else added, "append")
+
+
+def _not_yet_stored(files: PartitionedFiles, added: DataFrame, parts: Collection[Part]) -> DataFrame:
+    stored = files.scan_parts(parts)
+    identity = (*files.layout.key, *files.layout.folder_schema.names)
+    return added.join(stored, [added[name].eqNullSafe(stored[name]) for name in identity], "left_anti")

@@ -1,14 +1,14 @@
 """How each kind of table is split into folders.
 
-A folder holds one symbol's rows, of one UTC day if the table is daily. Since a single symbol can outgrow any
-task, its rows are cut further into blocks of ids or of time. That bounds what one task writes and what one merge
-has to rewrite. A daily trade folder looks like ``date=2025-02-10/symbol_block=BTCUSDT@369``.
+A folder holds one symbol's rows, of one UTC day if the table is daily. Since that can still be very many, they are
+cut further into blocks of ids or of time, which limits what a merge has to search and to rewrite. A daily trade
+folder looks like ``date=2025-02-10/symbol_block=BTCUSDT@369``.
 """
 
 import hashlib
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,9 +92,14 @@ def period_blocks(period: int, column: str = "ts") -> Callable[[], Column]:
 STORED_TRADE = struct(TRADE, write_seq=LONG, file_name=STRING, page_id=LONG, page_position=LONG)
 STORED_BOOK = struct(NESTED_BOOK, write_seq=LONG, file_name=STRING, snapshot_id=LONG)
 
-TRADES_BY_SYMBOL = Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id"))
-DAILY_TRADES = replace(TRADES_BY_SYMBOL, daily=True)
-DAILY_BOOKS = Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(HOUR), daily=True)
+DAILY = {
+    TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id"), daily=True),
+    BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(HOUR), daily=True),
+}
+BY_SYMBOL = {
+    TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id")),
+    BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(7 * DAY)),
+}
 HOT = {TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER), BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER)}
 
 ID_GAPS = Layout(

@@ -1,6 +1,6 @@
 """Decoding of trade pages: raw responses that each hold a JSON array of trades. Works on batches and streams."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,18 +14,18 @@ from tapelake.operators.versions import keep_last
 from tapelake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TRADE_COLUMNS, TRADE_KEY, TRADE_PAGE, struct
 from tapelake.sources.responses import DECIMAL_STRING, is_decimal_string, response_problem
 
-# Each field of a record with its JSON key and type. The two amounts are decimal strings.
-_FIELDS = {
-    "agg_trade_id": ("a", LONG),
-    "epoch_ms": ("T", LONG),
-    "price": ("p", None),
-    "quantity": ("q", None),
-    "first_trade_id": ("f", LONG),
-    "last_trade_id": ("l", LONG),
-    "is_buyer_maker": ("m", BOOLEAN),
-    "is_best_match": ("M", BOOLEAN),
-}
-_AMOUNTS = ("price", "quantity")
+# A record's fields with their types, and their JSON keys in the same order. The doubles are sent as strings.
+_RECORD = struct(
+    agg_trade_id=LONG,
+    epoch_ms=LONG,
+    price=DOUBLE,
+    quantity=DOUBLE,
+    first_trade_id=LONG,
+    last_trade_id=LONG,
+    is_buyer_maker=BOOLEAN,
+    is_best_match=BOOLEAN,
+)
+_JSON_KEYS = ("a", "T", "p", "q", "f", "l", "m", "M")
 _USUAL_PAGE = (
     rf'^\[(?:\{{"a":\d++,"p":{DECIMAL_STRING},"q":{DECIMAL_STRING},"f":\d++,"l":\d++,"T":\d++,'
     r'"m":(?:true|false),"M":(?:true|false)\},?+)*+\]$'
@@ -43,7 +43,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     judged = parsed.withColumn("problem", once(response_problem(F.col("records").isNotNull() & _is_well_formed())))
     sound = F.col("problem").isNull()
     columns = {
-        "records": F.when(sound, F.col("records").cast(T.ArrayType(_record_type(DOUBLE)))),
+        "records": F.when(sound, F.col("records").cast(T.ArrayType(_RECORD))),
         "payload": F.when(~sound, F.col("payload")),
     }
     return judged.withColumns(columns)
@@ -81,17 +81,20 @@ def _is_well_formed() -> Column:
     """Nearly every page is in the usual spelling, which settles it. Any other is checked record by record."""
 
     def is_complete(record: Column) -> Column:
-        checks = (is_decimal_string(record[name]) if name in _AMOUNTS else record[name].isNotNull() for name in _FIELDS)
-        return reduce(and_, checks)
+        present = (record[field.name].isNotNull() for field in _RECORD if field.dataType != DOUBLE)
+        return reduce(and_, present) & is_decimal_string(record["price"]) & is_decimal_string(record["quantity"])
 
     return F.col("payload").rlike(_USUAL_PAGE) | F.forall(_read_payload(T.VariantType()), is_complete)
 
 
 def _read_payload(amount: T.DataType) -> Column:
-    """The records under their own field names. Spark can't tell "m" from "M" by name, so a cast renames them."""
-    wire = _record_type(amount, (key for key, _ in _FIELDS.values()))
-    return read_json("payload", T.ArrayType(wire)).cast(T.ArrayType(_record_type(amount)))
+    """The records, with price and quantity read as ``amount``.
+
+    Spark can't tell "m" from "M" by name, so the fields get their own names from a cast, which goes by position.
+    """
+    types = [amount if field.dataType == DOUBLE else field.dataType for field in _RECORD]
 
+    def records_with(names: Sequence[str]) -> T.ArrayType:
+        return T.ArrayType(struct(**dict(zip(names, types, strict=True))))
 
-def _record_type(amount: T.DataType, names: Iterable[str] = _FIELDS) -> T.StructType:
-    return struct(**{name: data_type or amount for name, (_, data_type) in zip(names, _FIELDS.values(), strict=True)})
+    return read_json("payload", records_with(_JSON_KEYS)).cast(records_with(_RECORD.names))

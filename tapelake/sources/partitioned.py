@@ -3,6 +3,7 @@
 Rows never leave the cluster. Only folder names are collected, and Spark lists those anyway to plan a scan.
 """
 
+import re
 import secrets
 from collections import Counter
 from collections.abc import Callable, Collection
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from tapelake.folders import Folder
 from tapelake.schemas import struct
-from tapelake.session import prefer, shuffle_partitions
+from tapelake.session import tune
 from tapelake.sources.layouts import Layout
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
@@ -75,6 +76,7 @@ class PartitionedFiles:
     def __post_init__(self):
         if self.compression not in COMPRESSIONS:
             raise ValueError(f"Compression must be one of {', '.join(COMPRESSIONS)}, not {self.compression!r}")
+        tune(self.folder.spark)
 
     @property
     def schema(self) -> T.StructType:
@@ -91,8 +93,6 @@ class PartitionedFiles:
         wanted = [name for name, day in present.items() if not self.layout.daily or wants_day(day)]
         if not wanted:
             return no_rows(spark, self.schema)
-        # By default Spark spends one task on every folder that it lists.
-        prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
         folders = [self.folder] if len(wanted) == len(present) else [self.folder / name for name in wanted]
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).where("symbol IS NOT NULL")
@@ -106,10 +106,14 @@ class PartitionedFiles:
         names = {f"{part.day}/{part.symbol_block}" if part.day else part.symbol_block for part in parts}
         return one_of(f"concat_ws('/', {', '.join(self.layout.folder_schema.names)})", names)
 
-    def file_counts(self, scan: DataFrame) -> Counter[Part]:
-        """The number of files in each folder that was listed for a scan."""
-        paths = (uri.split("/") for uri in scan.inputFiles())
-        return Counter(Part(self._day_of(day), leaf.partition("=")[2]) for *_, day, leaf, _file in paths)
+    def write_counts(self, scan: DataFrame) -> Counter[Part]:
+        """For each folder that was listed for a scan, how many writes its files came from."""
+        writes = set()
+        for uri in scan.inputFiles():
+            *_, day_folder, leaf_folder, file_name = uri.split("/")
+            write_id = re.sub(r"^part-\d+-|\..*", "", file_name)
+            writes.add((Part(self._day_of(day_folder), leaf_folder.partition("=")[2]), write_id))
+        return Counter(part for part, _ in writes)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns, null for those they lack, plus their folder columns."""
@@ -122,8 +126,15 @@ class PartitionedFiles:
 
     def parts_of(self, placed: DataFrame) -> set[Part]:
         """The folders that placed rows belong in."""
+        return self.split_parts(placed, F.lit(True))[0]
+
+    def split_parts(self, placed: DataFrame, condition: Column) -> tuple[set[Part], set[Part]]:
+        """The folders of the placed rows that meet a condition, and those of the other rows, in one pass."""
         day = F.col("date") if self.layout.daily else F.lit(None)
-        return {Part(*row) for row in placed.select(day, "symbol_block").distinct().collect()}
+        parts = {True: set(), False: set()}
+        for met, *part in placed.select(condition, day, "symbol_block").distinct().collect():
+            parts[met].add(Part(*part))
+        return parts[True], parts[False]
 
     def placeholders(self, parts: Collection[Part]) -> DataFrame:
         """One placed row of nulls per folder, which scans skip.
@@ -136,10 +147,13 @@ class PartitionedFiles:
         return self.folder.spark.createDataFrame(names.select(schema.names), schema)
 
     def save(self, placed: DataFrame, mode: str) -> None:
-        """Write one sorted file per folder, beside the files there (``append``) or in their place (``overwrite``)."""
+        """Write sorted files beside those in their folders (``append``) or in their place (``overwrite``).
+
+        A folder gets one file, unless it is so large that Spark splits it over several tasks.
+        """
         folders = self.layout.folder_schema.names
         (
-            placed.repartition(shuffle_partitions(self.folder.spark), *folders)
+            placed.hint("rebalance", *folders)
             .sortWithinPartitions(*folders, *(F.asc_nulls_last(name) for name in self.layout.order))
             .write.options(**_WRITE_OPTIONS, **own_attempt())
             .parquet(self.folder.path, mode=mode, partitionBy=folders, compression=self.compression)

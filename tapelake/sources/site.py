@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tapelake.folders import Location, as_folder, scratch_folder
-from tapelake.schemas import BOOKS, DATA_TYPES, TRADE_COLUMNS
+from tapelake.schemas import DATA_TYPES, TRADE_COLUMNS
 from tapelake.sources import layouts
 from tapelake.sources.ledgers import Ledger
 from tapelake.sources.tables import Table
@@ -22,22 +22,20 @@ _REJECT_KEYS = {
 class Site:
     """The stores, hot tables, candles and rejects at a path or URI.
 
-    ``daily_trades`` decides how a new trade store is split; an existing one keeps its layout. Daily folders allow
+    ``daily`` decides how a new store is split; an existing one keeps its layout. Daily folders allow
     retention and the cheapest reads by time. Without them thinly traded symbols need far fewer files.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: Location, *, daily_trades: bool = True, compression: str = "snappy"
-    ):
+    def __init__(self, spark: SparkSession, location: Location, *, daily: bool = True, compression: str = "snappy"):
         self.spark = spark
         self.folder = as_folder(spark, location)
-        self.daily_trades = daily_trades
+        self.daily = daily
         self.compression = compression
 
     @classmethod
-    def scratch(cls, spark: SparkSession, *, daily_trades: bool = True, compression: str = "snappy") -> Site:
+    def scratch(cls, spark: SparkSession, *, daily: bool = True, compression: str = "snappy") -> Site:
         """A new, empty site in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "site"), daily_trades=daily_trades, compression=compression)
+        return cls(spark, scratch_folder(spark, "site"), daily=daily, compression=compression)
 
     def table(self, name: str, layout: layouts.Layout) -> Table:
         """Any table of the site."""
@@ -45,11 +43,9 @@ class Site:
 
     def store(self, data_type: str) -> Table:
         """The full history of trades or books."""
-        if _checked(data_type) == BOOKS:
-            return self.table(data_type, layouts.DAILY_BOOKS)
-        existing = [name for name in (self.folder / data_type).names() if "=" in name]
-        daily = existing[0].startswith("date=") if existing else self.daily_trades
-        return self.table(data_type, layouts.DAILY_TRADES if daily else layouts.TRADES_BY_SYMBOL)
+        existing = [name for name in (self.folder / _checked(data_type)).names() if "=" in name]
+        daily = existing[0].startswith("date=") if existing else self.daily
+        return self.table(data_type, (layouts.DAILY if daily else layouts.BY_SYMBOL)[data_type])
 
     def hot(self, data_type: str) -> Table:
         """The last rows of every symbol, kept apart from the history for fast reads."""

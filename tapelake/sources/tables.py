@@ -20,8 +20,8 @@ from tapelake.sources import journal
 from tapelake.sources.layouts import DIGEST_MARK, Layout, folder_label
 from tapelake.sources.partitioned import DayFilter, Part, PartitionedFiles, no_rows, one_of
 
-# A merge that finds this many files in a folder rewrites it as one, instead of adding another.
-MAX_FILES_PER_FOLDER = 16
+# A merge that finds the files of this many writes in a folder rewrites it, instead of adding another small file.
+MAX_WRITES_PER_FOLDER = 16
 
 _RETENTION = "_retention"
 _UNDATED = "undated"
@@ -98,7 +98,7 @@ class Table:
     def parts(self, symbols: Collection[str] | None = None) -> set[Part]:
         """The retained folders of the given symbols, or of all."""
         labels = None if symbols is None else set(map(folder_label, symbols))
-        return {part for part in self._files.file_counts(self._retained()) if labels is None or part.label in labels}
+        return {part for part in self._files.write_counts(self._retained()) if labels is None or part.label in labels}
 
     def symbols(self, parts: Collection[Part] | None = None) -> set[str]:
         """The symbols of the given folders, or of all. Files are opened only where a name doesn't tell."""
@@ -153,9 +153,9 @@ class Table:
             return placed.withColumn("_folder", F.concat_ws("/", *self.layout.folder_schema.names))
 
         candidates = self._candidates(touched, across_days and self.layout.keys_can_change_day)
-        file_counts = files.file_counts(candidates)
-        rewritten = {part for part in touched if file_counts[part] >= MAX_FILES_PER_FOLDER}
-        if file_counts:
+        write_counts = files.write_counts(candidates)
+        rewritten = {part for part in touched if write_counts[part] >= MAX_WRITES_PER_FOLDER}
+        if write_counts:
             rewritten |= files.parts_of(keyed(candidates).join(keyed(incoming), key, "left_semi"))
         if rewritten:
             incoming = merged(keyed(files.scan_parts(rewritten)), keyed(incoming), key, version).drop("_folder")

@@ -67,12 +67,12 @@ def test_unknown_timeframes_are_refused(name):
         timeframe_named(name)
 
 
-def test_ema_follows_the_recurrence_across_blocks_gaps_and_spikes():
+@pytest.mark.parametrize("spans", [(2,), (12, 500)])
+def test_ema_follows_the_recurrence_across_blocks_gaps_and_spikes(spans):
     rng = random.Random(2)
     minutes = sorted([*range(1500), *rng.sample(range(1500, 90_000), 300)])
     series = pd.DataFrame({"symbol": "AAA", "ts": [at("00:00") + timedelta(minutes=minute) for minute in minutes]})
     series["close"] = [rng.choice([1.0] * 200 + [1e6]) * (1 + rng.random()) for _ in minutes]
-    spans = (2, 12, 500)
     expected = series.assign(**{f"ema_{span}": series["close"].ewm(span=span, adjust=False).mean() for span in spans})
 
     actual = with_ema(frame(CLOSES, series.to_dict("records")), MINUTE, spans).toArrow()

@@ -156,7 +156,7 @@ def test_open_gaps(spark, site, pages, awkward_dir, assert_defined_by):
 
 
 def test_revised_candles(spark, tmp_path, assert_defined_by):
-    site, writes = Site(spark, str(tmp_path / "site"), daily_trades=False), Feed(spark, tmp_path, "trades")
+    site, writes = Site(spark, str(tmp_path / "site"), daily=False), Feed(spark, tmp_path, "trades")
     run_roughly(lambda: maintain_candles(site, writes.stream), writes)
     assert_defined_by(site.candles("1min").read().dropna(), "stream_ohlcv")
 

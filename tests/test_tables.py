@@ -57,7 +57,7 @@ def test_reads_open_only_the_folders_they_need(store):
 
 
 def test_files_are_sorted_and_a_symbol_is_cut_into_blocks(spark, tmp_path):
-    store = Site(spark, str(tmp_path), daily_trades=False).store(TRADES)
+    store = Site(spark, str(tmp_path), daily=False).store(TRADES)
     store.write(trade_log(trade(1, None), trade(3, MONDAY), trade(2, TUESDAY), trade(4, MONDAY), trade(2**23, MONDAY)))
     assert [pq.read_table(path)["agg_trade_id"].to_pylist() for path in data_files(store)] == [[3, 4, 2, 1], [2**23]]
     assert not Site(spark, str(tmp_path)).store(TRADES).layout.daily
@@ -94,7 +94,7 @@ def test_an_older_version_does_not_replace_a_newer_one(store):
 
 
 def test_a_crowded_folder_is_rewritten_as_one_file(site, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FILES_PER_FOLDER", 2)
+    monkeypatch.setattr(tables, "MAX_WRITES_PER_FOLDER", 2)
     store, file_counts = site.store(TRADES), []
     for trade_id in range(3):
         store.merge(trade_log(trade(trade_id)))
