@@ -10,6 +10,7 @@ from tapelake.functions.numbers import or_zero
 from tapelake.functions.time import HOUR, floor_time, from_millis, seconds_between, utc_date
 from tapelake.operators.ordering import ID_BLOCK_BITS, overlapping_blocks
 from tapelake.operators.quantiles import exact_quantiles
+from tapelake.operators.versions import standing_trades_among
 from tapelake.schemas import FAILED, MALFORMED, TRADE_COLUMNS, TRADE_KEY
 
 _DAY = ["trade_date", "symbol"]
@@ -85,29 +86,35 @@ def outlying_prices(trades: DataFrame, medians: DataFrame, factor: float = 2.0)
     )
 
 
-def drift(source: DataFrame, replica: DataFrame) -> DataFrame:
-    """The trades that a replica lacks within its own time range, has in excess, or holds with other values."""
+def drift(source_log: DataFrame, replica: DataFrame) -> DataFrame:
+    """The trades that a replica lacks within its own time range, has in excess, or holds with other values.
 
-    def packed(trades: DataFrame, name: str) -> DataFrame:
-        values = F.struct(*(column for column in TRADE_COLUMNS if column not in TRADE_KEY))
-        return trades.select(*TRADE_KEY, values.alias(name))
-
-    def absent(name: str) -> Column:
-        return F.col(name).isNull()
-
-    paired = packed(source, "source").join(packed(replica, "replica"), list(TRADE_KEY), "full")
-    unequal = paired.where(~F.col("source").eqNullSafe(F.col("replica")))
-    covered = stage(replica.groupBy("symbol").agg(F.min("ts").alias("first_time"), F.max("ts").alias("last_time")))
-    expected = F.col("source.ts").between(F.col("first_time"), F.col("last_time"))
-    problem = F.when(absent("replica"), "missing").when(absent("source"), "extra").otherwise("different")
-    return (
-        unequal.join(covered, "symbol")
-        .where(~absent("replica") | expected)
-        .select(
-            "symbol",
-            "agg_trade_id",
-            problem.alias("problem"),
-            F.col("source.ts").alias("source_time"),
-            F.col("replica.ts").alias("replica_time"),
+    A replica holds only a stretch of the history, so only that stretch of the source's write log is deduplicated.
+    """
+    extents = stage(
+        replica.groupBy("symbol").agg(
+            F.min("ts").alias("first_time"),
+            F.max("ts").alias("last_time"),
+            F.min("agg_trade_id").alias("lowest_id"),
+            F.max("agg_trade_id").alias("highest_id"),
         )
     )
+    expected = F.col("ts").between(F.col("first_time"), F.col("last_time"))
+    comparable = expected | F.col("agg_trade_id").between(F.col("lowest_id"), F.col("highest_id"))
+    source = standing_trades_among(source_log, lambda rows: rows.join(extents, "symbol").where(comparable))
+
+    values = F.struct(*(name for name in TRADE_COLUMNS if name not in TRADE_KEY))
+    originals = source.select(*TRADE_KEY, values.alias("source"), expected.alias("expected"))
+    paired = originals.join(replica.select(*TRADE_KEY, values.alias("replica")), list(TRADE_KEY), "full")
+    problem = (
+        F.when(F.col("source").isNull(), "extra")
+        .when(F.col("replica").isNull() & F.col("expected"), "missing")
+        .when(F.col("source") != F.col("replica"), "different")
+    )
+    return paired.where(problem.isNotNull()).select(
+        "symbol",
+        "agg_trade_id",
+        problem.alias("problem"),
+        F.col("source.ts").alias("source_time"),
+        F.col("replica.ts").alias("replica_time"),
+    )

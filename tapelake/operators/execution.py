@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.market import BASIS_POINTS, mid_price, spread_bps, taker_sign
 from tapelake.functions.time import MINUTE, SECOND, floor_time, utc_date
+from tapelake.operators.ordering import ID_BLOCK_BITS
 from tapelake.operators.temporal import asof_join
 from tapelake.schemas import TRADE_ORDER
 
 QUOTE_LIFETIME = MINUTE
 IMPACT_HORIZON = 30 * SECOND
 
-_INSTANT = ["ts", "symbol"]
-
 
 def with_prevailing_quote(trades: DataFrame, quotes: DataFrame, lifetime: int = QUOTE_LIFETIME) -> DataFrame:
     """Add the struct ``quote``: the symbol's latest quote at or before the trade, null if it is too old."""
-    prevailing = asof_join(trades.select(_INSTANT).distinct(), quotes, "quote", tolerance=lifetime)
-    return trades.join(prevailing.where(F.col("quote").isNotNull()), _INSTANT, "left")
+    return asof_join(trades, quotes, "quote", tolerance=lifetime, salt=F.shiftright("agg_trade_id", ID_BLOCK_BITS))
 
 
 def daily_execution_costs(trades: DataFrame, quotes: DataFrame, horizon: int = IMPACT_HORIZON) -> DataFrame:
@@ -25,22 +23,22 @@ def daily_execution_costs(trades: DataFrame, quotes: DataFrame, horizon: int = I
     the prevailing mid price, and how far the mid had moved their way at the first quote after ``horizon``.
     """
     mids = quotes.select("symbol", "ts", mid_price().alias("mid"))
-    before = asof_join(trades.select(_INSTANT).distinct(), mids, "before", tolerance=QUOTE_LIFETIME)
+    prints = trades.groupBy("ts", "symbol", "price", "is_buyer_maker").agg(
+        F.count("*").alias("trades"), F.sum("quantity").alias("quantity")
+    )
+    before = asof_join(prints, mids, "before", tolerance=QUOTE_LIFETIME)
     quoted = before.where(F.col("before").isNotNull())
     around = asof_join(quoted, mids, "after", tolerance=QUOTE_LIFETIME, gap=horizon, forward=True)
 
     mid, later_mid, quantity = F.col("before.mid"), F.col("after.mid"), F.col("quantity")
     effective = 2 * BASIS_POINTS * taker_sign() * (F.col("price") - mid) / mid
     impact = BASIS_POINTS * taker_sign() * (later_mid - mid) / mid
-    return (
-        trades.join(around, _INSTANT)
-        .groupBy("symbol", utc_date("ts").alias("trade_date"))
-        .agg(
-            F.count("*").alias("quoted_trades"),
-            F.try_divide(F.sum(quantity * effective), F.sum(quantity)).alias("effective_bps"),
-            F.count(later_mid).alias("followed_trades"),
-            F.try_divide(F.sum(quantity * impact), F.sum(F.when(later_mid.isNotNull(), quantity))).alias("impact_bps"),
-        )
+    followed = later_mid.isNotNull().cast("int")
+    return around.groupBy("symbol", utc_date("ts").alias("trade_date")).agg(
+        F.sum("trades").alias("quoted_trades"),
+        F.try_divide(F.sum(quantity * effective), F.sum(quantity)).alias("effective_bps"),
+        F.sum(followed * F.col("trades")).alias("followed_trades"),
+        F.try_divide(F.sum(quantity * impact), F.sum(followed * quantity)).alias("impact_bps"),
     )
 
 

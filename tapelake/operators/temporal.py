@@ -1,12 +1,8 @@
-"""Lookups and sums over the time around an instant.
-
-Inputs have one row per ``symbol`` and ``ts``. A task takes one short block of one symbol's time, so the clock
-bounds its size however many trades share those instants. Callers aggregate to instants first and join back.
-"""
+"""Lookups and sums over the time around a row. A task takes one short block of one symbol's time."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import floor_div, or_zero
@@ -18,27 +14,42 @@ _LOOKUP_BLOCK = 5 * MINUTE
 
 
 def asof_join(
-    instants: DataFrame, events: DataFrame, name: str, *, tolerance: int, gap: int = 0, forward: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    name: str,
+    *,
+    tolerance: int,
+    gap: int = 0,
+    forward: bool = False,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Add the struct ``name``: the symbol's nearest event between ``gap`` and ``gap + tolerance`` microseconds
-    before each instant, or after it if ``forward``. Both bounds are inclusive; without such an event it is null.
+    before each row, or after it if ``forward``. Both bounds are inclusive; without such an event it is null.
+
+    Events must be unique per symbol and time. Rows that can crowd into one block need a ``salt`` that splits them;
+    the block's events are then copied to each salt that occurs in it.
     """
     axis = -micros("ts") if forward else micros("ts")
     width = max(_LOOKUP_BLOCK, tolerance)
     marks = events.select("symbol", axis.alias("_at"), F.struct(*events.drop("symbol").columns).alias(name))
     marks = overlapping_blocks(marks, F.col("_at"), width, back=tolerance).withColumn("_asks", F.lit(False))
-    probes = instants.withColumns({"_at": axis - gap, "_asks": F.lit(True)})
-    probes = probes.withColumn("block", floor_div("_at", width))
+    probes = rows.withColumns({"_at": axis - gap, "_asks": F.lit(True)}).withColumn("block", floor_div("_at", width))
+    group = ["block", "symbol"]
+    if salt is not None:
+        probes = probes.withColumn("_salt", salt)
+        marks = marks.join(probes.select(*group, "_salt").distinct(), group)
+        group.append("_salt")
 
-    so_far = Window.partitionBy("block", "symbol").orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*group).orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
     age = F.col("_at") - F.max(F.when(~F.col("_asks"), F.col("_at"))).over(so_far)
     event = F.when(age <= tolerance, F.last(name, ignorenulls=True).over(so_far))
-    return union_all([probes, marks]).withColumn(name, event).where("_asks").select(*instants.columns, name)
+    return union_all([probes, marks]).withColumn(name, event).where("_asks").select(*rows.columns, name)
 
 
 def trailing_sums(instants: DataFrame, values: Sequence[str], width: int) -> DataFrame:
     """Replace each of ``values`` by its sum over the symbol's instants in ``(ts - width, ts]``.
 
+    Instants are unique per symbol and time, so the clock bounds a block however many trades share them.
     Such a window is the start of the instant's own block of ``width`` plus the end of the block before. Both are
     running sums, so the cost is linear and nothing is subtracted, which would lose small amounts after large ones.
     """

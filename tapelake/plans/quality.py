@@ -60,7 +60,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that sync by time has left missing, extra or outdated at the second site."""
     data = Dataset(spark, data_dir)
-    return audits.drift(data.current_trades(), standing(data.table("replica_trades"), TRADES))
+    return audits.drift(data.table("trades"), standing(data.table("replica_trades"), TRADES))
 
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tapelake.operators.backfill import trades_since
 from tapelake.operators.correlation import pair_correlations
 from tapelake.operators.gaps import gaps_between_runs, id_runs, join_id_runs
 from tapelake.operators.graphs import connected_groups
@@ -18,8 +19,9 @@ from tapelake.operators.quantiles import exact_quantiles
 from tapelake.operators.ranges import Scale, summarize_ranges
 from tapelake.operators.resume import resume_points
 from tapelake.operators.temporal import asof_join, trailing_sums
+from tapelake.schemas import BACKFILL_REQUEST
 from tapelake.sources.pages import decode_pages
-from tests.builders import at, frame, page, pages, trade, values
+from tests.builders import at, frame, page, pages, trade, trade_log, values
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 keyed_numbers = st.lists(st.tuples(st.sampled_from("AB"), st.integers(-70, 70)), min_size=15, max_size=60, unique=True)
@@ -73,7 +75,7 @@ def test_lookups_and_sums_in_time(asked, happened):
     def between(rows, symbol, lo, hi):
         return [x for key, x in rows if key == symbol and lo <= x <= hi]
 
-    before = asof_join(timed(asked), timed(happened), "before", tolerance=3 * step)
+    before = asof_join(timed(asked), timed(happened), "before", tolerance=3 * step, salt=F.col("x") % 3)
     both = asof_join(before, timed(happened), "after", tolerance=3 * step, gap=2 * step, forward=True)
     assert values(both, "symbol", "x", "before.x", "after.x") == [
         (s, x, max(between(happened, s, x - 3, x), default=None), min(between(happened, s, x + 2, x + 5), default=None))
@@ -118,6 +120,21 @@ def test_a_cursor_follows_a_long_chain_through_many_blocks():
     assert values(resumed) == [("AAA", 0, stride * 250, 221, 49)]
 
 
+def test_trades_since_a_time_when_times_and_ids_disagree():
+    seconds = {trade_id: trade_id for trade_id in range(70_000)} | {5: 99_999, 300: 69_000, 65_600: 1, 69_999: 2}
+    start = at("00:00")
+    trades = trade_log(*(trade(trade_id, start + timedelta(seconds=second)) for trade_id, second in seconds.items()))
+    asked = [(0, 1), (0, 256), (0, 257), (65_500, 200), (69_000, 3), (69_000, None), (69_990, 0), (100_000, 5)]
+    requests = [(i, "AAA", start + timedelta(seconds=since), None, cap) for i, (since, cap) in enumerate(asked)]
+
+    expected = []
+    for request_id, (since, cap) in enumerate(asked):
+        late_enough = [trade_id for trade_id, second in seconds.items() if second >= since]
+        expected += [(request_id, *placed) for placed in enumerate(late_enough[: cap or None], 1)]
+    found = trades_since(trades, frame(BACKFILL_REQUEST, requests))
+    assert values(found, "request_id", "position", "agg_trade_id") == expected
+
+
 def test_groups_join_through_long_chains_in_any_order():
     chain = random.Random(4).sample(range(60), 60)
     edges = frame("a long, b long", [*pairwise(chain), (70, 79), (71, 79)])

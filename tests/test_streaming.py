@@ -134,6 +134,14 @@ def test_emitted_trades_are_never_rewritten(site, pages, assert_defined_by):
     assert_defined_by(emitted_trades(site), "stream_dedup")
 
 
+def test_a_huge_id_is_emitted_exactly_among_many_repeats(site, pages):
+    repeats = [page(number, trade(number << 16)) for number in range(100)]
+    for delivery in (repeats, [*repeats, page(100, trade(2**62 + 1))]):
+        pages.land(*delivery)
+        emit_trades_once(site, pages.stream).awaitTermination()
+    assert values(emitted_trades(site), "agg_trade_id")[99:] == [99 << 16, 2**62 + 1]
+
+
 def test_price_board(site, pages, assert_defined_by):
     run_roughly(lambda: publish_latest_prices(site, pages.stream), pages)
     published = data_files(site)
