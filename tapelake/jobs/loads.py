@@ -136,7 +136,8 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     store.require_days()
     batch = stage(trades)
     touched = {(part.day, part.label) for part in store.parts_for(batch)}
-    stored = store.read_parts({part for part in store.parts() if (part.day, part.label) in touched})
+    same_days = store.parts(days={day for day, _ in touched})
+    stored = store.read_parts({part for part in same_days if (part.day, part.label) in touched})
     report = stage(_day_counts(stored, batch))
     store.merge(batch, across_days=False)
     return report

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapelake.folders import Folder
 from tapelake.functions.time import Moment, as_datetime, in_days, in_range
-from tapelake.operators.versions import merged
+from tapelake.operators.versions import merged, union_all
 from tapelake.schemas import LONG, STRING, struct
 from tapelake.sources import journal
 from tapelake.sources.layouts import DIGEST_MARK, Layout, folder_label
@@ -95,10 +95,11 @@ class Table:
         self.require_days()
         return self._retained(lambda day: day is not None).groupBy("symbol", "date").count()
 
-    def parts(self, symbols: Collection[str] | None = None) -> set[Part]:
-        """The retained folders of the given symbols, or of all."""
+    def parts(self, symbols: Collection[str] | None = None, days: Collection[date | None] | None = None) -> set[Part]:
+        """The retained folders, optionally only those of some symbols or days."""
         labels = None if symbols is None else set(map(folder_label, symbols))
-        return {part for part in self._files.write_counts(self._retained()) if labels is None or part.label in labels}
+        listed = self._files.write_counts(self._retained(lambda day: days is None or day in days))
+        return {part for part in listed if labels is None or part.label in labels}
 
     def symbols(self, parts: Collection[Part] | None = None) -> set[str]:
         """The symbols of the given folders, or of all. Files are opened only where a name doesn't tell."""
@@ -136,29 +137,29 @@ class Table:
     def merge(self, batch: DataFrame, *, version: Sequence[str] = (), across_days: bool = True) -> set[str]:
         """Insert the batch's rows, each replacing the stored row of its key unless that has a higher ``version``.
 
-        Only folders that hold one of the batch's keys are rewritten; elsewhere its rows are added as a new file. A
-        row whose time has moved to another day is withdrawn from its old one, unless ``across_days`` is off. The
-        batch needs unique keys and is read several times, so stage a costly one. Returns the batch's symbols.
+        Rows that simply follow a folder's last are added to it as a new file. A folder is rewritten only if it holds
+        one of the batch's keys or would fall out of order. A row whose time has moved to another day is withdrawn
+        from its old one, unless ``across_days`` is off.
+
+        The batch needs unique keys and is read several times, so stage a costly one. Returns the batch's symbols.
         """
         files = self.recover()._files
         incoming = files.place(batch)
         touched = files.parts_of(incoming)
         if not touched:
             return set()
-        key = list(self.layout.key)
-        if not across_days:
-            key.append("_folder")
 
-        def keyed(placed: DataFrame) -> DataFrame:
+        def named(placed: DataFrame) -> DataFrame:
             return placed.withColumn("_folder", F.concat_ws("/", *self.layout.folder_schema.names))
 
+        key = [*self.layout.key] if across_days else [*self.layout.key, "_folder"]
         candidates = self._candidates(touched, across_days and self.layout.keys_can_change_day)
         write_counts = files.write_counts(candidates)
         rewritten = {part for part in touched if write_counts[part] >= MAX_WRITES_PER_FOLDER}
         if write_counts:
-            rewritten |= files.parts_of(keyed(candidates).join(keyed(incoming), key, "left_semi"))
+            rewritten |= self._disturbed(named(candidates), named(incoming), key)
         if rewritten:
-            incoming = merged(keyed(files.scan_parts(rewritten)), keyed(incoming), key, version).drop("_folder")
+            incoming = merged(named(files.scan_parts(rewritten)), named(incoming), key, version).drop("_folder")
         journal.commit(files, incoming, rewritten)
         return self.symbols(touched)
 
@@ -205,6 +206,14 @@ class Table:
             return self._files.scan().where(one_of("symbol_block", {part.symbol_block for part in touched}))
         return self._files.scan_parts(touched)
 
+    def _disturbed(self, stored: DataFrame, incoming: DataFrame, key: list[str]) -> set[Part]:
+        """The folders that hold the key of an incoming row, or whose rows don't all come before their incoming ones."""
+        place = self.layout.order[0]
+        firsts = incoming.groupBy("_folder").agg(F.min(place).alias("first"))
+        lasts = stored.groupBy("_folder", *self.layout.folder_schema.names).agg(F.max(place).alias("last"))
+        overlapped = lasts.join(firsts, "_folder").where(F.col("last") >= F.col("first"))
+        return self._files.parts_of(union_all([stored.join(incoming, key, "left_semi"), overlapped]))
+
     def _read_any(self, selections: Sequence[_Selection]) -> DataFrame:
         rows = self._retained(lambda day: any(_day_overlaps(day, start, end) for _, start, end in selections))
         selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))

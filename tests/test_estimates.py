@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapelake import Dataset
-from tapelake.models import activity, anomalies, mid_move, regimes
+from tapelake.models import activity, anomalies, impact, mid_move, regimes
 from tapelake.plans import books, models, trades
 from tests.builders import at, book, book_log, trade, trade_log, values
 
@@ -110,6 +110,22 @@ def test_a_forecast_does_not_see_its_own_hour(site, trained_before):
     assert values(calm, "forecast") == values(busy, "forecast") == pytest.approx([1] * 11)
 
 
+def test_price_impact_needs_variation():
+    def hour(symbol, number, sold, last_price):
+        first = trade(2 * number, f"{number:02}:10", 100, symbol=symbol, is_buyer_maker=sold)
+        return [first, trade(2 * number + 1, f"{number:02}:20", last_price, symbol=symbol)]
+
+    rows = []
+    for n in range(10):
+        rows += hour("ALWAYS_BOUGHT", n, False, 100 + n) + hour("FLAT", n, n < 5, 100)
+        rows += hour("LINEAR", n, n < 5, 100 * math.exp(0.0001 if n < 5 else 0.0004))
+    assert values(impact.fit_price_impact(trade_log(*rows))) == [
+        ("ALWAYS_BOUGHT", 10, None, None, None),
+        ("FLAT", 10, 0, 0, None),
+        ("LINEAR", 10, pytest.approx(3), pytest.approx(1), pytest.approx(1)),
+    ]
+
+
 def test_snapshots_lie_nearest_to_the_centre_of_their_regime(spark, sample):
     quotes = sample.quotes().where("bid_qty_1 > 0 AND ask_qty_1 > 0").toPandas()
     rows = quotes.merge(models.liquidity_regimes(spark, sample.folder).toPandas(), "outer", validate="1:1")

@@ -65,11 +65,18 @@ def test_files_are_sorted_and_a_symbol_is_cut_into_blocks(spark, tmp_path):
 
 def test_merge_rewrites_only_folders_that_hold_its_keys(store):
     before = data_files(store)
-    store.merge(trade_log(trade(2, TUESDAY, 20), trade(5, MONDAY, 5)))
+    store.merge(trade_log(trade(2, TUESDAY, 20), trade(5, "2025-02-10 13:00", 5)))
     assert values(store.read(), "price") == [1, 3, 4, 5, 20]
     assert [path.parts[-3] for path in before if not path.exists()] == ["date=2025-02-11"]
 
 
+@pytest.mark.parametrize("ts", ["2025-02-10 11:00", MONDAY])
+def test_a_row_that_does_not_follow_the_stored_ones_is_sorted_in(store, ts):
+    store.merge(trade_log(trade(0, ts)))
+    (monday,) = (path for path in data_files(store) if "2025-02-10" in str(path))
+    assert pq.read_table(monday)["agg_trade_id"].to_pylist() == [0, 1]
+
+
 def test_an_empty_merge_changes_nothing(store):
     before = data_files(store)
     store.merge(trade_log())
@@ -97,7 +104,7 @@ def test_a_crowded_folder_is_rewritten_as_one_file(site, monkeypatch):
     monkeypatch.setattr(tables, "MAX_WRITES_PER_FOLDER", 2)
     store, file_counts = site.store(TRADES), []
     for trade_id in range(3):
-        store.merge(trade_log(trade(trade_id)))
+        store.merge(trade_log(trade(trade_id, f"10:0{trade_id}")))
         file_counts.append(len(data_files(store)))
     assert file_counts == [1, 2, 1]
     assert store.read().count() == 3
