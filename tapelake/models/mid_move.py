@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tapelake.folders import Folder
 from tapelake.functions.market import mid_price
 from tapelake.functions.numbers import or_zero
-from tapelake.functions.time import HOUR, SECOND, Moment, micros, time_literal
-from tapelake.operators.ordering import overlapping_blocks
+from tapelake.functions.time import SECOND, Moment, micros, time_literal
+from tapelake.operators.ordering import TIME_BLOCK, overlapping_blocks
 
 NEXT_QUOTE_WITHIN = 45 * SECOND
 
@@ -25,7 +25,7 @@ def move_examples(quotes: DataFrame) -> DataFrame:
     The signals come from the quote itself and the one before it, never from a later one.
     """
     priced = quotes.withColumn("mid", mid_price())
-    blocks = overlapping_blocks(priced, micros("ts"), HOUR, back=NEXT_QUOTE_WITHIN, ahead=NEXT_QUOTE_WITHIN)
+    blocks = overlapping_blocks(priced, micros("ts"), TIME_BLOCK, back=NEXT_QUOTE_WITHIN, ahead=NEXT_QUOTE_WITHIN)
     in_order = Window.partitionBy("block", "symbol").orderBy("ts")
     shifts = {"previous": F.lag, "next": F.lead}
     around = blocks.withColumns(

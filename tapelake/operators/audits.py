@@ -38,9 +38,10 @@ def sequence_breaks(trades: DataFrame) -> DataFrame:
     def of_predecessor(name: str) -> Column:
         return F.when(F.lag("agg_trade_id").over(by_id) == F.col("agg_trade_id") - 1, F.lag(name).over(by_id))
 
+    first_fill, previous_fill = F.col("first_trade_id"), of_predecessor("last_trade_id")
     flags = {
-        "fills_inverted": F.col("first_trade_id") > F.col("last_trade_id"),
-        "fills_broken": F.col("first_trade_id") != F.try_add(of_predecessor("last_trade_id"), F.lit(1)),
+        "fills_inverted": first_fill > F.col("last_trade_id"),
+        "fills_broken": previous_fill.isNotNull() & ~F.try_subtract(first_fill, previous_fill).eqNullSafe(1),
         "time_reversed": F.col("ts") < of_predecessor("ts"),
     }
     flagged = blocks.withColumns(flags).where("is_home").select("symbol", "agg_trade_id", *flags).fillna(False)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import floor_div, or_zero
-from tapelake.functions.time import HOUR, SECOND, micros, seconds_between
-from tapelake.operators.ordering import ID_BLOCK_BITS, neighbours
+from tapelake.functions.time import SECOND, micros, seconds_between
+from tapelake.operators.ordering import ID_BLOCK_BITS, TIME_BLOCK, neighbours
 from tapelake.schemas import TRADE_KEY
 
 # Books are polled every 30 seconds, so half as much again means that a poll was missed.
@@ -81,7 +81,7 @@ def with_edge_times(gaps: DataFrame, log: DataFrame) -> DataFrame:
 def snapshot_gaps(books: DataFrame, longer_than: int = MISSED_POLL) -> DataFrame:
     """Every pair of a symbol's neighbouring snapshot times that lie more than ``longer_than`` microseconds apart."""
     times = books.select("symbol", "ts").distinct()
-    pairs = neighbours(times, ["symbol"], floor_div(micros("ts"), HOUR), "ts", ["ts"])
+    pairs = neighbours(times, ["symbol"], floor_div(micros("ts"), TIME_BLOCK), "ts", ["ts"])
     return pairs.where(micros("ts") - micros("previous_ts") > longer_than).select(
         "symbol",
         F.col("previous_ts").alias("gap_start"),

@@ -9,7 +9,7 @@ from tapelake.functions.market import spread_bps
 from tapelake.functions.numbers import or_zero
 from tapelake.functions.time import HOUR, MINUTE, floor_time, micros
 from tapelake.operators.books import best_first, explode_levels
-from tapelake.operators.ordering import overlapping_blocks, top_rows
+from tapelake.operators.ordering import TIME_BLOCK, overlapping_blocks, top_rows
 from tapelake.operators.quantiles import exact_quantiles, sketched_quantiles
 from tapelake.operators.versions import keep_last
 from tapelake.schemas import SIDES, WIRE_DECIMAL
@@ -100,7 +100,7 @@ def depth_flow(nested_books: DataFrame, within: int = MINUTE) -> DataFrame:
 
     Levels are matched by price, not by number, so a ladder that merely shifts shows only its real changes.
     """
-    blocks = overlapping_blocks(nested_books, micros("ts"), max(HOUR, within), back=within)
+    blocks = overlapping_blocks(nested_books, micros("ts"), max(TIME_BLOCK, within), back=within)
     in_order = Window.partitionBy("block", *SERIES).orderBy("ts")
     ladders = F.struct("bids", "asks")
     previous = {"previous_time": F.lag("ts").over(in_order), "both": F.array(F.lag(ladders).over(in_order), ladders)}

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tapelake.folders import stage
 from tapelake.functions import ColumnOrName
 from tapelake.functions.numbers import floor_div, or_zero
+from tapelake.functions.time import MINUTE
 from tapelake.session import tune
 
-# A window over a symbol's ids takes them in blocks of about a million.
+# A window over a symbol's rows takes them in blocks of about a million ids, or of five minutes.
 ID_BLOCK_BITS = 20
+TIME_BLOCK = 5 * MINUTE
 
 _MERGE_GROUPS = 512
 _ROW_BITS = 33

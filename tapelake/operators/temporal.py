@@ -1,17 +1,16 @@
 """Lookups and sums over the time around a row. A task takes one short block of one symbol's time."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import floor_div, or_zero
-from tapelake.functions.time import MINUTE, micros
-from tapelake.operators.ordering import overlapping_blocks
+from tapelake.functions.time import MINUTE, SECOND, micros
+from tapelake.operators.ordering import TIME_BLOCK, overlapping_blocks
 from tapelake.operators.versions import union_all
 
-_LOOKUP_BLOCK = 5 * MINUTE
-
 
 def asof_join(
     rows: DataFrame,
@@ -30,7 +29,7 @@ def asof_join(
     the block's events are then copied to each salt that occurs in it.
     """
     axis = -micros("ts") if forward else micros("ts")
-    width = max(_LOOKUP_BLOCK, tolerance)
+    width = max(TIME_BLOCK, tolerance)
     marks = events.select("symbol", axis.alias("_at"), F.struct(*events.drop("symbol").columns).alias(name))
     marks = overlapping_blocks(marks, F.col("_at"), width, back=tolerance).withColumn("_asks", F.lit(False))
     probes = rows.withColumns({"_at": axis - gap, "_asks": F.lit(True)}).withColumn("block", floor_div("_at", width))
@@ -49,18 +48,34 @@ def asof_join(
 def trailing_sums(instants: DataFrame, values: Sequence[str], width: int) -> DataFrame:
     """Replace each of ``values`` by its sum over the symbol's instants in ``(ts - width, ts]``.
 
-    Instants are unique per symbol and time, so the clock bounds a block however many trades share them.
-    Such a window is the start of the instant's own block of ``width`` plus the end of the block before. Both are
-    running sums, so the cost is linear and nothing is subtracted, which would lose small amounts after large ones.
+    Instants must be unique per symbol and time. Time is cut into blocks of at most a minute, so a window is the end
+    of one block, some whole ones and the start of the instant's own. The two ends are running sums, which keeps the
+    cost linear without subtracting, as that would lose small amounts after large ones.
     """
-    placed = instants.withColumn("_at", micros("ts")).withColumn("_offset", F.pmod("_at", F.lit(width)))
-    blocks = overlapping_blocks(placed, F.col("_at"), width, back=width)
+    if width <= 0 or width % SECOND:
+        raise ValueError(f"The width must be a whole number of seconds, got {width} microseconds")
+    step = math.gcd(width // 2, MINUTE)
+    blocks_back = width // step
+    placed = instants.withColumn("_at", micros("ts")).withColumns(
+        {"block": floor_div("_at", step), "_offset": F.pmod("_at", F.lit(step))}
+    )
+
+    totals = placed.groupBy("block", "symbol").agg(*(F.sum(name).alias(name) for name in values))
+    in_between = Window.partitionBy("symbol").orderBy("block").rangeBetween(1 - blocks_back, -1)
+    whole_blocks = [F.sum(name).over(in_between).alias(f"_middle_{name}") for name in values]
+    middles = totals.select("block", "symbol", *whole_blocks)
+
+    # Every instant is also copied to the block in which it drops out of the window.
+    is_own = F.col("_is_own")
+    copies = placed.withColumn("_is_own", F.explode(F.lit([True, False])))
+    copies = copies.withColumn("block", F.col("block") + F.when(is_own, 0).otherwise(blocks_back))
     block = Window.partitionBy("block", "symbol").rowsBetween(Window.unboundedPreceding, 0)
-    from_start, from_end = block.orderBy("_offset"), block.orderBy(F.desc("_offset"), F.desc("is_home"))
-    is_home = F.col("is_home")
-    sums = {
-        name: F.sum(F.when(is_home, F.col(name))).over(from_start)
-        + or_zero(F.sum(F.when(~is_home, F.col(name))).over(from_end))
-        for name in values
-    }
-    return blocks.withColumns(sums).where(is_home).select(instants.columns)
+    from_start, from_end = block.orderBy("_offset"), block.orderBy(F.desc("_offset"), F.desc(is_own))
+
+    def both_ends(name: str) -> Column:
+        own, leaving = F.when(is_own, F.col(name)), F.when(~is_own, F.col(name))
+        return F.sum(own).over(from_start) + or_zero(F.sum(leaving).over(from_end))
+
+    ends = copies.withColumns({name: both_ends(name) for name in values}).where(is_own)
+    sums = {name: F.col(name) + or_zero(f"_middle_{name}") for name in values}
+    return ends.join(middles, ["block", "symbol"], "left").withColumns(sums).select(instants.columns)

@@ -22,7 +22,11 @@ def commit(files: PartitionedFiles, placed: DataFrame, rewritten: Collection[Par
     entry = (files.folder / _JOURNAL).fresh("change")
     # A placeholder among the rows says that its folder is to be replaced, even if nothing else is left for it.
     change = placed.unionByName(files.placeholders(rewritten), allowMissingColumns=True) if rewritten else placed
-    change.write.parquet((entry / "rows").path)
+    try:
+        change.write.parquet((entry / "rows").path)
+    except Exception:
+        entry.remove()
+        raise
     entry.mark(_READY)
     _apply(files, entry, again=False)
     (entry / _READY).remove()

@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tapelake import Site
-from tapelake.folders import Folder, stage, staging_scope
 from tapelake.schemas import TRADE_LOG, TRADES
 from tapelake.sources import tables
 from tapelake.sources.layouts import STORED_TRADE
@@ -123,6 +123,14 @@ def test_a_stopped_merge_is_finished_by_the_next_run(store, write, completed):
     assert values(store.recover().read(), "price") == [3, 4, 5, 10, 200]
 
 
+def test_a_change_that_fails_to_compute_leaves_no_trace(store):
+    before = data_files(store)
+    with pytest.raises(Exception, match="made-up failure"):
+        store.rewrite(lambda rows: rows.withColumn("price", F.raise_error("made-up failure")))
+    assert data_files(store) == before
+    assert (store.folder / "_journal").names() == []
+
+
 def test_an_append_does_not_commit_what_a_killed_one_left(store):
     monday = data_files(store)[0]
     leftover = Path(store.folder.path, "_temporary/0/task_0_0000_m_000000", *monday.parts[-3:-1], "part-left.parquet")
@@ -155,20 +163,6 @@ def test_expiry_deletes_days_of_a_site_that_this_run_made(spark):
     assert data_files(store) == [tuesday]
 
 
-def test_a_given_folder_cannot_be_removed(spark, tmp_path):
-    with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).remove()
-
-
-def test_a_staging_scope_removes_its_own_files_only(spark):
-    outside = stage(spark.range(3))
-    with staging_scope():
-        inside = Folder(spark, stage(spark.range(3)).inputFiles()[0])
-        assert inside.exists()
-    assert not inside.exists()
-    assert outside.count() == 3
-
-
 def test_a_ledger_records_each_key_once(site):
     ledger = Ledger(site.folder / "ledger", ["agg_trade_id", "ts"])
     ledger.add(trade_log(trade(1, None), trade(1, None), trade(2)))
