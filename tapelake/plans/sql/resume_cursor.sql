@@ -8,7 +8,7 @@ WITH RECURSIVE reaches AS (
     UNION ALL
     SELECT symbol, start_id, max(reach), moves + 1
     FROM walk JOIN reaches USING (symbol)
-    WHERE if(end_id IS NULL, from_id IS NULL, from_id <= end_id + 1 AND reach > end_id)
+    WHERE if(end_id IS NULL, from_id IS NULL, from_id <= end_id::HUGEINT + 1 AND reach > end_id)
     GROUP BY symbol, start_id, moves
 )
 SELECT *, (SELECT count(*) FROM reaches r
