@@ -27,6 +27,11 @@ class Folder:
         """A child under a name that has never been used, which therefore belongs to this run."""
         return replace(self / f"{purpose}-{uuid.uuid4().hex}", made_here=True)
 
+    def uri(self) -> str:
+        """The absolute, escaped URI, with the scheme of the file system that Spark would use."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -1,6 +1,8 @@
 """Spark sessions and the few settings that the library cares about."""
 
 import sys
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -19,9 +21,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Any other session works too, in any time zone."""
-    builder = SparkSession.builder.appName("tapelake").config(map=_DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName("tapelake").config(map=_DEFAULTS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,6 +44,19 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(key, str(value))
 
 
+@contextmanager
+def settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the options these values, except where the user has chosen one."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width. Adaptive execution doesn't merge the partitions of a ``repartition`` to it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
