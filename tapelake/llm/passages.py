@@ -3,7 +3,7 @@
 A *window* is a string of the minimum length. Its *anchor* is the least hash among its substrings of a quarter of that
 length, so equal windows have equal anchors. Neighbouring windows mostly share their anchor, and such a run of windows
 is a *segment*. Segments are dealt to tasks by anchor, which brings all copies of a window into one suffix array. Equal
-segments are sorted once, with their number as a weight, and a segment whose anchor nothing else has isn't sorted at all.
+segments are sorted once, with their number as a weight, and a segment whose anchor occurs only once isn't sorted.
 """
 
 from collections.abc import Iterator
@@ -59,11 +59,14 @@ def remove_repeated_passages(
 
 
 def _segments(texts: DataFrame, width: int) -> DataFrame:
-    """Every segment's ``anchor``, the ``digest`` of its bytes, and its ``row``, ``start`` and ``length``."""
+    """Every segment's ``anchor``, the ``digest`` of its bytes, and its ``row``, ``start`` and ``length``.
+
+    Only a segment whose anchor ``recurs`` within it can hold the same window twice.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches):
-            changes, anchors = _anchor_changes(texts.data, width)
+            changes, anchors, handovers = _anchor_changes(texts.data, width)
             window_ends = np.maximum(texts.bounds[1:] - width + 1, texts.bounds[:-1])
             cuts = np.union1d(changes, np.concatenate([texts.bounds, window_ends]))
             pieces = -(-np.diff(cuts) // width)
@@ -80,25 +83,29 @@ def _segments(texts: DataFrame, width: int) -> DataFrame:
                     "row": rows["row"].take(holders),
                     "start": starts - texts.bounds[holders],
                     "length": ends - starts,
+                    "recurs": np.less(*np.searchsorted(handovers, [starts, ends - width], "right")),
                 }
             )
 
-    return texts.mapInArrow(find, f"anchor long, digest long, {ROW}, start long, length long")
+    return texts.mapInArrow(find, f"anchor long, digest long, {ROW}, start long, length long, recurs boolean")
 
 
-def _anchor_changes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the windows whose anchor differs from that of the window before, and those anchors."""
+def _anchor_changes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts of the windows whose anchor differs from that of the window before; those anchors; and the starts of
+    the windows that have just lost an occurrence of their anchor but hold another.
+    """
     anchor_bytes = max(1, width // 4)
-    changes, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
+    changes, anchors, handovers = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    # Each pass begins with the last window of the one before.
     for start in range(0, len(data) - width + 1, _WINDOWS_PER_PASS):
-        least = _substring_hashes(data[start : start + _WINDOWS_PER_PASS + width - 1], anchor_bytes)
+        least = hashes = _substring_hashes(data[start : start + _WINDOWS_PER_PASS + width], anchor_bytes)
         for step in _doubling_steps(1, width - anchor_bytes + 1):
             least = np.minimum(least[:-step], least[step:])
-        runs = run_bounds(least)[int(least[0] == previous) : -1]
+        runs = run_bounds(least)[int(start > 0) : -1]
         changes.append(start + runs)
         anchors.append(least[runs])
-        previous = least[-1]
-    return np.concatenate(changes), np.concatenate(anchors)
+        handovers.append(start + 1 + np.flatnonzero(hashes[: len(least) - 1] == least[1:]))
+    return np.concatenate(changes), np.concatenate(anchors), np.concatenate(handovers)
 
 
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -125,10 +132,11 @@ def _repeated_windows(texts: DataFrame, segments: DataFrame, width: int, array_b
     An anchor with more than ``array_bytes`` of distinct segments is split over several suffix arrays. Each of them
     then also reports a fingerprint of each of its distinct windows, and those that two report are repeated as well.
     """
-    example = F.min(F.struct("row", "start", "length")).alias("example")
+    example = F.min(F.struct("row", "start", "length", "recurs")).alias("example")
     distinct = segments.groupBy(_SEGMENT).agg(F.count("*").alias("copies"), example)
     distinct = settle(distinct.select(*_SEGMENT, "copies", "example.*"))
-    anchors = distinct.groupBy("anchor").agg(F.sum("copies").alias("uses"), F.sum("length").alias("bytes"))
+    uses = F.sum(F.col("copies") + F.col("recurs").cast("long")).alias("uses")
+    anchors = distinct.groupBy("anchor").agg(uses, F.sum("length").alias("bytes"))
     anchors = settle(anchors.where("uses > 1").drop("uses"))
     is_split = F.col("bytes") > array_bytes
     total, split_bytes = anchors.agg(F.sum("bytes"), F.sum(F.when(is_split, F.col("bytes")))).first()
