@@ -16,6 +16,7 @@ ROW = "row struct<id: long, content: long>"
 _WHILE_SETTLING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -1,5 +1,6 @@
 """Rejecting documents that a word n-gram model of their language finds too surprising or too predictable."""
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,12 +40,13 @@ _SECOND_FOLD = MAX_LANGUAGES // 2 << LANGUAGE_SHIFT
 class Bands:
     """How far a document's log perplexity may lie from its language's.
 
-    Each limit is ``spreads`` interquartile ranges beyond the nearer quartile, and at least a factor of ``least_ratio``
-    in perplexity from the median, so that a uniformly good language loses nothing.
+    Each limit is ``spreads`` interquartile ranges beyond the nearer quartile, and in perplexity at least a factor of
+    ``below`` or ``above`` from the median, so that a uniformly good language loses nothing.
     """
 
     spreads: float = 3.0
-    least_ratio: float = 2.5
+    below: float = 2.5
+    above: float = 4.0
 
 
 @dataclass(frozen=True)
@@ -127,8 +129,7 @@ def _frequent_words(docs: DataFrame, size: int) -> _Vocabulary:
     languages = languages_of(docs, MAX_LANGUAGES // 2)
     counts = count_keys(docs, lambda texts, names: _word_keys(texts, Words(texts), names, languages))
     counts = counts.where(F.col("count") > 1).withColumn("language", F.shiftright("key", LANGUAGE_SHIFT))
-    ranked = top_rows(counts, ["language"], [F.desc("count"), "key"], size).select("key", "rank").toArrow()
-    ranked = ranked.sort_by("key")
+    ranked = settle(top_rows(counts, ["language"], [F.desc("count"), "key"], size)).toArrow().sort_by("key")
     return _Vocabulary(languages, ranked["key"].to_numpy(), _SHAPES + ranked["rank"].to_numpy())
 
 
@@ -136,6 +137,7 @@ def _limits(scored: DataFrame, bands: Bands) -> DataFrame:
     """The ``lower`` and ``upper`` bits a word of each language, of which there are at most ``MAX_LANGUAGES``."""
     quartiles = exact_quantiles(scored, ["lang"], "entropy", {"low": 0.25, "median": 0.5, "high": 0.75})
     low, median, high = F.col("low"), F.col("median"), F.col("high")
-    reach, least = bands.spreads * (high - low), float(np.log2(bands.least_ratio))
-    lower, upper = F.least(low - reach, median - least), F.greatest(high + reach, median + least)
+    reach = bands.spreads * (high - low)
+    lower = F.least(low - reach, median - math.log2(bands.below))
+    upper = F.greatest(high + reach, median + math.log2(bands.above))
     return settle(quartiles.select("lang", lower.alias("lower"), upper.alias("upper")))
