@@ -147,8 +147,9 @@ class LanguageIdentifier:
         fit = F.col("fit")
         own = F.get(fit.entropies, (F.array_position(F.lit(self.languages), F.col("lang")) - 1).cast("int"))
         fits = settle(labelled.select("lang", self._fit(labelled).alias("fit"))).withColumn("own", own)
-        medians = settle(exact_quantiles(fits, ["lang"], "own", {"usual": 0.5}))
-        excess = _excess(F.col("own"), F.col("usual"), fit.characters)
+        # Rounding lets tasks count equal values before the quantiles' shuffles.
+        medians = settle(exact_quantiles(fits.withColumn("own", F.round("own", 4)), ["lang"], "own", {"usual": 0.5}))
+        excess = F.ceil(_excess(F.col("own"), F.col("usual"), fit.characters) * 10_000) / 10_000
         excesses = fits.join(F.broadcast(medians), "lang").withColumn("excess", excess)
         tails = exact_quantiles(excesses, ["lang", "usual"], "excess", {"allowed": 1 - false_rejections})
         limits = {row.lang: (row.usual, max(row.allowed, least_excess)) for row in tails.collect()}

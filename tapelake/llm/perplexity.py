@@ -105,7 +105,9 @@ def filter_by_perplexity(
 
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "bits double"])
     scored = settle(with_fields(docs, per_text(measure, fields, "text", "lang")).drop("text"))
-    scored = scored.withColumns({"entropy": F.try_divide("bits", "n_words"), "base_failed": breaks_rules()})
+    # Rounding lets tasks count equal values before the quartiles' shuffle.
+    entropy = F.round(F.try_divide("bits", "n_words"), 4)
+    scored = scored.withColumns({"entropy": entropy, "base_failed": breaks_rules()})
     limits = _limits(scored.where(~F.col("base_failed")), bands)
     return scored.join(F.broadcast(limits), "lang", "left").select(
         "doc_id",

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tapelake.folders import Folder
 from tapelake.llm.frames import settle
+from tapelake.session import shuffle_partitions
 
 INDEX = "file string, offset long, length long, url string, payload_digest string, page_id long, record_type string"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
@@ -111,7 +112,7 @@ class Archive:
 
         # Revisits are dealt by their own page, because any number of them can point at one place.
         share = F.xxhash64("page_id", "url") if "page_id" in places.columns else F.expr(f"offset div {_BYTES_PER_TASK}")
-        dealt = places.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "file", share)
+        dealt = places.repartition(shuffle_partitions(self.spark), "file", share)
         return dealt.sortWithinPartitions("file", "offset").mapInArrow(read_files, _RECORD)
 
     def _records_uri(self) -> str:
