@@ -26,9 +26,17 @@ from tapelake.llm.texts import Texts, Words, byte_table, per_text
 from tapelake.operators.ordering import top_rows
 from tapelake.operators.quantiles import exact_quantiles
 
-# A word's shape has one bit for each kind of ASCII character in it.
+# A word's shape has one bit for each kind of ASCII character in it. Apostrophes and hyphens count as small letters.
+_SMALL, _CAPITAL, _DIGIT, _SYMBOL, _PAUSE, _STOP = 1, 2, 4, 8, 16, 32
 _KINDS = byte_table(
-    {string.ascii_lowercase: 1, string.ascii_uppercase: 2, string.digits: 4, string.punctuation: 8, ",;:": 16, ".?!": 32}
+    {
+        string.punctuation: _SYMBOL,
+        string.ascii_lowercase + "'-": _SMALL,
+        string.ascii_uppercase: _CAPITAL,
+        string.digits: _DIGIT,
+        ",;:": _PAUSE,
+        ".?!": _STOP,
+    }
 )
 _SHAPES = 64
 
@@ -58,13 +66,11 @@ class _Vocabulary:
     symbols: np.ndarray
 
     def ngrams(self, layout: Layout, texts: Texts, words: Words, names: pa.Array) -> np.ndarray:
-        """The n-gram at each word, in the fold that its words and the two before them hash to."""
-        keys = _word_keys(texts, words, names, self.languages)
-        wider = Layout(layout.order + 2)
-        folds = mix(wider.ngrams(words.hashes % 2**wider.bits, words.bounds)).view(np.int64) & _SECOND_FOLD
-        distinct, places = factorize(keys)
+        """The n-gram at each word, in that word's language and fold."""
+        keys = _word_keys(layout, texts, words, names, self.languages)
+        distinct, places = factorize(keys & ~_SECOND_FOLD)
         symbols = lookup(self.keys, self.symbols, distinct, 1 + distinct % _SHAPES)[places]
-        return layout.ngrams(symbols, words.bounds) | keys & layout.mask(0) | folds
+        return layout.ngrams(symbols, words.bounds) | keys & layout.mask(0)
 
 
 def filter_by_perplexity(
@@ -78,10 +84,11 @@ def filter_by_perplexity(
 ) -> DataFrame:
     """Judge every row by the plain rules and by its perplexity under a modified Kneser-Ney model of its ``lang``.
 
-    The models are counted from all the rows. Words beyond a language's ``vocabulary`` most frequent are counted by
-    their shape. So that a text doesn't look predictable merely for being copied, each n-gram is counted in one of two
-    folds, chosen by the words around it, and scored by the other. The bands come from the exact quartiles of all rows
-    that pass the rules, and include their limits.
+    The models are counted from all the rows. So that a text doesn't look predictable merely for being copied, each
+    n-gram is counted in one of two folds, chosen by the words around it, and scored by the other. A word is counted by
+    its shape unless it is among its language's ``vocabulary`` most frequent, with ``min_count`` in both folds; see
+    ``kneser_ney.estimate`` for the bound on the stored model. The bands come from the exact quartiles of all rows that
+    pass the rules, and include their limits.
 
     Returns one row for each, repeated ones included, with ``doc_id``, the counts of ``rules.text_counts``,
     ``base_failed``, ``kept``, ``perplexity``, ``lower_band`` and ``upper_band``; other input columns are ignored.
@@ -92,7 +99,7 @@ def filter_by_perplexity(
     if _SHAPES + vocabulary >= 2**layout.bits:
         raise ValueError(f"A model of order {order} holds fewer than {2**layout.bits - _SHAPES} words a language")
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    known = Shared(docs.sparkSession, _frequent_words(docs, vocabulary))
+    known = Shared(docs.sparkSession, _frequent_words(docs, layout, vocabulary, min_count))
     counts = count_keys(docs, lambda texts, names: known.value.ngrams(layout, texts, Words(texts), names))
     options = {"modified": True, "min_count": min_count, "max_ngrams": max_ngrams}
     model = Shared(docs.sparkSession, estimate(counts, layout, _SHAPES + vocabulary, **options))
@@ -120,18 +127,31 @@ def filter_by_perplexity(
     )
 
 
-def _word_keys(texts: Texts, words: Words, names: pa.Array, languages: Sequence[str]) -> np.ndarray:
-    """For each word its language in the highest bits, its shape in the lowest, and its hash in between."""
-    shapes = np.bitwise_or.reduceat(_KINDS.take(texts.data), words.starts)
+def _word_keys(layout: Layout, texts: Texts, words: Words, names: pa.Array, languages: Sequence[str]) -> np.ndarray:
+    """For each word, from the highest bits down: its fold, its language, its hash and its shape.
+
+    The fold is a hash of the n-gram that ends at the word, and of the two words before that.
+    """
+    wider = Layout(layout.order + 2)
+    folds = mix(wider.ngrams(words.hashes >> 64 - wider.bits, words.bounds)).view(np.int64) & _SECOND_FOLD
     hashes = words.hashes.view(np.int64) & (2**LANGUAGE_SHIFT - _SHAPES)
-    return language_bits(names, languages, words.bounds) | hashes | shapes
+    shapes = np.bitwise_or.reduceat(_KINDS.take(texts.data), words.starts)
+    return folds | language_bits(names, languages, words.bounds) | hashes | shapes
+
 
+def _frequent_words(docs: DataFrame, layout: Layout, size: int, min_count: int) -> _Vocabulary:
+    """Words rank by the lesser of their counts in the two folds, which copies of a passage can't raise.
 
-def _frequent_words(docs: DataFrame, size: int) -> _Vocabulary:
+    A mix of letters and symbols is never taken for a word.
+    """
     languages = languages_of(docs, MAX_LANGUAGES // 2)
-    counts = count_keys(docs, lambda texts, names: _word_keys(texts, Words(texts), names, languages))
-    counts = counts.where(F.col("count") > 1).withColumn("language", F.shiftright("key", LANGUAGE_SHIFT))
-    ranked = settle(top_rows(counts, ["language"], [F.desc("count"), "key"], size)).toArrow().sort_by("key")
+    counts = count_keys(docs, lambda texts, names: _word_keys(layout, texts, Words(texts), names, languages))
+    key = F.col("key")
+    is_mixed = (key.bitwiseAND(_SYMBOL) > 0) & (key.bitwiseAND(_SMALL | _CAPITAL) > 0)
+    words = counts.where((F.col("count") >= min_count) & ~is_mixed).groupBy(key.bitwiseAND(~_SECOND_FOLD).alias("key"))
+    words = words.agg(F.min("count").alias("count"), F.count("*").alias("folds")).where("folds = 2")
+    words = words.withColumn("language", F.shiftright("key", LANGUAGE_SHIFT))
+    ranked = settle(top_rows(words, ["language"], [F.desc("count"), "key"], size)).toArrow().sort_by("key")
     return _Vocabulary(languages, ranked["key"].to_numpy(), _SHAPES + ranked["rank"].to_numpy())
 
 

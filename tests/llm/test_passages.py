@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,11 @@ def test_long_texts_and_repeated_rows_equal_brute_force():
     assert_equals_brute_force([*rows, (5, prose(2, 99)), (6, "-" * 70_000)], 400)
 
 
+def test_sample_documents_equal_brute_force(data_root):
+    sample = pq.read_table(data_root / "sf0.001/documents.parquet").to_pylist()
+    assert_equals_brute_force([(row["doc_id"], row["text"]) for row in sample], 400)
+
+
 def test_characters_can_be_kept_whole():
     found = remove_repeated_passages(documents("é12345678é", "ĩ12345678è"), min_bytes=8)
     assert [kept.decode() for kept in values(found, "kept")] == ["éé", "ĩè"]
