@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tapelake import schemas
-from tapelake.jobs import backfill, exchange, loads, maintenance, sync
+from tapelake.jobs import backfill, exchange, loads, maintenance, sync, upkeep
 from tapelake.jobs.candles import save_candles
 from tapelake.jobs.hot import HOT_ROWS, refresh_hot
 from tapelake.operators.validation import valid_trades
 from tapelake.plans import available_plans
 from tapelake.schemas import BOOK_LEVELS, DATA_TYPES, TRADES
 from tapelake.session import build_session
+from tapelake.sources.journal import UnfinishedChange
 from tapelake.sources.landing import landed
 from tapelake.sources.partitioned import COMPRESSIONS
 from tapelake.sources.site import Site
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         report = arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except ValueError as error:
+    except (ValueError, UnfinishedChange) as error:
         parser.error(str(error))
     if report is not None and arguments.output:
         report.write.parquet(arguments.output)
@@ -89,7 +90,7 @@ def import_archive(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def export_hot(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Write the hot rows as one JSON envelope per symbol."""
+    """Write the hot rows as JSON envelopes."""
     return exchange.export_hot(_site(spark, arguments), arguments.data_type, arguments.destination).drop("body")
 
 
@@ -120,7 +121,7 @@ def expire(spark: SparkSession, arguments: Arguments) -> DataFrame:
     site = _site(spark, arguments)
     report = maintenance.expire_days(site, arguments.as_of or datetime.now(UTC), arguments.keep_days)
     for data_type in DATA_TYPES:
-        for folder in site.store(data_type).expired_folders():
+        for folder in site.store(data_type).expired_folders().values():
             print(folder.path)
     return report.where("expired")
 
@@ -130,6 +131,31 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
     maintenance.compact(_site(spark, arguments))
 
 
+def maintain(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load, correct, expire, backfill and compact the trade store, and list the folders that can now be deleted."""
+    return upkeep.maintain_trades(
+        _site(spark, arguments),
+        _read(spark, arguments.pages, schemas.TRADE_PAGE),
+        spark.read.parquet(arguments.uploads),
+        _read(spark, arguments.requests, schemas.BACKFILL_REQUEST),
+        as_of=arguments.as_of or datetime.now(UTC),
+        keep_days=arguments.keep_days,
+    )
+
+
+def recover(spark: SparkSession, arguments: Arguments) -> None:
+    """Finish what a stopped job had begun in the stores and hot tables. No other job may be writing to them."""
+    site = _site(spark, arguments)
+    for data_type in DATA_TYPES:
+        site.store(data_type).recover()
+        site.hot(data_type).recover()
+
+
+def columns(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Name each symbol's stored columns, with the number of rows that fill them."""
+    return maintenance.table_columns(_site(spark, arguments)).orderBy("data_type", "symbol", "column_name")
+
+
 def stats(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Report rows, time range, files and size per symbol."""
     return maintenance.table_stats(_site(spark, arguments)).orderBy("data_type", "symbol")
@@ -175,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     add(repair_gaps, "site", "pages")
     add(export_hot, "site", "data_type", "destination")
     add(compact, "site")
+    add(recover, "site")
+    add(columns, "site")
     add(stats, "site")
     add(upsert, "site", "uploads").add_argument("--append", action="store_true", help="add rows without matching keys")
     add(hot, "site").add_argument("--rows", type=int, default=HOT_ROWS)
@@ -193,9 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--hot", action="store_true", help="copy only the hot rows")
     options.add_argument("--inclusive", action="store_true", help="copy the rows at the cursor's time again")
 
-    options = add(expire, "site")
-    options.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to count back from; now by default")
-    options.add_argument("--keep-days", type=int, default=maintenance.RETENTION_DAYS)
+    for options in add(expire, "site"), add(maintain, "site", "pages", "uploads", "requests"):
+        options.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to count back from; now by default")
+        options.add_argument("--keep-days", type=int, default=maintenance.RETENTION_DAYS)
 
     options = add(collect, "site", "pages", "snapshots")
     options.add_argument("--tick-config", help="Parquet table of symbol and tick_sizes")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
+    def sibling(self, suffix: str) -> Folder:
+        """The folder beside this one whose name goes on with ``suffix``."""
+        return replace(self, path=self.path.rstrip("/") + suffix, made_here=False)
+
     def fresh(self, purpose: str) -> Folder:
         """A child under a name that has never been used, which therefore belongs to this run."""
         return replace(self / f"{purpose}-{uuid.uuid4().hex}", made_here=True)
@@ -40,17 +45,13 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def size(self) -> int:
-        """The bytes in all files at or under the path."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+    def names(self, pattern: str = "*") -> list[str]:
+        """Sorted names of the entries that match a glob pattern; none if the folder is missing."""
+        return sorted(status.getPath().getName() for status in self._entries(pattern))
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries; none if the folder is missing."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return len(self._entries(pattern)) > 0
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
@@ -67,11 +68,20 @@ class Folder:
         else:
             file_system.delete(path, True)
 
+    def _entries(self, pattern: str):
+        file_system, path = self._resolve()
+        return file_system.listStatus(path, _hadoop(self.spark, "GlobFilter")(pattern)) if file_system.exists(path) else []
+
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = _hadoop(self.spark, "Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 Location = str | Folder
 
 
@@ -92,35 +102,43 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared).fresh(f"tapelake-{purpose}")
 
 
-_scope: ContextVar[list[Folder] | None] = ContextVar("staging_scope", default=None)
+_scopes: ContextVar[tuple[ExitStack, ...]] = ContextVar("staging_scopes", default=())
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, *, result: bool = False) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them back, through ``spark`` if given.
 
     This cuts the lineage in a way that survives lost executors and fixes a result before its inputs are
     rewritten. It also tells the planner the true size, so a staged table is broadcast only if it is small.
-    The files go when the enclosing ``staging_scope`` or the application ends.
+    The files go when the enclosing ``staging_scope`` or the application ends. Those of a ``result`` outlive the
+    innermost scope.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(folder)
+    scopes = _scopes.get()[:-1] if result else _scopes.get()
+    if scopes:
+        scopes[-1].callback(folder.remove)
     rows.write.parquet(folder.path)
-    if scope is None:
+    if not scopes:
         folder.remove(at_exit=True)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def hold(rows: DataFrame) -> DataFrame:
+    """Cache rows until the enclosing ``staging_scope`` ends.
+
+    Nothing is written to the shared folder. What a lost executor held is computed again, so held rows must not be used
+    once their inputs have been rewritten. Outside any scope nothing would free the cache, and the rows are staged.
+    """
+    if not _scopes.get():
+        return stage(rows)
+    _scopes.get()[-1].callback(rows.unpersist)
+    return rows.persist()
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove whatever is staged inside the block when it ends, so that long-running services leave nothing."""
-    folders: list[Folder] = []
-    token = _scope.set(folders)
-    try:
+    """Free whatever is staged or held inside the block, or the decorated function, when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scopes.reset, _scopes.set((*_scopes.get(), scope)))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()

@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tapelake.folders import stage
-from tapelake.functions.time import floor_time, from_micros, micros, utc_date
+from tapelake.folders import stage, staging_scope
+from tapelake.functions.time import floor_time
 from tapelake.functions.timeframes import timeframe_named
 from tapelake.operators.candles import candles
 from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import merged
 from tapelake.schemas import CANDLE, TRADE_KEY, TRADES
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Span
 
 
 def save_candles(site: Site, trades: DataFrame, timeframe: str = "1h") -> DataFrame:
@@ -23,6 +21,7 @@ def save_candles(site: Site, trades: DataFrame, timeframe: str = "1h") -> DataFr
     return table.read()
 
 
+@staging_scope()
 def merge_and_renew_candles(
     site: Site, batch: DataFrame, timeframe: str = "1h", *, version: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,10 +40,7 @@ def merge_and_renew_candles(
     replaced = stage(store.matching(batch))
     moments = batch.select("symbol", "ts").unionByName(replaced.select("symbol", "ts")).dropna()
     affected = stage(moments.select("symbol", bucket.alias("bucket")).distinct())
-    days = affected.groupBy("symbol", utc_date("bucket")).agg(
-        F.min("bucket").alias("start"), from_micros(micros(F.max("bucket")) + (frame.width - 1)).alias("end")
-    )
-    nearby = store.read_spans(Span(day.symbol, day.start, day.end) for day in days.collect())
+    nearby = store.read_periods(affected.withColumnRenamed("bucket", "ts"), frame.width)
 
     def in_affected(trades: DataFrame) -> DataFrame:
         return trades.withColumn("bucket", bucket).join(affected, ["bucket", "symbol"], "left_semi").drop("bucket")
@@ -52,7 +48,7 @@ def merge_and_renew_candles(
     trades = merged(in_affected(nearby).unionByName(replaced), batch, TRADE_KEY, version)
     traded = candles(valid_trades(trades), timeframe, dense=False)
     renewed = affected.withColumnRenamed("bucket", "ts").join(traded, ["ts", "symbol"], "left")
-    renewed = stage(renewed.select(CANDLE.names).fillna({"volume": 0.0}))
+    renewed = stage(renewed.select(CANDLE.names).fillna({"volume": 0.0}), result=True)
     site.candles(timeframe).merge(renewed)
     store.merge(batch, version=version)
     return renewed

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.folders import Location, as_folder, stage
+from tapelake.folders import Location, as_folder, hold, stage, staging_scope
 from tapelake.operators.books import nest, widen
 from tapelake.operators.requests import BOOK_READS, CANDLE_READS, TRADE_READS
 from tapelake.operators.slicing import at_tick
@@ -14,7 +14,6 @@ from tapelake.schemas import BOOKS, CANDLE, KEYS, NESTED_BOOK, ORDERS, TRADE, TR
 from tapelake.sources.archive import is_history_file, read_archive_files, with_microsecond_time
 from tapelake.sources.envelopes import (
     CANDLES,
-    MAX_RECORDS,
     decode_envelopes,
     describe_envelopes,
     encode_envelopes,
@@ -30,13 +29,14 @@ _TIME_DIGITS = {TRADES: 3, BOOKS: 6}
 _RECORD_SCHEMAS = {TRADES: TRADE, BOOKS: WIDE_BOOK, CANDLES: CANDLE}
 
 
+@staging_scope()
 def import_archive_rows(
     site: Site, data_type: str, archived: DataFrame, arrival: Sequence[str] = ("row_seq",)
 ) -> Table:
     """Merge the rows of an archive's history files into a store, the last arrival winning, and return the store."""
     rows = with_microsecond_time(archived.where(is_history_file()))
     store = site.store(data_type)
-    store.merge(stage(keep_last(nest(rows) if data_type == BOOKS else rows, KEYS[data_type], arrival)))
+    store.merge(hold(keep_last(nest(rows) if data_type == BOOKS else rows, KEYS[data_type], arrival)))
     return store
 
 
@@ -77,12 +77,12 @@ def export_candles(
 
 
 def export_hot(site: Site, data_type: str, destination: Location) -> DataFrame:
-    """Like ``export_trades`` for a site's hot rows."""
+    """Like ``export_trades`` for all of a site's hot rows, in as many envelopes as a symbol needs."""
     hot = site.hot(data_type).read()
     envelopes = encode_envelopes(
         widen(hot.select(NESTED_BOOK.names)) if data_type == BOOKS else hot.select(*TRADE_COLUMNS),
         ORDERS[data_type],
-        MAX_RECORDS,
+        None,
         zero_fill=True,
         time_digits=_TIME_DIGITS[data_type],
         data_type=F.lit(data_type),

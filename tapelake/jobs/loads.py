@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.folders import stage
+from tapelake.folders import hold, stage, staging_scope
 from tapelake.functions.numbers import or_zero
 from tapelake.functions.time import utc_date
 from tapelake.jobs.hot import HOT_ROWS, refresh_hot
@@ -15,9 +15,10 @@ from tapelake.operators.ticks import TickSizes
 from tapelake.operators.versions import keep_last, standing, union_all
 from tapelake.schemas import BOOK_LEVELS, BOOKS, FAILED, MALFORMED, TRADE_COLUMNS, TRADE_KEY, TRADES
 from tapelake.sources.depth import decode_snapshots, rejected_snapshots, usable_snapshots
+from tapelake.sources.layouts import BLOCK, LABEL
 from tapelake.sources.pages import decode_pages, fetched_trades, rejected_pages
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Table
+from tapelake.sources.tables import Table, symbols_of
 from tapelake.sources.uploads import readable_rows, unreadable_rows
 
 
@@ -26,31 +27,33 @@ def storable(log: DataFrame, data_type: str) -> DataFrame:
     return standing(nest(log) if data_type == BOOKS else log, data_type)
 
 
+@staging_scope()
 def load_write_log(site: Site, data_type: str, log: DataFrame) -> Table:
     """Fill a store from a write log, leaving out superseded rows, and return it."""
     store = site.store(data_type)
     if store.folder.exists():
-        store.merge(stage(storable(log, data_type)), version=["write_seq"])
+        store.merge(hold(storable(log, data_type)), version=["write_seq"])
     else:
         store.write(storable(log, data_type))
     return store
 
 
 def accept_pages(site: Site, pages: DataFrame) -> DataFrame:
-    """Decode pages once, file the unsound ones as rejects, and return all of them decoded."""
-    decoded = stage(decode_pages(pages))
+    """Decode pages once, file the unsound ones as rejects, and hold all of them decoded."""
+    decoded = hold(decode_pages(pages))
     site.rejects("pages").add(rejected_pages(decoded))
     return decoded
 
 
 def accept_snapshots(site: Site, snapshots: DataFrame, *, for_books: bool = True) -> DataFrame:
     """Like ``accept_pages``. With ``for_books``, sound snapshots that can't become books are rejects too."""
-    decoded = stage(decode_snapshots(snapshots))
+    decoded = hold(decode_snapshots(snapshots))
     rejects = rejected_snapshots(decoded)
     site.rejects("snapshots").add(rejects if for_books else rejects.where(F.col("problem").isin(FAILED, MALFORMED)))
     return decoded
 
 
+@staging_scope()
 def update_trades(
     site: Site,
     pages: DataFrame,
@@ -68,9 +71,9 @@ def update_trades(
         raise ValueError(f"The cap per symbol must be positive, got {max_trades}")
     store = site.store(TRADES).recover()
     decoded = accept_pages(site, pages if symbols is None else pages.where(F.col("symbol").isin(list(symbols))))
-    loaded = {row.symbol for row in decoded.select("symbol").distinct().collect()}
+    loaded = symbols_of(decoded)
     cursors = stage(_id_cursors(store, loaded))
-    new = stage(after_id(fetched_trades(decoded), cursors, max_trades))
+    new = hold(after_id(fetched_trades(decoded), cursors, max_trades))
     store.merge(new)
     if hot_rows:
         refresh_hot(store, site.hot(TRADES), loaded, hot_rows)
@@ -78,11 +81,13 @@ def update_trades(
     rejected = F.count_distinct(F.when(F.col("problem").isNotNull(), F.col("page_id")))
     summary = summarize_trade_batch(new, decoded.groupBy("symbol").agg(rejected.alias("rejected_pages")))
     stored_rows = (or_zero("rows_before") + F.col("new_rows")).alias("stored_rows")
-    return summary.join(cursors, "symbol", "left").select(
+    report = summary.join(cursors, "symbol", "left").select(
         "symbol", "cursor_id", "new_rows", "start_time", "end_time", stored_rows, "rejected_pages"
     )
+    return stage(report, result=True)
 
 
+@staging_scope()
 def update_books(
     site: Site,
     snapshots: DataFrame,
@@ -93,17 +98,19 @@ def update_books(
 ) -> DataFrame:
     """Build book rows from raw depth, merge them into the store, refresh the hot rows, and report per symbol."""
     store = site.store(BOOKS).recover()
-    books = stage(build_books(usable_snapshots(accept_snapshots(site, snapshots)), tick_sizes, levels))
+    books = hold(build_books(usable_snapshots(accept_snapshots(site, snapshots)), tick_sizes, levels))
     replaced = stage(store.matching(books).groupBy("symbol").agg(F.count("*").alias("replaced_rows")))
-    loaded = store.merge(books)
+    store.merge(books)
+    loaded = symbols_of(books)
     if hot_rows:
         refresh_hot(store, site.hot(BOOKS), loaded, hot_rows)
 
     stored = store.read(loaded).groupBy("symbol").agg(F.count("*").alias("stored_rows"))
     report = summarize_book_batch(books).join(replaced, "symbol", "left").join(stored, "symbol", "left")
-    return stage(report.fillna(0, ["replaced_rows", "stored_rows"]))
+    return stage(report.fillna(0, ["replaced_rows", "stored_rows"]), result=True)
 
 
+@staging_scope()
 def upsert_trades(site: Site, uploads: DataFrame, *, keyed: bool = True) -> DataFrame:
     """Cast an untyped batch, reject its unreadable rows and merge the others, the highest ``upload_seq`` winning.
 
@@ -120,13 +127,14 @@ def upsert_trades(site: Site, uploads: DataFrame, *, keyed: bool = True) -> Data
         return store.read().select(*TRADE_COLUMNS)
 
     key = list(TRADE_KEY)
-    batch = stage(keep_last(accepted, key, ["upload_seq"]))
+    batch = hold(keep_last(accepted, key, ["upload_seq"]))
     replaced = store.matching(batch).select(*key, F.lit("replaced").alias("origin")).distinct()
-    origins = stage(batch.select(key).join(replaced, key, "left").fillna({"origin": "inserted"}))
+    origins = stage(batch.select(key).join(replaced, key, "left").fillna({"origin": "inserted"}), result=True)
     store.merge(batch)
     return store.read().join(origins, key, "left").select(*TRADE_COLUMNS, "origin").fillna({"origin": "kept"})
 
 
+@staging_scope()
 def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     """Merge trades into the days they fall on, each day on its own, and report the row counts of those days.
 
@@ -134,11 +142,12 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     """
     store = site.store(TRADES).recover()
     store.require_days()
-    batch = stage(trades)
-    touched = {(part.day, part.label) for part in store.parts_for(batch)}
-    same_days = store.parts(days={day for day, _ in touched})
-    stored = store.read_parts({part for part in same_days if (part.day, part.label) in touched})
-    report = stage(_day_counts(stored, batch))
+    batch = hold(trades)
+    touched = hold(store.folders_for(batch).select(F.col("date").alias("day"), F.expr(LABEL).alias("label")))
+    days = {row.day for row in touched.select("day").distinct().collect()}
+    is_touched = F.col("date").eqNullSafe(F.col("day")) & (F.expr(LABEL) == F.col("label"))
+    same_days = store.folders(wants_day=days.__contains__).join(touched, is_touched, "left_semi")
+    report = stage(_day_counts(store.read_folders(stage(same_days)), batch), result=True)
     store.merge(batch, across_days=False)
     return report
 
@@ -162,9 +171,8 @@ def _day_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _id_cursors(store: Table, symbols: Collection[str]) -> DataFrame:
     """Per symbol its highest id and its row count. Ids are read only from each symbol's highest id block."""
-    parts = store.parts(symbols)
-    highest = {part.label: part.block for part in sorted(parts, key=lambda part: part.block)}
-    last_parts = {part for part in parts if part.block == highest[part.label]}
-    ids = store.read_parts(last_parts).select("symbol", "agg_trade_id")
-    rows = union_all([ids, store.read_parts(parts - last_parts).select("symbol")])
-    return rows.groupBy("symbol").agg(F.max("agg_trade_id").alias("cursor_id"), F.count("*").alias("rows_before"))
+    blocks = store.folders(symbols).withColumn("block", F.expr(BLOCK))
+    highest = blocks.groupBy(F.expr(LABEL)).agg(F.max_by("symbol_block", "block").alias("symbol_block"))
+    ids = store.read_blocks(stage(highest), symbols).select("symbol", "agg_trade_id")
+    rows = union_all([ids, store.read(symbols).select("symbol", F.lit(1).alias("stored"))])
+    return rows.groupBy("symbol").agg(F.max("agg_trade_id").alias("cursor_id"), F.count("stored").alias("rows_before"))

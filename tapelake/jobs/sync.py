@@ -5,20 +5,22 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.folders import stage
+from tapelake.folders import hold, stage, staging_scope
 from tapelake.operators.cursors import after_time
 from tapelake.schemas import BOOKS
 from tapelake.sources.site import Site
 from tapelake.sources.tables import Span
 
 
+@staging_scope()
 def sync_store(
     source: Site, target: Site, data_type: str, *, symbols: Collection[str] | None = None, inclusive: bool = False
 ) -> DataFrame:
     """Copy the rows newer than the target's latest time for their symbol, and report per symbol of either site.
 
     A copy that stopped among rows sharing one time leaves the rest of them behind for good. ``inclusive`` copies
-    the rows at the cursor again, which closes such holes.
+    the rows at the cursor again, which closes such holes. A source with an unfinished change is refused, since the
+    cursor could move past the rows that it lacks.
     """
     _require_site(source)
     origin, replica = source.store(data_type), target.store(data_type).recover()
@@ -26,7 +28,7 @@ def sync_store(
     since = dict(cursors.collect())
     wanted = origin.symbols() if symbols is None else symbols
     candidates = origin.read_spans(Span(symbol, since.get(symbol)) for symbol in wanted)
-    copied = stage(after_time(candidates, cursors, inclusive=inclusive))
+    copied = hold(after_time(candidates, cursors, inclusive=inclusive))
     # Landing numbers order the responses of one site, and would mean nothing at another.
     replica.merge(copied.drop("page_id", "page_position", "snapshot_id"))
 
@@ -37,9 +39,10 @@ def sync_store(
     stored = replica.read(symbols)
     after = stored.groupBy("symbol").agg(F.count("*").alias("target_rows"), F.max("ts").alias("latest_time"))
     report = after.join(cursors, "symbol", "left").join(synced, "symbol", "left").fillna(0, list(counts))
-    return stage(report.select("symbol", "cursor_time", *counts, "target_rows", "latest_time"))
+    return stage(report.select("symbol", "cursor_time", *counts, "target_rows", "latest_time"), result=True)
 
 
+@staging_scope()
 def sync_hot(source: Site, target: Site, data_type: str, *, symbols: Collection[str] | None = None) -> DataFrame:
     """Replace the target's hot rows by the source's for every symbol that has any, even older ones, and report."""
     _require_site(source)
@@ -51,7 +54,7 @@ def sync_hot(source: Site, target: Site, data_type: str, *, symbols: Collection[
     synced = copied.groupBy("symbol").agg(F.count("*").alias("synced_rows"))
     after = hot.read().groupBy("symbol").agg(F.min("ts").alias("first_time"), F.max("ts").alias("last_time"))
     report = after.join(before, "symbol", "left").join(synced, "symbol", "left").fillna(0)
-    return stage(report.select("symbol", "rows_before", "synced_rows", "first_time", "last_time"))
+    return stage(report.select("symbol", "rows_before", "synced_rows", "first_time", "last_time"), result=True)
 
 
 def _require_site(source: Site) -> None:

@@ -9,7 +9,6 @@ from tapelake.folders import stage
 from tapelake.functions import ColumnOrName
 from tapelake.functions.numbers import floor_div, or_zero
 from tapelake.functions.time import MINUTE
-from tapelake.session import tune
 
 # A window over a symbol's rows takes them in blocks of about a million ids, or of five minutes.
 ID_BLOCK_BITS = 20
@@ -23,9 +22,9 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName],
     """The first ``count`` rows of each group, with their ``rank`` from 1.
 
     Every task forwards only its own best rows. They meet in two steps, so that the last task of a group sees
-    ``count`` rows from each of a fixed number of merge groups, however many tasks there were.
+    ``count`` rows from each of a fixed number of merge groups, however many tasks there were. For a ``count`` above
+    1000, Spark thins out before the first shuffle only in a session that went through ``session.tune``.
     """
-    tune(rows.sparkSession)
     rows = rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
     for group in ([*by, "_merge_group"], by):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -1,11 +1,15 @@
--- For pages that have all landed before the job starts, so that none of them is late.
+-- For pages that all land in one batch, so that none of them is late.
 WITH counted AS (
-    SELECT *, date_trunc('minute', ts) AS bucket, max(ts) OVER () AS newest FROM page_records
+    SELECT *, date_trunc('minute', ts) AS bucket FROM page_records
     WHERE symbol <> '' AND agg_trade_id > 0 AND price > 0 AND quantity > 0 AND ts <= fetched_at + INTERVAL 2 MINUTE
-    QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id, bucket ORDER BY page_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id ORDER BY page_id DESC, position DESC) = 1
+), closed AS (
+    SELECT * FROM counted
+    QUALIFY bucket + INTERVAL 1 MINUTE
+        <= greatest(max(ts) OVER (PARTITION BY symbol) - INTERVAL 2 MINUTE, max(ts) OVER () - INTERVAL 6 HOUR)
 )
 SELECT symbol, bucket AS ts,
        first(price ORDER BY t.ts, agg_trade_id) AS open, max(price) AS high, min(price) AS low,
        last(price ORDER BY t.ts, agg_trade_id) AS close, sum(quantity) AS volume
-FROM counted t WHERE bucket + INTERVAL 1 MINUTE <= newest - INTERVAL 2 MINUTE
+FROM closed t
 GROUP BY 1, 2

@@ -24,11 +24,16 @@ _DEFAULTS = {
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Any other session works too, in any time zone."""
     builder = SparkSession.builder.appName("tapelake").config(map=_DEFAULTS | (options or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune(spark)
+    return spark
 
 
 def tune(spark: SparkSession) -> None:
-    """Set the options that the library's plans count on, except where the user has chosen a value."""
+    """Set the options under which the library's plans run best, except where the user has chosen a value.
+
+    None of them changes a result. ``build_session`` calls this; call it yourself for a session of your own.
+    """
     options = {
         # Apply per-group limits before the shuffle also when they exceed 1000 rows, as hot tables do.
         "spark.sql.optimizer.windowGroupLimitThreshold": 1_000_000,

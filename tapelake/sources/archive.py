@@ -1,22 +1,27 @@
 """Older stores that keep one Parquet file per symbol, or per symbol and day, next to hot copies and leftovers."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tapelake.folders import Folder
 from tapelake.functions.numbers import floor_div
 from tapelake.functions.time import from_micros
+from tapelake.operators.versions import union_all
 from tapelake.schemas import LONG, STRING, struct
 from tapelake.session import ship_with_tasks
+from tapelake.sources.partitioned import no_rows
 
 ship_with_tasks(__name__)
 
-_NANOS_PER_MICRO = 1000
+_NANOS = {"ms": 1_000_000, "us": 1000, "ns": 1}
 
 
 def is_data_file() -> Column:
@@ -33,40 +38,48 @@ def is_history_file() -> Column:
 
 def with_microsecond_time(archived: DataFrame) -> DataFrame:
     """Replace ``ts_ns``, in epoch nanoseconds, by ``ts``."""
-    return archived.withColumn("ts", from_micros(floor_div("ts_ns", _NANOS_PER_MICRO))).drop("ts_ns")
+    return archived.withColumn("ts", from_micros(floor_div("ts_ns", _NANOS["us"]))).drop("ts_ns")
 
 
 def read_archive_files(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The rows of a folder's data files in one schema, with ``ts_ns``, ``file_name``, ``file_seq`` and ``row_seq``.
 
     Files written over the years disagree on time units, on integer or floating-point columns and on which columns
-    exist, and Spark's Parquet source can't scan such a mix. So each file is conformed by the task that reads it.
-    ``file_seq`` is the time it was last written, and ``row_seq`` a row's place in it.
+    exist, and one scan can't read such a mix. So tasks read the footers, and the files of each shape get a scan of
+    their own, which splits large ones by row group. ``file_seq`` is the time a file was last written, and ``row_seq``
+    a row's place in it.
     """
-    values = T.StructType([field for field in schema if field.name != "ts"])
-    result = struct(values, ts_ns=LONG, file_name=STRING, file_seq=LONG, row_seq=LONG)
-    arrow_schema = to_arrow_schema(result)
-    files = (
-        spark.read.format("binaryFile")
-        .load(f"{folder}/*.parquet")
-        .withColumn("file_name", F.substring_index("path", "/", -1))
-        .where(is_data_file())
-        .select("file_name", F.unix_micros("modificationTime").alias("file_seq"), "content")
-    )
-    return files.mapInArrow(lambda batches: _conform_files(batches, arrow_schema), result)
-
-
-def _conform_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_name, file_seq, content in zip(*batch.columns, strict=True):
-            rows_before = 0
-            for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                found = dict(zip(rows.schema.names, rows.columns, strict=True)) | {
-                    "ts_ns": rows["timestamp"].cast(pa.timestamp("ns")),
-                    "file_name": pa.repeat(file_name, len(rows)),
-                    "file_seq": pa.repeat(file_seq, len(rows)),
-                    "row_seq": pa.array(range(rows_before, rows_before + len(rows))),
-                }
-                columns = [found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in schema]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
-                rows_before += len(rows)
+    archive, values = Folder(spark, folder), T.StructType([field for field in schema if field.name != "ts"])
+    if not archive.exists():
+        raise ValueError(f"There is no archive at {folder}")
+    result, uri = struct(values, ts_ns=LONG, file_name=STRING, file_seq=LONG, row_seq=LONG), archive.uri()
+    names = spark.createDataFrame([(name,) for name in archive.names("[!._]*")], "file_name string").where(is_data_file())
+    shapes = names.mapInArrow(lambda some: _shapes(some, uri, values.names), "name string, columns string, time string")
+    origin = {
+        "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+        "file_seq": F.unix_micros("_metadata.file_modification_time"),
+        "row_seq": F.col("_metadata.row_index"),
+    }
+    scans = [no_rows(spark, result)]
+    for columns, time, members in shapes.groupBy("columns", "time").agg(F.collect_list("name")).collect():
+        paths = [(archive / re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)).path for name in members]
+        rows = spark.read.schema(columns).parquet(*paths).withColumns(origin | {"ts_ns": F.expr(time)})
+        scans.append(rows.select(*(F.col(name).cast(result[name].dataType) for name in rows.drop("timestamp").columns)))
+    return union_all(scans)
+
+
+def _shapes(batches: Iterator[pa.RecordBatch], folder: str, wanted: Collection[str]) -> Iterator[pa.RecordBatch]:
+    """For each file, its wanted columns in their own types, and an expression for its time in nanoseconds."""
+    files, root = fs.FileSystem.from_uri(folder)
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        footer = pq.read_metadata(f"{root}/{name}", filesystem=files).schema
+        types = {field.name: field.type for field in footer.to_arrow_schema() if field.type != pa.null()}
+        columns = [f"{column} {from_arrow_type(types[column]).simpleString()}" for column in wanted if column in types]
+        if "timestamp" not in types:
+            time = "NULL"
+        elif any(column.name == "timestamp" and column.physical_type == "INT96" for column in footer):
+            columns, time = [*columns, "timestamp timestamp_ltz"], f"unix_micros(timestamp) * {_NANOS['us']}"
+        else:
+            columns, time = [*columns, "timestamp long"], f"timestamp * {_NANOS[types['timestamp'].unit]}"
+        if columns:
+            yield pa.record_batch({"name": [name], "columns": [", ".join(columns)], "time": [time]})

@@ -5,12 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake import schemas
-from tapelake.folders import Folder
 from tapelake.operators.books import nest, quotes
 from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import standing
 from tapelake.schemas import BOOKS, TRADES
-from tapelake.session import tune
 from tapelake.sources.depth import decode_snapshots, usable_snapshots
 from tapelake.sources.landing import landed
 from tapelake.sources.pages import decode_pages, fetched_trades
@@ -30,7 +28,6 @@ SCHEMAS = {
 }
 
 _RESPONSE_IDS = {"trade_pages": "page_id", "depth_snapshots": "snapshot_id"}
-_SMALL_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -40,9 +37,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self):
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -51,7 +45,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream."""
-        return self._spread(name, landed(self.spark, self.path(name), SCHEMAS[name]))
+        return landed(self.spark, self.path(name), SCHEMAS[name])
 
     def pages(self, *, distinct: bool = False) -> DataFrame:
         """Raw responses to trade requests; with ``distinct``, once each however often they landed."""
@@ -103,11 +97,4 @@ class Dataset:
 
     def _responses(self, name: str, distinct: bool) -> DataFrame:
         rows = self.table(name)
-        return self._spread(name, rows.dropDuplicates([_RESPONSE_IDS[name]]) if distinct else rows)
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Spread a small table of raw responses over all cores. They compress so well that it has too few splits."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _RESPONSE_IDS and Folder(self.spark, self.path(name)).size() < cores * _SMALL_SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        return rows.dropDuplicates([_RESPONSE_IDS[name]]) if distinct else rows

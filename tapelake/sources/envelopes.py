@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapelake.functions.numbers import is_finite
-from tapelake.functions.text import json_string, once, read_json
+from tapelake.functions.text import json_string, once, read_json, read_text
 from tapelake.functions.time import time_text
-from tapelake.operators.ordering import newest
+from tapelake.operators.ordering import newest, numbered
 from tapelake.schemas import API_RESPONSE, CANDLE, DOUBLE, STRING, TRADE, WIDE_BOOK, struct
 from tapelake.sources.responses import response_problem
 
@@ -24,13 +24,14 @@ _TIME_SPELLING = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-
 
 
 def encode_envelopes(
-    rows: DataFrame, order: Sequence[str], limit: int, *, zero_fill: bool, time_digits: int, **header: Column
+    rows: DataFrame, order: Sequence[str], limit: int | None, *, zero_fill: bool, time_digits: int, **header: Column
 ) -> DataFrame:
     """One envelope per symbol, holding its last ``limit`` rows, oldest first, with ``ts`` as the text ``timestamp``.
 
+    Without a limit, all of a symbol's timed rows go into consecutive envelopes of at most ``MAX_RECORDS``.
     JSON can't spell NaN or infinity, so those count as missing: 0 with ``zero_fill`` and null without.
     """
-    if not 1 <= limit <= MAX_RECORDS:
+    if limit is not None and not 1 <= limit <= MAX_RECORDS:
         raise ValueError(f"An envelope holds 1 to {MAX_RECORDS} records, not {limit}")
 
     def value(field: T.StructField) -> Column:
@@ -41,12 +42,13 @@ def encode_envelopes(
             column = F.when(is_finite(column), column).otherwise(0.0 if zero_fill else None)
         return column.alias(field.name)
 
-    numbered = F.struct("position", F.struct(*map(value, rows.schema)).alias("record"))
-    grouped = (
-        newest(rows, order, limit)
-        .groupBy("symbol")
-        .agg(F.count("*").alias("count"), F.sort_array(F.collect_list(numbered))["record"].alias("data"))
-    )
+    if limit is None:
+        ranked = numbered(rows.where(F.col("ts").isNotNull()), ["symbol"], order)
+        envelopes = ranked.groupBy("symbol", F.expr(f"(position - 1) div {MAX_RECORDS}"))
+    else:
+        envelopes = newest(rows, order, limit).groupBy("symbol")
+    entry = F.struct("position", F.struct(*map(value, rows.schema)).alias("record"))
+    grouped = envelopes.agg(F.count("*").alias("count"), F.sort_array(F.collect_list(entry))["record"].alias("data"))
     return grouped.select("symbol", *(column.alias(name) for name, column in header.items()), "count", "data")
 
 
@@ -91,15 +93,10 @@ def envelope_records(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
     origin = ["response_id", "kind", "symbol", "timeframe"]
     records = decoded.select(*origin, F.posexplode("records").alias("index", "record"))
     text = F.col("record.timestamp")
-
-    def typed(name: str) -> Column:
-        value = f"try_cast(record.{name} AS {_FIELD_TYPES[name].simpleString()})"
-        return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)" if _FIELD_TYPES[name] == DOUBLE else value)
-
     return records.select(
         "response_id",
         (F.col("index") + 1).cast("long").alias("position"),
         *origin[1:],
         F.when(text.rlike(_TIME_SPELLING), text).try_cast("timestamp_ntz").alias("ts"),
-        *(typed(name).alias(name) for name in fields if name not in ("symbol", "ts")),
+        *(read_text(f"record.{name}", _FIELD_TYPES[name]).alias(name) for name in fields if name in _FIELD_TYPES),
     )

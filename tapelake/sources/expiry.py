@@ -1,0 +1,60 @@
+"""Which days of a daily table have expired, and when.
+
+An expiry takes out what a day holds at that moment, and nothing that is written later. It is recorded as an empty file
+named ``<day>@<time>``, and a later write into the day adds ``<day>@<time>@reopened``.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tapelake.folders import Folder
+
+_UNDATED = "undated"
+_REOPENED = "reopened"
+
+Day = date | None
+
+
+class Expiries:
+    """The record of a table's expiries, as it is when this object is made."""
+
+    def __init__(self, table: Folder):
+        self._folder = table / "_expired"
+        self._latest: dict[Day, tuple[int, bool]] = {}
+        for name in self._folder.names("[!.]*"):
+            label, moment, *rest = name.split("@")
+            day = None if label == _UNDATED else date.fromisoformat(label)
+            self._latest[day] = max(self._latest.get(day, (0, False)), (int(moment), bool(rest)))
+
+    @property
+    def last_moment(self) -> int:
+        return max(self._latest.values(), default=(0,))[0]
+
+    def is_gone(self, day: Day) -> bool:
+        """Whether all that was ever written to the day has expired."""
+        return day in self._latest and not self._latest[day][1]
+
+    def keeps_row(self) -> Column:
+        """Whether a placed row of a day that isn't gone was stored after that day's last expiry."""
+        labels = defaultdict(list)
+        for day, (moment, reopened) in self._latest.items():
+            if reopened:
+                labels[moment].append(str(day or _UNDATED))
+        keeps = F.lit(True)
+        for moment, own in labels.items():
+            label = F.coalesce(F.col("date").cast("string"), F.lit(_UNDATED))
+            keeps &= ~label.isin(own) | (F.col("stored_at") > moment)
+        return keeps
+
+    def expire(self, days: Iterable[Day], moment: int) -> None:
+        for day in days:
+            if not self.is_gone(day):
+                self._folder.mark(f"{day or _UNDATED}@{moment}")
+
+    def reopen(self, days: Iterable[Day]) -> None:
+        for day in filter(self.is_gone, days):
+            self._folder.mark(f"{day or _UNDATED}@{self._latest[day][0]}@{_REOPENED}")

@@ -1,0 +1,55 @@
+"""A small table of the ids in each folder of a daily store, by which a merge finds trades that have changed day."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapelake.folders import Folder
+from tapelake.sources.partitioned import PartitionedFiles, own_attempt
+
+_SCHEMA = "date date, symbol_block string, lo long, hi long"
+_MAX_FILES = 32
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Ranges are recorded before their rows are written, so they may cover too much but never too little.
+
+    The table is derived: if it is missing, it is rebuilt from the store.
+    """
+
+    files: PartitionedFiles
+
+    def overlapping(self, placed: DataFrame) -> DataFrame:
+        """At least the folders that hold an id of the placed rows."""
+        wanted = self._of(placed).select("symbol_block", F.col("lo").alias("first"), F.col("hi").alias("last"))
+        return self._read().join(wanted, "symbol_block").where("lo <= last AND hi >= first").select("date", "symbol_block")
+
+    def record(self, placed: DataFrame) -> None:
+        """Note the ids of rows that are about to be written."""
+        ranges = self._of(placed)
+        if 0 < len(self._data.names("*.parquet")) < _MAX_FILES:
+            ranges.hint("rebalance").write.options(**own_attempt()).parquet(self._data.path, mode="append")
+            return
+        merged = self._read().union(ranges).groupBy("date", "symbol_block").agg(F.min("lo"), F.max("hi"), F.lit(0))
+        writer = merged.toDF(*ranges.columns, "part").coalesce(_MAX_FILES // 2).write.partitionBy("part")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode="overwrite")
+
+    @property
+    def _folder(self) -> Folder:
+        return self.files.folder.sibling("_id_ranges")
+
+    @property
+    def _data(self) -> Folder:
+        """One partition, because Spark replaces a partition only once its new content is complete."""
+        return self._folder / "part=0"
+
+    def _read(self) -> DataFrame:
+        if self._data.holds("*.parquet"):
+            return self._data.spark.read.schema(_SCHEMA).parquet(self._data.path)
+        return self._of(self.files.scan(self.files.paths(lambda day: True)))
+
+    def _of(self, placed: DataFrame) -> DataFrame:
+        ids = self.files.layout.key[0]
+        return placed.groupBy("date", "symbol_block").agg(F.min(ids).alias("lo"), F.max(ids).alias("hi"))

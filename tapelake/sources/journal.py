@@ -4,26 +4,40 @@ Spark commits a write folder by folder. A stop in between could lose rows that e
 ahead of rows that never arrived. So a change is first written aside, from where the next run can finish it.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import Folder
-from tapelake.sources.partitioned import Part, PartitionedFiles
+from tapelake.sources.partitioned import PartitionedFiles, join_folders
 
 _JOURNAL = "_journal"
 _READY = "READY"
 _REPLAYED = "REPLAYED"
 
 
-def commit(files: PartitionedFiles, placed: DataFrame, rewritten: Collection[Part]) -> None:
-    """Make the placed rows the whole content of the ``rewritten`` folders, and add them to any others."""
+class UnfinishedChange(RuntimeError):
+    """A table is in the middle of a change, so a read could lack rows."""
+
+
+def commit(
+    files: PartitionedFiles, placed: DataFrame, rewritten: DataFrame | None, prepare: Callable[[], object] = lambda: None
+) -> None:
+    """Make the placed rows the whole content of the distinct ``rewritten`` folders, and add them to any others.
+
+    ``prepare`` runs once the change is computed and before any of it shows, so it may rewrite what the change read.
+    """
     entry = (files.folder / _JOURNAL).fresh("change")
-    # A placeholder among the rows says that its folder is to be replaced, even if nothing else is left for it.
-    change = placed.unionByName(files.placeholders(rewritten), allowMissingColumns=True) if rewritten else placed
+    change = placed.withColumn("mode", F.lit("append"))
+    if rewritten is not None:
+        # Spark overwrites only the folders that receive a row, so each gets one of nulls, which scans skip.
+        placeholders = rewritten.withColumn("mode", F.lit("overwrite"))
+        change = join_folders(placed, placeholders, "left").fillna({"mode": "append"})
+        change = change.unionByName(placeholders, allowMissingColumns=True)
     try:
-        change.write.parquet((entry / "rows").path)
+        change.write.parquet((entry / "rows").path, partitionBy="mode")
+        prepare()
     except Exception:
         entry.remove()
         raise
@@ -35,27 +49,38 @@ def commit(files: PartitionedFiles, placed: DataFrame, rewritten: Collection[Par
 
 def recover(files: PartitionedFiles) -> None:
     """Finish any change that a stopped run left behind. Its entry isn't this run's, so it is marked, not removed."""
+    for entry in _unfinished(files):
+        _apply(files, entry, again=True)
+        entry.mark(_REPLAYED)
+
+
+def require_finished(files: PartitionedFiles) -> None:
+    """Refuse to go on while a change is being applied, or was when its run stopped."""
+    if _unfinished(files):
+        raise UnfinishedChange(f"{files.folder.path} is being changed; wait for its writer, or recover the table")
+
+
+def _unfinished(files: PartitionedFiles) -> list[Folder]:
     journal = files.folder / _JOURNAL
-    for entry in (journal / name for name in journal.names()):
-        marks = entry.names()
-        if _READY in marks and _REPLAYED not in marks:
-            _apply(files, entry, again=True)
-            entry.mark(_REPLAYED)
+    entries = (journal / name for name in journal.names())
+    return [entry for entry in entries if (entry / _READY).exists() and not (entry / _REPLAYED).exists()]
 
 
 def _apply(files: PartitionedFiles, entry: Folder, *, again: bool) -> None:
-    change = entry.spark.read.schema(files.schema).parquet((entry / "rows").path)
-    is_placeholder = F.col("symbol").isNull()
-    rewritten, filled = files.split_parts(change, is_placeholder)
-    if rewritten:
-        new_content = ~is_placeholder & files.is_in(rewritten)
-        files.save(change.where(new_content | files.is_in(rewritten - filled)), "overwrite")
-    if extended := filled - rewritten:
-        added = change.where(~files.is_in(rewritten))
-        files.save(_not_yet_stored(files, added, extended) if again else added, "append")
-
-
-def _not_yet_stored(files: PartitionedFiles, added: DataFrame, parts: Collection[Part]) -> DataFrame:
-    stored = files.scan_parts(parts)
-    identity = (*files.layout.key, *files.layout.folder_schema.names)
+    def rows(mode: str) -> DataFrame | None:
+        folder = entry / f"rows/mode={mode}"
+        return entry.spark.read.schema(files.schema).parquet(folder.path) if folder.exists() else None
+
+    if (replacing := rows("overwrite")) is not None:
+        content = replacing.where("symbol IS NOT NULL")
+        filled = content.select(files.layout.folder_schema.names).distinct()
+        files.save(content.union(join_folders(replacing.where("symbol IS NULL"), filled, "left_anti")), "overwrite")
+    if (added := rows("append")) is not None:
+        files.save(_not_yet_stored(files, added) if again else added, "append")
+
+
+def _not_yet_stored(files: PartitionedFiles, added: DataFrame) -> DataFrame:
+    days = {row.date for row in added.select("date").distinct().collect()} if files.layout.daily else set()
+    stored = files.scan(files.paths(days.__contains__))
+    identity = {*files.layout.key, *files.layout.folder_schema.names, "stored_at"}.intersection(added.columns)
     return added.join(stored, [added[name].eqNullSafe(stored[name]) for name in identity], "left_anti")

@@ -5,12 +5,17 @@ from pyspark.sql import types as T
 
 from tapelake.folders import Folder
 
+BYTES_PER_BATCH = 2**30
+
 
 def landed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, or the one file at ``path``."""
+    """The Parquet files that land in a folder, oldest first, or the one file at ``path``.
+
+    A backlog is worked off in micro-batches of ``files_per_batch``, or else of about ``BYTES_PER_BATCH``.
+    """
     if Folder(spark, path).is_file():
         # The file source refuses the path of a single file, but takes a pattern that matches only it.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(**pace).parquet(path)

@@ -37,6 +37,10 @@ from tapelake.schemas import (
 _PLAIN_SYMBOL = "[A-Z0-9_.-]{1,64}"
 DIGEST_MARK = "~"
 
+# The two halves of a folder's ``symbol_block``, as SQL.
+LABEL = "substring_index(symbol_block, '@', 1)"
+BLOCK = "bigint(substring_index(symbol_block, '@', -1))"
+
 _ID_BLOCK_BITS = 23
 _PERIODS_PER_BLOCK = 2**15
 
@@ -61,15 +65,18 @@ class Layout:
 
     def folder_values(self) -> dict[str, Column]:
         """The folder columns of a row."""
-        symbol = F.col("symbol")
-        digest = F.concat(F.lit(DIGEST_MARK), F.sha2(symbol, 256))
-        label = F.when(symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z"), symbol).otherwise(digest)
-        symbol_block = F.concat_ws("@", label, self.block() if self.block else F.lit(0))
+        symbol_block = F.concat_ws("@", label_of("symbol"), self.block() if self.block else F.lit(0))
         return {"date": utc_date("ts"), "symbol_block": symbol_block} if self.daily else {"symbol_block": symbol_block}
 
 
+def label_of(column: str) -> Column:
+    """What stands for a column's symbol in the names of its folders."""
+    digest = F.concat(F.lit(DIGEST_MARK), F.sha2(column, 256))
+    return F.when(F.col(column).rlike(rf"\A{_PLAIN_SYMBOL}\z"), F.col(column)).otherwise(digest)
+
+
 def folder_label(symbol: str) -> str:
-    """What stands for a symbol in the names of its folders, as in ``Layout.folder_values``."""
+    """``label_of`` for one symbol."""
     return symbol if re.fullmatch(_PLAIN_SYMBOL, symbol) else DIGEST_MARK + hashlib.sha256(symbol.encode()).hexdigest()
 
 
@@ -89,8 +96,9 @@ def period_blocks(period: int, column: str = "ts") -> Callable[[], Column]:
 
 
 # Stored rows say where they came from: a write log, an archived file, or a response. The other origins are null.
-STORED_TRADE = struct(TRADE, write_seq=LONG, file_name=STRING, page_id=LONG, page_position=LONG)
-STORED_BOOK = struct(NESTED_BOOK, write_seq=LONG, file_name=STRING, snapshot_id=LONG)
+# ``stored_at``, in epoch microseconds, orders the writes to a table whatever their origin.
+STORED_TRADE = struct(TRADE, write_seq=LONG, file_name=STRING, page_id=LONG, page_position=LONG, stored_at=LONG)
+STORED_BOOK = struct(NESTED_BOOK, write_seq=LONG, file_name=STRING, snapshot_id=LONG, stored_at=LONG)
 
 DAILY = {
     TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id"), daily=True),

@@ -23,11 +23,18 @@ class Ledger:
         return self.folder.spark.read.parquet(self.folder.path)
 
     def add(self, rows: DataFrame, *, unique: bool = False) -> None:
-        """Append the rows whose key is new. ``unique`` says that they repeat no key, which saves a shuffle."""
+        """Append the rows whose key is new. ``unique`` says that they repeat no key, which saves a shuffle.
+
+        The first key column is a number that mostly rises, so only the recorded rows within its range are compared.
+        """
         key = list(self.key)
         new = rows if unique else rows.dropDuplicates(key)
         if self.folder.exists():
+            count, lowest, highest = rows.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+            if not count:
+                return
             known = self.folder.spark.read.schema(rows.select(key).schema).parquet(self.folder.path)
+            known = known.where(F.col(key[0]).between(lowest, highest) | F.col(key[0]).isNull())
             new = new.join(known, [new[name].eqNullSafe(known[name]) for name in key], "left_anti")
         new.write.options(**own_attempt()).mode("append").parquet(self.folder.path)
 

@@ -1,27 +1,23 @@
-"""Partitioned Parquet, read and written by Spark's own source, addressed folder by folder.
+"""Partitioned Parquet, read and written by Spark's own source.
 
-Rows never leave the cluster. Only folder names are collected, and Spark lists those anyway to plan a scan.
+Sets of folders are DataFrames of the layout's folder columns. Only days, which the calendar bounds, are ever collected.
 """
 
-import re
 import secrets
-from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapelake.folders import Folder
-from tapelake.schemas import struct
-from tapelake.session import tune
+from tapelake.schemas import STRING, struct
 from tapelake.sources.layouts import Layout
 
-COMPRESSIONS = ("snappy", "gzip", "zstd")
+# Each codec with the ending that Spark gives to its files.
+COMPRESSIONS = {"snappy": ".snappy.parquet", "gzip": ".gz.parquet", "zstd": ".zstd.parquet"}
 
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
@@ -33,21 +29,6 @@ _UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 DayFilter = Callable[[date | None], bool]
 
 
-class Part(NamedTuple):
-    """One leaf folder. ``day`` is None for rows without a time, and in tables that aren't daily."""
-
-    day: date | None
-    symbol_block: str
-
-    @property
-    def label(self) -> str:
-        return self.symbol_block.partition("@")[0]
-
-    @property
-    def block(self) -> int:
-        return int(self.symbol_block.partition("@")[2])
-
-
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
@@ -65,6 +46,16 @@ def one_of(sql: str, texts: Collection[str]) -> Column:
     return F.expr(f"{sql} IN ({literals})") if texts else F.lit(False)
 
 
+def join_folders(placed: DataFrame, folders: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join by folder; rows without a time have one too. Spark prunes a scan by the ``symbol_block`` of a small side."""
+    others = folders.where(F.col("symbol_block").contains("@"))
+    others = others.withColumnsRenamed({"date": "_date", "symbol_block": "_symbol_block"})
+    same = F.col("symbol_block") == F.col("_symbol_block")
+    if "_date" in others.columns:
+        same &= F.col("date").eqNullSafe(F.col("_date"))
+    return placed.join(others, same, how).drop("_date", "_symbol_block")
+
+
 @dataclass(frozen=True)
 class PartitionedFiles:
     """The files of one table. "Placed" rows are those that carry the layout's folder columns."""
@@ -76,44 +67,47 @@ class PartitionedFiles:
     def __post_init__(self):
         if self.compression not in COMPRESSIONS:
             raise ValueError(f"Compression must be one of {', '.join(COMPRESSIONS)}, not {self.compression!r}")
-        tune(self.folder.spark)
 
     @property
     def schema(self) -> T.StructType:
         return struct(self.layout.schema, self.layout.folder_schema)
 
-    def top_folders(self) -> dict[str, date | None]:
-        """The names of the outermost folders, each with its day."""
-        names = [name for name in self.folder.names() if name.startswith(f"{self.layout.folder_schema[0].name}=")]
-        return {name: self._day_of(name) for name in names}
-
-    def scan(self, wants_day: DayFilter = lambda day: True) -> DataFrame:
-        """The placed rows of the wanted days. The others aren't even listed."""
-        spark, present = self.folder.spark, self.top_folders()
-        wanted = [name for name, day in present.items() if not self.layout.daily or wants_day(day)]
-        if not wanted:
-            return no_rows(spark, self.schema)
-        folders = [self.folder] if len(wanted) == len(present) else [self.folder / name for name in wanted]
-        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).where("symbol IS NOT NULL")
-
-    def scan_parts(self, parts: Collection[Part]) -> DataFrame:
-        """The placed rows of exactly these folders."""
-        return self.scan({part.day for part in parts}.__contains__).where(self.is_in(parts))
-
-    def is_in(self, parts: Collection[Part]) -> Column:
-        """Whether a placed row belongs in one of the folders."""
-        names = {f"{part.day}/{part.symbol_block}" if part.day else part.symbol_block for part in parts}
-        return one_of(f"concat_ws('/', {', '.join(self.layout.folder_schema.names)})", names)
-
-    def write_counts(self, scan: DataFrame) -> Counter[Part]:
-        """For each folder that was listed for a scan, how many writes its files came from."""
-        writes = set()
-        for uri in scan.inputFiles():
-            *_, day_folder, leaf_folder, file_name = uri.split("/")
-            write_id = re.sub(r"^part-\d+-|\..*", "", file_name)
-            writes.add((Part(self._day_of(day_folder), leaf_folder.partition("=")[2]), write_id))
-        return Counter(part for part, _ in writes)
+    def day_folders(self) -> dict[date | None, Folder]:
+        """The folder of each day, and under None that of the rows without a time; none unless the table is daily."""
+        names = self.folder.names("date=*") if self.layout.daily else []
+        days = (None if name == _UNDATED_FOLDER else date.fromisoformat(name.partition("=")[2]) for name in names)
+        return {day: self.folder / name for day, name in zip(days, names, strict=True)}
+
+    def paths(self, wants_day: DayFilter, prefix: str = "") -> list[str]:
+        """What Spark has to list for the wanted days' folders whose ``symbol_block`` starts with the prefix."""
+        days, pattern = self.day_folders(), f"symbol_block={prefix}*"
+        parents = [folder for day, folder in days.items() if wants_day(day)] if self.layout.daily else [self.folder]
+        if prefix or not days:
+            parents = [parent for parent in parents if parent.holds(pattern)]
+        elif len(parents) == len(days):
+            parents = [self.folder]
+        return [(parent / pattern if prefix else parent).path for parent in parents]
+
+    def scan(self, paths: list[str]) -> DataFrame:
+        """The placed rows under the paths."""
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).where("symbol IS NOT NULL")
+
+    def listing(self, paths: list[str]) -> DataFrame:
+        """The ``path`` and the folder of every file under the paths. None is opened."""
+        if not paths:
+            return no_rows(self.folder.spark, struct(self.layout.folder_schema, path=STRING))
+        files = self.folder.spark.read.load(paths, "binaryFile", basePath=self.folder.path)
+        return files.select(*(F.col(field.name).cast(field.dataType) for field in self.layout.folder_schema), "path")
+
+    def write_counts(self, paths: list[str]) -> DataFrame:
+        """For each folder under the paths, how many ``writes`` its files came from, and if any has an ``other_codec``."""
+        write = F.regexp_extract("path", r"/part-\d+-([^./]+)[^/]*$", 1)
+        other_codec = F.bool_or(~F.col("path").endswith(COMPRESSIONS[self.compression])).alias("other_codec")
+        folders = self.listing(paths).groupBy(self.layout.folder_schema.names)
+        return folders.agg(F.size(F.collect_set(write)).alias("writes"), other_codec)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns, null for those they lack, plus their folder columns."""
@@ -124,28 +118,6 @@ class PartitionedFiles:
         ]
         return rows.selectExpr(*columns).withColumns(self.layout.folder_values())
 
-    def parts_of(self, placed: DataFrame) -> set[Part]:
-        """The folders that placed rows belong in."""
-        return self.split_parts(placed, F.lit(True))[0]
-
-    def split_parts(self, placed: DataFrame, condition: Column) -> tuple[set[Part], set[Part]]:
-        """The folders of the placed rows that meet a condition, and those of the other rows, in one pass."""
-        day = F.col("date") if self.layout.daily else F.lit(None)
-        parts = {True: set(), False: set()}
-        for met, *part in placed.select(condition, day, "symbol_block").distinct().collect():
-            parts[met].add(Part(*part))
-        return parts[True], parts[False]
-
-    def placeholders(self, parts: Collection[Part]) -> DataFrame:
-        """One placed row of nulls per folder, which scans skip.
-
-        Spark overwrites only the folders that receive a row, so this is how one is left without any.
-        """
-        days = pa.array([part.day for part in parts], pa.date32())
-        names = pa.table({"date": days, "symbol_block": pa.array([part.symbol_block for part in parts], pa.string())})
-        schema = self.layout.folder_schema
-        return self.folder.spark.createDataFrame(names.select(schema.names), schema)
-
     def save(self, placed: DataFrame, mode: str) -> None:
         """Write sorted files beside those in their folders (``append``) or in their place (``overwrite``).
 
@@ -158,6 +130,3 @@ class PartitionedFiles:
             .write.options(**_WRITE_OPTIONS, **own_attempt())
             .parquet(self.folder.path, mode=mode, partitionBy=folders, compression=self.compression)
         )
-
-    def _day_of(self, name: str) -> date | None:
-        return date.fromisoformat(name.partition("=")[2]) if self.layout.daily and name != _UNDATED_FOLDER else None

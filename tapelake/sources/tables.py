@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime
 from functools import reduce
 from operator import or_
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.folders import Folder
-from tapelake.functions.time import Moment, as_datetime, in_days, in_range
-from tapelake.operators.versions import merged, union_all
+from tapelake.folders import Folder, stage, staging_scope
+from tapelake.functions.time import Moment, as_datetime, from_micros, in_days, in_range, micros, utc_date
+from tapelake.operators.versions import keep_last, merged, union_all
 from tapelake.schemas import LONG, STRING, struct
 from tapelake.sources import journal
-from tapelake.sources.layouts import DIGEST_MARK, Layout, folder_label
-from tapelake.sources.partitioned import DayFilter, Part, PartitionedFiles, no_rows, one_of
+from tapelake.sources.expiry import Expiries
+from tapelake.sources.id_ranges import IdRanges
+from tapelake.sources.layouts import DIGEST_MARK, LABEL, Layout, folder_label, label_of
+from tapelake.sources.partitioned import DayFilter, PartitionedFiles, join_folders, no_rows, one_of
 
 # A merge that finds the files of this many writes in a folder rewrites it, instead of adding another small file.
 MAX_WRITES_PER_FOLDER = 16
 
-_RETENTION = "_retention"
-_UNDATED = "undated"
+_WRITE_ORDER = ("stored_at", "write_seq")
 
 # Symbols, start and end; None leaves any of them open.
 _Selection = tuple[Collection[str] | None, Moment | None, Moment | None]
@@ -39,12 +42,16 @@ class Span(NamedTuple):
 
 
 class Table:
-    """A folder of Parquet files in a ``Layout``. It takes one writer at a time, and reads as empty until written."""
+    """A folder of Parquet files in a ``Layout``. It takes one writer at a time, and reads as empty until written.
+
+    While a change is unfinished, reads raise ``journal.UnfinishedChange``.
+    """
 
     def __init__(self, folder: Folder, layout: Layout, compression: str = "snappy"):
         self.folder = folder
         self.layout = layout
         self._files = PartitionedFiles(folder, layout, compression)
+        self._folder_columns = layout.folder_schema.names
 
     def read(
         self, symbols: Collection[str] | None = None, start: Moment | None = None, end: Moment | None = None
@@ -68,100 +75,125 @@ class Table:
             selections.append((symbols, None if None in starts else min(starts), None if None in ends else max(ends)))
         return self._read_any(selections)
 
-    def read_parts(self, parts: Collection[Part]) -> DataFrame:
-        """The rows of exactly these folders."""
-        return self._files.scan_parts(parts).select(self.layout.schema.names)
+    def read_periods(self, periods: DataFrame, width: int) -> DataFrame:
+        """At least each ``symbol``'s rows in the ``width`` microseconds from ``ts`` on, which lie within one day."""
+        extents = F.min("ts"), from_micros(micros(F.max("ts")) + (width - 1))
+        days = periods.groupBy(utc_date("ts")).agg(*extents).collect()
+        if not days:
+            return self._read_any([])
+        days, starts, ends = zip(*days, strict=True)
+        rows = self._scan(self._paths(set(days).__contains__)).where(in_range("ts", min(starts), max(ends)))
+        labels = periods.select(label_of("symbol").alias("_label")).where(F.col("_label") > "").distinct()
+        return rows.join(labels, F.expr(LABEL) == F.col("_label"), "left_semi").select(self.layout.schema.names)
+
+    def read_folders(self, folders: DataFrame) -> DataFrame:
+        """The rows of exactly these folders. If they are staged and few, Spark opens no others."""
+        return join_folders(self._scan(self._paths_of(folders)), folders).select(self.layout.schema.names)
+
+    def read_blocks(self, blocks: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
+        """The rows of these values of ``symbol_block``, on all days. Naming their symbols spares listing the others."""
+        rows = self._scan(self._paths(prefix=_label_prefix([symbols])))
+        return join_folders(rows, blocks.select("symbol_block")).select(self.layout.schema.names)
 
     def read_with_files(self) -> DataFrame:
         """All rows, with the ``file_path`` and ``file_size`` of the file that holds each."""
-        rows = self._retained()
-        if not rows.inputFiles():
-            return no_rows(self.folder.spark, struct(self.layout.schema, file_path=STRING, file_size=LONG))
-        return rows.select(*self.layout.schema.names, "_metadata.file_path", "_metadata.file_size")
+        if paths := self._paths():
+            return self._scan(paths).select(*self.layout.schema.names, "_metadata.file_path", "_metadata.file_size")
+        return no_rows(self.folder.spark, struct(self.layout.schema, file_path=STRING, file_size=LONG))
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that have the key of a row in the batch, under whichever day they are stored."""
         key = list(self.layout.key)
-        candidates = self._candidates(self.parts_for(batch), self.layout.keys_can_change_day)
+        candidates = self.read_folders(stage(self._near(batch.withColumns(self.layout.folder_values()))))
         return candidates.join(batch.select(key), key, "left_semi").select(self.layout.schema.names)
 
     def days(self, start: Moment | None = None, end: Moment | None = None) -> list[date]:
         """The retained days between two optional times, in order; none unless the table is daily."""
-        is_retained, stored = self._retention(), self._files.top_folders().values()
-        return sorted(day for day in stored if day and is_retained(day) and _day_overlaps(day, start, end))
+        is_gone, stored = Expiries(self.folder).is_gone, self._files.day_folders()
+        return sorted(day for day in stored if day and not is_gone(day) and _day_overlaps(day, start, end))
 
     def day_sizes(self) -> DataFrame:
         """The ``count`` of rows per ``symbol`` and ``date``, which a daily table knows without reading times."""
         self.require_days()
-        return self._retained(lambda day: day is not None).groupBy("symbol", "date").count()
+        return self._scan(self._paths(lambda day: day is not None)).groupBy("symbol", "date").count()
 
-    def parts(self, symbols: Collection[str] | None = None, days: Collection[date | None] | None = None) -> set[Part]:
+    def folders(self, symbols: Collection[str] | None = None, wants_day: DayFilter = lambda day: True) -> DataFrame:
         """The retained folders, optionally only those of some symbols or days."""
-        labels = None if symbols is None else set(map(folder_label, symbols))
-        listed = self._files.write_counts(self._retained(lambda day: days is None or day in days))
-        return {part for part in listed if labels is None or part.label in labels}
-
-    def symbols(self, parts: Collection[Part] | None = None) -> set[str]:
-        """The symbols of the given folders, or of all. Files are opened only where a name doesn't tell."""
-        parts = self.parts() if parts is None else set(parts)
-        unnamed = {part for part in parts if part.label.startswith(DIGEST_MARK)}
-        found = self.read_parts(unnamed).select("symbol").distinct().collect() if unnamed else []
-        return {part.label for part in parts - unnamed} | {row.symbol for row in found}
-
-    def parts_for(self, batch: DataFrame) -> set[Part]:
+        listed = self._files.listing(self._paths(wants_day, _label_prefix([symbols])))
+        return listed.where(_has_label_of(symbols)).select(self._folder_columns).distinct()
+
+    def folders_for(self, batch: DataFrame) -> DataFrame:
         """The folders that the batch's rows belong in."""
-        return self._files.parts_of(batch.withColumns(self.layout.folder_values()))
+        return self._folders_of(batch.withColumns(self.layout.folder_values()))
+
+    def symbols(self) -> set[str]:
+        """The table's symbols. Files are opened only where a folder's name doesn't tell."""
+        folders = self.folders()
+        labels = {label for (label,) in folders.selectExpr(LABEL).distinct().collect()}
+        named = {label for label in labels if not label.startswith(DIGEST_MARK)}
+        if named == labels:
+            return named
+        return named | symbols_of(self.read_folders(folders.where(F.col("symbol_block").startswith(DIGEST_MARK))))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        self.recover()._files.save(self._files.place(rows), "append")
+        self._files.save(self._announced(self._placed(rows)), "append")
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders that the rows fall into. Meant for rows that a rerun can produce again."""
-        self.recover()._files.save(self._files.place(rows), "overwrite")
+        self._files.save(self._announced(self._placed(rows)), "overwrite")
 
     def replace(self, rows: DataFrame, symbols: Collection[str] | None = None) -> None:
         """Make the rows all that the table holds of the given symbols, or of all symbols."""
-        if existing := self.recover().parts(symbols):
-            journal.commit(self._files, self._files.place(rows), existing)
+        if self.folder.exists():
+            journal.commit(self._files, self._announced(self._placed(rows)), self.folders(symbols))
         else:
             self.write(rows)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], parts: Collection[Part] | None = None) -> None:
-        """Replace the rows of the given folders, or of all, by a function of them."""
+    @staging_scope()
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], folders: DataFrame | None = None) -> None:
+        """Replace the rows of the given folders, or of all, by a function of them that stays within those folders."""
         self.recover()
-        rows, parts = (self.read(), self.parts()) if parts is None else (self.read_parts(parts), parts)
-        if parts:
-            journal.commit(self._files, self._files.place(change(rows)), parts)
+        folders = stage(self.folders() if folders is None else folders)
+        journal.commit(self._files, self._files.place(change(self.read_folders(folders))), folders)
 
-    def merge(self, batch: DataFrame, *, version: Sequence[str] = (), across_days: bool = True) -> set[str]:
+    @staging_scope()
+    def merge(self, batch: DataFrame, *, version: Sequence[str] = (), across_days: bool = True) -> None:
         """Insert the batch's rows, each replacing the stored row of its key unless that has a higher ``version``.
 
         Rows that simply follow a folder's last are added to it as a new file. A folder is rewritten only if it holds
         one of the batch's keys or would fall out of order. A row whose time has moved to another day is withdrawn
-        from its old one, unless ``across_days`` is off.
+        from its old one, unless ``across_days`` is off. Days that can't hold the batch's keys aren't even listed.
 
-        The batch needs unique keys and is read several times, so stage a costly one. Returns the batch's symbols.
+        The batch needs unique keys and is read several times, so ``hold`` a costly one.
         """
-        files = self.recover()._files
-        incoming = files.place(batch)
-        touched = files.parts_of(incoming)
-        if not touched:
-            return set()
-
-        def named(placed: DataFrame) -> DataFrame:
-            return placed.withColumn("_folder", F.concat_ws("/", *self.layout.folder_schema.names))
-
-        key = [*self.layout.key] if across_days else [*self.layout.key, "_folder"]
-        candidates = self._candidates(touched, across_days and self.layout.keys_can_change_day)
-        write_counts = files.write_counts(candidates)
-        rewritten = {part for part in touched if write_counts[part] >= MAX_WRITES_PER_FOLDER}
-        if write_counts:
-            rewritten |= self._disturbed(named(candidates), named(incoming), key)
-        if rewritten:
-            incoming = merged(named(files.scan_parts(rewritten)), named(incoming), key, version).drop("_folder")
-        journal.commit(files, incoming, rewritten)
-        return self.symbols(touched)
+        incoming, key = self._placed(batch), list(self.layout.key)
+        nearby = stage(self._near(incoming) if across_days else self.folders_for(batch))
+        paths = self._paths_of(nearby)
+        stored = join_folders(self._scan(paths), nearby)
+        if not across_days:
+            folder = F.concat_ws("/", *self._folder_columns)
+            stored, incoming = stored.withColumn("_folder", folder), incoming.withColumn("_folder", folder)
+            key.append("_folder")
+
+        change, rewritten = incoming, None
+        if paths:
+            crowded = self._files.write_counts(paths).where(F.col("writes") >= MAX_WRITES_PER_FOLDER)
+            disturbed = stored.join(incoming, key, "left_semi"), self._overtaken(stored, incoming)
+            folders = stage(self._folders_of(*disturbed, join_folders(crowded, nearby)))
+            if not folders.isEmpty():
+                change, rewritten = merged(join_folders(stored, folders), incoming, key, version), folders
+        elif nearby.isEmpty():
+            return
+        journal.commit(self._files, change.drop("_folder"), rewritten, lambda: self._announced(incoming))
+
+    def compact(self) -> None:
+        """Rewrite the folders that hold several writes, another codec or a repeated key, keeping each key's last write."""
+        key, paths = list(self.layout.key), self.recover()._paths()
+        stored = self._scan(paths)
+        repeated = stored.join(stored.groupBy(key).count().where("count > 1"), key, "left_semi")
+        scattered = self._files.write_counts(paths).where("writes > 1 OR other_codec")
+        self.rewrite(lambda rows: keep_last(rows, key, _WRITE_ORDER), self._folders_of(repeated, scattered))
 
     def recover(self) -> Table:
         """Finish any change that a stopped run had begun. Writes do so themselves; call it before reading cursors."""
@@ -169,53 +201,82 @@ class Table:
         return self
 
     def expire(self, first_kept_day: date, *, undated: bool = False) -> None:
-        """Take all earlier days, and optionally the rows without a time, out of the table for good.
+        """Take what the earlier days now hold, and optionally the rows without a time, out of the table for good.
 
-        They vanish from every read at once. Their folders are deleted only if this run created the table's
-        location; anywhere else they are left to the storage's own clean-up, and ``expired_folders`` lists them.
+        Those rows vanish from every read at once, while rows that are written to such a day later can be read. Folders
+        are deleted only if this run created the table's location; anywhere else they are left to the storage's own
+        clean-up, and ``expired_folders`` lists them.
         """
         self.require_days()
-        self.recover()
-        for marker in [first_kept_day.isoformat(), *([_UNDATED] if undated else [])]:
-            (self.folder / _RETENTION).mark(marker)
+        days = [day for day in self.recover()._files.day_folders() if (day < first_kept_day if day else undated)]
+        Expiries(self.folder).expire(days, self._now())
         if self.folder.made_here:
-            for folder in self.expired_folders():
+            for folder in self.expired_folders().values():
                 folder.remove()
 
-    def expired_folders(self) -> list[Folder]:
-        """Day folders that still exist but are no longer part of the table."""
-        is_retained = self._retention()
-        return [self.folder / name for name, day in self._files.top_folders().items() if not is_retained(day)]
+    def expired_folders(self) -> dict[date | None, Folder]:
+        """By day, the folders that still exist but hold nothing of the table any more."""
+        is_gone = Expiries(self.folder).is_gone
+        return {day: folder for day, folder in self._files.day_folders().items() if is_gone(day)}
 
     def require_days(self) -> None:
         """Refuse to go on unless the table is daily."""
         if not self.layout.daily:
             raise ValueError(f"{self.folder.path} isn't split by day")
 
-    def _retention(self) -> DayFilter:
-        markers = {name for name in (self.folder / _RETENTION).names() if not name.startswith(".")}
-        first_kept_day = max(map(date.fromisoformat, markers - {_UNDATED}), default=date.min)
-        return lambda day: _UNDATED not in markers if day is None else day >= first_kept_day
-
-    def _retained(self, wants_day: DayFilter = lambda day: True) -> DataFrame:
-        is_retained = self._retention()
-        return self._files.scan(lambda day: is_retained(day) and wants_day(day))
-
-    def _candidates(self, touched: Collection[Part], on_any_day: bool) -> DataFrame:
-        if on_any_day:
-            return self._files.scan().where(one_of("symbol_block", {part.symbol_block for part in touched}))
-        return self._files.scan_parts(touched)
-
-    def _disturbed(self, stored: DataFrame, incoming: DataFrame, key: list[str]) -> set[Part]:
-        """The folders that hold the key of an incoming row, or whose rows don't all come before their incoming ones."""
+    def _now(self) -> int:
+        """The clock in microseconds, but later than every expiry even if the clock was set back."""
+        return max(time.time_ns() // 1000, Expiries(self.folder).last_moment + 1)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """New rows, stamped as the table's latest write."""
+        return self.recover()._files.place(rows.withColumn("stored_at", F.lit(self._now())))
+
+    def _announced(self, placed: DataFrame) -> DataFrame:
+        """The placed rows, once everything is recorded that has to be before they are written."""
+        if self.layout.keys_can_change_day:
+            IdRanges(self._files).record(placed)
+        if (expiries := Expiries(self.folder)).last_moment:
+            expiries.reopen(row.date for row in placed.select("date").distinct().collect())
+        return placed
+
+    def _near(self, placed: DataFrame) -> DataFrame:
+        """The folders of the placed rows, and any others that may hold their keys."""
+        others = [IdRanges(self._files).overlapping(placed)] if self.layout.keys_can_change_day else []
+        return self._folders_of(placed, *others)
+
+    def _overtaken(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The folders whose stored rows don't all come before their incoming ones."""
         place = self.layout.order[0]
-        firsts = incoming.groupBy("_folder").agg(F.min(place).alias("first"))
-        lasts = stored.groupBy("_folder", *self.layout.folder_schema.names).agg(F.max(place).alias("last"))
-        overlapped = lasts.join(firsts, "_folder").where(F.col("last") >= F.col("first"))
-        return self._files.parts_of(union_all([stored.join(incoming, key, "left_semi"), overlapped]))
+        lasts = stored.groupBy(self._folder_columns).agg(F.max(place).alias("last"))
+        firsts = incoming.groupBy(self._folder_columns).agg(F.min(place).alias("first"))
+        return join_folders(lasts, firsts, "inner").where("last >= first")
+
+    def _folders_of(self, *placed: DataFrame) -> DataFrame:
+        return union_all(rows.select(self._folder_columns) for rows in placed).distinct()
+
+    def _paths(self, wants_day: DayFilter = lambda day: True, prefix: str = "") -> list[str]:
+        journal.require_finished(self._files)
+        is_gone = Expiries(self.folder).is_gone
+        return self._files.paths(lambda day: wants_day(day) and not is_gone(day), prefix)
+
+    def _paths_of(self, folders: DataFrame) -> list[str]:
+        """Paths that cover the folders: their days, narrowed to what their names start with."""
+        day = F.col("date") if self.layout.daily else F.lit(None)
+        extents = folders.groupBy(day).agg(F.min("symbol_block"), F.max("symbol_block")).collect()
+        if not extents:
+            return []
+        days, firsts, lasts = zip(*extents, strict=True)
+        return self._paths(set(days).__contains__, commonprefix(firsts + lasts))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._files.scan(paths).where(Expiries(self.folder).keeps_row())
 
     def _read_any(self, selections: Sequence[_Selection]) -> DataFrame:
-        rows = self._retained(lambda day: any(_day_overlaps(day, start, end) for _, start, end in selections))
+        def wants_day(day: date | None) -> bool:
+            return any(_day_overlaps(day, start, end) for _, start, end in selections)
+
+        rows = self._scan(self._paths(wants_day, _label_prefix([symbols for symbols, *_ in selections])))
         selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))
         return rows.where(selected).select(self.layout.schema.names)
 
@@ -225,11 +286,25 @@ class Table:
         if self.layout.daily:
             selected &= in_days("date", start, end)
         if symbols is not None:
-            labels = set(map(folder_label, symbols))
-            selected &= one_of("symbol", symbols) & one_of("substring_index(symbol_block, '@', 1)", labels)
+            selected &= one_of("symbol", symbols) & _has_label_of(symbols)
         return selected
 
 
+def symbols_of(rows: DataFrame) -> set[str]:
+    """The distinct symbols of some rows, which the size of the market bounds."""
+    return {row.symbol for row in rows.select("symbol").distinct().collect()}
+
+
+def _has_label_of(symbols: Collection[str] | None) -> Column:
+    return F.lit(True) if symbols is None else one_of(LABEL, set(map(folder_label, symbols)))
+
+
+def _label_prefix(symbol_sets: Sequence[Collection[str] | None]) -> str:
+    if None in symbol_sets:
+        return ""
+    return commonprefix([f"{folder_label(symbol)}@" for symbols in symbol_sets for symbol in symbols])
+
+
 def _day_overlaps(day: date | None, start: Moment | None, end: Moment | None) -> bool:
     if day is None:
         return start is None and end is None

@@ -70,5 +70,5 @@ def _snapshots_before(flow: Table, trades: DataFrame) -> DataFrame:
     """At least the stored snapshots whose horizon holds one of the trades."""
     slot = floor_div(micros("ts"), HORIZON)
     slots = trades.select("symbol", F.explode(F.array(slot - 1, slot)).alias("slot")).distinct()
-    stored = flow.read_parts(flow.parts_for(slots.withColumn("ts", from_micros(F.col("slot") * HORIZON))))
+    stored = flow.read_folders(stage(flow.folders_for(slots.withColumn("ts", from_micros(F.col("slot") * HORIZON)))))
     return stored.withColumn("slot", slot).join(slots, ["slot", "symbol"], "left_semi")

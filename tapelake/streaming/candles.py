@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.folders import stage
+from tapelake.folders import hold
 from tapelake.functions.numbers import floor_to
-from tapelake.functions.time import MINUTE, duration_micros, from_micros, micros
+from tapelake.functions.time import MINUTE, duration_micros, micros
 from tapelake.jobs.candles import merge_and_renew_candles
-from tapelake.operators.candles import merged_candle, trade_as_candle
+from tapelake.operators.candles import candles
 from tapelake.operators.validation import check_trades
-from tapelake.operators.versions import standing, union_all
+from tapelake.operators.versions import keep_last, standing, union_all
 from tapelake.schemas import CANDLE, LONG, OHLCV, STRING, TRADE, TRADE_KEY, TRADES, struct
 from tapelake.sources.ledgers import BatchLog
 from tapelake.sources.pages import LANDING_ORDER, decode_pages, page_trades
@@ -20,8 +20,11 @@ from tapelake.sources.site import Site
 from tapelake.streaming.runner import for_each_batch
 
 GRACE = timedelta(minutes=2)
+IDLE = timedelta(hours=6)
 
-_SET_ASIDE = struct(TRADE, page_id=LONG, page_position=LONG, reason=STRING)
+_RECORD = struct(TRADE, page_id=LONG, page_position=LONG)
+_SET_ASIDE = struct(_RECORD, reason=STRING)
+_OPEN = struct(_RECORD, newest=LONG, closed_until=LONG)
 
 
 def maintain_candles(
@@ -34,7 +37,7 @@ def maintain_candles(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_and_renew_candles(site, stage(standing(batch, TRADES)), timeframe, version=["write_seq"])
+        merge_and_renew_candles(site, hold(standing(batch, TRADES)), timeframe, version=["write_seq"])
 
     return for_each_batch(site, f"candles_{timeframe}", writes, handle, every)
 
@@ -49,49 +52,51 @@ def set_aside_trades(site: Site) -> BatchLog:
     return BatchLog(site.folder / "closed_candles/set_aside", _SET_ASIDE)
 
 
+def open_minutes(site: Site) -> BatchLog:
+    """What the publisher remembers: the trades of open minutes, and a row with each symbol's progress.
+
+    Batches take turns between two slots, so a replayed one still finds what its predecessor left.
+    """
+    return BatchLog(site.folder / "closed_candles/open", _OPEN)
+
+
 def publish_closed_candles(
-    site: Site, pages: DataFrame, *, grace: timedelta = GRACE, every: str | None = None
+    site: Site, pages: DataFrame, *, grace: timedelta = GRACE, idle: timedelta = IDLE, every: str | None = None
 ) -> StreamingQuery:
-    """Publish each one-minute candle once, when the market's newest trade is ``grace`` past its end.
+    """Publish each one-minute candle once, when its own symbol's newest trade is ``grace`` past its end.
+
+    So a busy symbol doesn't close the minutes of one that is polled less often. A symbol that has gone quiet is closed
+    up to ``idle`` before the market's newest trade; choose that longer than the slowest polling interval.
 
-    Until then a trade can still be repeated or revised, and counts once, in its last valid version. Memory holds
-    only the open minutes. A trade dated after its page was fetched would close candles early, so it is set aside.
+    Until its minute closes a trade can be repeated or revised, and counts once, in its last valid version. Afterwards it
+    is set aside as late. A trade dated after its page was fetched would close candles early, so it is set aside too.
     """
-    allowance = duration_micros(grace)
+    allowance, state = duration_micros(grace), open_minutes(site)
     from_future = micros("ts") > micros("fetched_at") + allowance
     reason = F.when(F.col("violations") != "", "invalid").when(from_future, "future")
     records = check_trades(page_trades(decode_pages(pages), "fetched_at")).withColumn("reason", reason)
-    final = _final_candles(records.where(F.col("reason").isNull()), allowance)
-    newest_times = BatchLog(site.folder / "closed_candles/newest_times", struct(newest=LONG))
+    is_closed = micros("ts") < F.col("closed_until")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        closed_candles(site).record(batch.where(F.col("candle").isNotNull()).select("candle.*"), batch_id)
-        arrived = batch.where(F.col("record").isNotNull()).select("record.*")
-
-        # Spark drops late rows without a trace, so its rule is applied here a second time to keep them: a batch
-        # refuses the minutes that the batch before has closed, by the newest time that was known when that began.
-        known = newest_times.read_batch(batch_id - 2).first()
-        closed_until = F.lit(known and known.newest).cast("long") - allowance
-        late = F.when(floor_to(micros("ts"), MINUTE) + MINUTE <= closed_until, "late")
-        set_aside = arrived.withColumn("reason", F.coalesce("reason", late)).where(F.col("reason").isNotNull())
-        set_aside_trades(site).record(set_aside, batch_id)
-
-        times = arrived.where(F.col("reason").isNull()).select(micros("ts").alias("newest"))
-        so_far = times.unionByName(newest_times.read_batch(batch_id - 1))
-        newest_times.record(so_far.agg(F.max("newest").alias("newest")), batch_id)
-
-    outputs = [final.select(F.struct("*").alias("candle")), records.select(F.struct(_SET_ASIDE.names).alias("record"))]
-    return for_each_batch(site, "closed_candles", union_all(outputs), handle, every)
-
-
-def _final_candles(records: DataFrame, allowance: int) -> DataFrame:
-    timed = records.withColumn("event_time", F.timestamp_micros(micros("ts")))
-    last_version = F.max_by(F.struct("ts", "price", "quantity"), F.struct(*LANDING_ORDER))
-    trades = (
-        timed.withWatermark("event_time", f"{allowance} microseconds")
-        .groupBy(F.window("event_time", "1 minute"), *TRADE_KEY)
-        .agg(last_version.alias("trade"))
-        .select("window", *TRADE_KEY, "trade.*")
-    )
-    minutes = trades.select("window", "symbol", *trade_as_candle()).groupBy("window", "symbol").agg(*merged_candle())
-    return minutes.select("symbol", from_micros(F.unix_micros("window.start")).alias("ts"), *OHLCV)
+        remembered = state.read_batch((batch_id - 1) % 2)
+        before = remembered.where(F.col("ts").isNull()).select("symbol", "newest", "closed_until")
+        judged = batch.join(before, "symbol", "left").withColumn("reason", F.coalesce("reason", F.when(is_closed, "late")))
+        set_aside_trades(site).record(judged.where(F.col("reason").isNotNull()), batch_id)
+
+        versions = union_all([remembered.where(F.col("ts").isNotNull()), judged.where(F.col("reason").isNull())])
+        trades = hold(keep_last(versions.select(_RECORD.names), TRADE_KEY, LANDING_ORDER))
+        progress = _progress(before, trades, allowance, duration_micros(idle))
+        trades = trades.join(progress, "symbol")
+        closed_candles(site).record(candles(trades.where(is_closed), "1min", dense=False), batch_id)
+        state.record(union_all([trades.where(~is_closed), progress]), batch_id % 2)
+
+    return for_each_batch(site, "closed_candles", records.select(_SET_ASIDE.names), handle, every)
+
+
+def _progress(before: DataFrame, trades: DataFrame, allowance: int, idle: int) -> DataFrame:
+    """Per symbol, in microseconds, its ``newest`` trade and the minute that it is ``closed_until``. Neither moves back."""
+    seen = union_all([before, trades.select("symbol", micros("ts").alias("newest"))])
+    seen = hold(seen.groupBy("symbol").agg(*(F.max(name).alias(name) for name in ("newest", "closed_until"))))
+    market = F.lit(seen.agg(F.max("newest")).first()[0]).cast("long")
+    reached = floor_to(F.greatest(F.col("newest") - allowance, market - idle), MINUTE)
+    return seen.withColumn("closed_until", F.greatest("closed_until", reached))

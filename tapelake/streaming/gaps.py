@@ -11,6 +11,7 @@ from tapelake.sources.layouts import Layout, id_blocks
 from tapelake.sources.ledgers import Ledger
 from tapelake.sources.pages import decode_pages, page_records
 from tapelake.sources.site import Site
+from tapelake.sources.tables import symbols_of
 from tapelake.streaming.runner import for_each_batch
 
 _ID_RUNS = Layout(
@@ -34,9 +35,8 @@ def watch_id_gaps(site: Site, pages: DataFrame, history: DataFrame, *, every: st
         at_or_above_floor = F.array_compact(F.array("floor", F.greatest("agg_trade_id", "floor")))
         known = ids.join(floors.read(), "symbol", "left").withColumn("agg_trade_id", F.explode(at_or_above_floor))
         new = stage(id_runs(known))
-        touched = runs.parts_for(new)
-        runs.rewrite(lambda stored: join_id_runs(stored.unionByName(new)), touched)
-        symbols = runs.symbols(touched)
+        runs.rewrite(lambda stored: join_id_runs(stored.unionByName(new)), runs.folders_for(new))
+        symbols = symbols_of(new)
         site.open_gaps("feed").replace(gaps_between_runs(runs.read(symbols)), symbols)
 
     ids = page_records(decode_pages(pages)).select("symbol", "agg_trade_id")

@@ -17,7 +17,9 @@ from tapelake.operators.candles import candles
 from tapelake.operators.ordering import newest
 from tapelake.operators.slicing import zero_filled
 from tapelake.plans import reads
-from tapelake.schemas import API_RESPONSE, BOOK_ORDER, BOOKS, CANDLE, TRADE_COLUMNS, TRADES, WIDE_BOOK
+from tapelake.schemas import API_RESPONSE, BOOK_ORDER, BOOKS, CANDLE, TRADE, TRADE_COLUMNS, TRADES, WIDE_BOOK
+from tapelake.session import settings
+from tapelake.sources.archive import read_archive_files
 from tapelake.sources.envelopes import CANDLES
 from tests.awkward_tables import awkward_tables
 from tests.builders import at, book, book_log, frame, trade, trade_log, values
@@ -44,6 +46,16 @@ def test_trade_files_of_mixed_shapes_become_one_store(site, tmp_path):
         assert values(store.read(), "agg_trade_id", "ts", "price", "is_best_match") == expected
 
 
+def test_a_large_archive_file_is_read_by_several_tasks(spark, tmp_path):
+    name = "A+[1] %41.parquet"
+    table = pd.DataFrame({"agg_trade_id": range(20_000), "timestamp": at("02:30")})
+    table.to_parquet(tmp_path / name, row_group_size=1000, use_deprecated_int96_timestamps=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+        rows = read_archive_files(spark, str(tmp_path), TRADE).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) > 2
+    assert {(row.file_name, row.ts_ns, row.row_seq - row.agg_trade_id) for row in rows} == {(name, table.timestamp[0].value, 0)}
+
+
 def test_book_files_may_differ_in_levels_and_in_the_type_of_their_ticks(site, tmp_path):
     write_archive_file(tmp_path / "AAA.parquet", [book(1, tick_size=10, bids=[(90, 1), (80, 2)])], 100)
     write_archive_file(tmp_path / "BBB.parquet", [book(1, tick_size=0.1, symbol="BBB")], 100)
@@ -92,6 +104,21 @@ def test_hot_envelopes_name_their_data_type(site):
     assert values(records, "ts", "bid_price_1", "bid_price_2") == [(at("02:30:00.000007"), 99, 0)]
 
 
+def test_a_hot_table_beyond_one_envelope_is_exported_whole(site):
+    rows = trade_log(trade(1)).withColumn("agg_trade_id", F.explode(F.sequence(F.lit(1), F.lit(100_500))))
+    write_hot(site.hot(TRADES), rows, size=200_000)
+    exported = exchange.export_hot(site, TRADES, site.folder / "out")
+    first_ids = exported.select("record_count", F.get_json_object("body", "$.data[0].agg_trade_id"))
+    assert values(first_ids) == [(500, "100001"), (100_000, "1")]
+
+
+def test_unreadable_fields_are_not_guessed(site):
+    # A made-up record with spellings that a plain cast would accept.
+    record = {"price": "1d", "quantity": "0x1p3", "is_buyer_maker": "yes", "agg_trade_id": 7, "is_best_match": False}
+    exchange.import_envelopes(site, frame(API_RESPONSE, [(1, TRADES, 200, json.dumps({"symbol": "A", "data": [record]}))]))
+    assert values(exchange.received_records(site, TRADES).read(), *record) == [(None, None, None, 7, False)]
+
+
 def test_an_export_keeps_the_newest_rows_and_overwrites_nothing(site):
     trades = trade_log(trade(1, "12:00"), trade(2, "10:00"), trade(3, "11:00:00.0019"))
     exported = exchange.export_trades(trades, site.folder, limit=2)

@@ -1,6 +1,7 @@
 """What the batch jobs leave in a site. Their reports are checked against SQL elsewhere."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from tapelake.operators.books import widen
 from tapelake.operators.candles import candles
 from tapelake.operators.validation import valid_trades
 from tapelake.schemas import BACKFILL_REQUEST, BOOK_LOG, BOOKS, TRADES
+from tapelake.sources.journal import UnfinishedChange
 from tests.builders import (
     UPLOAD,
     at,
@@ -144,6 +146,23 @@ def test_sync_at_a_tied_time(site, other_site, inclusive, expected):
     assert data_files(site) == source_files
 
 
+def test_a_sync_waits_for_its_source_to_finish_a_change(site, other_site):
+    store = loads.load_write_log(site, TRADES, trade_log(trade(1), trade(3, "2025-03-11")))
+    with stopping_at("tapelake.sources.partitioned.PartitionedFiles.save", 2):
+        store.merge(trade_log(trade(2, "2025-03-10"), trade(3, "2025-03-11", 7)))
+    with pytest.raises(UnfinishedChange):
+        sync.sync_store(site, other_site, TRADES)
+    store.recover()
+    sync.sync_store(site, other_site, TRADES)
+    assert values(other_site.store(TRADES).read(), "agg_trade_id") == [1, 2, 3]
+
+
+def test_a_load_leaves_only_its_report_in_the_shared_folder(site, other_site, monkeypatch):
+    monkeypatch.setattr("tapelake.folders.scratch_folder", lambda _, purpose: other_site.folder.fresh(purpose))
+    report = loads.update_trades(site, pages(page(1, trade(1))))
+    assert (len(other_site.folder.names()), values(report, "new_rows")) == (1, [1])
+
+
 def test_synced_books_keep_all_their_levels(site, other_site):
     log = book_log(book(1, bids=[(99 - level, None if level == 3 else level) for level in range(15)]))
     loads.load_write_log(site, BOOKS, log)

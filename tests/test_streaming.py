@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapelake import Dataset, Site
+from tapelake.jobs.hot import refresh_hot
 from tapelake.jobs.loads import load_write_log
 from tapelake.operators.books import build_books, widen
 from tapelake.plans import sql
@@ -16,7 +17,13 @@ from tapelake.schemas import BOOKS, TRADES
 from tapelake.sources.dataset import SCHEMAS
 from tapelake.sources.landing import landed
 from tapelake.streaming.book_flow import book_flow, publish_book_flow
-from tapelake.streaming.candles import closed_candles, maintain_candles, publish_closed_candles, set_aside_trades
+from tapelake.streaming.candles import (
+    closed_candles,
+    maintain_candles,
+    open_minutes,
+    publish_closed_candles,
+    set_aside_trades,
+)
 from tapelake.streaming.collection import Collection, Retention, collect_books, collect_trades
 from tapelake.streaming.first_seen import emit_trades_once, emitted_trades
 from tapelake.streaming.gaps import watch_id_gaps
@@ -123,6 +130,14 @@ def test_the_service_runs_both_feeds_until_it_is_stopped(site, pages, depth):
     assert sorted(map(len, values(site.hot(BOOKS).read(), "bids"))) == [10, 15]
 
 
+def test_the_days_of_idle_feeds_expire(site, pages, depth):
+    store = load_write_log(site, BOOKS, book_log(book(1), book(2, "2025-01-01")))
+    refresh_hot(store, site.hot(BOOKS))
+    with Collection.start(site, pages.stream, depth.stream, retention=Retention(clock=lambda: at("12:00"))) as service:
+        service.wait()
+    assert values(store.read(), "ts") == values(site.hot(BOOKS).read(), "ts") == [at("10:00")]
+
+
 def test_emitted_trades_are_never_rewritten(site, pages, assert_defined_by):
     pages.land_awkward(0)
     emit_trades_once(site, pages.stream).awaitTermination()
@@ -180,14 +195,12 @@ def test_book_flow_with_either_feed_late(site, pages, depth, assert_defined_by):
 def test_closed_candles_are_final_and_every_trade_is_accounted_for(site, pages):
     def deliver(*rows):
         pages.land(*rows)
-        query = publish_closed_candles(site, pages.stream, grace=timedelta(minutes=1))
-        query.awaitTermination()
-        return query.lastProgress
+        publish_closed_candles(site, pages.stream, grace=timedelta(minutes=1)).awaitTermination()
 
     deliver(page(1, trade(1, "02:00:10", 5), trade(2, "02:01:10", 6), trade(3, "02:02", 7)))
     assert values(closed_candles(site).read(), "ts", "close", "volume") == [(at("02:00"), 5, 1)]
 
-    progress = deliver(
+    deliver(
         page(2, trade(4, "02:00:59.999"), trade(2, "02:01:10", 60), trade(5, "02:01", 0), trade(6, "02:09")),
         page(3, trade(7, "2030-01-01")),
     )
@@ -195,14 +208,39 @@ def test_closed_candles_are_final_and_every_trade_is_accounted_for(site, pages):
     assert values(closed_candles(site).read(), "ts", "close", "volume") == expected
     set_aside = set_aside_trades(site).read()
     assert values(set_aside, "agg_trade_id", "reason") == [(4, "late"), (5, "invalid"), (7, "future")]
-    assert sum(operator.numRowsTotal for operator in progress.stateOperators) == 1
+    assert values(open_minutes(site).read_batch(1), "agg_trade_id") == [None, 6]
 
 
 def test_a_trade_is_either_counted_or_set_aside_when_batches_follow_at_once(spark, site, pages):
     for number, times in enumerate([("10:00", "10:10"), ("10:00:30",), ("10:07:59", "10:08", "11:00")]):
         pages.land(page(number, *(trade(10 * number + i, ts) for i, ts in enumerate(times, 1))))
     stream = landed(spark, str(pages.folder), SCHEMAS[pages.table], files_per_batch=1)
+    with stopping_at("tapelake.sources.ledgers.BatchLog.record", 9, completed=True):
+        publish_closed_candles(site, stream).awaitTermination()
     publish_closed_candles(site, stream).awaitTermination()
 
-    assert values(closed_candles(site).read(), "ts", "volume") == [(at("10:00"), 2), (at("10:08"), 1), (at("10:10"), 1)]
-    assert values(set_aside_trades(site).read(), "ts") == [at("10:07:59")]
+    assert values(closed_candles(site).read(), "ts", "volume") == [(at("10:00"), 1), (at("10:08"), 1), (at("10:10"), 1)]
+    assert values(set_aside_trades(site).read(), "ts") == [at("10:00:30"), at("10:07:59")]
+
+
+def test_a_busy_symbol_closes_the_minutes_of_another_only_once_that_is_idle(site, pages):
+    deliveries = [
+        [page(1, trade(1, "10:00"), symbol="THIN"), page(2, trade(1, "11:00"))],
+        [page(3, trade(2, "10:00:30"), symbol="THIN")],
+        [page(4, trade(2, "12:01"))],
+    ]
+    for delivery, expected in zip(deliveries, ([], [], [2]), strict=True):
+        pages.land(*delivery)
+        publish_closed_candles(site, pages.stream, idle=timedelta(hours=2)).awaitTermination()
+        assert values(closed_candles(site).read().where("symbol = 'THIN'"), "volume") == expected
+    assert set_aside_trades(site).read().isEmpty()
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, site, tmp_path, monkeypatch):
+    monkeypatch.setattr("tapelake.sources.landing.BYTES_PER_BATCH", 1)
+    backlog = Feed(spark, tmp_path, "trade_pages")
+    for number in range(3):
+        backlog.land(page(number, trade(number)))
+    query = emit_trades_once(site, backlog.stream)
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, emitted_trades(site).count()) == (2, 3)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tapelake import Site
 from tapelake.schemas import TRADE_LOG, TRADES
-from tapelake.sources import tables
+from tapelake.sources import id_ranges, tables
+from tapelake.sources.journal import UnfinishedChange
 from tapelake.sources.layouts import STORED_TRADE
 from tapelake.sources.ledgers import BatchLog, Ledger
+from tapelake.sources.partitioned import PartitionedFiles
 from tapelake.sources.tables import Span
 from tests.builders import at, trade, trade_log, values
 from tests.disk import data_files, stopping_at
@@ -89,6 +91,41 @@ def test_a_moved_row_leaves_its_old_day(store):
     assert values(store.read(), "agg_trade_id", "ts") == expected
 
 
+def test_a_merge_lists_only_the_days_that_can_hold_its_keys(store, monkeypatch):
+    listed, scan = set(), PartitionedFiles.scan
+    monkeypatch.setattr(PartitionedFiles, "scan", lambda files, paths: listed.update(paths) or scan(files, paths))
+    store.merge(trade_log(trade(1, WEDNESDAY)))
+    assert listed == {f"{store.folder.path}/date=2025-02-10/symbol_block=AAA@0*"}
+
+
+def test_a_merge_opens_no_folder_of_another_symbol(store):
+    store.append(trade_log(trade(1, TUESDAY, symbol="BBB"), trade(1, TUESDAY, symbol="CCC")))
+    (other,) = (path for path in data_files(store) if "=BBB@" in str(path))
+    # Made-up damage: a merge that opened this file would fail.
+    other.write_bytes(b"not parquet")
+    store.merge(trade_log(trade(2, TUESDAY, 20), trade(1, TUESDAY, 30, symbol="CCC")))
+    assert values(store.read(["AAA", "CCC"]), "price") == [1, 3, 4, 20, 30]
+
+
+def test_a_store_without_its_id_ranges_gets_them_back(spark, store, tmp_path):
+    shutil.copytree(store.folder.path, tmp_path / "copy/trades")
+    copy = Site(spark, str(tmp_path / "copy")).store(TRADES)
+    for trade_id in (1, 2):
+        copy.merge(trade_log(trade(trade_id, WEDNESDAY)))
+    assert values(copy.read(), "agg_trade_id") == [1, 2, 3, 4]
+
+
+def test_compaction_keeps_the_last_write_and_leaves_tidy_folders(store):
+    store.merge(trade_log(trade(2, WEDNESDAY, 555, write_seq=None)), across_days=False)
+    monday = data_files(store)[0]
+    store.compact()
+    compacted = data_files(store)
+    store.compact()
+    assert values(store.read(), "price") == [1, 3, 4, 555]
+    assert monday.exists()
+    assert data_files(store) == compacted
+
+
 def test_days_can_be_merged_on_their_own(store):
     store.merge(trade_log(trade(1, TUESDAY, 10), trade(2, TUESDAY, 20), trade(4, None, 40)), across_days=False)
     assert values(store.read(), "price") == [1, 3, 10, 20, 40]
@@ -102,6 +139,7 @@ def test_an_older_version_does_not_replace_a_newer_one(store):
 
 def test_a_crowded_folder_is_rewritten_as_one_file(site, monkeypatch):
     monkeypatch.setattr(tables, "MAX_WRITES_PER_FOLDER", 2)
+    monkeypatch.setattr(id_ranges, "_MAX_FILES", 2)
     store, file_counts = site.store(TRADES), []
     for trade_id in range(3):
         store.merge(trade_log(trade(trade_id, f"10:0{trade_id}")))
@@ -117,6 +155,8 @@ def test_a_stopped_merge_is_finished_by_the_next_run(store, write, completed):
     if write == 1:
         # The worst moment: Spark has removed a folder and not yet put its replacement there.
         shutil.rmtree(Path(store.folder.path, "date=2025-02-11"))
+    with pytest.raises(UnfinishedChange):
+        store.read()
     assert values(store.recover().read(), "price") == [3, 4, 5, 10, 20]
 
     store.merge(trade_log(trade(2, TUESDAY, 200)))
@@ -152,7 +192,20 @@ def test_expiry_hides_days_but_deletes_nothing_at_a_given_location(store):
     store.expire(date(2025, 1, 1))
     assert values(store.read(), "agg_trade_id") == [2, 3, 4]
     assert data_files(store) == before
-    assert [Path(folder.path).name for folder in store.expired_folders()] == ["date=2025-02-10"]
+    assert [Path(folder.path).name for folder in store.expired_folders().values()] == ["date=2025-02-10"]
+
+
+def test_rows_written_after_an_expiry_can_be_read_until_the_next(store):
+    store.expire(date(2205, 1, 1), undated=True)
+    store.merge(trade_log(trade(2, TUESDAY, 20), trade(5, None, 5), trade(6, WEDNESDAY, 6)))
+    assert values(store.read(), "price") == [5, 6, 20]
+    assert values(store.matching(trade_log(trade(1), trade(2), trade(3))), "price") == [20]
+    assert list(store.expired_folders()) == [date(2025, 2, 10)]
+
+    store.merge(trade_log(trade(2, TUESDAY, 200)))
+    assert values(store.read(), "price") == [5, 6, 200]
+    store.expire(date(2025, 2, 12))
+    assert values(store.read(), "price") == [5, 6]
 
 
 def test_expiry_deletes_days_of_a_site_that_this_run_made(spark):
