@@ -7,16 +7,24 @@ time range. Each is first reduced to the positions or buckets it will return, an
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.folders import stage
 from tapelake.functions.numbers import floor_to, or_zero
-from tapelake.functions.time import from_micros, micros
+from tapelake.functions.time import DAY, MINUTE, from_micros, micros
 from tapelake.functions.timeframes import STANDARD_TIMEFRAMES, timeframe_named
 from tapelake.operators.candles import merged_candle, trade_as_candle
-from tapelake.operators.ordering import numbered
-from tapelake.operators.ranges import TIME_SCALE, at_positions, build_cells, cover, summarize_ranges, time_bounds
+from tapelake.operators.ordering import running_sum
+from tapelake.operators.ranges import (
+    TIME_SCALE,
+    UNBOUNDED,
+    at_positions,
+    build_cells,
+    cover,
+    in_position_blocks,
+    time_bounds,
+)
 from tapelake.operators.slicing import zero_filled
 from tapelake.schemas import BOOK_KEY, BOOK_ORDER, OHLCV, TRADE_COLUMNS, TRADE_ORDER
 
@@ -37,8 +45,8 @@ DEFAULT_TIMEFRAME = "1h"
 
 def answer_trade_reads(trades: DataFrame, requests: DataFrame) -> DataFrame:
     """The page of trades that each request asks for, zero-filled, with ``position`` from 1 at its oldest."""
-    found = _pages(trades.select(*TRADE_COLUMNS), _accepted(requests, TRADE_READS), TRADE_ORDER)
-    return zero_filled(found)
+    asked = _accepted(requests, TRADE_READS)
+    return zero_filled(_pages(_of_asked_symbols(trades.select(*TRADE_COLUMNS), asked), asked, TRADE_ORDER))
 
 
 def answer_book_reads(books: DataFrame, requests: DataFrame) -> DataFrame:
@@ -49,6 +57,7 @@ def answer_book_reads(books: DataFrame, requests: DataFrame) -> DataFrame:
 
     # Each row is paged within two series: its symbol at its own tick, and its symbol at any tick.
     both = F.explode(F.array(series(F.col("tick_size")), series(F.lit(None))))
+    books = _of_asked_symbols(books, _accepted(requests, BOOK_READS))
     keys = books.select(*BOOK_ORDER, both.alias("symbol"))
     asked = _accepted(requests, BOOK_READS).withColumn("symbol", series(F.col("tick_size")))
     found = _pages(keys, asked, BOOK_ORDER).withColumn("symbol", F.col("symbol.symbol"))
@@ -64,7 +73,7 @@ def answer_candle_reads(trades: DataFrame, requests: DataFrame) -> DataFrame:
     asked = asked.select("request_id", "symbol", "row_limit", "step", "lo", "hi")
 
     measures = [*merged_candle(), F.min("opened").alias("opened"), F.max("closed").alias("closed")]
-    points = trades.select("symbol", micros("ts").alias("at"), *trade_as_candle())
+    points = _of_asked_symbols(trades, asked).select("symbol", micros("ts").alias("at"), *trade_as_candle())
     cells = stage(build_cells(points, asked, TIME_SCALE, measures))
 
     step = F.col("step")
@@ -93,17 +102,39 @@ def _accepted(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     return asked.withColumns(time_bounds("start_time", "end_time"))
 
 
-def _pages(rows: DataFrame, asked: DataFrame, order: Sequence[str]) -> DataFrame:
-    ranked = numbered(rows.where(F.col("ts").isNotNull()), ["symbol"], order)
-    position = F.col("position")
-    points = ranked.select("symbol", micros("ts").alias("at"), position.alias("first"), position.alias("last"))
-    ranges = asked.select("request_id", "symbol", "row_limit", "row_offset", "from_tail", "lo", "hi")
-    measures = [F.min("first").alias("first"), F.max("last").alias("last")]
-    extents = summarize_ranges(points, ranges.where(F.col("row_offset") >= 0), TIME_SCALE, measures)
+def _of_asked_symbols(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Spark moves this join below any deduplication by symbol, so other symbols aren't shuffled."""
+    return rows.join(stage(asked.select("symbol").distinct()), "symbol", "left_semi").select(rows.columns)
+
 
+def _pages(rows: DataFrame, asked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows are only counted to find each page's positions. Then just the minutes that hold those are ranked."""
+    rows = rows.where(F.col("ts").isNotNull())
+    asked = asked.where((F.col("row_offset") >= 0) & (F.col("lo") <= F.col("hi")))
+    request = ["request_id", "symbol", "row_limit", "row_offset", "from_tail"]
+    ends = F.explode(F.array(F.col("lo") - 1, "hi")).alias("hi")
+    up_to_ends = asked.select(*request, F.lit(-UNBOUNDED).alias("lo"), ends)
+    points = rows.select("symbol", micros("ts").alias("at"), F.lit(1).alias("rows"))
+    cells = stage(build_cells(points, up_to_ends, TIME_SCALE, [F.sum("rows").alias("rows")]))
+
+    counts = cover(up_to_ends, cells, TIME_SCALE).groupBy(*request, "hi").agg(or_zero(F.sum("rows")).alias("rows"))
+    extents = counts.groupBy(request).agg((F.min("rows") + 1).alias("first"), F.max("rows").alias("last"))
     first, last, limit, offset, from_tail = map(F.col, ("first", "last", "row_limit", "row_offset", "from_tail"))
     lo = F.when(from_tail, F.greatest(first, last - offset - limit + 1)).otherwise(first + offset)
     hi = F.when(from_tail, last - offset).otherwise(F.least(last, first + offset + limit - 1))
-    pages = stage(extents.where(first.isNotNull()).select("request_id", "symbol", lo.alias("lo"), hi.alias("hi")))
-    found = at_positions(ranked, pages)
-    return found.select("request_id", (position - F.col("lo") + 1).alias("position"), *rows.columns)
+    pages = stage(extents.select("request_id", "symbol", lo.alias("lo"), hi.alias("hi")).where("lo <= hi"))
+
+    key = ["minute", "symbol"]
+    near = rows.withColumn("minute", floor_to(micros("ts"), MINUTE)).join(_minutes_near(cells, pages), key)
+    ranked = near.withColumn("position", F.col("before") + F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    position = (F.col("position") - F.col("lo") + 1).alias("position")
+    return at_positions(ranked, pages).select("request_id", position, *rows.columns)
+
+
+def _minutes_near(cells: DataFrame, pages: DataFrame) -> DataFrame:
+    """At least each ``minute`` that holds a position of a page, with the number of its symbol's rows ``before`` it."""
+    minutes = cells.where(F.col("width") == MINUTE).select("symbol", F.col("start").alias("minute"), "rows")
+    minutes = running_sum(minutes, ["symbol"], floor_to("minute", DAY), ["minute"], "rows", "hi")
+    minutes = minutes.select("symbol", "minute", (F.col("hi") - F.col("rows") + 1).alias("lo"), "hi")
+    near = in_position_blocks(minutes).join(in_position_blocks(pages), ["_block", "symbol"], "left_semi")
+    return near.select("minute", "symbol", (F.col("lo") - 1).alias("before")).dropDuplicates(["minute", "symbol"])
