@@ -35,12 +35,14 @@ def read_json(text: ColumnOrName, data_type: T.DataType) -> Column:
     """The value of a text that is exactly one JSON document of the declared type.
 
     On its own ``from_json`` ignores whatever follows the first value, takes an object for an array of one, and
-    keeps the readable part of a broken document. Parsing the text inside a frame exposes all three.
+    keeps the readable part of a broken document. Parsing the text inside a frame exposes all three. A text could
+    close that frame itself, but not also a second one of the other kind of brackets, which is only checked.
     """
     frame = struct(documents=T.ArrayType(data_type), closed=BOOLEAN, corrupt=STRING)
     parsed = F.from_json(F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')), frame, _STRICT_JSON)
     whole = F.filter(F.array(parsed), lambda it: it["closed"] & it["corrupt"].isNull() & (F.size(it["documents"]) == 1))
-    return F.get(F.get(whole, 0)["documents"], 0)
+    balanced = F.json_object_keys(F.concat(F.lit('{"document":'), text, F.lit("}"))).isNotNull()
+    return F.when(balanced, F.get(F.get(whole, 0)["documents"], 0))
 
 
 def json_string(value: Column) -> Column:

@@ -49,6 +49,7 @@ def test_a_page_is_sound_only_if_all_of_it_is():
     malformed += [with_second_record().replace("},{", "}{"), with_second_record().replace("}]", "},]")]
     malformed += [with_second_record(p=text) for text in (1.5, None, "", "1.", ".5", "-1", "1e3", "1\n", "0.123456789")]
     malformed += [with_second_record(a=value) for value in ("7", 7.0, 2**63, True)]
+    malformed += [json.dumps([GOOD]) + tail for tail in ('],"x":[1', '],"closed":true}', ',"x":1', "}")]
     malformed += [with_second_record(M="true"), with_second_record(q=3)]
 
     decoded = decode_pages(pages(*(page(i, payload=text) for i, text in enumerate(sound + malformed))))
