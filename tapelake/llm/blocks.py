@@ -4,19 +4,63 @@ As a row, a record of two integers takes about twice its size in shuffle files a
 holds all the records that one chunk of input has for one shard, and Spark groups the blocks by shard.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapelake.llm.arrays import run_bounds
+from tapelake.llm.frames import parts_for
 
 BLOCKS = "shard long, block binary"
 
 
-def to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row of ``BLOCKS`` for each shard that gets a record. A record is one 64-bit integer from every column."""
+@dataclass(frozen=True)
+class Shards:
+    """``2 ** bits`` shards. A record is one 64-bit integer from each of some columns.
+
+    A chunk is cut into at most ``2 ** hop_bits`` blocks, so that blocks stay large however many shards there are. With
+    more shards than that, records are relayed to theirs in further hops.
+    """
+
+    bits: int
+    hop_bits: int = 13
+
+    @classmethod
+    def for_records(cls, records: int | None, per_shard: int) -> "Shards":
+        return cls((parts_for(records, per_shard) - 1).bit_length())
+
+    def pack(self, hashes: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """Rows of ``BLOCKS`` that take each record to the shard that its hash ends in."""
+        shards = hashes & (2**self.bits - 1)
+        if self._relayed_bits:
+            return _to_blocks(shards >> self._relayed_bits, shards, *columns)
+        return _to_blocks(shards, *columns)
+
+    def each(self, blocks: DataFrame, width: int, handle: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """The rows that ``handle`` makes of each shard's ``width`` columns, which it gets as signed integers."""
+        if not self._relayed_bits:
+            return blocks.groupBy("shard").applyInArrow(lambda own: handle(*_from_blocks(own, width)), schema)
+        rest = Shards(self._relayed_bits, self.hop_bits)
+
+        def relay(own: pa.Table) -> pa.Table:
+            shards, *columns = _from_blocks(own, width + 1)
+            return _to_blocks(shards >> rest._relayed_bits, *([shards] if rest._relayed_bits else []), *columns)
+
+        lanes = blocks.withColumn("lane", F.spark_partition_id() % 2**rest.bits).groupBy("shard", "lane")
+        return rest.each(lanes.applyInArrow(relay, BLOCKS), width, handle, schema)
+
+    @property
+    def _relayed_bits(self) -> int:
+        return max(self.bits - self.hop_bits, 0)
+
+
+def _to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
     # One plane for each byte of each column: the planes of high bytes are nearly constant and compress away.
@@ -26,11 +70,10 @@ def to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     bounds = run_bounds(shards)
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [_compressed(planes[:, start:end], compressor) for start, end in pairwise(bounds)]
-    return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int64), "block": pa.array(blocks, pa.binary())})
+    return pa.table({"shard": shards[bounds[:-1]].astype(np.int64), "block": pa.array(blocks, pa.binary())})
 
 
-def from_blocks(blocks: pa.Table, width: int) -> np.ndarray:
-    """The ``width`` columns of all the blocks' records, as signed integers."""
+def _from_blocks(blocks: pa.Table, width: int) -> np.ndarray:
     packed = blocks["block"].to_pylist()
     sizes = [zstandard.frame_content_size(block) // (8 * width) for block in packed]
     columns = np.empty((width, sum(sizes), 8), np.uint8)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.llm.arrays import GOLDEN, mix, octets, owners, ranges, run_bounds
-from tapelake.llm.blocks import BLOCKS, from_blocks, to_blocks
+from tapelake.llm.blocks import BLOCKS, Shards
 from tapelake.llm.frames import ROW, parts_for, row_key, settle, with_findings
 from tapelake.llm.suffix_array import common_prefixes, sort_suffixes
 from tapelake.llm.texts import Texts, chunks, per_text
@@ -140,7 +140,7 @@ def _repeated_windows(texts: DataFrame, segments: DataFrame, width: int, array_b
     anchors = settle(anchors.where("uses > 1").drop("uses"))
     is_split = F.col("bytes") > array_bytes
     total, split_bytes = anchors.agg(F.sum("bytes"), F.sum(F.when(is_split, F.col("bytes")))).first()
-    shards = parts_for(split_bytes, _FINGERPRINTS_PER_TASK)
+    shards = Shards.for_records(split_bytes, _FINGERPRINTS_PER_TASK)
 
     part = F.pmod("digest", F.ceil(F.col("bytes") / array_bytes))
     array = F.pmod(F.xxhash64("anchor", part), F.lit(parts_for(total, array_bytes))).alias("array")
@@ -154,7 +154,7 @@ def _repeated_windows(texts: DataFrame, segments: DataFrame, width: int, array_b
 
     searched = settle(extracts.groupBy("array").applyInArrow(search, f"{_HITS}, {BLOCKS}"))
     reports = searched.where(F.col("block").isNotNull()).select("shard", "block")
-    across = reports.groupBy("shard").applyInArrow(_match_fingerprints, _HITS)
+    across = shards.each(reports, 4, _match_fingerprints, _HITS)
     hits = searched.where(F.col("block").isNull()).select(across.columns).union(across)
     return settle(hits.groupBy(_SEGMENT).agg(F.min("first").alias("first"), F.max("last").alias("last")))
 
@@ -169,7 +169,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield orders.drop_columns(["start", "length"]).append_column("bytes", extracts)
 
 
-def _search(segments: pa.Table, width: int, shards: int) -> pa.Table:
+def _search(segments: pa.Table, width: int, shards: Shards) -> pa.Table:
     """The hits that one suffix array over the segments shows, and blocks with the fingerprints of the split ones."""
     texts = Texts(segments["bytes"].combine_chunks())
     anchors, digests, copies, split = (segments[name].to_numpy() for name in (*_SEGMENT, "copies", "split"))
@@ -187,16 +187,16 @@ def _search(segments: pa.Table, width: int, shards: int) -> pa.Table:
     reported = np.flatnonzero(split[segment])
     reported = np.sort(reported[np.unique(content[reported], return_index=True)[1]])
     prints = _substring_hashes(texts.data, width)[starts[reported]] if len(reported) else np.empty(0, np.uint64)
-    reports = to_blocks(prints % shards, prints, anchors[segment[reported]], digests[segment[reported]], offsets[reported])
-    return pa.concat_tables([hits, pa.Table.from_batches([reports])], promote_options="default")
+    reports = shards.pack(prints, prints, anchors[segment[reported]], digests[segment[reported]], offsets[reported])
+    return pa.concat_tables([hits, reports], promote_options="default")
 
 
-def _match_fingerprints(blocks: pa.Table) -> pa.Table:
-    records = from_blocks(blocks, 4)
-    records = records[:, np.lexsort(records[:2])]
-    sizes = np.diff(run_bounds(*records[:2]))
-    repeated = records[1:, np.repeat(sizes > 1, sizes)]
-    return _hits(*repeated[:, np.lexsort(repeated[::-1])])
+def _match_fingerprints(prints: np.ndarray, anchors: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    order = np.lexsort([prints, anchors])
+    sizes = np.diff(run_bounds(prints[order], anchors[order]))
+    twice = order[np.repeat(sizes > 1, sizes)]
+    twice = twice[np.lexsort([offsets[twice], digests[twice], anchors[twice]])]
+    return _hits(anchors[twice], digests[twice], offsets[twice])
 
 
 def _hits(anchors: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> pa.Table:

@@ -6,6 +6,7 @@ documents turn out to have too few of the others to be similar to anything.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.llm.arrays import bounds_of, lookup, mix, owners, run_bounds, sums
-from tapelake.llm.blocks import BLOCKS, from_blocks, to_blocks
+from tapelake.llm.blocks import BLOCKS, Shards
 from tapelake.llm.frames import Shared, parts_for, settle
 from tapelake.llm.texts import Words, chunks
 
@@ -46,22 +47,19 @@ def shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, sharding:
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     hot, total = _probe(docs, width, sharding.probe_one_in)
-    shards = 1 << (parts_for(total, sharding.postings) - 1).bit_length()
+    shards = Shards.for_records(total, sharding.postings)
 
     def by_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, ids in _postings(batches, width):
             salt = np.where(lookup(*hot.value, tokens, 0) > 0, mix(ids).view(np.int64), 0)
-            yield to_blocks((tokens + salt) & (shards - 1), tokens, ids)
+            yield from shards.pack(tokens + salt, tokens, ids).to_batches()
 
-    def by_document(blocks: pa.Table) -> pa.Table:
-        ids, values, frequencies = _count_documents(*from_blocks(blocks, 2), *hot.value)
-        return pa.Table.from_batches([to_blocks(mix(ids) & (shards - 1), ids, values, frequencies)])
+    def by_document(tokens: np.ndarray, ids: np.ndarray) -> pa.Table:
+        ids, values, frequencies = _count_documents(tokens, ids, *hot.value)
+        return shards.pack(mix(ids), ids, values, frequencies)
 
-    def assemble(blocks: pa.Table) -> pa.Table:
-        return _assemble(*from_blocks(blocks, 3), min_shared_percent)
-
-    counted = docs.mapInArrow(by_token, BLOCKS).groupBy("shard").applyInArrow(by_document, BLOCKS)
-    return settle(counted.groupBy("shard").applyInArrow(assemble, SETS))
+    counted = shards.each(docs.mapInArrow(by_token, BLOCKS), 2, by_document, BLOCKS)
+    return settle(shards.each(counted, 3, partial(_assemble, min_shared_percent=min_shared_percent), SETS))
 
 
 def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapelake.llm import arrays
-from tapelake.llm.blocks import from_blocks, to_blocks
+from tapelake.llm.blocks import Shards
 from tapelake.llm.texts import Texts, Words, chunks
 from tests.llm.corpora import ascii_lower, words_of
 
@@ -39,9 +40,15 @@ def test_partial_tallies_add_up(monkeypatch):
     assert totals == Counter(keys.ravel())
 
 
-def test_blocks_carry_each_record_to_its_shard():
-    records = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 1000))
-    blocks = pa.Table.from_batches([to_blocks(half[0] % 3, *half) for half in np.split(records, [0, 400], axis=1)])
-    for shard in range(3):
-        own = blocks.filter(blocks["shard"].to_numpy() == shard)
-        assert np.array_equal(from_blocks(own, 2), records[:, records[0] % 3 == shard])
+@pytest.mark.parametrize("hop_bits", [13, 2])
+def test_blocks_carry_each_record_to_its_shard_in_any_number_of_hops(spark, hop_bits):
+    shards, records = Shards(5, hop_bits), np.random.default_rng(0).integers(-(2**63), 2**63, (2, 1000))
+    blocks = pa.concat_tables(shards.pack(part[0], *part) for part in np.split(records, [0, 400], axis=1))
+
+    def gather(first, second):
+        return pa.table({"first": [first], "second": [second]})
+
+    blocks = spark.createDataFrame(blocks.combine_chunks()).repartition(3)
+    groups = shards.each(blocks, 2, gather, "first array<long>, second array<long>").collect()
+    expected = [sorted(map(tuple, records.T[records[0] % 32 == shard].tolist())) for shard in range(32)]
+    assert sorted(sorted(zip(*group, strict=True)) for group in groups) == sorted(expected)
