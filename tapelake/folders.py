@@ -70,7 +70,9 @@ class Folder:
 
     def _entries(self, pattern: str):
         file_system, path = self._resolve()
-        return file_system.listStatus(path, _hadoop(self.spark, "GlobFilter")(pattern)) if file_system.exists(path) else []
+        if not file_system.exists(path):
+            return []
+        return file_system.listStatus(path, _hadoop(self.spark, "GlobFilter")(pattern))
 
     def _resolve(self):
         path = _hadoop(self.spark, "Path")(self.path)

@@ -1,6 +1,6 @@
 WITH trade_counts AS (
     SELECT symbol AS owner, count(*) AS total,
-           count(nullif(isnan(COLUMNS('^(price|quantity)$')), true)),
+           count(*) FILTER (NOT isnan(price)) AS price, count(*) FILTER (NOT isnan(quantity)) AS quantity,
            count(COLUMNS(* EXCLUDE (write_seq, price, quantity)))
     FROM current_trades GROUP BY owner
 ), book_counts AS (

@@ -53,7 +53,8 @@ def read_archive_files(spark: SparkSession, folder: str, schema: T.StructType) -
     if not archive.exists():
         raise ValueError(f"There is no archive at {folder}")
     result, uri = struct(values, ts_ns=LONG, file_name=STRING, file_seq=LONG, row_seq=LONG), archive.uri()
-    names = spark.createDataFrame([(name,) for name in archive.names("[!._]*")], "file_name string").where(is_data_file())
+    names = spark.createDataFrame([(name,) for name in archive.names("[!._]*")], "file_name string")
+    names = names.where(is_data_file())
     shapes = names.mapInArrow(lambda some: _shapes(some, uri, values.names), "name string, columns string, time string")
     origin = {
         "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),

@@ -24,7 +24,8 @@ class IdRanges:
     def overlapping(self, placed: DataFrame) -> DataFrame:
         """At least the folders that hold an id of the placed rows."""
         wanted = self._of(placed).select("symbol_block", F.col("lo").alias("first"), F.col("hi").alias("last"))
-        return self._read().join(wanted, "symbol_block").where("lo <= last AND hi >= first").select("date", "symbol_block")
+        met = self._read().join(wanted, "symbol_block").where("lo <= last AND hi >= first")
+        return met.select("date", "symbol_block")
 
     def record(self, placed: DataFrame) -> None:
         """Note the ids of rows that are about to be written."""

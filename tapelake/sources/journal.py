@@ -22,7 +22,10 @@ class UnfinishedChange(RuntimeError):
 
 
 def commit(
-    files: PartitionedFiles, placed: DataFrame, rewritten: DataFrame | None, prepare: Callable[[], object] = lambda: None
+    files: PartitionedFiles,
+    placed: DataFrame,
+    rewritten: DataFrame | None,
+    prepare: Callable[[], object] = lambda: None,
 ) -> None:
     """Make the placed rows the whole content of the distinct ``rewritten`` folders, and add them to any others.
 

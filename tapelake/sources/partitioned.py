@@ -103,7 +103,7 @@ class PartitionedFiles:
         return files.select(*(F.col(field.name).cast(field.dataType) for field in self.layout.folder_schema), "path")
 
     def write_counts(self, paths: list[str]) -> DataFrame:
-        """For each folder under the paths, how many ``writes`` its files came from, and if any has an ``other_codec``."""
+        """Per folder under the paths: how many ``writes`` its files came from, and if one has an ``other_codec``."""
         write = F.regexp_extract("path", r"/part-\d+-([^./]+)[^/]*$", 1)
         other_codec = F.bool_or(~F.col("path").endswith(COMPRESSIONS[self.compression])).alias("other_codec")
         folders = self.listing(paths).groupBy(self.layout.folder_schema.names)

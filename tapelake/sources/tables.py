@@ -188,7 +188,7 @@ class Table:
         journal.commit(self._files, change.drop("_folder"), rewritten, lambda: self._announced(incoming))
 
     def compact(self) -> None:
-        """Rewrite the folders that hold several writes, another codec or a repeated key, keeping each key's last write."""
+        """Rewrite the folders with several writes, another codec or a repeated key. A key's last write stays."""
         key, paths = list(self.layout.key), self.recover()._paths()
         stored = self._scan(paths)
         repeated = stored.join(stored.groupBy(key).count().where("count > 1"), key, "left_semi")

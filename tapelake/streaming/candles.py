@@ -13,7 +13,7 @@ from tapelake.jobs.candles import merge_and_renew_candles
 from tapelake.operators.candles import candles
 from tapelake.operators.validation import check_trades
 from tapelake.operators.versions import keep_last, standing, union_all
-from tapelake.schemas import CANDLE, LONG, OHLCV, STRING, TRADE, TRADE_KEY, TRADES, struct
+from tapelake.schemas import CANDLE, LONG, STRING, TRADE, TRADE_KEY, TRADES, struct
 from tapelake.sources.ledgers import BatchLog
 from tapelake.sources.pages import LANDING_ORDER, decode_pages, page_trades
 from tapelake.sources.site import Site
@@ -68,8 +68,8 @@ def publish_closed_candles(
     So a busy symbol doesn't close the minutes of one that is polled less often. A symbol that has gone quiet is closed
     up to ``idle`` before the market's newest trade; choose that longer than the slowest polling interval.
 
-    Until its minute closes a trade can be repeated or revised, and counts once, in its last valid version. Afterwards it
-    is set aside as late. A trade dated after its page was fetched would close candles early, so it is set aside too.
+    Until its minute closes a trade can be repeated or revised, and counts once, in its last valid version. Afterwards
+    it is set aside as late. So is one dated after its page was fetched, which would close candles early.
     """
     allowance, state = duration_micros(grace), open_minutes(site)
     from_future = micros("ts") > micros("fetched_at") + allowance
@@ -80,7 +80,8 @@ def publish_closed_candles(
     def handle(batch: DataFrame, batch_id: int) -> None:
         remembered = state.read_batch((batch_id - 1) % 2)
         before = remembered.where(F.col("ts").isNull()).select("symbol", "newest", "closed_until")
-        judged = batch.join(before, "symbol", "left").withColumn("reason", F.coalesce("reason", F.when(is_closed, "late")))
+        judged = batch.join(before, "symbol", "left")
+        judged = judged.withColumn("reason", F.coalesce("reason", F.when(is_closed, "late")))
         set_aside_trades(site).record(judged.where(F.col("reason").isNotNull()), batch_id)
 
         versions = union_all([remembered.where(F.col("ts").isNotNull()), judged.where(F.col("reason").isNull())])
@@ -94,7 +95,7 @@ def publish_closed_candles(
 
 
 def _progress(before: DataFrame, trades: DataFrame, allowance: int, idle: int) -> DataFrame:
-    """Per symbol, in microseconds, its ``newest`` trade and the minute that it is ``closed_until``. Neither moves back."""
+    """Per symbol, in microseconds, its ``newest`` trade and the minute it is ``closed_until``. Neither falls."""
     seen = union_all([before, trades.select("symbol", micros("ts").alias("newest"))])
     seen = hold(seen.groupBy("symbol").agg(*(F.max(name).alias(name) for name in ("newest", "closed_until"))))
     market = F.lit(seen.agg(F.max("newest")).first()[0]).cast("long")

@@ -53,7 +53,8 @@ def test_a_large_archive_file_is_read_by_several_tasks(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
         rows = read_archive_files(spark, str(tmp_path), TRADE).withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in rows}) > 2
-    assert {(row.file_name, row.ts_ns, row.row_seq - row.agg_trade_id) for row in rows} == {(name, table.timestamp[0].value, 0)}
+    assert {(row.file_name, row.ts_ns) for row in rows} == {(name, table.timestamp[0].value)}
+    assert all(row.row_seq == row.agg_trade_id for row in rows)
 
 
 def test_book_files_may_differ_in_levels_and_in_the_type_of_their_ticks(site, tmp_path):
@@ -115,7 +116,8 @@ def test_a_hot_table_beyond_one_envelope_is_exported_whole(site):
 def test_unreadable_fields_are_not_guessed(site):
     # A made-up record with spellings that a plain cast would accept.
     record = {"price": "1d", "quantity": "0x1p3", "is_buyer_maker": "yes", "agg_trade_id": 7, "is_best_match": False}
-    exchange.import_envelopes(site, frame(API_RESPONSE, [(1, TRADES, 200, json.dumps({"symbol": "A", "data": [record]}))]))
+    body = json.dumps({"symbol": "A", "data": [record]})
+    exchange.import_envelopes(site, frame(API_RESPONSE, [(1, TRADES, 200, body)]))
     assert values(exchange.received_records(site, TRADES).read(), *record) == [(None, None, None, 7, False)]
 
 

@@ -1,7 +1,6 @@
 """What the batch jobs leave in a site. Their reports are checked against SQL elsewhere."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest

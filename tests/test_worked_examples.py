@@ -43,7 +43,8 @@ def test_replica_drift(run):
 def test_collection_health(run):
     polls = [page(1, trade(1, "10:00"), trade(2, "10:10:30")), page(2), page(3, http_status=None), page(4, payload="[")]
     polls = [poll | {"fetched_at": at("10:10")} for poll in polls]
-    assert run(quality.collection_health, trade_pages=polls + polls[:1]) == [("AAA", at("10:00"), 4, 1, 1, 1, 2, -30, 600)]
+    found = run(quality.collection_health, trade_pages=polls + polls[:1])
+    assert found == [("AAA", at("10:00"), 4, 1, 1, 1, 2, -30, 600)]
 
 
 def test_trade_sequence_audit(run):
@@ -61,7 +62,8 @@ def test_depth_heatmap(run):
 def test_realized_volatility(run):
     prices = {"10:00": 7, "10:04": 1, "10:05": math.exp(0.3), "23:59": math.exp(-0.1), "2025-03-10": 50}
     log = [trade(number, *point) for number, point in enumerate(prices.items(), 1)]
-    assert run(candles.realized_volatility, "return_count", "volatility", trades=log) == [(0, None), (2, pytest.approx(0.5))]
+    found = run(candles.realized_volatility, "return_count", "volatility", trades=log)
+    assert found == [(0, None), (2, pytest.approx(0.5))]
 
 
 def test_pages_of_trades(run):
@@ -86,7 +88,8 @@ def test_pages_of_books(run):
 
 
 def test_requested_candles(run):
-    log = [trade(1, "08:00", 1), trade(2, "10:10", 2), trade(3, "10:20", 3, 2), trade(4, "12:00", 4), trade(5, "12:01", 5)]
+    log = [trade(1, "08:00", 1), trade(2, "10:10", 2), trade(3, "10:20", 3, 2)]
+    log += [trade(4, "12:00", 4), trade(5, "12:01", 5)]
     asked = [request(1, "ohlcv", end="12:00", row_limit=3)]
     found = run(reads.get_ohlcv, "ts", "open", "close", "volume", trades=log, read_requests=asked)
     assert found == [(at("10:00"), 2, 3, 3), (at("11:00"), None, None, 0), (at("12:00"), 4, 4, 1)]
