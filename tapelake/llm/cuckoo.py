@@ -34,7 +34,8 @@ class CuckooFilter:
         prints, homes = self._locate(hashes)
         found = np.zeros(len(hashes), bool)
         for buckets in (homes, self._other(homes, prints)):
-            found |= (self._slots[buckets] == prints[:, None]).any(axis=1) | np.isin(buckets << 16 | prints, self._stash)
+            found |= (self._slots[buckets] == prints[:, None]).any(axis=1)
+            found |= np.isin(buckets << 16 | prints, self._stash)
         return found
 
     def add(self, hashes: np.ndarray) -> None:

@@ -28,7 +28,7 @@ _SIGNATURES_PER_BATCH = 100_000
 class Prefixes:
     """The signature scheme for a similarity of ``percent``.
 
-    A token in up to ``class_limits[0]`` documents is indexed alone, one in up to ``class_limits[1]`` in twos, and so on.
+    A token in up to ``class_limits[0]`` documents is indexed alone, one in up to the next limit in twos, and so on.
     """
 
     percent: int
@@ -106,7 +106,8 @@ def similar_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The unchanged rows of the first document in each of ``similar_groups``, and the rows without an id."""
     groups = similar_groups(docs.select("doc_id", "text"), **options)
-    return docs.join(settle(groups.where("doc_id != component_id").select("doc_id")), "doc_id", "anti").select(docs["*"])
+    copies = settle(groups.where("doc_id != component_id").select("doc_id"))
+    return docs.join(copies, "doc_id", "anti").select(docs["*"])
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def language_bits(names: pa.Array, languages: Sequence[str], bounds: np.ndarray)
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[[Texts, pa.Array], np.ndarray]) -> DataFrame:
-    """The ``count`` of every ``key`` that ``keys_of`` finds in ``text`` and ``lang``. Tasks count before they shuffle."""
+    """The ``count`` of every ``key`` that ``keys_of`` finds in ``text`` and ``lang``, summed in tasks first."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in tally(keys_of(texts, chunk["lang"]) for chunk, texts in chunks(batches)):
@@ -170,8 +170,8 @@ def _least_count_within(spectrum: dict[str, np.ndarray], max_ngrams: int) -> int
 def _discounts(spectrum: dict[str, np.ndarray], order: int, modified: bool) -> np.ndarray:
     """By length and language, what is taken from a count of one, of two, and of more."""
     seen = np.zeros((order, MAX_LANGUAGES, 4))
-    rare = spectrum["count"] <= 4
-    seen[spectrum["length"][rare] - 1, spectrum["language"][rare], spectrum["count"][rare] - 1] = spectrum["ngrams"][rare]
+    rare = {name: column[spectrum["count"] <= 4] for name, column in spectrum.items()}
+    seen[rare["length"] - 1, rare["language"], rare["count"] - 1] = rare["ngrams"]
     # A tiny or repetitive corpus lacks some of these counts, and its estimates must still lie between 0 and the count.
     seen = np.maximum(seen, 1)
     single = seen[..., :1] / (seen[..., :1] + 2 * seen[..., 1:2])

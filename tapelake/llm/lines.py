@@ -87,7 +87,7 @@ class LineIndex:
         added = found.join(known, found.columns, "anti")
         gains = added.groupBy(_KEY).agg(F.count("*").alias("gain"), F.max("doc_id").alias("newest"))
         before = F.coalesce("documents", F.lit(0))
-        changes = gains.join(self.counts.join(found, _KEY, "semi"), _KEY, "left").select(
+        changes = gains.join(self.counts.join(gains, _KEY, "semi"), _KEY, "left").select(
             *_KEY,
             (before + F.col("gain")).alias("documents"),
             F.greatest("owner", "newest").alias("owner"),
@@ -109,8 +109,8 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame, *, max_broadcast_bytes: int = 64 * 2**20) -> DataFrame:
         """Take every common line out of ``text``, except in the line's owner; add ``n_lines`` before and ``n_dropped``.
 
-        Lines end at ``\\n`` and are joined by it again. A null or empty text is one empty line and stays as it is. Texts
-        are read whole. Every row is answered, whether or not it was inserted, and one without an id owns nothing.
+        Lines end at ``\\n`` and are joined by it again. A null or empty text is one empty line and stays as it is.
+        Texts are read whole. Every row is answered, inserted or not, and one without an id owns nothing.
 
         Filters up to ``max_broadcast_bytes`` go to the lines; beyond that, the lines' keys go to the filters' shards.
         """
@@ -138,7 +138,7 @@ class LineIndex:
         return with_findings(docs, row_key(), findings, result)
 
     def _changed(self, references: DataFrame, changes: DataFrame) -> LineIndex:
-        """The index after some keys went from ``before`` to ``documents``. Full filters are rebuilt at twice the need."""
+        """The index after some keys went from ``before`` to ``documents``. Full filters are rebuilt, doubled."""
         is_common, was_common = (F.col(name) >= self.rule.min_docs for name in ("documents", "before"))
         turn = (is_common.cast("int") - was_common.cast("int")).alias("turn")
         changes = settle(changes.select(*self.counts.columns, turn))

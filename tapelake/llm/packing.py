@@ -27,9 +27,9 @@ def pack(pieces: DataFrame, *, capacity: int = 2048, grain: int = 8) -> DataFram
     """
     if capacity % grain:
         raise ValueError(f"The grain {grain} doesn't divide the capacity {capacity}")
-    piece = F.struct("*")
+    pieces, piece = pieces.drop("sequence_id", "offset"), F.struct("*")
     size = F.ceil(F.col("length") / grain).alias("size")
-    sized = settle(pieces.drop("sequence_id", "offset").select(piece.alias("piece"), size, F.xxhash64(piece).alias("luck")))
+    sized = settle(pieces.select(piece.alias("piece"), size, F.xxhash64(piece).alias("luck")))
     demand = dict(sized.groupBy("size").count().limit(capacity // grain + 1).collect())
     if not all(size is not None and 0 < size * grain <= capacity for size in demand):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")

@@ -29,7 +29,7 @@ _FINGERPRINTS_PER_TASK = 1_000_000
 def remove_repeated_passages(
     docs: DataFrame, *, min_bytes: int = 400, whole_characters: bool = True, array_bytes: int = 2**17
 ) -> DataFrame:
-    """Add ``n_bytes``, the maximal removed ``spans`` from ``start`` to before ``end``, and the ``kept`` bytes of ``text``.
+    """Add ``n_bytes``, the maximal removed ``spans`` from ``start`` to before ``end``, and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else in any row's UTF-8 text,
     its own included. All copies go, the first too. Strings may overlap but never cross texts. With
@@ -203,7 +203,7 @@ def _hits(anchors: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> pa.T
     """One row of ``_HITS`` for each segment, from its repeated windows in order."""
     bounds = run_bounds(anchors, digests)
     first, last = bounds[:-1], bounds[1:] - 1
-    return pa.table({"anchor": anchors[first], "digest": digests[first], "first": offsets[first], "last": offsets[last]})
+    return pa.table([anchors[first], digests[first], offsets[first], offsets[last]], [*_SEGMENT, "first", "last"])
 
 
 def _cut(text: bytes, spans: list[list[int]], whole_characters: bool) -> tuple[list[tuple[int, int]], bytes]:

@@ -44,7 +44,7 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, learned from the labels that aren't held out. From 0.3 up it is predicted good."""
+    """Every document's quality score, learned from the labels that aren't held out. 0.3 and up counts as good."""
     labels = table(spark, data_dir, "labels").where(~held_out())
     scores = score_quality(table(spark, data_dir, "documents"), labels, score_at_cut=_GOOD_SCORE)
     return scores.select("doc_id", held_out(), "score", F.col("kept").cast("int").alias("predicted"), "dropped_share")

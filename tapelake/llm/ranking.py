@@ -140,7 +140,7 @@ def _features(texts: Texts) -> dict:
 
 
 def _sample(pairs: DataFrame, size: int) -> DataFrame:
-    """The pairs with the lowest hashes. Most others are filtered out first, so the last task sees about ``2 * size``."""
+    """The pairs with the lowest hashes. Most others are filtered out first, so one task sees about ``2 * size``."""
     luck = F.pmod(F.xxhash64("winner", "loser"), F.lit(2**53)) / 2**53
     return pairs.where(luck * pairs.count() <= 2 * size).orderBy(luck, "winner", "loser").limit(size)
 

@@ -54,7 +54,7 @@ class Archive:
         min_revisit_bytes: int = 100,
         max_file_bytes: int = 2**30,
     ) -> "Archive":
-        """Write one record for each row, with its whole ``html`` in UTF-8 as the payload. An existing index is an error.
+        """Write a record for each row, with its whole ``html`` in UTF-8 as payload. An existing index is an error.
 
         Of equal payloads with ``min_revisit_bytes``, that with the smallest ``page_id`` is a response, and those with
         another id or none are revisits of it that store no payload. A repeated row gives a repeated record. Null
@@ -168,7 +168,7 @@ def _page_member(page: dict, date: str) -> tuple[str, bytes]:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http;msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     record_id = _record_id(page["page_id"], page["url"], digest)
     if original is None or original["page_id"] == page["page_id"]:
         return "response", _member("response", record_id, date, fields, http + payload)

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 
-SYLLABLES = {"north": "ka ko ki rut sku vin tor ek", "south": "la lú mé na ri ño sa bel", "east": "ши жа ро ву ны ле ко"}
+SYLLABLES = {
+    "north": "ka ko ki rut sku vin tor ek",
+    "south": "la lú mé na ri ño sa bel",
+    "east": "ши жа ро ву ны ле ко",
+}
 
 # Names that the operators give to their own columns.
 CLASHING = ["row", "count", "size", "start", "words", "hash", "key", "shard", "doc", "score", "kept", "fit", "a.b"]

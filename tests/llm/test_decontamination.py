@@ -59,4 +59,5 @@ def test_spans_or_documents_are_removed_and_other_columns_stay():
 
 
 def test_an_empty_benchmark_hits_nothing():
-    assert values(find_contamination(documents("a b"), benchmark()), "n_words", "hit_words", "item_ids") == [(2, [], [])]
+    found = find_contamination(documents("a b"), benchmark())
+    assert values(found, "n_words", "hit_words", "item_ids") == [(2, [], [])]

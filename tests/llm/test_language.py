@@ -20,7 +20,7 @@ def test_new_texts_are_recognised_whatever_their_label_says(identifier):
     names = [*SYLLABLES] * 20
     rows = [(number, prose(100 + number, 3 + number, name).title(), "east") for number, name in enumerate(names)]
     found = identifier.identify(with_clashes(documents(*rows)))
-    assert values(found, "doc_id", "lang_pred", "rejected") == [(number, name, False) for number, name in enumerate(names)]
+    assert values(found, "doc_id", "lang_pred", "rejected") == [(*row, False) for row in enumerate(names)]
     assert all(0.9 < score <= 1 for score in values(found, "score"))
     assert set(values(found, "fit")) == {"mine"}
 
@@ -43,7 +43,8 @@ def test_texts_without_a_letter_are_undetermined(identifier):
 
 def test_a_tie_goes_to_the_first_language():
     twins = documents((1, "same text", "b"), (2, "same text", "a"))
-    assert values(LanguageIdentifier.train(twins).identify(twins), "lang_pred", "score") == [("a", pytest.approx(0.5))] * 2
+    found = LanguageIdentifier.train(twins).identify(twins)
+    assert values(found, "lang_pred", "score") == [("a", pytest.approx(0.5))] * 2
 
 
 def test_nothing_learned_means_nothing_determined():

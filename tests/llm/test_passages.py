@@ -48,8 +48,10 @@ def test_short_repeats_equal_brute_force_however_anchors_are_split(array_bytes):
     dice, shared = random.Random(0), prose(0, 12, "south")
     texts = [f"{prose(seed, 9)} {shared[dice.randrange(40) :][: dice.randrange(60)]}{seed}" for seed in range(80)]
     texts += ["".join(dice.choices("ab", [9, 1], k=90)) for _ in range(20)]
-    texts += [None, "", "z" * 24, "y" * 25, "xw" * 200, "\0" * 30, "a first half", "and its rest", "a first halfand its rest"]
-    assert_equals_brute_force([(number % 50 or None, text) for number, text in enumerate(texts)], 24, array_bytes=array_bytes)
+    texts += [None, "", "z" * 24, "y" * 25, "xw" * 200, "\0" * 30]
+    texts += ["a first half", "and its rest", "a first halfand its rest"]
+    rows = [(number % 50 or None, text) for number, text in enumerate(texts)]
+    assert_equals_brute_force(rows, 24, array_bytes=array_bytes)
 
 
 def test_long_texts_and_repeated_rows_equal_brute_force():

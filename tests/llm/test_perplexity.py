@@ -43,7 +43,8 @@ def judged():
     rows = [(number, chain(number, 8), "tight") for number in range(200)]
     rows += [(number, chain(number, 60), "loose") for number in range(200, 400)]
     rows += [(400, chain(400, 200), "tight"), (401, chain(401, 1), "loose"), (402, chain(402, 60, 200_000), None)]
-    rows += [(403, None, "tight"), (404, "", None), (None, "too short", "rare"), *[(405, chain(405, 60), "loose")] * 100]
+    rows += [(403, None, "tight"), (404, "", None), (None, "too short", "rare")]
+    rows += [(405, chain(405, 60), "loose")] * 100
     found = filter_by_perplexity(with_clashes(documents(*rows)), min_count=2).collect()
     assert len(found) == len(rows)
     return {row.doc_id: row for row in found}

@@ -51,7 +51,10 @@ def test_the_index_points_at_standard_records(archive):
         assert head.startswith(f"WARC/1.1\r\nWARC-Type: {entry.record_type}\r\n".encode())
         assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
         stored = block[:-4].partition(b"\r\n\r\n")[2]
-        assert not stored if entry.record_type == "revisit" else hashlib.sha256(stored).hexdigest() == entry.payload_digest
+        if entry.record_type == "revisit":
+            assert not stored
+        else:
+            assert hashlib.sha256(stored).hexdigest() == entry.payload_digest
 
 
 def test_a_selective_read_needs_only_its_records(archive):
