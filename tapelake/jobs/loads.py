@@ -146,7 +146,7 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     touched = hold(store.folders_for(batch).select(F.col("date").alias("day"), F.expr(LABEL).alias("label")))
     days = {row.day for row in touched.select("day").distinct().collect()}
     is_touched = F.col("date").eqNullSafe(F.col("day")) & (F.expr(LABEL) == F.col("label"))
-    same_days = store.folders(wants_day=days.__contains__).join(touched, is_touched, "left_semi")
+    same_days = store.folders(days=days).join(touched, is_touched, "left_semi")
     report = stage(_day_counts(store.read_folders(stage(same_days)), batch), result=True)
     store.merge(batch, across_days=False)
     return report

@@ -39,7 +39,8 @@ def tune(spark: SparkSession) -> None:
         "spark.sql.optimizer.windowGroupLimitThreshold": 1_000_000,
         # Split a busy symbol's side of a join even if a later step then needs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # List folders with one task per core instead of one per folder.
+        # List a few folders without starting a job, and many with one task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 128,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
         # A few compressed bytes can be a lot of work, as when they are about to become hundreds of files.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

@@ -49,7 +49,7 @@ class IdRanges:
     def _read(self) -> DataFrame:
         if self._data.holds("*.parquet"):
             return self._data.spark.read.schema(_SCHEMA).parquet(self._data.path)
-        return self._of(self.files.scan(self.files.paths(lambda day: True)))
+        return self._of(self.files.scan(self.files.paths()))
 
     def _of(self, placed: DataFrame) -> DataFrame:
         ids = self.files.layout.key[0]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import Folder
-from tapelake.sources.partitioned import PartitionedFiles, join_folders
+from tapelake.sources.partitioned import PartitionedFiles, join_folders, on_days
 
 _JOURNAL = "_journal"
 _READY = "READY"
@@ -83,7 +83,7 @@ def _apply(files: PartitionedFiles, entry: Folder, *, again: bool) -> None:
 
 
 def _not_yet_stored(files: PartitionedFiles, added: DataFrame) -> DataFrame:
-    days = {row.date for row in added.select("date").distinct().collect()} if files.layout.daily else set()
-    stored = files.scan(files.paths(days.__contains__))
+    days = {row.date for row in added.select("date").distinct().collect()} if files.layout.daily else {None}
+    stored = files.scan(files.paths(on_days(days)))
     identity = {*files.layout.key, *files.layout.folder_schema.names, "stored_at"}.intersection(added.columns)
     return added.join(stored, [added[name].eqNullSafe(stored[name]) for name in identity], "left_anti")

@@ -26,7 +26,16 @@ _WRITE_OPTIONS = {
 }
 _UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 
-DayFilter = Callable[[date | None], bool]
+# For a day, a glob pattern of the wanted values of ``symbol_block``, or None. Tables without days have the day None.
+Wanted = Callable[[date | None], str | None]
+
+
+def everything(_day: date | None) -> str:
+    return "*"
+
+
+def on_days(days: Collection[date | None], pattern: str = "*") -> Wanted:
+    return lambda day: pattern if day in days else None
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -78,15 +87,14 @@ class PartitionedFiles:
         days = (None if name == _UNDATED_FOLDER else date.fromisoformat(name.partition("=")[2]) for name in names)
         return {day: self.folder / name for day, name in zip(days, names, strict=True)}
 
-    def paths(self, wants_day: DayFilter, prefix: str = "") -> list[str]:
-        """What Spark has to list for the wanted days' folders whose ``symbol_block`` starts with the prefix."""
-        days, pattern = self.day_folders(), f"symbol_block={prefix}*"
-        parents = [folder for day, folder in days.items() if wants_day(day)] if self.layout.daily else [self.folder]
-        if prefix or not days:
-            parents = [parent for parent in parents if parent.holds(pattern)]
-        elif len(parents) == len(days):
-            parents = [self.folder]
-        return [(parent / pattern if prefix else parent).path for parent in parents]
+    def paths(self, wanted: Wanted = everything) -> list[str]:
+        """What Spark has to list for the wanted folders. Patterns that match nothing would fail, and are left out."""
+        parents = self.day_folders() if self.layout.daily else {None: self.folder}
+        patterns = {day: wanted(day) for day in parents}
+        if set(patterns.values()) == {"*"}:
+            return [self.folder.path] if self.folder.holds("*=*") else []
+        globs = ((parents[day], f"symbol_block={pattern}") for day, pattern in patterns.items() if pattern)
+        return [(parent / glob).path for parent, glob in globs if parent.holds(glob)]
 
     def scan(self, paths: list[str]) -> DataFrame:
         """The placed rows under the paths."""

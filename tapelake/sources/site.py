@@ -43,8 +43,8 @@ class Site:
 
     def store(self, data_type: str) -> Table:
         """The full history of trades or books."""
-        existing = [name for name in (self.folder / _checked(data_type)).names() if "=" in name]
-        daily = existing[0].startswith("date=") if existing else self.daily
+        folder = self.folder / _checked(data_type)
+        daily = not folder.holds("symbol_block=*") if self.daily else folder.holds("date=*")
         return self.table(data_type, (layouts.DAILY if daily else layouts.BY_SYMBOL)[data_type])
 
     def hot(self, data_type: str) -> Table:

@@ -6,7 +6,8 @@ import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime
-from functools import reduce
+from functools import cache, reduce
+from itertools import compress
 from operator import or_
 from os.path import commonprefix
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from tapelake.sources import journal
 from tapelake.sources.expiry import Expiries
 from tapelake.sources.id_ranges import IdRanges
 from tapelake.sources.layouts import DIGEST_MARK, LABEL, Layout, folder_label, label_of
-from tapelake.sources.partitioned import DayFilter, PartitionedFiles, join_folders, no_rows, one_of
+from tapelake.sources.partitioned import PartitionedFiles, Wanted, everything, join_folders, no_rows, on_days, one_of
 
 # A merge that finds the files of this many writes in a folder rewrites it, instead of adding another small file.
 MAX_WRITES_PER_FOLDER = 16
@@ -92,7 +93,8 @@ class Table:
 
     def read_blocks(self, blocks: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
         """The rows of these values of ``symbol_block``, on all days. Naming their symbols spares listing the others."""
-        rows = self._scan(self._paths(prefix=_label_prefix([symbols])))
+        pattern = _symbol_pattern(symbols)
+        rows = self._scan(self._paths(lambda day: pattern))
         return join_folders(rows, blocks.select("symbol_block")).select(self.layout.schema.names)
 
     def read_with_files(self) -> DataFrame:
@@ -115,11 +117,12 @@ class Table:
     def day_sizes(self) -> DataFrame:
         """The ``count`` of rows per ``symbol`` and ``date``, which a daily table knows without reading times."""
         self.require_days()
-        return self._scan(self._paths(lambda day: day is not None)).groupBy("symbol", "date").count()
+        return self._scan(self._paths(lambda day: day and "*")).groupBy("symbol", "date").count()
 
-    def folders(self, symbols: Collection[str] | None = None, wants_day: DayFilter = lambda day: True) -> DataFrame:
+    def folders(self, symbols: Collection[str] | None = None, days: Collection[date | None] | None = None) -> DataFrame:
         """The retained folders, optionally only those of some symbols or days."""
-        listed = self._files.listing(self._paths(wants_day, _label_prefix([symbols])))
+        pattern = _symbol_pattern(symbols)
+        listed = self._files.listing(self._paths((lambda day: pattern) if days is None else on_days(days, pattern)))
         return listed.where(_has_label_of(symbols)).select(self._folder_columns).distinct()
 
     def folders_for(self, batch: DataFrame) -> DataFrame:
@@ -255,30 +258,34 @@ class Table:
     def _folders_of(self, *placed: DataFrame) -> DataFrame:
         return union_all(rows.select(self._folder_columns) for rows in placed).distinct()
 
-    def _paths(self, wants_day: DayFilter = lambda day: True, prefix: str = "") -> list[str]:
+    def _paths(self, wanted: Wanted = everything) -> list[str]:
         journal.require_finished(self._files)
         is_gone = Expiries(self.folder).is_gone
-        return self._files.paths(lambda day: wants_day(day) and not is_gone(day), prefix)
+        return self._files.paths(lambda day: None if is_gone(day) else wanted(day))
 
     def _paths_of(self, folders: DataFrame) -> list[str]:
-        """Paths that cover the folders: their days, narrowed to what their names start with."""
-        day = F.col("date") if self.layout.daily else F.lit(None)
-        extents = folders.groupBy(day).agg(F.min("symbol_block"), F.max("symbol_block")).collect()
-        if not extents:
-            return []
-        days, firsts, lasts = zip(*extents, strict=True)
-        return self._paths(set(days).__contains__, commonprefix(firsts + lasts))
+        """Paths that cover the folders: their symbols on their days, or for one symbol, its blocks' common digits."""
+        day = F.col("date") if self.layout.daily else F.lit(None).cast("date")
+        distinct = F.collect_set(F.struct(day)), F.collect_set(F.expr(LABEL))
+        days, labels, *outermost = folders.agg(*distinct, F.min("symbol_block"), F.max("symbol_block")).first()
+        pattern = commonprefix(outermost) + "*" if len(labels) == 1 else _label_pattern(labels)
+        return self._paths(on_days({day for (day,) in days}, pattern))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self._files.scan(paths).where(Expiries(self.folder).keeps_row())
+        rows = self._files.scan(paths)
+        return rows.where(Expiries(self.folder).keeps_row()) if self.layout.daily else rows
 
     def _read_any(self, selections: Sequence[_Selection]) -> DataFrame:
-        def wants_day(day: date | None) -> bool:
-            return any(_day_overlaps(day, start, end) for _, start, end in selections)
+        @cache
+        def pattern(chosen: tuple[bool, ...]) -> str | None:
+            return _symbol_pattern(*(symbols for symbols, *_ in compress(selections, chosen)))
 
-        rows = self._scan(self._paths(wants_day, _label_prefix([symbols for symbols, *_ in selections])))
+        def wanted(day: date | None) -> str | None:
+            return pattern(tuple(not self.layout.daily or _day_overlaps(day, *times) for _, *times in selections))
+
+        rows = self._scan(self._paths(wanted))
         selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))
-        return rows.where(selected).select(self.layout.schema.names)
+        return rows.where(selected).drop(*self._folder_columns)
 
     def _condition(self, symbols: Collection[str] | None, start: Moment | None, end: Moment | None) -> Column:
         """A filter on the rows, restated on the folder columns so that Spark can prune by it."""
@@ -299,10 +306,14 @@ def _has_label_of(symbols: Collection[str] | None) -> Column:
     return F.lit(True) if symbols is None else one_of(LABEL, set(map(folder_label, symbols)))
 
 
-def _label_prefix(symbol_sets: Sequence[Collection[str] | None]) -> str:
+def _symbol_pattern(*symbol_sets: Collection[str] | None) -> str | None:
     if None in symbol_sets:
-        return ""
-    return commonprefix([f"{folder_label(symbol)}@" for symbols in symbol_sets for symbol in symbols])
+        return "*"
+    return _label_pattern({folder_label(symbol) for symbols in symbol_sets for symbol in symbols})
+
+
+def _label_pattern(labels: Collection[str]) -> str | None:
+    return f"{{{','.join(sorted(labels))}}}@*" if labels else None
 
 
 def _day_overlaps(day: date | None, start: Moment | None, end: Moment | None) -> bool:
