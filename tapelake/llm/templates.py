@@ -1,17 +1,20 @@
 """The main text of web pages, without the template that their site repeats around it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.llm.frames import row_key, settle, with_fields, with_findings
+from tapelake.llm.arrays import lookup
+from tapelake.llm.frames import Shared, row_key, settle, with_fields, with_findings
 from tapelake.llm.markup import Page
 from tapelake.llm.texts import Texts, per_text
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_RESULT = "text string, n_template long"
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,11 @@ class Recurrence:
 
 
 def extract_main_text(
-    pages: DataFrame, *, around: Recurrence = Recurrence(3, 0.01), inside: Recurrence = Recurrence(10, 0.8)
+    pages: DataFrame,
+    *,
+    around: Recurrence = Recurrence(3, 0.01),
+    inside: Recurrence = Recurrence(10, 0.8),
+    max_broadcast_bytes: int = 64 * 2**20,
 ) -> DataFrame:
     """Add the main ``text`` of ``html``, and ``n_template``, the number of its subtrees that are site template.
 
@@ -35,43 +42,59 @@ def extract_main_text(
     much more, because articles quote each other. What the markup itself calls a menu, advert, form or comment goes
     even if it doesn't recur. The remaining blocks are decoded, trimmed and joined, with single spaces throughout.
 
+    Templates take eight bytes each. Up to ``max_broadcast_bytes`` they go to the pages, which then aren't shuffled;
+    beyond that, every page is joined with a list of its own.
+
     Null or empty html gives an empty text, and html of any length or depth is read whole. Pages with equal content
     count once, so repeated rows make no template. A page without a host has none, ids don't matter, and no rows give
     no rows.
     """
     key = row_key("page_id", "url", "html")
-    host = F.lower(F.regexp_extract("url", _HOST, 1))
-    hosted = pages.where(host != "").select(key, F.xxhash64(host).alias("host"), "html")
-    outline = per_text(_outline, "content long, subtrees array<struct<digest: long, inside: boolean>>", "html")
+    name = F.lower(F.regexp_extract("url", _HOST, 1))
+    host = F.when(name != "", F.xxhash64(name)).alias("host")
+    hosted = pages.select(key, host, "html").where("host IS NOT NULL")
+    outline = per_text(_outline, "content long, subtrees array<long>", "html", "host")
     outlines = settle(with_fields(hosted, outline).drop("html"))
-    subtrees = outlines.select("row", "host", "content", F.posexplode("subtrees").alias("place", "subtree"))
+    subtrees = outlines.select("row", "host", "content", F.explode("subtrees").alias("subtree"))
 
     # Distinct counts shuffle by host and content, and then only partial sums by host, so a large host is no hot key.
     sizes = outlines.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    counts = subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
+    counts = subtrees.groupBy("subtree", "host").agg(F.count_distinct("content").alias("pages"))
     counts = counts.where(F.col("pages") >= min(around.pages, inside.pages)).join(settle(sizes), "host")
-    recurs = F.when(F.col("subtree.inside"), inside.is_met()).otherwise(around.is_met())
-    template = settle(counts.where(recurs).select("host", "subtree"))
-    findings = subtrees.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set("place").alias("places"))
+    recurs = F.when(F.col("subtree").bitwiseAND(1) == 1, inside.is_met()).otherwise(around.is_met())
+    template = settle(counts.where(recurs).select("subtree"))
+
+    if 8 * template.count() <= max_broadcast_bytes:
+        shared = Shared(pages.sparkSession, np.sort(template.toArrow()["subtree"].to_numpy()))
+
+        def with_all_templates(texts: Texts, hosts: pa.Array) -> dict:
+            return _main_text(texts, hosts, [shared.value] * len(texts))
+
+        return with_fields(pages, per_text(with_all_templates, _RESULT, "html", host))
 
-    def result(found: Column) -> Column:
-        return per_text(_main_text, "text string, n_template long", "html", found["places"])
+    def with_own_templates(texts: Texts, hosts: pa.Array, own: pa.Array) -> dict:
+        return _main_text(texts, hosts, [np.sort(np.array(keys or [], np.int64)) for keys in own.to_pylist()])
 
-    return with_findings(pages, key, settle(findings), result)
+    findings = settle(subtrees.join(template, "subtree").groupBy("row").agg(F.collect_set("subtree").alias("own")))
+    return with_findings(pages, key, findings, lambda it: per_text(with_own_templates, _RESULT, "html", host, it.own))
 
 
-def _parsed(texts: Texts) -> Iterator[Page]:
-    return (Page(html.decode(errors="replace")) for html in texts)
+def _parsed(texts: Texts, hosts: pa.Array) -> Iterator[tuple[Page, np.ndarray]]:
+    """Each page with a key for every subtree: a hash of it and its host, whose lowest bit says if it is inside."""
+    for html, host in zip(texts, hosts.to_pylist(), strict=True):
+        page = Page(html.decode(errors="replace"))
+        yield page, np.array([(tree.digest ^ (host or 0)) & ~1 | tree.in_content for tree in page.subtrees], np.int64)
 
 
-def _outline(texts: Texts) -> dict:
-    subtrees = [[(tree.digest, tree.in_content) for tree in page.subtrees] for page in _parsed(texts)]
-    return {"content": [own[-1][0] if own else None for own in subtrees], "subtrees": subtrees}
+def _outline(texts: Texts, hosts: pa.Array) -> dict:
+    subtrees = [keys for _, keys in _parsed(texts, hosts)]
+    return {"content": [keys[-1] if len(keys) else None for keys in subtrees], "subtrees": subtrees}
 
 
-def _main_text(texts: Texts, places: pa.Array) -> dict:
-    places = [own or [] for own in places.to_pylist()]
-    return {
-        "text": [page.main_text(own) for page, own in zip(_parsed(texts), places, strict=True)],
-        "n_template": [len(own) for own in places],
-    }
+def _main_text(texts: Texts, hosts: pa.Array, sorted_templates: Sequence[np.ndarray]) -> dict:
+    result = {"text": [], "n_template": []}
+    for (page, keys), template in zip(_parsed(texts, hosts), sorted_templates, strict=True):
+        places = np.flatnonzero(lookup(template, template, keys, ~keys) == keys)
+        result["text"].append(page.main_text(places))
+        result["n_template"].append(len(places))
+    return result

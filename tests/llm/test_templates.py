@@ -8,9 +8,13 @@ from tests.builders import frame, values
 from tests.llm.corpora import prose, with_clashes
 
 
-def extracted(*rows):
-    pages = with_clashes(frame("page_id long, url string, html string", rows)).repartition(3)
-    return values(extract_main_text(pages), "page_id", "text")
+@pytest.fixture(params=[2**20, -1], ids=["broadcast", "joined"])
+def extracted(request):
+    def extract(*rows):
+        pages = with_clashes(frame("page_id long, url string, html string", rows)).repartition(3)
+        return values(extract_main_text(pages, max_broadcast_bytes=request.param), "page_id", "text")
+
+    return extract
 
 
 @pytest.mark.parametrize(
@@ -19,7 +23,7 @@ def extracted(*rows):
         ("<title>T</title><p>a <b>b</b>c<br>d<P>e\n\t&nbsp;f &amp;lt; &#233; 1 < 2", "a bc d e f &lt; é 1 < 2"),
         ("<script>x = '</p><p>no'</SCRIPT ><!-- <p>no --><style>p{}</style><p title='a > b'>yes", "yes"),
         ("<nav>no</nav><div class='top ad-slot'>no</div><p>yes<form>no</form><div hidden>no</div><footer>no", "yes"),
-        ("<p>no</p><article><header><h1>A</h1></header>b<aside>no</aside><div id=comments>no</div>c</article>", "A b c"),
+        ("<p>no<article><header><h1>A</h1></header>b<aside>no</aside><div id=comments>no</div>c</article>", "A b c"),
         ("<div class=has-sidebar><div role=main>the story</div><div class=sidebar>no</div></div>", "the story"),
         ("<ul><li><a href=/>no</a> | <a href=/b>no</a><li>see <a href=/c>this</a></ul>", "see this"),
         ("<p class=notice>no<p class=download>yes<table><tr><td>1<td>2</table></div></b>", "yes 1 2"),
@@ -33,9 +37,9 @@ def test_markup(html, text):
     assert Page(html).main_text([]) == text
 
 
-def test_unmarked_subtrees_go_only_on_the_host_that_repeats_them():
+def test_unmarked_subtrees_go_only_on_the_host_that_repeats_them(extracted):
     def page(number):
-        return f"<div><div><p>Welcome</p><p>Opening hours</p></div><div><p>{prose(number)}</p><p>Imprint</p></div></div>"
+        return f"<div><div><p>Welcome</p><p>Opening hours</p></div><div><p>{prose(number)}</p><p>Imprint</div></div>"
 
     site = [(number, f"https://user@Site.example:80/{number}", page(number)) for number in range(4)]
     elsewhere = [(4, "http://other.example/", page(4)), (5, None, page(5))]
@@ -44,13 +48,14 @@ def test_unmarked_subtrees_go_only_on_the_host_that_repeats_them():
     assert extracted(*site, *elsewhere) == expected
 
 
-def test_inside_an_article_only_what_nearly_all_pages_repeat_is_template():
+def test_inside_an_article_only_what_nearly_all_pages_repeat_is_template(extracted):
     quoted = ["<p>Quoted</p>"] * 12 + [""] * 12
-    rows = [(i, "//a.example", f"<article><p>Story {i}</p>{quote}<p>Follow us</article>") for i, quote in enumerate(quoted)]
+    bodies = [f"<article><p>Story {i}</p>{quote}<p>Follow us</article>" for i, quote in enumerate(quoted)]
+    rows = [(i, "//a.example", body) for i, body in enumerate(bodies)]
     assert extracted(*rows) == [(i, f"Story {i} Quoted" if quote else f"Story {i}") for i, quote in enumerate(quoted)]
 
 
-def test_odd_rows():
+def test_odd_rows(extracted):
     url, long = "http://a.example/", [f"word {number}" for number in range(30_000)]
     rows = [(None, url, "<p>a"), (1, url, None), (2, "::", ""), *[(3, url, "<p>same")] * 20, (4, url, "<p>".join(long))]
     assert extracted(*rows) == [(None, "a"), (1, ""), (2, ""), *[(3, "same")] * 20, (4, " ".join(long))]
