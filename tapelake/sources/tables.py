@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cache, reduce
 from itertools import compress
 from operator import or_
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import Folder, stage, staging_scope
-from tapelake.functions.time import Moment, as_datetime, from_micros, in_days, in_range, micros, utc_date
+from tapelake.functions.time import Moment, as_datetime, in_days, in_range, utc_date
 from tapelake.operators.versions import keep_last, merged, union_all
 from tapelake.schemas import LONG, STRING, struct
 from tapelake.sources import journal
 from tapelake.sources.expiry import Expiries
 from tapelake.sources.id_ranges import IdRanges
-from tapelake.sources.layouts import DIGEST_MARK, LABEL, Layout, folder_label, label_of
+from tapelake.sources.layouts import DIGEST_MARK, LABEL, Layout, folder_label
 from tapelake.sources.partitioned import PartitionedFiles, Wanted, everything, join_folders, no_rows, on_days, one_of
 
 # A merge that finds the files of this many writes in a folder rewrites it, instead of adding another small file.
@@ -78,14 +78,11 @@ class Table:
 
     def read_periods(self, periods: DataFrame, width: int) -> DataFrame:
         """At least each ``symbol``'s rows in the ``width`` microseconds from ``ts`` on, which lie within one day."""
-        extents = F.min("ts"), from_micros(micros(F.max("ts")) + (width - 1))
-        days = periods.groupBy(utc_date("ts")).agg(*extents).collect()
-        if not days:
-            return self._read_any([])
-        days, starts, ends = zip(*days, strict=True)
-        rows = self._scan(self._paths(set(days).__contains__)).where(in_range("ts", min(starts), max(ends)))
-        labels = periods.select(label_of("symbol").alias("_label")).where(F.col("_label") > "").distinct()
-        return rows.join(labels, F.expr(LABEL) == F.col("_label"), "left_semi").select(self.layout.schema.names)
+        distinct = F.collect_set("symbol"), F.collect_set(utc_date("ts"))
+        symbols, days, start, last = periods.agg(*distinct, F.min("ts"), F.max("ts")).first()
+        rows = self._scan(self._paths(on_days(set(days) if self.layout.daily else {None}, _symbol_pattern(symbols))))
+        end = last and last + timedelta(microseconds=width - 1)
+        return rows.where(self._condition(symbols, start, end)).drop(*self._folder_columns)
 
     def read_folders(self, folders: DataFrame) -> DataFrame:
         """The rows of exactly these folders. If they are staged and few, Spark opens no others."""
@@ -123,7 +120,7 @@ class Table:
         """The retained folders, optionally only those of some symbols or days."""
         pattern = _symbol_pattern(symbols)
         listed = self._files.listing(self._paths((lambda day: pattern) if days is None else on_days(days, pattern)))
-        return listed.where(_has_label_of(symbols)).select(self._folder_columns).distinct()
+        return self._folders_of(listed)
 
     def folders_for(self, batch: DataFrame) -> DataFrame:
         """The folders that the batch's rows belong in."""
@@ -293,7 +290,7 @@ class Table:
         if self.layout.daily:
             selected &= in_days("date", start, end)
         if symbols is not None:
-            selected &= one_of("symbol", symbols) & _has_label_of(symbols)
+            selected &= one_of("symbol", symbols) & one_of(LABEL, set(map(folder_label, symbols)))
         return selected
 
 
@@ -302,10 +299,6 @@ def symbols_of(rows: DataFrame) -> set[str]:
     return {row.symbol for row in rows.select("symbol").distinct().collect()}
 
 
-def _has_label_of(symbols: Collection[str] | None) -> Column:
-    return F.lit(True) if symbols is None else one_of(LABEL, set(map(folder_label, symbols)))
-
-
 def _symbol_pattern(*symbol_sets: Collection[str] | None) -> str | None:
     if None in symbol_sets:
         return "*"
