@@ -1,6 +1,8 @@
 """From raw documents to a plan of packed training sequences.
 
-Every stage takes the documents that the one before kept. All but the last return them with the columns they came with.
+Every stage takes the documents that the one before kept. All but the last return them with the columns they came with,
+whatever those are called and whichever hold nulls. Texts are read whole, equal rows share their fate, and no rows give
+no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

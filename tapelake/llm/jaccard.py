@@ -85,6 +85,7 @@ def similar_groups(
 
     Texts are read whole. A null or wordless text has an empty set and links with nothing. Rows with the same id are one
     document with the shingles of them all. A row without an id is left alone, with 0 shingles and a null component.
+    Columns with the names of the two new ones are replaced, and no rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"The similarity must be a percentage above 0, got {percent}")

@@ -106,7 +106,8 @@ class LanguageIdentifier:
 
         Only ``text`` is read. A tie goes to the first language in sorted order. A rejected text fits even its best
         language too badly to be trusted. Null and letterless texts, and all texts if no language was learned, are
-        ``und`` with score 0 and no cross-entropy, and are rejected.
+        ``und`` with score 0 and no cross-entropy, and are rejected. Texts are read whole and every row is answered,
+        repeated or not. Columns with the names of the new ones are replaced, and no rows give no rows.
         """
         names = F.lit(list(self.languages)).cast("array<string>")
         limits = F.lit([list(self.limits[name]) for name in self.languages]).cast("array<array<double>>")

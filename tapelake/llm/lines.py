@@ -110,7 +110,8 @@ class LineIndex:
         """Take every common line out of ``text``, except in the line's owner; add ``n_lines`` before and ``n_dropped``.
 
         Lines end at ``\\n`` and are joined by it again. A null or empty text is one empty line and stays as it is.
-        Texts are read whole. Every row is answered, inserted or not, and one without an id owns nothing.
+        Texts are read whole. Every row is answered, inserted or not, and one without an id owns nothing. Columns
+        with the names of the two new ones are replaced.
 
         Filters up to ``max_broadcast_bytes`` go to the lines; beyond that, the lines' keys go to the filters' shards.
         """

@@ -23,7 +23,7 @@ def pack(pieces: DataFrame, *, capacity: int = 2048, grain: int = 8) -> DataFram
 
     Pieces need a ``length`` from 1 to ``capacity``; any other is an error. Ties are ranked by a hash of all columns,
     so sequences mix documents and don't depend on partitioning. Repeated pieces each get a place, and no pieces give
-    no rows.
+    no rows. Columns with the names of the two new ones are replaced.
     """
     if capacity % grain:
         raise ValueError(f"The grain {grain} doesn't divide the capacity {capacity}")

@@ -37,7 +37,7 @@ def remove_repeated_passages(
     ``array_bytes`` is the usual size of one suffix array and doesn't change the result.
 
     Null and empty texts have no bytes. Texts are read whole. A repeated row repeats its text, ids don't matter, and no
-    rows give no rows.
+    rows give no rows. Columns with the names of the new ones are replaced.
     """
     texts = docs.select(row_key(), "text")
     segments = settle(_segments(texts, min_bytes))

@@ -47,7 +47,7 @@ def extract_main_text(
 
     Null or empty html gives an empty text, and html of any length or depth is read whole. Pages with equal content
     count once, so repeated rows make no template. A page without a host has none, ids don't matter, and no rows give
-    no rows.
+    no rows. Columns with the names of the two new ones are replaced.
     """
     key = row_key("page_id", "url", "html")
     name = F.lower(F.regexp_extract("url", _HOST, 1))

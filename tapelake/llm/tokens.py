@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_lengt
     treats each word between it alone: workers then tokenize a word only once, which is about ten times faster.
 
     A null or empty text is the end id alone. Every row has its own pieces, whatever its ``doc_id``; other columns are
-    ignored.
+    ignored, and no rows give no pieces.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()

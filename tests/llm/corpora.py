@@ -16,6 +16,7 @@ SYLLABLES = {
 
 # Names that the operators give to their own columns.
 CLASHING = ["row", "count", "size", "start", "words", "hash", "key", "shard", "doc", "score", "kept", "fit", "a.b"]
+CLASHING += ["n_words", "hit_words", "component_id", "rejected", "n_dropped", "spans", "host", "offset", "payload"]
 
 
 def prose(seed: int, words: int = 60, language: str = "north") -> str:
