@@ -6,7 +6,7 @@ Symbols, be they words or characters, are small positive integers, so an n-gram
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.llm.arrays import lookup, mix, tally
+from tapelake.llm.arrays import mix, tally
 from tapelake.llm.frames import settle
 from tapelake.llm.texts import Texts, chunks
 
@@ -23,6 +23,7 @@ MAX_LANGUAGES = 1024
 
 _LANGUAGE_MASK = (MAX_LANGUAGES - 1) << LANGUAGE_SHIFT
 _EXACT_COUNTS = 64
+_END_OF_HASHES = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class HashArray:
-    """A read-only map from integer keys to floats: their sorted hashes, and the values in the same order."""
+    """A read-only map from integer keys to floats: their sorted hashes, and the values in the same order.
+
+    Hashes are spread evenly, so their leading bits tell where to look to within a place or two. That takes a few memory
+    accesses, where a binary search takes twenty.
+    """
 
     hashes: np.ndarray
     values: np.ndarray
@@ -66,10 +71,25 @@ class HashArray:
     def of(cls, keys: np.ndarray, values: np.ndarray) -> "HashArray":
         hashes = mix(keys)
         order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        return cls(np.append(hashes[order], _END_OF_HASHES), np.append(values[order], 0).astype(np.float32))
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        return lookup(self.hashes, self.values, mix(keys), default)
+        wanted = mix(keys)
+        places = self._first_places.take((wanted >> self._shift).view(np.int64))
+        behind = np.flatnonzero(self.hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.hashes.take(places[behind]) < wanted[behind]]
+        return np.where(self.hashes.take(places) == wanted, self.values.take(places), default)
+
+    @property
+    def _shift(self) -> int:
+        return 64 - len(self.hashes).bit_length()
+
+    @cached_property
+    def _first_places(self) -> np.ndarray:
+        """For every value of the leading bits, the first place whose hash has at least that."""
+        return np.searchsorted(self.hashes, np.arange(2 ** (64 - self._shift), dtype=np.uint64) << self._shift)
 
 
 @dataclass(frozen=True)

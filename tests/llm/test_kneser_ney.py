@@ -49,7 +49,7 @@ def test_probabilities_follow_the_textbook_formula(modified):
 
 def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one():
     model = fitted(modified=True, min_count=1, max_ngrams=40)
-    assert 0 < sum(len(shares.hashes) for shares, _ in model.levels) <= 40
+    assert 0 < sum(np.count_nonzero(shares.values) for shares, _ in model.levels) <= 40
     assert [distribution(model, first, 1).sum() for first in range(5)] == pytest.approx([1] * 5, rel=1e-5)
 
 
