@@ -40,7 +40,7 @@ def find_contamination(
         places, items = (F.coalesce(found[name], F.array()) for name in ("places", "items"))
         return F.struct(places.alias("hit_words"), items.alias("item_ids"))
 
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{_SEPARATORS}]+")).cast("long")
+    n_words = F.size(_split(F.coalesce("text", F.lit("")))).cast("long")
     return with_findings(docs.withColumn("n_words", n_words), row_key(), findings, result)
 
 
@@ -61,9 +61,12 @@ def _checked(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataFrame:
     return find_contamination(docs.select("doc_id", "text", F.struct("*").alias("doc")), benchmark, **options)
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words() -> Column:
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower, f"[{_SEPARATORS}]+"), "").alias("words")
+    return _split(F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).alias("words")
 
 
 def _with_starts(rows: DataFrame) -> DataFrame:
