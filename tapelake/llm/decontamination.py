@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.llm.frames import once, parts_for, row_key, settle, with_findings, without_places
+from tapelake.llm.frames import parts_for, row_key, settle, with_findings, without_places
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -26,7 +26,8 @@ def find_contamination(
 
     Null and wordless texts have no words and no hits, on either side, and an empty benchmark hits nothing. An item
     without an id contaminates but isn't listed; rows with the same id are one item. Texts are read whole, and every
-    row of ``docs`` is judged by its own text, whatever its ``doc_id``.
+    row of ``docs`` is judged by its own text, whatever its ``doc_id``. Columns with the names of the new ones are
+    replaced, and no rows give no rows.
     """
     windows = settle(_item_windows(benchmark, window))
     weight = F.octet_length("phrase") + 8 * F.size("items") + _BYTES_PER_ENTRY
@@ -34,7 +35,8 @@ def find_contamination(
     parts = parts_for(size, max_broadcast_bytes)
     scans = [_hits(docs, windows.where(F.pmod("hash", F.lit(parts)) == part), widths) for part in range(parts)]
     hits = reduce(DataFrame.union, map(settle, scans))
-    findings = hits.groupBy("row").agg(*(_sorted_union(F.collect_list(name)).alias(name) for name in ("places", "items")))
+    merged = (_sorted_union(F.collect_list(name)).alias(name) for name in ("places", "items"))
+    findings = hits.groupBy("row").agg(*merged)
 
     def result(found: Column) -> Column:
         places, items = (F.coalesce(found[name], F.array()) for name in ("places", "items"))
