@@ -120,7 +120,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, *, result: bool =
     scopes = _scopes.get()[:-1] if result else _scopes.get()
     if scopes:
         scopes[-1].callback(folder.remove)
-    rows.write.parquet(folder.path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
     if not scopes:
         folder.remove(at_exit=True)
     return spark.read.schema(rows.schema).parquet(folder.path)
