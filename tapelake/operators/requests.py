@@ -125,7 +125,7 @@ def _pages(rows: DataFrame, asked: DataFrame, order: Sequence[str]) -> DataFrame
     pages = stage(extents.select("request_id", "symbol", lo.alias("lo"), hi.alias("hi")).where("lo <= hi"))
 
     key = ["minute", "symbol"]
-    near = rows.withColumn("minute", floor_to(micros("ts"), MINUTE)).join(_minutes_near(cells, pages), key)
+    near = rows.withColumn("minute", floor_to(micros("ts"), MINUTE)).join(stage(_minutes_near(cells, pages)), key)
     ranked = near.withColumn("position", F.col("before") + F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     position = (F.col("position") - F.col("lo") + 1).alias("position")
     return at_positions(ranked, pages).select("request_id", position, *rows.columns)
