@@ -120,9 +120,7 @@ def expire(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Take old days out of both stores, and print the folders that can now be deleted."""
     site = _site(spark, arguments)
     report = maintenance.expire_days(site, arguments.as_of or datetime.now(UTC), arguments.keep_days)
-    for data_type in DATA_TYPES:
-        for folder in site.store(data_type).expired_folders().values():
-            print(folder.path)
+    _print_expired_folders(site)
     return report.where("expired")
 
 
@@ -131,16 +129,18 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
     maintenance.compact(_site(spark, arguments))
 
 
-def maintain(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Load, correct, expire, backfill and compact the trade store, and list the folders that can now be deleted."""
-    return upkeep.maintain_trades(
-        _site(spark, arguments),
+def maintain(spark: SparkSession, arguments: Arguments) -> None:
+    """Load, correct, expire, backfill and compact the trade store, and print the folders that can now be deleted."""
+    site = _site(spark, arguments)
+    upkeep.maintain_trades(
+        site,
         _read(spark, arguments.pages, schemas.TRADE_PAGE),
         spark.read.parquet(arguments.uploads),
         _read(spark, arguments.requests, schemas.BACKFILL_REQUEST),
         as_of=arguments.as_of or datetime.now(UTC),
         keep_days=arguments.keep_days,
     )
+    _print_expired_folders(site)
 
 
 def recover(spark: SparkSession, arguments: Arguments) -> None:
@@ -239,6 +239,12 @@ def _site(spark: SparkSession, arguments: Arguments) -> Site:
     return Site(spark, arguments.site, daily=not arguments.by_symbol, compression=arguments.compression)
 
 
+def _print_expired_folders(site: Site) -> None:
+    for data_type in DATA_TYPES:
+        for folder in site.store(data_type).expired_folders().values():
+            print(folder.path)
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A declared schema alone would read the wrong table as nulls. Only a book's levels may be absent."""
     require_columns(spark.read.parquet(path), [name for name in schema.names if name not in schemas.level_columns()])
