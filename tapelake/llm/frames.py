@@ -51,12 +51,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of the struct ``result(found)``. ``found`` is the one row of ``findings`` whose first column
-    equals ``key``, as a struct, or null.
+    equals ``key``, as a struct, or null. The key is computed first, so texts are shuffled only if they are used later.
     """
-    key_name, found = _unused_name(), _unused_name()
-    packed = findings.select(findings[0].alias(key_name), F.struct(*findings.columns[1:]).alias(found))
-    joined = rows.join(packed, key == F.col(key_name), "left")
-    return with_fields(joined, result(F.col(found))).drop(key_name, found)
+    own_key, their_key, found = _unused_name(), _unused_name(), _unused_name()
+    packed = findings.select(findings[0].alias(their_key), F.struct(*findings.columns[1:]).alias(found))
+    joined = rows.withColumn(own_key, key).join(packed, F.col(own_key) == F.col(their_key), "left")
+    return with_fields(joined, result(F.col(found))).drop(own_key, their_key, found)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
