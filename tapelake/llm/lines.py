@@ -25,6 +25,7 @@ _TABLES = {
 }
 _LINES = f"high long, low long, doc_id long, {ROW}, line int"
 _MAX_LOAD = 0.9
+_MAX_LAYERS = 4
 _PROBES_PER_TASK = 1_000_000
 
 
@@ -48,7 +49,8 @@ class LineIndex:
     ``references`` pairs each key with its documents. ``counts`` has their number and the largest id, the key's owner.
     ``filters`` are cuckoo filters of the common keys, in as many ``shards`` as they need; they spare most lines the
     join with ``counts``. Texts are never changed in the index, so deleting a document restores exactly the result that
-    would have been without it.
+    would have been without it. A change writes only what differs, as one of the tables' ``layers``; every few changes
+    those are merged, so a long history doesn't slow the index down.
     """
 
     references: DataFrame
@@ -57,6 +59,7 @@ class LineIndex:
     rule: LineRule
     shards: int = 1
     common_keys: int = 0
+    layers: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, rule: LineRule = LineRule()) -> LineIndex:
@@ -82,9 +85,8 @@ class LineIndex:
         Rows without an id aren't counted. To replace a document's text, delete it first.
         """
         found = _lines(docs, self.rule).where(F.col("doc_id").isNotNull()).select(*_KEY, "doc_id")
-        found = settle(found.distinct())
-        known = self.references.join(found.select("doc_id"), "doc_id", "semi")
-        added = found.join(known, found.columns, "anti")
+        known = self.references.join(docs.select("doc_id"), "doc_id", "semi")
+        added = settle(found.distinct().join(known, found.columns, "anti"))
         gains = added.groupBy(_KEY).agg(F.count("*").alias("gain"), F.max("doc_id").alias("newest"))
         before = F.coalesce("documents", F.lit(0))
         changes = gains.join(self.counts.join(gains, _KEY, "semi"), _KEY, "left").select(
@@ -145,7 +147,10 @@ class LineIndex:
         changes = settle(changes.select(*self.counts.columns, turn))
         counts = self.counts.join(changes, _KEY, "anti").unionByName(changes.where("documents > 0").drop("turn"))
         common_keys = self.common_keys + (changes.agg(F.sum("turn")).first()[0] or 0)
-        index = replace(self, references=references, counts=counts, common_keys=common_keys)
+        layers = self.layers + 1
+        if layers > _MAX_LAYERS:
+            references, counts, layers = settle(references), settle(counts), 0
+        index = replace(self, references=references, counts=counts, common_keys=common_keys, layers=layers)
         per_shard = int(_MAX_LOAD * SLOTS_PER_BUCKET * self.rule.buckets)
         if common_keys <= self.shards * per_shard:
             return index._turned(changes.where("turn != 0"))

@@ -53,6 +53,15 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     assert_indexes(undone.insert(documents(*rows[60:])), rows[:25] + rows[60:])
 
 
+def test_a_long_history_does_not_pile_up_in_the_plans(spark):
+    rows, index = corpus(), LineIndex.empty(spark)
+    for first in range(0, 60, 10):
+        index = index.insert(documents(*rows[first : first + 20]))
+        for table in (index.references, index.counts):
+            assert table._jdf.queryExecution().analyzed().collectLeaves().size() < 10
+    assert_indexes(index.delete(documents(*rows[:30])), rows[30:])
+
+
 def test_odd_rows():
     many, other = "\n".join([LINE, "x"] * 100_000), LINE[::-1]
     rows = [(None, LINE), (1, None), (2, ""), (3, LINE), (3, LINE), (3, other), (4, many), (5, f"{LINE}\n{LINE}")]
