@@ -20,6 +20,7 @@ from tapelake.llm.texts import Texts, chunks
 
 LANGUAGE_SHIFT = 53
 MAX_LANGUAGES = 1024
+BYTES_PER_ENTRY = 12
 
 _LANGUAGE_MASK = (MAX_LANGUAGES - 1) << LANGUAGE_SHIFT
 _EXACT_COUNTS = 64
@@ -109,6 +110,53 @@ class Model:
         return -np.log2(probability)
 
 
+@dataclass(frozen=True)
+class Estimates:
+    """A model as a ``table`` of ``size`` n-grams, with ``length``, ``key``, ``count`` and discounted ``share``."""
+
+    layout: Layout
+    alphabet: int
+    table: DataFrame
+    size: int
+
+    @property
+    def most_bytes(self) -> int:
+        """What ``in_memory`` takes if no two n-grams share a context."""
+        return 2 * BYTES_PER_ENTRY * self.size
+
+    def in_memory(self) -> Model:
+        """The whole model in hash arrays. Check ``most_bytes`` first."""
+        stored = _columns(self.table.select(F.col("length").cast("byte"), "key", "share"))
+
+        def level(length: int) -> tuple[HashArray, HashArray]:
+            keys, shares = (stored[name][stored["length"] == length] for name in ("key", "share"))
+            contexts, members = np.unique(keys & self.layout.context_mask, return_inverse=True)
+            return HashArray.of(keys, shares), HashArray.of(contexts, 1 - np.bincount(members, shares, len(contexts)))
+
+        return Model(self.layout, self.alphabet, [level(length) for length in range(1, self.layout.order + 1)])
+
+    def with_surprise(self, keys: DataFrame) -> DataFrame:
+        """Add the ``surprise`` of every ``key``, as ``Model.surprise`` gives it, by two joins for each length."""
+        rows = keys.withColumn("probability", F.lit(1 / self.alphabet))
+        context = F.col("suffix").bitwiseAND(self.layout.context_mask).alias("context")
+        for length in range(1, self.layout.order + 1):
+            shares = self.table.where(F.col("length") == length).select(F.col("key").alias("suffix"), "share")
+            backoffs = settle(shares.groupBy(context).agg((1 - F.sum("share")).alias("backoff")))
+            rows = rows.withColumn("suffix", F.col("key").bitwiseAND(self.layout.mask(length))).select("*", context)
+            rows = rows.join(settle(shares), "suffix", "left").join(backoffs, "context", "left")
+            probability = F.expr("coalesce(share, 0) + coalesce(backoff, 1) * probability")
+            rows = rows.select(*keys.columns, probability.alias("probability"))
+        return rows.select(*keys.columns, (-F.log2("probability")).alias("surprise"))
+
+    def most_frequent(self, at_most: int) -> DataFrame:
+        """The rows of the full-length n-grams from the least count on that leaves ``at_most`` of them."""
+        longest = self.table.where(F.col("length") == self.layout.order)
+        histogram = _columns(longest.groupBy(_rounded_down(F.col("count")).alias("floor")).count())
+        order = np.argsort(-histogram["floor"])
+        fitting = histogram["floor"][order][np.cumsum(histogram["count"][order]) <= at_most]
+        return longest.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max)))
+
+
 def languages_of(rows: DataFrame, at_most: int = MAX_LANGUAGES) -> list[str]:
     """The sorted values of ``lang``, which must not be null. Too many are an error."""
     languages = sorted(row.lang for row in rows.select("lang").distinct().limit(at_most + 1).collect())
@@ -134,15 +182,12 @@ def count_keys(rows: DataFrame, keys_of: Callable[[Texts, pa.Array], np.ndarray]
     return settle(partial.groupBy("key").agg(F.sum("count").alias("count")))
 
 
-def estimate(
-    counts: DataFrame, layout: Layout, alphabet: int, *, modified: bool, min_count: int, max_ngrams: int
-) -> Model:
+def estimate(counts: DataFrame, layout: Layout, alphabet: int, *, modified: bool, min_count: int) -> Estimates:
     """The model for the counts of all full-length n-grams over ``alphabet`` symbols.
 
     ``modified`` uses separate discounts for counts of one, two and more. Totals, continuation counts and discounts
-    come from all n-grams, but only those with ``min_count`` are stored, or with as much more as it takes to store at
-    most ``max_ngrams``. The mass of the others goes to the shorter context, so probabilities still sum to one, and the
-    model takes at most 24 bytes times ``max_ngrams``.
+    come from all n-grams. Those with ``min_count`` are stored, however many they are. The mass of the others goes to
+    the shorter context, so probabilities still sum to one.
     """
     levels = [counts.withColumn("length", F.lit(layout.order))]
     for length in range(layout.order - 1, 0, -1):
@@ -150,24 +195,17 @@ def estimate(
         levels.append(settle(shorter).withColumn("length", F.lit(length)))
     ngrams = reduce(DataFrame.unionByName, levels).withColumn("context", F.col("key").bitwiseAND(layout.context_mask))
 
-    language = F.shiftright("key", LANGUAGE_SHIFT).alias("language")
-    spectrum = ngrams.groupBy("length", language, _rounded_down(F.col("count")).alias("count"))
-    spectrum = _columns(spectrum.agg(F.count("*").alias("ngrams")))
-    least = max(min_count, _least_count_within(spectrum, max_ngrams))
-    totals = ngrams.groupBy("length", "context").agg(F.sum("count").alias("total"))
-    stored = _columns(ngrams.where(F.col("count") >= least).join(totals, ["length", "context"]).drop("context"))
-
-    discounts = _discounts(spectrum, layout.order, modified)
-    discount = discounts[stored["length"] - 1, stored["key"] >> LANGUAGE_SHIFT, np.minimum(stored["count"], 3) - 1]
-    shares = (stored["count"] - discount) / stored["total"]
-
-    def level(length: int) -> tuple[HashArray, HashArray]:
-        own = stored["length"] == length
-        contexts, members = np.unique(stored["key"][own] & layout.context_mask, return_inverse=True)
-        backoffs = 1 - np.bincount(members, shares[own], len(contexts))
-        return HashArray.of(stored["key"][own], shares[own]), HashArray.of(contexts, backoffs)
+    ngrams = ngrams.withColumns({"language": F.shiftright("key", LANGUAGE_SHIFT), "class": F.least("count", F.lit(5))})
+    is_stored = F.col("count") >= min_count
+    spectrum = ngrams.groupBy("length", "language", "class")
+    spectrum = _columns(spectrum.agg(F.count("*").alias("ngrams"), F.count_if(is_stored).alias("stored")))
+    discounts = counts.sparkSession.createDataFrame(_discounts(spectrum, layout.order, modified))
 
-    return Model(layout, alphabet, [level(length) for length in range(1, layout.order + 1)])
+    totals = ngrams.groupBy("length", "context").agg(F.sum("count").alias("total"))
+    stored = ngrams.where(is_stored).join(F.broadcast(discounts), ["length", "language", "class"])
+    share = ((F.col("count") - F.col("discount")) / F.col("total")).alias("share")
+    table = stored.join(totals, ["length", "context"]).select("length", "key", "count", share)
+    return Estimates(layout, alphabet, table, int(spectrum["stored"].sum()))
 
 
 def _columns(rows: DataFrame) -> dict[str, np.ndarray]:
@@ -181,21 +219,17 @@ def _rounded_down(count: Column) -> Column:
     return F.when(count <= _EXACT_COUNTS, count).otherwise(power)
 
 
-def _least_count_within(spectrum: dict[str, np.ndarray], max_ngrams: int) -> int:
-    counts, members = np.unique(spectrum["count"], return_inverse=True)
-    at_least = np.cumsum(np.bincount(members, spectrum["ngrams"], len(counts))[::-1])[::-1]
-    return int(counts[at_least <= max_ngrams].min(initial=np.iinfo(np.int64).max))
-
-
-def _discounts(spectrum: dict[str, np.ndarray], order: int, modified: bool) -> np.ndarray:
-    """By length and language, what is taken from a count of one, of two, and of more."""
-    seen = np.zeros((order, MAX_LANGUAGES, 4))
-    rare = {name: column[spectrum["count"] <= 4] for name, column in spectrum.items()}
-    seen[rare["length"] - 1, rare["language"], rare["count"] - 1] = rare["ngrams"]
+def _discounts(spectrum: dict[str, np.ndarray], order: int, modified: bool) -> pa.Table:
+    """The ``discount`` for each ``length``, ``language`` and ``class`` of counts: one to four, and five for more."""
+    lengths, languages, classes = (spectrum[name] for name in ("length", "language", "class"))
+    seen = np.zeros((order, MAX_LANGUAGES, 5))
+    seen[lengths - 1, languages, classes - 1] = spectrum["ngrams"]
     # A tiny or repetitive corpus lacks some of these counts, and its estimates must still lie between 0 and the count.
-    seen = np.maximum(seen, 1)
+    seen, count = np.maximum(seen[..., :4], 1), np.arange(1, 4)
     single = seen[..., :1] / (seen[..., :1] + 2 * seen[..., 1:2])
-    if not modified:
-        return np.repeat(np.clip(single, 0.05, 0.95), 3, axis=-1)
-    count = np.arange(1, 4)
-    return np.clip(count - (count + 1) * single * seen[..., 1:] / seen[..., :-1], 0.05, count - 0.05)
+    if modified:
+        by_count = np.clip(count - (count + 1) * single * seen[..., 1:] / seen[..., :-1], 0.05, count - 0.05)
+    else:
+        by_count = np.repeat(np.clip(single, 0.05, 0.95), 3, axis=-1)
+    discounts = by_count[lengths - 1, languages, np.minimum(classes, 3) - 1]
+    return pa.table({"length": lengths, "language": languages, "class": classes, "discount": discounts})

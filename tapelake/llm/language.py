@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
 
@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.llm.arrays import bounds_of, factorize, sums
-from tapelake.llm.frames import Shared, once, settle, with_fields
-from tapelake.llm.kneser_ney import LANGUAGE_SHIFT, Layout, Model, count_keys, estimate, language_bits, languages_of
-from tapelake.llm.texts import Texts, per_text
+from tapelake.llm.arrays import bounds_of, sums
+from tapelake.llm.frames import Shared, once, settle
+from tapelake.llm.kneser_ney import LANGUAGE_SHIFT, Layout, count_keys, estimate, language_bits, languages_of
+from tapelake.llm.scoring import Reading, Scorer
+from tapelake.llm.texts import Texts
 from tapelake.operators.quantiles import exact_quantiles
 
 UNDETERMINED = "und"
@@ -69,7 +70,8 @@ class LanguageIdentifier:
     """
 
     languages: Sequence[str]
-    model: Model
+    reading: Reading
+    scorer: Scorer
     limits: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     sharpness: float = 1.0
 
@@ -79,32 +81,39 @@ class LanguageIdentifier:
         docs: DataFrame,
         *,
         order: int = 4,
-        max_ngrams: int = 2_000_000,
         false_rejections: float = 0.001,
         least_excess_bits: float = 1.5,
+        max_broadcast_bytes: int = 64 * 2**20,
     ) -> "LanguageIdentifier":
         """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows count again.
 
         Rejection is calibrated on the same rows, so that at most the share ``false_rejections`` of a language is
-        rejected, and no text within ``least_excess_bits`` a character of its language's median.
+        rejected, and no text within ``least_excess_bits`` a character of its language's median. Every n-gram is
+        stored; ``max_broadcast_bytes`` decides only how the models reach the texts (see ``scoring.Scorer``).
         """
         layout = Layout(order)
-        labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         languages = languages_of(labelled)
         alphabet = Shared(docs.sparkSession, _alphabet(layout.bits))
 
-        def ngrams(texts: Texts, names: pa.Array) -> np.ndarray:
+        def read(texts: Texts) -> tuple:
             symbols, bounds = alphabet.value.read(texts)
-            return layout.ngrams(symbols, bounds) | language_bits(names, languages, bounds)
+            return layout.ngrams(symbols, bounds), bounds, {"characters": np.diff(bounds)}
 
-        counts = count_keys(labelled, ngrams)
-        model = estimate(counts, layout, 2**layout.bits, modified=False, min_count=1, max_ngrams=max_ngrams)
-        return cls(languages, model)._calibrated(labelled, false_rejections, least_excess_bits)
+        def in_own_language(texts: Texts, names: pa.Array) -> np.ndarray:
+            ngrams, bounds, _ = read(texts)
+            return ngrams | language_bits(names, languages, bounds)
+
+        estimates = estimate(count_keys(labelled, in_own_language), layout, 2**layout.bits, modified=False, min_count=1)
+        variants = [number << LANGUAGE_SHIFT for number in range(len(languages))]
+        scorer = Scorer.of(estimates, variants, max_broadcast_bytes)
+        identifier = cls(languages, Reading(read, "characters long", ["text"]), scorer)
+        return identifier._calibrated(labelled, false_rejections, least_excess_bits)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` in bits a character, and ``rejected``.
 
-        Only ``text`` is read. A tie goes to the first language in sorted order. A rejected text fits even its best
+        Only ``text`` decides. A tie goes to the first language in sorted order. A rejected text fits even its best
         language too badly to be trusted. Null and letterless texts, and all texts if no language was learned, are
         ``und`` with score 0 and no cross-entropy, and are rejected. Texts are read whole and every row is answered,
         repeated or not. Columns with the names of the new ones are replaced, and no rows give no rows.
@@ -123,31 +132,27 @@ class LanguageIdentifier:
                 F.coalesce(_excess(least, usual, fit.characters) > allowed, F.lit(True)).alias("rejected"),
             )
 
-        return with_fields(docs, once(self._fit(docs), verdict))
+        return self._fitted(docs, verdict)
 
-    def _fit(self, docs: DataFrame) -> Column:
-        """The number of ``characters`` in ``text`` and their ``entropies`` by language, or none without a letter."""
-        shared = Shared(docs.sparkSession, (self.model, _alphabet(self.model.layout.bits)))
-        count = len(self.languages)
+    def _fitted(self, docs: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
+        """Add the fields of ``result(fit)``, where ``fit`` has the number of ``characters`` in ``text`` and their
+        ``entropies`` by language, or none without a letter.
+        """
 
-        def measure(texts: Texts) -> dict:
-            model, alphabet = shared.value
-            symbols, bounds = alphabet.read(texts)
-            ngrams, places = factorize(model.layout.ngrams(symbols, bounds))
-            characters, bits = np.diff(bounds), np.empty((len(texts), count))
-            for language in range(count):
-                bits[:, language] = sums(model.surprise(ngrams | language << LANGUAGE_SHIFT).take(places), bounds)
-            entropies = [own / size if size else [] for own, size in zip(bits, characters, strict=True)]
-            return {"characters": characters, "entropies": entropies}
+        def of_measures(measured: Column) -> Column:
+            size = measured.characters
+            entropies = F.when(size > 0, F.transform(measured.bits, lambda bits: bits / size)).otherwise(F.array())
+            return once(F.struct(size.alias("characters"), entropies.alias("entropies")), result)
 
-        return per_text(measure, "characters long, entropies array<double>", "text")
+        return self.scorer.score(docs, self.reading, of_measures)
 
     def _calibrated(self, labelled: DataFrame, false_rejections: float, least_excess: float) -> "LanguageIdentifier":
         if not self.languages:
             return self
         fit = F.col("fit")
         own = F.get(fit.entropies, (F.array_position(F.lit(self.languages), F.col("lang")) - 1).cast("int"))
-        fits = settle(labelled.select("lang", self._fit(labelled).alias("fit"))).withColumn("own", own)
+        fits = self._fitted(labelled, lambda found: F.struct(found.alias("fit")))
+        fits = settle(fits.select("lang", "fit")).withColumn("own", own)
         # Rounding lets tasks count equal values before the quantiles' shuffles.
         medians = settle(exact_quantiles(fits.withColumn("own", F.round("own", 4)), ["lang"], "own", {"usual": 0.5}))
         excess = F.ceil(_excess(F.col("own"), F.col("usual"), fit.characters) * 10_000) / 10_000

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.llm.arrays import factorize, lookup, mix, sums
-from tapelake.llm.frames import Shared, settle, with_fields
+from tapelake.llm.arrays import factorize, lookup, mix
+from tapelake.llm.frames import Shared, settle
 from tapelake.llm.kneser_ney import (
     LANGUAGE_SHIFT,
     MAX_LANGUAGES,
@@ -22,7 +22,8 @@ from tapelake.llm.kneser_ney import (
     languages_of,
 )
 from tapelake.llm.rules import COUNTS, breaks_rules, text_counts
-from tapelake.llm.texts import Texts, Words, byte_table, per_text
+from tapelake.llm.scoring import Reading, Scorer
+from tapelake.llm.texts import Texts, Words, byte_table
 from tapelake.operators.ordering import top_rows
 from tapelake.operators.quantiles import exact_quantiles
 
@@ -79,16 +80,17 @@ def filter_by_perplexity(
     order: int = 3,
     vocabulary: int = 2048,
     min_count: int = 5,
-    max_ngrams: int = 2_000_000,
     bands: Bands = Bands(),
+    max_broadcast_bytes: int = 64 * 2**20,
 ) -> DataFrame:
     """Judge every row by the plain rules and by its perplexity under a modified Kneser-Ney model of its ``lang``.
 
     The models are counted from all the rows. So that a text doesn't look predictable merely for being copied, each
     n-gram is counted in one of two folds, chosen by the words around it, and scored by the other. A word is counted by
-    its shape unless it is among its language's ``vocabulary`` most frequent, with ``min_count`` in both folds; see
-    ``kneser_ney.estimate`` for the bound on the stored model. The bands come from the exact quartiles of all rows that
-    pass the rules, and include their limits.
+    its shape unless it is among its language's ``vocabulary`` most frequent, with ``min_count`` in both folds. Every
+    n-gram with ``min_count`` is stored, so the models grow with the corpus; ``max_broadcast_bytes`` decides only how
+    they reach the texts (see ``scoring.Scorer``). The bands come from the exact quartiles of all rows that pass the
+    rules, and include their limits.
 
     Returns one row for each, repeated ones included, with ``doc_id``, the counts of ``rules.text_counts``,
     ``base_failed``, ``kept``, ``perplexity``, ``lower_band`` and ``upper_band``; other input columns are ignored.
@@ -101,19 +103,16 @@ def filter_by_perplexity(
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     known = Shared(docs.sparkSession, _frequent_words(docs, layout, vocabulary, min_count))
     counts = count_keys(docs, lambda texts, names: known.value.ngrams(layout, texts, Words(texts), names))
-    options = {"modified": True, "min_count": min_count, "max_ngrams": max_ngrams}
-    model = Shared(docs.sparkSession, estimate(counts, layout, _SHAPES + vocabulary, **options))
+    estimates = estimate(counts, layout, _SHAPES + vocabulary, modified=True, min_count=min_count)
 
-    def measure(texts: Texts, names: pa.Array) -> dict:
+    def read(texts: Texts, names: pa.Array) -> tuple:
         words = Words(texts)
-        ngrams, places = factorize(known.value.ngrams(layout, texts, words, names))
-        surprise = model.value.surprise(ngrams ^ _SECOND_FOLD)[places]
-        return text_counts(texts, words) | {"bits": sums(surprise, words.bounds)}
+        return known.value.ngrams(layout, texts, words, names), words.bounds, text_counts(texts, words)
 
-    fields = ", ".join([*(f"{name} long" for name in COUNTS), "bits double"])
-    scored = settle(with_fields(docs, per_text(measure, fields, "text", "lang")).drop("text"))
+    reading = Reading(read, ", ".join(f"{name} long" for name in COUNTS), ["text", "lang"])
+    scored = settle(Scorer.of(estimates, [_SECOND_FOLD], max_broadcast_bytes).score(docs, reading).drop("text"))
     # Rounding lets tasks count equal values before the quartiles' shuffle.
-    entropy = F.round(F.try_divide("bits", "n_words"), 4)
+    entropy = F.round(F.try_divide(F.col("bits")[0], "n_words"), 4)
     scored = scored.withColumns({"entropy": entropy, "base_failed": breaks_rules()})
     limits = _limits(scored.where(~F.col("base_failed")), bands)
     return scored.join(F.broadcast(limits), "lang", "left").select(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tapelake.llm.kneser_ney import LANGUAGE_SHIFT, Layout, estimate, languages_of
-from tests.builders import frame
+from tests.builders import frame, values
 
 ALPHABET, LAYOUT = 30, Layout(3)
 SYMBOLS = np.minimum(np.random.default_rng(0).zipf(1.5, 600), ALPHABET)
@@ -40,19 +40,37 @@ def textbook(counts: Counter, ngram: tuple, modified: bool) -> float:
 
 @pytest.mark.parametrize("modified", [False, True])
 def test_probabilities_follow_the_textbook_formula(modified):
-    model = fitted(modified=modified, min_count=1, max_ngrams=10**6)
+    model = fitted(modified=modified, min_count=1).in_memory()
     for context in [(0, 0), (1, 1), (2, 1), (29, 1), (29, 29)]:
         expected = [textbook(TRIGRAMS, (*context, symbol), modified) for symbol in range(1, ALPHABET + 1)]
         assert distribution(model, *context) == pytest.approx(expected, rel=1e-5)
     assert distribution(model, 1, 1, language=0) == pytest.approx(1 / ALPHABET)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one():
-    model = fitted(modified=True, min_count=1, max_ngrams=40)
-    assert 0 < sum(np.count_nonzero(shares.values) for shares, _ in model.levels) <= 40
+def test_a_model_without_its_rare_ngrams_keeps_its_bound_and_still_sums_to_one():
+    estimates = fitted(modified=True, min_count=5)
+    model = estimates.in_memory()
+    stored = [np.count_nonzero(shares.values) for shares, _ in model.levels]
+    assert (stored[-1], sum(stored)) == (sum(count >= 5 for count in TRIGRAMS.values()), estimates.size)
+    assert sum(it.hashes.nbytes + it.values.nbytes for level in model.levels for it in level) <= estimates.most_bytes
     assert [distribution(model, first, 1).sum() for first in range(5)] == pytest.approx([1] * 5, rel=1e-5)
 
 
+def test_joins_give_the_surprises_of_the_hash_arrays():
+    estimates, symbols = fitted(modified=True, min_count=2), np.random.default_rng(1).permutation(SYMBOLS)
+    ngrams = LAYOUT.ngrams(symbols, np.array([0, len(symbols)]))
+    keys = np.unique([ngrams, ngrams | 1 << LANGUAGE_SHIFT])
+    joined = values(estimates.with_surprise(frame("key long", zip(keys.tolist()))), "key", "surprise")
+    assert [surprise for _, surprise in joined] == pytest.approx(estimates.in_memory().surprise(keys), rel=1e-5)
+
+
+@pytest.mark.parametrize("at_most", [0, 10, 10**6])
+def test_the_most_frequent_ngrams_keep_their_bound(at_most):
+    first_left_out = [*sorted(TRIGRAMS.values(), reverse=True)[at_most:], 0][0]
+    chosen = fitted(modified=False, min_count=1).most_frequent(at_most)
+    assert values(chosen, "count") == sorted(count for count in TRIGRAMS.values() if count > first_left_out)
+
+
 def test_ngrams_do_not_reach_into_the_text_before():
     keys = Layout(2).ngrams(np.array([1, 2, 3]), np.array([0, 2, 2, 3, 3]))
     assert keys.tolist() == [1, 1 << Layout(2).bits | 2, 3]

@@ -50,3 +50,14 @@ def test_a_tie_goes_to_the_first_language():
 def test_nothing_learned_means_nothing_determined():
     found = LanguageIdentifier.train(documents()).identify(documents("text"))
     assert values(found, "lang_pred", "rejected") == [("und", True)]
+
+
+def test_models_too_large_to_broadcast_give_the_same_answers():
+    taught = documents(*((seed, prose(seed, language=name), name) for name in SYLLABLES for seed in range(10)))
+    rows = [(number, prose(100 + number, 30, name)) for number, name in enumerate(SYLLABLES)]
+    asked = with_clashes(documents(*rows, rows[0], (0, "Foreign words"), (None, prose(7)), (8, None), (9, "")))
+    whole, parted = (LanguageIdentifier.train(taught, max_broadcast_bytes=limit) for limit in (2**26, 5000))
+    assert whole.scorer.remote is None and parted.scorer.remote is not None
+    columns = "doc_id", "text", "lang_pred", "rejected", "cross_entropy", "score", "row"
+    expected = [pytest.approx(row, abs=1e-5) for row in values(whole.identify(asked), *columns)]
+    assert values(parted.identify(asked), *columns) == expected

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tapelake.llm.perplexity import filter_by_perplexity
 from tapelake.llm.rules import COUNTS, text_counts
 from tapelake.llm.texts import Texts, Words
+from tests.builders import values
 from tests.llm.corpora import documents, with_clashes, words_of
 
 
@@ -65,3 +66,14 @@ def test_both_bands_reject_and_differ_by_language(judged):
 def test_texts_without_enough_words_fail_the_rules(judged):
     assert [(judged[key].base_failed, judged[key].kept) for key in (403, 404, None)] == [(True, False)] * 3
     assert (judged[403].n_words, judged[403].perplexity) == (0, None)
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts():
+    rows = [(number, chain(number, 8), "tight") for number in range(60)]
+    docs = documents(*rows, rows[0], (0, rows[0][1], "other"), (None, chain(1, 200), "tight"), (61, None, None))
+    columns = "doc_id", "n_words", "kept", "perplexity"
+    whole, *parted = (
+        values(filter_by_perplexity(docs, min_count=2, max_broadcast_bytes=limit).fillna(-1), *columns)
+        for limit in (2**26, 5000, 0)
+    )
+    assert parted == [[pytest.approx(row, rel=1e-4) for row in whole]] * 2
