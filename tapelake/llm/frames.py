@@ -21,14 +21,14 @@ _WHILE_SETTLING = {
 }
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, *, result: bool = False) -> DataFrame:
     """Stage rows in the shared folder, and free the shuffle files that led to them.
 
     An aggregate is settled before it is joined back to its input: Spark then knows its size, and can split a hot
     key's side of the join, which it cannot do while the aggregate shares the join's partitioning.
     """
     with settings(rows.sparkSession, _WHILE_SETTLING):
-        return stage(rows)
+        return stage(rows, result=result)
 
 
 def parts_for(total: int | None, per_part: int) -> int:

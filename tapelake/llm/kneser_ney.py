@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.folders import staging_scope
 from tapelake.llm.arrays import mix, tally
 from tapelake.llm.frames import settle
 from tapelake.llm.texts import Texts, chunks
@@ -74,6 +75,11 @@ class HashArray:
         order = np.argsort(hashes)
         return cls(np.append(hashes[order], _END_OF_HASHES), np.append(values[order], 0).astype(np.float32))
 
+    @classmethod
+    def collect(cls, rows: DataFrame, value: str) -> "HashArray":
+        """The map from ``key`` to ``value`` of rows whose number the caller has checked."""
+        return cls.of(*_columns(rows.select("key", F.col(value).cast("float"))).values())
+
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         wanted = mix(keys)
         places = self._first_places.take((wanted >> self._shift).view(np.int64))
@@ -112,50 +118,52 @@ class Model:
 
 @dataclass(frozen=True)
 class Estimates:
-    """A model as a ``table`` of ``size`` n-grams, with ``length``, ``key``, ``count`` and discounted ``share``."""
+    """A model as two staged tables by ``length`` and ``key``: the ``count`` and the discounted ``share`` of every
+    stored n-gram, and the ``backoff`` weight of every context.
+    """
 
     layout: Layout
     alphabet: int
-    table: DataFrame
-    size: int
+    ngrams: DataFrame
+    contexts: DataFrame
 
-    @property
-    def most_bytes(self) -> int:
-        """What ``in_memory`` takes if no two n-grams share a context."""
-        return 2 * BYTES_PER_ENTRY * self.size
+    def size(self) -> int:
+        """The bytes of the model's hash arrays."""
+        return BYTES_PER_ENTRY * (self.ngrams.count() + self.contexts.count() + 2 * self.layout.order)
 
     def in_memory(self) -> Model:
-        """The whole model in hash arrays. Check ``most_bytes`` first."""
-        stored = _columns(self.table.select(F.col("length").cast("byte"), "key", "share"))
-
-        def level(length: int) -> tuple[HashArray, HashArray]:
-            keys, shares = (stored[name][stored["length"] == length] for name in ("key", "share"))
-            contexts, members = np.unique(keys & self.layout.context_mask, return_inverse=True)
-            return HashArray.of(keys, shares), HashArray.of(contexts, 1 - np.bincount(members, shares, len(contexts)))
-
-        return Model(self.layout, self.alphabet, [level(length) for length in range(1, self.layout.order + 1)])
+        """The whole model in hash arrays. Check its ``size`` first."""
+        levels = [
+            (HashArray.collect(ngrams, "share"), HashArray.collect(contexts, "backoff"))
+            for ngrams, contexts in self._levels()
+        ]
+        return Model(self.layout, self.alphabet, levels)
 
     def with_surprise(self, keys: DataFrame) -> DataFrame:
         """Add the ``surprise`` of every ``key``, as ``Model.surprise`` gives it, by two joins for each length."""
         rows = keys.withColumn("probability", F.lit(1 / self.alphabet))
-        context = F.col("suffix").bitwiseAND(self.layout.context_mask).alias("context")
-        for length in range(1, self.layout.order + 1):
-            shares = self.table.where(F.col("length") == length).select(F.col("key").alias("suffix"), "share")
-            backoffs = settle(shares.groupBy(context).agg((1 - F.sum("share")).alias("backoff")))
-            rows = rows.withColumn("suffix", F.col("key").bitwiseAND(self.layout.mask(length))).select("*", context)
-            rows = rows.join(settle(shares), "suffix", "left").join(backoffs, "context", "left")
-            probability = F.expr("coalesce(share, 0) + coalesce(backoff, 1) * probability")
-            rows = rows.select(*keys.columns, probability.alias("probability"))
+        for length, (ngrams, contexts) in enumerate(self._levels(), 1):
+            suffix = F.col("key").bitwiseAND(self.layout.mask(length))
+            rows = (
+                rows.withColumns({"suffix": suffix, "context": suffix.bitwiseAND(self.layout.context_mask)})
+                .join(settle(ngrams.selectExpr("key AS suffix", "share")), "suffix", "left")
+                .join(settle(contexts.selectExpr("key AS context", "backoff")), "context", "left")
+                .selectExpr(*keys.columns, "coalesce(share, 0) + coalesce(backoff, 1) * probability AS probability")
+            )
         return rows.select(*keys.columns, (-F.log2("probability")).alias("surprise"))
 
     def most_frequent(self, at_most: int) -> DataFrame:
         """The rows of the full-length n-grams from the least count on that leaves ``at_most`` of them."""
-        longest = self.table.where(F.col("length") == self.layout.order)
+        longest = self.ngrams.where(F.col("length") == self.layout.order)
         histogram = _columns(longest.groupBy(_rounded_down(F.col("count")).alias("floor")).count())
         order = np.argsort(-histogram["floor"])
         fitting = histogram["floor"][order][np.cumsum(histogram["count"][order]) <= at_most]
         return longest.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max)))
 
+    def _levels(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        for length in range(1, self.layout.order + 1):
+            yield self.ngrams.where(F.col("length") == length), self.contexts.where(F.col("length") == length)
+
 
 def languages_of(rows: DataFrame, at_most: int = MAX_LANGUAGES) -> list[str]:
     """The sorted values of ``lang``, which must not be null. Too many are an error."""
@@ -179,9 +187,10 @@ def count_keys(rows: DataFrame, keys_of: Callable[[Texts, pa.Array], np.ndarray]
             yield from pa.table({"key": keys, "count": counts}).to_batches(100_000)
 
     partial = rows.select("text", "lang").mapInArrow(partial_counts, "key long, count long")
-    return settle(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+@staging_scope()
 def estimate(counts: DataFrame, layout: Layout, alphabet: int, *, modified: bool, min_count: int) -> Estimates:
     """The model for the counts of all full-length n-grams over ``alphabet`` symbols.
 
@@ -189,23 +198,22 @@ def estimate(counts: DataFrame, layout: Layout, alphabet: int, *, modified: bool
     come from all n-grams. Those with ``min_count`` are stored, however many they are. The mass of the others goes to
     the shorter context, so probabilities still sum to one.
     """
-    levels = [counts.withColumn("length", F.lit(layout.order))]
+    levels = [settle(counts).withColumn("length", F.lit(layout.order))]
     for length in range(layout.order - 1, 0, -1):
         shorter = levels[-1].groupBy(F.col("key").bitwiseAND(layout.mask(length)).alias("key")).count()
         levels.append(settle(shorter).withColumn("length", F.lit(length)))
     ngrams = reduce(DataFrame.unionByName, levels).withColumn("context", F.col("key").bitwiseAND(layout.context_mask))
 
     ngrams = ngrams.withColumns({"language": F.shiftright("key", LANGUAGE_SHIFT), "class": F.least("count", F.lit(5))})
-    is_stored = F.col("count") >= min_count
-    spectrum = ngrams.groupBy("length", "language", "class")
-    spectrum = _columns(spectrum.agg(F.count("*").alias("ngrams"), F.count_if(is_stored).alias("stored")))
+    spectrum = _columns(ngrams.groupBy("length", "language", "class").agg(F.count("*").alias("ngrams")))
     discounts = counts.sparkSession.createDataFrame(_discounts(spectrum, layout.order, modified))
 
     totals = ngrams.groupBy("length", "context").agg(F.sum("count").alias("total"))
-    stored = ngrams.where(is_stored).join(F.broadcast(discounts), ["length", "language", "class"])
+    stored = ngrams.where(F.col("count") >= min_count).join(F.broadcast(discounts), ["length", "language", "class"])
     share = ((F.col("count") - F.col("discount")) / F.col("total")).alias("share")
-    table = stored.join(totals, ["length", "context"]).select("length", "key", "count", share)
-    return Estimates(layout, alphabet, table, int(spectrum["stored"].sum()))
+    stored = settle(stored.join(totals, ["length", "context"]).select("length", "key", "count", share), result=True)
+    contexts = stored.groupBy("length", F.col("key").bitwiseAND(layout.context_mask).alias("key"))
+    return Estimates(layout, alphabet, stored, settle(contexts.agg((1 - F.sum("share")).alias("backoff")), result=True))
 
 
 def _columns(rows: DataFrame) -> dict[str, np.ndarray]:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.folders import staging_scope
 from tapelake.llm.arrays import factorize, lookup, mix
 from tapelake.llm.frames import Shared, settle
 from tapelake.llm.kneser_ney import (
@@ -138,6 +139,7 @@ def _word_keys(layout: Layout, texts: Texts, words: Words, names: pa.Array, lang
     return folds | language_bits(names, languages, words.bounds) | hashes | shapes
 
 
+@staging_scope()
 def _frequent_words(docs: DataFrame, layout: Layout, size: int, min_count: int) -> _Vocabulary:
     """Words rank by the lesser of their counts in the two folds, which copies of a passage can't raise.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -43,20 +43,19 @@ class Scorer:
 
     @classmethod
     def of(cls, estimates: Estimates, variants: Sequence[int], max_broadcast_bytes: int) -> Scorer:
-        spark = estimates.table.sparkSession
-        if estimates.most_bytes <= max_broadcast_bytes:
+        spark = estimates.ngrams.sparkSession
+        if not variants or estimates.size() <= max_broadcast_bytes:
             return cls(variants, Shared(spark, estimates.in_memory()))
-        remote, forms = replace(estimates, table=settle(estimates.table)), sorted({0, *variants})
-        frequent = remote.most_frequent(max_broadcast_bytes // (BYTES_PER_ENTRY * len(forms)))
+        forms = sorted({0, *variants})
+        frequent = estimates.most_frequent(max_broadcast_bytes // (BYTES_PER_ENTRY * len(forms)))
         plain = frequent.select(F.col("key").bitwiseAND(~reduce(or_, forms)).alias("ngram"))
-        finished = remote.with_surprise(_in_variants(plain, forms)).select("key", "surprise").toArrow()
-        excerpt = _Excerpt(HashArray.of(*(column.to_numpy() for column in finished.columns)))
-        return cls(variants, Shared(spark, excerpt), remote)
+        excerpt = _Excerpt(HashArray.collect(estimates.with_surprise(_in_variants(plain, forms)), "surprise"))
+        return cls(variants, Shared(spark, excerpt), estimates)
 
     def score(self, rows: DataFrame, reading: Reading, result: Callable[[Column], Column] = lambda it: it) -> DataFrame:
         """Add the fields of ``result(measured)``, a struct of the reading's fields and the ``bits`` of each variant."""
         if self.remote is None:
-            return with_fields(rows, once(self._measure(reading).dropFields("missed"), result))
+            return with_fields(rows, once(self._measure(reading), lambda it: result(it.dropFields("missed"))))
         key = row_key("doc_id", *reading.columns)
         partial = rows.select(key, F.monotonically_increasing_id().alias("copy"), self._measure(reading).alias("it"))
         partial = settle(partial.select("row", "copy", "it.*"))

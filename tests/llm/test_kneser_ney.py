@@ -47,12 +47,12 @@ def test_probabilities_follow_the_textbook_formula(modified):
     assert distribution(model, 1, 1, language=0) == pytest.approx(1 / ALPHABET)
 
 
-def test_a_model_without_its_rare_ngrams_keeps_its_bound_and_still_sums_to_one():
+def test_a_model_without_its_rare_ngrams_knows_its_size_and_still_sums_to_one():
     estimates = fitted(modified=True, min_count=5)
     model = estimates.in_memory()
     stored = [np.count_nonzero(shares.values) for shares, _ in model.levels]
-    assert (stored[-1], sum(stored)) == (sum(count >= 5 for count in TRIGRAMS.values()), estimates.size)
-    assert sum(it.hashes.nbytes + it.values.nbytes for level in model.levels for it in level) <= estimates.most_bytes
+    assert (stored[-1], sum(stored)) == (sum(count >= 5 for count in TRIGRAMS.values()), estimates.ngrams.count())
+    assert sum(it.hashes.nbytes + it.values.nbytes for level in model.levels for it in level) == estimates.size()
     assert [distribution(model, first, 1).sum() for first in range(5)] == pytest.approx([1] * 5, rel=1e-5)
 
 
