@@ -4,6 +4,7 @@ The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Te
 Symbols, be they words or characters, are small positive integers, so an n-gram and its language fit one 64-bit key.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -116,6 +117,18 @@ class Model:
         return -np.log2(probability)
 
 
+@dataclass(frozen=True)
+class Term:
+    """One addend of an n-gram's surprise: the ``bits`` of the row whose ``key`` is the n-gram under ``mask``, or 0."""
+
+    mask: int
+    rows: DataFrame
+
+    @cached_property
+    def entries(self) -> int:
+        return self.rows.count()
+
+
 @dataclass(frozen=True)
 class Estimates:
     """A model as two staged tables by ``length`` and ``key``: the ``count`` and the discounted ``share`` of every
@@ -139,18 +152,26 @@ class Estimates:
         ]
         return Model(self.layout, self.alphabet, levels)
 
-    def with_surprise(self, keys: DataFrame) -> DataFrame:
-        """Add the ``surprise`` of every ``key``, as ``Model.surprise`` gives it, by two joins for each length."""
-        rows = keys.withColumn("probability", F.lit(1 / self.alphabet))
+    @cached_property
+    def terms(self) -> list[Term]:
+        """The model as staged terms that add up, with the bits of a uniform guess, to ``Model.surprise``.
+
+        At each length, the context charges for backing off and a stored n-gram refunds what its own share saves. No
+        term needs another's value, so each can be looked up wherever it is kept.
+        """
+        terms = []
         for length, (ngrams, contexts) in enumerate(self._levels(), 1):
-            suffix = F.col("key").bitwiseAND(self.layout.mask(length))
-            rows = (
-                rows.withColumns({"suffix": suffix, "context": suffix.bitwiseAND(self.layout.context_mask)})
-                .join(settle(ngrams.selectExpr("key AS suffix", "share")), "suffix", "left")
-                .join(settle(contexts.selectExpr("key AS context", "backoff")), "context", "left")
-                .selectExpr(*keys.columns, "coalesce(share, 0) + coalesce(backoff, 1) * probability AS probability")
-            )
-        return rows.select(*keys.columns, (-F.log2("probability")).alias("surprise"))
+            mask = self.layout.mask(length)
+            charges = contexts.selectExpr("key", "-log2(backoff) AS bits")
+            terms.append(Term(mask & self.layout.context_mask, settle(charges)))
+            backed_off = self._with_sum(ngrams.select("key", "share"), terms)
+            refunds = backed_off.selectExpr("key", "-log2(1 + share * pow(2, surprise)) AS bits")
+            terms.append(Term(mask, settle(refunds)))
+        return terms
+
+    def with_surprise(self, keys: DataFrame) -> DataFrame:
+        """Add the ``surprise`` of every ``key``, as ``Model.surprise`` gives it, by a join with each term."""
+        return self._with_sum(keys, self.terms)
 
     def most_frequent(self, at_most: int) -> DataFrame:
         """The rows of the full-length n-grams from the least count on that leaves ``at_most`` of them."""
@@ -160,6 +181,16 @@ class Estimates:
         fitting = histogram["floor"][order][np.cumsum(histogram["count"][order]) <= at_most]
         return longest.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max)))
 
+    def _with_sum(self, keys: DataFrame, terms: Sequence[Term]) -> DataFrame:
+        rows = keys.withColumn("surprise", F.lit(math.log2(self.alphabet)))
+        for term in terms:
+            rows = (
+                rows.withColumn("masked", F.col("key").bitwiseAND(term.mask))
+                .join(term.rows.selectExpr("key AS masked", "bits"), "masked", "left")
+                .selectExpr(*keys.columns, "surprise + coalesce(bits, 0) AS surprise")
+            )
+        return rows
+
     def _levels(self) -> Iterator[tuple[DataFrame, DataFrame]]:
         for length in range(1, self.layout.order + 1):
             yield self.ngrams.where(F.col("length") == length), self.contexts.where(F.col("length") == length)

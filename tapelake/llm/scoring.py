@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tapelake.llm.arrays import bounds_of, factorize, sums
 from tapelake.llm.frames import Shared, once, row_key, settle, with_fields, with_findings
-from tapelake.llm.kneser_ney import BYTES_PER_ENTRY, Estimates, HashArray
+from tapelake.llm.kneser_ney import BYTES_PER_ENTRY, Estimates, HashArray, Term
+from tapelake.llm.term_shards import term_bits
 from tapelake.llm.texts import Texts, per_text
 
 
@@ -33,49 +35,54 @@ class Reading(NamedTuple):
 class Scorer:
     """Sums a model's surprise over each text, once for each of the ``variants``: language bits to flip in its n-grams.
 
-    A model that fits the broadcast limit goes to the texts whole. Of a larger one they get the finished surprises of
-    the most frequent n-grams, and only the other n-grams are shuffled to the ``remote`` table. The sums are the same.
+    A model that fits the broadcast limit goes to the texts whole. Of a larger one they get the smallest terms and the
+    finished surprises of the most frequent n-grams. Only the other n-grams are sent to the shards of the ``remote``
+    terms, to one term at a time. The sums are the same.
     """
 
     variants: Sequence[int]
     local: Shared
-    remote: Estimates | None = None
+    remote: Sequence[Term] | None = None
 
     @classmethod
     def of(cls, estimates: Estimates, variants: Sequence[int], max_broadcast_bytes: int) -> Scorer:
         spark = estimates.ngrams.sparkSession
         if not variants or estimates.size() <= max_broadcast_bytes:
             return cls(variants, Shared(spark, estimates.in_memory()))
+        half = max_broadcast_bytes // (2 * BYTES_PER_ENTRY)
+        terms = sorted(estimates.terms, key=lambda term: term.entries)
+        small = np.count_nonzero(np.cumsum([term.entries for term in terms]) <= half)
         forms = sorted({0, *variants})
-        frequent = estimates.most_frequent(max_broadcast_bytes // (BYTES_PER_ENTRY * len(forms)))
-        plain = frequent.select(F.col("key").bitwiseAND(~reduce(or_, forms)).alias("ngram"))
-        excerpt = _Excerpt(HashArray.collect(estimates.with_surprise(_in_variants(plain, forms)), "surprise"))
-        return cls(variants, Shared(spark, excerpt), estimates)
+        frequent = estimates.most_frequent(half // len(forms))
+        excerpt = _Excerpt(
+            HashArray.collect(settle(estimates.with_surprise(_in_all_forms(frequent, forms))), "surprise"),
+            math.log2(estimates.alphabet),
+            [(term.mask, HashArray.collect(term.rows, "bits")) for term in terms[:small]],
+        )
+        return cls(variants, Shared(spark, excerpt), terms[small:])
 
     def score(self, rows: DataFrame, reading: Reading, result: Callable[[Column], Column] = lambda it: it) -> DataFrame:
         """Add the fields of ``result(measured)``, a struct of the reading's fields and the ``bits`` of each variant."""
-        if self.remote is None:
+        if not self.remote:
             return with_fields(rows, once(self._measure(reading), lambda it: result(it.dropFields("missed"))))
         key = row_key("doc_id", *reading.columns)
         partial = rows.select(key, F.monotonically_increasing_id().alias("copy"), self._measure(reading).alias("it"))
         partial = settle(partial.select("row", "copy", "it.*"))
-        bits = F.transform("bits", lambda local, variant: local + F.coalesce(F.get("rest", variant), F.lit(0.0)))
+        bits = F.transform("bits", lambda local, variant: local + F.coalesce(F.col("rest")[variant], F.lit(0.0)))
         whole = partial.join(self._remote_bits(partial), "copy", "left").withColumn("bits", bits)
         return with_findings(rows, key, settle(whole.drop("copy", "missed", "rest").dropDuplicates(["row"])), result)
 
     def _measure(self, reading: Reading) -> Column:
-        """The reading's fields, the ``bits`` of the n-grams that tasks can score, and the others as ``missed``."""
-        variants, local, read = self.variants, self.local, reading.read
+        """The reading's fields, the ``bits`` that tasks know of, and as ``missed`` the n-grams that may have more."""
+        variants, local, read, is_whole = self.variants, self.local, reading.read, not self.remote
 
         def measure(texts: Texts, *others: pa.Array) -> dict:
             ngrams, bounds, fields = read(texts, *others)
             distinct, places = factorize(ngrams)
-            bits, unknown = np.empty((len(texts), len(variants))), np.zeros(len(distinct), bool)
+            bits = np.empty((len(texts), len(variants)))
             for number, variant in enumerate(variants):
-                surprise = local.value.surprise(distinct ^ variant)
-                unknown = np.isnan(surprise)
-                bits[:, number] = sums(np.where(unknown, 0, surprise).take(places), bounds)
-            missed = np.flatnonzero(unknown.take(places)) if unknown.any() else np.empty(0, np.int64)
+                bits[:, number] = sums(local.value.surprise(distinct ^ variant).take(places), bounds)
+            missed = np.empty(0, np.int64) if is_whole else np.flatnonzero(local.value.lacks(distinct).take(places))
             lists = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), ngrams[missed])
             every = pa.ListArray.from_arrays(bounds_of([len(variants)] * len(texts)), bits.ravel())
             return {**fields, "bits": every, "missed": lists}
@@ -83,26 +90,38 @@ class Scorer:
         return per_text(measure, f"{reading.fields}, bits array<double>, missed array<long>", *reading.columns)
 
     def _remote_bits(self, partial: DataFrame) -> DataFrame:
-        """For each ``copy`` with ``missed`` n-grams, the ``rest`` of its bits by variant."""
-        missed = partial.select("copy", F.explode("missed").alias("ngram"))
-        answers = self.remote.with_surprise(settle(_in_variants(missed, self.variants))).drop("key")
-        totals = missed.join(settle(answers), "ngram").groupBy("copy", "variant").agg(F.sum("surprise").alias("bits"))
-        in_order = F.sort_array(F.collect_list(F.struct("variant", "bits")))
-        return settle(totals.groupBy("copy").agg(in_order["bits"].alias("rest")))
+        """For each ``copy`` with ``missed`` n-grams in a remote term, the ``rest`` of its bits as a map by variant."""
+        missed = partial.select("copy", F.col("missed").alias("ngrams"))
+        by_term = reduce(DataFrame.union, (settle(term_bits(term, missed, self.variants)) for term in self.remote))
+        totals = by_term.groupBy("copy", "variant").agg(F.sum("bits").alias("bits"))
+        rest = F.map_from_entries(F.collect_list(F.struct("variant", "bits")))
+        return settle(totals.groupBy("copy").agg(rest.alias("rest")))
 
 
 @dataclass(frozen=True)
 class _Excerpt:
-    """The surprises of some n-grams, each in all its variants. Any other gets NaN."""
-
-    surprises: HashArray
+    """The ``finished`` surprises of some n-grams, each in all its variants. Any other n-gram gets the ``uniform`` bits
+    and those of some ``terms``, each a mask and a hash array.
+    """
 
-    def surprise(self, keys: np.ndarray) -> np.ndarray:
-        return self.surprises.get(keys, np.nan)
+    finished: HashArray
+    uniform: float
+    terms: Sequence[tuple[int, HashArray]]
 
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        return np.isnan(self.finished.get(keys, np.nan))
 
-def _in_variants(rows: DataFrame, variants: Sequence[int]) -> DataFrame:
-    """Every distinct ``ngram`` with the number of each ``variant`` and its ``key`` in that."""
-    flips = F.posexplode(F.lit(list(variants)).cast("array<long>")).alias("variant", "flip")
-    varied = rows.select("ngram").distinct().select("ngram", flips)
-    return varied.select("ngram", "variant", F.col("ngram").bitwiseXOR(F.col("flip")).alias("key"))
+    def surprise(self, keys: np.ndarray) -> np.ndarray:
+        bits = self.finished.get(keys, np.nan).astype(np.float64)
+        others = np.flatnonzero(np.isnan(bits))
+        bits[others] = self.uniform
+        for mask, term in self.terms:
+            bits[others] += term.get(keys[others] & mask, 0)
+        return bits
+
+
+def _in_all_forms(ngrams: DataFrame, forms: Sequence[int]) -> DataFrame:
+    """Every ``key`` with each of the ``forms`` in place of the language bits that they cover, without repeats."""
+    plain = ngrams.select(F.col("key").bitwiseAND(~reduce(or_, forms)).alias("plain")).distinct()
+    varied = plain.select("plain", F.explode(F.lit(list(forms)).cast("array<long>")).alias("form"))
+    return varied.select(F.col("plain").bitwiseXOR(F.col("form")).alias("key"))
