@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney n-gram models, one per language, counted by Spark and kept in sorted hash arrays.
 
 The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-Symbols, be they words or characters, are small positive integers, so an n-gram and its language fit one 64-bit key.
+Symbols are small positive integers, so an n-gram and its language fit one 64-bit key. For words, see ``word_model``.
 """
 
 import math
@@ -176,10 +176,7 @@ class Estimates:
     def most_frequent(self, at_most: int) -> DataFrame:
         """The rows of the full-length n-grams from the least count on that leaves ``at_most`` of them."""
         longest = self.ngrams.where(F.col("length") == self.layout.order)
-        histogram = _columns(longest.groupBy(_rounded_down(F.col("count")).alias("floor")).count())
-        order = np.argsort(-histogram["floor"])
-        fitting = histogram["floor"][order][np.cumsum(histogram["count"][order]) <= at_most]
-        return longest.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max)))
+        return longest.where(F.col("count") >= least_count(longest, at_most))
 
     def _with_sum(self, keys: DataFrame, terms: Sequence[Term]) -> DataFrame:
         rows = keys.withColumn("surprise", F.lit(math.log2(self.alphabet)))
@@ -236,8 +233,7 @@ def estimate(counts: DataFrame, layout: Layout, alphabet: int, *, modified: bool
     ngrams = reduce(DataFrame.unionByName, levels).withColumn("context", F.col("key").bitwiseAND(layout.context_mask))
 
     ngrams = ngrams.withColumns({"language": F.shiftright("key", LANGUAGE_SHIFT), "class": F.least("count", F.lit(5))})
-    spectrum = _columns(ngrams.groupBy("length", "language", "class").agg(F.count("*").alias("ngrams")))
-    discounts = counts.sparkSession.createDataFrame(_discounts(spectrum, layout.order, modified))
+    discounts = counts.sparkSession.createDataFrame(discounts_of(ngrams, layout.order, modified))
 
     totals = ngrams.groupBy("length", "context").agg(F.sum("count").alias("total"))
     stored = ngrams.where(F.col("count") >= min_count).join(F.broadcast(discounts), ["length", "language", "class"])
@@ -247,6 +243,14 @@ def estimate(counts: DataFrame, layout: Layout, alphabet: int, *, modified: bool
     return Estimates(layout, alphabet, stored, settle(contexts.agg((1 - F.sum("share")).alias("backoff")), result=True))
 
 
+def least_count(rows: DataFrame, at_most: int) -> int:
+    """The ``count`` from which on there are ``at_most`` rows."""
+    histogram = _columns(rows.groupBy(_rounded_down(F.col("count")).alias("floor")).count())
+    order = np.argsort(-histogram["floor"])
+    fitting = histogram["floor"][order][np.cumsum(histogram["count"][order]) <= at_most]
+    return int(fitting.min(initial=np.iinfo(np.int64).max))
+
+
 def _columns(rows: DataFrame) -> dict[str, np.ndarray]:
     table = rows.toArrow()
     return {name: table[name].to_numpy() for name in table.column_names}
@@ -258,8 +262,9 @@ def _rounded_down(count: Column) -> Column:
     return F.when(count <= _EXACT_COUNTS, count).otherwise(power)
 
 
-def _discounts(spectrum: dict[str, np.ndarray], order: int, modified: bool) -> pa.Table:
+def discounts_of(ngrams: DataFrame, order: int, modified: bool) -> pa.Table:
     """The ``discount`` for each ``length``, ``language`` and ``class`` of counts: one to four, and five for more."""
+    spectrum = _columns(ngrams.groupBy("length", "language", "class").agg(F.count("*").alias("ngrams")))
     lengths, languages, classes = (spectrum[name] for name in ("length", "language", "class"))
     seen = np.zeros((order, MAX_LANGUAGES, 5))
     seen[lengths - 1, languages, classes - 1] = spectrum["ngrams"]

@@ -1,8 +1,6 @@
 """Rejecting documents that a word n-gram model of their language finds too surprising or too predictable."""
 
 import math
-import string
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,40 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import staging_scope
-from tapelake.llm.arrays import factorize, lookup, mix
-from tapelake.llm.frames import Shared, settle
-from tapelake.llm.kneser_ney import (
-    LANGUAGE_SHIFT,
-    MAX_LANGUAGES,
-    Layout,
-    count_keys,
-    estimate,
-    language_bits,
-    languages_of,
-)
-from tapelake.llm.rules import COUNTS, breaks_rules, text_counts
+from tapelake.llm.frames import settle
+from tapelake.llm.kneser_ney import languages_of
+from tapelake.llm.rules import COUNTS, breaks_rules, has_symbol, text_counts
 from tapelake.llm.scoring import Reading, Scorer
-from tapelake.llm.texts import Texts, Words, byte_table
-from tapelake.operators.ordering import top_rows
+from tapelake.llm.texts import Texts, Words
+from tapelake.llm.word_model import GUESS_BITS, MAX_WORD_LANGUAGES, WITHOUT_CONTEXT, WordModel, count_addends
 from tapelake.operators.quantiles import exact_quantiles
 
-# A word's shape has one bit for each kind of ASCII character in it. Apostrophes and hyphens count as small letters.
-_SMALL, _CAPITAL, _DIGIT, _SYMBOL, _PAUSE, _STOP = 1, 2, 4, 8, 16, 32
-_KINDS = byte_table(
-    {
-        string.punctuation: _SYMBOL,
-        string.ascii_lowercase + "'-": _SMALL,
-        string.ascii_uppercase: _CAPITAL,
-        string.digits: _DIGIT,
-        ",;:": _PAUSE,
-        ".?!": _STOP,
-    }
-)
-_SHAPES = 64
-
-# Each language has two models, told apart by the highest bit of the language number.
-_SECOND_FOLD = MAX_LANGUAGES // 2 << LANGUAGE_SHIFT
-
 
 @dataclass(frozen=True)
 class Bands:
@@ -59,61 +31,31 @@ class Bands:
     above: float = 4.0
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """Gives each language's frequent words a symbol of their own, and all others the symbol of their shape."""
-
-    languages: Sequence[str]
-    keys: np.ndarray
-    symbols: np.ndarray
-
-    def ngrams(self, layout: Layout, texts: Texts, words: Words, names: pa.Array) -> np.ndarray:
-        """The n-gram at each word, in that word's language and fold."""
-        keys = _word_keys(layout, texts, words, names, self.languages)
-        distinct, places = factorize(keys & ~_SECOND_FOLD)
-        symbols = lookup(self.keys, self.symbols, distinct, 1 + distinct % _SHAPES)[places]
-        return layout.ngrams(symbols, words.bounds) | keys & layout.mask(0)
-
-
 def filter_by_perplexity(
     docs: DataFrame,
     *,
     order: int = 3,
-    vocabulary: int = 2048,
     min_count: int = 5,
     bands: Bands = Bands(),
     max_broadcast_bytes: int = 64 * 2**20,
 ) -> DataFrame:
     """Judge every row by the plain rules and by its perplexity under a modified Kneser-Ney model of its ``lang``.
 
-    The models are counted from all the rows. So that a text doesn't look predictable merely for being copied, each
-    n-gram is counted in one of two folds, chosen by the words around it, and scored by the other. A word is counted by
-    its shape unless it is among its language's ``vocabulary`` most frequent, with ``min_count`` in both folds. Every
-    n-gram with ``min_count`` is stored, so the models grow with the corpus; ``max_broadcast_bytes`` decides only how
-    they reach the texts (see ``scoring.Scorer``). The bands come from the exact quartiles of all rows that pass the
-    rules, and include their limits.
+    The models are counted from all the rows, and every word has a symbol of its own (see ``word_model``). An unknown
+    word costs a blind guess, and so does one with any of ``#*$%&|<>``, so that such debris doesn't pass for language by
+    being common. Every n-gram with ``min_count`` in a fold is stored, so the models grow with the corpus;
+    ``max_broadcast_bytes`` decides only how they reach the texts (see ``scoring.Scorer``). The bands come from the
+    exact quartiles of all rows that pass the rules, and include their limits.
 
     Returns one row for each, repeated ones included, with ``doc_id``, the counts of ``rules.text_counts``,
     ``base_failed``, ``kept``, ``perplexity``, ``lower_band`` and ``upper_band``; other input columns are ignored.
     Rows without a ``lang`` form a language of their own. A null or wordless text has counts of 0 and no perplexity,
     and fails the rules. Texts are read whole, and no rows give no rows.
     """
-    layout = Layout(order)
-    if _SHAPES + vocabulary >= 2**layout.bits:
-        raise ValueError(f"A model of order {order} holds fewer than {2**layout.bits - _SHAPES} words a language")
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    known = Shared(docs.sparkSession, _frequent_words(docs, layout, vocabulary, min_count))
-    counts = count_keys(docs, lambda texts, names: known.value.ngrams(layout, texts, Words(texts), names))
-    estimates = estimate(counts, layout, _SHAPES + vocabulary, modified=True, min_count=min_count)
-
-    def read(texts: Texts, names: pa.Array) -> tuple:
-        words = Words(texts)
-        return known.value.ngrams(layout, texts, words, names), words.bounds, text_counts(texts, words)
-
-    reading = Reading(read, ", ".join(f"{name} long" for name in COUNTS), ["text", "lang"])
-    scored = settle(Scorer.of(estimates, [_SECOND_FOLD], max_broadcast_bytes).score(docs, reading).drop("text"))
+    scored = _scored(docs, order, min_count, max_broadcast_bytes)
     # Rounding lets tasks count equal values before the quartiles' shuffle.
-    entropy = F.round(F.try_divide(F.col("bits")[0], "n_words"), 4)
+    entropy = F.round(GUESS_BITS + F.try_divide(F.col("bits")[0], "n_words"), 4)
     scored = scored.withColumns({"entropy": entropy, "base_failed": breaks_rules()})
     limits = _limits(scored.where(~F.col("base_failed")), bands)
     return scored.join(F.broadcast(limits), "lang", "left").select(
@@ -127,33 +69,19 @@ def filter_by_perplexity(
     )
 
 
-def _word_keys(layout: Layout, texts: Texts, words: Words, names: pa.Array, languages: Sequence[str]) -> np.ndarray:
-    """For each word, from the highest bits down: its fold, its language, its hash and its shape.
-
-    The fold is a hash of the n-gram that ends at the word, and of the two words before that.
-    """
-    wider = Layout(layout.order + 2)
-    folds = mix(wider.ngrams(words.hashes >> 64 - wider.bits, words.bounds)).view(np.int64) & _SECOND_FOLD
-    hashes = words.hashes.view(np.int64) & (2**LANGUAGE_SHIFT - _SHAPES)
-    shapes = np.bitwise_or.reduceat(_KINDS.take(texts.data), words.starts)
-    return folds | language_bits(names, languages, words.bounds) | hashes | shapes
-
-
 @staging_scope()
-def _frequent_words(docs: DataFrame, layout: Layout, size: int, min_count: int) -> _Vocabulary:
-    """Words rank by the lesser of their counts in the two folds, which copies of a passage can't raise.
+def _scored(docs: DataFrame, order: int, min_count: int, max_broadcast_bytes: int) -> DataFrame:
+    """Each row's counts, and its ``bits`` beyond those of blind guesses: with its words in context, and without."""
+    model = WordModel(languages_of(docs, MAX_WORD_LANGUAGES), order)
 
-    A mix of letters and symbols is never taken for a word.
-    """
-    languages = languages_of(docs, MAX_LANGUAGES // 2)
-    counts = count_keys(docs, lambda texts, names: _word_keys(layout, texts, Words(texts), names, languages))
-    key = F.col("key")
-    is_mixed = (key.bitwiseAND(_SYMBOL) > 0) & (key.bitwiseAND(_SMALL | _CAPITAL) > 0)
-    words = counts.where((F.col("count") >= min_count) & ~is_mixed).groupBy(key.bitwiseAND(~_SECOND_FOLD).alias("key"))
-    words = words.agg(F.min("count").alias("count"), F.count("*").alias("folds")).where("folds = 2")
-    words = words.withColumn("language", F.shiftright("key", LANGUAGE_SHIFT))
-    ranked = settle(top_rows(words, ["language"], [F.desc("count"), "key"], size)).toArrow().sort_by("key")
-    return _Vocabulary(languages, ranked["key"].to_numpy(), _SHAPES + ranked["rank"].to_numpy())
+    def read(texts: Texts, names: pa.Array) -> tuple:
+        words = Words(texts)
+        symbols = np.where(has_symbol(texts, words), ~words.hashes, words.hashes)
+        return *model.keys(symbols, words.bounds, names), text_counts(texts, words)
+
+    reading = Reading(read, ", ".join(f"{name} long" for name in COUNTS), ["text", "lang"])
+    scorer = Scorer.of_addends(count_addends(model, docs, min_count), [0, WITHOUT_CONTEXT], max_broadcast_bytes)
+    return settle(scorer.score(docs, reading).drop("text"), result=True)
 
 
 def _limits(scored: DataFrame, bands: Bands) -> DataFrame:

@@ -27,6 +27,11 @@ def text_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     }
 
 
+def has_symbol(texts: Texts, words: Words) -> np.ndarray:
+    """Whether each word has a character among ``#*$%&|<>``."""
+    return np.logical_or.reduceat(_SYMBOLS.take(texts.data), words.starts)
+
+
 def breaks_rules(min_words: int = 20, max_repeated_percent: int = 30) -> Column:
     """Whether a row's ``COUNTS`` show a text that is too short or too repetitive."""
     words = F.col("n_words")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapelake.llm.arrays import bounds_of, factorize, sums
 from tapelake.llm.frames import Shared, once, row_key, settle, with_fields, with_findings
-from tapelake.llm.kneser_ney import BYTES_PER_ENTRY, Estimates, HashArray, Term
+from tapelake.llm.kneser_ney import BYTES_PER_ENTRY, Estimates, HashArray, Term, least_count
 from tapelake.llm.term_shards import term_bits
 from tapelake.llm.texts import Texts, per_text
 
@@ -61,6 +61,16 @@ class Scorer:
         )
         return cls(variants, Shared(spark, excerpt), terms[small:])
 
+    @classmethod
+    def of_addends(cls, addends: DataFrame, variants: Sequence[int], max_broadcast_bytes: int) -> Scorer:
+        """Sums the ``bits`` of each ``key`` that is read, or 0. The keys with the highest ``count``, which must be the
+        same in all variants, go to the texts, and the others into shards.
+        """
+        is_local = F.col("count") >= least_count(addends, max_broadcast_bytes // BYTES_PER_ENTRY)
+        excerpt = _Excerpt(HashArray.collect(addends.where(is_local), "bits"), 0.0, [])
+        rest = Term(-1, addends.where(~is_local))
+        return cls(variants, Shared(addends.sparkSession, excerpt), [rest] if rest.entries else None)
+
     def score(self, rows: DataFrame, reading: Reading, result: Callable[[Column], Column] = lambda it: it) -> DataFrame:
         """Add the fields of ``result(measured)``, a struct of the reading's fields and the ``bits`` of each variant."""
         if not self.remote:

@@ -77,3 +77,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same_verdicts():
         for limit in (2**26, 5000, 0)
     )
     assert parted == [[pytest.approx(row, rel=1e-4) for row in whole]] * 2
+
+
+def rich_chain(seed: int) -> list[str]:
+    """Made-up text in which each of 6000 equally common words can be followed by two others."""
+    dice = random.Random(seed)
+    sequence = [dice.randrange(6000)]
+    for _ in range(299):
+        sequence.append((sequence[-1] * 7 + dice.randint(1, 2)) % 6000)
+    return [f"w{word}" for word in sequence]
+
+
+def test_unknown_words_raise_the_perplexity_however_many_words_a_language_has():
+    # Deliberately corrupted for the test, with words of the same shape as the known ones.
+    garbled = [f"x{place}" if place % 3 == 0 else word for place, word in enumerate(rich_chain(400))]
+    texts = [*map(rich_chain, range(400)), garbled]
+    *clean, last = filter_by_perplexity(documents(*map(" ".join, texts))).orderBy("doc_id").collect()
+    assert all(row.kept for row in clean)
+    assert last.perplexity > last.upper_band and not last.kept
