@@ -45,6 +45,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of all the files at or below the path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob pattern; none if the folder is missing."""
         return sorted(status.getPath().getName() for status in self._entries(pattern))
@@ -58,6 +63,15 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.createNewFile(path)
 
+    def set_modified(self, epoch_seconds: int) -> None:
+        """Set the modification time of a file that this run made."""
+        if not self.made_here:
+            raise PermissionError(f"{self.path} was not made by this run and will not be changed")
+        file_system, path = self._resolve()
+        file_system.setTimes(path, 1000 * epoch_seconds, -1)
+        if file_system.getFileStatus(path).getModificationTime() != 1000 * epoch_seconds:
+            raise OSError(f"The file system of {self.path} can't set modification times")
+
     def remove(self, *, at_exit: bool = False) -> None:
         """Remove the folder now or when the application ends."""
         if not self.made_here:

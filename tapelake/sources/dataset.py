@@ -10,7 +10,7 @@ from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import standing
 from tapelake.schemas import BOOKS, TRADES
 from tapelake.sources.depth import decode_snapshots, usable_snapshots
-from tapelake.sources.landing import landed
+from tapelake.sources.landing import landed, replayed
 from tapelake.sources.pages import decode_pages, fetched_trades
 
 SCHEMAS = {
@@ -44,7 +44,9 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A table's files as a stream."""
+        """A table's files as a stream. Raw responses come in the order of their ids, whatever their files' times."""
+        if name in _RESPONSE_IDS:
+            return replayed(self.spark, self.path(name), SCHEMAS[name], _RESPONSE_IDS[name])
         return landed(self.spark, self.path(name), SCHEMAS[name])
 
     def pages(self, *, distinct: bool = False) -> DataFrame:

@@ -1,12 +1,17 @@
 """Files that keep landing in a folder, as a stream."""
 
+import math
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tapelake.folders import Folder
+from tapelake.folders import Folder, scratch_folder
 
 BYTES_PER_BATCH = 2**30
 
+_FILES_PER_BATCH = 8
+
 
 def landed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, or the one file at ``path``.
@@ -19,3 +24,23 @@ def landed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch
         path = f"{parent or '.'}/{{{name}}}"
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     return spark.readStream.schema(schema).options(**pace).parquet(path)
+
+
+def replayed(spark: SparkSession, path: str, schema: T.StructType, order: str) -> DataFrame:
+    """The table at ``path`` in micro-batches of about ``BYTES_PER_BATCH`` that follow the column ``order``.
+
+    The times of files that were copied or written in parallel say nothing about their rows. So a table that needs
+    several batches is laid out in the shared folder as files that each hold a range of ``order``, dated accordingly.
+    """
+    table = Folder(spark, path)
+    if table.is_file() or (size := table.size()) <= BYTES_PER_BATCH:
+        return landed(spark, path, schema)
+    backlog = scratch_folder(spark, "backlog")
+    ranges = math.ceil(_FILES_PER_BATCH * size / BYTES_PER_BATCH)
+    rows = spark.read.schema(schema).parquet(path).repartitionByRange(ranges, order)
+    rows.write.option("maxRecordsPerFile", 0).parquet(backlog.path)
+    backlog.remove(at_exit=True)
+    names = sorted(backlog.names("part-*"), key=lambda name: int(name.split("-")[1]))
+    for second, name in enumerate(names, int(time.time()) - len(names)):
+        (backlog / name).set_modified(second)
+    return landed(spark, backlog.path, schema)

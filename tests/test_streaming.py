@@ -12,7 +12,7 @@ from tapelake import Dataset, Site
 from tapelake.jobs.hot import refresh_hot
 from tapelake.jobs.loads import load_write_log
 from tapelake.operators.books import build_books, widen
-from tapelake.plans import sql
+from tapelake.plans import sql, streams
 from tapelake.schemas import BOOKS, TRADES
 from tapelake.sources.dataset import SCHEMAS
 from tapelake.sources.landing import landed
@@ -244,3 +244,27 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, site, tmp_path, monke
     query = emit_trades_once(site, backlog.stream)
     query.awaitTermination()
     assert (query.lastProgress.batchId, emitted_trades(site).count()) == (2, 3)
+
+
+@pytest.fixture
+def misdated_dir(spark, tmp_path, monkeypatch):
+    """Three pages in files whose times run backwards, and batches of one file. The last page revises the first."""
+    feed = Feed(spark, tmp_path, "trade_pages")
+    feed.land(page(3, trade(3, "10:20"), trade(1, "10:20", price=7.0)))
+    feed.land(page(2, trade(2, "10:10")))
+    feed.land(page(1, trade(1, "10:00")))
+    folder = feed.folder.rename(tmp_path / "trade_pages.parquet")
+    monkeypatch.setattr("tapelake.sources.landing.BYTES_PER_BATCH", min(it.stat().st_size for it in folder.iterdir()))
+    return str(tmp_path)
+
+
+def test_a_misdated_backlog_emits_first_copies_in_several_batches(spark, site, misdated_dir):
+    query = emit_trades_once(site, Dataset(spark, misdated_dir).stream("trade_pages"))
+    query.awaitTermination()
+    assert values(emitted_trades(site), "agg_trade_id", "page_id", "price") == [(1, 1, 100), (2, 2, 100), (3, 3, 100)]
+    assert query.lastProgress.batchId >= 2
+
+
+def test_a_misdated_backlog_loses_no_candle(spark, misdated_dir):
+    published = streams.stream_closed_candles(spark, misdated_dir)
+    assert values(published, "ts", "volume") == [(at("10:00"), 1), (at("10:10"), 1)]
