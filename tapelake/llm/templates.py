@@ -1,5 +1,6 @@
 """The main text of web pages, without the template that their site repeats around it."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,19 +20,24 @@ _RESULT = "text string, n_template long"
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if at least so many ``pages`` of its host have it, and at least this ``share`` of them."""
+    """A subtree is template if at least so many ``pages`` of its host have it, and at least this ``share`` of them.
+
+    From ``ample_pages`` on the share doesn't matter, since one section of a large host has templates of its own.
+    """
 
     pages: int
     share: float
+    ample_pages: float = math.inf
 
     def is_met(self) -> Column:
-        return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col("host_pages"))
+        by_share = F.least(self.share * F.col("host_pages"), F.lit(self.ample_pages))
+        return (F.col("pages") >= self.pages) & (F.col("pages") >= by_share)
 
 
 def extract_main_text(
     pages: DataFrame,
     *,
-    around: Recurrence = Recurrence(3, 0.01),
+    around: Recurrence = Recurrence(3, 0.01, ample_pages=20),
     inside: Recurrence = Recurrence(10, 0.8),
     max_broadcast_bytes: int = 64 * 2**20,
 ) -> DataFrame:

@@ -59,3 +59,9 @@ def test_odd_rows(extracted):
     url, long = "http://a.example/", [f"word {number}" for number in range(30_000)]
     rows = [(None, url, "<p>a"), (1, url, None), (2, "::", ""), *[(3, url, "<p>same")] * 20, (4, url, "<p>".join(long))]
     assert extracted(*rows) == [(None, "a"), (1, ""), (2, ""), *[(3, "same")] * 20, (4, " ".join(long))]
+
+
+def test_a_small_section_of_a_large_host_loses_its_unmarked_template(extracted):
+    extras = ["<div>Gardening tips</div>"] * 20 + ["<div>Quoted</div>"] * 5 + [""] * 2975
+    rows = [(i, "//large.example", f"<div>Story {i}</div>{extra}") for i, extra in enumerate(extras)]
+    assert extracted(*rows) == [(i, f"Story {i} Quoted" if 20 <= i < 25 else f"Story {i}") for i in range(3000)]
