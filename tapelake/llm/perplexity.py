@@ -35,7 +35,7 @@ def filter_by_perplexity(
     docs: DataFrame,
     *,
     order: int = 3,
-    min_count: int = 5,
+    min_count: int = 1,
     bands: Bands = Bands(),
     max_broadcast_bytes: int = 64 * 2**20,
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from tapelake.llm.texts import Texts, Words, chunks
 MAX_WORD_LANGUAGES = MAX_LANGUAGES // 2
 # The bits of a blind guess at a word. Every unknown word pays them, on top of the charges for backing off.
 GUESS_BITS = 32
-# With this bit flipped, a word's keys find only its unigram addends.
+# With this bit flipped, a word's keys give the surprise that it would have if the order of words didn't matter.
 WITHOUT_CONTEXT = 1 << LANGUAGE_SHIFT - 1
 
 _SECOND_FOLD = MAX_WORD_LANGUAGES << LANGUAGE_SHIFT
@@ -110,25 +110,30 @@ def count_addends(model: WordModel, docs: DataFrame, min_count: int) -> DataFram
 
 def _counts(model: WordModel, docs: DataFrame) -> list[DataFrame]:
     """For each length from 1 up, every n-gram's ``language`` and words, and by fold how often it was ``seen`` and
-    its ``total``: the same at full length, and otherwise the number of words that it follows.
+    its ``total``: the same at full length, and otherwise the number of words that it follows. ``sequels`` has one of
+    64 bits set for each way in which the text goes on.
     """
+    names = [*_names(model.order), "fold", "sequel"]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, texts in chunks(batches):
             words = Words(texts)
             history, folds = model.history(words.hashes, words.bounds)
             languages = language_bits(chunk["lang"], model.languages, words.bounds)
-            yield pa.record_batch([languages, *history, folds], [*_names(model.order), "fold"])
+            ahead, _ = model.history(words.hashes[::-1], len(folds) - words.bounds[::-1])
+            sequels = 1 << (mix(reduce(np.bitwise_xor, ahead)[::-1]) >> 58).view(np.int64)
+            yield pa.record_batch([languages, *history, folds, sequels], names)
 
-    schema = ", ".join(f"{name} long" for name in [*_names(model.order), "fold"])
-    rows = docs.select("text", "lang").mapInArrow(occurrences, schema)
+    rows = docs.select("text", "lang").mapInArrow(occurrences, ", ".join(f"{name} long" for name in names))
     rows = rows.withColumns({"seen0": 1 - F.col("fold"), "seen1": F.col("fold")})
+    rows = rows.withColumns({f"sequels{fold}": F.col("sequel") * F.col(f"seen{fold}") for fold in _FOLDS})
     levels = []
     for length in range(model.order, 0, -1):
         seen = [F.sum(f"seen{fold}").alias(f"seen{fold}") for fold in _FOLDS]
+        seen += [F.bit_or(f"sequels{fold}").alias(f"sequels{fold}") for fold in _FOLDS]
         totals = [F.count_if(F.col(f"total{fold}") > 0) if levels else F.sum(f"seen{fold}") for fold in _FOLDS]
         rows = rows.groupBy(_names(length)).agg(*seen, *(totals[fold].alias(f"total{fold}") for fold in _FOLDS))
-        rows = settle(_with_copies_in_one_fold(rows) if length > 1 else rows)
+        rows = settle(_with_copies_in_one_fold(rows) if length > 1 else rows.withColumn("copied", F.lit(False)))
         levels.append(rows)
     return levels[::-1]
 
@@ -152,20 +157,23 @@ def _discounted(model: WordModel, counts: DataFrame, length: int, min_count: int
 
     keys = {"key": _key(_NGRAM, length), "context": _key(_CONTEXT, length), "suffix": _key(_NGRAM, length - 1)}
     count = (F.col("seen0") + F.col("seen1")).alias("count")
-    return counts.withColumns(keys).select(*keys, count, "total0", "total1", *map(own, _FOLDS))
+    return counts.withColumns(keys).select(*keys, count, "copied", "total0", "total1", *map(own, _FOLDS))
 
 
 def _with_copies_in_one_fold(counts: DataFrame) -> DataFrame:
     """Give an n-gram's whole total to the fold that saw it far more often than chance allows.
 
-    Such an n-gram is from a copied passage. An edit beside it sends a near copy's to the other fold, which would then
+    Such an n-gram is marked as ``copied``. An edit beside it sends a near copy's to the other fold, which would then
     know the passage by heart. Far more is over four times as often, and over two standard deviations of a fair deal.
+    The other fold keeps its count if it saw the text go on in a way of its own, which shows an independent use.
     """
     first, second, total = F.col("seen0"), F.col("seen1"), F.col("total0") + F.col("total1")
     is_uneven = F.abs(first - second) > 2 * F.sqrt(first + second)
-    in_first = F.when(is_uneven & (first > 4 * second), total).when(is_uneven & (second > 4 * first), 0)
-    in_first = in_first.otherwise(F.col("total0"))
-    return counts.withColumns({"total0": in_first, "total1": total - in_first})
+    copied = is_uneven & (F.greatest(first, second) > 4 * F.least(first, second))
+    sequels = F.col("sequels0").bitwiseOR(F.col("sequels1"))
+    in_first = F.when(copied & (first > second) & (F.col("sequels0") == sequels), total)
+    in_first = in_first.when(copied & (second > first) & (F.col("sequels1") == sequels), 0).otherwise(F.col("total0"))
+    return counts.withColumns({"total0": in_first, "total1": total - in_first, "copied": copied})
 
 
 def _names(length: int) -> list[str]:

@@ -95,3 +95,14 @@ def test_unknown_words_raise_the_perplexity_however_many_words_a_language_has():
     *clean, last = filter_by_perplexity(documents(*map(" ".join, texts))).orderBy("doc_id").collect()
     assert all(row.kept for row in clean)
     assert last.perplexity > last.upper_band and not last.kept
+
+
+def test_ngrams_that_are_seen_only_a_few_times_are_learned():
+    # Made-up phrases of three words, each in four texts, between words that are all different.
+    def text(number: int, step: int) -> str:
+        phrases = ([f"a{i}", f"b{i}", f"c{i}"][::step] for i in range(60))
+        return " ".join(f"n{number}x{i} {' '.join(phrase)}" for i, phrase in enumerate(phrases))
+
+    found = filter_by_perplexity(documents(*(text(number, 1) for number in range(4)), text(4, -1)))
+    *forward, backward = (perplexity for _, perplexity in values(found, "doc_id", "perplexity"))
+    assert 2 * max(forward) < backward
