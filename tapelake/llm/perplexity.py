@@ -24,11 +24,15 @@ class Bands:
 
     Each limit is ``spreads`` interquartile ranges beyond the nearer quartile, and in perplexity at least a factor of
     ``below`` or ``above`` from the median, so that a uniformly good language loses nothing.
+
+    Which words a text has moves its perplexity more than their order does. So a text is also scrambled if knowing the
+    order costs it over ``disorder_bits`` in all, in a language where that saves bits for three quarters of the texts.
     """
 
     spreads: float = 3.0
     below: float = 2.5
-    above: float = 4.0
+    above: float = 2.5
+    disorder_bits: float = 10.0
 
 
 def filter_by_perplexity(
@@ -49,6 +53,7 @@ def filter_by_perplexity(
 
     Returns one row for each, repeated ones included, with ``doc_id``, the counts of ``rules.text_counts``,
     ``base_failed``, ``kept``, ``perplexity``, ``lower_band`` and ``upper_band``; other input columns are ignored.
+    A row is kept if it passes the rules, lies within the bands and isn't scrambled (see ``Bands``).
     Rows without a ``lang`` form a language of their own. A null or wordless text has counts of 0 and no perplexity,
     and fails the rules. Texts are read whole, and no rows give no rows.
     """
@@ -56,13 +61,16 @@ def filter_by_perplexity(
     scored = _scored(docs, order, min_count, max_broadcast_bytes)
     # Rounding lets tasks count equal values before the quartiles' shuffle.
     entropy = F.round(GUESS_BITS + F.try_divide(F.col("bits")[0], "n_words"), 4)
-    scored = scored.withColumns({"entropy": entropy, "base_failed": breaks_rules()})
+    saved = F.col("bits")[1] - F.col("bits")[0]
+    scored = scored.withColumns({"entropy": entropy, "saved_by_order": saved, "base_failed": breaks_rules()})
     limits = _limits(scored.where(~F.col("base_failed")), bands)
+    is_within = F.col("entropy").between(F.col("lower"), F.col("upper"))
+    is_scrambled = F.col("order_matters") & (F.col("saved_by_order") < -bands.disorder_bits)
     return scored.join(F.broadcast(limits), "lang", "left").select(
         "doc_id",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & F.col("entropy").between(F.col("lower"), F.col("upper"))).alias("kept"),
+        (~F.col("base_failed") & is_within & ~is_scrambled).alias("kept"),
         F.pow(2.0, "entropy").alias("perplexity"),
         F.pow(2.0, "lower").alias("lower_band"),
         F.pow(2.0, "upper").alias("upper_band"),
@@ -85,10 +93,11 @@ def _scored(docs: DataFrame, order: int, min_count: int, max_broadcast_bytes: in
 
 
 def _limits(scored: DataFrame, bands: Bands) -> DataFrame:
-    """The ``lower`` and ``upper`` bits a word of each language, of which there are at most ``MAX_LANGUAGES``."""
+    """The ``lower`` and ``upper`` bits a word of each of the few languages, and whether its ``order_matters``."""
     quartiles = exact_quantiles(scored, ["lang"], "entropy", {"low": 0.25, "median": 0.5, "high": 0.75})
     low, median, high = F.col("low"), F.col("median"), F.col("high")
     reach = bands.spreads * (high - low)
     lower = F.least(low - reach, median - math.log2(bands.below))
     upper = F.greatest(high + reach, median + math.log2(bands.above))
-    return settle(quartiles.select("lang", lower.alias("lower"), upper.alias("upper")))
+    ordered = scored.groupBy("lang").agg((F.avg(F.expr("int(saved_by_order > 0)")) >= 0.75).alias("order_matters"))
+    return settle(quartiles.select("lang", lower.alias("lower"), upper.alias("upper")).join(ordered, "lang"))

@@ -78,7 +78,7 @@ def count_addends(model: WordModel, docs: DataFrame, min_count: int) -> DataFram
     Totals, continuation counts and discounts come from all n-grams. The mass of those that lack ``min_count`` in a
     fold goes to the shorter context.
     """
-    addends, shorter = [], None
+    addends, excuses, shorter = [], [], None
     for length, counts in enumerate(_counts(model, docs), 1):
         ngrams = _discounted(model, counts, length, min_count)
         sums = (F.sum(name).alias(name) for name in ("count", "total0", "total1", "own0", "own1"))
@@ -98,13 +98,19 @@ def count_addends(model: WordModel, docs: DataFrame, min_count: int) -> DataFram
             share = F.coalesce(F.try_divide(f"own{fold}", f"total{fold}"), F.lit(0.0))
             backed_off = F.col(f"backoff{fold}") * F.col(f"shorter{fold}")
             columns.append((-F.log2(1 + share / backed_off)).cast("float").alias(f"bits{fold}"))
+            # A copied n-gram is kept from the fold that scores it, so backing off there says nothing about order.
+            excused = F.when(F.col("copied") & (share == 0), -F.log2(f"backoff{fold}"))
+            columns.append(excused.cast("float").alias(f"excused{fold}"))
             if length < model.order:
                 columns.append((share + backed_off).alias(f"shorter{fold}"))
         ngrams = settle(ngrams.select("key", "count", *columns), result=True)
         addends.append(_by_fold(ngrams, "key", [F.col(f"bits{fold}") for fold in _FOLDS]))
+        if length > 1:
+            copied = ngrams.where("excused0 IS NOT NULL OR excused1 IS NOT NULL")
+            excuses.append(_by_fold(copied, "key", [F.col(f"excused{fold}") for fold in _FOLDS]))
         if length < model.order:
             shorter = ngrams.select(F.col("key").alias("suffix"), "shorter0", "shorter1")
-    alone = [rows.withColumn("key", F.col("key").bitwiseXOR(WITHOUT_CONTEXT)) for rows in addends[:2]]
+    alone = [rows.withColumn("key", F.col("key").bitwiseXOR(WITHOUT_CONTEXT)) for rows in addends[:2] + excuses]
     return reduce(DataFrame.union, addends + alone)
 
 

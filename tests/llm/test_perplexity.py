@@ -97,6 +97,17 @@ def test_unknown_words_raise_the_perplexity_however_many_words_a_language_has():
     assert last.perplexity > last.upper_band and not last.kept
 
 
+def test_shuffled_words_are_rejected_even_within_the_bands():
+    # Deliberately corrupted for the test. The other texts vary so much that the bands are wide.
+    salad = chain(300, 30, 400).split()
+    random.Random(0).shuffle(salad)
+    texts = [f"{chain(seed, 30)} {' '.join(f'n{seed}x{i}' for i in range(seed % 40))}" for seed in range(300)]
+    *others, last = filter_by_perplexity(documents(*texts, *[texts[5]] * 50, " ".join(salad))).sort("doc_id").collect()
+    assert all(row.kept for row in others)
+    assert not (last.kept or last.base_failed)
+    assert last.lower_band < last.perplexity < last.upper_band
+
+
 def test_ngrams_that_are_seen_only_a_few_times_are_learned():
     # Made-up phrases of three words, each in four texts, between words that are all different.
     def text(number: int, step: int) -> str:
