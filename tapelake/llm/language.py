@@ -1,5 +1,6 @@
 """Language identification with one character model per language."""
 
+import math
 import sys
 import unicodedata
 from collections.abc import Callable, Mapping, Sequence
@@ -8,9 +9,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tapelake.folders import staging_scope
 from tapelake.llm.arrays import bounds_of, sums
 from tapelake.llm.frames import Shared, once, settle
 from tapelake.llm.kneser_ney import LANGUAGE_SHIFT, Layout, count_keys, estimate, language_bits, languages_of
@@ -82,13 +84,13 @@ class LanguageIdentifier:
         *,
         order: int = 4,
         false_rejections: float = 0.001,
-        least_excess_bits: float = 1.5,
         max_broadcast_bytes: int = 64 * 2**20,
     ) -> "LanguageIdentifier":
         """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows count again.
 
-        Rejection is calibrated on the same rows, so that at most the share ``false_rejections`` of a language is
-        rejected, and no text within ``least_excess_bits`` a character of its language's median. Every n-gram is
+        Rejection is calibrated on texts that a model hasn't seen: each half of the texts is scored by models of the
+        other half, and the limit leaves out the share ``false_rejections`` of a language. A language with too few
+        different texts to be in both halves rejects only what it fits worse than a blind guess. Every n-gram is
         stored; ``max_broadcast_bytes`` decides only how the models reach the texts (see ``scoring.Scorer``).
         """
         layout = Layout(order)
@@ -104,11 +106,22 @@ class LanguageIdentifier:
             ngrams, bounds, _ = read(texts)
             return ngrams | language_bits(names, languages, bounds)
 
-        estimates = estimate(count_keys(labelled, in_own_language), layout, 2**layout.bits, modified=False, min_count=1)
-        variants = [number << LANGUAGE_SHIFT for number in range(len(languages))]
-        scorer = Scorer.of(estimates, variants, max_broadcast_bytes)
-        identifier = cls(languages, Reading(read, "characters long", ["text"]), scorer)
-        return identifier._calibrated(labelled, false_rejections, least_excess_bits)
+        def from_counts(counts: DataFrame) -> "LanguageIdentifier":
+            estimates = estimate(counts, layout, 2**layout.bits, modified=False, min_count=1)
+            variants = [number << LANGUAGE_SHIFT for number in range(len(languages))]
+            scorer = Scorer.of(estimates, variants, max_broadcast_bytes)
+            return cls(languages, Reading(read, "characters long", ["text"]), scorer)
+
+        # The text decides the half, so a model sees no copy of what it is calibrated on.
+        dealt = labelled.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+        halves = [dealt.where(F.col("half") == half) for half in (0, 1)]
+        first, second = (settle(count_keys(half, in_own_language)) for half in halves)
+        identifier = from_counts(first.union(second).groupBy("key").agg(F.sum("count").alias("count")))
+        if not languages:
+            return identifier
+        with staging_scope():
+            unseen = from_counts(second)._fits(halves[0]).union(from_counts(first)._fits(halves[1]))
+            return identifier._calibrated(unseen, false_rejections, float(layout.bits))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` in bits a character, and ``rejected``.
@@ -146,23 +159,35 @@ class LanguageIdentifier:
 
         return self.scorer.score(docs, self.reading, of_measures)
 
-    def _calibrated(self, labelled: DataFrame, false_rejections: float, least_excess: float) -> "LanguageIdentifier":
-        if not self.languages:
-            return self
+    def _fits(self, half: DataFrame) -> DataFrame:
+        return settle(self._fitted(half, lambda found: F.struct(found.alias("fit"))).select("lang", "half", "fit"))
+
+    def _calibrated(self, unseen: DataFrame, false_rejections: float, guess_bits: float) -> "LanguageIdentifier":
         fit = F.col("fit")
         own = F.get(fit.entropies, (F.array_position(F.lit(self.languages), F.col("lang")) - 1).cast("int"))
-        fits = self._fitted(labelled, lambda found: F.struct(found.alias("fit")))
-        fits = settle(fits.select("lang", "fit")).withColumn("own", own)
+        in_both = unseen.groupBy("lang").agg((F.min("half") < F.max("half")).alias("in_both")).where("in_both")
+        fits = unseen.where(F.col("lang").isin([row.lang for row in in_both.collect()])).withColumn("own", own)
         # Rounding lets tasks count equal values before the quantiles' shuffles.
         medians = settle(exact_quantiles(fits.withColumn("own", F.round("own", 4)), ["lang"], "own", {"usual": 0.5}))
         excess = F.ceil(_excess(F.col("own"), F.col("usual"), fit.characters) * 10_000) / 10_000
         excesses = fits.join(F.broadcast(medians), "lang").withColumn("excess", excess)
         tails = exact_quantiles(excesses, ["lang", "usual"], "excess", {"allowed": 1 - false_rejections})
-        limits = {row.lang: (row.usual, max(row.allowed, least_excess)) for row in tails.collect()}
+        spreads = excesses.groupBy("lang").agg(F.count("*").alias("texts"), F.avg(F.abs("excess")).alias("spread"))
+        limits = dict.fromkeys(self.languages, (guess_bits, 0.0))
+        measured = tails.join(spreads, "lang").collect()
+        if not measured:
+            return replace(self, limits=limits)
+        limits |= {row.lang: (row.usual, _allowed(row, false_rejections)) for row in measured}
         losses = fits.agg(*(F.avg(_loss(fit, F.col("own"), sharpness)) for sharpness in _SHARPNESSES)).first()
         return replace(self, limits=limits, sharpness=_SHARPNESSES[np.argmin(np.round(losses, 6))])
 
 
+def _allowed(tail: Row, false_rejections: float) -> float:
+    """The measured limit, extended along an exponential tail if the texts are too few to show so rare an excess."""
+    expected = tail.texts * false_rejections
+    return tail.allowed - tail.spread * math.log(expected) if 0 < expected < 1 else tail.allowed
+
+
 def _excess(entropy: Column, usual: Column, characters: Column) -> Column:
     """The bits a character above the usual, scaled down for short texts."""
     return (entropy - usual) * F.sqrt(characters / (characters + _SHORT_TEXT))

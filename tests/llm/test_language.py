@@ -61,3 +61,11 @@ def test_models_too_large_to_broadcast_give_the_same_answers():
     columns = "doc_id", "text", "lang_pred", "rejected", "cross_entropy", "score", "row"
     expected = [pytest.approx(row, abs=1e-5) for row in values(whole.identify(asked), *columns)]
     assert values(parted.identify(asked), *columns) == expected
+
+
+def test_a_partly_garbled_text_is_rejected(identifier):
+    # Deliberately corrupted for the test: every 25th word is random letters.
+    clean = prose(500, 300)
+    garbled = " ".join("qzxwj" if place % 25 == 0 else word for place, word in enumerate(clean.split()))
+    found = identifier.identify(documents(clean, garbled))
+    assert values(found, "doc_id", "lang_pred", "rejected") == [(0, "north", False), (1, "north", True)]
