@@ -90,6 +90,10 @@ class Shared:
             cell["value"] = pickle.loads(cell.pop("packed"))
         return cell["value"]
 
+    def release(self) -> None:
+        """Free the object everywhere, once no plan that uses it will run again."""
+        self._broadcast.destroy(blocking=True)
+
 
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

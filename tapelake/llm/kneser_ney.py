@@ -268,12 +268,15 @@ def discounts_of(ngrams: DataFrame, order: int, modified: bool) -> pa.Table:
     lengths, languages, classes = (spectrum[name] for name in ("length", "language", "class"))
     seen = np.zeros((order, MAX_LANGUAGES, 5))
     seen[lengths - 1, languages, classes - 1] = spectrum["ngrams"]
+    discounts = discounts_by_count(seen[..., :4], modified)[lengths - 1, languages, np.minimum(classes, 3) - 1]
+    return pa.table({"length": lengths, "language": languages, "class": classes, "discount": discounts})
+
+
+def discounts_by_count(seen: np.ndarray, modified: bool) -> np.ndarray:
+    """The discounts of a count of one, two and more, from how many n-grams were ``seen`` one to four times."""
     # A tiny or repetitive corpus lacks some of these counts, and its estimates must still lie between 0 and the count.
-    seen, count = np.maximum(seen[..., :4], 1), np.arange(1, 4)
+    seen, count = np.maximum(seen, 1), np.arange(1, 4)
     single = seen[..., :1] / (seen[..., :1] + 2 * seen[..., 1:2])
     if modified:
-        by_count = np.clip(count - (count + 1) * single * seen[..., 1:] / seen[..., :-1], 0.05, count - 0.05)
-    else:
-        by_count = np.repeat(np.clip(single, 0.05, 0.95), 3, axis=-1)
-    discounts = by_count[lengths - 1, languages, np.minimum(classes, 3) - 1]
-    return pa.table({"length": lengths, "language": languages, "class": classes, "discount": discounts})
+        return np.clip(count - (count + 1) * single * seen[..., 1:] / seen[..., :-1], 0.05, count - 0.05)
+    return np.repeat(np.clip(single, 0.05, 0.95), 3, axis=-1)

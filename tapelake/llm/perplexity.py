@@ -1,103 +1,135 @@
 """Rejecting documents that a word n-gram model of their language finds too surprising or too predictable."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import staging_scope
-from tapelake.llm.frames import settle
+from tapelake.llm.frames import parts_for, row_key, settle
 from tapelake.llm.kneser_ney import languages_of
-from tapelake.llm.rules import COUNTS, breaks_rules, has_symbol, text_counts
+from tapelake.llm.rules import COUNTS, breaks_rules, text_counts
 from tapelake.llm.scoring import Reading, Scorer
 from tapelake.llm.texts import Texts, Words
-from tapelake.llm.word_model import GUESS_BITS, MAX_WORD_LANGUAGES, WITHOUT_CONTEXT, WordModel, count_addends
+from tapelake.llm.word_counts import BOUNDARY_MARKS, Rings, count_ngrams, ngram_keys
+from tapelake.llm.word_model import WITHOUT_CONTEXT, WordModel, estimate_word_model
 from tapelake.operators.quantiles import exact_quantiles
+from tapelake.operators.versions import union_all
 
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a document's log perplexity may lie from its language's.
+    """How far a document's log perplexity may lie from its language's median.
 
     Each limit is ``spreads`` interquartile ranges beyond the nearer quartile, and in perplexity at least a factor of
-    ``below`` or ``above`` from the median, so that a uniformly good language loses nothing.
-
-    Which words a text has moves its perplexity more than their order does. So a text is also scrambled if knowing the
-    order costs it over ``disorder_bits`` in all, in a language where that saves bits for three quarters of the texts.
+    ``below`` or ``above`` from the median, so that a uniformly good language loses nothing. A short text varies more by
+    chance, so it gets the room that it would gain from ``typical_words`` more words at the median.
     """
 
-    spreads: float = 3.0
+    spreads: float = 1.5
     below: float = 2.5
     above: float = 2.5
-    disorder_bits: float = 10.0
+    typical_words: int = 30
 
 
-def filter_by_perplexity(
-    docs: DataFrame,
-    *,
-    order: int = 3,
-    min_count: int = 1,
-    bands: Bands = Bands(),
-    max_broadcast_bytes: int = 64 * 2**20,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Sizes:
+    """How the work is cut. None of this changes a result.
+
+    N-grams are counted and looked up in up to ``waves`` turns, each for at least ``wave_bytes`` of text. More waves
+    need less disk and read the texts more often. A counting task gets about ``shard_size`` words. Of a wave's hash
+    array, the most used ``broadcast_bytes`` go to the texts and the rest into shards.
+    """
+
+    waves: int = 5
+    wave_bytes: int = 32 * 2**20
+    shard_size: int = 1_000_000
+    broadcast_bytes: int = 64 * 2**20
+
+
+def filter_by_perplexity(docs: DataFrame, *, bands: Bands = Bands(), sizes: Sizes = Sizes()) -> DataFrame:
     """Judge every row by the plain rules and by its perplexity under a modified Kneser-Ney model of its ``lang``.
 
-    The models are counted from all the rows, and every word has a symbol of its own (see ``word_model``). An unknown
-    word costs a blind guess, and so does one with any of ``#*$%&|<>``, so that such debris doesn't pass for language by
-    being common. Every n-gram with ``min_count`` in a fold is stored, so the models grow with the corpus;
-    ``max_broadcast_bytes`` decides only how they reach the texts (see ``scoring.Scorer``). The bands come from the
-    exact quartiles of all rows that pass the rules, and include their limits.
+    The models count every n-gram of all the rows, and score each word without its own occurrence (see ``word_model``).
+    Exact copies don't make a text predictable, but many differing versions of it do. The bands come from the exact
+    quartiles of the rows that pass the rules. A row is ``kept`` if it passes the rules and lies within or on the bands.
 
     Returns one row for each, repeated ones included, with ``doc_id``, the counts of ``rules.text_counts``,
-    ``base_failed``, ``kept``, ``perplexity``, ``lower_band`` and ``upper_band``; other input columns are ignored.
-    A row is kept if it passes the rules, lies within the bands and isn't scrambled (see ``Bands``).
-    Rows without a ``lang`` form a language of their own. A null or wordless text has counts of 0 and no perplexity,
-    and fails the rules. Texts are read whole, and no rows give no rows.
+    ``base_failed``, ``kept``, ``perplexity``, ``lower_band``, ``upper_band``, and the ``unigram_perplexity``, which
+    word salad doesn't improve on. Other input columns are ignored. Rows without a ``lang`` form a language of their
+    own, and over 1024 languages are an error. A null or wordless text has counts of 0 and no perplexity, and fails the
+    rules. Texts are read whole, so each must fit a task's memory. No rows give no rows.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    scored = _scored(docs, order, min_count, max_broadcast_bytes)
-    # Rounding lets tasks count equal values before the quartiles' shuffle.
-    entropy = F.round(GUESS_BITS + F.try_divide(F.col("bits")[0], "n_words"), 4)
-    saved = F.col("bits")[1] - F.col("bits")[0]
-    scored = scored.withColumns({"entropy": entropy, "saved_by_order": saved, "base_failed": breaks_rules()})
-    limits = _limits(scored.where(~F.col("base_failed")), bands)
-    is_within = F.col("entropy").between(F.col("lower"), F.col("upper"))
-    is_scrambled = F.col("order_matters") & (F.col("saved_by_order") < -bands.disorder_bits)
-    return scored.join(F.broadcast(limits), "lang", "left").select(
+    scored = _scored(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")), sizes)
+    scored = scored.withColumn("base_failed", breaks_rules())
+    room = 1 + F.try_divide(F.lit(bands.typical_words), "n_words")
+    lower, upper = F.col("median") - room * F.col("below"), F.col("median") + room * F.col("above")
+    return scored.join(F.broadcast(_limits(scored.where("NOT base_failed"), bands)), "lang", "left").select(
         "doc_id",
-        *COUNTS,
+        *COUNTS[:-1],
         "base_failed",
-        (~F.col("base_failed") & is_within & ~is_scrambled).alias("kept"),
+        (~F.col("base_failed") & F.col("entropy").between(lower, upper)).alias("kept"),
         F.pow(2.0, "entropy").alias("perplexity"),
-        F.pow(2.0, "lower").alias("lower_band"),
-        F.pow(2.0, "upper").alias("upper_band"),
+        F.pow(2.0, lower).alias("lower_band"),
+        F.pow(2.0, upper).alias("upper_band"),
+        F.pow(2.0, "unigram_entropy").alias("unigram_perplexity"),
+        COUNTS[-1],
     )
 
 
 @staging_scope()
-def _scored(docs: DataFrame, order: int, min_count: int, max_broadcast_bytes: int) -> DataFrame:
-    """Each row's counts, and its ``bits`` beyond those of blind guesses: with its words in context, and without."""
-    model = WordModel(languages_of(docs, MAX_WORD_LANGUAGES), order)
+def _scored(docs: DataFrame, sizes: Sizes) -> DataFrame:
+    """Each row's counts, and in bits a place its ``entropy`` and ``unigram_entropy``."""
+    languages, text_bytes = languages_of(docs), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    waves = min(sizes.waves, parts_for(text_bytes, sizes.wave_bytes))
+    with staging_scope():
+        model = estimate_word_model(count_ngrams(docs, languages, text_bytes, waves, sizes.shard_size), len(languages))
+    by_wave = [_wave_bits(docs, languages, model, wave, waves, sizes.broadcast_bytes) for wave in range(waves)]
+    distinct = union_all(rows.select("row", "bits").dropDuplicates(["row"]) for rows in by_wave)
+    sums = distinct.groupBy("row").agg(F.array(F.sum(F.col("bits")[0]), F.sum(F.col("bits")[1])).alias("bits"))
+    unknown = F.map_from_arrays(F.lit(languages or [""]), F.lit(model.unknown_bits))[F.col("lang")]
+
+    def entropy(variant: int) -> Column:
+        # Rounding lets tasks count equal values before the quartiles' shuffle.
+        mean = F.round(unknown + F.col("bits")[variant] / (F.col("n_words") + BOUNDARY_MARKS), 4)
+        return F.when(F.col("n_words") > 0, mean)
+
+    scored = by_wave[0].drop("bits").join(settle(sums), "row")
+    return settle(scored.withColumns({"entropy": entropy(0), "unigram_entropy": entropy(1)}).drop("bits"), result=True)
+
+
+@staging_scope()
+def _wave_bits(
+    docs: DataFrame, languages: Sequence[str], model: WordModel, wave: int, waves: int, broadcast_bytes: int
+) -> DataFrame:
+    """Each row's ``bits`` from the keys of one wave, with and without context. The first also has the counts."""
 
     def read(texts: Texts, names: pa.Array) -> tuple:
         words = Words(texts)
-        symbols = np.where(has_symbol(texts, words), ~words.hashes, words.hashes)
-        return *model.keys(symbols, words.bounds, names), text_counts(texts, words)
+        rings = Rings.of(words, names, languages)
+        history = rings.history(3)
+        keys = np.column_stack([ngram_keys(history[:length]) for length in (1, 2, 3)]).ravel()
+        own = np.flatnonzero(keys % waves == wave)
+        counts = {"n_words": words.counts} if wave else text_counts(texts, words)
+        return keys[own], np.searchsorted(own, len(history) * rings.bounds), counts
 
-    reading = Reading(read, ", ".join(f"{name} long" for name in COUNTS), ["text", "lang"])
-    scorer = Scorer.of_addends(count_addends(model, docs, min_count), [0, WITHOUT_CONTEXT], max_broadcast_bytes)
-    return settle(scorer.score(docs, reading).drop("text"), result=True)
+    reading = Reading(read, ", ".join(f"{name} long" for name in (["n_words"] if wave else COUNTS)), ["text", "lang"])
+    scorer = Scorer.of_addends(model.addends.where(F.col("wave") == wave), [0, WITHOUT_CONTEXT], broadcast_bytes)
+    scored = scorer.score(docs.select("*", row_key("doc_id", "text", "lang")), reading)
+    scored = settle(scored.drop("text"), result=True)
+    scorer.local.release()
+    return scored
 
 
 def _limits(scored: DataFrame, bands: Bands) -> DataFrame:
-    """The ``lower`` and ``upper`` bits a word of each of the few languages, and whether its ``order_matters``."""
+    """The ``median`` entropy of each of the few languages, and how far ``below`` and ``above`` it texts may lie."""
     quartiles = exact_quantiles(scored, ["lang"], "entropy", {"low": 0.25, "median": 0.5, "high": 0.75})
     low, median, high = F.col("low"), F.col("median"), F.col("high")
     reach = bands.spreads * (high - low)
-    lower = F.least(low - reach, median - math.log2(bands.below))
-    upper = F.greatest(high + reach, median + math.log2(bands.above))
-    ordered = scored.groupBy("lang").agg((F.avg(F.expr("int(saved_by_order > 0)")) >= 0.75).alias("order_matters"))
-    return settle(quartiles.select("lang", lower.alias("lower"), upper.alias("upper")).join(ordered, "lang"))
+    below = F.greatest(median - low + reach, F.lit(math.log2(bands.below)))
+    above = F.greatest(high - median + reach, F.lit(math.log2(bands.above)))
+    return settle(quartiles.select("lang", "median", below.alias("below"), above.alias("above")))

@@ -5,33 +5,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapelake.llm.arrays import lookup, mix, owners, sums
-from tapelake.llm.texts import Texts, Words, byte_table, is_space
+from tapelake.llm.texts import Texts, Words, byte_table
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_symbol_words"]
 
-_SYMBOLS = byte_table({"#*$%&|<>": 1})
+_SYMBOLS = byte_table({"#*$%&|<>": 1}).tobytes()
 _REPEAT_WORDS = 8
 
 
 def text_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     """Per text: its words, their code points, its characters among ``#*$%&|<>``, its lines that have a word and equal
-    an earlier line, and its words inside any run of eight that it holds twice.
+    an earlier line, its words inside any run of eight that it holds twice, and its words with one of those characters.
     """
-    starts_a_character = (texts.data & 0xC0) != 0x80
+    continuation_bytes = np.flatnonzero(texts.data & 0xC0 == 0x80)
+    symbols = np.flatnonzero(np.frombuffer(texts.data.tobytes().translate(_SYMBOLS), bool))
+    symbol_words = np.unique(np.searchsorted(words.starts, symbols, "right") - 1)
     return {
         "n_words": words.counts,
-        "word_chars": sums(starts_a_character & ~is_space(texts.data), texts.bounds),
-        "n_symbols": sums(_SYMBOLS.take(texts.data), texts.bounds),
+        "word_chars": sums(words.lengths, words.bounds) - np.diff(np.searchsorted(continuation_bytes, texts.bounds)),
+        "n_symbols": np.diff(np.searchsorted(symbols, texts.bounds)),
         "n_dup_lines": np.array([_duplicate_lines(text) for text in texts]),
         "n_repeat_words": sums(_in_repeated_run(words), words.bounds),
+        "n_symbol_words": np.diff(np.searchsorted(symbol_words, words.bounds)),
     }
 
 
-def has_symbol(texts: Texts, words: Words) -> np.ndarray:
-    """Whether each word has a character among ``#*$%&|<>``."""
-    return np.logical_or.reduceat(_SYMBOLS.take(texts.data), words.starts)
-
-
 def breaks_rules(min_words: int = 20, max_repeated_percent: int = 30) -> Column:
     """Whether a row's ``COUNTS`` show a text that is too short or too repetitive."""
     words = F.col("n_words")

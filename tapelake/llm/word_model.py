@@ -1,206 +1,167 @@
-"""Modified Kneser-Ney word models with an open vocabulary, two for each language.
+"""Modified Kneser-Ney trigram models, one per language, for scoring the very corpus that they were counted from.
 
-A word's symbol is its 64-bit hash, and an n-gram's key a 52-bit hash of its symbols beside its language and fold. So
-there is no list of words, and no bound on their number. As in ``kneser_ney.Estimates.terms``, a word's surprise is a
-sum: a uniform guess, a charge for each of its contexts and a refund for each of its n-grams.
+Each word is scored with its own occurrence held out, and with it all its copies: its trigram's count falls by one, and
+if that leaves none, so does its bigram's, and then its own. Discounts and the size of the vocabulary stay as they are.
 
-So that a text doesn't look predictable merely for being copied, each n-gram is counted in one of two folds, chosen by
-the words around it, and scored by the other.
+A text's surprise is then a plain sum, which can be looked up key by key in any order. Every place costs what an unknown
+word does. An n-gram with a row refunds what it saves over backing off, and charges for backing off from it in turn.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.folders import staging_scope
-from tapelake.llm.arrays import mix
 from tapelake.llm.frames import settle
-from tapelake.llm.kneser_ney import LANGUAGE_SHIFT, MAX_LANGUAGES, discounts_of, language_bits
-from tapelake.llm.texts import Texts, Words, chunks
+from tapelake.llm.kneser_ney import discounts_by_count
+from tapelake.llm.word_counts import FOLLOWERS, MANY_USES, SYMBOL_BITS, WORDS, Counts, ngram_key
+from tapelake.operators.versions import union_all, union_labelled
 
-# Each language has two models, told apart by the highest bit of the language number.
-MAX_WORD_LANGUAGES = MAX_LANGUAGES // 2
-# The bits of a blind guess at a word. Every unknown word pays them, on top of the charges for backing off.
-GUESS_BITS = 32
-# With this bit flipped, a word's keys give the surprise that it would have if the order of words didn't matter.
-WITHOUT_CONTEXT = 1 << LANGUAGE_SHIFT - 1
+# With this bit flipped, a text's keys give the surprise that it would have if the order of its words didn't matter.
+WITHOUT_CONTEXT = 1 << 62
 
-_SECOND_FOLD = MAX_WORD_LANGUAGES << LANGUAGE_SHIFT
-_FOLDS = (0, 1)
-_HASH_MASK = WITHOUT_CONTEXT - 1
-_NGRAM, _CONTEXT = 0, 1
-_TURN = 11
 
+class WordModel(NamedTuple):
+    """``addends`` has the ``bits`` of each ``key``, its ``wave``, and as ``count`` how often it will be looked up.
+    ``unknown_bits`` has what a place costs before those, in each language.
+    """
 
-@dataclass(frozen=True)
-class WordModel:
-    """How the words of texts in some ``languages`` become n-grams of up to ``order`` words, and those become keys."""
-
-    languages: Sequence[str]
-    order: int
-
-    def keys(self, symbols: np.ndarray, bounds: np.ndarray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of every word's addends in the fold that didn't count it, and the bounds of each text's keys."""
-        history, folds = self.history(symbols, bounds)
-        models = language_bits(names, self.languages, bounds) | (1 - folds) * _SECOND_FOLD
-        keys = np.empty((len(symbols), self.order, 2), np.int64)
-        context = np.zeros_like(history[0])
-        for back in range(self.order):
-            if back:
-                context ^= history[back]
-            for kind, hashes in (_NGRAM, context ^ history[0]), (_CONTEXT, context):
-                keys[:, back, kind] = (hashes ^ _salt(kind, back + 1)) & _HASH_MASK | models
-        return keys.ravel(), bounds * 2 * self.order
-
-    def history(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The symbols of the n-gram that ends at each word, newest first and each rotated by its place, and its fold.
-
-        The fold is a hash of the n-gram and of the two words before it. 0 stands for "before the text".
-        """
-        history = [symbols]
-        for _ in range(self.order + 1):
-            earlier = np.roll(history[-1] << _TURN | history[-1] >> 64 - _TURN, 1)
-            earlier[bounds[bounds < len(earlier)]] = 0
-            history.append(earlier)
-        folds = mix(reduce(np.bitwise_xor, history)) >> 63
-        return [column.view(np.int64) for column in history[: self.order]], folds.view(np.int64)
+    addends: DataFrame
+    unknown_bits: list[float]
+
+
+def estimate_word_model(counts: Counts, languages: int) -> WordModel:
+    """The model of the counts. Its rows are staged as a result, so they can outlive the counts."""
+    smoothing, waves = _Smoothing.of(counts, max(languages, 1)), len(counts.bigrams)
+    words = counts.words.where(f"total > 1 OR uses >= {MANY_USES}")
+    alone = -F.log2(smoothing.unigram(F.col("count")).held_out) - _per_language(smoothing.unknown_bits())
+    in_context = alone - F.log2(smoothing.context(2).backoff())
+    unordered = _addends(words, ngram_key(1), alone, waves).withColumn("key", F.col("key").bitwiseXOR(WITHOUT_CONTEXT))
+    tables = [_addends(words, ngram_key(1), in_context, waves).union(unordered)]
+    tables += [_longer_addends(smoothing, words, counts, wave) for wave in range(waves)]
+    return WordModel(union_all([settle(rows, result=True) for rows in tables]), smoothing.unknown_bits().tolist())
+
+
+def _longer_addends(smoothing: "_Smoothing", words: DataFrame, counts: Counts, wave: int) -> DataFrame:
+    """The addends of a wave's bigrams, and of the trigrams that end in a bigram of that wave."""
+    bigrams, waves, context = counts.bigrams[wave], len(counts.bigrams), smoothing.context(3)
+    own = "uses", "total", context.mass.alias("mass")
+    trigrams = counts.trigrams.where(F.pmod(ngram_key(2), waves) == wave).select(*WORDS, "count", *own)
+    bigrams = bigrams.select(*WORDS[:2], F.col("count").alias("pair_count"), *own)
+    as_contexts = words.select("word0", "total", smoothing.context(2).mass).toDF("word1", "word_total", "word_mass")
+    rows = (
+        union_all([bigrams, trigrams.join(bigrams.select(*WORDS[:2], "pair_count"), WORDS[:2], "left")])
+        .join(words.select("word0", F.col("count").alias("word_count")), "word0", "left")
+        .join(as_contexts, "word1", "left")
+        .fillna(1, ["pair_count", "word_count", "word_total"])
+    )
+    mass = F.coalesce("word_mass", smoothing.discount(2, F.lit(1)))
+    after_word = _Context(smoothing, 2, F.col("word_total"), mass)
+    after_pair = _Context(smoothing, 3, F.col("total"), F.col("mass"))
+    rows, unigram = _as_columns(rows, "unigram", smoothing.unigram(F.col("word_count")))
+    rows, bigram = _as_columns(rows, "bigram", after_word.estimate(F.col("pair_count"), unigram))
+    trigram = after_pair.estimate(F.col("count"), bigram)
 
+    is_bigram = F.col("word2").isNull()
+    gain = F.when(is_bigram, bigram.held_out / unigram.held_out / after_word.backoff() * after_pair.backoff())
+    gain = gain.otherwise(trigram.held_out / bigram.held_out / after_pair.backoff())
+    return _addends(rows, F.when(is_bigram, ngram_key(2)).otherwise(ngram_key(3)), -F.log2(gain), waves)
 
-@staging_scope()
-def count_addends(model: WordModel, docs: DataFrame, min_count: int) -> DataFrame:
-    """The ``bits`` of every ``key``, and the ``count`` of its words in ``docs``.
 
-    Totals, continuation counts and discounts come from all n-grams. The mass of those that lack ``min_count`` in a
-    fold goes to the shorter context.
-    """
-    addends, excuses, shorter = [], [], None
-    for length, counts in enumerate(_counts(model, docs), 1):
-        ngrams = _discounted(model, counts, length, min_count)
-        sums = (F.sum(name).alias(name) for name in ("count", "total0", "total1", "own0", "own1"))
-        contexts = settle(ngrams.groupBy("context").agg(*sums), result=True)
-        backoffs = [F.coalesce(1 - F.try_divide(f"own{fold}", f"total{fold}"), F.lit(1.0)) for fold in _FOLDS]
-        contexts = contexts.withColumns(dict(zip(("backoff0", "backoff1"), backoffs, strict=True)))
-        addends.append(_by_fold(contexts, "context", [-F.log2(f"backoff{fold}") for fold in _FOLDS]))
-
-        ngrams = ngrams.drop("total0", "total1")
-        if shorter is None:
-            ngrams = ngrams.withColumns({f"shorter{fold}": F.lit(2.0**-GUESS_BITS) for fold in _FOLDS})
-        else:
-            ngrams = ngrams.join(shorter, "suffix")
-        ngrams = ngrams.join(contexts.drop("count", "own0", "own1"), "context")
-        columns = []
-        for fold in _FOLDS:
-            share = F.coalesce(F.try_divide(f"own{fold}", f"total{fold}"), F.lit(0.0))
-            backed_off = F.col(f"backoff{fold}") * F.col(f"shorter{fold}")
-            columns.append((-F.log2(1 + share / backed_off)).cast("float").alias(f"bits{fold}"))
-            # A copied n-gram is kept from the fold that scores it, so backing off there says nothing about order.
-            excused = F.when(F.col("copied") & (share == 0), -F.log2(f"backoff{fold}"))
-            columns.append(excused.cast("float").alias(f"excused{fold}"))
-            if length < model.order:
-                columns.append((share + backed_off).alias(f"shorter{fold}"))
-        ngrams = settle(ngrams.select("key", "count", *columns), result=True)
-        addends.append(_by_fold(ngrams, "key", [F.col(f"bits{fold}") for fold in _FOLDS]))
-        if length > 1:
-            copied = ngrams.where("excused0 IS NOT NULL OR excused1 IS NOT NULL")
-            excuses.append(_by_fold(copied, "key", [F.col(f"excused{fold}") for fold in _FOLDS]))
-        if length < model.order:
-            shorter = ngrams.select(F.col("key").alias("suffix"), "shorter0", "shorter1")
-    alone = [rows.withColumn("key", F.col("key").bitwiseXOR(WITHOUT_CONTEXT)) for rows in addends[:2] + excuses]
-    return reduce(DataFrame.union, addends + alone)
-
-
-def _counts(model: WordModel, docs: DataFrame) -> list[DataFrame]:
-    """For each length from 1 up, every n-gram's ``language`` and words, and by fold how often it was ``seen`` and
-    its ``total``: the same at full length, and otherwise the number of words that it follows. ``sequels`` has one of
-    64 bits set for each way in which the text goes on.
-    """
-    names = [*_names(model.order), "fold", "sequel"]
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, texts in chunks(batches):
-            words = Words(texts)
-            history, folds = model.history(words.hashes, words.bounds)
-            languages = language_bits(chunk["lang"], model.languages, words.bounds)
-            ahead, _ = model.history(words.hashes[::-1], len(folds) - words.bounds[::-1])
-            sequels = 1 << (mix(reduce(np.bitwise_xor, ahead)[::-1]) >> 58).view(np.int64)
-            yield pa.record_batch([languages, *history, folds, sequels], names)
-
-    rows = docs.select("text", "lang").mapInArrow(occurrences, ", ".join(f"{name} long" for name in names))
-    rows = rows.withColumns({"seen0": 1 - F.col("fold"), "seen1": F.col("fold")})
-    rows = rows.withColumns({f"sequels{fold}": F.col("sequel") * F.col(f"seen{fold}") for fold in _FOLDS})
-    levels = []
-    for length in range(model.order, 0, -1):
-        seen = [F.sum(f"seen{fold}").alias(f"seen{fold}") for fold in _FOLDS]
-        seen += [F.bit_or(f"sequels{fold}").alias(f"sequels{fold}") for fold in _FOLDS]
-        totals = [F.count_if(F.col(f"total{fold}") > 0) if levels else F.sum(f"seen{fold}") for fold in _FOLDS]
-        rows = rows.groupBy(_names(length)).agg(*seen, *(totals[fold].alias(f"total{fold}") for fold in _FOLDS))
-        rows = settle(_with_copies_in_one_fold(rows) if length > 1 else rows.withColumn("copied", F.lit(False)))
-        levels.append(rows)
-    return levels[::-1]
-
-
-def _discounted(model: WordModel, counts: DataFrame, length: int, min_count: int) -> DataFrame:
-    """The ``key``, ``context`` and ``suffix`` of each n-gram, and by fold what stays its ``own`` of its total."""
-    language = F.shiftright("language", LANGUAGE_SHIFT)
-    folds = [
-        F.struct((2 * language + fold).alias("language"), F.col(f"total{fold}").alias("count")) for fold in _FOLDS
-    ]
-    by_fold = counts.select(F.lit(length).alias("length"), F.inline(F.array(*folds))).where("count > 0")
-    found = discounts_of(by_fold.withColumn("class", F.least("count", F.lit(5))), length, modified=True)
-    table = np.zeros((2 * max(len(model.languages), 1), 4))
-    table[found["language"].to_numpy(), np.minimum(found["class"].to_numpy(), 3)] = found["discount"].to_numpy()
-    discounts = F.lit(table.ravel().tolist())
-
-    def own(fold: int) -> Column:
-        total = F.col(f"total{fold}")
-        discount = F.get(discounts, (4 * (2 * language + fold) + F.least(total, F.lit(3))).cast("int"))
-        return F.when(total >= min_count, total - discount).otherwise(0.0).alias(f"own{fold}")
-
-    keys = {"key": _key(_NGRAM, length), "context": _key(_CONTEXT, length), "suffix": _key(_NGRAM, length - 1)}
-    count = (F.col("seen0") + F.col("seen1")).alias("count")
-    return counts.withColumns(keys).select(*keys, count, "copied", "total0", "total1", *map(own, _FOLDS))
-
-
-def _with_copies_in_one_fold(counts: DataFrame) -> DataFrame:
-    """Give an n-gram's whole total to the fold that saw it far more often than chance allows.
-
-    Such an n-gram is marked as ``copied``. An edit beside it sends a near copy's to the other fold, which would then
-    know the passage by heart. Far more is over four times as often, and over two standard deviations of a fair deal.
-    The other fold keeps its count if it saw the text go on in a way of its own, which shows an independent use.
-    """
-    first, second, total = F.col("seen0"), F.col("seen1"), F.col("total0") + F.col("total1")
-    is_uneven = F.abs(first - second) > 2 * F.sqrt(first + second)
-    copied = is_uneven & (F.greatest(first, second) > 4 * F.least(first, second))
-    sequels = F.col("sequels0").bitwiseOR(F.col("sequels1"))
-    in_first = F.when(copied & (first > second) & (F.col("sequels0") == sequels), total)
-    in_first = in_first.when(copied & (second > first) & (F.col("sequels1") == sequels), 0).otherwise(F.col("total0"))
-    return counts.withColumns({"total0": in_first, "total1": total - in_first, "copied": copied})
+def _addends(ngrams: DataFrame, key: Column, bits: Column, waves: int) -> DataFrame:
+    wave = F.pmod(key, waves).alias("wave")
+    return ngrams.select(wave, key.alias("key"), bits.cast("float").alias("bits"), F.col("uses").alias("count"))
+
 
+class _Estimate(NamedTuple):
+    """A word's probability after a context: by the ``whole`` counts, and with one of that n-gram's ``held_out``."""
 
-def _names(length: int) -> list[str]:
-    return ["language", *(f"word{back}" for back in range(length))]
+    whole: Column
+    held_out: Column
 
 
-def _salt(kind: int, length: int) -> int:
-    return int(mix(np.array([2 * length + kind]))[0]) & _HASH_MASK
+def _as_columns(rows: DataFrame, name: str, estimate: _Estimate) -> tuple[DataFrame, _Estimate]:
+    columns = {f"{name}_{field}": value for field, value in estimate._asdict().items()}
+    return rows.withColumns(columns), _Estimate(*map(F.col, columns))
 
 
-def _key(kind: int, length: int) -> Column:
-    """What ``WordModel.keys`` gives in the first fold. A context lacks the newest word."""
-    words = _names(length)[2 if kind == _CONTEXT else 1 :]
-    hashes = reduce(lambda hashes, word: hashes.bitwiseXOR(F.col(word)), words, F.lit(_salt(kind, length)))
-    return hashes.bitwiseAND(_HASH_MASK).bitwiseOR(F.col("language"))
+@dataclass(frozen=True)
+class _Context:
+    """A context of n-grams of some ``length``: the ``total`` of their counts, and the ``mass`` of their discounts."""
 
+    smoothing: "_Smoothing"
+    length: int
+    total: Column
+    mass: Column
 
-def _by_fold(rows: DataFrame, key: str, bits: Sequence[Column]) -> DataFrame:
-    """A row of ``count``, ``key`` and ``bits`` for each fold whose bits aren't 0."""
-    folds = (
-        F.struct(F.col(key).bitwiseOR(fold * _SECOND_FOLD).alias("key"), bits[fold].cast("float").alias("bits"))
-        for fold in _FOLDS
-    )
-    return rows.select("count", F.inline(F.array(*folds))).where("bits != 0")
+    def estimate(self, count: Column, shorter: _Estimate) -> _Estimate:
+        discount, lesser = (self.smoothing.discount(self.length, it) for it in (count, count - 1))
+        whole = (count - discount + self.mass * shorter.whole) / self.total
+        remaining = F.try_divide(count - 1 - lesser + (self.mass - discount + lesser) * shorter.whole, self.total - 1)
+        return _Estimate(whole, F.when(count > 1, remaining).otherwise(self.backoff() * shorter.held_out))
+
+    def backoff(self) -> Column:
+        """The weight of the shorter context once an n-gram with a count of 1 is held out.
+
+        If the context has none, all its n-grams refund this charge in full, so any positive weight will do.
+        """
+        remaining = self.mass - self.smoothing.discount(self.length, F.lit(1))
+        return F.when(remaining > 0, remaining / (self.total - 1)).otherwise(1.0)
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """The few numbers of each language: ``discounts`` by length and count, and its words by count and in total."""
+
+    discounts: np.ndarray
+    words_by_count: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Counts, languages: int) -> "_Smoothing":
+        """Followers tell how many n-grams have a count of 1, whether or not they have rows."""
+        levels = union_labelled("level", dict(enumerate([counts.words, union_all(counts.bigrams), counts.trigrams])))
+        spectrum = F.array(*(F.count_if(F.least("count", F.lit(5)) == count) for count in range(1, 6)))
+        found = levels.groupBy("level", _language()).agg(spectrum, F.sum("count"), F.sum("once"))
+        seen, (totals, singles) = np.zeros((3, languages, 5)), np.zeros((2, 3, languages))
+        for level, language, *sums in found.collect():
+            seen[level, language], totals[level, language], singles[level, language] = sums
+        bigrams_without_row = singles[0] - seen[1, :, 0]
+        seen[1:, :, 0] = singles[0], singles[1] + bigrams_without_row
+        by_count = np.column_stack([seen[0, :, :2], seen[0, :, 2:].sum(axis=1)])
+        return cls(discounts_by_count(seen[..., :4], modified=True), by_count, totals[0])
+
+    def discount(self, length: int, count: Column) -> Column:
+        once, twice, often = (_per_language(values) for values in self.discounts[length - 1].T)
+        return F.when(count == 1, once).when(count == 2, twice).otherwise(often)
+
+    def context(self, length: int) -> _Context:
+        """The context whose ``FOLLOWERS`` a row has."""
+        once, twice, often = (F.col(name) * self.discount(length, F.lit(i)) for i, name in enumerate(FOLLOWERS[1:], 1))
+        return _Context(self, length, F.col("total"), once + twice + often)
+
+    def unigram(self, count: Column) -> _Estimate:
+        uniform = _per_language(self._uniform())
+        context = _Context(self, 1, _per_language(self.totals), _per_language(self._masses()))
+        return context.estimate(count, _Estimate(uniform, uniform))
+
+    def unknown_bits(self) -> np.ndarray:
+        """The surprise of a word that occurs in one place only, which is unknown once that is held out."""
+        backoff = (self._masses() - self.discounts[0, :, 0]) / np.maximum(self.totals - 1, 1)
+        return -np.log2(np.where(self.words_by_count[:, 0] > 0, backoff, 1) * self._uniform())
+
+    def _masses(self) -> np.ndarray:
+        return (self.words_by_count * self.discounts[0]).sum(axis=1)
+
+    def _uniform(self) -> np.ndarray:
+        return 1 / np.maximum(self.words_by_count.sum(axis=1), 1)
+
+
+def _language() -> Column:
+    return F.shiftright("word0", SYMBOL_BITS).cast("int")
+
+
+def _per_language(values: np.ndarray) -> Column:
+    return F.get(F.lit(values.tolist()), _language())

@@ -1,16 +1,17 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapelake.llm.perplexity import filter_by_perplexity
+from tapelake.llm.perplexity import Bands, Sizes, filter_by_perplexity
 from tapelake.llm.rules import COUNTS, text_counts
 from tapelake.llm.texts import Texts, Words
 from tests.builders import values
-from tests.llm.corpora import documents, with_clashes, words_of
+from tests.llm.corpora import documents, edited, prose, with_clashes, words_of
 
 
 def plain_counts(text: str | None) -> list[int]:
@@ -20,7 +21,39 @@ def plain_counts(text: str | None) -> list[int]:
     seen = Counter(runs)
     covered = {first + step for first, run in enumerate(runs) if seen[run] > 1 for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)]
+    marked = sum(not set(word).isdisjoint("#*$%&|<>") for word in words)
+    return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), marked]
+
+
+def fourgrams(text: str | None) -> list[tuple]:
+    ring = words_of(text) and [*words_of(text), None, None]
+    return [tuple(ring[place - back] for back in (3, 2, 1, 0)) for place in range(len(ring))]
+
+
+def continuation_counts(grams: set[tuple]) -> list[Counter]:
+    """For words, bigrams and trigrams, how many different words each follows."""
+    levels = []
+    for _ in range(3):
+        levels.insert(0, grams := Counter(gram[1:] for gram in grams))
+    return levels
+
+
+def plain_perplexities(texts: list[str | None]) -> list[float | None]:
+    """Chen and Goodman's modified estimate of every word, from counts made anew without its four-gram."""
+    corpus, discounts = {gram for text in texts for gram in fourgrams(text)}, []
+    for counts in (levels := continuation_counts(corpus)):
+        n = [max(Counter(counts.values())[count], 1) for count in range(5)]
+        estimates = {k: k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)}
+        discounts.append([0, *(min(max(value, 0.05), k - 0.05) for k, value in estimates.items())])
+    bits = {}
+    for gram in corpus:
+        probability, held_out = 1 / len(levels[0]), continuation_counts(corpus - {gram})
+        for length, (counts, discount) in enumerate(zip(held_out, discounts, strict=True), 1):
+            if rivals := [count for other, count in counts.items() if other[:-1] == gram[-length:-1]]:
+                own, freed = counts[gram[-length:]], sum(discount[min(count, 3)] for count in rivals)
+                probability = (own - discount[min(own, 3)] + freed * probability) / sum(rivals)
+        bits[gram] = -math.log2(probability)
+    return [2 ** (sum(map(bits.get, own)) / len(own)) if own else None for own in map(fourgrams, texts)]
 
 
 @settings(deadline=None)
@@ -46,7 +79,7 @@ def judged():
     rows += [(400, chain(400, 200), "tight"), (401, chain(401, 1), "loose"), (402, chain(402, 60, 200_000), None)]
     rows += [(403, None, "tight"), (404, "", None), (None, "too short", "rare")]
     rows += [(405, chain(405, 60), "loose")] * 100
-    found = filter_by_perplexity(with_clashes(documents(*rows)), min_count=2).collect()
+    found = filter_by_perplexity(with_clashes(documents(*rows))).collect()
     assert len(found) == len(rows)
     return {row.doc_id: row for row in found}
 
@@ -68,15 +101,24 @@ def test_texts_without_enough_words_fail_the_rules(judged):
     assert (judged[403].n_words, judged[403].perplexity) == (0, None)
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_verdicts():
-    rows = [(number, chain(number, 8), "tight") for number in range(60)]
-    docs = documents(*rows, rows[0], (0, rows[0][1], "other"), (None, chain(1, 200), "tight"), (61, None, None))
-    columns = "doc_id", "n_words", "kept", "perplexity"
-    whole, *parted = (
-        values(filter_by_perplexity(docs, min_count=2, max_broadcast_bytes=limit).fillna(-1), *columns)
-        for limit in (2**26, 5000, 0)
-    )
-    assert parted == [[pytest.approx(row, rel=1e-4) for row in whole]] * 2
+@pytest.mark.parametrize("sizes", [Sizes(), Sizes(waves=2, wave_bytes=1, shard_size=200, broadcast_bytes=3000)])
+def test_perplexities_equal_a_plain_model_however_the_work_is_cut(sizes):
+    corpora = defaultdict(list)
+    corpora["tight"] += [chain(number % 7, 8, 10 + number) for number in range(20)] + ["w1", None, " ", "R&D 10% R&D"]
+    corpora["tight"] += [f"{prose(number, 12)} R&D {prose(number % 3, 8)}" for number in range(40)]
+    corpora[None] += [prose(1, 30)] * 300 + [edited(prose(1, 30), seed, 2) for seed in range(9)] + [prose(2, 300)]
+    corpora["tiny"] += ["alone"]
+    rows = [(text, lang) for lang, texts in corpora.items() for text in texts]
+    expected = [perplexity for texts in corpora.values() for perplexity in plain_perplexities(texts)]
+    docs = documents(*((number // 2, *row) for number, row in enumerate(rows)))
+    found = values(filter_by_perplexity(docs, sizes=sizes).fillna(0), "doc_id", "perplexity")
+    expected = sorted((number // 2, perplexity or 0) for number, perplexity in enumerate(expected))
+    assert found == [pytest.approx(row, rel=1e-4) for row in expected]
+
+
+def test_the_bands_include_their_limits_and_alone_decide():
+    found = filter_by_perplexity(documents(*(chain(seed, 8) for seed in range(9))), bands=Bands(0, 1, 1, 0))
+    assert [kept for _, kept in values(found, "perplexity", "kept")] == [False] * 2 + [True] * 5 + [False] * 2
 
 
 def rich_chain(seed: int) -> list[str]:
@@ -97,15 +139,16 @@ def test_unknown_words_raise_the_perplexity_however_many_words_a_language_has():
     assert last.perplexity > last.upper_band and not last.kept
 
 
-def test_shuffled_words_are_rejected_even_within_the_bands():
+def test_only_shuffled_words_fit_better_without_their_context():
     # Deliberately corrupted for the test. The other texts vary so much that the bands are wide.
     salad = chain(300, 30, 400).split()
     random.Random(0).shuffle(salad)
     texts = [f"{chain(seed, 30)} {' '.join(f'n{seed}x{i}' for i in range(seed % 40))}" for seed in range(300)]
     *others, last = filter_by_perplexity(documents(*texts, *[texts[5]] * 50, " ".join(salad))).sort("doc_id").collect()
     assert all(row.kept for row in others)
-    assert not (last.kept or last.base_failed)
-    assert last.lower_band < last.perplexity < last.upper_band
+    assert all(row.perplexity < row.unigram_perplexity for row in others)
+    assert last.perplexity > last.unigram_perplexity
+    assert last.kept == (last.lower_band <= last.perplexity <= last.upper_band)
 
 
 def test_ngrams_that_are_seen_only_a_few_times_are_learned():
