@@ -54,6 +54,12 @@ class Folder:
         """Sorted names of the entries that match a glob pattern; none if the folder is missing."""
         return sorted(status.getPath().getName() for status in self._entries(pattern))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths of all that matches a glob pattern of any depth."""
+        file_system, path = (self / pattern)._resolve()
+        found = file_system.globStatus(path)
+        return [found[number].getPath().toString() for number in range(len(found))] if found is not None else []
+
     def holds(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
         return len(self._entries(pattern)) > 0
@@ -63,14 +69,12 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.createNewFile(path)
 
-    def set_modified(self, epoch_seconds: int) -> None:
-        """Set the modification time of a file that this run made."""
-        if not self.made_here:
-            raise PermissionError(f"{self.path} was not made by this run and will not be changed")
-        file_system, path = self._resolve()
-        file_system.setTimes(path, 1000 * epoch_seconds, -1)
-        if file_system.getFileStatus(path).getModificationTime() != 1000 * epoch_seconds:
-            raise OSError(f"The file system of {self.path} can't set modification times")
+    def move_into(self, folder: Folder) -> None:
+        """Move a file into another folder of the same file system, under its own name."""
+        (file_system, path), (_, target) = self._resolve(), folder._resolve()
+        file_system.mkdirs(target)
+        if not file_system.rename(path, (folder / path.getName())._resolve()[1]):
+            raise OSError(f"{self.path} could not be moved into {folder.path}")
 
     def remove(self, *, at_exit: bool = False) -> None:
         """Remove the folder now or when the application ends."""

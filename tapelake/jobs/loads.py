@@ -12,13 +12,12 @@ from tapelake.jobs.hot import HOT_ROWS, refresh_hot
 from tapelake.operators.books import build_books, nest
 from tapelake.operators.cursors import after_id, summarize_book_batch, summarize_trade_batch
 from tapelake.operators.ticks import TickSizes
-from tapelake.operators.versions import keep_last, standing, union_all
+from tapelake.operators.versions import keep_last, standing
 from tapelake.schemas import BOOK_LEVELS, BOOKS, FAILED, MALFORMED, TRADE_COLUMNS, TRADE_KEY, TRADES
 from tapelake.sources.depth import decode_snapshots, rejected_snapshots, usable_snapshots
-from tapelake.sources.layouts import BLOCK, LABEL
 from tapelake.sources.pages import decode_pages, fetched_trades, rejected_pages
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Table, symbols_of
+from tapelake.sources.tables import Table
 from tapelake.sources.uploads import readable_rows, unreadable_rows
 
 
@@ -65,18 +64,18 @@ def update_trades(
     """Store the fetched trades above each symbol's highest stored id, at most ``max_trades`` of them, and report.
 
     Cursors come from stored rows only, so a load that fails moves none. Older holes are left to the backfill jobs.
-    ``hot_rows`` of None leaves the hot table alone.
+    Only the folders that get rows or supply hot ones are opened. ``hot_rows`` of None leaves the hot table alone.
     """
     if max_trades is not None and max_trades < 1:
         raise ValueError(f"The cap per symbol must be positive, got {max_trades}")
     store = site.store(TRADES).recover()
     decoded = accept_pages(site, pages if symbols is None else pages.where(F.col("symbol").isin(list(symbols))))
-    loaded = symbols_of(decoded)
-    cursors = stage(_id_cursors(store, loaded))
+    marks = F.max("last_id").alias("cursor_id"), F.sum("rows").alias("rows_before")
+    cursors = stage(store.inventory().groupBy("symbol").agg(*marks))
     new = hold(after_id(fetched_trades(decoded), cursors, max_trades))
-    store.merge(new)
+    store.merge(new, across_days=False)
     if hot_rows:
-        refresh_hot(store, site.hot(TRADES), loaded, hot_rows)
+        refresh_hot(store, site.hot(TRADES), decoded, hot_rows)
 
     rejected = F.count_distinct(F.when(F.col("problem").isNotNull(), F.col("page_id")))
     summary = summarize_trade_batch(new, decoded.groupBy("symbol").agg(rejected.alias("rejected_pages")))
@@ -101,11 +100,10 @@ def update_books(
     books = hold(build_books(usable_snapshots(accept_snapshots(site, snapshots)), tick_sizes, levels))
     replaced = stage(store.matching(books).groupBy("symbol").agg(F.count("*").alias("replaced_rows")))
     store.merge(books)
-    loaded = symbols_of(books)
     if hot_rows:
-        refresh_hot(store, site.hot(BOOKS), loaded, hot_rows)
+        refresh_hot(store, site.hot(BOOKS), books, hot_rows)
 
-    stored = store.read(loaded).groupBy("symbol").agg(F.count("*").alias("stored_rows"))
+    stored = store.inventory().groupBy("symbol").agg(F.sum("rows").alias("stored_rows"))
     report = summarize_book_batch(books).join(replaced, "symbol", "left").join(stored, "symbol", "left")
     return stage(report.fillna(0, ["replaced_rows", "stored_rows"]), result=True)
 
@@ -143,10 +141,8 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     store = site.store(TRADES).recover()
     store.require_days()
     batch = hold(trades)
-    touched = hold(store.folders_for(batch).select(F.col("date").alias("day"), F.expr(LABEL).alias("label")))
-    days = {row.day for row in touched.select("day").distinct().collect()}
-    is_touched = F.col("date").eqNullSafe(F.col("day")) & (F.expr(LABEL) == F.col("label"))
-    same_days = store.folders(days=days).join(touched, is_touched, "left_semi")
+    touched = batch.select(F.col("symbol").alias("touched"), utc_date("ts").alias("day")).distinct()
+    same_days = store.inventory().join(touched, F.expr("symbol = touched AND date <=> day"), "left_semi")
     report = stage(_day_counts(store.read_folders(stage(same_days)), batch), result=True)
     store.merge(batch, across_days=False)
     return report
@@ -167,12 +163,3 @@ def _day_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.count("*").alias("rows_after"),
         )
     )
-
-
-def _id_cursors(store: Table, symbols: Collection[str]) -> DataFrame:
-    """Per symbol its highest id and its row count. Ids are read only from each symbol's highest id block."""
-    blocks = store.folders(symbols).withColumn("block", F.expr(BLOCK))
-    highest = blocks.groupBy(F.expr(LABEL)).agg(F.max_by("symbol_block", "block").alias("symbol_block"))
-    ids = store.read_blocks(stage(highest), symbols).select("symbol", "agg_trade_id")
-    rows = union_all([ids, store.read(symbols).select("symbol", F.lit(1).alias("stored"))])
-    return rows.groupBy("symbol").agg(F.max("agg_trade_id").alias("cursor_id"), F.count("stored").alias("rows_before"))

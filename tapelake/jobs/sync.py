@@ -9,7 +9,7 @@ from tapelake.folders import hold, stage, staging_scope
 from tapelake.operators.cursors import after_time
 from tapelake.schemas import BOOKS
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Span
+from tapelake.sources.tables import Table, of_symbols
 
 
 @staging_scope()
@@ -21,14 +21,15 @@ def sync_store(
     A copy that stopped among rows sharing one time leaves the rest of them behind for good. ``inclusive`` copies
     the rows at the cursor again, which closes such holes. A source with an unfinished change is refused, since the
     cursor could move past the rows that it lacks.
+
+    Cursors and totals come from the two inventories, so only folders with rows to give or to take are opened.
     """
     _require_site(source)
     origin, replica = source.store(data_type), target.store(data_type).recover()
-    cursors = stage(replica.read(symbols).groupBy("symbol").agg(F.max("ts").alias("cursor_time")))
-    since = dict(cursors.collect())
-    wanted = origin.symbols() if symbols is None else symbols
-    candidates = origin.read_spans(Span(symbol, since.get(symbol)) for symbol in wanted)
-    copied = hold(after_time(candidates, cursors, inclusive=inclusive))
+    cursors = stage(_totals(replica, symbols).select("symbol", F.col("latest_time").alias("cursor_time")))
+    folders = of_symbols(origin.inventory(), symbols).withColumnRenamed("last_time", "ts")
+    newer = origin.read_folders(stage(after_time(folders, cursors, inclusive=inclusive)))
+    copied = hold(after_time(newer, cursors, inclusive=inclusive))
     # Landing numbers order the responses of one site, and would mean nothing at another.
     replica.merge(copied.drop("page_id", "page_position", "snapshot_id"))
 
@@ -36,9 +37,8 @@ def sync_store(
     if data_type == BOOKS:
         counts["synced_snapshots"] = F.count_distinct("ts")
     synced = copied.groupBy("symbol").agg(*(count.alias(name) for name, count in counts.items()))
-    stored = replica.read(symbols)
-    after = stored.groupBy("symbol").agg(F.count("*").alias("target_rows"), F.max("ts").alias("latest_time"))
-    report = after.join(cursors, "symbol", "left").join(synced, "symbol", "left").fillna(0, list(counts))
+    report = _totals(replica, symbols).join(cursors, "symbol", "left").join(synced, "symbol", "left")
+    report = report.fillna(0, list(counts))
     return stage(report.select("symbol", "cursor_time", *counts, "target_rows", "latest_time"), result=True)
 
 
@@ -57,6 +57,11 @@ def sync_hot(source: Site, target: Site, data_type: str, *, symbols: Collection[
     return stage(report.select("symbol", "rows_before", "synced_rows", "first_time", "last_time"), result=True)
 
 
+def _totals(store: Table, symbols: Collection[str] | None) -> DataFrame:
+    folders = of_symbols(store.inventory(), symbols)
+    return folders.groupBy("symbol").agg(F.sum("rows").alias("target_rows"), F.max("last_time").alias("latest_time"))
+
+
 def _require_site(source: Site) -> None:
     """A mistyped source would otherwise look like one with nothing new."""
     if not source.folder.exists():

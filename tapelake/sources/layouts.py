@@ -35,11 +35,10 @@ from tapelake.schemas import (
 # Any other symbol could be too long for a file system, illegal there, or equal to another but for its case. Its
 # folders are named by its digest.
 _PLAIN_SYMBOL = "[A-Z0-9_.-]{1,64}"
-DIGEST_MARK = "~"
+_DIGEST_MARK = "~"
 
-# The two halves of a folder's ``symbol_block``, as SQL.
+# What stands for the symbol in a folder's ``symbol_block``, as SQL.
 LABEL = "substring_index(symbol_block, '@', 1)"
-BLOCK = "bigint(substring_index(symbol_block, '@', -1))"
 
 _ID_BLOCK_BITS = 23
 _PERIODS_PER_BLOCK = 2**15
@@ -47,13 +46,14 @@ _PERIODS_PER_BLOCK = 2**15
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its unique key, the order within its files, and its folders."""
+    """A table's columns, its unique key, the order within its files, its folders, and whether it keeps an inventory."""
 
     schema: T.StructType
     key: tuple[str, ...]
     order: tuple[str, ...]
     block: Callable[[], Column] | None = None
     daily: bool = False
+    inventoried: bool = False
 
     @property
     def folder_schema(self) -> T.StructType:
@@ -66,7 +66,7 @@ class Layout:
     def folder_values(self) -> dict[str, Column]:
         """The folder columns of a row."""
         symbol = F.col("symbol")
-        digest = F.concat(F.lit(DIGEST_MARK), F.sha2(symbol, 256))
+        digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(symbol, 256))
         label = F.when(symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z"), symbol).otherwise(digest)
         symbol_block = F.concat_ws("@", label, self.block() if self.block else F.lit(0))
         return {"date": utc_date("ts"), "symbol_block": symbol_block} if self.daily else {"symbol_block": symbol_block}
@@ -74,7 +74,7 @@ class Layout:
 
 def folder_label(symbol: str) -> str:
     """What stands for a symbol in the names of its folders, as in ``Layout.folder_values``."""
-    return symbol if re.fullmatch(_PLAIN_SYMBOL, symbol) else DIGEST_MARK + hashlib.sha256(symbol.encode()).hexdigest()
+    return symbol if re.fullmatch(_PLAIN_SYMBOL, symbol) else _DIGEST_MARK + hashlib.sha256(symbol.encode()).hexdigest()
 
 
 def id_blocks(column: str) -> Callable[[], Column]:
@@ -98,12 +98,12 @@ STORED_TRADE = struct(TRADE, write_seq=LONG, file_name=STRING, page_id=LONG, pag
 STORED_BOOK = struct(NESTED_BOOK, write_seq=LONG, file_name=STRING, snapshot_id=LONG, stored_at=LONG)
 
 DAILY = {
-    TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id"), daily=True),
-    BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(HOUR), daily=True),
+    TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id"), daily=True, inventoried=True),
+    BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(HOUR), daily=True, inventoried=True),
 }
 BY_SYMBOL = {
-    TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id")),
-    BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(7 * DAY)),
+    TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER, id_blocks("agg_trade_id"), inventoried=True),
+    BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER, time_blocks(7 * DAY), inventoried=True),
 }
 HOT = {TRADES: Layout(STORED_TRADE, TRADE_KEY, TRADE_ORDER), BOOKS: Layout(STORED_BOOK, BOOK_KEY, BOOK_ORDER)}
 
@@ -113,6 +113,12 @@ ID_GAPS = Layout(
     order=("gap_start",),
     block=id_blocks("gap_start"),
 )
+PAGE_REQUESTS = Layout(
+    struct(symbol=STRING, position=LONG, from_id=LONG, last_id=LONG, wanted_ids=LONG),
+    key=("from_id", "symbol"),
+    order=("from_id",),
+    block=id_blocks("position"),
+)
 
 
 def candle_layout(timeframe: str) -> Layout:

@@ -1,5 +1,6 @@
 """Append-only Parquet tables that take the same rows twice without doubling them."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from tapelake.folders import Folder
 from tapelake.schemas import LONG, struct
-from tapelake.sources.partitioned import no_rows, own_attempt
+from tapelake.sources.partitioned import no_rows
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,9 @@ class Ledger:
             known = self.folder.spark.read.schema(rows.select(key).schema).parquet(self.folder.path)
             known = known.where(F.col(key[0]).between(lowest, highest) | F.col(key[0]).isNull())
             new = new.join(known, [new[name].eqNullSafe(known[name]) for name in key], "left_anti")
-        new.write.options(**own_attempt()).mode("append").parquet(self.folder.path)
+        # Under an attempt number of its own, the append can't also commit the files that a killed one left half-done.
+        writer = new.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.folder.path)
 
 
 @dataclass(frozen=True)

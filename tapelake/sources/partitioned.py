@@ -1,9 +1,8 @@
 """Partitioned Parquet, read and written by Spark's own source.
 
-Sets of folders are DataFrames of the layout's folder columns. Only days, which the calendar bounds, are ever collected.
+Sets of folders are DataFrames of the layout's folder columns.
 """
 
-import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapelake.folders import Folder
-from tapelake.schemas import STRING, struct
+from tapelake.schemas import struct
 from tapelake.sources.layouts import Layout
 
 # Each codec with the ending that Spark gives to its files.
@@ -38,17 +37,19 @@ def on_days(days: Collection[date | None], pattern: str = "*") -> Wanted:
     return lambda day: pattern if day in days else None
 
 
+def folders_by_day(parent: Folder) -> dict[date | None, Folder]:
+    """The folders of a table that is partitioned by ``date``."""
+    names = parent.names("date=*")
+    days = (None if name == _UNDATED_FOLDER else date.fromisoformat(name.partition("=")[2]) for name in names)
+    return {day: parent / name for day, name in zip(days, names, strict=True)}
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
-def own_attempt() -> dict[str, int]:
-    """Write options that keep an append from also committing the files that a killed one left half-done."""
-    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-
-
 def one_of(sql: str, texts: Collection[str]) -> Column:
     """``isin`` for thousands of texts, sent to the JVM as one expression. Spelled in hex, they need no escaping."""
     literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
@@ -82,17 +83,17 @@ class PartitionedFiles:
         return struct(self.layout.schema, self.layout.folder_schema)
 
     def day_folders(self) -> dict[date | None, Folder]:
-        """The folder of each day, and under None that of the rows without a time; none unless the table is daily."""
-        names = self.folder.names("date=*") if self.layout.daily else []
-        days = (None if name == _UNDATED_FOLDER else date.fromisoformat(name.partition("=")[2]) for name in names)
-        return {day: self.folder / name for day, name in zip(days, names, strict=True)}
+        """The folder of each day. Rows without a time are under None, as is all of a table that isn't daily."""
+        if self.layout.daily:
+            return folders_by_day(self.folder)
+        return {None: self.folder} if self.folder.holds("symbol_block=*") else {}
 
     def paths(self, wanted: Wanted = everything) -> list[str]:
         """What Spark has to list for the wanted folders. Patterns that match nothing would fail, and are left out."""
-        parents = self.day_folders() if self.layout.daily else {None: self.folder}
+        parents = self.day_folders()
         patterns = {day: wanted(day) for day in parents}
         if set(patterns.values()) == {"*"}:
-            return [self.folder.path] if self.folder.holds("*=*") else []
+            return [self.folder.path]
         globs = ((parents[day], f"symbol_block={pattern}") for day, pattern in patterns.items() if pattern)
         return [(parent / glob).path for parent, glob in globs if parent.holds(glob)]
 
@@ -103,20 +104,6 @@ class PartitionedFiles:
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).where("symbol IS NOT NULL")
 
-    def listing(self, paths: list[str]) -> DataFrame:
-        """The ``path`` and the folder of every file under the paths. None is opened."""
-        if not paths:
-            return no_rows(self.folder.spark, struct(self.layout.folder_schema, path=STRING))
-        files = self.folder.spark.read.load(paths, "binaryFile", basePath=self.folder.path)
-        return files.select(*(F.col(field.name).cast(field.dataType) for field in self.layout.folder_schema), "path")
-
-    def write_counts(self, paths: list[str]) -> DataFrame:
-        """Per folder under the paths: how many ``writes`` its files came from, and if one has an ``other_codec``."""
-        write = F.regexp_extract("path", r"/part-\d+-([^./]+)[^/]*$", 1)
-        other_codec = F.bool_or(~F.col("path").endswith(COMPRESSIONS[self.compression])).alias("other_codec")
-        folders = self.listing(paths).groupBy(self.layout.folder_schema.names)
-        return folders.agg(F.size(F.collect_set(write)).alias("writes"), other_codec)
-
     def place(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns, null for those they lack, plus their folder columns."""
         given = set(rows.columns)
@@ -126,15 +113,15 @@ class PartitionedFiles:
         ]
         return rows.selectExpr(*columns).withColumns(self.layout.folder_values())
 
-    def save(self, placed: DataFrame, mode: str) -> None:
-        """Write sorted files beside those in their folders (``append``) or in their place (``overwrite``).
+    def save(self, placed: DataFrame) -> None:
+        """Replace the folders that the rows fall into by one dynamic partition overwrite.
 
-        A folder gets one file, unless it is so large that Spark splits it over several tasks.
+        A folder gets one sorted file, unless it is so large that Spark splits it over several tasks.
         """
         folders = self.layout.folder_schema.names
         (
             placed.hint("rebalance", *folders)
             .sortWithinPartitions(*folders, *(F.asc_nulls_last(name) for name in self.layout.order))
-            .write.options(**_WRITE_OPTIONS, **own_attempt())
-            .parquet(self.folder.path, mode=mode, partitionBy=folders, compression=self.compression)
+            .write.options(**_WRITE_OPTIONS)
+            .parquet(self.folder.path, mode="overwrite", partitionBy=folders, compression=self.compression)
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tapelake.folders import Location, as_folder, scratch_folder
+from tapelake.folders import Folder, Location, as_folder, scratch_folder
 from tapelake.schemas import DATA_TYPES, TRADE_COLUMNS
 from tapelake.sources import layouts
 from tapelake.sources.ledgers import Ledger
@@ -56,9 +56,17 @@ class Site:
         return self.table(f"candles/timeframe={timeframe}", layouts.candle_layout(timeframe))
 
     def open_gaps(self, scope: str) -> Table:
-        """Ranges of trade ids that are missing from the ``store``, or from the live ``feed`` beyond it."""
+        """Ranges of trade ids that are missing from the ``store`` or the live ``feed`` beyond it, or are ``lost``."""
         return self.table(f"open_gaps/{scope}", layouts.ID_GAPS)
 
+    def backfill_plan(self) -> Table:
+        """The page requests that would fill the gaps that can still be fetched."""
+        return self.table("backfill_plan", layouts.PAGE_REQUESTS)
+
+    def feed_folder(self, name: str) -> Folder:
+        """Where an ordered feed keeps its rows and its progress."""
+        return self.folder / "feeds" / name
+
     def rejects(self, kind: str) -> Ledger:
         """Input that was refused: ``pages``, ``snapshots``, ``uploads`` or ``responses``."""
         return Ledger(self.folder / "rejects" / kind, _REJECT_KEYS[kind])

@@ -1,16 +1,11 @@
-"""Keyed Parquet tables: reads that prune folders, and merges that rewrite only the folders they have to."""
+"""Keyed Parquet tables: reads that prune folders, and merges that rewrite only the folders they touch."""
 
 from __future__ import annotations
 
 import time
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import date, datetime, timedelta
-from functools import cache, reduce
-from itertools import compress
-from operator import or_
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
 from os.path import commonprefix
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,62 +14,61 @@ from tapelake.folders import Folder, stage, staging_scope
 from tapelake.functions.time import Moment, as_datetime, in_days, in_range, utc_date
 from tapelake.operators.versions import keep_last, merged, union_all
 from tapelake.schemas import LONG, STRING, struct
-from tapelake.sources import journal
-from tapelake.sources.expiry import Expiries
-from tapelake.sources.id_ranges import IdRanges
-from tapelake.sources.layouts import DIGEST_MARK, LABEL, Layout, folder_label
-from tapelake.sources.partitioned import PartitionedFiles, Wanted, everything, join_folders, no_rows, on_days, one_of
-
-# A merge that finds the files of this many writes in a folder rewrites it, instead of adding another small file.
-MAX_WRITES_PER_FOLDER = 16
+from tapelake.sources.inventory import Inventory
+from tapelake.sources.layouts import LABEL, Layout, folder_label
+from tapelake.sources.ledgers import Ledger
+from tapelake.sources.partitioned import (
+    COMPRESSIONS,
+    PartitionedFiles,
+    Wanted,
+    everything,
+    join_folders,
+    no_rows,
+    on_days,
+    one_of,
+)
 
 _WRITE_ORDER = ("stored_at", "write_seq")
+_EXPIRY = "expired_at long, expired_day date"
+_STAGED = "_staged"
+_COMPLETE = "_COMPLETE"
+# Staged rows of an earlier run may not be removed by this one, so they are marked once they are in the table.
+_WRITTEN = "_WRITTEN"
 
-# Symbols, start and end; None leaves any of them open.
-_Selection = tuple[Collection[str] | None, Moment | None, Moment | None]
-
+# Some symbols, as texts or as rows with a ``symbol``. None stands for all.
+Symbols = Collection[str] | DataFrame | None
 
-class Span(NamedTuple):
-    """A stretch of one symbol's time. The bounds are inclusive, and None leaves one open."""
 
-    symbol: str
-    start: datetime | None = None
-    end: datetime | None = None
+class UnfinishedChange(RuntimeError):
+    """A table is in the middle of a change, so a read could lack rows."""
 
 
 class Table:
     """A folder of Parquet files in a ``Layout``. It takes one writer at a time, and reads as empty until written.
 
-    While a change is unfinished, reads raise ``journal.UnfinishedChange``.
+    Spark commits an overwrite folder by folder, and a stop in between could lose rows that exist nowhere else. So the
+    new content of the folders is staged first, and the next writer repeats an overwrite that didn't end. Until then,
+    reads raise ``UnfinishedChange``.
     """
 
     def __init__(self, folder: Folder, layout: Layout, compression: str = "snappy"):
         self.folder = folder
         self.layout = layout
         self._files = PartitionedFiles(folder, layout, compression)
+        self._inventory = Inventory(self._files)
+        self._expiries = Ledger(folder.sibling("_expiries"), ["expired_at", "expired_day"])
         self._folder_columns = layout.folder_schema.names
 
     def read(
         self, symbols: Collection[str] | None = None, start: Moment | None = None, end: Moment | None = None
     ) -> DataFrame:
         """The rows of the given symbols, or of all, between two optional inclusive times."""
-        return self._read_any([(symbols, start, end)])
+        pattern, gone = _symbol_pattern(symbols), self.expired_folders()
 
-    def read_spans(self, spans: Iterable[Span]) -> DataFrame:
-        """At least the rows of the spans, reading little else. Callers apply their exact conditions afterwards.
+        def wanted(day: date | None) -> str | None:
+            return None if day in gone or self.layout.daily and not _day_overlaps(day, start, end) else pattern
 
-        Spans of similar age share one condition, which keeps the filter short enough to push down to Parquet.
-        """
-        spans = list(spans)
-        latest = max((span.start for span in spans if span.start), default=None)
-        by_age = defaultdict(list)
-        for span in spans:
-            by_age[span.start and int((latest - span.start).total_seconds()).bit_length()].append(span)
-        selections = []
-        for similar in by_age.values():
-            symbols, starts, ends = map(set, zip(*similar, strict=True))
-            selections.append((symbols, None if None in starts else min(starts), None if None in ends else max(ends)))
-        return self._read_any(selections)
+        return self._scan(self._paths(wanted)).where(self._condition(symbols, start, end)).drop(*self._folder_columns)
 
     def read_periods(self, periods: DataFrame, width: int) -> DataFrame:
         """At least each ``symbol``'s rows in the ``width`` microseconds from ``ts`` on, which lie within one day."""
@@ -86,19 +80,14 @@ class Table:
 
     def read_folders(self, folders: DataFrame) -> DataFrame:
         """The rows of exactly these folders. If they are staged and few, Spark opens no others."""
-        return join_folders(self._scan(self._paths_of(folders)), folders).select(self.layout.schema.names)
-
-    def read_blocks(self, blocks: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
-        """The rows of these values of ``symbol_block``, on all days. Naming their symbols spares listing the others."""
-        pattern = _symbol_pattern(symbols)
-        rows = self._scan(self._paths(lambda day: pattern))
-        return join_folders(rows, blocks.select("symbol_block")).select(self.layout.schema.names)
+        return self._in_folders(folders).select(self.layout.schema.names)
 
     def read_with_files(self) -> DataFrame:
         """All rows, with the ``file_path`` and ``file_size`` of the file that holds each."""
-        if paths := self._paths():
-            return self._scan(paths).select(*self.layout.schema.names, "_metadata.file_path", "_metadata.file_size")
-        return no_rows(self.folder.spark, struct(self.layout.schema, file_path=STRING, file_size=LONG))
+        if not (paths := self._paths()):
+            return no_rows(self.folder.spark, struct(self.layout.schema, file_path=STRING, file_size=LONG))
+        rows = self._files.scan(paths).select("*", "_metadata.file_path", "_metadata.file_size")
+        return self._retained(rows).drop(*self._folder_columns)
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that have the key of a row in the batch, under whichever day they are stored."""
@@ -106,47 +95,43 @@ class Table:
         candidates = self.read_folders(stage(self._near(batch.withColumns(self.layout.folder_values()))))
         return candidates.join(batch.select(key), key, "left_semi").select(self.layout.schema.names)
 
+    def inventory(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """A summary of each folder that holds rows, optionally only of some days. See ``Inventory``."""
+        self._require_finished()
+        return self._retained(self._inventory.read(days))
+
     def days(self, start: Moment | None = None, end: Moment | None = None) -> list[date]:
         """The retained days between two optional times, in order; none unless the table is daily."""
-        is_gone, stored = Expiries(self.folder).is_gone, self._files.day_folders()
-        return sorted(day for day in stored if day and not is_gone(day) and _day_overlaps(day, start, end))
-
-    def day_sizes(self) -> DataFrame:
-        """The ``count`` of rows per ``symbol`` and ``date``, which a daily table knows without reading times."""
-        self.require_days()
-        return self._scan(self._paths(lambda day: day and "*")).groupBy("symbol", "date").count()
-
-    def folders(self, symbols: Collection[str] | None = None, days: Collection[date | None] | None = None) -> DataFrame:
-        """The retained folders, optionally only those of some symbols or days."""
-        pattern = _symbol_pattern(symbols)
-        listed = self._files.listing(self._paths((lambda day: pattern) if days is None else on_days(days, pattern)))
-        return self._folders_of(listed)
+        retained = self._files.day_folders().keys() - self.expired_folders().keys()
+        return sorted(day for day in retained if day and _day_overlaps(day, start, end))
 
     def folders_for(self, batch: DataFrame) -> DataFrame:
         """The folders that the batch's rows belong in."""
         return self._folders_of(batch.withColumns(self.layout.folder_values()))
 
     def symbols(self) -> set[str]:
-        """The table's symbols. Files are opened only where a folder's name doesn't tell."""
-        folders = self.folders()
-        labels = {label for (label,) in folders.selectExpr(LABEL).distinct().collect()}
-        named = {label for label in labels if not label.startswith(DIGEST_MARK)}
-        if named == labels:
-            return named
-        return named | symbols_of(self.read_folders(folders.where(F.col("symbol_block").startswith(DIGEST_MARK))))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at their keys."""
-        self._files.save(self._announced(self._placed(rows)), "append")
+        """The table's symbols, which the size of the market bounds."""
+        return {row.symbol for row in self.inventory().select("symbol").distinct().collect()}
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders that the rows fall into. Meant for rows that a rerun can produce again."""
-        self._files.save(self._announced(self._placed(rows)), "overwrite")
+        placed = self._placed(rows)
+        if self.layout.inventoried and self.folder.exists():
+            self._overwrite(placed)
+        else:
+            self._files.save(placed)
+            self._inventory.complete()
 
-    def replace(self, rows: DataFrame, symbols: Collection[str] | None = None) -> None:
+    @staging_scope()
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at their keys."""
+        placed, folders = self._placed(rows), stage(self.folders_for(rows))
+        self._overwrite(self._in_folders(folders).unionByName(placed))
+
+    def replace(self, rows: DataFrame, symbols: Symbols = None) -> None:
         """Make the rows all that the table holds of the given symbols, or of all symbols."""
         if self.folder.exists():
-            journal.commit(self._files, self._announced(self._placed(rows)), self.folders(symbols))
+            self._overwrite(self._placed(rows), of_symbols(self.inventory(), symbols))
         else:
             self.write(rows)
 
@@ -154,111 +139,143 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], folders: DataFrame | None = None) -> None:
         """Replace the rows of the given folders, or of all, by a function of them that stays within those folders."""
         self.recover()
-        folders = stage(self.folders() if folders is None else folders)
-        journal.commit(self._files, self._files.place(change(self.read_folders(folders))), folders)
+        if not (folders := stage(self._folders_of(self.inventory() if folders is None else folders))).isEmpty():
+            self._overwrite(self._files.place(change(self.read_folders(folders))), folders)
 
     @staging_scope()
     def merge(self, batch: DataFrame, *, version: Sequence[str] = (), across_days: bool = True) -> None:
         """Insert the batch's rows, each replacing the stored row of its key unless that has a higher ``version``.
 
-        Rows that simply follow a folder's last are added to it as a new file. A folder is rewritten only if it holds
-        one of the batch's keys or would fall out of order. A row whose time has moved to another day is withdrawn
-        from its old one, unless ``across_days`` is off. Days that can't hold the batch's keys aren't even listed.
+        The batch's folders are rewritten. A row whose time has moved to another day is withdrawn from its old one,
+        unless ``across_days`` is off. Days that can't hold the batch's keys aren't even listed.
 
         The batch needs unique keys and is read several times, so ``hold`` a costly one.
         """
         incoming, key = self._placed(batch), list(self.layout.key)
-        nearby = stage(self._near(incoming) if across_days else self.folders_for(batch))
-        paths = self._paths_of(nearby)
-        stored = join_folders(self._scan(paths), nearby)
+        moved = [self._files.place(self.matching(batch))] if across_days and self.layout.keys_can_change_day else []
+        if (folders := stage(self._folders_of(incoming, *moved))).isEmpty():
+            return
+        stored = self._in_folders(folders)
         if not across_days:
             folder = F.concat_ws("/", *self._folder_columns)
             stored, incoming = stored.withColumn("_folder", folder), incoming.withColumn("_folder", folder)
             key.append("_folder")
-
-        change, rewritten = incoming, None
-        if paths:
-            crowded = self._files.write_counts(paths).where(F.col("writes") >= MAX_WRITES_PER_FOLDER)
-            disturbed = stored.join(incoming, key, "left_semi"), self._overtaken(stored, incoming)
-            folders = stage(self._folders_of(*disturbed, join_folders(crowded, nearby)))
-            if not folders.isEmpty():
-                change, rewritten = merged(join_folders(stored, folders), incoming, key, version), folders
-        elif nearby.isEmpty():
-            return
-        journal.commit(self._files, change.drop("_folder"), rewritten, lambda: self._announced(incoming))
+        self._overwrite(merged(stored, incoming, key, version).drop("_folder"), folders if moved else None)
 
     def compact(self) -> None:
-        """Rewrite the folders with several writes, another codec or a repeated key. A key's last write stays."""
-        key, paths = list(self.layout.key), self.recover()._paths()
-        stored = self._scan(paths)
+        """Rewrite the folders with another codec or a repeated key. A key's last write stays."""
+        key, stored = list(self.layout.key), self.recover().read_with_files()
         repeated = stored.join(stored.groupBy(key).count().where("count > 1"), key, "left_semi")
-        scattered = self._files.write_counts(paths).where("writes > 1 OR other_codec")
-        self.rewrite(lambda rows: keep_last(rows, key, _WRITE_ORDER), self._folders_of(repeated, scattered))
+        other_codec = stored.where(~F.col("file_path").endswith(COMPRESSIONS[self._files.compression]))
+        untidy = self.folders_for(repeated.unionByName(other_codec))
+        self.rewrite(lambda rows: keep_last(rows, key, _WRITE_ORDER), untidy)
 
     def recover(self) -> Table:
-        """Finish any change that a stopped run had begun. Writes do so themselves; call it before reading cursors."""
-        journal.recover(self._files)
+        """Repeat any overwrite that a stopped run had begun. Writes do so themselves; call it to read cursors."""
+        for staged in self._unfinished():
+            self._write_staged(staged)
         return self
 
     def expire(self, first_kept_day: date, *, undated: bool = False) -> None:
         """Take what the earlier days now hold, and optionally the rows without a time, out of the table for good.
 
-        Those rows vanish from every read at once, while rows that are written to such a day later can be read. Folders
-        are deleted only if this run created the table's location; anywhere else they are left to the storage's own
-        clean-up, and ``expired_folders`` lists them.
+        The days go into a table that reads are anti-joined with, so their rows vanish at once, while rows that are
+        written to such a day later can be read. Folders are deleted only if this run created the table's location;
+        anywhere else they are left to the storage's own clean-up, and ``expired_folders`` lists them.
         """
         self.require_days()
-        days = [day for day in self.recover()._files.day_folders() if (day < first_kept_day if day else undated)]
-        Expiries(self.folder).expire(days, self._now())
-        if self.folder.made_here:
-            for folder in self.expired_folders().values():
-                folder.remove()
+        retained = self.recover()._files.day_folders().keys() - self.expired_folders().keys()
+        if days := [day for day in retained if (day < first_kept_day if day else undated)]:
+            expiries = F.lit(self._now()), F.explode(F.lit(days).cast("array<date>"))
+            self._expiries.add(self.folder.spark.range(1).select(*expiries).toDF(*self._expiries.key))
+            if self.folder.made_here:
+                for folder in self.expired_folders().values():
+                    folder.remove()
 
     def expired_folders(self) -> dict[date | None, Folder]:
         """By day, the folders that still exist but hold nothing of the table any more."""
-        is_gone = Expiries(self.folder).is_gone
-        return {day: folder for day, folder in self._files.day_folders().items() if is_gone(day)}
+        if not self._expiries.folder.exists():
+            return {}
+        days, inventory = self._expired().select("expired_day").distinct(), self.inventory()
+        gone = {day for (day,) in days.join(inventory, F.expr("expired_day <=> date"), "left_anti").collect()}
+        return {day: folder for day, folder in self._files.day_folders().items() if day in gone}
 
     def require_days(self) -> None:
         """Refuse to go on unless the table is daily."""
         if not self.layout.daily:
             raise ValueError(f"{self.folder.path} isn't split by day")
 
+    def _overwrite(self, placed: DataFrame, folders: DataFrame | None = None) -> None:
+        """Make the placed rows the whole content of their folders, and of any of ``folders`` that they leave empty."""
+        self._inventory.complete()
+        staged = (self.folder / _STAGED).fresh("rows")
+        try:
+            placed.write.parquet((staged / "filled").path)
+            if folders is not None:
+                filled = self._folders_of(self._staged_rows(staged))
+                # Spark overwrites only the folders that receive a row, so these get one of nulls, which scans skip.
+                join_folders(self._folders_of(folders), filled, "left_anti").write.parquet((staged / "emptied").path)
+        except Exception:
+            staged.remove()
+            raise
+        staged.mark(_COMPLETE)
+        self._write_staged(staged)
+        (staged / _COMPLETE).remove()
+        staged.remove()
+
+    def _write_staged(self, staged: Folder) -> None:
+        rows = self._staged_rows(staged)
+        self._files.save(rows)
+        self._inventory.renew(rows)
+        staged.mark(_WRITTEN)
+
+    def _staged_rows(self, staged: Folder) -> DataFrame:
+        return staged.spark.read.schema(self._files.schema).parquet(staged.path, recursiveFileLookup=True)
+
+    def _unfinished(self) -> list[Folder]:
+        staged = (self.folder / _STAGED / name for name in (self.folder / _STAGED).names())
+        return [rows for rows in staged if (rows / _COMPLETE).exists() and not (rows / _WRITTEN).exists()]
+
+    def _require_finished(self) -> None:
+        if self._unfinished():
+            raise UnfinishedChange(f"{self.folder.path} is being changed; wait for its writer, or recover the table")
+
+    def _expired(self) -> DataFrame:
+        return self.folder.spark.read.schema(_EXPIRY).parquet(self._expiries.folder.path)
+
+    def _retained(self, placed: DataFrame) -> DataFrame:
+        """The rows, or folder summaries, that were stored after their day's last expiry."""
+        if not self._expiries.folder.exists():
+            return placed
+        # A row for each day and expiry: the calendar bounds this table.
+        expiries = F.broadcast(self._expired())
+        return placed.join(expiries, F.expr("date <=> expired_day AND stored_at <= expired_at"), "left_anti")
+
     def _now(self) -> int:
         """The clock in microseconds, but later than every expiry even if the clock was set back."""
-        return max(time.time_ns() // 1000, Expiries(self.folder).last_moment + 1)
+        last_expiry = self._expiries.folder.exists() and self._expired().agg(F.max("expired_at")).first()[0]
+        return max(time.time_ns() // 1000, (last_expiry or 0) + 1)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """New rows, stamped as the table's latest write."""
         return self.recover()._files.place(rows.withColumn("stored_at", F.lit(self._now())))
 
-    def _announced(self, placed: DataFrame) -> DataFrame:
-        """The placed rows, once everything is recorded that has to be before they are written."""
-        if self.layout.keys_can_change_day:
-            IdRanges(self._files).record(placed)
-        if (expiries := Expiries(self.folder)).last_moment:
-            expiries.reopen(row.date for row in placed.select("date").distinct().collect())
-        return placed
-
     def _near(self, placed: DataFrame) -> DataFrame:
-        """The folders of the placed rows, and any others that may hold their keys."""
-        others = [IdRanges(self._files).overlapping(placed)] if self.layout.keys_can_change_day else []
-        return self._folders_of(placed, *others)
+        """The folders that may hold the keys of the placed rows."""
+        if not self.layout.keys_can_change_day:
+            return self._folders_of(placed)
+        ids = placed.groupBy("symbol_block").agg(F.min("agg_trade_id").alias("lo"), F.max("agg_trade_id").alias("hi"))
+        return self.inventory().join(ids, "symbol_block").where("first_id <= hi AND last_id >= lo")
 
-    def _overtaken(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The folders whose stored rows don't all come before their incoming ones."""
-        place = self.layout.order[0]
-        lasts = stored.groupBy(self._folder_columns).agg(F.max(place).alias("last"))
-        firsts = incoming.groupBy(self._folder_columns).agg(F.min(place).alias("first"))
-        return join_folders(lasts, firsts, "inner").where("last >= first")
+    def _in_folders(self, folders: DataFrame) -> DataFrame:
+        return join_folders(self._scan(self._paths_of(folders)), folders.select(self._folder_columns))
 
     def _folders_of(self, *placed: DataFrame) -> DataFrame:
         return union_all(rows.select(self._folder_columns) for rows in placed).distinct()
 
     def _paths(self, wanted: Wanted = everything) -> list[str]:
-        journal.require_finished(self._files)
-        is_gone = Expiries(self.folder).is_gone
-        return self._files.paths(lambda day: None if is_gone(day) else wanted(day))
+        self._require_finished()
+        return self._files.paths(wanted)
 
     def _paths_of(self, folders: DataFrame) -> list[str]:
         """Paths that cover the folders: their symbols on their days, or for one symbol, its blocks' common digits."""
@@ -269,20 +286,7 @@ class Table:
         return self._paths(on_days({day for (day,) in days}, pattern))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        rows = self._files.scan(paths)
-        return rows.where(Expiries(self.folder).keeps_row()) if self.layout.daily else rows
-
-    def _read_any(self, selections: Sequence[_Selection]) -> DataFrame:
-        @cache
-        def pattern(chosen: tuple[bool, ...]) -> str | None:
-            return _symbol_pattern(*(symbols for symbols, *_ in compress(selections, chosen)))
-
-        def wanted(day: date | None) -> str | None:
-            return pattern(tuple(not self.layout.daily or _day_overlaps(day, *times) for _, *times in selections))
-
-        rows = self._scan(self._paths(wanted))
-        selected = reduce(or_, (self._condition(*selection) for selection in selections), F.lit(False))
-        return rows.where(selected).drop(*self._folder_columns)
+        return self._retained(self._files.scan(paths))
 
     def _condition(self, symbols: Collection[str] | None, start: Moment | None, end: Moment | None) -> Column:
         """A filter on the rows, restated on the folder columns so that Spark can prune by it."""
@@ -294,15 +298,15 @@ class Table:
         return selected
 
 
-def symbols_of(rows: DataFrame) -> set[str]:
-    """The distinct symbols of some rows, which the size of the market bounds."""
-    return {row.symbol for row in rows.select("symbol").distinct().collect()}
+def of_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
+    """The rows that have one of the symbols."""
+    if isinstance(symbols, DataFrame):
+        return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return rows if symbols is None else rows.where(one_of("symbol", symbols))
 
 
-def _symbol_pattern(*symbol_sets: Collection[str] | None) -> str | None:
-    if None in symbol_sets:
-        return "*"
-    return _label_pattern({folder_label(symbol) for symbols in symbol_sets for symbol in symbols})
+def _symbol_pattern(symbols: Collection[str] | None) -> str | None:
+    return "*" if symbols is None else _label_pattern(set(map(folder_label, symbols)))
 
 
 def _label_pattern(labels: Collection[str]) -> str | None:

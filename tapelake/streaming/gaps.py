@@ -11,7 +11,7 @@ from tapelake.sources.layouts import Layout, id_blocks
 from tapelake.sources.ledgers import Ledger
 from tapelake.sources.pages import decode_pages, page_records
 from tapelake.sources.site import Site
-from tapelake.sources.tables import symbols_of
+from tapelake.sources.tables import of_symbols
 from tapelake.streaming.runner import for_each_batch
 
 _ID_RUNS = Layout(
@@ -36,8 +36,7 @@ def watch_id_gaps(site: Site, pages: DataFrame, history: DataFrame, *, every: st
         known = ids.join(floors.read(), "symbol", "left").withColumn("agg_trade_id", F.explode(at_or_above_floor))
         new = stage(id_runs(known))
         runs.rewrite(lambda stored: join_id_runs(stored.unionByName(new)), runs.folders_for(new))
-        symbols = symbols_of(new)
-        site.open_gaps("feed").replace(gaps_between_runs(runs.read(symbols)), symbols)
+        site.open_gaps("feed").replace(gaps_between_runs(of_symbols(runs.read(), new)), new)
 
     ids = page_records(decode_pages(pages)).select("symbol", "agg_trade_id")
     return for_each_batch(site, "id_gaps", ids, handle, every)

@@ -8,9 +8,11 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapelake import Site
 from tapelake.sources.tables import Table
+from tests.builders import values
 
 
 def data_files(owner: Table | Site) -> list[Path]:
@@ -18,6 +20,13 @@ def data_files(owner: Table | Site) -> list[Path]:
     return sorted(Path(owner.folder.path.removeprefix("file:")).rglob("*.parquet"))
 
 
+def assert_inventory_is_true(store: Table) -> None:
+    """The inventory of a daily trade store says what a scan of its rows does."""
+    folders = store.read().withColumns(store.layout.folder_values()).groupBy("date", "symbol_block", "symbol")
+    ranges = (outermost(name) for name in ("ts", "agg_trade_id") for outermost in (F.min, F.max))
+    assert values(store.inventory().drop("stored_at")) == values(folders.agg(F.count("*"), F.count("ts"), *ranges))
+
+
 @contextmanager
 def stopping_at(function: str, call: int = 1, *, completed: bool = False) -> Iterator[None]:
     """Expect the block to be stopped just before, or just after, the given call of a function."""

@@ -14,7 +14,7 @@ from tapelake.operators.books import widen
 from tapelake.operators.candles import candles
 from tapelake.operators.validation import valid_trades
 from tapelake.schemas import BACKFILL_REQUEST, BOOK_LOG, BOOKS, TRADES
-from tapelake.sources.journal import UnfinishedChange
+from tapelake.sources.tables import UnfinishedChange
 from tests.builders import (
     UPLOAD,
     at,
@@ -147,7 +147,7 @@ def test_sync_at_a_tied_time(site, other_site, inclusive, expected):
 
 def test_a_sync_waits_for_its_source_to_finish_a_change(site, other_site):
     store = loads.load_write_log(site, TRADES, trade_log(trade(1), trade(3, "2025-03-11")))
-    with stopping_at("tapelake.sources.partitioned.PartitionedFiles.save", 2):
+    with stopping_at("tapelake.sources.partitioned.PartitionedFiles.save", completed=True):
         store.merge(trade_log(trade(2, "2025-03-10"), trade(3, "2025-03-11", 7)))
     with pytest.raises(UnfinishedChange):
         sync.sync_store(site, other_site, TRADES)
@@ -188,6 +188,34 @@ def test_a_hot_refresh_reads_only_recent_history(site):
     assert values(site.hot(TRADES).read(), "agg_trade_id") == [3, 4]
 
 
+def damage(paths):
+    # Made-up damage: a job that opened one of these files would fail.
+    for path in paths:
+        path.write_bytes(b"not parquet")
+
+
+def test_a_one_page_load_opens_no_old_day(site):
+    trades = loads.load_write_log(site, TRADES, trade_log(trade(1, "2025-01-01"), trade(7, "2025-01-02"), trade(3)))
+    books = loads.load_write_log(site, BOOKS, book_log(book(1, "2025-01-01"), book(2)))
+    damage(data_files(trades)[:-1] + data_files(books)[:-1])
+
+    report = loads.update_trades(site, pages(page(1, trade(6), trade(8))), hot_rows=2)
+    assert values(report, "cursor_id", "new_rows", "stored_rows") == [(7, 1, 4)]
+    assert values(site.hot(TRADES).read(), "agg_trade_id") == [3, 8]
+    assert values(loads.update_books(site, snapshots(snapshot(1, "10:01")), hot_rows=2), "stored_rows") == [3]
+
+
+def test_a_sync_opens_only_the_days_that_it_copies(site, other_site):
+    history = trade_log(trade(1, "2025-01-01"), trade(2), trade(1, "2025-01-01", symbol="IDLE"))
+    source, replica = (loads.load_write_log(own, TRADES, history) for own in (site, other_site))
+    damage(data_files(source) + data_files(replica))
+    assert values(sync.sync_store(site, other_site, TRADES), "synced_rows", "target_rows") == [(0, 1), (0, 2)]
+
+    source.merge(trade_log(trade(3, "2025-03-10")))
+    report = sync.sync_store(site, other_site, TRADES, symbols=["AAA"])
+    assert values(report) == [("AAA", at("10:00"), 1, 3, at("2025-03-10"))]
+
+
 @pytest.mark.parametrize(("as_of", "day"), [("2024-01-31", 1), ("2024-01-31 00:00:01", 2)])
 def test_a_day_expires_once_its_midnight_is_too_old(as_of, day):
     assert maintenance.first_kept_day(as_of, 30) == date(2024, 1, day)
@@ -231,7 +259,7 @@ def test_renewed_candles_equal_a_rebuild_even_after_a_stop(spark, site, awkward_
     save_candles(site, valid_trades(store.read()))
     fetched = stage(data.fetched_trades())
 
-    with stopping_at("tapelake.sources.journal.commit", 2, completed=True):
+    with stopping_at("tapelake.sources.tables.Table.merge", 2, completed=True):
         merge_and_renew_candles(site, fetched)
     merge_and_renew_candles(site, fetched)
 

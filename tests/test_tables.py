@@ -7,15 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapelake import Site
+from tapelake.folders import stage
 from tapelake.schemas import TRADE_LOG, TRADES
-from tapelake.sources import id_ranges, tables
-from tapelake.sources.journal import UnfinishedChange
 from tapelake.sources.layouts import STORED_TRADE
 from tapelake.sources.ledgers import BatchLog, Ledger
 from tapelake.sources.partitioned import PartitionedFiles
-from tapelake.sources.tables import Span
+from tapelake.sources.tables import UnfinishedChange
 from tests.builders import at, trade, trade_log, values
-from tests.disk import data_files, stopping_at
+from tests.disk import assert_inventory_is_true, data_files, stopping_at
 
 MONDAY, TUESDAY, WEDNESDAY = "2025-02-10 12:00", "2025-02-11 12:00", "2025-02-12 12:00"
 
@@ -55,7 +54,8 @@ def test_reads_open_only_the_folders_they_need(store):
             # Made-up damage: a read that opened this file would fail.
             path.write_bytes(b"not parquet")
     assert store.read(["AAA"], TUESDAY, WEDNESDAY).count() == 2
-    assert store.read_spans([Span("AAA", at(TUESDAY)), Span("CCC")]).count() == 2
+    assert store.read_folders(stage(store.folders_for(trade_log(trade(2, TUESDAY))))).count() == 2
+    assert store.symbols() == {"AAA", "BBB"}
 
 
 def test_files_are_sorted_and_a_symbol_is_cut_into_blocks(spark, tmp_path):
@@ -65,9 +65,9 @@ def test_files_are_sorted_and_a_symbol_is_cut_into_blocks(spark, tmp_path):
     assert not Site(spark, str(tmp_path)).store(TRADES).layout.daily
 
 
-def test_merge_rewrites_only_folders_that_hold_its_keys(store):
+def test_merge_rewrites_only_the_folders_it_touches(store):
     before = data_files(store)
-    store.merge(trade_log(trade(2, TUESDAY, 20), trade(5, "2025-02-10 13:00", 5)))
+    store.merge(trade_log(trade(2, TUESDAY, 20), trade(5, WEDNESDAY, 5)))
     assert values(store.read(), "price") == [1, 3, 4, 5, 20]
     assert [path.parts[-3] for path in before if not path.exists()] == ["date=2025-02-11"]
 
@@ -107,12 +107,13 @@ def test_a_merge_opens_no_folder_of_another_symbol(store):
     assert values(store.read(["AAA", "CCC"]), "price") == [1, 3, 4, 20, 30]
 
 
-def test_a_store_without_its_id_ranges_gets_them_back(spark, store, tmp_path):
+def test_a_store_without_its_inventory_gets_it_back(spark, store, tmp_path):
     shutil.copytree(store.folder.path, tmp_path / "copy/trades")
     copy = Site(spark, str(tmp_path / "copy")).store(TRADES)
     for trade_id in (1, 2):
         copy.merge(trade_log(trade(trade_id, WEDNESDAY)))
     assert values(copy.read(), "agg_trade_id") == [1, 2, 3, 4]
+    assert_inventory_is_true(copy)
 
 
 def test_compaction_keeps_the_last_write_and_leaves_tidy_folders(store):
@@ -137,27 +138,29 @@ def test_an_older_version_does_not_replace_a_newer_one(store):
     assert values(store.read(), "price") == [1, 2, 4, 30]
 
 
-def test_a_crowded_folder_is_rewritten_as_one_file(site, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES_PER_FOLDER", 2)
-    monkeypatch.setattr(id_ranges, "_MAX_FILES", 2)
-    store, file_counts = site.store(TRADES), []
+def test_merges_leave_one_file_a_folder(site):
+    store = site.store(TRADES)
     for trade_id in range(3):
         store.merge(trade_log(trade(trade_id, f"10:0{trade_id}")))
-        file_counts.append(len(data_files(store)))
-    assert file_counts == [1, 2, 1]
+        assert len(data_files(store)) == 1
     assert store.read().count() == 3
 
 
-@pytest.mark.parametrize(("write", "completed"), [(1, False), (2, False), (2, True)])
-def test_a_stopped_merge_is_finished_by_the_next_run(store, write, completed):
-    with stopping_at("tapelake.sources.partitioned.PartitionedFiles.save", write, completed=completed):
+@pytest.mark.parametrize(
+    ("step", "completed"),
+    [("partitioned.PartitionedFiles.save", False), *(("inventory.Inventory.renew", done) for done in (False, True))],
+)
+def test_a_stopped_merge_is_finished_by_the_next_run(store, step, completed):
+    with stopping_at(f"tapelake.sources.{step}", completed=completed):
         store.merge(trade_log(trade(1, TUESDAY, 10), trade(2, TUESDAY, 20), trade(5, WEDNESDAY, 5)))
-    if write == 1:
+    if step.endswith("save"):
         # The worst moment: Spark has removed a folder and not yet put its replacement there.
         shutil.rmtree(Path(store.folder.path, "date=2025-02-11"))
-    with pytest.raises(UnfinishedChange):
-        store.read()
+    for read in (store.read, store.inventory):
+        with pytest.raises(UnfinishedChange):
+            read()
     assert values(store.recover().read(), "price") == [3, 4, 5, 10, 20]
+    assert_inventory_is_true(store)
 
     store.merge(trade_log(trade(2, TUESDAY, 200)))
     assert values(store.recover().read(), "price") == [3, 4, 5, 10, 200]
@@ -168,16 +171,19 @@ def test_a_change_that_fails_to_compute_leaves_no_trace(store):
     with pytest.raises(Exception, match="made-up failure"):
         store.rewrite(lambda rows: rows.withColumn("price", F.raise_error("made-up failure")))
     assert data_files(store) == before
-    assert (store.folder / "_journal").names() == []
+    assert (store.folder / "_staged").names() == []
 
 
-def test_an_append_does_not_commit_what_a_killed_one_left(store):
-    monday = data_files(store)[0]
-    leftover = Path(store.folder.path, "_temporary/0/task_0_0000_m_000000", *monday.parts[-3:-1], "part-left.parquet")
-    leftover.parent.mkdir(parents=True)
-    shutil.copy(monday, leftover)
+def test_an_append_does_not_commit_what_a_killed_one_left(site, store):
+    monday, ledger = data_files(store)[0], Ledger(site.folder / "ledger", ["agg_trade_id"])
+    for owner, folders in ((store, monday.parts[-3:-1]), (ledger, ())):
+        leftover = Path(owner.folder.path, "_temporary/0/task_0_0000_m_000000", *folders, "part-left.parquet")
+        leftover.parent.mkdir(parents=True)
+        shutil.copy(monday, leftover)
     store.append(trade_log(trade(5, WEDNESDAY)))
+    ledger.add(trade_log(trade(5)))
     assert values(store.read(), "agg_trade_id") == [1, 2, 3, 4, 5]
+    assert values(ledger.read(), "agg_trade_id") == [5]
 
 
 def test_replace_empties_folders_within_its_scope_only(store):
