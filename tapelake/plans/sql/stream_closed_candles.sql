@@ -1,12 +1,13 @@
--- For pages that all land in one batch, so that none of them is late.
-WITH counted AS (
-    SELECT *, date_trunc('minute', ts) AS bucket FROM page_records
-    WHERE symbol <> '' AND agg_trade_id > 0 AND price > 0 AND quantity > 0 AND ts <= fetched_at + INTERVAL 2 MINUTE
-    QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id ORDER BY page_id DESC, position DESC) = 1
+WITH punctual AS (
+    SELECT *, date_trunc('minute', ts) AS bucket,
+           greatest(max(ts) OVER (PARTITION BY symbol) - INTERVAL 2 MINUTE, max(ts) OVER () - INTERVAL 6 HOUR) AS reached
+    FROM timed_records WHERE ts >= closed_until
 ), closed AS (
-    SELECT * FROM counted
-    QUALIFY bucket + INTERVAL 1 MINUTE
-        <= greatest(max(ts) OVER (PARTITION BY symbol) - INTERVAL 2 MINUTE, max(ts) OVER () - INTERVAL 6 HOUR)
+    SELECT * FROM punctual r
+    WHERE bucket + INTERVAL 1 MINUTE <= reached AND NOT EXISTS (
+        SELECT 1 FROM punctual later
+        WHERE later.symbol = r.symbol AND later.agg_trade_id = r.agg_trade_id AND later.closed_until <= r.ts
+          AND (later.page_id, later.position) > (r.page_id, r.position))
 )
 SELECT symbol, bucket AS ts,
        first(price ORDER BY t.ts, agg_trade_id) AS open, max(price) AS high, min(price) AS low,

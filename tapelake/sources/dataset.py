@@ -10,8 +10,9 @@ from tapelake.operators.validation import valid_trades
 from tapelake.operators.versions import standing
 from tapelake.schemas import BOOKS, TRADES
 from tapelake.sources.depth import decode_snapshots, usable_snapshots
-from tapelake.sources.landing import landed, replayed
+from tapelake.sources.landing import BYTES_PER_BATCH, OrderedFeed
 from tapelake.sources.pages import decode_pages, fetched_trades
+from tapelake.sources.site import Site
 
 SCHEMAS = {
     "trades": schemas.TRADE_LOG,
@@ -43,11 +44,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table's files as a stream. Raw responses come in the order of their ids, whatever their files' times."""
-        if name in _RESPONSE_IDS:
-            return replayed(self.spark, self.path(name), SCHEMAS[name], _RESPONSE_IDS[name])
-        return landed(self.spark, self.path(name), SCHEMAS[name])
+    def stream(self, name: str, site: Site, bytes_per_batch: int = BYTES_PER_BATCH) -> OrderedFeed:
+        """A table's rows for a site's streaming jobs, in the order of its first column, whatever its files' times."""
+        schema = SCHEMAS[name]
+        return OrderedFeed(self.path(name), schema, schema.names[0], site.feed_folder(name), bytes_per_batch)
 
     def pages(self, *, distinct: bool = False) -> DataFrame:
         """Raw responses to trade requests; with ``distinct``, once each however often they landed."""

@@ -1,16 +1,19 @@
 """Files that keep landing in a folder, as a stream."""
 
-import math
-import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.folders import Folder, scratch_folder
+from tapelake.folders import Folder
 
 BYTES_PER_BATCH = 2**30
 
-_FILES_PER_BATCH = 8
+# By default the file source skips files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 def landed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -18,29 +21,85 @@ def landed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch
 
     A backlog is worked off in micro-batches of ``files_per_batch``, or else of about ``BYTES_PER_BATCH``.
     """
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return _file_stream(spark, path, schema, **pace)
+
+
+@dataclass(frozen=True)
+class OrderedFeed:
+    """The files that land at ``path``, for jobs that must get their rows in the order of the column ``order``.
+
+    The times of files that were copied or written in parallel say nothing about their rows. So whatever has landed
+    is sorted into files that wait in ``folder``, and those are admitted in turn to an inbox, which is what jobs read.
+    Progress is thus the files' place, and survives any stop. The inbox keeps its copy of the rows until you remove it.
+    """
+
+    path: str
+    schema: T.StructType
+    order: str
+    folder: Folder
+    bytes_per_batch: int = BYTES_PER_BATCH
+
+    def stream(self) -> DataFrame:
+        """The admitted rows. A micro-batch has all those that its job hasn't seen yet."""
+        self._inbox.mark("_INBOX")
+        return self.folder.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE).parquet(self._inbox.path)
+
+    def sort_new_files(self) -> None:
+        """Put the rows of the files that have landed since the last call behind those that are waiting."""
+
+        def sort(delivery: DataFrame, number: int) -> None:
+            writer = delivery.repartitionByRange(self.order).withColumn("delivery", F.lit(number)).write
+            writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+            writer.parquet(self._waiting.path, mode="overwrite", partitionBy="delivery")
+
+        writer = _file_stream(self.folder.spark, self.path, self.schema, maxFileAge=_ANY_AGE).writeStream
+        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path).trigger(availableNow=True)
+        writer.foreachBatch(sort).start().awaitTermination()
+
+    def admit(self) -> bool:
+        """Move the next files, about ``bytes_per_batch`` of them, into the inbox. Returns whether more are waiting."""
+        admitted, deliveries = 0, _numbered(self._waiting, "delivery=")
+        for file in (file for delivery in deliveries for file in _numbered(delivery, "part-")):
+            if admitted >= self.bytes_per_batch:
+                return True
+            admitted += file.size()
+            file.move_into(self._inbox)
+        return False
+
+    @property
+    def _waiting(self) -> Folder:
+        return self.folder / "waiting"
+
+    @property
+    def _inbox(self) -> Folder:
+        return self.folder / "inbox"
+
+
+def work_off(start: Callable[..., StreamingQuery | None], *feeds: OrderedFeed) -> None:
+    """Run a job over all that has landed, batch by batch in order. Call it again after a stop, or for later files.
+
+    ``start`` gets the feeds' streams, and starts a query that ends when it has caught up, or else waits for its own.
+    Nothing is admitted while the job runs, so it never sees a later row without the earlier ones.
+    """
+    for feed in feeds:
+        feed.sort_new_files()
+    more = [True]
+    while any(more):
+        more = [feed.admit() for feed in feeds]
+        if query := start(*(feed.stream() for feed in feeds)):
+            query.awaitTermination()
+
+
+def _file_stream(spark: SparkSession, path: str, schema: T.StructType, **options: str | int) -> DataFrame:
     if Folder(spark, path).is_file():
         # The file source refuses the path of a single file, but takes a pattern that matches only it.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(schema).options(**pace).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def replayed(spark: SparkSession, path: str, schema: T.StructType, order: str) -> DataFrame:
-    """The table at ``path`` in micro-batches of about ``BYTES_PER_BATCH`` that follow the column ``order``.
-
-    The times of files that were copied or written in parallel say nothing about their rows. So a table that needs
-    several batches is laid out in the shared folder as files that each hold a range of ``order``, dated accordingly.
-    """
-    table = Folder(spark, path)
-    if table.is_file() or (size := table.size()) <= BYTES_PER_BATCH:
-        return landed(spark, path, schema)
-    backlog = scratch_folder(spark, "backlog")
-    ranges = math.ceil(_FILES_PER_BATCH * size / BYTES_PER_BATCH)
-    rows = spark.read.schema(schema).parquet(path).repartitionByRange(ranges, order)
-    rows.write.option("maxRecordsPerFile", 0).parquet(backlog.path)
-    backlog.remove(at_exit=True)
-    names = sorted(backlog.names("part-*"), key=lambda name: int(name.split("-")[1]))
-    for second, name in enumerate(names, int(time.time()) - len(names)):
-        (backlog / name).set_modified(second)
-    return landed(spark, backlog.path, schema)
+def _numbered(folder: Folder, prefix: str) -> list[Folder]:
+    """The entries whose names start with the prefix, by the number that follows it."""
+    names = sorted(folder.names(f"{prefix}*"), key=lambda name: int(name.removeprefix(prefix).partition("-")[0]))
+    return [folder / name for name in names]

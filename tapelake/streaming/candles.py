@@ -1,16 +1,19 @@
 """Live candles, in two kinds: ones that are revised as trades change, and ones that are final once published."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.folders import hold
+from tapelake.folders import hold, stage
 from tapelake.functions.numbers import floor_to
 from tapelake.functions.time import MINUTE, duration_micros, micros
 from tapelake.jobs.candles import merge_and_renew_candles
 from tapelake.operators.candles import candles
+from tapelake.operators.ordering import running_max
+from tapelake.operators.ranges import UNBOUNDED
 from tapelake.operators.validation import check_trades
 from tapelake.operators.versions import keep_last, standing, union_all
 from tapelake.schemas import CANDLE, LONG, STRING, TRADE, TRADE_KEY, TRADES, struct
@@ -22,6 +25,7 @@ from tapelake.streaming.runner import for_each_batch
 GRACE = timedelta(minutes=2)
 IDLE = timedelta(hours=6)
 
+_PAGE_BLOCK_BITS = 16
 _RECORD = struct(TRADE, page_id=LONG, page_position=LONG)
 _SET_ASIDE = struct(_RECORD, reason=STRING)
 _OPEN = struct(_RECORD, newest=LONG, closed_until=LONG)
@@ -68,11 +72,14 @@ def publish_closed_candles(
     So a busy symbol doesn't close the minutes of one that is polled less often. A symbol that has gone quiet is closed
     up to ``idle`` before the market's newest trade; choose that longer than the slowest polling interval.
 
-    Until its minute closes a trade can be repeated or revised, and counts once, in its last valid version. Afterwards
-    it is set aside as late. So is one dated after its page was fetched, which would close candles early.
+    Until its minute closes a trade can be repeated or revised, and counts once, in its last valid version. A record is
+    set aside as late if the pages before its own had closed its minute, whether or not they came in the same batch. So
+    for pages in ``page_id`` order, batch boundaries change nothing. A record that is dated after its page was fetched
+    is set aside too, since it would close candles early. Closed minutes are forgotten: a revision that moves a
+    published trade into an open minute counts there as well.
     """
-    allowance, state = duration_micros(grace), open_minutes(site)
-    from_future = micros("ts") > micros("fetched_at") + allowance
+    closing, state = _Closing(duration_micros(grace), duration_micros(idle)), open_minutes(site)
+    from_future = micros("ts") > micros("fetched_at") + closing.grace
     reason = F.when(F.col("violations") != "", "invalid").when(from_future, "future")
     records = check_trades(page_trades(decode_pages(pages), "fetched_at")).withColumn("reason", reason)
     is_closed = micros("ts") < F.col("closed_until")
@@ -80,24 +87,60 @@ def publish_closed_candles(
     def handle(batch: DataFrame, batch_id: int) -> None:
         remembered = state.read_batch((batch_id - 1) % 2)
         before = remembered.where(F.col("ts").isNull()).select("symbol", "newest", "closed_until")
-        judged = batch.join(before, "symbol", "left")
+        at_pages, after = closing.progress(before, batch.where(F.col("reason").isNull()))
+        judged = batch.join(at_pages, ["page_id", "symbol"], "left")
         judged = judged.withColumn("reason", F.coalesce("reason", F.when(is_closed, "late")))
-        set_aside_trades(site).record(judged.where(F.col("reason").isNotNull()), batch_id)
+        set_aside_trades(site).record(judged.where(F.col("reason").isNotNull()).distinct(), batch_id)
 
         versions = union_all([remembered.where(F.col("ts").isNotNull()), judged.where(F.col("reason").isNull())])
-        trades = hold(keep_last(versions.select(_RECORD.names), TRADE_KEY, LANDING_ORDER))
-        progress = _progress(before, trades, allowance, duration_micros(idle))
-        trades = trades.join(progress, "symbol")
+        trades = hold(_counted(versions).join(after, "symbol"))
         closed_candles(site).record(candles(trades.where(is_closed), "1min", dense=False), batch_id)
-        state.record(union_all([trades.where(~is_closed), progress]), batch_id % 2)
+        still_open = trades.where(~is_closed).withColumn("closed_until", F.col("on_arrival"))
+        state.record(union_all([still_open, after]), batch_id % 2)
 
     return for_each_batch(site, "closed_candles", records.select(_SET_ASIDE.names), handle, every)
 
 
-def _progress(before: DataFrame, trades: DataFrame, allowance: int, idle: int) -> DataFrame:
-    """Per symbol, in microseconds, its ``newest`` trade and the minute it is ``closed_until``. Neither falls."""
-    seen = union_all([before, trades.select("symbol", micros("ts").alias("newest"))])
-    seen = hold(seen.groupBy("symbol").agg(*(F.max(name).alias(name) for name in ("newest", "closed_until"))))
-    market = F.lit(seen.agg(F.max("newest")).first()[0]).cast("long")
-    reached = floor_to(F.greatest(F.col("newest") - allowance, market - idle), MINUTE)
-    return seen.withColumn("closed_until", F.greatest("closed_until", reached))
+@dataclass(frozen=True)
+class _Closing:
+    """When minutes close. All times are in microseconds."""
+
+    grace: int
+    idle: int
+
+    def progress(self, before: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The minute that each page's symbol is ``closed_until`` when the page arrives, and the same with the
+        ``newest`` trade for every symbol after the last page. ``before`` is the latter of the previous batch.
+        """
+        pages = stage(records.groupBy("page_id", "symbol").agg(F.max(micros("ts")).alias("brings")))
+        known = union_all([before, pages])
+        market_before, brought = (F.lit(it).cast("long") for it in known.agg(*_greatest("newest", "brings")).first())
+
+        steps = pages.withColumns({"is_read": F.explode(F.lit([False, True])), "market": F.lit("all")})
+        block, order = F.shiftright("page_id", _PAGE_BLOCK_BITS), ["page_id", "is_read"]
+        for group in ("symbol", "market"):
+            steps = running_max(steps, [group], block, order, F.when(F.col("is_read"), F.col("brings")), f"of_{group}")
+        so_far = self._until(F.greatest("newest", "of_symbol"), F.greatest(market_before, "of_market"))
+        at_pages = steps.where("NOT is_read").join(before, "symbol", "left").select("page_id", "symbol", so_far)
+
+        after = known.groupBy("symbol").agg(*_greatest("newest", "brings", "closed_until"))
+        newest = F.greatest("newest", "brings").alias("newest")
+        return stage(at_pages), after.select("symbol", newest, self._until(newest, F.greatest(market_before, brought)))
+
+    def _until(self, newest: Column, market: Column) -> Column:
+        reached = floor_to(F.greatest(newest - self.grace, market - self.idle), MINUTE)
+        return F.greatest("closed_until", reached).alias("closed_until")
+
+
+def _greatest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]
+
+
+def _counted(versions: DataFrame) -> DataFrame:
+    """The versions that no later one replaced while their minute was open, with what was closed ``on_arrival``."""
+    versions = versions.select(*_RECORD.names, F.col("closed_until").alias("on_arrival"))
+    alike = [*TRADE_KEY, "minute", "on_arrival"]
+    few = keep_last(versions.withColumn("minute", floor_to(micros("ts"), MINUTE)), alike, LANDING_ORDER)
+    arrivals = Window.partitionBy(*TRADE_KEY).orderBy("on_arrival", *LANDING_ORDER)
+    at_next = F.lead("on_arrival", default=UNBOUNDED).over(arrivals)
+    return few.withColumn("at_next", at_next).where("minute < at_next").select(versions.columns)
