@@ -16,15 +16,6 @@ from tapelake.session import shuffle_partitions
 _GRID_CHUNK = 4096
 
 
-def trade_as_candle() -> list[Column]:
-    """A valid trade as a candle of its own, with the keys ``opened`` and ``closed``."""
-    return [
-        *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
-        F.col("quantity").alias("volume"),
-        *(F.struct(*TRADE_ORDER).alias(name) for name in ("opened", "closed")),
-    ]
-
-
 def merged_candle(opened: str = "opened", closed: str = "closed") -> list[Column]:
     """Aggregates that merge candles into one, given the columns that order their opens and their closes."""
     return [

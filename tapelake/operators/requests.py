@@ -4,29 +4,25 @@ Requests grow with the data and crowd onto the same few symbols, so they are nev
 time range. Each is first reduced to the positions or buckets it will return, and only those are fetched.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import stage
 from tapelake.functions.numbers import floor_to, or_zero
-from tapelake.functions.time import DAY, MINUTE, from_micros, micros
+from tapelake.functions.time import MINUTE, from_micros, micros
 from tapelake.functions.timeframes import STANDARD_TIMEFRAMES, timeframe_named
-from tapelake.operators.candles import merged_candle, trade_as_candle
-from tapelake.operators.ordering import running_sum
-from tapelake.operators.ranges import (
-    TIME_SCALE,
-    UNBOUNDED,
-    at_positions,
-    build_cells,
-    cover,
-    in_position_blocks,
-    time_bounds,
-)
+from tapelake.operators.candles import merged_candle
+from tapelake.operators.paging import find_pages
+from tapelake.operators.ranges import TIME_SCALE, cover, near_ends, nest_cells, time_bounds
 from tapelake.operators.slicing import zero_filled
-from tapelake.schemas import BOOK_KEY, BOOK_ORDER, OHLCV, TRADE_COLUMNS, TRADE_ORDER
+from tapelake.operators.validation import valid_trades
+from tapelake.operators.write_logs import LogExcerpt
+from tapelake.schemas import BOOK_ORDER, BOOKS, OHLCV, TRADE_COLUMNS, TRADE_ORDER, TRADES
+
+# So many low bits of an id fit into one number with a time within its minute.
+_ID_BITS = 63 - MINUTE.bit_length()
 
 
 class Endpoint(NamedTuple):
@@ -43,42 +39,53 @@ CANDLE_READS = Endpoint("ohlcv", default_limit=100, max_limit=10_000)
 DEFAULT_TIMEFRAME = "1h"
 
 
-def answer_trade_reads(trades: DataFrame, requests: DataFrame) -> DataFrame:
-    """The page of trades that each request asks for, zero-filled, with ``position`` from 1 at its oldest."""
+def answer_trade_reads(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The page of a log's standing trades that each request asks for, zero-filled, with ``position`` from 1."""
     asked = _accepted(requests, TRADE_READS)
-    return zero_filled(_pages(_of_asked_symbols(trades.select(*TRADE_COLUMNS), asked), asked, TRADE_ORDER))
+    found = find_pages(LogExcerpt.of(log, TRADES, asked), asked, TRADE_ORDER)
+    return zero_filled(found.select("request_id", "position", *TRADE_COLUMNS))
+
 
+def answer_book_reads(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The page of a log's standing book rows that each request asks for, at its tick size or at all of them.
 
-def answer_book_reads(books: DataFrame, requests: DataFrame) -> DataFrame:
-    """The page of book rows that each request asks for, at its tick size or at all of them. Limits count rows."""
+    Limits count rows. Pages are found on the keys, and only the returned rows are fetched with their levels.
+    """
 
     def series(tick_size: Column) -> Column:
         return F.struct("symbol", tick_size.cast("double").alias("tick_size"))
 
+    asked = _accepted(requests, BOOK_READS)
+    books = LogExcerpt.of(log, BOOKS, asked)
     # Each row is paged within two series: its symbol at its own tick, and its symbol at any tick.
-    both = F.explode(F.array(series(F.col("tick_size")), series(F.lit(None))))
-    books = _of_asked_symbols(books, _accepted(requests, BOOK_READS))
-    keys = books.select(*BOOK_ORDER, both.alias("symbol"))
-    asked = _accepted(requests, BOOK_READS).withColumn("symbol", series(F.col("tick_size")))
-    found = _pages(keys, asked, BOOK_ORDER).withColumn("symbol", F.col("symbol.symbol"))
-    return found.join(zero_filled(books), list(BOOK_KEY)).select("request_id", "position", *books.columns)
+    both = F.explode(F.array(series(F.col("tick_size")), series(F.lit(None)))).alias("symbol")
+    keys = LogExcerpt(*(rows.select("write_seq", *BOOK_ORDER, both) for rows in (books.writes, books.superseded)))
+    found = find_pages(keys, asked.withColumn("symbol", series(F.col("tick_size"))), BOOK_ORDER)
+    whole = books.fetch(stage(found.select("request_id", "position", "write_seq")))
+    return zero_filled(whole.selectExpr("request_id", "position", *log.drop("write_seq").columns))
 
 
-def answer_candle_reads(trades: DataFrame, requests: DataFrame) -> DataFrame:
-    """The last candles of each request, empty ones included. Trades are filtered first, so edges may be partial."""
+def answer_candle_reads(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The last candles of each request, empty ones included, from a log's valid standing trades.
+
+    Trades are filtered by time first, so the candles at the edges may be partial.
+    """
     widths = {name: timeframe_named(name).width for name in STANDARD_TIMEFRAMES}
     timeframe = F.coalesce("timeframe", F.lit(DEFAULT_TIMEFRAME))
     step = F.coalesce(*(F.when(timeframe == name, width) for name, width in widths.items()))
     asked = _accepted(requests, CANDLE_READS).withColumn("step", step).where(F.col("step").isNotNull())
+    trades = LogExcerpt.of(log, TRADES, asked)
     asked = asked.select("request_id", "symbol", "row_limit", "step", "lo", "hi")
 
+    points = valid_trades(trades.writes).withColumn("at", micros("ts"))
+    instants = _short_candles(trades.standing(near_ends(points, asked, TIME_SCALE)), 1)
+    minutes = _short_candles(trades.standing(points), MINUTE)
     measures = [*merged_candle(), F.min("opened").alias("opened"), F.max("closed").alias("closed")]
-    points = _of_asked_symbols(trades, asked).select("symbol", micros("ts").alias("at"), *trade_as_candle())
-    cells = stage(build_cells(points, asked, TIME_SCALE, measures))
+    cells = stage(nest_cells(instants, minutes, TIME_SCALE, measures, ["id_range"]))
 
     step = F.col("step")
-    last = floor_to(micros(F.max("closed.ts")), step)
-    first = F.greatest(floor_to(micros(F.min("opened.ts")), step), last - (F.col("row_limit") - 1) * step)
+    last = floor_to(F.max("closed"), step)
+    first = F.greatest(floor_to(F.min("opened"), step), last - (F.col("row_limit") - 1) * step)
     extents = cover(asked, cells, TIME_SCALE).groupBy(*asked.columns).agg(first.alias("first"), last.alias("last"))
     narrowed = {"lo": F.greatest("lo", "first"), "hi": F.least("hi", F.col("last") + step - 1)}
     returned = stage(extents.where(F.col("last").isNotNull()).withColumns(narrowed))
@@ -86,8 +93,9 @@ def answer_candle_reads(trades: DataFrame, requests: DataFrame) -> DataFrame:
     widest_cell = F.coalesce(*(F.when(step % width == 0, width) for width in reversed(TIME_SCALE.coarse)))
     traded = (
         cover(returned, cells, TIME_SCALE, widest_cell)
+        .withColumns({name: F.struct(name, "id_range") for name in ("opened", "closed")})
         .groupBy(floor_to("start", step).alias("bucket"), "request_id")
-        .agg(*merged_candle("start", "start"))
+        .agg(*merged_candle())
     )
     buckets = returned.select("request_id", "symbol", F.explode(F.sequence("first", "last", "step")).alias("bucket"))
     filled = {"ts": from_micros("bucket"), "volume": or_zero("volume")}
@@ -102,39 +110,19 @@ def _accepted(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     return asked.withColumns(time_bounds("start_time", "end_time"))
 
 
-def _of_asked_symbols(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Spark moves this join below any deduplication by symbol, so other symbols aren't shuffled."""
-    return rows.join(stage(asked.select("symbol").distinct()), "symbol", "left_semi").select(rows.columns)
-
-
-def _pages(rows: DataFrame, asked: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Rows are only counted to find each page's positions. Then just the minutes that hold those are ranked."""
-    rows = rows.where(F.col("ts").isNotNull())
-    asked = asked.where((F.col("row_offset") >= 0) & (F.col("lo") <= F.col("hi")))
-    request = ["request_id", "symbol", "row_limit", "row_offset", "from_tail"]
-    ends = F.explode(F.array(F.col("lo") - 1, "hi")).alias("hi")
-    up_to_ends = asked.select(*request, F.lit(-UNBOUNDED).alias("lo"), ends)
-    points = rows.select("symbol", micros("ts").alias("at"), F.lit(1).alias("rows"))
-    cells = stage(build_cells(points, up_to_ends, TIME_SCALE, [F.sum("rows").alias("rows")]))
-
-    counts = cover(up_to_ends, cells, TIME_SCALE).groupBy(*request, "hi").agg(or_zero(F.sum("rows")).alias("rows"))
-    extents = counts.groupBy(request).agg((F.min("rows") + 1).alias("first"), F.max("rows").alias("last"))
-    first, last, limit, offset, from_tail = map(F.col, ("first", "last", "row_limit", "row_offset", "from_tail"))
-    lo = F.when(from_tail, F.greatest(first, last - offset - limit + 1)).otherwise(first + offset)
-    hi = F.when(from_tail, last - offset).otherwise(F.least(last, first + offset + limit - 1))
-    pages = stage(extents.select("request_id", "symbol", lo.alias("lo"), hi.alias("hi")).where("lo <= hi"))
-
-    key = ["minute", "symbol"]
-    near = rows.withColumn("minute", floor_to(micros("ts"), MINUTE)).join(stage(_minutes_near(cells, pages)), key)
-    ranked = near.withColumn("position", F.col("before") + F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    position = (F.col("position") - F.col("lo") + 1).alias("position")
-    return at_positions(ranked, pages).select("request_id", position, *rows.columns)
-
-
-def _minutes_near(cells: DataFrame, pages: DataFrame) -> DataFrame:
-    """At least each ``minute`` that holds a position of a page, with the number of its symbol's rows ``before`` it."""
-    minutes = cells.where(F.col("width") == MINUTE).select("symbol", F.col("start").alias("minute"), "rows")
-    minutes = running_sum(minutes, ["symbol"], floor_to("minute", DAY), ["minute"], "rows", "hi")
-    minutes = minutes.select("symbol", "minute", (F.col("hi") - F.col("rows") + 1).alias("lo"), "hi")
-    near = in_position_blocks(minutes).join(in_position_blocks(pages), ["_block", "symbol"], "left_semi")
-    return near.select("minute", "symbol", (F.col("lo") - 1).alias("before")).dropDuplicates(["minute", "symbol"])
+def _short_candles(trades: DataFrame, width: int) -> DataFrame:
+    """Candles of up to a minute that start ``at`` some time, with the times at which they ``opened`` and ``closed``.
+
+    Each ``id_range`` has its own, so that one number orders its trades and Spark aggregates them without sorting.
+    """
+    order = F.shiftleft(F.pmod("at", F.lit(width)), _ID_BITS) + F.col("agg_trade_id").bitwiseAND(2**_ID_BITS - 1)
+    id_range = F.shiftright("agg_trade_id", _ID_BITS).alias("id_range")
+    return trades.groupBy(floor_to("at", width).alias("at"), "symbol", id_range).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("quantity").alias("volume"),
+        F.min("at").alias("opened"),
+        F.max("at").alias("closed"),
+    )

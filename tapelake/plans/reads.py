@@ -22,19 +22,19 @@ from tapelake.sources.dataset import Dataset
 def get_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a page of trades."""
     data = Dataset(spark, data_dir)
-    return answer_trade_reads(data.current_trades(), data.table("read_requests"))
+    return answer_trade_reads(data.table("trades"), data.table("read_requests"))
 
 
 def get_orderbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a page of book rows."""
     data = Dataset(spark, data_dir)
-    return answer_book_reads(data.current_books().drop("write_seq"), data.table("read_requests"))
+    return answer_book_reads(data.table("order_books"), data.table("read_requests"))
 
 
 def get_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for candles."""
     data = Dataset(spark, data_dir)
-    return answer_candle_reads(data.clean_trades(), data.table("read_requests"))
+    return answer_candle_reads(data.table("trades"), data.table("read_requests"))
 
 
 def get_hot_trades(spark: SparkSession, data_dir: str, start: Moment | None = "2025-02-24") -> DataFrame:
