@@ -11,7 +11,7 @@ from tapelake.operators.requests import BOOK_READS, CANDLE_READS, TRADE_READS
 from tapelake.operators.slicing import at_tick
 from tapelake.operators.versions import keep_last
 from tapelake.schemas import BOOKS, CANDLE, KEYS, NESTED_BOOK, ORDERS, TRADE, TRADE_COLUMNS, TRADES, WIDE_BOOK
-from tapelake.sources.archive import is_history_file, read_archive_files, with_microsecond_time
+from tapelake.sources.archive import FILES_PER_WAVE, is_history_file, read_archive_files, with_microsecond_time
 from tapelake.sources.envelopes import (
     CANDLES,
     decode_envelopes,
@@ -40,10 +40,15 @@ def import_archive_rows(
     return store
 
 
-def import_archive_folder(site: Site, data_type: str, folder: str) -> Table:
-    """Import a folder of ``SYMBOL.parquet`` and ``SYMBOL_YYYYMMDD.parquet`` files; the one written last wins."""
-    archived = read_archive_files(site.spark, folder, _RECORD_SCHEMAS[data_type])
-    return import_archive_rows(site, data_type, archived, ["file_seq", "file_name", "row_seq"])
+@staging_scope()
+def import_archive_folder(site: Site, data_type: str, folder: str, files_per_wave: int = FILES_PER_WAVE) -> Table:
+    """Import a folder of ``SYMBOL.parquet`` and ``SYMBOL_YYYYMMDD.parquet`` files; the one written last wins.
+
+    Each wave of files is merged before the next is read, so an archive of any size needs only a wave's room.
+    """
+    for archived in read_archive_files(site.spark, folder, _RECORD_SCHEMAS[data_type], files_per_wave):
+        import_archive_rows(site, data_type, archived, ["file_seq", "file_name", "row_seq"])
+    return site.store(data_type)
 
 
 def export_trades(trades: DataFrame, destination: Location, limit: int = TRADE_READS.default_limit) -> DataFrame:

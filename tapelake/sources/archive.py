@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tapelake.folders import Folder
+from tapelake.folders import Folder, stage
 from tapelake.functions.numbers import floor_div
 from tapelake.functions.time import from_micros
+from tapelake.operators.ordering import numbered
 from tapelake.operators.versions import union_all
 from tapelake.schemas import LONG, STRING, struct
-from tapelake.session import ship_with_tasks
+from tapelake.session import ship_with_tasks, shuffle_partitions
 from tapelake.sources.partitioned import no_rows
 
 ship_with_tasks(__name__)
 
+FILES_PER_WAVE = 10_000
+
+_SHAPE = "name string, columns string, time string"
 _NANOS = {"ms": 1_000_000, "us": 1000, "ns": 1}
 
 
@@ -41,34 +45,53 @@ def with_microsecond_time(archived: DataFrame) -> DataFrame:
     return archived.withColumn("ts", from_micros(floor_div("ts_ns", _NANOS["us"]))).drop("ts_ns")
 
 
-def read_archive_files(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_archive_files(
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_wave: int = FILES_PER_WAVE
+) -> Iterator[DataFrame]:
     """The rows of a folder's data files in one schema, with ``ts_ns``, ``file_name``, ``file_seq`` and ``row_seq``.
 
+    They come in waves of files, in the order in which those were last written, and only one wave's names are ever
+    collected. ``file_seq`` is the time a file was last written, and ``row_seq`` a row's place in it.
+
     Files written over the years disagree on time units, on integer or floating-point columns and on which columns
     exist, and one scan can't read such a mix. So tasks read the footers, and the files of each shape get a scan of
-    their own, which splits large ones by row group. ``file_seq`` is the time a file was last written, and ``row_seq``
-    a row's place in it.
+    their own, which splits large ones by row group.
     """
     archive, values = Folder(spark, folder), T.StructType([field for field in schema if field.name != "ts"])
     if not archive.exists():
         raise ValueError(f"There is no archive at {folder}")
-    result, uri = struct(values, ts_ns=LONG, file_name=STRING, file_seq=LONG, row_seq=LONG), archive.uri()
-    names = spark.createDataFrame([(name,) for name in archive.names("[!._]*")], "file_name string")
-    names = names.where(is_data_file())
-    shapes = names.mapInArrow(lambda some: _shapes(some, uri, values.names), "name string, columns string, time string")
-    origin = {
-        "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
-        "file_seq": F.unix_micros("_metadata.file_modification_time"),
-        "row_seq": F.col("_metadata.row_index"),
-    }
-    scans = [no_rows(spark, result)]
+    if files_per_wave < 1:
+        raise ValueError(f"A wave needs at least one file, got {files_per_wave}")
+    if not archive.holds("*.parquet"):
+        return
+    listed = spark.read.load(f"{_literal(folder)}/*.parquet", "binaryFile").select(_file_origin()).where(is_data_file())
+    files, uri = stage(numbered(listed, [], ["file_seq", "file_name"])), archive.uri()
+    for first in range(1, files.count() + 1, files_per_wave):
+        wave = files.where(F.col("position").between(first, first + files_per_wave - 1))
+        wave = wave.repartition(shuffle_partitions(spark), "position")
+        shapes = wave.mapInArrow(lambda some: _shapes(some, uri, values.names), _SHAPE)
+        yield _rows(archive, shapes, struct(values, ts_ns=LONG, file_name=STRING, file_seq=LONG, row_seq=LONG))
+
+
+def _rows(archive: Folder, shapes: DataFrame, result: T.StructType) -> DataFrame:
+    scans = [no_rows(archive.spark, result)]
     for columns, time, members in shapes.groupBy("columns", "time").agg(F.collect_list("name")).collect():
-        paths = [(archive / re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)).path for name in members]
-        rows = spark.read.schema(columns).parquet(*paths).withColumns(origin | {"ts_ns": F.expr(time)})
+        rows = archive.spark.read.schema(columns).parquet(*(_literal((archive / name).path) for name in members))
+        rows = rows.select("*", *_file_origin(), F.expr("_metadata.row_index AS row_seq"), F.expr(f"{time} AS ts_ns"))
         scans.append(rows.select(*(F.col(name).cast(result[name].dataType) for name in rows.drop("timestamp").columns)))
     return union_all(scans)
 
 
+def _file_origin() -> list[Column]:
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), F.unix_micros("_metadata.file_modification_time").alias("file_seq")]
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _shapes(batches: Iterator[pa.RecordBatch], folder: str, wanted: Collection[str]) -> Iterator[pa.RecordBatch]:
     """For each file, its wanted columns in their own types, and an expression for its time in nanoseconds."""
     files, root = fs.FileSystem.from_uri(folder)

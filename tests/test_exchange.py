@@ -46,12 +46,26 @@ def test_trade_files_of_mixed_shapes_become_one_store(site, tmp_path):
         assert values(store.read(), "agg_trade_id", "ts", "price", "is_best_match") == expected
 
 
+def test_waves_are_bounded_and_the_last_written_file_still_wins(spark, site, tmp_path):
+    (folder := tmp_path / "archive").mkdir()
+    assert exchange.import_archive_folder(site, TRADES, str(folder)).read().isEmpty()
+    for day in range(1, 6):
+        rows = [trade(0, f"2025-03-0{day}", day, symbol="BTC-USD"), trade(day, symbol="BTC-USD")]
+        write_archive_file(folder / f"BTC-USD_2025030{day}.parquet", rows, written_at=100 - day)
+    waves = read_archive_files(spark, str(folder), TRADE, files_per_wave=2)
+    assert [values(wave.where("agg_trade_id > 0"), "agg_trade_id") for wave in waves] == [[4, 5], [2, 3], [1]]
+
+    store = exchange.import_archive_folder(site, TRADES, str(folder), files_per_wave=2)
+    assert values(store.read(), "agg_trade_id", "price") == [(0, 1), *((day, 100) for day in range(1, 6))]
+
+
 def test_a_large_archive_file_is_read_by_several_tasks(spark, tmp_path):
     name = "A+[1] %41.parquet"
     table = pd.DataFrame({"agg_trade_id": range(20_000), "timestamp": at("02:30")})
     table.to_parquet(tmp_path / name, row_group_size=1000, use_deprecated_int96_timestamps=True)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
-        rows = read_archive_files(spark, str(tmp_path), TRADE).withColumn("task", F.spark_partition_id()).collect()
+        (wave,) = read_archive_files(spark, str(tmp_path), TRADE)
+        rows = wave.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in rows}) > 2
     assert {(row.file_name, row.ts_ns) for row in rows} == {(name, table.timestamp[0].value)}
     assert all(row.row_seq == row.agg_trade_id for row in rows)
