@@ -1,8 +1,8 @@
 """Exchange trades and order books on Apache Spark."""
 
-from tapelake.reader import Reader
+from tapelake.reader import CachedReader, Reader
 from tapelake.session import build_session
 from tapelake.sources.dataset import Dataset
 from tapelake.sources.site import Site
 
-__all__ = ["Dataset", "Reader", "Site", "build_session"]
+__all__ = ["CachedReader", "Dataset", "Reader", "Site", "build_session"]
