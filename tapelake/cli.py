@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,17 +16,21 @@ from tapelake.operators.validation import valid_trades
 from tapelake.plans import available_plans
 from tapelake.schemas import BOOK_LEVELS, DATA_TYPES, TRADES
 from tapelake.session import build_session
-from tapelake.sources.journal import UnfinishedChange
-from tapelake.sources.landing import landed
+from tapelake.sources.landing import OrderedFeed, landed, work_off
 from tapelake.sources.partitioned import COMPRESSIONS
 from tapelake.sources.site import Site
+from tapelake.sources.tables import UnfinishedChange
 from tapelake.sources.uploads import require_columns
+from tapelake.streaming.candles import publish_closed_candles
 from tapelake.streaming.collection import SERVICE_BOOK_LEVELS, Collection, Retention
+from tapelake.streaming.first_seen import emit_trades_once
+from tapelake.streaming.prices import publish_latest_prices
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _SHOWN_ROWS = 50
+_PUBLISHERS = {"trades": emit_trades_once, "prices": publish_latest_prices, "candles": publish_closed_candles}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -84,6 +89,13 @@ def repair_gaps(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return backfill.repair_gaps(_site(spark, arguments), _read(spark, arguments.pages, schemas.TRADE_PAGE))
 
 
+def plan_backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Plan the fewest page requests for the id gaps that the exchange can still fill, and list the lost ones."""
+    options = {"history_days": arguments.history_days, "page_size": arguments.page_size}
+    pages, as_of = _read(spark, arguments.pages, schemas.TRADE_PAGE), arguments.as_of or datetime.now(UTC)
+    return backfill.plan_backfill(_site(spark, arguments), pages, as_of=as_of, **options).orderBy("symbol", "position")
+
+
 def import_archive(spark: SparkSession, arguments: Arguments) -> None:
     """Import a folder of per-symbol and per-day Parquet files."""
     exchange.import_archive_folder(_site(spark, arguments), arguments.data_type, arguments.folder)
@@ -175,6 +187,13 @@ def collect(spark: SparkSession, arguments: Arguments) -> None:
         collection.wait(arguments.hours * 3600)
 
 
+def publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Work off the landed pages in page order into one of the site's live tables, from where the last call ended."""
+    site = _site(spark, arguments)
+    pages = OrderedFeed(arguments.pages, schemas.TRADE_PAGE, "page_id", site.feed_folder(arguments.table))
+    work_off(partial(_PUBLISHERS[arguments.table], site), pages)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapelake", description="Exchange trades and order books on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -207,6 +226,12 @@ def _parser() -> argparse.ArgumentParser:
     add(upsert, "site", "uploads").add_argument("--append", action="store_true", help="add rows without matching keys")
     add(hot, "site").add_argument("--rows", type=int, default=HOT_ROWS)
     add(candles, "site").add_argument("--timeframe", default="1h")
+    add(publish, "site", "pages").add_argument("table", choices=_PUBLISHERS)
+
+    options = add(plan_backfill, "site", "pages")
+    options.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to count back from; now by default")
+    options.add_argument("--history-days", type=int, default=backfill.HISTORY_DAYS)
+    options.add_argument("--page-size", type=int, default=backfill.PAGE_SIZE)
 
     options = add(update_trades, "site", "pages")
     options.add_argument("--symbols", nargs="+")

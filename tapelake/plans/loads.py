@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.folders import stage
+from tapelake.functions.time import Moment
 from tapelake.jobs import backfill, loads
 from tapelake.operators.backfill import resolve_id_ranges, trades_in_ranges, trades_since
 from tapelake.operators.cursors import after_id, high_water_marks, summarize_book_batch, summarize_trade_batch
@@ -57,6 +58,13 @@ def repair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.repair_gaps(site_holding(spark, {TRADES: data.table("trades")}, daily=False), data.pages())
 
 
+def plan_backfill(spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-04 00:00:01") -> DataFrame:
+    """The fewest page requests that would fill every id gap that the exchange can still serve."""
+    data = Dataset(spark, data_dir)
+    site = site_holding(spark, {TRADES: data.table("trades")}, daily=False)
+    return backfill.plan_backfill(site, data.pages(), as_of=as_of)
+
+
 def after_id_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the next incremental load would store."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapelake.operators import flow
+from tapelake.operators import flow, takers
 from tapelake.operators.execution import daily_execution_costs, with_prevailing_quote
 from tapelake.sources.dataset import Dataset
 
@@ -36,6 +36,11 @@ def taker_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.hourly_taker_flow(Dataset(spark, data_dir).clean_trades())
 
 
+def taker_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every taker order, put together from its trades, with its whole size and how far it walked the book."""
+    return takers.taker_orders(Dataset(spark, data_dir).clean_trades())
+
+
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most valuable trades of every symbol and day."""
     return flow.largest_per_day(Dataset(spark, data_dir).clean_trades())
