@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import xxhash
 
@@ -17,7 +18,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var".split()
 )
-_CHROME = frozenset("aside button dialog footer form header menu nav select svg template".split())
+_CHROME = frozenset("aside button dialog fieldset footer form header label menu nav select svg template".split())
+_CORES = ("article", "main")
 _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words with which sites name, in a class, id or role, the parts of a page that surround its article.
@@ -26,6 +28,13 @@ _CHROME_NAMES = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that such a name may have besides, since they only say where a part is or how it is built.
+_LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons col column container form global icons inner item left "
+    "link links list main media mobile page panel post posts primary right secondary section site slot stories top "
+    "unit wrap wrapper".split()
+)
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
@@ -82,33 +91,50 @@ class Page:
         self._text(html[position:])
         self._close("")
 
-    def main_text(self, template: Collection[int]) -> str:
-        """The blocks that remain without the subtrees at the ``template`` places and without the page's chrome.
+    def main_text(self, template: Collection[int], doubtful: Collection[int] = ()) -> str:
+        """The blocks of ``body`` that remain without the subtrees at the ``template`` places.
+
+        Those at the ``doubtful`` places recur on only a few pages. They go too unless they are most of what remains,
+        which makes them a story with several addresses. Templates never empty a declared article or main part.
+        """
+        body, is_declared = self.body()
+        kept = body - self._blocks_in([self.subtrees[place] for place in template])
+        certain = kept - self._blocks_in([self.subtrees[place] for place in doubtful])
+        kept = certain if 2 * self._length(certain) >= self._length(kept) else kept
+        return self.text_of(body if is_declared and not kept else kept)
+
+    def body(self) -> tuple[set[int], bool]:
+        """The blocks that the markup allows to be the main text, and whether it declares them so.
 
-        If the page declares an article, or else a main part, only that counts, and templates never empty it.
-        Otherwise blocks of nothing but links go too.
+        Those are the articles within its main part, else that part, unless articles elsewhere are longer. Without
+        either, they are all but chrome and blocks of nothing but links.
         """
-        everything = set(range(len(self.blocks)))
-        visible = everything - self._blocks_in(self._chrome())
-        recurring = self._blocks_in([self.subtrees[place] for place in template])
-        for role in ("article", "main"):
-            if content := visible & self._blocks_in([tree for tree in self.subtrees if tree.role == role]):
-                kept = content - recurring or content
-                break
-        else:
-            kept = visible - recurring - self._only_links
-        return " ".join(self.blocks[number] for number in sorted(kept))
+        visible = set(range(len(self.blocks))) - self._blocks_in(self._chrome())
+        articles, main = (visible & self._blocks_in([it for it in self.subtrees if it.role == role]) for role in _CORES)
+        declared = articles & main or max(main, articles, key=self._length)
+        return declared or visible - self._only_links, bool(declared)
+
+    def text_of(self, numbers: Collection[int]) -> str:
+        return " ".join(self.blocks[number] for number in sorted(numbers))
+
+    def _length(self, numbers: Collection[int]) -> int:
+        return sum(len(self.blocks[number]) for number in numbers)
 
     def _chrome(self) -> list[Subtree]:
-        """Subtrees that look like chrome, except wrappers of an article or main part with most of the page's text."""
-        chrome = [tree for tree in self.subtrees if tree.role == "chrome"]
-        before = [0]
-        for block in self.blocks:
-            before.append(before[-1] + len(block))
-        for place, core in enumerate(self.subtrees):
-            if core.role in ("article", "main") and 2 * (before[core.end] - before[core.first]) > before[-1]:
-                wrappers = {id(tree) for tree in self.subtrees[place:] if tree.first <= core.first}
-                return [tree for tree in chrome if id(tree) not in wrappers]
+        """Subtrees that look like chrome, except those around the page's main block: an article, main part or form
+        with most of its text. An article within another is a comment on it, unless it is all that the other holds.
+        """
+        before = [0, *accumulate(map(len, self.blocks))]
+        articles = {(tree.first, tree.end) for tree in self.subtrees if tree.role == "article"}
+        chrome, main_block = [], None
+        for tree in self.subtrees:
+            is_large = 2 * (before[tree.end] - before[tree.first]) > before[-1]
+            if is_large and (tree.role in _CORES or tree.tag == "form" and not tree.in_content):
+                main_block = main_block or tree
+            wraps_main_block = main_block and tree.first <= main_block.first
+            is_whole_article = tree.tag == "article" and (tree.first, tree.end) in articles
+            if tree.role == "chrome" and not (wraps_main_block or is_whole_article):
+                chrome.append(tree)
         return chrome
 
     @staticmethod
@@ -144,11 +170,11 @@ class Page:
         if self._open_subtrees[-1].tag in _CLOSED_BY_SIBLING.get(tag, ()):
             self._close(self._open_subtrees[-1].tag)
         in_content = self._open_subtrees[-1].in_content
-        role = _role(tag, attributes, in_content)
+        role = "chrome" if tag == "article" and self._depth[tag] else _role(tag, attributes, in_content)
         is_block = tag not in _INLINE or bool(role)
         if is_block:
             self._end_block()
-            self._open_subtrees.append(Subtree(tag, role, in_content or role in ("article", "main"), len(self.blocks)))
+            self._open_subtrees.append(Subtree(tag, role, in_content or role in _CORES, len(self.blocks)))
         self._open.append((tag, is_block))
         self._depth[tag] += 1
 
@@ -183,11 +209,13 @@ def _role(tag: str, attributes: str, in_content: bool) -> str:
         for name, value in _ATTRIBUTE.findall(attributes.lower()):
             if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
                 return "chrome"
-            if name in ("class", "id", "role"):
-                words = _NAME.findall(value)
-                names.update(_CHROME_NAMES.intersection(words))
-                declared = words[0] if name == "role" and words else declared
+            # A heading's id only repeats its text.
+            if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
+                for token in value.split():
+                    words = set(_NAME.findall(token)) - _LAYOUT_NAMES
+                    names.update(words if words <= _CHROME_NAMES else ())
+                declared = value.strip("\"' ") if name == "role" else declared
     # A header inside the article holds its title.
     if names and not (in_content and names == {"header"}):
         return "chrome"
-    return declared if declared in ("article", "main") else ""
+    return declared if declared in _CORES else ""

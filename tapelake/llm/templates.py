@@ -3,9 +3,11 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tapelake.llm.texts import Texts, per_text
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _RESULT = "text string, n_template long"
+_DOUBTFUL, _CERTAIN = 1, 2
 
 
 @dataclass(frozen=True)
@@ -45,15 +48,17 @@ def extract_main_text(
 
     Every block-level element subtree is hashed and counted per host of ``url``, and recurring ones are deleted. Those
     ``around`` a declared article or main part, or on a page without one, need little recurrence. Those ``inside`` need
-    much more, because articles quote each other. What the markup itself calls a menu, advert, form or comment goes
-    even if it doesn't recur. The remaining blocks are decoded, trimmed and joined, with single spaces throughout.
+    much more, because articles quote each other. Subtrees that are neither on ``ample_pages`` nor on
+    ``inside.share`` of their host stay where they are most of a page. Comments, adverts and the menus of a small host
+    don't recur; they go if a tag or a whole class name says what they are, unless they hold the page's main block. The
+    remaining blocks are decoded, trimmed and joined, with single spaces throughout.
 
-    Templates take eight bytes each. Up to ``max_broadcast_bytes`` they go to the pages, which then aren't shuffled;
+    Templates take nine bytes each. Up to ``max_broadcast_bytes`` they go to the pages, which then aren't shuffled;
     beyond that, every page is joined with a list of its own.
 
-    Null or empty html gives an empty text, and html of any length or depth is read whole. Pages with equal content
-    count once, so repeated rows make no template. A page without a host has none, ids don't matter, and no rows give
-    no rows. Columns with the names of the two new ones are replaced.
+    Null or empty html gives an empty text, and html of any depth is read whole, so it must fit a task's memory.
+    Pages with the same body count once, so repeated rows make no template. A page without a host has none, ids don't
+    matter, and no rows give no rows. Columns with the names of the two new ones are replaced.
     """
     key = row_key("page_id", "url", "html")
     name = F.lower(F.regexp_extract("url", _HOST, 1))
@@ -68,10 +73,11 @@ def extract_main_text(
     counts = subtrees.groupBy("subtree", "host").agg(F.count_distinct("content").alias("pages"))
     counts = counts.where(F.col("pages") >= min(around.pages, inside.pages)).join(settle(sizes), "host")
     recurs = F.when(F.col("subtree").bitwiseAND(1) == 1, inside.is_met()).otherwise(around.is_met())
-    template = settle(counts.where(recurs).select("subtree"))
+    is_certain = Recurrence(0, inside.share, around.ample_pages).is_met().alias("is_certain")
+    template = settle(counts.where(recurs).select("subtree", is_certain))
 
-    if 8 * template.count() <= max_broadcast_bytes:
-        shared = Shared(pages.sparkSession, np.sort(template.toArrow()["subtree"].to_numpy()))
+    if 9 * template.count() <= max_broadcast_bytes:
+        shared = Shared(pages.sparkSession, _Templates.of(template.toArrow()))
 
         def with_all_templates(texts: Texts, hosts: pa.Array) -> dict:
             return _main_text(texts, hosts, [shared.value] * len(texts))
@@ -79,10 +85,25 @@ def extract_main_text(
         return with_fields(pages, per_text(with_all_templates, _RESULT, "html", host))
 
     def with_own_templates(texts: Texts, hosts: pa.Array, own: pa.Array) -> dict:
-        return _main_text(texts, hosts, [np.sort(np.array(keys or [], np.int64)) for keys in own.to_pylist()])
+        return _main_text(texts, hosts, [_Templates.of(pa.Table.from_struct_array(it.values)) for it in own])
 
-    findings = settle(subtrees.join(template, "subtree").groupBy("row").agg(F.collect_set("subtree").alias("own")))
-    return with_findings(pages, key, findings, lambda it: per_text(with_own_templates, _RESULT, "html", host, it.own))
+    def result(found: Column) -> Column:
+        return per_text(with_own_templates, _RESULT, "html", host, F.coalesce(found["own"], F.array()))
+
+    own = F.collect_set(F.struct(*template.columns)).alias("own")
+    return with_findings(pages, key, settle(subtrees.join(template, "subtree").groupBy("row").agg(own)), result)
+
+
+class _Templates(NamedTuple):
+    """The sorted keys of recurring subtrees, each ``_CERTAIN`` or ``_DOUBTFUL``."""
+
+    keys: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Templates":
+        keys, is_certain = (column.to_numpy() for column in rows.sort_by("subtree").columns)
+        return cls(keys, np.where(is_certain, _CERTAIN, _DOUBTFUL).astype(np.int8))
 
 
 def _parsed(texts: Texts, hosts: pa.Array) -> Iterator[tuple[Page, np.ndarray]]:
@@ -93,14 +114,18 @@ def _parsed(texts: Texts, hosts: pa.Array) -> Iterator[tuple[Page, np.ndarray]]:
 
 
 def _outline(texts: Texts, hosts: pa.Array) -> dict:
-    subtrees = [keys for _, keys in _parsed(texts, hosts)]
-    return {"content": [keys[-1] if len(keys) else None for keys in subtrees], "subtrees": subtrees}
+    outlines = {"content": [], "subtrees": []}
+    for page, keys in _parsed(texts, hosts):
+        body = page.text_of(page.body()[0])
+        outlines["content"].append(xxhash.xxh3_64_intdigest(body.encode()) >> 1 if body else None)
+        outlines["subtrees"].append(keys)
+    return outlines
 
 
-def _main_text(texts: Texts, hosts: pa.Array, sorted_templates: Sequence[np.ndarray]) -> dict:
+def _main_text(texts: Texts, hosts: pa.Array, templates: Sequence[_Templates]) -> dict:
     result = {"text": [], "n_template": []}
-    for (page, keys), template in zip(_parsed(texts, hosts), sorted_templates, strict=True):
-        places = np.flatnonzero(lookup(template, template, keys, ~keys) == keys)
-        result["text"].append(page.main_text(places))
-        result["n_template"].append(len(places))
+    for (page, keys), known in zip(_parsed(texts, hosts), templates, strict=True):
+        kinds = lookup(*known, keys, 0)
+        result["text"].append(page.main_text(np.flatnonzero(kinds == _CERTAIN), np.flatnonzero(kinds == _DOUBTFUL)))
+        result["n_template"].append(np.count_nonzero(kinds))
     return result

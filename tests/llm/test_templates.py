@@ -1,5 +1,9 @@
 """All pages here are made up."""
 
+import random
+from collections import Counter
+from xml.etree import ElementTree
+
 import pytest
 
 from tapelake.llm.markup import Page
@@ -27,6 +31,15 @@ def extracted(request):
         ("<div class=has-sidebar><div role=main>the story</div><div class=sidebar>no</div></div>", "the story"),
         ("<ul><li><a href=/>no</a> | <a href=/b>no</a><li>see <a href=/c>this</a></ul>", "see this"),
         ("<p class=notice>no<p class=download>yes<table><tr><td>1<td>2</table></div></b>", "yes 1 2"),
+        ("<article class='post tag-social'>yes</article>", "yes"),
+        ("<div class='content has-sidebar'>yes</div><div class=site-footer>no</div>", "yes"),
+        ("<form><nav>no</nav><div>the whole story</div><label>no</label><input></form>", "the whole story"),
+        ("<article><h2 id=related-work>a</h2><section id=social-history>b<span class=share-price>c</span>", "a bc"),
+        ("<article><h2 id=navigation>a</h2><ul class=related-posts><li>no</ul></article>", "a"),
+        ("<main>the whole story</main><div><article>teaser</article></div>", "the whole story"),
+        ("<article><p>story</p><article>a reader's much longer comment</article></article>", "story"),
+        ("<article class=wrap><article>story</article></article><p>no", "story"),
+        ("<nav>no</nav><div class=cookie-notice>no, not this either</div>", ""),
         ("<p>yes<!-- never closed", "yes"),
         ("yes &#" + "9" * 5000 + ";<a href='never closed", "yes �"),
         ("<div>" * 50_000 + "deep", "deep"),
@@ -65,3 +78,28 @@ def test_a_small_section_of_a_large_host_loses_its_unmarked_template(extracted):
     extras = ["<div>Gardening tips</div>"] * 20 + ["<div>Quoted</div>"] * 5 + [""] * 2975
     rows = [(i, "//large.example", f"<div>Story {i}</div>{extra}") for i, extra in enumerate(extras)]
     assert extracted(*rows) == [(i, f"Story {i} Quoted" if 20 <= i < 25 else f"Story {i}") for i in range(3000)]
+
+
+@pytest.mark.parametrize(("footer", "addresses"), [("footer", 25), ("div", 3)])
+def test_a_story_at_several_addresses_is_no_template(extracted, footer, addresses):
+    stories = [(prose(i, 30), prose(100 + i, 30)) for i in [0] * addresses + list(range(1, 48))]
+    html = "<div>Our menu</div><div><p>{}</p><p>{}</p></div><{footer}>Page {}</{footer}>"
+    found = extracted(*((i, "//a.example", html.format(*story, i, footer=footer)) for i, story in enumerate(stories)))
+    assert [text.removesuffix(f" Page {i}") for i, text in found] == list(map(" ".join, stories))
+
+
+def test_unmarked_hosts_equal_a_plain_count_of_subtrees(extracted):
+    dice, rows = random.Random(0), []
+    for number, host in enumerate(["a"] * 80 + ["b"] * 6 + ["c"] * 2):
+        boxes = [f"<div><p>box {dice.randrange(6)}</p><p>note {int(300 * dice.random() ** 3)}</p></div>" for _ in "123"]
+        boxes.insert(dice.randrange(4), f"<div><p>{prose(number)}</p></div>")
+        rows.append((number, f"//{host}", f"<body>{''.join(boxes)}</body>"))
+    trees = [(url, ElementTree.fromstring(html)) for _, url, html in rows]
+    pages = Counter((url, own) for url, tree in trees for own in set(map(ElementTree.tostring, tree.iter())))
+
+    def texts(url, element):
+        if pages[url, ElementTree.tostring(element)] >= 3:
+            return []
+        return [element.text] if element.text else [text for child in element for text in texts(url, child)]
+
+    assert extracted(*rows) == [(number, " ".join(texts(*page))) for number, page in enumerate(trees)]
