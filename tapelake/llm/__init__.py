@@ -1,7 +1,8 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, decontamination and packing.
+"""Preparing text corpora for language-model training: filtering, deduplication, packing, and conversations.
 
 Documents are rows with an integer ``doc_id`` and a ``text``; pages have ``page_id``, ``url`` and ``html``. An operator
-that adds columns keeps all others and replaces any that has the name of one of its own. Intermediate results go to
+that adds columns keeps all others and replaces any that has the name of one of its own. Texts are read whole, so
+each must fit a task's memory, with some tens of working bytes for each of its own. Intermediate results go to
 ``spark.checkpoint.dir``, so a lost executor costs only its running tasks.
 """
 

@@ -92,6 +92,7 @@ class LanguageIdentifier:
         other half, and the limit leaves out the share ``false_rejections`` of a language. A language with too few
         different texts to be in both halves rejects only what it fits worse than a blind guess. Every n-gram is
         stored; ``max_broadcast_bytes`` decides only how the models reach the texts (see ``scoring.Scorer``).
+        Over 1024 languages are an error.
         """
         layout = Layout(order)
         labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -1,4 +1,11 @@
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable
+
+import numpy as np
 import pytest
+import xxhash
 
 from tapelake.llm.language import LanguageIdentifier
 from tests.builders import values
@@ -69,3 +76,56 @@ def test_a_partly_garbled_text_is_rejected(identifier):
     garbled = " ".join("qzxwj" if place % 25 == 0 else word for place, word in enumerate(clean.split()))
     found = identifier.identify(documents(clean, garbled))
     assert values(found, "doc_id", "lang_pred", "rejected") == [(0, "north", False), (1, "north", True)]
+
+
+def fourgrams(text: str) -> list[str]:
+    padded = "^^^" + re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    return [padded[first : first + 4] for first in range(len(padded) - 3)]
+
+
+def plain_model(texts: list[str]) -> Callable[[str], float]:
+    """A text's bits a character under an interpolated Kneser-Ney model of the given ones."""
+    levels, counts = [], Counter(gram for text in texts for gram in fourgrams(text))
+    for _ in range(4):
+        once, twice = (max(Counter(counts.values())[count], 1) for count in (1, 2))
+        followers = defaultdict(list)
+        for gram, count in counts.items():
+            followers[gram[:-1]].append(count)
+        levels.insert(0, (counts, followers, min(max(once / (once + 2 * twice), 0.05), 0.95)))
+        counts = Counter(gram[1:] for gram in counts)
+
+    def bits(gram: str) -> float:
+        probability = 2**-13
+        for length, (counts, followers, discount) in enumerate(levels, 1):
+            if rivals := followers[gram[-length:-1]]:
+                own = max(counts[gram[-length:]] - discount, 0)
+                probability = (own + discount * len(rivals) * probability) / sum(rivals)
+        return -math.log2(probability)
+
+    return lambda text: np.mean(list(map(bits, fourgrams(text))))
+
+
+def test_predictions_and_rejections_equal_plain_models():
+    def excess(text, entropy, usual):
+        return (entropy - usual) * math.sqrt(len(fourgrams(text)) / (len(fourgrams(text)) + 200))
+
+    taught = {name: [prose(seed, 10 + seed, name) for seed in range(25)] for name in sorted(SYLLABLES)}
+    models, limits = {name: plain_model(texts) for name, texts in taught.items()}, {}
+    for name, texts in taught.items():
+        halves = [[text for text in texts if xxhash.xxh64_intdigest(text.encode(), 42) % 2 == i] for i in (0, 1)]
+        others = map(plain_model, reversed(halves))
+        unseen = {text: model(text) for half, model in zip(halves, others, strict=True) for text in half}
+        usual = np.median(list(unseen.values()))
+        limits[name] = usual, np.quantile([excess(*pair, usual) for pair in unseen.items()], 0.8)
+
+    # Two in three are deliberately corrupted by foreign letters.
+    asked = [f"{prose(100 + i, 3 + 2 * i, name).title()}, {i}{'q' * (i % 3)}!" for i, name in enumerate([*taught] * 15)]
+    expected = []
+    for text in asked:
+        entropy, name = min((model(text), name) for name, model in models.items())
+        is_rejected = excess(text, entropy, limits[name][0]) > limits[name][1]
+        expected.append((name, pytest.approx(entropy, rel=1e-4), is_rejected))
+    docs = documents(*((0, text, name) for name, texts in taught.items() for text in texts))
+    found = LanguageIdentifier.train(docs, false_rejections=0.2).identify(documents(*asked))
+    assert [row[1:] for row in values(found, "doc_id", "lang_pred", "cross_entropy", "rejected")] == expected
+    assert {is_rejected for *_, is_rejected in expected} == {False, True}

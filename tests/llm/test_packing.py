@@ -1,7 +1,9 @@
 import os
 import random
 from collections import Counter
+from functools import cache
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from tapelake.llm import tokens
 from tapelake.llm.cutting_stock import best_filling, plan_patterns
 from tapelake.llm.packing import pack, sequences
-from tapelake.llm.plans import TOKENIZER_FILE
+from tapelake.llm.plans import TOKENIZER_FILE, packing_manifest
 from tests.builders import frame, values
 from tests.llm.corpora import documents, prose, with_clashes
 
@@ -82,3 +84,28 @@ def test_the_knapsack_equals_brute_force():
         best = max(prices @ tried for tried in product(range(7), repeat=4) if sizes @ tried <= 20)
         assert value == pytest.approx(best) == pytest.approx(prices @ counts)
         assert sizes @ counts <= 20
+
+
+def test_the_manifest_has_the_checksum_of_every_piece():
+    texts, expected = [None, AWKWARD, prose(0, 3000), *map(prose, range(5))], []
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected += [(doc_id, start, crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048)]
+    assert values(packing_manifest(documents(*texts)), "doc_id", "start", "ids_crc32") == expected
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_packing_is_within_one_sequence_of_the_best_of_all(seed):
+    dice = random.Random(seed)
+    sizes, demand = np.array(dice.sample(range(5, 20), 4)), tuple(dice.randint(3, 9) for _ in range(4))
+    fillings = [np.array(counts) for counts in product(range(7), repeat=4) if 0 < sizes @ counts <= 32]
+
+    @cache
+    def fewest(left: tuple) -> int:
+        return min((1 + fewest(tuple(left - used)) for used in fillings if all(used <= left)), default=0)
+
+    packed = pack(frame("length long", zip(np.repeat(sizes, demand).tolist())), capacity=32, grain=1)
+    filled = values(packed.groupBy("sequence_id").sum("length"), "sum(length)")
+    assert (max(filled) <= 32, sum(filled)) == (True, sizes @ demand)
+    assert len(filled) <= fewest(demand) + 1

@@ -1,3 +1,7 @@
+import math
+import string
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -55,3 +59,31 @@ def test_weights_are_recovered_from_a_sample_of_noisy_preferences():
     pairs = frame("winner long, loser long", map(tuple, np.where(a_wins, [a, b], [b, a]).T.tolist()))
     table = frame("doc_id long, features array<double>", enumerate(features.tolist()))
     assert fit_weights(table, pairs, max_pairs=10_000) == pytest.approx(truth, abs=0.1)
+
+
+def plain_features(text: str | None) -> list[float]:
+    data = (text or "").encode()
+    words, symbols = data.lower().split(), set(string.punctuation) - set(".,;:!?")
+    kinds = [string.ascii_uppercase, string.digits, symbols, ".,;:", "!?", "\n"]
+    by_kind = [math.sqrt(sum(chr(byte) in kind for byte in data) / max(len(data), 1)) for kind in kinds]
+    marked = [sum(len(word) <= 3 for word in words), sum(len(word) > 20 for word in words)]
+    marked += [len(words) - len(set(words)), sum(one == other for one, other in pairwise(words))]
+    return [*by_kind, *(count / max(len(words), 1) for count in marked), math.log1p(len(words)) / 10]
+
+
+def test_utilities_and_cut_equal_plain_gradient_descent_and_a_trial_of_every_cut():
+    texts = [*(text_of(number, 5 + number) for number in range(40)), None, "Né 42.\n" + "x" * 30]
+    verdicts = [(number, int(number % 4 > 0 and number % 7 > 0)) for number in range(30)]
+    features = np.array(list(map(plain_features, texts)))
+    pairs = values(preference_pairs(labels(*verdicts)))
+    gaps = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights = speed = np.zeros(len(FEATURES))
+    for _ in range(20_000):
+        speed = 0.98 * speed + gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / len(gaps) - 1e-4 * weights
+        weights = weights + speed
+    utilities = features @ weights
+
+    found = score_quality(documents(*texts), labels(*verdicts)).orderBy("doc_id").collect()
+    assert [row.utility for row in found] == pytest.approx(utilities, abs=1e-6)
+    fewest = min(sum((utilities[number] >= cut) != good for number, good in verdicts) for cut in utilities)
+    assert sum(found[number].kept != good for number, good in verdicts) == fewest

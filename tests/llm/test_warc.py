@@ -1,10 +1,12 @@
 import gzip
 import hashlib
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from tapelake.llm.plans import warc_round_trip
 from tapelake.llm.warc import Archive, coalesce_ranges
 from tests.builders import frame, values
 from tests.llm.corpora import with_clashes
@@ -75,3 +77,15 @@ def test_near_ranges_share_a_read_of_limited_size():
     places = [{"offset": offset, "length": 10} for offset in (0, 10, 25, 100, 110, 120, 130, 140)]
     runs = coalesce_ranges(places, max_gap=5, max_bytes=40)
     assert [[place["offset"] for place in run] for run in runs] == [[0, 10, 25], [100, 110, 120, 130], [140]]
+
+
+def test_the_report_equals_a_search_of_all_pages(spark, tmp_path):
+    dice, expected = random.Random(0), []
+    payloads = {page_id: "é" * dice.randint(0, 120) for page_id in dice.sample(range(-500, 500), 400)}
+    for page_id, html in sorted(payloads.items()):
+        data, first = html.encode(), min(other for other, same in payloads.items() if same == html)
+        kind = ("revisit", first) if len(data) >= 100 and first != page_id else ("response", None)
+        expected.append((page_id, len(data), hashlib.sha256(data).hexdigest(), *kind))
+    rows = ((page_id, f"http://a.example/{page_id}", html or None) for page_id, html in payloads.items())
+    pages(*rows).write.parquet(str(tmp_path / "pages.parquet"))
+    assert values(warc_round_trip(spark, str(tmp_path))) == expected
