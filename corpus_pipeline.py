@@ -19,16 +19,20 @@ from tapelake.llm.plans import held_out, packing_manifest, table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit none of the corpus's languages, and those that are null or have no letter.
 
-    The languages are learned from the documents that have a ``lang`` and aren't held out. Without any, all go.
+    The languages are learned from the documents that have a ``lang`` and aren't held out. Without any, there is
+    nothing to fit and every text with a letter stays. A text that fits two alike is held to the first one's limit.
     """
     identifier = LanguageIdentifier.train(docs.where(~held_out()))
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identifier.identify(_wrapped(docs)).where(~F.col("rejected")).select("doc.*")
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that three documents share, and drop the documents that this leaves blank.
 
-    ``n_chars`` follows the new text. A document that loses no line stays as it is, even if it is null or empty.
+    A line stays in the largest ``doc_id`` that holds it, and rows with one id count as one document. ``n_chars``
+    follows the new text. A document that loses no line stays as it is, even if it is null or empty.
     """
     changed = F.col("n_dropped") > 0
     shorter = F.col("doc").withField("text", F.col("text"))
