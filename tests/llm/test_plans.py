@@ -75,3 +75,27 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert values(kept.where(F.col("text").contains(footer)), "doc_id") == [29]
     assert share(kept, "n_chars = length(text) AND score = 'mine'") == 1
     assert values(packed.where("start = 0"), "doc_id") == values(kept, "doc_id")
+
+
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    {"language_id": [0, 1, 2], "line_dedup": [], "near_duplicates": [5], "decontamination": [6], "packing": []}.items(),
+)
+def test_each_stage_alone_takes_odd_rows_and_none(spark, tmp_path, stage, lost):
+    rows = [(0, None, None), (1, "", "north"), (2, " \n", None), (None, prose(0), None), (3, prose(3, 30_000), "north")]
+    rows += [(4, prose(4), "north"), (4, prose(4), "north"), (5, prose(4), None), (6, prose(6), "north")]
+    docs = with_clashes(documents(*rows)).withColumn("n_chars", F.lit(None).cast("long"))
+    run = dict(corpus_pipeline.STAGES)[stage]
+    items = frame("item_id long, text string", [(1, prose(6, 10)), (None, None), (2, "")])
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    found, kept = run(spark, docs, str(tmp_path)), docs.where(~F.col("doc_id").isin(lost).eqNullSafe(True))
+    if stage == "packing":
+        assert values(found.where("start = 0"), "doc_id") == values(kept, "doc_id")
+    else:
+        assert (found.dtypes, values(found)) == (docs.dtypes, values(kept))
+    assert run(spark, docs.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    assert values(corpus_pipeline.keep_known_languages(spark, documents(prose(0), None, "12"), ""), "doc_id") == [0]
