@@ -1,10 +1,12 @@
 """Counts that expose broken or repetitive text without any model."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapelake.llm.arrays import lookup, mix, owners, sums
+from tapelake.llm.arrays import mix, owners, sums
 from tapelake.llm.texts import Texts, Words, byte_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_symbol_words"]
@@ -46,7 +48,7 @@ def _in_repeated_run(words: Words) -> np.ndarray:
     keys = words.hash_windows(firsts, _REPEAT_WORDS) + mix(owners(bounds))
     in_order = np.sort(keys)
     repeated = in_order[1:][in_order[1:] == in_order[:-1]]
-    firsts = firsts[lookup(repeated, np.ones(len(repeated), bool), keys, False)]
+    firsts = firsts[pc.is_in(pa.array(keys), pa.array(repeated)).to_numpy(zero_copy_only=False)]
     covered = np.zeros(len(words.hashes), bool)
     for step in range(_REPEAT_WORDS):
         covered[firsts + step] = True

@@ -46,6 +46,7 @@ _SALTS = mix(np.arange(4)).view(np.int64).tolist()
 _PARTIALS = ["length", *WORDS, "count", "uses", "once"]
 
 _BYTES_PER_WORD = 6
+_RECORDS_PER_CHUNK = 300_000
 _PIECES_PER_SHARD = 4
 _SURVEYED_SHARE = 1 / 32
 _MOST_SPLIT_BIGRAMS = 2**22
@@ -103,7 +104,7 @@ def count_ngrams(docs: DataFrame, languages: Sequence[str], text_bytes: int, wav
     """Count the n-grams of every ``text`` in its ``lang``. A task gets about ``shard_size`` occurrences."""
     records = max(text_bytes // _BYTES_PER_WORD // waves, shard_size * shuffle_partitions(docs.sparkSession))
     pieces = Shared(docs.sparkSession, _pieces(docs, languages, shard_size))
-    counter = _Counter(languages, waves, Shards.for_records(records, shard_size), shard_size, pieces)
+    counter = _Counter(languages, waves, Shards.for_records(records, shard_size), pieces)
     words, bigrams, trigrams = zip(*(_count_wave(docs, counter, wave) for wave in range(waves)), strict=True)
     return Counts(settle(_summed(words, 1)), list(bigrams), union_all(trigrams))
 
@@ -111,9 +112,11 @@ def count_ngrams(docs: DataFrame, languages: Sequence[str], text_bytes: int, wav
 @staging_scope()
 def _count_wave(docs: DataFrame, counter: "_Counter", wave: int) -> list[DataFrame]:
     blocks = docs.select("text", "lang").mapInArrow(lambda batches: counter.blocks(batches, wave), BLOCKS)
-    partials = settle(counter.shards.each(blocks, 4, counter.tally, ", ".join(f"{name} long" for name in _PARTIALS)))
+    schema = ", ".join(f"{name} long" for name in _PARTIALS)
+    partials = settle(counter.shards.each(blocks, 4, counter.tally, f"{schema}, {BLOCKS}"))
+    words = counter.shards.each(partials.select("shard", "block").dropna(), 4, _tally_words, schema)
     words, bigrams, trigrams = (
-        partials.where(F.col("length") == length).withColumn("total", F.col("once")) for length in (1, 2, 3)
+        rows.withColumn("total", F.col("once")) for rows in (words, *map(partials.where, ("length = 2", "length = 3")))
     )
     trigrams = trigrams.groupBy(WORDS).agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     bigrams = settle(_summed([bigrams, _as_followers(trigrams, 3)], 2), result=True)
@@ -158,7 +161,6 @@ class _Counter:
     languages: Sequence[str]
     waves: int
     shards: Shards
-    shard_size: int
     pieces: Shared
 
     def blocks(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
@@ -167,7 +169,7 @@ class _Counter:
             history = Rings.of(Words(texts), rows["lang"], self.languages).history(4)
             own = np.flatnonzero(ngram_keys(history[1:3]) % self.waves == wave)
             held.append(np.stack([symbols[own] for symbols in history]))
-            if sum(some.shape[1] for some in held) >= self.shard_size:
+            if sum(some.shape[1] for some in held) >= _RECORDS_PER_CHUNK:
                 yield from self._packed(held)
         if held:
             yield from self._packed(held)
@@ -187,8 +189,8 @@ class _Counter:
 
     def tally(self, first: np.ndarray, second: np.ndarray, after: np.ndarray, seen: np.ndarray) -> pa.Table:
         uses, before = seen >> 32, seen & _LOW_HALF
-        bigram_keys, bigrams = factorize(ngram_keys([second, first]))
-        trigram_keys, trigrams = factorize(bigrams.astype(np.int64) << SYMBOL_BITS | after & _HASH_MASK)
+        bigram_keys, bigrams = np.unique_inverse(ngram_keys([second, first]))
+        trigram_keys, trigrams = np.unique_inverse(bigrams << SYMBOL_BITS | after & _HASH_MASK)
         contexts = (trigram_keys.view(np.uint64) >> SYMBOL_BITS).view(np.int64)
         is_split = self.pieces.value.get(bigram_keys, 1) > 1
 
@@ -200,18 +202,22 @@ class _Counter:
 
         symbols, places = factorize(np.concatenate([pairs["word0"][is_single], pairs["word1"][is_single]]))
         newer, older = places.reshape(2, -1)
-        words = {
-            "word0": symbols,
-            "count": np.bincount(newer, minlength=len(symbols)),
-            "uses": np.bincount(newer, pairs["uses"][is_single], len(symbols)).astype(np.int64),
-            "once": np.bincount(older, minlength=len(symbols)),
-        }
-        return pa.concat_tables([_rows(1, words, slice(None)), _rows(2, pairs, ~is_single), _rows(3, longer, has_row)])
+        shares = (newer, None), (newer, pairs["uses"][is_single]), (older, None)
+        words = self.shards.pack(symbols, symbols, *(np.bincount(*share, len(symbols)) for share in shares))
+        tables = [_rows(2, pairs, ~is_single), _rows(3, longer, has_row), words]
+        return pa.concat_tables(tables, promote_options="default")
+
+
+def _tally_words(symbols: np.ndarray, *shares: np.ndarray) -> pa.Table:
+    """Sum what the bigrams without a row add to their words."""
+    distinct, places = factorize(symbols)
+    totals = (np.bincount(places, share).astype(np.int64) for share in shares)
+    return _rows(1, {"word0": distinct, **dict(zip(("count", "uses", "once"), totals, strict=True))}, slice(None))
 
 
 def _tallied(ngrams: np.ndarray, before: np.ndarray, uses: np.ndarray, *history: np.ndarray) -> dict[str, np.ndarray]:
     """The words, count and uses of each of the numbered n-grams that the records hold."""
-    preceded = np.sort(ngrams.astype(np.int64) << 32 | before)
+    preceded = np.sort(ngrams << 32 | before)
     counts = np.bincount(preceded[run_bounds(preceded)[:-1]] >> 32)
     record = np.empty(len(counts), np.int64)
     record[ngrams] = np.arange(len(ngrams))
