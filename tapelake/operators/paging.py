@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.folders import stage
-from tapelake.functions.time import micros
+from tapelake.functions.numbers import floor_div
+from tapelake.functions.time import floor_time, from_micros, micros
 from tapelake.operators.ordering import ID_BLOCK_BITS, running_sum
 from tapelake.operators.ranges import at_positions, in_position_blocks
 from tapelake.operators.versions import union_all
@@ -16,7 +17,7 @@ from tapelake.operators.write_logs import LogExcerpt
 CROWDED_SLOT = 2**ID_BLOCK_BITS
 
 _ROWS_PER_SLOT = 128
-_SLOT_BLOCK_BITS = 16
+_SLOTS_PER_BLOCK = 2**14
 _REQUEST = ["request_id", "symbol", "row_limit", "row_offset", "from_tail"]
 _SLOT = ["slot", "symbol"]
 
@@ -31,21 +32,19 @@ def find_pages(log: LogExcerpt, asked: DataFrame, order: Sequence[str]) -> DataF
     A request skips ``row_offset`` of its symbol's rows between the times ``lo`` and ``hi``, from the newest if
     ``from_tail``, and keeps ``row_limit``. Rows are in ``order``: by time, and then by a number.
 
-    Each symbol's time is cut into slots that hold about a hundred of its rows. Counting them places every page to
-    within a slot. Only the slots that may hold a page or the end of a range are fetched, and ranking their rows, with
-    the ends among them, places the pages exactly.
+    Time is cut into slots in which a typical row has about a hundred others of its symbol. Counting them places every
+    page to within a slot. Only the slots that may hold a page or the end of a range are fetched, and ranking their
+    rows, with the ends among them, places the pages exactly.
     """
-    width = F.ceil(_ROWS_PER_SLOT * 4 * F.stddev_pop(micros("ts")) / F.count("*")) + 1
-    widths = stage(log.writes.groupBy("symbol").agg(width.alias("width")))
+    width = _slot_width(log.writes)
 
     def in_slots(rows: DataFrame, weight: int) -> DataFrame:
-        slot = "(at - pmod(at, width)) div width AS slot"
-        return rows.join(widths, "symbol").selectExpr("* EXCEPT (width)", slot, f"{weight} AS rows")
+        return rows.select("*", floor_time("ts", width).alias("slot"), F.lit(weight).alias("rows"))
 
-    asked = asked.where("row_offset >= 0 AND lo <= hi")
-    ends = in_slots(asked.selectExpr(*_REQUEST, "explode(array(lo - 1, hi)) AS at"), 0)
-    writes = in_slots(log.writes.withColumn("at", micros("ts")), 1)
-    near = stage(_slots_to_rank([writes, in_slots(log.superseded.withColumn("at", micros("ts")), -1)], ends))
+    both_ends = "inline(array(struct(lo AS at, -1 AS side), struct(hi AS at, 1 AS side)))"
+    ends = asked.where("row_offset >= 0 AND lo <= hi").selectExpr(*_REQUEST, both_ends)
+    ends, writes = in_slots(ends.withColumn("ts", from_micros("at")), 0), in_slots(log.writes, 1)
+    near = stage(_slots_to_rank([writes, in_slots(log.superseded, -1)], ends, width))
 
     fetched = union_all([log.standing(writes.join(near, _SLOT)), ends.join(near, _SLOT)])
     ranked = stage(_ranked(fetched, order[1], any_crowded=not near.where("is_crowded").isEmpty()))
@@ -56,11 +55,18 @@ def find_pages(log: LogExcerpt, asked: DataFrame, order: Sequence[str]) -> DataF
     return found.selectExpr("request_id", "position - lo + 1 AS position", *log.writes.columns)
 
 
-def _slots_to_rank(weighed: Sequence[DataFrame], ends: DataFrame) -> DataFrame:
+def _slot_width(writes: DataFrame) -> int:
+    """In microseconds, from the geometric mean over all rows of their symbol's time between rows."""
+    spacing = F.log2((micros(F.max("ts")) - micros(F.min("ts"))) / F.count("*") + 1).alias("spacing")
+    symbols = writes.groupBy("symbol").agg(F.count("*").alias("rows"), spacing).coalesce(1)
+    return _ROWS_PER_SLOT << min(round(symbols.selectExpr("sum(rows * spacing) / sum(rows)").first()[0] or 0), 40)
+
+
+def _slots_to_rank(weighed: Sequence[DataFrame], ends: DataFrame, width: int) -> DataFrame:
     """Each slot of an end or near a page, with the number of its symbol's rows ``before`` it."""
     counts = union_all(rows.selectExpr(*_SLOT, "rows") for rows in (*weighed, ends))
     counts = counts.groupBy(_SLOT).agg(F.sum("rows").alias("rows"))
-    slots = running_sum(counts, ["symbol"], F.shiftright("slot", _SLOT_BLOCK_BITS), ["slot"], "rows", "hi")
+    slots = running_sum(counts, ["symbol"], floor_div(micros("slot"), width * _SLOTS_PER_BLOCK), ["slot"], "rows", "hi")
     slots = stage(slots.selectExpr(*_SLOT, "hi - rows + 1 AS lo", "hi"))
 
     placed = ends.join(slots, _SLOT)
@@ -73,13 +79,12 @@ def _slots_to_rank(weighed: Sequence[DataFrame], ends: DataFrame) -> DataFrame:
 
 
 def _ranked(rows: DataFrame, number: str, any_crowded: bool) -> DataFrame:
-    """Add the ``position`` of each write, and for each end that of the last write up to it."""
-    rows = rows.withColumn("is_end", F.col("rows") == 0)
-    order = ["at", "is_end", number]
+    """Add the ``position`` of each write, and for each end that of the last write before its range, or in it."""
+    rows, order = rows.fillna({"side": 0}), ["ts", "side", number]
     rank = F.sum("rows").over(Window.partitionBy(_SLOT).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
     ranked = rows.where("NOT is_crowded").withColumn("rank", rank)
     if any_crowded:
-        block = F.struct("at", "is_end", F.floor(F.col(number) / CROWDED_SLOT))
+        block = F.struct("ts", "side", F.floor(F.col(number) / CROWDED_SLOT))
         ranked = union_all([ranked, running_sum(rows.where("is_crowded"), _SLOT, block, order, "rows", "rank")])
-    helpers = "at", "slot", "before", "is_crowded", "is_end", "rank", "rank_overall"
+    helpers = "at", "slot", "before", "is_crowded", "side", "rank", "rank_overall"
     return ranked.withColumn("position", F.col("before") + F.col("rank")).drop(*helpers)
