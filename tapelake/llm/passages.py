@@ -14,11 +14,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.folders import staging_scope
 from tapelake.llm.arrays import GOLDEN, mix, octets, owners, ranges, run_bounds
 from tapelake.llm.blocks import BLOCKS, Shards
-from tapelake.llm.frames import ROW, parts_for, row_key, settle, with_findings
+from tapelake.llm.frames import ROW, once, parts_for, row_key, settle, with_findings
 from tapelake.llm.suffix_array import common_prefixes, sort_suffixes
-from tapelake.llm.texts import Texts, chunks, per_text
+from tapelake.llm.texts import Texts, Words, chunks, per_text
 
 _SEGMENT = ["anchor", "digest"]
 _HITS = "anchor long, digest long, first long, last long"
@@ -27,7 +28,12 @@ _FINGERPRINTS_PER_TASK = 1_000_000
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, min_bytes: int = 400, whole_characters: bool = True, array_bytes: int = 2**17
+    docs: DataFrame,
+    *,
+    min_bytes: int = 400,
+    whole_characters: bool = True,
+    report_words: int | None = None,
+    array_bytes: int = 2**17,
 ) -> DataFrame:
     """Add ``n_bytes``, the maximal removed ``spans`` from ``start`` to before ``end``, and the ``kept`` bytes.
 
@@ -36,15 +42,16 @@ def remove_repeated_passages(
     ``whole_characters``, spans shrink to character boundaries, so that ``kept`` can be cast to a string.
     ``array_bytes`` is the usual size of one suffix array and doesn't change the result.
 
-    Null and empty texts have no bytes. Texts are read whole. A repeated row repeats its text, ids don't matter, and no
-    rows give no rows. Columns with the names of the new ones are replaced.
+    A passage of many short words can stay under ``min_bytes``. With ``report_words``, the texts are also searched word
+    by word, and ``n_repeated_words`` counts those in any run of that many that occurs twice, however it is spaced.
+
+    Null and empty texts have no bytes. Texts are read whole, so each must fit a task's memory. A repeated row repeats
+    its text, ids don't matter, and no rows give no rows. Columns with the names of the new ones are replaced.
     """
     texts = docs.select(row_key(), "text")
-    segments = settle(_segments(texts, min_bytes))
-    hits = _repeated_windows(texts, segments, min_bytes, array_bytes)
-    # A segment has at most ``min_bytes`` windows, so its first and last repeated ones cover all between them.
-    start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + min_bytes
-    found = segments.join(hits, _SEGMENT).groupBy("row").agg(F.collect_set(F.array(start, end)).alias("spans"))
+    found = _repeated_spans(texts, min_bytes, array_bytes)
+    if report_words:
+        found = settle(found.join(_repeated_words(texts, report_words, array_bytes), "row", "full"))
 
     def cut(texts: Texts, spans: pa.Array) -> dict:
         both = zip(texts, spans.to_pylist(), strict=True)
@@ -53,9 +60,38 @@ def remove_repeated_passages(
 
     def result(found: Column) -> Column:
         fields = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-        return per_text(cut, fields, "text", found["spans"])
+        added = per_text(cut, fields, "text", found["spans"])
+        if report_words:
+            return once(added, lambda it: it.withField("n_repeated_words", F.coalesce(found["words"], F.lit(0))))
+        return added
+
+    return with_findings(docs, row_key(), found, result)
+
+
+@staging_scope()
+def _repeated_spans(texts: DataFrame, width: int, array_bytes: int) -> DataFrame:
+    """For each ``row`` that has any, ``spans`` that together cover its repeated strings of ``width`` bytes."""
+    segments = settle(_segments(texts, width))
+    hits = _repeated_windows(texts, segments, width, array_bytes)
+    # A segment has at most ``width`` windows, so its first and last repeated ones cover all between them.
+    start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + width
+    found = segments.join(hits, _SEGMENT).groupBy("row").agg(F.collect_set(F.array(start, end)).alias("spans"))
+    return settle(found, result=True)
+
+
+def _repeated_words(texts: DataFrame, width: int, array_bytes: int) -> DataFrame:
+    """For each ``row`` that has any, how many of its ``words`` lie in repeated runs of ``width``."""
+
+    def encode(texts: Texts) -> dict:
+        # Only a word's first byte has its high bit set, so equal strings are aligned alike.
+        words = Words(texts)
+        codes = (words.hashes & 0x7F7F7F7F | 0x80).astype("<u4")
+        return {"codes": [own.tobytes() for own in np.split(codes, words.bounds[1:-1])]}
 
-    return with_findings(docs, row_key(), settle(found), result)
+    encoded = texts.withColumn("text", per_text(encode, "codes binary", "text")["codes"])
+    places = "flatten(transform(spans, span -> sequence((span[0] + 3) div 4, span[1] div 4 - 1)))"
+    found = _repeated_spans(encoded, 4 * width, array_bytes)
+    return found.selectExpr("row", f"bigint(size(array_distinct({places}))) AS words")
 
 
 def _segments(texts: DataFrame, width: int) -> DataFrame:

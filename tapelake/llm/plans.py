@@ -102,13 +102,18 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes every document loses to 400-byte strings that occur twice, and a digest of the rest."""
-    return remove_repeated_passages(table(spark, data_dir, "documents"), whole_characters=False).select(
+    """How many bytes every document loses to 400-byte strings that occur twice, and a digest of the rest.
+
+    It also counts the words in repeated passages of over 50, which shows those that are too short to be removed.
+    """
+    docs = table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs, whole_characters=False, report_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tapelake.llm.passages import remove_repeated_passages
 from tapelake.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.builders import values
-from tests.llm.corpora import documents, edited, prose, with_clashes
+from tests.llm.corpora import documents, edited, prose, with_clashes, words_of
 
 
 @settings(deadline=None)
@@ -68,3 +68,14 @@ def test_sample_documents_equal_brute_force(data_root):
 def test_characters_can_be_kept_whole():
     found = remove_repeated_passages(documents("é12345678é", "ĩ12345678è"), min_bytes=8)
     assert [kept.decode() for kept in values(found, "kept")] == ["éé", "ĩè"]
+
+
+def test_repeated_words_equal_brute_force(data_root):
+    texts = pq.read_table(data_root / "sf0.001/documents.parquet")["text"].to_pylist()
+    short = [f"{number:x}" for number in range(51)]
+    texts += [None, "", " ".join(["x", *short]), "\n\t".join([*short, "y"]), " ".join(short[1:]), "z " * 52, "q " * 51]
+    runs = [[tuple(words[first : first + 51]) for first in range(len(words) - 50)] for words in map(words_of, texts)]
+    seen = Counter(run for own in runs for run in own)
+    covered = [{first + i for first, run in enumerate(own) if seen[run] > 1 for i in range(51)} for own in runs]
+    found = remove_repeated_passages(documents(*texts), report_words=51)
+    assert values(found, "doc_id", "n_repeated_words") == list(enumerate(map(len, covered)))
