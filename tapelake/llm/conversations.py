@@ -59,9 +59,10 @@ def in_parts(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFram
         ranked = numbered(rows.join(long, "conversation"), ["conversation"], ["entry"])
         places = f"(position - 1) div {turns_per_part}", f"(count - 1) div {turns_per_part} + 1"
         placed = placed.join(long, "conversation", "left_anti").union(ranked.selectExpr(*rows.columns, *places))
-    spread = placed.repartition(shuffle_partitions(turns.sparkSession), "conversation", "part")
-    parts = spread.groupBy("conversation", "part", "n_parts").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-    return parts.select("conversation.conv_id", "part", "n_parts", "turns")
+    # As one column, the key stays the same for the repartition and the grouping, which then share a shuffle.
+    keyed = placed.select(F.struct("conversation.conv_id", "part", "n_parts").alias("key"), "entry")
+    parts = keyed.repartition(shuffle_partitions(turns.sparkSession), "key").groupBy("key")
+    return parts.agg(F.sort_array(F.collect_list("entry")).alias("turns")).select("key.*", "turns")
 
 
 def map_rows(rows: DataFrame, handle: Callable[[dict], Iterable[dict]], fields: str) -> DataFrame:
