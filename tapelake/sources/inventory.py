@@ -45,9 +45,9 @@ class Inventory:
             days = {day for (day,) in placed.select("date").distinct().collect()} if self.files.layout.daily else {None}
             self._save(self._summarize(placed).unionByName(join_folders(self._saved(days), folders, "left_anti")))
 
-    def complete(self) -> None:
-        """Save the summaries of the days that have none."""
-        missing = self.files.day_folders().keys() - self._saved_days().keys()
+    def complete(self, *, anew: bool = False) -> None:
+        """Save the summaries of the days that have none, or ``anew`` those of all days."""
+        missing = self.files.day_folders().keys() - (() if anew else self._saved_days())
         if self.files.layout.inventoried and missing:
             self._save(self._from_files(missing))
 

@@ -120,7 +120,7 @@ class Table:
             self._overwrite(placed)
         else:
             self._files.save(placed)
-            self._inventory.complete()
+            self._inventory.complete(anew=True)
 
     @staging_scope()
     def append(self, rows: DataFrame) -> None:

@@ -4,6 +4,7 @@ import pytest
 from tapelake import Reader, Site
 from tapelake.cli import main
 from tapelake.schemas import DEPTH_SNAPSHOT, TRADE_PAGE
+from tapelake.streaming.prices import price_board
 from tests.builders import arrow_table, page, snapshot, trade, values
 
 
@@ -23,6 +24,15 @@ def test_load_collect_sync_and_expire(spark, tmp_path, capsys):
     assert f"{copy}/trades/date=2025-01-01\n" in capsys.readouterr().out
 
 
+def test_publish_prices_and_plan_a_backfill(site, tmp_path):
+    pages = str(tmp_path / "pages.pq")
+    pq.write_table(arrow_table(TRADE_PAGE, [page(2, trade(9, price=7)), page(1, trade(1))]), pages)
+    main(["publish", site.folder.path, pages, "prices"])
+    main(["plan-backfill", site.folder.path, pages, "--as-of", "2025-03-10", "--page-size", "5"])
+    assert values(price_board(site).read(), "price") == [7]
+    assert values(site.backfill_plan().read(), "from_id", "wanted_ids") == [(2, 5), (7, 2)]
+
+
 def test_running_a_plan_saves_its_result(spark, data_root, tmp_path):
     main(["run", "snapshot_gaps", str(data_root / "sf0.001"), "--output", str(tmp_path / "gaps")])
     assert min(values(spark.read.parquet(str(tmp_path / "gaps")), "gap_seconds")) > 45

@@ -116,6 +116,12 @@ def test_a_store_without_its_inventory_gets_it_back(spark, store, tmp_path):
     assert_inventory_is_true(copy)
 
 
+def test_a_store_that_is_made_again_does_not_inherit_an_inventory(store):
+    shutil.rmtree(store.folder.path)
+    store.write(trade_log(trade(9, TUESDAY, symbol="BBB")))
+    assert_inventory_is_true(store)
+
+
 def test_compaction_keeps_the_last_write_and_leaves_tidy_folders(store):
     store.merge(trade_log(trade(2, WEDNESDAY, 555, write_seq=None)), across_days=False)
     monday = data_files(store)[0]
