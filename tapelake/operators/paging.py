@@ -13,7 +13,7 @@ from tapelake.operators.ranges import at_positions, in_position_blocks
 from tapelake.operators.versions import union_all
 from tapelake.operators.write_logs import LogExcerpt
 
-# A slot with more rows, as in a burst, is ranked by several tasks.
+# A slot with more writes, standing or not, is ranked by several tasks.
 CROWDED_SLOT = 2**ID_BLOCK_BITS
 
 _ROWS_PER_SLOT = 128
@@ -35,6 +35,9 @@ def find_pages(log: LogExcerpt, asked: DataFrame, order: Sequence[str]) -> DataF
     Time is cut into slots in which a typical row has about a hundred others of its symbol. Counting them places every
     page to within a slot. Only the slots that may hold a page or the end of a range are fetched, and ranking their
     rows, with the ends among them, places the pages exactly.
+
+    A superseded write has a second entry that counts minus one, and cancels it in the counts and ranks alike. So
+    fetching, deduplicating and ranking share one shuffle, even if the slots or those writes are too many to broadcast.
     """
     width = _slot_width(log.writes)
 
@@ -43,11 +46,12 @@ def find_pages(log: LogExcerpt, asked: DataFrame, order: Sequence[str]) -> DataF
 
     both_ends = "inline(array(struct(lo AS at, -1 AS side), struct(hi AS at, 1 AS side)))"
     ends = asked.where("row_offset >= 0 AND lo <= hi").selectExpr(*_REQUEST, both_ends)
-    ends, writes = in_slots(ends.withColumn("ts", from_micros("at")), 0), in_slots(log.writes, 1)
-    near = stage(_slots_to_rank([writes, in_slots(log.superseded, -1)], ends, width))
+    ends = in_slots(ends.withColumn("ts", from_micros("at")), 0)
+    entries = union_all([in_slots(log.writes, 1), in_slots(log.superseded, -1), ends])
+    near = stage(_slots_to_rank(entries, ends, width))
 
-    fetched = union_all([log.standing(writes.join(near, _SLOT)), ends.join(near, _SLOT)])
-    ranked = stage(_ranked(fetched, order[1], any_crowded=not near.where("is_crowded").isEmpty()))
+    any_crowded = not near.where("is_crowded").isEmpty()
+    ranked = stage(_ranked(log, entries.join(near, _SLOT), order[1], any_crowded))
     exactly = {"first": "min(position) + 1", "last": "max(position)"}
     page = F.expr(_PAGE_START.format(**exactly)), F.expr(_PAGE_END.format(**exactly))
     pages = ranked.where("rows = 0").groupBy(_REQUEST).agg(*page).select("request_id", "symbol", "lo", "hi")
@@ -62,29 +66,32 @@ def _slot_width(writes: DataFrame) -> int:
     return _ROWS_PER_SLOT << min(round(symbols.selectExpr("sum(rows * spacing) / sum(rows)").first()[0] or 0), 40)
 
 
-def _slots_to_rank(weighed: Sequence[DataFrame], ends: DataFrame, width: int) -> DataFrame:
+def _slots_to_rank(entries: DataFrame, ends: DataFrame, width: int) -> DataFrame:
     """Each slot of an end or near a page, with the number of its symbol's rows ``before`` it."""
-    counts = union_all(rows.selectExpr(*_SLOT, "rows") for rows in (*weighed, ends))
-    counts = counts.groupBy(_SLOT).agg(F.sum("rows").alias("rows"))
+    tallies = F.expr("sum(greatest(rows, 0)) AS writes"), F.expr("sum(greatest(-rows, 0)) AS superseded")
+    counts = entries.groupBy(_SLOT).agg(*tallies).selectExpr(*_SLOT, "writes", "writes - superseded AS rows")
     slots = running_sum(counts, ["symbol"], floor_div(micros("slot"), width * _SLOTS_PER_BLOCK), ["slot"], "rows", "hi")
-    slots = stage(slots.selectExpr(*_SLOT, "hi - rows + 1 AS lo", "hi"))
+    slots = stage(slots.selectExpr(*_SLOT, "hi - rows + 1 AS lo", "hi", f"writes > {CROWDED_SLOT} AS is_crowded"))
 
     placed = ends.join(slots, _SLOT)
     earliest = F.expr(_PAGE_START.format(first="min(lo)", last="max(lo) - 1"))
     latest = F.expr(_PAGE_END.format(first="min(hi) + 1", last="max(hi)"))
     blocks = in_position_blocks(placed.groupBy(_REQUEST).agg(earliest, latest))
     near_pages = in_position_blocks(slots).join(blocks, ["_block", "symbol"], "left_semi")
-    described = *_SLOT, "lo - 1 AS before", f"hi - lo >= {CROWDED_SLOT} AS is_crowded"
+    described = *_SLOT, "lo - 1 AS before", "is_crowded"
     return near_pages.selectExpr(*described).union(placed.selectExpr(*described)).distinct()
 
 
-def _ranked(rows: DataFrame, number: str, any_crowded: bool) -> DataFrame:
-    """Add the ``position`` of each write, and for each end that of the last write before its range, or in it."""
-    rows, order = rows.fillna({"side": 0}), ["ts", "side", number]
-    rank = F.sum("rows").over(Window.partitionBy(_SLOT).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    ranked = rows.where("NOT is_crowded").withColumn("rank", rank)
+def _ranked(log: LogExcerpt, entries: DataFrame, number: str, any_crowded: bool) -> DataFrame:
+    """Each standing write with its ``position``, and each end with that of the last one before its range, or in it."""
+    entries, order = entries.fillna({"side": 0}), ["ts", "side", number]
+    in_slot = Window.partitionBy(_SLOT).orderBy(*order, "write_seq", "rows")
+    rank = F.sum("rows").over(in_slot.rowsBetween(Window.unboundedPreceding, 0))
+    stands = F.least("rows", F.lag("rows").over(in_slot)) >= 0
+    ranked = entries.where("NOT is_crowded").withColumns({"rank": rank, "stands": stands}).where("stands")
     if any_crowded:
         block = F.struct("ts", "side", F.floor(F.col(number) / CROWDED_SLOT))
-        ranked = union_all([ranked, running_sum(rows.where("is_crowded"), _SLOT, block, order, "rows", "rank")])
-    helpers = "at", "slot", "before", "is_crowded", "side", "rank", "rank_overall"
+        crowded = log.standing(entries.where("is_crowded"))
+        ranked = union_all([ranked, running_sum(crowded, _SLOT, block, order, "rows", "rank")])
+    helpers = "at", "slot", "before", "is_crowded", "side", "stands", "rank", "rank_overall"
     return ranked.withColumn("position", F.col("before") + F.col("rank")).drop(*helpers)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.folders import stage
-from tapelake.functions.time import in_range
+from tapelake.operators.outlines import outline_spans
 from tapelake.schemas import KEYS, TRADES
 
 _WORD_BITS = 64
@@ -30,18 +30,15 @@ class LogExcerpt:
     @classmethod
     def of(cls, log: DataFrame, data_type: str, spans: DataFrame) -> LogExcerpt:
         """At least the timed writes of each ``symbol`` from ``start_time`` to ``end_time``, where null is no bound."""
-        hulls = stage(spans.groupBy("symbol").agg(*_outermost_times()))
-        overall = in_range("ts", *hulls.coalesce(1).agg(*_outermost_times()).first())
-        ts = F.col("ts")
-        is_wanted = overall & (ts >= F.coalesce("start_time", ts)) & (ts <= F.coalesce("end_time", ts))
-        of_symbols = log.join(hulls, "symbol")
+        outlines, is_wanted = outline_spans(spans)
+        of_symbols = log.join(outlines, "symbol")
         wanted = of_symbols.where(is_wanted)
 
         # A trade's later write may have any time, but a book row's time is part of its key.
         rivals = _repeated_trades(of_symbols, is_wanted) if data_type == TRADES else wanted
         superseded = _superseded(rivals.withColumn("is_wanted", is_wanted), KEYS[data_type]).where("is_wanted")
         columns = dict.fromkeys([*KEYS[data_type], "ts", "write_seq"])
-        return cls(wanted.drop("start_time", "end_time"), stage(superseded.select(*columns)))
+        return cls(wanted.drop(*set(outlines.columns) - {"symbol"}), stage(superseded.select(*columns)))
 
     def standing(self, writes: DataFrame | None = None) -> DataFrame:
         """Those of the writes that stand; by default, of all."""
@@ -57,11 +54,6 @@ class LogExcerpt:
         return found.join(_marked(self.writes, "write_seq", bitmap), "write_seq")
 
 
-def _outermost_times() -> list[Column]:
-    bounds = {"start_time": F.min, "end_time": F.max}
-    return [F.when(F.count(name) == F.count("*"), outermost(name)).alias(name) for name, outermost in bounds.items()]
-
-
 def _superseded(writes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The writes that aren't their key's last. They meet in heats, and only the winners again, so no key is too hot."""
     own = F.col("write_seq")

@@ -7,10 +7,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tapelake.folders import stage
 from tapelake.operators import paging
+from tapelake.operators.ranges import time_bounds
 from tapelake.operators.requests import answer_book_reads, answer_candle_reads, answer_trade_reads
 from tapelake.operators.write_logs import LogExcerpt
-from tapelake.schemas import READ_REQUEST, TRADES
+from tapelake.schemas import READ_REQUEST, TRADE_ORDER, TRADES
+from tapelake.session import settings
 from tests.builders import at, book, book_log, frame, trade, trade_log, values
 
 START = at("10:00")
@@ -111,9 +114,9 @@ def shuffles_of(rows):
 
 @pytest.fixture
 def shuffled(spark, tmp_path, monkeypatch):
-    """Answers one request from a log on disk, and returns the shuffles of all the steps."""
+    """Answers some requests from a log on disk, and returns the shuffles of all the steps."""
 
-    def run(answer, log, asked):
+    def run(answer, log, *asked):
         log.write.parquet(str(tmp_path / "log"))
         found, write = [], DataFrameWriter.parquet
 
@@ -122,7 +125,7 @@ def shuffled(spark, tmp_path, monkeypatch):
             write(writer, path)
 
         monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
-        last = shuffles_of(answer(spark.read.parquet(str(tmp_path / "log")), frame(READ_REQUEST, [asked])))
+        last = shuffles_of(answer(spark.read.parquet(str(tmp_path / "log")), frame(READ_REQUEST, list(asked))))
         return found + last
 
     return run
@@ -137,6 +140,27 @@ def test_a_short_read_shuffles_a_small_share_of_the_log(shuffled, answer, endpoi
     assert 0 < sum(rows for rows, _ in shuffles) < len(ids) / 8
 
 
+def test_short_reads_far_apart_shuffle_little_of_the_time_between_them(shuffled):
+    ids = [*range(1, 20_000), *range(1, 20_000, 10)]
+    log = trade_log(*(trade(i, START + timedelta(minutes=10 * i), write_seq=seq) for seq, i in enumerate(ids)))
+    starts = enumerate([START, START + timedelta(days=128)])
+    asked = [request(number, "ohlcv", start_time=ts, end_time=ts + timedelta(hours=3)) for number, ts in starts]
+    assert 0 < sum(rows for rows, _ in shuffled(answer_candle_reads, log, *asked)) < len(ids) / 8
+
+
+def test_fetching_deduplicating_and_ranking_share_one_shuffle_without_broadcasts(spark, shuffled):
+    def rank_only(log, requests):
+        excerpt = LogExcerpt(log, stage(log.where("write_seq < 500").select("symbol", *TRADE_ORDER, "write_seq")))
+        paging.find_pages(excerpt, requests.withColumns(time_bounds("start_time", "end_time")), TRADE_ORDER)
+        return requests
+
+    ids = [*range(500), *range(10_000)]
+    log = trade_log(*(trade(i, START + timedelta(seconds=i), write_seq=seq) for seq, i in enumerate(ids)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled(rank_only, log, request(1, "trades", row_limit=10_000, row_offset=0, from_tail=True))
+    assert sum(rows > len(ids) / 2 for rows, _ in shuffles) == 1
+
+
 def test_no_book_is_shuffled_with_its_levels_unless_it_is_returned(shuffled):
     log = book_log(*(book(number, START + timedelta(seconds=number % 1900)) for number in range(2000)))
     shuffles = shuffled(answer_book_reads, log, request(1, "orderbook", row_limit=10))
