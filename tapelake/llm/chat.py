@@ -1,27 +1,33 @@
 """Formatting conversations for fine-tuning: one text, its token ids, and a mask of the tokens to learn from."""
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
-from tapelake.llm.arrays import ranges, run_bounds
-from tapelake.llm.conversations import TURNS_PER_PART, in_parts, map_rows
+from tapelake.llm.arrays import bounds_of, run_bounds
+from tapelake.llm.conversations import TURNS_PER_PART, in_parts, in_slices
 from tapelake.llm.frames import Shared
 
 # A turn is START, its role, SEPARATOR, its text and END. Each marker is one token, so no token spans two fields.
 START, SEPARATOR, END = MARKERS = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
-_PART = "conv_id long, part long, n_parts long, text string"
+_PART = ["conv_id", "part", "n_parts"]
 _OPENING = re.compile(r"<(?=\\*+\|)")
 _ESCAPED_OPENING = re.compile(r"<\\(?=\\*+\|)")
 
 Turn = tuple[str, str]
+Span = tuple[int, int]
 
 
 def format_conversations(
@@ -45,15 +51,15 @@ def format_conversations(
     """
     codec, learned_roles = Shared(turns.sparkSession, _Codec(tokenizer_file)), frozenset(learned_roles)
 
-    def encoded(part: dict) -> Iterator[dict]:
-        text, spans = render((turn["role"], turn["text"]) for turn in part["turns"])
-        learned = spans[[turn["role"] in learned_roles for turn in part["turns"]]] + (0, learn_end * len(END))
+    def encoded(own: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
+        text, spans = render((turn["role"], turn["text"]) for turn in own)
+        learned = compress(spans, (turn["role"] in learned_roles for turn in own))
         encoding = codec.value.tokenizer.encode(text, add_special_tokens=False)
-        mask = overlap_mask(np.array(encoding.offsets), learned)
-        yield part | {"text": text, "input_ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
+        mask = overlap_mask(encoding.offsets, ((start, end + learn_end * len(END)) for start, end in learned))
+        return text, np.array(encoding.ids, np.int32), mask
 
-    fields = f"{_PART}, input_ids array<int>, loss_mask array<boolean>"
-    return map_rows(in_parts(turns, turns_per_part), encoded, fields)
+    fields = "text string, input_ids array<int>, loss_mask array<boolean>"
+    return _map_parts(in_parts(turns, turns_per_part), ["turns"], encoded, fields)
 
 
 def read_back(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -62,15 +68,14 @@ def read_back(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     codec = Shared(formatted.sparkSession, _Codec(tokenizer_file))
 
-    def decoded(part: dict) -> Iterator[dict]:
-        ids, mask, decode = part["input_ids"], np.array(part["loss_mask"]), codec.value.tokenizer.decode
+    def decoded(input_ids: np.ndarray, mask: np.ndarray) -> tuple[str, list[Turn], list[str]]:
+        ids, decode = input_ids.tolist(), codec.value.tokenizer.decode
         runs = (ids[start:end] for start, end in pairwise(run_bounds(mask)) if mask[start])
         text = decode(ids, skip_special_tokens=False)
-        learned = [unescape(decode(run, skip_special_tokens=False)) for run in runs]
-        yield part | {"text": text, "turns": parse(text), "learned": learned}
+        return text, parse(text), [unescape(decode(run, skip_special_tokens=False)) for run in runs]
 
-    rows = formatted.select("conv_id", "part", "n_parts", "input_ids", "loss_mask")
-    return map_rows(rows, decoded, f"{_PART}, turns array<struct<role: string, text: string>>, learned array<string>")
+    fields = "text string, turns array<struct<role: string, text: string>>, learned array<string>"
+    return _map_parts(formatted, ["input_ids", "loss_mask"], decoded, fields)
 
 
 def escape(text: str) -> str:
@@ -83,15 +88,15 @@ def unescape(text: str) -> str:
     return _ESCAPED_OPENING.sub("<", text)
 
 
-def render(turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
-    """The marked-up turns, and for each a row with the start and end of its escaped text, in code points."""
+def render(turns: Iterable[Turn]) -> tuple[str, list[Span]]:
+    """The marked-up turns, and for each the start and end of its escaped text, in code points."""
     pieces, spans, length = [], [], 0
     for role, text in turns:
         head, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
         pieces += [head, body, END]
         spans.append((length + len(head), length + len(head) + len(body)))
         length = spans[-1][1] + len(END)
-    return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
+    return "".join(pieces), spans
 
 
 def parse(text: str) -> list[Turn]:
@@ -100,16 +105,47 @@ def parse(text: str) -> list[Turn]:
     return [(unescape(role), unescape(body)) for role, body in fields]
 
 
-def overlap_mask(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Whether each token shares a code point with a span. Both are sorted rows of start and end."""
-    spans = spans[spans[:, 0] < spans[:, 1]]
-    firsts = np.searchsorted(tokens[:, 1], spans[:, 0], "right")
-    ends = np.searchsorted(tokens[:, 0], spans[:, 1], "left")
+def overlap_mask(tokens: Sequence[Span], spans: Iterable[Span]) -> np.ndarray:
+    """Whether each of the sorted tokens shares a code point with a span. Two binary searches place each span."""
     mask = np.zeros(len(tokens), bool)
-    mask[ranges(firsts, ends - firsts)] = True
+    for start, end in spans:
+        if start < end:
+            mask[bisect_right(tokens, start, key=itemgetter(1)) : bisect_left(tokens, end, key=itemgetter(0))] = True
     return mask
 
 
+def _map_parts(parts: DataFrame, columns: Sequence[str], handle: Callable[..., tuple], fields: str) -> DataFrame:
+    """Each part's key, and the ``fields`` that ``handle`` makes of its ``columns``.
+
+    Lists of numbers are NumPy arrays on both sides: converting them item by item would cost as much as tokenizing.
+    """
+    schema = StructType.fromDDL("".join(f"{name} long, " for name in _PART) + fields)
+    made_types = to_arrow_schema(schema).types[len(_PART) :]
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in in_slices(batches):
+            made = zip(*map(handle, *(_unpacked(some[name]) for name in columns)), strict=True)
+            yield pa.record_batch([*some.select(_PART).columns, *map(_packed, made, made_types)], schema.names)
+
+    return parts.select(*_PART, *columns).mapInArrow(mapped, schema)
+
+
+def _unpacked(column: pa.Array) -> list:
+    if not _holds_numbers(column.type):
+        return column.to_pylist()
+    return np.split(column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths())[:-1])
+
+
+def _packed(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if not _holds_numbers(kind):
+        return pa.array(values, kind)
+    return pa.ListArray.from_arrays(bounds_of([len(own) for own in values]), np.concatenate(values), kind)
+
+
+def _holds_numbers(kind: pa.DataType) -> bool:
+    return pa.types.is_list(kind) and pa.types.is_primitive(kind.value_type)
+
+
 class _Codec:
     """A tokenizer's definition. Workers build it themselves, because not all of its settings survive pickling."""
 

@@ -70,8 +70,8 @@ def map_rows(rows: DataFrame, handle: Callable[[dict], Iterable[dict]], fields:
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _slices(batches):
-            yield pa.RecordBatch.from_pylist([made for row in some for made in handle(row)], schema)
+        for some in in_slices(batches):
+            yield pa.RecordBatch.from_pylist([made for row in some.to_pylist() for made in handle(row)], schema)
 
     return rows.mapInArrow(mapped, fields)
 
@@ -86,7 +86,7 @@ def joined_sha256(pieces: DataFrame, key: Sequence[str], order: str, text: str,
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = []
-        for _, own in groupby((row for some in _slices(batches) for row in some), key_of):
+        for _, own in groupby((row for some in in_slices(batches) for row in some.to_pylist()), key_of):
             first = next(own)
             digest = hashlib.sha256(first[text].encode())
             for row in own:
@@ -100,8 +100,9 @@ def joined_sha256(pieces: DataFrame, key: Sequence[str], order: str, text: str,
     return pieces.repartition(*key).sortWithinPartitions(*key, order).select(*key, text).mapInArrow(digests, schema)
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that are small enough to unpack, and never empty."""
     for batch in batches:
         step = parts_for(len(batch), parts_for(batch.nbytes, _SLICE_BYTES))
         for start in range(0, len(batch), step):
-            yield batch.slice(start, step).to_pylist()
+            yield batch.slice(start, step)

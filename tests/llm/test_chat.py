@@ -78,5 +78,14 @@ def test_ids_and_masks_decode_to_the_original_texts(tokenizer_file):
     }
 
 
+def test_long_texts_among_short_ones_survive_a_round_trip_through_parquet(spark, tokenizer_file, tmp_path):
+    answers = {number: f"{number} é " * (60_000 if number % 20 == 7 else 1 + number) for number in range(40)}
+    rows = [(number, 0, "user", "?") for number in answers]
+    rows += [(number, 1, "assistant", text) for number, text in answers.items()]
+    chat.format_conversations(turn_table(rows), tokenizer_file).coalesce(1).write.parquet(str(tmp_path / "chats"))
+    found = chat.read_back(spark.read.parquet(str(tmp_path / "chats")), tokenizer_file)
+    assert whole(found, "learned") == {number: [[text]] for number, text in answers.items()}
+
+
 def test_no_turns_give_no_rows(tokenizer_file):
     assert chat.read_back(chat.format_conversations(turn_table([]), tokenizer_file), tokenizer_file).collect() == []
