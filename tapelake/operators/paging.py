@@ -69,7 +69,9 @@ def _slot_width(writes: DataFrame) -> int:
 def _slots_to_rank(entries: DataFrame, ends: DataFrame, width: int) -> DataFrame:
     """Each slot of an end or near a page, with the number of its symbol's rows ``before`` it."""
     tallies = F.expr("sum(greatest(rows, 0)) AS writes"), F.expr("sum(greatest(-rows, 0)) AS superseded")
-    counts = entries.groupBy(_SLOT).agg(*tallies).selectExpr(*_SLOT, "writes", "writes - superseded AS rows")
+    # Spark would add this filter to just one of the running sum's two uses of the counts, and so scan the log twice.
+    counts = entries.where("symbol IS NOT NULL").groupBy(_SLOT).agg(*tallies)
+    counts = counts.withColumn("rows", F.expr("writes - superseded"))
     slots = running_sum(counts, ["symbol"], floor_div(micros("slot"), width * _SLOTS_PER_BLOCK), ["slot"], "rows", "hi")
     slots = stage(slots.selectExpr(*_SLOT, "hi - rows + 1 AS lo", "hi", f"writes > {CROWDED_SLOT} AS is_crowded"))
 
