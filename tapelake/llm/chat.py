@@ -1,23 +1,19 @@
 """Formatting conversations for fine-tuning: one text, its token ids, and a mask of the tokens to learn from."""
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from functools import cached_property
 from itertools import compress, pairwise
-from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import AddedToken, Tokenizer
 
 from tapelake.llm.arrays import bounds_of, run_bounds
 from tapelake.llm.conversations import TURNS_PER_PART, in_parts, in_slices
 from tapelake.llm.frames import Shared
+from tapelake.llm.offset_codecs import open_codec
 
 # A turn is START, its role, SEPARATOR, its text and END. Each marker is one token, so no token spans two fields.
 START, SEPARATOR, END = MARKERS = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -49,14 +45,13 @@ def format_conversations(
     other columns are treated as ``conversations`` says. An empty text has its markers and nothing to learn, texts are
     never cut, and no rows give no rows.
     """
-    codec, learned_roles = Shared(turns.sparkSession, _Codec(tokenizer_file)), frozenset(learned_roles)
+    codec, learned_roles = Shared(turns.sparkSession, open_codec(tokenizer_file, MARKERS)), frozenset(learned_roles)
 
     def encoded(own: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
         text, spans = render((turn["role"], turn["text"]) for turn in own)
         learned = compress(spans, (turn["role"] in learned_roles for turn in own))
-        encoding = codec.value.tokenizer.encode(text, add_special_tokens=False)
-        mask = overlap_mask(encoding.offsets, ((start, end + learn_end * len(END)) for start, end in learned))
-        return text, np.array(encoding.ids, np.int32), mask
+        ids, offsets = codec.value.encode(text)
+        return text, ids, overlap_mask(offsets, ((start, end + learn_end * len(END)) for start, end in learned))
 
     fields = "text string, input_ids array<int>, loss_mask array<boolean>"
     return _map_parts(in_parts(turns, turns_per_part), ["turns"], encoded, fields)
@@ -66,13 +61,13 @@ def read_back(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     """What a model would see of formatted rows, decoded from their ids and masks alone: the ``text``, its ``turns``,
     and the unescaped stretches that are ``learned``. With a lossless tokenizer these are the original texts.
     """
-    codec = Shared(formatted.sparkSession, _Codec(tokenizer_file))
+    codec = Shared(formatted.sparkSession, open_codec(tokenizer_file, MARKERS))
 
     def decoded(input_ids: np.ndarray, mask: np.ndarray) -> tuple[str, list[Turn], list[str]]:
-        ids, decode = input_ids.tolist(), codec.value.tokenizer.decode
+        ids, decode = input_ids.tolist(), codec.value.decode
         runs = (ids[start:end] for start, end in pairwise(run_bounds(mask)) if mask[start])
-        text = decode(ids, skip_special_tokens=False)
-        return text, parse(text), [unescape(decode(run, skip_special_tokens=False)) for run in runs]
+        text = decode(ids)
+        return text, parse(text), [unescape(decode(run)) for run in runs]
 
     fields = "text string, turns array<struct<role: string, text: string>>, learned array<string>"
     return _map_parts(formatted, ["input_ids", "loss_mask"], decoded, fields)
@@ -105,12 +100,12 @@ def parse(text: str) -> list[Turn]:
     return [(unescape(role), unescape(body)) for role, body in fields]
 
 
-def overlap_mask(tokens: Sequence[Span], spans: Iterable[Span]) -> np.ndarray:
+def overlap_mask(tokens: np.ndarray, spans: Iterable[Span]) -> np.ndarray:
     """Whether each of the sorted tokens shares a code point with a span. Two binary searches place each span."""
-    mask = np.zeros(len(tokens), bool)
+    (starts, ends), mask = np.ascontiguousarray(tokens.T), np.zeros(len(tokens), bool)
     for start, end in spans:
         if start < end:
-            mask[bisect_right(tokens, start, key=itemgetter(1)) : bisect_left(tokens, end, key=itemgetter(0))] = True
+            mask[ends.searchsorted(start, "right") : starts.searchsorted(end)] = True
     return mask
 
 
@@ -144,26 +139,3 @@ def _packed(values: Sequence, kind: pa.DataType) -> pa.Array:
 
 def _holds_numbers(kind: pa.DataType) -> bool:
     return pa.types.is_list(kind) and pa.types.is_primitive(kind.value_type)
-
-
-class _Codec:
-    """A tokenizer's definition. Workers build it themselves, because not all of its settings survive pickling."""
-
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        if len(self._build().encode("".join(MARKERS), add_special_tokens=False)) != len(MARKERS):
-            raise ValueError(f"{tokenizer_file} doesn't encode each of {', '.join(MARKERS)} as one token")
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        return self._build()
-
-    def _build(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may trim white space from the offsets.
-        tokenizer.post_processor = None
-        tokenizer.encode_special_tokens = True
-        tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
-        return tokenizer
