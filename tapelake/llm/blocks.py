@@ -89,5 +89,5 @@ def _compressed(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> byt
     """One frame, with the entropy coder restarted at each column so that hashes don't blur its statistics."""
     stream, parts = compressor.compressobj(size=planes.size), []
     for first in range(0, len(planes), 8):
-        parts += [stream.compress(planes[first : first + 8].tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        parts += [stream.compress(planes[first : first + 8].ravel()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])

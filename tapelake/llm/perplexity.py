@@ -15,7 +15,7 @@ from tapelake.llm.kneser_ney import languages_of
 from tapelake.llm.rules import COUNTS, breaks_rules, text_counts
 from tapelake.llm.scoring import Reading, Scorer
 from tapelake.llm.texts import Texts, Words
-from tapelake.llm.word_counts import BOUNDARY_MARKS, Rings, count_ngrams, ngram_keys
+from tapelake.llm.word_counts import BOUNDARY_MARKS, Rings, count_ngrams, in_wave, ngram_keys
 from tapelake.llm.word_model import WITHOUT_CONTEXT, WordModel, estimate_word_model
 from tapelake.operators.quantiles import exact_quantiles
 from tapelake.operators.versions import union_all
@@ -89,8 +89,9 @@ def _scored(docs: DataFrame, sizes: Sizes) -> DataFrame:
     with staging_scope():
         model = estimate_word_model(count_ngrams(docs, languages, text_bytes, waves, sizes.shard_size), len(languages))
     by_wave = [_wave_bits(docs, languages, model, wave, waves, sizes.broadcast_bytes) for wave in range(waves)]
-    distinct = union_all(rows.select("row", "bits").dropDuplicates(["row"]) for rows in by_wave)
-    sums = distinct.groupBy("row").agg(F.array(F.sum(F.col("bits")[0]), F.sum(F.col("bits")[1])).alias("bits"))
+    # Repeated rows share their key and their bits, so the mean counts each wave once.
+    totals = F.array(*(waves * F.avg(F.col("bits")[variant]) for variant in (0, 1)))
+    sums = union_all(by_wave).groupBy("row").agg(totals.alias("bits"))
     unknown = F.map_from_arrays(F.lit(languages or [""]), F.lit(model.unknown_bits))[F.col("lang")]
 
     def entropy(variant: int) -> Column:
@@ -113,7 +114,7 @@ def _wave_bits(
         rings = Rings.of(words, names, languages)
         history = rings.history(3)
         keys = np.column_stack([ngram_keys(history[:length]) for length in (1, 2, 3)]).ravel()
-        own = np.flatnonzero(keys % waves == wave)
+        own = in_wave(keys, wave, waves)
         counts = {"n_words": words.counts} if wave else text_counts(texts, words)
         return keys[own], np.searchsorted(own, len(history) * rings.bounds), counts
 

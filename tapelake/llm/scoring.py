@@ -18,7 +18,7 @@ from tapelake.llm.arrays import bounds_of, factorize, sums
 from tapelake.llm.frames import Shared, once, row_key, settle, with_fields, with_findings
 from tapelake.llm.kneser_ney import BYTES_PER_ENTRY, Estimates, HashArray, Term, least_count
 from tapelake.llm.term_shards import term_bits
-from tapelake.llm.texts import Texts, per_text
+from tapelake.llm.texts import CACHED_BYTES, CHUNK_BYTES, Texts, per_text
 
 
 class Reading(NamedTuple):
@@ -38,11 +38,15 @@ class Scorer:
     A model that fits the broadcast limit goes to the texts whole. Of a larger one they get the smallest terms and the
     finished surprises of the most frequent n-grams. Only the other n-grams are sent to the shards of the ``remote``
     terms, to one term at a time. The sums are the same.
+
+    Tasks look up each distinct n-gram of a large chunk once, unless the model ``is_flat``: one lookup in one hash array
+    costs less than finding the repeats.
     """
 
     variants: Sequence[int]
     local: Shared
     remote: Sequence[Term] | None = None
+    is_flat: bool = False
 
     @classmethod
     def of(cls, estimates: Estimates, variants: Sequence[int], max_broadcast_bytes: int) -> Scorer:
@@ -69,7 +73,7 @@ class Scorer:
         is_local = F.col("count") >= least_count(addends, max_broadcast_bytes // BYTES_PER_ENTRY)
         excerpt = _Excerpt(HashArray.collect(addends.where(is_local), "bits"), 0.0, [])
         rest = Term(-1, addends.where(~is_local))
-        return cls(variants, Shared(addends.sparkSession, excerpt), [rest] if rest.entries else None)
+        return cls(variants, Shared(addends.sparkSession, excerpt), [rest] if rest.entries else None, is_flat=True)
 
     def score(self, rows: DataFrame, reading: Reading, result: Callable[[Column], Column] = lambda it: it) -> DataFrame:
         """Add the fields of ``result(measured)``, a struct of the reading's fields and the ``bits`` of each variant."""
@@ -85,19 +89,20 @@ class Scorer:
     def _measure(self, reading: Reading) -> Column:
         """The reading's fields, the ``bits`` that tasks know of, and as ``missed`` the n-grams that may have more."""
         variants, local, read, is_whole = self.variants, self.local, reading.read, not self.remote
+        is_flat, schema = self.is_flat, f"{reading.fields}, bits array<double>, missed array<long>"
 
         def measure(texts: Texts, *others: pa.Array) -> dict:
             ngrams, bounds, fields = read(texts, *others)
-            distinct, places = factorize(ngrams)
+            keys, places = (ngrams, np.arange(len(ngrams))) if is_flat else factorize(ngrams)
             bits = np.empty((len(texts), len(variants)))
             for number, variant in enumerate(variants):
-                bits[:, number] = sums(local.value.surprise(distinct ^ variant).take(places), bounds)
-            missed = np.empty(0, np.int64) if is_whole else np.flatnonzero(local.value.lacks(distinct).take(places))
+                bits[:, number] = sums(local.value.surprise(keys ^ variant).take(places), bounds)
+            missed = np.empty(0, np.int64) if is_whole else np.flatnonzero(local.value.lacks(keys).take(places))
             lists = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), ngrams[missed])
             every = pa.ListArray.from_arrays(bounds_of([len(variants)] * len(texts)), bits.ravel())
             return {**fields, "bits": every, "missed": lists}
 
-        return per_text(measure, f"{reading.fields}, bits array<double>, missed array<long>", *reading.columns)
+        return per_text(measure, schema, *reading.columns, size=CACHED_BYTES if is_flat else CHUNK_BYTES)
 
     def _remote_bits(self, partial: DataFrame) -> DataFrame:
         """For each ``copy`` with ``missed`` n-grams in a remote term, the ``rest`` of its bits as a map by variant."""

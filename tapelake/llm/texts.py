@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from tapelake.llm.arrays import GOLDEN, bounds_of, mix, octets, ranges, sums
 
 CHUNK_BYTES = 2**20
+# The working arrays for the words of so much text stay in the processor's cache.
+CACHED_BYTES = 2**18
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -99,9 +101,11 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
             start = end
 
 
-def per_text(compute: Callable[..., Mapping], fields: str, text: Column | str, *others: Column | str) -> Column:
-    """A struct of ``fields`` for each row. ``compute`` gets chunks of texts, then the matching Arrow arrays of
-    ``others``, and returns an array for each field.
+def per_text(
+    compute: Callable[..., Mapping], fields: str, text: Column | str, *others: Column | str, size: int = CHUNK_BYTES
+) -> Column:
+    """A struct of ``fields`` for each row. ``compute`` gets chunks of about ``size`` bytes of text, then the matching
+    Arrow arrays of ``others``, and returns an array for each field.
     """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
@@ -109,7 +113,7 @@ def per_text(compute: Callable[..., Mapping], fields: str, text: Column | str, *
     def evaluate(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
         parts = []
-        for rows, texts in chunks([batch]):
+        for rows, texts in chunks([batch], size):
             values = compute(texts, *rows.columns[1:])
             arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))

@@ -26,7 +26,7 @@ from tapelake.llm.arrays import bounds_of, factorize, mix, run_bounds
 from tapelake.llm.blocks import BLOCKS, Shards
 from tapelake.llm.frames import Shared, parts_for, settle
 from tapelake.llm.kneser_ney import HashArray, count_keys, least_count
-from tapelake.llm.texts import Texts, Words, chunks
+from tapelake.llm.texts import CACHED_BYTES, Texts, Words, chunks
 from tapelake.operators.versions import union_all
 from tapelake.session import shuffle_partitions
 
@@ -44,6 +44,7 @@ _LOW_HALF = 2**32 - 1
 _SHIFTS = (0, 24, 12)
 _SALTS = mix(np.arange(4)).view(np.int64).tolist()
 _PARTIALS = ["length", *WORDS, "count", "uses", "once"]
+_SCHEMA = ", ".join(f"{name} long" for name in _PARTIALS)
 
 _BYTES_PER_WORD = 6
 _RECORDS_PER_CHUNK = 300_000
@@ -94,6 +95,11 @@ def ngram_keys(history: Sequence[np.ndarray]) -> np.ndarray:
     return reduce(np.bitwise_xor, shifted) ^ _SALTS[len(history)]
 
 
+def in_wave(keys: np.ndarray, wave: int, waves: int) -> np.ndarray:
+    """The places of the wave's keys. NumPy divides by one number several times faster than it takes remainders."""
+    return np.flatnonzero(keys - keys // waves * waves == wave)
+
+
 def ngram_key(length: int) -> Column:
     """What ``ngram_keys`` gives for a row's newest words."""
     shifted = (F.shiftleft(word, shift) for word, shift in zip(WORDS[:length], _SHIFTS, strict=False))
@@ -105,27 +111,26 @@ def count_ngrams(docs: DataFrame, languages: Sequence[str], text_bytes: int, wav
     records = max(text_bytes // _BYTES_PER_WORD // waves, shard_size * shuffle_partitions(docs.sparkSession))
     pieces = Shared(docs.sparkSession, _pieces(docs, languages, shard_size))
     counter = _Counter(languages, waves, Shards.for_records(records, shard_size), pieces)
-    words, bigrams, trigrams = zip(*(_count_wave(docs, counter, wave) for wave in range(waves)), strict=True)
-    return Counts(settle(_summed(words, 1)), list(bigrams), union_all(trigrams))
+    tallies, words, bigrams, trigrams = zip(*(_count_wave(docs, counter, wave) for wave in range(waves)), strict=True)
+    tallied = counter.word_shards.each(union_all(tallies), 4, _word_rows, _SCHEMA).withColumn("total", F.col("once"))
+    return Counts(settle(_summed([tallied, *words], 1)), list(bigrams), union_all(trigrams))
 
 
 @staging_scope()
 def _count_wave(docs: DataFrame, counter: "_Counter", wave: int) -> list[DataFrame]:
+    """What the wave's bigrams add to their words, as blocks and as rows, and its bigrams and trigrams."""
     blocks = docs.select("text", "lang").mapInArrow(lambda batches: counter.blocks(batches, wave), BLOCKS)
-    schema = ", ".join(f"{name} long" for name in _PARTIALS)
-    partials = settle(counter.shards.each(blocks, 4, counter.tally, f"{schema}, {BLOCKS}"))
-    words = counter.shards.each(partials.select("shard", "block").dropna(), 4, _tally_words, schema)
-    words, bigrams, trigrams = (
-        rows.withColumn("total", F.col("once")) for rows in (words, *map(partials.where, ("length = 2", "length = 3")))
-    )
+    partials = settle(counter.shards.each(blocks, 4, counter.tally, f"{_SCHEMA}, {BLOCKS}"))
+    tallies = counter.shards.each(partials.select("shard", "block").dropna(), 4, counter.word_blocks, BLOCKS)
+    bigrams, trigrams = partials.where("length = 2").withColumn("total", F.col("once")), partials.where("length = 3")
     trigrams = trigrams.groupBy(WORDS).agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     bigrams = settle(_summed([bigrams, _as_followers(trigrams, 3)], 2), result=True)
 
     contexts = bigrams.select(F.col("word0").alias("word1"), F.col("word1").alias("word2"), *FOLLOWERS)
     trigrams = trigrams.where(f"count > 1 OR uses >= {MANY_USES}").join(contexts, WORDS[1:])
     as_predecessors = bigrams.select("word0", F.lit(1).alias("count"), "uses")
-    words = _summed([words, as_predecessors, _as_followers(bigrams, 2)], 1)
-    return [settle(words, result=True), bigrams, settle(trigrams, result=True)]
+    words = _summed([as_predecessors, _as_followers(bigrams, 2)], 1)
+    return [settle(tallies, result=True), settle(words, result=True), bigrams, settle(trigrams, result=True)]
 
 
 def _as_followers(ngrams: DataFrame, length: int) -> DataFrame:
@@ -163,11 +168,16 @@ class _Counter:
     shards: Shards
     pieces: Shared
 
+    @property
+    def word_shards(self) -> Shards:
+        """Enough shards for the word tallies of all waves together."""
+        return Shards(self.shards.bits + (self.waves - 1).bit_length())
+
     def blocks(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         held = []
-        for rows, texts in chunks(batches):
+        for rows, texts in chunks(batches, CACHED_BYTES):
             history = Rings.of(Words(texts), rows["lang"], self.languages).history(4)
-            own = np.flatnonzero(ngram_keys(history[1:3]) % self.waves == wave)
+            own = in_wave(ngram_keys(history[1:3]), wave, self.waves)
             held.append(np.stack([symbols[own] for symbols in history]))
             if sum(some.shape[1] for some in held) >= _RECORDS_PER_CHUNK:
                 yield from self._packed(held)
@@ -207,12 +217,19 @@ class _Counter:
         tables = [_rows(2, pairs, ~is_single), _rows(3, longer, has_row), words]
         return pa.concat_tables(tables, promote_options="default")
 
+    def word_blocks(self, *tallies: np.ndarray) -> pa.Table:
+        symbols, *totals = _per_word(*tallies)
+        return self.word_shards.pack(symbols, symbols, *totals)
+
+
+def _per_word(symbols: np.ndarray, *shares: np.ndarray) -> list[np.ndarray]:
+    """Sum what the bigrams without a row add to their words. Sorted, the words compress better."""
+    distinct, places = np.unique_inverse(symbols)
+    return [distinct, *(np.bincount(places, share).astype(np.int64) for share in shares)]
+
 
-def _tally_words(symbols: np.ndarray, *shares: np.ndarray) -> pa.Table:
-    """Sum what the bigrams without a row add to their words."""
-    distinct, places = factorize(symbols)
-    totals = (np.bincount(places, share).astype(np.int64) for share in shares)
-    return _rows(1, {"word0": distinct, **dict(zip(("count", "uses", "once"), totals, strict=True))}, slice(None))
+def _word_rows(*tallies: np.ndarray) -> pa.Table:
+    return _rows(1, dict(zip(("word0", "count", "uses", "once"), _per_word(*tallies), strict=True)), slice(None))
 
 
 def _tallied(ngrams: np.ndarray, before: np.ndarray, uses: np.ndarray, *history: np.ndarray) -> dict[str, np.ndarray]:

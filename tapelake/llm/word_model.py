@@ -18,10 +18,14 @@ from tapelake.llm.frames import settle
 from tapelake.llm.kneser_ney import discounts_by_count
 from tapelake.llm.word_counts import FOLLOWERS, MANY_USES, SYMBOL_BITS, WORDS, Counts, ngram_key
 from tapelake.operators.versions import union_all, union_labelled
+from tapelake.session import settings
 
 # With this bit flipped, a text's keys give the surprise that it would have if the order of its words didn't matter.
 WITHOUT_CONTEXT = 1 << 62
 
+# The JVM only interprets methods beyond this size. With the limit, Spark generates several smaller ones instead.
+_FOR_LONG_FORMULAS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class WordModel(NamedTuple):
     """``addends`` has the ``bits`` of each ``key``, its ``wave``, and as ``count`` how often it will be looked up.
@@ -35,13 +39,14 @@ class WordModel(NamedTuple):
 def estimate_word_model(counts: Counts, languages: int) -> WordModel:
     """The model of the counts. Its rows are staged as a result, so they can outlive the counts."""
     smoothing, waves = _Smoothing.of(counts, max(languages, 1)), len(counts.bigrams)
-    words = counts.words.where(f"total > 1 OR uses >= {MANY_USES}")
+    words = settle(counts.words.where(f"total > 1 OR uses >= {MANY_USES}"))
     alone = -F.log2(smoothing.unigram(F.col("count")).held_out) - _per_language(smoothing.unknown_bits())
     in_context = alone - F.log2(smoothing.context(2).backoff())
     unordered = _addends(words, ngram_key(1), alone, waves).withColumn("key", F.col("key").bitwiseXOR(WITHOUT_CONTEXT))
     tables = [_addends(words, ngram_key(1), in_context, waves).union(unordered)]
     tables += [_longer_addends(smoothing, words, counts, wave) for wave in range(waves)]
-    return WordModel(union_all([settle(rows, result=True) for rows in tables]), smoothing.unknown_bits().tolist())
+    with settings(words.sparkSession, _FOR_LONG_FORMULAS):
+        return WordModel(union_all([settle(rows, result=True) for rows in tables]), smoothing.unknown_bits().tolist())
 
 
 def _longer_addends(smoothing: "_Smoothing", words: DataFrame, counts: Counts, wave: int) -> DataFrame:
