@@ -9,9 +9,10 @@ from tapelake.functions.time import floor_time
 from tapelake.functions.timeframes import timeframe_named
 from tapelake.operators.candles import candles
 from tapelake.operators.validation import valid_trades
-from tapelake.operators.versions import merged
-from tapelake.schemas import CANDLE, TRADE_KEY, TRADES
+from tapelake.operators.versions import union_all
+from tapelake.schemas import CANDLE, TRADES
 from tapelake.sources.site import Site
+from tapelake.sources.tables import Merge
 
 
 def save_candles(site: Site, trades: DataFrame, timeframe: str = "1h") -> DataFrame:
@@ -34,21 +35,15 @@ def merge_and_renew_candles(
     frame = timeframe_named(timeframe)
     if frame.width != frame.grain:
         raise ValueError(f"Only timeframes that divide a day can be renewed in place, not {timeframe}")
-    store = site.store(TRADES).recover()
-    bucket = floor_time("ts", frame.width)
-
-    replaced = stage(store.matching(batch))
-    moments = batch.select("symbol", "ts").unionByName(replaced.select("symbol", "ts")).dropna()
-    affected = stage(moments.select("symbol", bucket.alias("bucket")).distinct())
-    nearby = store.read_periods(affected.withColumnRenamed("bucket", "ts"), frame.width)
-
-    def in_affected(trades: DataFrame) -> DataFrame:
-        return trades.withColumn("bucket", bucket).join(affected, ["bucket", "symbol"], "left_semi").drop("bucket")
-
-    trades = merged(in_affected(nearby).unionByName(replaced), batch, TRADE_KEY, version)
-    traded = candles(valid_trades(trades), timeframe, dense=False)
-    renewed = affected.withColumnRenamed("bucket", "ts").join(traded, ["ts", "symbol"], "left")
-    renewed = stage(renewed.select(CANDLE.names).fillna({"volume": 0.0}), result=True)
-    site.candles(timeframe).merge(renewed)
-    store.merge(batch, version=version)
-    return renewed
+    store = site.store(TRADES)
+
+    def renew(merge: Merge) -> DataFrame:
+        moments = union_all(rows.select("symbol", "ts") for rows in (merge.arrivals, merge.matching)).dropna()
+        affected = stage(moments.select("symbol", floor_time("ts", frame.width).alias("ts")).distinct())
+        traded = candles(valid_trades(store.read_periods(affected, frame.width, after=merge)), timeframe, dense=False)
+        renewed = affected.join(traded, ["ts", "symbol"], "left")
+        renewed = stage(renewed.select(CANDLE.names).fillna({"volume": 0.0}), result=True)
+        site.candles(timeframe).merge(renewed)
+        return renewed
+
+    return store.merge(batch, version=version, first=renew)

@@ -15,8 +15,8 @@ from tapelake.operators.candles import candles
 from tapelake.operators.ordering import running_max
 from tapelake.operators.ranges import UNBOUNDED
 from tapelake.operators.validation import check_trades
-from tapelake.operators.versions import keep_last, standing, union_all
-from tapelake.schemas import CANDLE, LONG, STRING, TRADE, TRADE_KEY, TRADES, struct
+from tapelake.operators.versions import keep_last, union_all
+from tapelake.schemas import CANDLE, LONG, STRING, TRADE, TRADE_KEY, struct
 from tapelake.sources.ledgers import BatchLog
 from tapelake.sources.pages import LANDING_ORDER, decode_pages, page_trades
 from tapelake.sources.site import Site
@@ -38,12 +38,13 @@ def maintain_candles(
 
     A correction withdraws the earlier version, also from another candle, which a streaming aggregate can't do.
     So each batch recomputes the candles it affects from the store. One that loses all its trades stays, empty.
+    Of the writes of a trade, in the batch or in the store, the one with the highest ``write_seq`` stands.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_and_renew_candles(site, hold(standing(batch, TRADES)), timeframe, version=["write_seq"])
+        merge_and_renew_candles(site, batch, timeframe, version=["write_seq"])
 
-    return for_each_batch(site, f"candles_{timeframe}", writes, handle, every)
+    return for_each_batch(site, f"candles_{timeframe}", writes, handle, every, staged=False)
 
 
 def closed_candles(site: Site) -> BatchLog:
