@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tapelake import Dataset, Site
+from tapelake.jobs import loads
 from tapelake.schemas import TRADES
 from tapelake.session import settings
 from tapelake.sources.landing import landed, work_off
 from tapelake.streaming.candles import maintain_candles
 from tests.builders import at, trade, trade_log, values
+from tests.disk import data_files
 from tests.test_requests import shuffles_of
 
 ROWS = 3000
@@ -68,3 +70,17 @@ def test_a_merge_is_shown_before_it_is_applied_and_dropped_if_that_fails(site):
     with pytest.raises(RuntimeError, match="made-up failure"):
         store.merge(trade_log(trade(2, "2025-03-10", 20), trade(3, price=30)), first=refuse)
     assert values(store.recover().read(), "price") == [1, 2]
+
+
+def test_filling_a_store_shuffles_its_log_once(site, passes):
+    log = history().union(trade_log(trade(7, "2025-03-10", write_seq=ROWS + 1)))
+    count, stored = passes(lambda: loads.load_write_log(site, TRADES, log).read())
+    assert (count, stored.count(), values(stored.where("agg_trade_id = 7"), "ts")) == (1, ROWS, [at("2025-03-10")])
+
+
+def test_a_merge_does_not_search_the_days_between_its_rows(site):
+    store = loads.load_write_log(site, TRADES, trade_log(*(trade(day, f"2025-03-0{day}") for day in (1, 2, 3))))
+    # Made-up damage: a merge that opened this file would fail.
+    data_files(store)[1].write_bytes(b"not parquet")
+    store.merge(trade_log(trade(1, "2025-03-01", 10), trade(3, "2025-03-04", 30)))
+    assert values(store.read(start="2025-03-03"), "price") == [30]
