@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tapelake import Dataset, Site
 from tapelake.jobs import loads
+from tapelake.jobs.candles import merge_and_renew_candles
 from tapelake.schemas import TRADES
 from tapelake.session import settings
 from tapelake.sources.landing import landed, work_off
@@ -84,3 +85,14 @@ def test_a_merge_does_not_search_the_days_between_its_rows(site):
     data_files(store)[1].write_bytes(b"not parquet")
     store.merge(trade_log(trade(1, "2025-03-01", 10), trade(3, "2025-03-04", 30)))
     assert values(store.read(start="2025-03-03"), "price") == [30]
+
+
+def test_renewing_candles_shuffles_the_store_once_and_sees_untouched_folders(site, passes):
+    loads.load_write_log(site, TRADES, history().union(trade_log(trade(2**23, "10:59", 7))))
+    batch = trade_log(trade(1, "11:00", 5))
+    count, renewed = passes(lambda: merge_and_renew_candles(site, batch))
+    expected = [(at("10:00"), 7, ROWS), (at("11:00"), 5, 1)]
+    assert (count, values(renewed, "ts", "close", "volume")) == (1, expected)
+
+    merge_and_renew_candles(site, batch)
+    assert values(site.candles("1h").read(), "ts", "close", "volume") == expected
