@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tapelake import Dataset, Site
-from tapelake.jobs import loads
+from tapelake.jobs import loads, maintenance
 from tapelake.jobs.candles import merge_and_renew_candles
 from tapelake.schemas import TRADES
 from tapelake.session import settings
@@ -96,3 +96,12 @@ def test_renewing_candles_shuffles_the_store_once_and_sees_untouched_folders(sit
 
     merge_and_renew_candles(site, batch)
     assert values(site.candles("1h").read(), "ts", "close", "volume") == expected
+
+
+@pytest.mark.parametrize("daily", [True, False])
+def test_days_are_listed_without_opening_a_daily_store(spark, tmp_path, daily):
+    site = Site(spark, str(tmp_path / "site"), daily=daily)
+    loads.load_write_log(site, TRADES, trade_log(trade(1), trade(2, None), trade(2**23, "11:00")))
+    days = maintenance.stored_days(site)
+    assert values(days) == [(TRADES, "AAA", at("10:00").date(), 2, at("10:00"), at("11:00"))]
+    assert any("symbol_block=" in path for path in days.inputFiles()) != daily
