@@ -4,15 +4,17 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tapelake import Dataset, Site
 from tapelake.jobs import loads, maintenance
 from tapelake.jobs.candles import merge_and_renew_candles
+from tapelake.plans import books
 from tapelake.schemas import TRADES
 from tapelake.session import settings
 from tapelake.sources.landing import landed, work_off
 from tapelake.streaming.candles import maintain_candles
-from tests.builders import at, trade, trade_log, values
+from tests.builders import at, snapshot, snapshots, trade, trade_log, values
 from tests.disk import data_files
 from tests.test_requests import shuffles_of
 
@@ -105,3 +107,26 @@ def test_days_are_listed_without_opening_a_daily_store(spark, tmp_path, daily):
     days = maintenance.stored_days(site)
     assert values(days) == [(TRADES, "AAA", at("10:00").date(), 2, at("10:00"), at("11:00"))]
     assert any("symbol_block=" in path for path in days.inputFiles()) != daily
+
+
+def largest_share(rows):
+    """The share of all rows that the busiest task returns."""
+    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
+    return max(map(tasks.count, set(tasks))) / len(tasks)
+
+
+@pytest.fixture
+def deep_market(tmp_path, monkeypatch):
+    """A dataset whose snapshots list many times the levels that one task should get."""
+    monkeypatch.setattr("tapelake.sources.depth.LEVELS_PER_TASK", 200)
+    sides = {"bids": [(99 - step, 1) for step in range(20)], "asks": [(101 + step, 1) for step in range(20)]}
+    depth = snapshots(*(snapshot(number, at("10:00") + timedelta(seconds=number), **sides) for number in range(200)))
+    depth.write.parquet(str(tmp_path / "depth_snapshots.parquet"))
+    depth.limit(1).select("symbol", F.lit([1.0]).alias("tick_sizes")).write.parquet(f"{tmp_path}/tick_config.parquet")
+    return str(tmp_path)
+
+
+def test_fill_costs_take_as_many_tasks_as_the_levels_need(spark, deep_market):
+    fills = books.fill_cost(spark, deep_market)
+    assert largest_share(fills) < 0.15
+    assert values(fills, "side", "levels_used") == [("buy", 10)] * 200 + [("sell", 11)] * 200
