@@ -130,3 +130,12 @@ def test_fill_costs_take_as_many_tasks_as_the_levels_need(spark, deep_market):
     fills = books.fill_cost(spark, deep_market)
     assert largest_share(fills) < 0.15
     assert values(fills, "side", "levels_used") == [("buy", 10)] * 200 + [("sell", 11)] * 200
+
+
+def test_compaction_shuffles_a_store_once_and_a_tidy_one_not_at_all(site, passes):
+    store = site.store(TRADES)
+    store.append(history().union(trade_log(trade(63, "2025-03-10", write_seq=ROWS + 1), trade(0, "2025-03-11"))))
+    bystander = data_files(store)[-1]
+    assert [passes(store.compact)[0] for _ in range(2)] == [1, 0]
+    assert values(store.read(), "agg_trade_id") == list(range(ROWS + 1))
+    assert bystander.exists()
