@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import hold, stage, staging_scope
@@ -12,12 +12,12 @@ from tapelake.jobs.hot import HOT_ROWS, refresh_hot
 from tapelake.operators.books import build_books, nest
 from tapelake.operators.cursors import after_id, summarize_book_batch, summarize_trade_batch
 from tapelake.operators.ticks import TickSizes
-from tapelake.operators.versions import keep_last, standing
+from tapelake.operators.versions import keep_last, standing, union_all
 from tapelake.schemas import BOOK_LEVELS, BOOKS, FAILED, MALFORMED, TRADE_COLUMNS, TRADE_KEY, TRADES
 from tapelake.sources.depth import decode_snapshots, rejected_snapshots, usable_snapshots
 from tapelake.sources.pages import decode_pages, fetched_trades, rejected_pages
 from tapelake.sources.site import Site
-from tapelake.sources.tables import Table
+from tapelake.sources.tables import Merge, Table
 from tapelake.sources.uploads import readable_rows, unreadable_rows
 
 
@@ -125,10 +125,15 @@ def upsert_trades(site: Site, uploads: DataFrame, *, keyed: bool = True) -> Data
 
     key = list(TRADE_KEY)
     batch = hold(keep_last(accepted, key, ["upload_seq"]))
-    replaced = store.matching(batch).select(*key, F.lit("replaced").alias("origin")).distinct()
-    origins = stage(batch.select(key).join(replaced, key, "left").fillna({"origin": "inserted"}), result=True)
-    store.merge(batch)
-    return store.read().join(origins, key, "left").select(*TRADE_COLUMNS, "origin").fillna({"origin": "kept"})
+
+    def note_origins(merge: Merge) -> tuple[DataFrame, Column]:
+        origin = F.when(F.col("is_stored"), "replaced").otherwise("inserted").alias("origin")
+        return stage(merge.arrivals.select(*key, origin), result=True), F.col("stored_at").eqNullSafe(merge.stored_at)
+
+    origins, is_uploaded = store.merge(batch, first=note_origins)
+    stored = store.read()
+    labelled = union_all([stored.where(~is_uploaded), stored.where(is_uploaded).join(origins, key, "left")])
+    return labelled.select(*TRADE_COLUMNS, "origin").fillna({"origin": "kept"})
 
 
 @staging_scope()

@@ -14,7 +14,7 @@ from tapelake.schemas import TRADES
 from tapelake.session import settings
 from tapelake.sources.landing import landed, work_off
 from tapelake.streaming.candles import maintain_candles
-from tests.builders import at, snapshot, snapshots, trade, trade_log, values
+from tests.builders import UPLOAD, at, frame, snapshot, snapshots, trade, trade_log, upload, values
 from tests.disk import data_files
 from tests.test_requests import shuffles_of
 
@@ -139,3 +139,18 @@ def test_compaction_shuffles_a_store_once_and_a_tidy_one_not_at_all(site, passes
     assert [passes(store.compact)[0] for _ in range(2)] == [1, 0]
     assert values(store.read(), "agg_trade_id") == list(range(ROWS + 1))
     assert bystander.exists()
+
+
+@pytest.fixture
+def revisions(spark, site):
+    """Trades to merge into the site's history, one of them stored. Unlike a list of folders, too many to broadcast."""
+    loads.load_write_log(site, TRADES, history())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500"}):
+        yield [trade(ROWS + step, at("12:00") + timedelta(seconds=step), 5) for step in range(100)]
+
+
+def test_an_upsert_shuffles_the_store_once(site, passes, revisions):
+    uploads = frame(UPLOAD, (upload(number, row) for number, row in enumerate(revisions)))
+    count, stored = passes(lambda: loads.upsert_trades(site, uploads))
+    assert values(stored.groupBy("origin").count()) == [("inserted", 99), ("kept", ROWS - 1), ("replaced", 1)]
+    assert count == 1
