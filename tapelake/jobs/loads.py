@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapelake.folders import hold, stage, staging_scope
 from tapelake.functions.numbers import or_zero
-from tapelake.functions.time import utc_date
 from tapelake.jobs.hot import HOT_ROWS, refresh_hot
 from tapelake.operators.books import build_books, nest
 from tapelake.operators.cursors import after_id, summarize_book_batch, summarize_trade_batch
@@ -144,26 +143,21 @@ def merge_by_day(site: Site, trades: DataFrame) -> DataFrame:
     """
     store = site.store(TRADES).recover()
     store.require_days()
-    batch = hold(trades)
-    touched = batch.select(F.col("symbol").alias("touched"), utc_date("ts").alias("day")).distinct()
-    same_days = store.inventory().join(touched, F.expr("symbol = touched AND date <=> day"), "left_semi")
-    report = stage(_day_counts(store.read_folders(stage(same_days)), batch), result=True)
-    store.merge(batch, across_days=False)
-    return report
 
+    def report(merge: Merge) -> DataFrame:
+        return stage(_day_counts(store.inventory(), merge.arrivals), result=True)
 
-def _day_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    def marked(trades: DataFrame, name: str) -> DataFrame:
-        return trades.select(*TRADE_KEY, utc_date("ts").alias("trade_date"), F.lit(True).alias(name))
+    return store.merge(hold(trades), across_days=False, first=report)
 
+
+def _day_counts(inventory: DataFrame, arrivals: DataFrame) -> DataFrame:
+    stored = inventory.select("symbol", "date", F.col("rows").alias("rows_before"))
+    replaces = (F.col("is_stored") & F.col("date").isNotNull()).cast("int").alias("replaced_rows")
+    arrived = arrivals.select("symbol", "date", F.lit(1).alias("batch_rows"), replaces)
     return (
-        marked(stored, "old")
-        .join(marked(batch, "new"), [*TRADE_KEY, "trade_date"], "full")
-        .groupBy("symbol", "trade_date")
-        .agg(
-            F.count("old").alias("rows_before"),
-            F.count("new").alias("batch_rows"),
-            F.count_if(F.col("old") & F.col("new")).alias("replaced_rows"),
-            F.count("*").alias("rows_after"),
-        )
+        union_all([stored, arrived])
+        .groupBy("symbol", F.col("date").alias("trade_date"))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("rows_before", "batch_rows", "replaced_rows")))
+        .where("batch_rows > 0")
+        .withColumn("rows_after", F.expr("rows_before + batch_rows - replaced_rows"))
     )

@@ -154,3 +154,8 @@ def test_an_upsert_shuffles_the_store_once(site, passes, revisions):
     count, stored = passes(lambda: loads.upsert_trades(site, uploads))
     assert values(stored.groupBy("origin").count()) == [("inserted", 99), ("kept", ROWS - 1), ("replaced", 1)]
     assert count == 1
+
+
+def test_merging_by_day_shuffles_a_day_once(site, passes, revisions):
+    count, report = passes(lambda: loads.merge_by_day(site, trade_log(*revisions)))
+    assert (count, values(report)) == (1, [("AAA", at("10:00").date(), ROWS, 100, 1, ROWS + 99)])
