@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapelake import Dataset, Site
 from tapelake.jobs import loads, maintenance
 from tapelake.jobs.candles import merge_and_renew_candles
+from tapelake.jobs.hot import refresh_hot
 from tapelake.plans import books
 from tapelake.schemas import TRADES
 from tapelake.session import settings
@@ -159,3 +160,15 @@ def test_an_upsert_shuffles_the_store_once(site, passes, revisions):
 def test_merging_by_day_shuffles_a_day_once(site, passes, revisions):
     count, report = passes(lambda: loads.merge_by_day(site, trade_log(*revisions)))
     assert (count, values(report)) == (1, [("AAA", at("10:00").date(), ROWS, 100, 1, ROWS + 99)])
+
+
+def test_hot_rows_are_found_without_shuffling_their_folder(spark, site, passes):
+    store = loads.load_write_log(site, TRADES, history())
+    option = "spark.sql.optimizer.windowGroupLimitThreshold"
+    tuned = spark.conf.get(option)
+    spark.conf.set(option, "100")
+    try:
+        assert passes(lambda: refresh_hot(store, site.hot(TRADES), size=302))[0] == 0
+    finally:
+        spark.conf.set(option, tuned)
+    assert values(site.hot(TRADES).read(), "agg_trade_id") == list(range(ROWS - 301, ROWS + 1))
