@@ -10,11 +10,14 @@ from tapelake.functions.numbers import or_zero
 from tapelake.functions.time import HOUR, MINUTE, floor_time, micros
 from tapelake.operators.books import best_first, explode_levels
 from tapelake.operators.ordering import TIME_BLOCK, overlapping_blocks, top_rows
+from tapelake.operators.partitioning import spread
 from tapelake.operators.quantiles import exact_quantiles, sketched_quantiles
 from tapelake.operators.versions import keep_last
 from tapelake.schemas import SIDES, WIRE_DECIMAL
 
 SERIES = ("symbol", "tick_size")
+# Comparing a book of 15 levels a side takes some 15 kB.
+COMPARED_PER_TASK = 2**14
 
 _QUARTILES = {"p25_bps": 0.25, "p50_bps": 0.5, "p75_bps": 0.75}
 _SPREAD_RANK_ERROR = 0.001
@@ -101,6 +104,8 @@ def depth_flow(nested_books: DataFrame, within: int = MINUTE) -> DataFrame:
     Levels are matched by price, not by number, so a ladder that merely shifts shows only its real changes.
     """
     blocks = overlapping_blocks(nested_books, micros("ts"), max(TIME_BLOCK, within), back=within)
+    # Not by tick size too: grouping normalizes doubles, for which Spark would shuffle the levels again.
+    blocks = spread(blocks, ["block", "symbol"], nested_books.count() / COMPARED_PER_TASK)
     in_order = Window.partitionBy("block", *SERIES).orderBy("ts")
     ladders = F.struct("bids", "asks")
     previous = {"previous_time": F.lag("ts").over(in_order), "both": F.array(F.lag(ladders).over(in_order), ladders)}

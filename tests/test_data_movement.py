@@ -10,12 +10,14 @@ from tapelake import Dataset, Site
 from tapelake.jobs import loads, maintenance
 from tapelake.jobs.candles import merge_and_renew_candles
 from tapelake.jobs.hot import refresh_hot
+from tapelake.operators.books import nest
+from tapelake.operators.liquidity import depth_flow
 from tapelake.plans import books
 from tapelake.schemas import TRADES
 from tapelake.session import settings
 from tapelake.sources.landing import landed, work_off
 from tapelake.streaming.candles import maintain_candles
-from tests.builders import UPLOAD, at, frame, snapshot, snapshots, trade, trade_log, upload, values
+from tests.builders import UPLOAD, at, book, book_log, frame, snapshot, snapshots, trade, trade_log, upload, values
 from tests.disk import data_files
 from tests.test_requests import shuffles_of
 
@@ -172,3 +174,11 @@ def test_hot_rows_are_found_without_shuffling_their_folder(spark, site, passes):
     finally:
         spark.conf.set(option, tuned)
     assert values(site.hot(TRADES).read(), "agg_trade_id") == list(range(ROWS - 301, ROWS + 1))
+
+
+def test_books_are_compared_in_as_many_tasks_as_they_need(monkeypatch):
+    monkeypatch.setattr("tapelake.operators.liquidity.COMPARED_PER_TASK", 20)
+    log = book_log(*(book(step, at("10:00") + timedelta(minutes=step), bids=[(99, step)]) for step in range(400)))
+    changes = depth_flow(nest(log))
+    assert largest_share(changes) < 0.2
+    assert values(changes, "bid_added", "bid_removed") == [(1, 0)] * 399
