@@ -7,17 +7,32 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapelake import Dataset, Site
-from tapelake.jobs import loads, maintenance
+from tapelake.jobs import backfill, loads, maintenance
 from tapelake.jobs.candles import merge_and_renew_candles
 from tapelake.jobs.hot import refresh_hot
 from tapelake.operators.books import nest
 from tapelake.operators.liquidity import depth_flow
 from tapelake.plans import books
-from tapelake.schemas import TRADES
+from tapelake.schemas import BACKFILL_REQUEST, TRADES
 from tapelake.session import settings
 from tapelake.sources.landing import landed, work_off
+from tapelake.sources.partitioned import PartitionedFiles
 from tapelake.streaming.candles import maintain_candles
-from tests.builders import UPLOAD, at, book, book_log, frame, snapshot, snapshots, trade, trade_log, upload, values
+from tests.builders import (
+    UPLOAD,
+    at,
+    book,
+    book_log,
+    frame,
+    page,
+    pages,
+    snapshot,
+    snapshots,
+    trade,
+    trade_log,
+    upload,
+    values,
+)
 from tests.disk import data_files
 from tests.test_requests import shuffles_of
 
@@ -182,3 +197,13 @@ def test_books_are_compared_in_as_many_tasks_as_they_need(monkeypatch):
     changes = depth_flow(nest(log))
     assert largest_share(changes) < 0.2
     assert values(changes, "bid_added", "bid_removed") == [(1, 0)] * 399
+
+
+def test_a_backfill_looks_up_its_days_once(site, monkeypatch):
+    loads.load_write_log(site, TRADES, trade_log(trade(1), trade(3, "10:20")))
+    fetched = pages(page(1, trade(1), trade(2, "10:10"), trade(3, "10:20")))
+    requests = frame(BACKFILL_REQUEST, [(1, "AAA", at("10:00"), at("10:20"), None)])
+    listed, scan = [], PartitionedFiles.scan
+    monkeypatch.setattr(PartitionedFiles, "scan", lambda files, paths: listed.extend(paths) or scan(files, paths))
+    report = backfill.backfill_ranges(site, fetched, requests)
+    assert (len(listed), values(report, "fetched_rows", "added_rows")) == (1, [(2, 1)])
