@@ -207,3 +207,9 @@ def test_a_backfill_looks_up_its_days_once(site, monkeypatch):
     monkeypatch.setattr(PartitionedFiles, "scan", lambda files, paths: listed.extend(paths) or scan(files, paths))
     report = backfill.backfill_ranges(site, fetched, requests)
     assert (len(listed), values(report, "fetched_rows", "added_rows")) == (1, [(2, 1)])
+
+
+def test_books_are_built_in_as_many_tasks_as_the_levels_need(spark, deep_market):
+    built = books.build_books(spark, deep_market)
+    assert largest_share(built) < 0.15
+    assert values(built, "bid_price_15", "ask_cum_qty_15") == [(85, 15)] * 200
