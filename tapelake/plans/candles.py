@@ -15,6 +15,7 @@ from tapelake.operators.validation import valid_trades
 from tapelake.plans.sites import site_holding
 from tapelake.schemas import OHLCV, TRADE_ORDER, TRADES
 from tapelake.sources.dataset import Dataset
+from tapelake.sources.partitioned import small_splits
 from tapelake.sources.site import Site
 
 
@@ -59,7 +60,9 @@ def refresh_candles(spark: SparkSession, data_dir: str, timeframe: str = "1h") -
     data = Dataset(spark, data_dir)
     site = site_holding(spark, {TRADES: data.table("trades")}, daily=False)
     save_candles(site, valid_trades(site.store(TRADES).read()), timeframe)
-    return merge_and_renew_candles(site, stage(data.fetched_trades()), timeframe)
+    with small_splits(spark):
+        fetched = stage(data.fetched_trades(), in_order=True)
+    return merge_and_renew_candles(site, fetched, timeframe)
 
 
 def candles_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
