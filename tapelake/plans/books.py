@@ -37,8 +37,7 @@ def cumulative_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide, 15-level book row per usable snapshot and tick size, with spread, imbalance and depth ratio."""
-    data = Dataset(spark, data_dir)
-    return books.widen(books.build_books(data.usable_snapshots(), data.table("tick_config")).drop("snapshot_id"))
+    return books.widen(books.build_books(Dataset(spark, data_dir).usable_with_ticks(), "ticks").drop("snapshot_id"))
 
 
 def project_levels(spark: SparkSession, data_dir: str, levels: int = 5) -> DataFrame:

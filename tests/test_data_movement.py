@@ -219,3 +219,13 @@ def test_ladders_take_as_many_tasks_as_the_levels_need(spark, deep_market):
     ladders = books.cumulative_depth(spark, deep_market)
     assert largest_share(ladders) < 0.15
     assert values(ladders.where("level_no = 15"), "cum_qty") == [15] * 400
+
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_a_symbols_books_are_built_in_many_tasks_even_without_broadcasts(spark, deep_market):
+    with settings(spark, NO_BROADCASTS):
+        built = books.build_books(spark, deep_market)
+        assert largest_share(built) < 0.15
+        assert values(built, "bid_price_15", "ask_cum_qty_15") == [(85, 15)] * 200
