@@ -92,4 +92,4 @@ def fill_cost(spark: SparkSession, data_dir: str, budget: int = 1000) -> DataFra
 
 
 def _buckets(data: Dataset) -> DataFrame:
-    return books.bucket_levels(data.usable_snapshots(), data.table("tick_config"))
+    return books.bucket_levels(data.usable_with_ticks(), "ticks")

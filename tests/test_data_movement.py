@@ -229,3 +229,15 @@ def test_a_symbols_books_are_built_in_many_tasks_even_without_broadcasts(spark,
         built = books.build_books(spark, deep_market)
         assert largest_share(built) < 0.15
         assert values(built, "bid_price_15", "ask_cum_qty_15") == [(85, 15)] * 200
+
+
+def test_ladders_take_more_tasks_for_more_ticks_even_without_broadcasts(spark, deep_market):
+    entries = [("AAA", [1.0, 0.5, 0.25]), ("AAA", [0.2, 0.1])]
+    frame("symbol string, tick_sizes array<double>", entries).write.parquet(
+        f"{deep_market}/tick_config.parquet", mode="overwrite"
+    )
+    with settings(spark, NO_BROADCASTS):
+        ladders = books.cumulative_depth(spark, deep_market).withColumn("task", F.spark_partition_id())
+        deepest = values(ladders.where("level_no = 15"), "cum_qty", "task")
+    assert [quantity for quantity, _ in deepest] == [15] * 2000
+    assert len({task for _, task in deepest}) > 60
