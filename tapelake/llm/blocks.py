@@ -64,9 +64,11 @@ def _to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
     # One plane for each byte of each column: the planes of high bytes are nearly constant and compress away.
-    planes = np.empty((8 * len(columns), len(order)), np.uint8)
+    planes = np.zeros((8 * len(columns), len(order)), np.uint8)
     for number, column in enumerate(columns):
-        planes[8 * number : 8 * number + 8] = column[order].astype("<i8").view(np.uint8).reshape(-1, 8).T
+        values = column.take(order).astype("<i8", copy=False)
+        used = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
+        planes[8 * number : 8 * number + used] = values.view(np.uint8).reshape(-1, 8).T[:used]
     bounds = run_bounds(shards)
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [_compressed(planes[:, start:end], compressor) for start, end in pairwise(bounds)]
@@ -80,7 +82,8 @@ def _from_blocks(blocks: pa.Table, width: int) -> np.ndarray:
     decompressor, start = zstandard.ZstdDecompressor(), 0
     for block, size in zip(packed, sizes, strict=True):
         planes = np.frombuffer(decompressor.decompress(block), np.uint8).reshape(width, 8, size)
-        columns[:, start : start + size] = planes.transpose(0, 2, 1)
+        for byte in range(8):
+            columns[:, start : start + size, byte] = planes[:, byte]
         start += size
     return columns.view("<i8")[:, :, 0]
 

@@ -72,9 +72,10 @@ class HashArray:
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> "HashArray":
-        hashes = mix(keys)
-        order = np.argsort(hashes)
-        return cls(np.append(hashes[order], _END_OF_HASHES), np.append(values[order], 0).astype(np.float32))
+        hashes = np.append(mix(keys), _END_OF_HASHES)
+        values = values[np.argsort(hashes[:-1])].astype(np.float32, copy=False)
+        hashes.sort()
+        return cls(hashes, np.append(values, np.float32(0)))
 
     @classmethod
     def collect(cls, rows: DataFrame, value: str) -> "HashArray":
@@ -83,7 +84,7 @@ class HashArray:
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         wanted = mix(keys)
-        places = self._first_places.take((wanted >> self._shift).view(np.int64))
+        places = self._first_places.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
         behind = np.flatnonzero(self.hashes.take(places) < wanted)
         while len(behind):
             places[behind] += 1
@@ -97,7 +98,10 @@ class HashArray:
     @cached_property
     def _first_places(self) -> np.ndarray:
         """For every value of the leading bits, the first place whose hash has at least that."""
-        return np.searchsorted(self.hashes, np.arange(2 ** (64 - self._shift), dtype=np.uint64) << self._shift)
+        counts = np.bincount((self.hashes >> self._shift).view(np.int64))
+        places = np.zeros(len(counts), np.min_scalar_type(len(self.hashes)))
+        places[1:] = np.cumsum(counts, out=counts)[:-1]
+        return places
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Rejecting documents that a word n-gram model of their language finds too surprising or too predictable."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.folders import staging_scope
-from tapelake.llm.frames import parts_for, row_key, settle
+from tapelake.functions.numbers import or_zero
+from tapelake.llm.arrays import ranges
+from tapelake.llm.frames import Shared, parts_for, row_key, settle
 from tapelake.llm.kneser_ney import languages_of
 from tapelake.llm.rules import COUNTS, breaks_rules, text_counts
 from tapelake.llm.scoring import Reading, Scorer
 from tapelake.llm.texts import Texts, Words
-from tapelake.llm.word_counts import BOUNDARY_MARKS, Rings, count_ngrams, in_wave, ngram_keys
+from tapelake.llm.word_counts import BOUNDARY_MARKS, Rings, bigram_pieces, count_ngrams, in_wave, ngram_keys
 from tapelake.llm.word_model import WITHOUT_CONTEXT, WordModel, estimate_word_model
 from tapelake.operators.quantiles import exact_quantiles
 from tapelake.operators.versions import union_all
@@ -40,9 +42,10 @@ class Bands:
 class Sizes:
     """How the work is cut. None of this changes a result.
 
-    N-grams are counted and looked up in up to ``waves`` turns, each for at least ``wave_bytes`` of text. More waves
-    need less disk and read the texts more often. A counting task gets about ``shard_size`` words. Of a wave's hash
-    array, the most used ``broadcast_bytes`` go to the texts and the rest into shards.
+    N-grams are counted and looked up in turns, each for at most one of ``waves`` equal parts of the text, or of fewer
+    if parts of ``wave_bytes`` suffice. More waves need less disk. A text is split into words only in the waves that its
+    own language takes. A counting task gets about ``shard_size`` words. Of a wave's hash array, the most used
+    ``broadcast_bytes`` go to the texts and the rest into shards.
     """
 
     waves: int = 5
@@ -84,14 +87,47 @@ def filter_by_perplexity(docs: DataFrame, *, bands: Bands = Bands(), sizes: Size
 @staging_scope()
 def _scored(docs: DataFrame, sizes: Sizes) -> DataFrame:
     """Each row's counts, and in bits a place its ``entropy`` and ``unigram_entropy``."""
-    languages, text_bytes = languages_of(docs), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    waves = min(sizes.waves, parts_for(text_bytes, sizes.wave_bytes))
-    with staging_scope():
-        model = estimate_word_model(count_ngrams(docs, languages, text_bytes, waves, sizes.shard_size), len(languages))
-    by_wave = [_wave_bits(docs, languages, model, wave, waves, sizes.broadcast_bytes) for wave in range(waves)]
-    # Repeated rows share their key and their bits, so the mean counts each wave once.
-    totals = F.array(*(waves * F.avg(F.col("bits")[variant]) for variant in (0, 1)))
-    sums = union_all(by_wave).groupBy("row").agg(totals.alias("bits"))
+    languages = languages_of(docs)
+    text_bytes = dict(docs.groupBy("lang").agg(or_zero(F.sum(F.octet_length("text")))).collect())
+    total = sum(text_bytes.values())
+    per_wave = parts_for(total, min(sizes.waves, parts_for(total, sizes.wave_bytes)))
+    pieces, scored = Shared(docs.sparkSession, bigram_pieces(docs, languages, sizes.shard_size)), []
+    for group in _language_groups(text_bytes, per_wave) or [[]]:
+        own, size = docs.where(F.col("lang").isin(group)), sum(text_bytes[language] for language in group)
+        waves = parts_for(size, per_wave)
+        with staging_scope():
+            with staging_scope():
+                counts = count_ngrams(own, languages, pieces, size, waves, sizes.shard_size)
+                model = estimate_word_model(counts, len(languages))
+            scored.append(settle(_entropies(own, languages, model, waves, sizes.broadcast_bytes), result=True))
+    pieces.release()
+    return settle(union_all(scored), result=True)
+
+
+def _language_groups(text_bytes: Mapping[str, int], per_wave: int) -> list[list[str]]:
+    """Languages to model together. They share no n-gram, so one joins a group only if that takes no further wave."""
+
+    def waves(group: Sequence[str]) -> int:
+        return parts_for(sum(text_bytes[language] for language in group), per_wave)
+
+    groups = []
+    for language in sorted(text_bytes, key=lambda name: (-text_bytes[name], name)):
+        if with_room := [group for group in groups if waves([*group, language]) == waves(group)]:
+            min(with_room, key=waves).append(language)
+        else:
+            groups.append([language])
+    return groups
+
+
+def _entropies(
+    docs: DataFrame, languages: Sequence[str], model: WordModel, waves: int, broadcast_bytes: int
+) -> DataFrame:
+    scored, *later = (_wave_bits(docs, languages, model, wave, waves, broadcast_bytes) for wave in range(waves))
+    if later:
+        # Repeated rows share their key and their bits, so the mean counts each wave once.
+        totals = F.array(*(waves * F.avg(F.col("bits")[variant]) for variant in (0, 1)))
+        sums = union_all([scored, *later]).groupBy("row").agg(totals.alias("bits"))
+        scored = scored.drop("bits").join(settle(sums), "row")
     unknown = F.map_from_arrays(F.lit(languages or [""]), F.lit(model.unknown_bits))[F.col("lang")]
 
     def entropy(variant: int) -> Column:
@@ -99,8 +135,7 @@ def _scored(docs: DataFrame, sizes: Sizes) -> DataFrame:
         mean = F.round(unknown + F.col("bits")[variant] / (F.col("n_words") + BOUNDARY_MARKS), 4)
         return F.when(F.col("n_words") > 0, mean)
 
-    scored = by_wave[0].drop("bits").join(settle(sums), "row")
-    return settle(scored.withColumns({"entropy": entropy(0), "unigram_entropy": entropy(1)}).drop("bits"), result=True)
+    return scored.withColumns({"entropy": entropy(0), "unigram_entropy": entropy(1)}).drop("row", "bits")
 
 
 @staging_scope()
@@ -111,12 +146,8 @@ def _wave_bits(
 
     def read(texts: Texts, names: pa.Array) -> tuple:
         words = Words(texts)
-        rings = Rings.of(words, names, languages)
-        history = rings.history(3)
-        keys = np.column_stack([ngram_keys(history[:length]) for length in (1, 2, 3)]).ravel()
-        own = in_wave(keys, wave, waves)
-        counts = {"n_words": words.counts} if wave else text_counts(texts, words)
-        return keys[own], np.searchsorted(own, len(history) * rings.bounds), counts
+        keys, bounds, of_words = _wave_keys(Rings.of(words, names, languages), wave, waves)
+        return keys, bounds, {"n_words": words.counts} if wave else text_counts(texts, words), of_words
 
     reading = Reading(read, ", ".join(f"{name} long" for name in (["n_words"] if wave else COUNTS)), ["text", "lang"])
     scorer = Scorer.of_addends(model.addends.where(F.col("wave") == wave), [0, WITHOUT_CONTEXT], broadcast_bytes)
@@ -126,6 +157,21 @@ def _wave_bits(
     return scored
 
 
+def _wave_keys(rings: Rings, wave: int, waves: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of a wave's n-grams, the bounds of each text's, and the places of those that are single words."""
+    history = rings.history(3)
+    words, bigrams = ngram_keys(history[:1]), ngram_keys(history[:2])
+    own_words, own_ends = in_wave(words, wave, waves), in_wave(bigrams, wave, waves)
+    word_bounds, end_bounds = np.searchsorted(own_words, rings.bounds), np.searchsorted(own_ends, rings.bounds)
+    bounds = word_bounds + 2 * end_bounds
+    of_words = ranges(bounds[:-1], np.diff(word_bounds))
+    of_bigrams = np.arange(0, 2 * len(own_ends), 2) + np.repeat(word_bounds[1:], np.diff(end_bounds))
+    keys = np.empty(bounds[-1], np.int64)
+    keys[of_words], keys[of_bigrams] = words.take(own_words), bigrams.take(own_ends)
+    keys[of_bigrams + 1] = ngram_keys([symbols.take(own_ends) for symbols in history])
+    return keys, bounds, of_words
+
+
 def _limits(scored: DataFrame, bands: Bands) -> DataFrame:
     """The ``median`` entropy of each of the few languages, and how far ``below`` and ``above`` it texts may lie."""
     quartiles = exact_quantiles(scored, ["lang"], "entropy", {"low": 0.25, "median": 0.5, "high": 0.75})

@@ -7,6 +7,7 @@ n-gram the context of the next word. A word's symbol is a 40-bit hash beside its
 Each occurrence of a bigram travels once, with the words before and after it, to the bigram's shard. That settles the
 bigram's count and those of all its trigrams. Most n-grams occur in one place only. They get no row, and are tallied on
 their context instead: an n-gram of the corpus that has no row has a count of 1 and one follower with a count of 1.
+Only a bigram that is so common that it is split over several shards has rows that need to be summed afterwards.
 Bigrams are worked off in waves, each of which frees its shuffle files before the next begins.
 """
 
@@ -27,7 +28,7 @@ from tapelake.llm.blocks import BLOCKS, Shards
 from tapelake.llm.frames import Shared, parts_for, settle
 from tapelake.llm.kneser_ney import HashArray, count_keys, least_count
 from tapelake.llm.texts import CACHED_BYTES, Texts, Words, chunks
-from tapelake.operators.versions import union_all
+from tapelake.operators.versions import union_all, union_labelled
 from tapelake.session import shuffle_partitions
 
 SYMBOL_BITS = 40
@@ -43,13 +44,16 @@ _HASH_MASK = 2**SYMBOL_BITS - 1
 _LOW_HALF = 2**32 - 1
 _SHIFTS = (0, 24, 12)
 _SALTS = mix(np.arange(4)).view(np.int64).tolist()
-_PARTIALS = ["length", *WORDS, "count", "uses", "once"]
-_SCHEMA = ", ".join(f"{name} long" for name in _PARTIALS)
+_NUMBERS = ["count", "uses", *FOLLOWERS]
+_WORD_TALLY = ["word0", *_NUMBERS]
+_WORD_SCHEMA = ", ".join(f"{name} long" for name in _WORD_TALLY)
+_SCHEMA = ", ".join([*(f"{name} long" for name in ["length", *WORDS, *_NUMBERS]), "is_split boolean", BLOCKS])
 
 _BYTES_PER_WORD = 6
 _RECORDS_PER_CHUNK = 300_000
 _PIECES_PER_SHARD = 4
 _SURVEYED_SHARE = 1 / 32
+_SURVEYED_PER_PIECE = 256
 _MOST_SPLIT_BIGRAMS = 2**22
 
 
@@ -90,7 +94,7 @@ class Counts(NamedTuple):
 
 
 def ngram_keys(history: Sequence[np.ndarray]) -> np.ndarray:
-    """A 64-bit key for each n-gram. Its remainder by the number of waves is its wave."""
+    """A 64-bit key for each n-gram. A word's or a bigram's wave is its key's remainder by the number of waves."""
     shifted = (symbols << shift for symbols, shift in zip(history, _SHIFTS, strict=False))
     return reduce(np.bitwise_xor, shifted) ^ _SALTS[len(history)]
 
@@ -106,31 +110,44 @@ def ngram_key(length: int) -> Column:
     return reduce(lambda key, word: key.bitwiseXOR(word), shifted, F.lit(_SALTS[length]))
 
 
-def count_ngrams(docs: DataFrame, languages: Sequence[str], text_bytes: int, waves: int, shard_size: int) -> Counts:
-    """Count the n-grams of every ``text`` in its ``lang``. A task gets about ``shard_size`` occurrences."""
+def count_ngrams(
+    docs: DataFrame, languages: Sequence[str], pieces: Shared, text_bytes: int, waves: int, shard_size: int
+) -> Counts:
+    """Count the n-grams of every ``text`` in its ``lang``. A task gets about ``shard_size`` occurrences, given the
+    ``pieces`` from ``bigram_pieces``.
+    """
     records = max(text_bytes // _BYTES_PER_WORD // waves, shard_size * shuffle_partitions(docs.sparkSession))
-    pieces = Shared(docs.sparkSession, _pieces(docs, languages, shard_size))
     counter = _Counter(languages, waves, Shards.for_records(records, shard_size), pieces)
-    tallies, words, bigrams, trigrams = zip(*(_count_wave(docs, counter, wave) for wave in range(waves)), strict=True)
-    tallied = counter.word_shards.each(union_all(tallies), 4, _word_rows, _SCHEMA).withColumn("total", F.col("once"))
-    return Counts(settle(_summed([tallied, *words], 1)), list(bigrams), union_all(trigrams))
+    tallies, bigrams, trigrams = zip(*(_count_wave(docs, counter, wave) for wave in range(waves)), strict=True)
+    words = counter.word_shards.each(union_all(tallies), len(_WORD_TALLY), _word_rows, _WORD_SCHEMA)
+    return Counts(settle(words), list(bigrams), union_all(trigrams))
 
 
 @staging_scope()
 def _count_wave(docs: DataFrame, counter: "_Counter", wave: int) -> list[DataFrame]:
-    """What the wave's bigrams add to their words, as blocks and as rows, and its bigrams and trigrams."""
+    """Blocks of what the wave's bigrams add to their words, and its bigrams and trigrams."""
     blocks = docs.select("text", "lang").mapInArrow(lambda batches: counter.blocks(batches, wave), BLOCKS)
-    partials = settle(counter.shards.each(blocks, 4, counter.tally, f"{_SCHEMA}, {BLOCKS}"))
-    tallies = counter.shards.each(partials.select("shard", "block").dropna(), 4, counter.word_blocks, BLOCKS)
-    bigrams, trigrams = partials.where("length = 2").withColumn("total", F.col("once")), partials.where("length = 3")
-    trigrams = trigrams.groupBy(WORDS).agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
-    bigrams = settle(_summed([bigrams, _as_followers(trigrams, 3)], 2), result=True)
-
+    # Unless another wave needs the space, what the shards found is read where it is instead of being condensed.
+    is_last = wave == counter.waves - 1
+    found = settle(counter.shards.each(blocks, 4, counter.tally, _SCHEMA), result=is_last)
+    joined = settle(_from_pieces(settle(found.where("is_split").drop("shard", "block"))), result=is_last)
+
+    of_joined = joined.where("length = 2").select(*WORDS[:2], "count", "uses").mapInArrow(counter.row_tallies, BLOCKS)
+    tallies = found.select("shard", "block").dropna().union(of_joined)
+    if counter.waves > 1:
+        tallies = counter.shards.each(tallies, len(_WORD_TALLY), counter.word_blocks, BLOCKS)
+    ngrams = found.where("NOT is_split").select(joined.columns).union(joined)
+    tables = [tallies, ngrams.where("length = 2").drop("length", "word2"), ngrams.where("length = 3").drop("length")]
+    return tables if is_last else [settle(rows, result=True) for rows in tables]
+
+
+def _from_pieces(pieces: DataFrame) -> DataFrame:
+    """The finished rows of split bigrams and of their trigrams, from each shard's ``count`` and ``uses``."""
+    trigrams = pieces.where("length = 3").groupBy(WORDS).agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    bigrams = _summed([pieces.where("length = 2").drop(*FOLLOWERS), _as_followers(trigrams, 3)], 2)
     contexts = bigrams.select(F.col("word0").alias("word1"), F.col("word1").alias("word2"), *FOLLOWERS)
     trigrams = trigrams.where(f"count > 1 OR uses >= {MANY_USES}").join(contexts, WORDS[1:])
-    as_predecessors = bigrams.select("word0", F.lit(1).alias("count"), "uses")
-    words = _summed([as_predecessors, _as_followers(bigrams, 2)], 1)
-    return [settle(tallies, result=True), settle(words, result=True), bigrams, settle(trigrams, result=True)]
+    return union_labelled("length", {2: bigrams, 3: trigrams})
 
 
 def _as_followers(ngrams: DataFrame, length: int) -> DataFrame:
@@ -141,17 +158,20 @@ def _as_followers(ngrams: DataFrame, length: int) -> DataFrame:
 
 
 def _summed(shares: Iterable[DataFrame], length: int) -> DataFrame:
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["count", "uses", *FOLLOWERS])
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _NUMBERS)
     return union_all(shares).groupBy(WORDS[:length]).agg(*sums)
 
 
-def _pieces(docs: DataFrame, languages: Sequence[str], shard_size: int) -> HashArray:
+def bigram_pieces(docs: DataFrame, languages: Sequence[str], shard_size: int) -> HashArray:
     """Over how many shards to split each bigram that would crowd one. No count depends on this rough survey."""
+    piece_size = parts_for(shard_size, _PIECES_PER_SHARD)
+    of_places = min(_SURVEYED_PER_PIECE / (piece_size * _SURVEYED_SHARE), 1)
 
     def bigrams(texts: Texts, names: pa.Array) -> np.ndarray:
-        return ngram_keys(Rings.of(Words(texts), names, languages).history(2))
+        keys = ngram_keys(Rings.of(Words(texts), names, languages).history(2))
+        return keys[np.random.default_rng(len(keys)).random(len(keys)) < of_places]
 
-    pieces = F.ceil(F.col("count") / _SURVEYED_SHARE / parts_for(shard_size, _PIECES_PER_SHARD))
+    pieces = F.ceil(F.col("count") / (_SURVEYED_SHARE * of_places) / piece_size)
     surveyed = count_keys(docs.sample(_SURVEYED_SHARE, seed=0), bigrams)
     crowded = settle(surveyed.withColumn("count", pieces).where("count > 1"))
     return HashArray.collect(crowded.where(F.col("count") >= least_count(crowded, _MOST_SPLIT_BIGRAMS)), "count")
@@ -189,13 +209,15 @@ class _Counter:
         after, second, first, before = records = np.hstack(held)
         held.clear()
         # Roughly sorted, equal records meet and are sent once, and the blocks compress better.
-        order = np.argsort(first >> 24 << 38 | (second & 0xFFFF) << 22 | (3 * after + before) & 0x3FFFFF)
-        records = records.take(order, axis=1)
+        rough = first << 48 | (second & 0xFFFF) << 32 | (3 * after + before) & _LOW_HALF
+        records = records.take(_order_by_high_bits(rough), axis=1)
         runs = run_bounds(*records)
         after, second, first, before = records.take(runs[:-1], axis=1)
         keys, before = ngram_keys([second, first]), before & _LOW_HALF
-        shards = mix(keys + before % self.pieces.value.get(keys, 1).astype(np.int64))
-        return self.shards.pack(shards, first, second, after, np.diff(runs) << 32 | before).to_batches()
+        pieces = self.pieces.value.get(keys, 1)
+        split = np.flatnonzero(pieces > 1)
+        keys[split] += before[split] % pieces[split].astype(np.int64)
+        return self.shards.pack(mix(keys), first, second, after, np.diff(runs) << 32 | before).to_batches()
 
     def tally(self, first: np.ndarray, second: np.ndarray, after: np.ndarray, seen: np.ndarray) -> pa.Table:
         uses, before = seen >> 32, seen & _LOW_HALF
@@ -204,45 +226,73 @@ class _Counter:
         contexts = (trigram_keys.view(np.uint64) >> SYMBOL_BITS).view(np.int64)
         is_split = self.pieces.value.get(bigram_keys, 1) > 1
 
-        longer = _tallied(trigrams, before, uses, after, second, first)
-        has_row = (longer["count"] > 1) | (longer["uses"] >= MANY_USES) | is_split[contexts]
-        pairs = _tallied(bigrams, before, uses, second, first)
-        pairs["once"] = np.bincount(contexts[~has_row], minlength=len(bigram_keys))
-        is_single = (np.bincount(contexts, longer["count"]) == 1) & (pairs["uses"] < MANY_USES) & ~is_split
-
-        symbols, places = factorize(np.concatenate([pairs["word0"][is_single], pairs["word1"][is_single]]))
-        newer, older = places.reshape(2, -1)
-        shares = (newer, None), (newer, pairs["uses"][is_single]), (older, None)
-        words = self.shards.pack(symbols, symbols, *(np.bincount(*share, len(symbols)) for share in shares))
-        tables = [_rows(2, pairs, ~is_single), _rows(3, longer, has_row), words]
+        longer = _tallied(trigrams, before, uses)
+        with_row = np.flatnonzero((longer["count"] > 1) | (longer["uses"] >= MANY_USES) | is_split[contexts])
+        pairs = _tallied(bigrams, before, uses)
+        followers = dict(zip(FOLLOWERS, _followers(contexts, longer["count"], len(bigram_keys)), strict=True))
+        followers["is_split"] = is_split
+        is_single = (followers["total"] == 1) & (pairs["uses"] < MANY_USES) & ~is_split
+        whole = _chosen(pairs, np.flatnonzero(~is_split))
+        tables = [
+            _rows(_chosen(pairs | followers, np.flatnonzero(~is_single)), second, first),
+            _rows(_chosen(longer, with_row) | _chosen(followers, contexts[with_row]), after, second, first),
+            self._word_tallies(second[whole["record"]], first[whole["record"]], whole["count"], whole["uses"]),
+        ]
         return pa.concat_tables(tables, promote_options="default")
 
+    def row_tallies(self, bigrams: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bigrams:
+            yield from self._word_tallies(*(column.to_numpy() for column in batch.columns)).to_batches()
+
+    def _word_tallies(self, newer: np.ndarray, older: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> pa.Table:
+        """Blocks of what finished bigrams add to the numbers of their two words."""
+        symbols, places = factorize(np.concatenate([newer, older]))
+        newer, older = places.astype(np.int64).reshape(2, -1)
+        own = (np.bincount(newer, share, len(symbols)) for share in (None, uses))
+        return self.shards.pack(symbols, symbols, *own, *_followers(older, counts, len(symbols)))
+
     def word_blocks(self, *tallies: np.ndarray) -> pa.Table:
         symbols, *totals = _per_word(*tallies)
         return self.word_shards.pack(symbols, symbols, *totals)
 
 
+def _followers(contexts: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
+    """The ``FOLLOWERS`` of ``size`` numbered contexts, from the context and the count of each n-gram."""
+    by_count = np.bincount(contexts + size * (np.minimum(counts, 3) - 1), minlength=3 * size).reshape(3, size)
+    return [np.bincount(contexts, counts, size).astype(np.int64), *by_count]
+
+
 def _per_word(symbols: np.ndarray, *shares: np.ndarray) -> list[np.ndarray]:
-    """Sum what the bigrams without a row add to their words. Sorted, the words compress better."""
+    """Sum what bigrams add to their words. Sorted, the words compress better."""
     distinct, places = np.unique_inverse(symbols)
     return [distinct, *(np.bincount(places, share).astype(np.int64) for share in shares)]
 
 
 def _word_rows(*tallies: np.ndarray) -> pa.Table:
-    return _rows(1, dict(zip(("word0", "count", "uses", "once"), _per_word(*tallies), strict=True)), slice(None))
+    return pa.table(_per_word(*tallies), _WORD_TALLY)
 
 
-def _tallied(ngrams: np.ndarray, before: np.ndarray, uses: np.ndarray, *history: np.ndarray) -> dict[str, np.ndarray]:
-    """The words, count and uses of each of the numbered n-grams that the records hold."""
+def _tallied(ngrams: np.ndarray, before: np.ndarray, uses: np.ndarray) -> dict[str, np.ndarray]:
+    """The count and uses of each of the numbered n-grams that the records hold, and one ``record`` that holds it."""
     preceded = np.sort(ngrams << 32 | before)
     counts = np.bincount(preceded[run_bounds(preceded)[:-1]] >> 32)
     record = np.empty(len(counts), np.int64)
     record[ngrams] = np.arange(len(ngrams))
-    words = {name: symbols[record] for name, symbols in zip(WORDS, history, strict=False)}
-    return words | {"count": counts, "uses": np.bincount(ngrams, uses).astype(np.int64)}
+    return {"record": record, "count": counts, "uses": np.bincount(ngrams, uses).astype(np.int64)}
+
+
+def _chosen(columns: dict[str, np.ndarray], places: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values.take(places) for name, values in columns.items()}
 
 
-def _rows(length: int, columns: dict[str, np.ndarray], chosen: np.ndarray | slice) -> pa.Table:
-    columns = {name: values[chosen] for name, values in columns.items()}
+def _rows(columns: dict[str, np.ndarray], *history: np.ndarray) -> pa.Table:
+    columns = columns | {name: symbols[columns["record"]] for name, symbols in zip(WORDS, history, strict=False)}
     zeros = np.zeros(len(columns["count"]), np.int64)
-    return pa.table({"length": zeros + length} | {name: columns.get(name, zeros) for name in _PARTIALS[1:]})
+    names = [*WORDS, *_NUMBERS, "is_split"]
+    return pa.table({"length": zeros + len(history)} | {name: columns.get(name, zeros) for name in names})
+
+
+def _order_by_high_bits(keys: np.ndarray) -> np.ndarray:
+    """With each key's place in its low bits, a plain sort gives the order several times faster than ``argsort``."""
+    low = 2 ** len(keys).bit_length() - 1
+    return np.sort(keys & ~low | np.arange(len(keys))) & low

@@ -6,12 +6,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from tapelake.llm.frames import Shared
 from tapelake.llm.perplexity import Bands, Sizes, filter_by_perplexity
 from tapelake.llm.rules import COUNTS, text_counts
 from tapelake.llm.texts import Texts, Words
+from tapelake.llm.word_counts import bigram_pieces, count_ngrams
 from tests.builders import values
 from tests.llm.corpora import documents, edited, prose, with_clashes, words_of
+from tests.test_requests import shuffles_of
 
 
 def plain_counts(text: str | None) -> list[int]:
@@ -160,3 +164,34 @@ def test_ngrams_that_are_seen_only_a_few_times_are_learned():
     found = filter_by_perplexity(documents(*(text(number, 1) for number in range(4)), text(4, -1)))
     *forward, backward = (perplexity for _, perplexity in values(found, "doc_id", "perplexity"))
     assert 2 * max(forward) < backward
+
+
+def test_a_text_is_split_into_words_only_in_the_waves_of_its_language(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted_words(texts):
+        reads.add(len(texts))
+        return Words(texts)
+
+    monkeypatch.setattr("tapelake.llm.perplexity.Words", counted_words)
+    texts = [chain(seed, 8, 25) for seed in range(4)]
+    docs = documents(*((number, text, "ab"[number // 4]) for number, text in enumerate(texts * 2)))
+    found = values(filter_by_perplexity(docs, sizes=Sizes(waves=2, wave_bytes=1)), "doc_id", "perplexity")
+    assert [perplexity for _, perplexity in found] == pytest.approx(plain_perplexities(texts) * 2, rel=1e-4)
+    assert reads.value == 8
+
+
+def test_ngrams_that_one_shard_has_counted_are_not_shuffled_again(spark, monkeypatch):
+    # Made-up phrases of three words, each after two different words.
+    docs = documents(*((n, " ".join(f"n{n}x{i} a{i} b{i} c{i}" for i in range(1000)), "en") for n in range(2)))
+    pieces = Shared(spark, bigram_pieces(docs, ["en"], Sizes.shard_size))
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def measuring(writer, path):
+        shuffled.extend(rows for rows, _ in shuffles_of(writer._df.select("*")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+    counts = count_ngrams(docs, ["en"], pieces, 0, 1, Sizes.shard_size)
+    assert values(counts.trigrams, "count", "total", "twice") == [(2, 2, 1)] * 1000
+    assert sum(shuffled) < 1000
